@@ -37,13 +37,13 @@ def intersection(planes: Iterable[str]) -> str:
 
 
 def block_of(coordinate: str) -> str:
-    """The block, along one axis, that holds a coordinate."""
-    return f"shiftright({coordinate} - 1L, 3)"
+    """The block, along one axis, that holds a coordinate; -1 for all below 1."""
+    return f"shiftright(greatest({coordinate}, 0L) - 1, 3)"
 
 
 def bit_of(i: str = "i", j: str = "j") -> str:
-    """The number of a position's bit within its block."""
-    return f"int((({i} - 1) & 7) * 8 + (({j} - 1) & 7))"
+    """The number of a position's bit within its block. It cannot overflow on any coordinate."""
+    return f"int(((({i} & 7) - 1) & 7) * 8 + ((({j} & 7) - 1) & 7))"
 
 
 def value_at(plane: str, bit: str = "bit") -> str:

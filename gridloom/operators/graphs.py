@@ -77,20 +77,26 @@ def connected_components(
         if held:
             yield from _contract(pa.Table.from_batches(held), by).to_batches()
 
-    links = links.selectExpr(*by, *(f"nullif(bigint({name}), NULL) {name}" for name in NODE + ROOT))
+    links = links.selectExpr(*by, *(f"bigint({name}) AS {name}" for name in (*NODE, *ROOT)))
     square = [*by, *(F.expr(f"shiftright({axis}, {min(square_bits, 63)})") for axis in NODE)]
+    smallest_first = Window.partitionBy(*by, *NODE).orderBy(*ROOT)
     stars = (
         links.repartition(*square)
         .sortWithinPartitions(*square, *NODE)
-        .mapInArrow(contract, links.schema)
-        .withColumn("best", F.min(F.struct(*ROOT)).over(Window.partitionBy(*by, *NODE)))
-        .selectExpr("*", "best = struct(root_i, root_j) AS is_best")
+        .mapInArrow(contract, links.schema.toNullable())
+        .withColumns(
+            {
+                "place": F.row_number().over(smallest_first),
+                "best": F.first(F.struct(*ROOT)).over(smallest_first),
+            }
+        )
     )
-    stars, disputed = materialize_and_check(stars, "components", "NOT is_best")
-    roots = stars.where("is_best").selectExpr(*by, *NODE, *ROOT)
+    is_rival = "best != struct(root_i, root_j)"
+    stars, disputed = materialize_and_check(stars, "components", is_rival)
+    roots = stars.where("place = 1").selectExpr(*by, *NODE, *ROOT)
     if not disputed:
         return roots
-    rivals = stars.where("NOT is_best").selectExpr(*by, "root_i AS i", "root_j AS j", "best.*")
+    rivals = stars.where(is_rival).selectExpr(*by, "root_i AS i", "root_j AS j", "best.*")
     merged = connected_components(rivals.distinct(), by, max_links, square_bits + SQUARE_GROWTH_BITS)
     renames = merged.toDF(*by, *ROOT, "final_i", "final_j")
     return join_on(roots, renames, by, ROOT, "left").selectExpr(

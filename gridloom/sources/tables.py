@@ -50,9 +50,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
     """The same table as a stream of arriving files; `options` go to Spark's file source."""
-    # A file stream wants a folder or a pattern. The braces make a pattern of a lone file, too.
-    path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+    # A file stream wants a folder or a pattern, and the braces make a pattern of a lone file. A
+    # pattern may match nothing, though, so the batch read is what refuses a missing table.
+    schema = read_table(spark, data_dir, name).schema
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def require_complete_files(table: DataFrame) -> None:
