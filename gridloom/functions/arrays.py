@@ -1,16 +1,20 @@
 """Expressions that build arrays."""
 
 
-def dense_array(entries: str, length: int | str) -> str:
-    """An ARRAY<BIGINT> of `length` zeros, except where `entries` say otherwise.
+def dense_array(pieces: str, length: int | str) -> str:
+    """An array of `length` zeros, except where `pieces` say otherwise.
 
-    `entries` is a sorted, non-empty array of STRUCT<k, v> with distinct 0-based indexes `k`. Each
-    entry brings the zeros before it, so the cost is linear, unlike a lookup per element.
+    `pieces` is a sorted, non-empty array of STRUCT<k, vals> that do not overlap: an array and the
+    0-based index at which it starts. Each piece brings the zeros before it, so the cost is linear.
     """
-    previous = f"if(n = 0, -1, {entries}[n - 1].k)"
-    piece = f"concat(array_repeat(0L, int(e.k - {previous} - 1)), array(bigint(e.v)))"
-    rest = f"array_repeat(0L, int({length} - element_at({entries}, -1).k - 1))"
-    return f"concat(flatten(transform({entries}, (e, n) -> {piece})), {rest})"
+
+    def end(piece: str) -> str:
+        return f"({piece}.k + size({piece}.vals))"
+
+    gap = f"piece.k - if(n = 0, 0, {end(f'{pieces}[n - 1]')})"
+    padded = f"transform({pieces}, (piece, n) -> concat(array_repeat(0, int({gap})), piece.vals))"
+    rest = f"array_repeat(0, int({length} - {end(f'element_at({pieces}, -1)')}))"
+    return f"slice(concat(flatten({padded}), {rest}), 1, {length})"
 
 
 def joined(array: str, separator: str = ",") -> str:

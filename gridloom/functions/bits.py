@@ -56,19 +56,20 @@ def is_set(plane: str, bit: str = "bit") -> str:
     return f"({value_at(plane, bit)} = 1)"
 
 
-def inside(di: int = 0, dj: int = 0) -> str:
-    """The plane of the positions from which offset (di, dj) leads to a position in the extent."""
-
-    def up_to(last: str, block: str, axis: str) -> str:
-        prefixes = ", ".join(rectangle(**{axis: range(n)}) for n in range(SIDE + 1))
-        return f"array({prefixes})[int(greatest(0, least({SIDE}, {last} - {SIDE} * {block})))]"
-
-    planes = []
-    for step, size, *axis in ((di, "height", "block_i", "rows"), (dj, "width", "block_j", "columns")):
-        planes.append(up_to(f"{size} - ({step}L)", *axis))
-        if step < 0:
-            planes.append("~" + up_to(str(-step), *axis))
-    return intersection(planes)
+def inside() -> str:
+    """The plane of the positions in the extent, for a block that begins in it."""
+    last_row = f"int(greatest(0, least(7, height - 1L - {SIDE} * block_i)))"
+    last_column = f"int(greatest(0, least(7, width - 1L - {SIDE} * block_j)))"
+    columns = ", ".join(rectangle(columns=range(last + 1)) for last in LINES)
+    return f"(shiftrightunsigned(-1L, 56 - 8 * {last_row}) & array({columns})[{last_column}])"
+
+
+def border(di: int, dj: int) -> str:
+    """The plane of the extent's outermost row or column in one of the four main directions."""
+    block, size, stride = ("block_i", "height", SIDE) if di else ("block_j", "width", 1)
+    line = rectangle(rows=[0]) if di else rectangle(columns=[0])
+    at = f"({size} - 1)" if di + dj > 0 else "0"
+    return f"if({block} = shiftright({at}, 3), shiftleft({line}, {stride} * int({at} & 7)), 0L)"
 
 
 def shifted(di: int, dj: int, plane: str = "bits") -> str:

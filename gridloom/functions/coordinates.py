@@ -20,12 +20,12 @@ def square(radius: int) -> list[Offset]:
 
 WINDOW = square(1)
 NEIGHBORS = [offset for offset in WINDOW if offset != (0, 0)]
-COMPASS = dict(zip(WINDOW, ("nw", "n", "ne", "w", "", "e", "sw", "s", "se")))
 
 
 def toward(column: str, di: int, dj: int) -> str:
-    """The name that a neighbor's copy of `column` goes by: `v_nw`, `v_n`, ... or `v` itself."""
-    return f"{column}_{COMPASS[di, dj]}" if di or dj else column
+    """The name for what `column` holds at an offset: `v_nw`, `v_n`, `v_nne`, ... or `v` itself."""
+    steps = "n" * -di + "s" * di + "w" * -dj + "e" * dj
+    return f"{column}_{steps}" if steps else column
 
 
 def each_offset(offsets: Iterable[Offset]) -> str:

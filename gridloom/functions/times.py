@@ -12,6 +12,11 @@ def seconds(count: int) -> str:
     return f"INTERVAL {count} SECONDS"
 
 
+def microseconds_of(timestamp: str) -> str:
+    """A timestamp as a count of microseconds."""
+    return f"(({timestamp} - {ORIGIN}) div INTERVAL 1 MICROSECOND)"
+
+
 def period_of(timestamp: str, length_seconds: int) -> str:
     """The number of the fixed-length period that holds a timestamp."""
     return f"(({timestamp} - {ORIGIN}) div {seconds(length_seconds)})"

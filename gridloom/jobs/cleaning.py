@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.arguments import require_int
+from gridloom.arguments import inclusive_range, require_int
 from gridloom.functions.coordinates import EXTENT, GRID
 from gridloom.operators.blocks import occupancy, pack, unpack
 from gridloom.operators.passes import LEG_PASSES, filter_each, filter_passes, pass_history
-from gridloom.operators.pyramid import BOUNDING_BOX, at_levels
+from gridloom.operators.pyramid import BOUNDING_BOX, MAX_LEVEL, at_levels
 from gridloom.operators.rulebook import assign_rules
 from gridloom.rules import Rule
 from gridloom.sources.scratch import materialize
@@ -30,6 +30,7 @@ def sweep_levels(
     It has a row per grid and level: the population before and after, and the final bounding box.
     """
     require_int("passes", passes)
+    inclusive_range("level", min_level, max_level, MAX_LEVEL)
     key = [*GRID, "level"]
     listed = at_levels(grids.selectExpr(*GRID), min_level, max_level)
     cells = unpack(occupancy(readings, grids))

@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.coordinates import NEIGHBORS, toward
+from gridloom.functions.coordinates import NEIGHBORS
+from gridloom.operators.focal import NEIGHBOR_VALUES
 
+EXACT_ROWS = 1 << 20
 KERNEL_SCHEMA = pa.schema(
     [
         ("di", pa.int32()),
@@ -28,14 +30,15 @@ def product_sums(rows: DataFrame, terms: Sequence[str]) -> list[list[Fraction]]:
     size = len(terms)
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, size), object)
+        sums = np.zeros((2 * size, 2 * size), object)
         for batch in batches:
-            values = np.stack([column.to_numpy() for column in batch.columns]).astype(np.int64)
-            # Products of 16-bit halves cannot overflow in any batch.
-            halves = ((values >> 16, 16), (values & 0xFFFF, 0))
-            for a, a_shift in halves:
-                for b, b_shift in halves:
-                    sums += (a @ b.T).astype(object) << (a_shift + b_shift)
+            values = np.stack([column.to_numpy() for column in batch.columns])
+            # Split into 16-bit halves, this many rows have sums that doubles hold exactly.
+            for part in np.array_split(values, len(batch) // EXACT_ROWS + 1, axis=1):
+                halves = np.vstack([part >> 16, part & 0xFFFF]).astype(np.float64)
+                sums += (halves @ halves.T).astype(np.int64).astype(object)
+        for _ in range(2):
+            sums = ((sums[:size] << 16) + sums[size:]).T
         totals = pa.array(map(Decimal, sums.ravel()), pa.decimal128(38))
         yield pa.record_batch({"k": np.arange(size * size), "total": totals})
 
@@ -67,9 +70,8 @@ def fit_focal_weights(windows: DataFrame) -> DataFrame:
 
     The weight at (0, 0) is the intercept. There are no rows if the fit is not unique.
     """
-    neighbors = [toward("v", *offset) for offset in NEIGHBORS]
-    examples = windows.where(" AND ".join(f"{name} IS NOT NULL" for name in neighbors))
-    sums = product_sums(examples, ["1", *(f"int({name})" for name in [*neighbors, "v"])])
+    examples = windows.where(" AND ".join(f"{name} IS NOT NULL" for name in NEIGHBOR_VALUES))
+    sums = product_sums(examples, ["1", *(f"int({name})" for name in [*NEIGHBOR_VALUES, "v"])])
     kernel = []
     if fit := _least_squares(sums):
         weights, residual = fit

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from gridloom.arguments import require_int
 from gridloom.functions.coordinates import EXTENT, GRID, band_of
 from gridloom.operators.ranks import holds_quantile, value_ranks
-from gridloom.operators.tiles import TILE, copy_to_tiles, distribute
-from gridloom.operators.windows import TILE_SIDE, Windows, map_windows
+from gridloom.operators.strips import STRIP_WIDTH, cell_strips
+from gridloom.operators.tiles import TILE_SIDE, copy_along
+from gridloom.operators.windows import Windows, gather_strips, map_windows
 from gridloom.sources.versioned import VersionedTable
 
 
@@ -44,21 +45,17 @@ def map_bands(
     bands: int,
     kernel: Callable[[np.ndarray], np.ndarray],
     by: Sequence[str] = GRID,
-    value_type: str = "BIGINT",
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Run a dense 3x3 kernel over every row band and return its non-zero results as cells.
 
-    The kernel maps an array (rows + 2, columns + 2) of `value_type`, with 0 where there is no
-    cell, to its interior (rows, columns), and must map all zeros to zeros. A band that extends over
-    several tiles is handed over in those parts, so that it need not fit into memory.
+    The kernel maps an array (rows + 2, columns + 2) of 64-bit integers or floats like `v`, with 0
+    where there is no cell, to its interior (rows, columns). It must map all zeros to zeros. A band
+    that extends over several tiles is handed over in those parts, so it need not fit into memory.
     """
 
     def run(windows: Windows):
-        window, entries = windows.entries("cells")
-        i, j, v = (field.to_numpy() for field in entries.flatten())
-        values = np.zeros(windows.shape, v.dtype)
-        values.ravel()[windows.index(window, i, j)] = v
+        values, _ = windows.values()
         padded, results = np.pad(values, ((0, 0), (1, 1), (1, 1))), np.zeros_like(values)
         for k, height in enumerate(windows.column("height").tolist()):
             rows, columns = (np.flatnonzero(windows.own[k].any(axis)) for axis in (1, 0))
@@ -74,13 +71,14 @@ def map_bands(
         return *windows.position(index), results.ravel()[index]
 
     require_int("bands", bands, 1)
-    keys = [*by, *EXTENT]
-    tiles = (
-        distribute(copy_to_tiles(cells, tile_side, reach=1), [*by, *TILE])
-        .groupBy(*keys, *TILE)
-        .agg(F.expr(f"collect_list(struct(i, j, cast(v AS {value_type}) AS v)) AS cells"))
-    )
-    return map_windows(tiles, keys, run, f"i BIGINT, j BIGINT, v {value_type}", tile_side, halo=1)
+    if tile_side % STRIP_WIDTH:
+        raise ValueError(f"the tile side must be a multiple of {STRIP_WIDTH}")
+    # Tiles take their halo in whole strips.
+    strips = cell_strips(cells, by, halo=0).drop("tile_j")
+    tiled = copy_along(strips, "j", tile_side, STRIP_WIDTH, ("first_j", "first_j"))
+    tiles = gather_strips(tiled, by, tile_side, halo=1)
+    result = f"i BIGINT, j BIGINT, v {strips.schema['vals'].dataType.elementType.simpleString()}"
+    return map_windows(tiles, [*by, *EXTENT], run, result, tile_side, halo=STRIP_WIDTH)
 
 
 def balanced_bands(cells: DataFrame, bands: int, by: Sequence[str] = GRID) -> DataFrame:

@@ -18,7 +18,7 @@ from gridloom.functions import bits
 from gridloom.functions.coordinates import EXTENT, GRID, WINDOW, toward
 from gridloom.operators.catalog import within_extent
 from gridloom.operators.joins import join_on
-from gridloom.operators.tiles import TILE, copy_to_tiles, distribute
+from gridloom.operators.tiles import TILE, TILE_SIDE, Span, copy_to_tiles, distribute
 
 BLOCK = ("block_i", "block_j")
 FIRST_I, FIRST_J = (f"({bits.SIDE} * {block} + 1)" for block in BLOCK)
@@ -58,20 +58,18 @@ def occupancy(rows: DataFrame, grids: DataFrame, carry: Sequence[str] = ()) -> D
     return listed.withColumn("bits", F.expr(f"bits & {bits.inside()}"))
 
 
-def covering_blocks(
-    boxes: DataFrame, span_i: tuple[str, str], span_j: tuple[str, str], tile_blocks: int = 32
-) -> DataFrame:
+def covering_blocks(boxes: DataFrame, span_i: Span, span_j: Span) -> DataFrame:
     """Copy each row to every block between its first and last row and column, given as spans.
 
     The rows are spread by tile first, so the blocks of one large box are made by many tasks.
     """
-    tiles = copy_to_tiles(boxes, tile_blocks * bits.SIDE, 0, span_i, span_j)
-    blocks = distribute(tiles, tiles.columns)
+    tile_blocks = TILE_SIDE // bits.SIDE
+    blocks, _ = distribute(copy_to_tiles(boxes, TILE_SIDE, 0, span_i, span_j), boxes.columns)
     for block, tile, (first, last) in zip(BLOCK, TILE, (span_i, span_j)):
         start = f"greatest({tile} * {tile_blocks}, {bits.block_of(first)})"
         end = f"least(({tile} + 1) * {tile_blocks} - 1, {bits.block_of(last)})"
         blocks = blocks.selectExpr("*", f"explode(sequence({start}, {end})) AS {block}")
-    return blocks.drop(*TILE)
+    return blocks.selectExpr(*boxes.columns, *BLOCK)
 
 
 def each_position(blocks: DataFrame, plane: str = "bits") -> DataFrame:

@@ -1,22 +1,25 @@
 """Square binary boards, each stored as one flat array `cells` with a ring of padding."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridloom.functions.coordinates import NEIGHBORS, flat_position
+from gridloom.functions.coordinates import flat_position, in_extent
+from gridloom.operators.passes import rule_pass
 from gridloom.rules import Rule
 
 BOARD = ("board_id",)
-# Why a board's layout is unusable, or null. No array is as long as the largest sides would need.
+# Why a board's layout is unusable, or null.
 BOARD_FAULT = """CASE WHEN side IS NULL OR side < 1 THEN 'bad_side'
                       WHEN cells IS NULL THEN 'no_cells'
                       WHEN size(cells) != (side + 2L) * (side + 2L) THEN 'wrong_length' END"""
-# Whether element `k` of the array is a position of the board rather than padding.
-ON_BOARD = " AND ".join(f"{at} >= 1 AND {at} <= side" for at in flat_position("k", "side"))
 
 
 def well_formed(boards: DataFrame) -> DataFrame:
     """The boards whose array has the length that their side calls for."""
-    return boards.where(f"side >= 1 AND {BOARD_FAULT} IS NULL")
+    return boards.where(f"{BOARD_FAULT} IS NULL")
 
 
 def board_cells(boards: DataFrame) -> DataFrame:
@@ -28,28 +31,30 @@ def board_cells(boards: DataFrame) -> DataFrame:
     return (
         well_formed(boards)
         .selectExpr(*BOARD, "side", "posexplode(cells) AS (k, element)")
-        .where(f"element = 1 AND {ON_BOARD}")
+        .where("element = 1")
         .selectExpr(
             *BOARD, "side AS height", "side AS width", f"{i} AS i", f"{j} AS j", "bigint(k) cell_id"
         )
+        .where(in_extent())
     )
 
 
-def populations(boards: DataFrame, name: str) -> DataFrame:
-    """The well-formed boards with their number of occupied cells, in a column of that name."""
-    count = f"bigint(size(filter(cells, (x, k) -> x = 1 AND {ON_BOARD})))"
-    return well_formed(boards).selectExpr("*", f"{count} AS {name}")
-
-
 def advance_boards(boards: DataFrame, rule: Rule) -> DataFrame:
     """The well-formed boards after one pass, in the same layout.
 
-    Each array is mapped to the next where it is read: there is no shuffle.
+    The arrays are dense already, so each is mapped to the next where it is read, with no shuffle.
     """
-    count = " + ".join(f"before[k + {di} * (side + 2) + {dj}]" for di, dj in NEIGHBORS)
-    after = f"shiftright({rule.mask}, 9 * x + {count}) & 1"
-    return (
-        well_formed(boards)
-        .selectExpr(*BOARD, "side", f"transform(cells, (x, k) -> int(x <=> 1 AND {ON_BOARD})) before")
-        .selectExpr(*BOARD, "side", f"transform(before, (x, k) -> if({ON_BOARD}, {after}, 0)) cells")
-    )
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = batch.column("side").to_numpy()
+            for side in np.unique(sides).tolist():
+                alike = batch.filter(sides == side)
+                elements = alike.column("cells").flatten().fill_null(0).to_numpy()
+                before = elements.reshape(-1, side + 2, side + 2)[:, 1:-1, 1:-1] == 1
+                after = np.pad(rule_pass(before, rule.mask), ((0, 0), (1, 1), (1, 1)))
+                cells = pa.FixedSizeListArray.from_arrays(after.ravel(), (side + 2) ** 2)
+                yield pa.record_batch([*alike.columns[:-1], cells], schema=batch.schema)
+
+    boards = well_formed(boards).selectExpr(*BOARD, "side", "cells")
+    return boards.mapInArrow(advance, boards.schema)

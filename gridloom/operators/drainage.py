@@ -15,8 +15,8 @@ from gridloom.functions.coordinates import EXTENT, GRID, NEIGHBORS
 from gridloom.operators.graphs import NODE, follow
 from gridloom.operators.joins import join_on
 from gridloom.operators.rasters import raster_tiles
-from gridloom.operators.tiles import TILE, copy_to_tiles
-from gridloom.operators.windows import TILE_SIDE, Windows, map_windows, shift
+from gridloom.operators.tiles import TILE, TILE_SIDE, copy_to_tiles
+from gridloom.operators.windows import Windows, map_windows, shift
 from gridloom.sources.scratch import materialize_and_check
 
 HIGHEST = np.iinfo(np.int64).max
@@ -25,7 +25,7 @@ TARGET = ("to_i", "to_j")
 
 def _downhill(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     """The flat index that each position drains to, itself if none, and the tiles' own pixels."""
-    values, known = windows.raster()
+    values, known = windows.values()
     lowest = heights = np.where(known, values, HIGHEST)
     stride = np.zeros(windows.shape, np.int64)
     for di, dj in NEIGHBORS:

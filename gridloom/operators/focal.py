@@ -1,93 +1,68 @@
-"""Aggregates over the values around each position of sparse grids.
+"""Statistics of the values around each position of sparse grids.
 
-Cells are shuffled once, into tiles with a halo. Their contributions to the surrounding positions,
-several times as many rows, are then generated and summed within each task.
+The operators take cells with a value `v` that carry their extent. An absent cell is skipped, not
+taken as 0. Each is a plain projection of the windows that `operators.strips` provides.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
-from gridloom.functions.coordinates import (
-    EXTENT,
-    GRID,
-    NEIGHBORS,
-    WINDOW,
-    Offset,
-    each_offset,
-    floor_div,
-    in_extent,
-)
+from gridloom.functions.coordinates import EXTENT, GRID, NEIGHBORS, floor_div, square, toward
 from gridloom.operators.neighbors import apply_rule
-from gridloom.operators.tiles import TILE, copy_to_tiles, distribute, in_own_tile
+from gridloom.operators.strips import cell_windows
 from gridloom.rules import Rule
 
-TILE_SIDE = 128
+NEIGHBOR_VALUES = [toward("v", di, dj) for di, dj in NEIGHBORS]
+WINDOW_VALUES = ["v", *NEIGHBOR_VALUES]
 
-# What an aggregate may read, besides `v`: the value of the center only, or of its neighbors only.
-OWN_V = "if(di = 0 AND dj = 0, v, NULL)"
-NEIGHBOR_V = "if(di = 0 AND dj = 0, NULL, v)"
 
+def count_of(values: Iterable[str]) -> str:
+    """How many of the values are not null."""
+    return f"({' + '.join(f'bigint({value} IS NOT NULL)' for value in values)})"
 
-def _tiled(cells: DataFrame, by: Sequence[str], reach: int) -> DataFrame:
-    return distribute(copy_to_tiles(cells, TILE_SIDE, reach), [*by, *TILE])
 
-
-def _moved(tiled: DataFrame, offsets: Sequence[Offset]) -> DataFrame:
-    return tiled.selectExpr("*", each_offset(offsets)).selectExpr(
-        "* EXCEPT (i, j)", "i + di AS i", "j + dj AS j"
-    )
+def sum_of(values: Iterable[str]) -> str:
+    """The sum of the values that are not null."""
+    return f"({' + '.join(f'nvl({value}, 0)' for value in values)})"
 
 
-def _per_position(moved: DataFrame, by: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
+def neighbor_sum(cells: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
+    """The sum of the eight surrounding values, for each position next to a cell."""
     return (
-        moved.where(f"{in_own_tile(TILE_SIDE)} AND {in_extent()}")
-        .groupBy(*by, *TILE, "i", "j")
-        .agg(*map(F.expr, aggregates))
-        .drop(*TILE)
+        cell_windows(cells, by, include_gaps=True)
+        .where(f"coalesce({', '.join(NEIGHBOR_VALUES)}) IS NOT NULL")
+        .selectExpr(*by, "i", "j", f"{sum_of(NEIGHBOR_VALUES)} AS neighbor_sum")
     )
 
 
-def focal_aggregate(
-    cells: DataFrame,
-    aggregates: Sequence[str],
-    by: Sequence[str] = GRID,
-    offsets: Sequence[Offset] = WINDOW,
-) -> DataFrame:
-    """For each position of the extent that an offset leads to from a cell, aggregate those cells."""
-    reach = max(abs(step) for offset in offsets for step in offset)
-    return _per_position(_moved(_tiled(cells, by, reach), offsets), by, aggregates)
-
-
-def around_cells(cells: DataFrame, aggregates: Sequence[str], by: Sequence[str] = GRID) -> DataFrame:
-    """Each cell with its `v` and aggregates over its 3x3 window."""
-    windows = focal_aggregate(cells, [*aggregates, f"bigint(max({OWN_V})) AS v"], by)
-    return windows.where("v IS NOT NULL")
-
-
 def with_neighbor_totals(cells: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
     """Each cell with its `v`, and the `n_neighbors` and `neighbor_sum` of the cells around it."""
-    totals = [f"count({NEIGHBOR_V}) AS n_neighbors", f"nvl(sum({NEIGHBOR_V}), 0) AS neighbor_sum"]
-    return around_cells(cells, totals, by)
-
-
-def neighbor_sum(cells: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
-    """The sum of the eight surrounding values, for each position next to a cell."""
-    return focal_aggregate(cells, ["sum(v) AS neighbor_sum"], by, NEIGHBORS)
+    return cell_windows(cells, by).selectExpr(
+        *by,
+        "i",
+        "j",
+        "v",
+        f"{count_of(NEIGHBOR_VALUES)} AS n_neighbors",
+        f"{sum_of(NEIGHBOR_VALUES)} AS neighbor_sum",
+    )
 
 
 def focal_statistics(cells: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
     """Count, extremes, mean and population standard deviation of each cell's 3x3 window."""
-    statistics = [
-        "count(*) AS n",
-        "bigint(min(v)) AS min_v",
-        "bigint(max(v)) AS max_v",
-        "sum(v) / count(*) AS mean_v",
-        "if(min(v) = max(v), 0D, stddev_pop(v)) AS std_v",
-    ]
-    return around_cells(cells, statistics, by).drop("v")
+    squares = (f"({value} - mean_v) * ({value} - mean_v)" for value in WINDOW_VALUES)
+    return cell_windows(cells, by).selectExpr(
+        *by,
+        "i",
+        "j",
+        f"{count_of(WINDOW_VALUES)} AS n",
+        f"least({', '.join(WINDOW_VALUES)}) AS min_v",
+        f"greatest({', '.join(WINDOW_VALUES)}) AS max_v",
+        f"{sum_of(WINDOW_VALUES)} / n AS mean_v",
+        f"sqrt({sum_of(squares)} / n) AS std_v",
+    )
 
 
 def local_peaks(cells: DataFrame, places: int, by: Sequence[str] = GRID) -> DataFrame:
@@ -98,44 +73,41 @@ def local_peaks(cells: DataFrame, places: int, by: Sequence[str] = GRID) -> Data
     require_int("places", places, 1)
     highest_first = Window.partitionBy(*by).orderBy(F.desc("v"), "i", "j")
     return (
-        around_cells(cells, [f"max({NEIGHBOR_V}) AS rival"], by)
-        .where("v > rival")
+        cell_windows(cells, by)
+        .selectExpr(*by, "i", "j", "v", f"v - greatest({', '.join(NEIGHBOR_VALUES)}) AS margin")
+        .where("margin > 0")
         .withColumn("place", F.row_number().over(highest_first))
         .where(f"place <= {places}")
-        .selectExpr(*by, "place", "i", "j", "v", "v - rival AS margin")
+        .selectExpr(*by, "place", "i", "j", "v", "margin")
     )
 
 
-def smooth(cells: DataFrame, weights: Sequence[int], by: Sequence[str] = GRID) -> DataFrame:
-    """Spread each `v` by the kernel `weights` x `weights`: along the rows, then the columns."""
+def smooth(rows: DataFrame, weights: Sequence[int], by: Sequence[str] = GRID) -> DataFrame:
+    """Spread the `v` of each row by the kernel `weights` x `weights`. Positions may repeat."""
     if len(weights) % 2 == 0:
         raise ValueError("the kernel needs an odd number of weights")
     reach = len(weights) // 2
-    steps = range(-reach, reach + 1)
-    weighted = f"sum(bigint(v) * array({', '.join(map(str, weights))})[di + dj + {reach}]) AS v"
-    along_rows = (
-        _moved(_tiled(cells, by, reach), [(0, dj) for dj in steps])
-        .groupBy(*by, *EXTENT, *TILE, "i", "j")
-        .agg(F.expr(weighted))
+    shares = (
+        f"{weights[reach - di] * weights[reach - dj]} * {toward('v', di, dj)}"
+        for di, dj in square(reach)
     )
-    return _per_position(_moved(along_rows, [(di, 0) for di in steps]), by, [weighted])
+    windows = cell_windows(rows, by, reach, include_gaps=True)
+    return windows.selectExpr(*by, "i", "j", f"{sum_of(shares)} AS v")
 
 
-def clean_values(cells: DataFrame, rule: Rule, by: Sequence[str] = GRID) -> DataFrame:
-    """One pass of `rule` in which a filled position takes the floor of its neighbors' mean.
+def clean_values(rows: DataFrame, rule: Rule, by: Sequence[str] = GRID) -> DataFrame:
+    """Sum `v` per position and make one pass of `rule`; `origin` tells 'kept' from 'filled'.
 
-    `origin` tells 'kept' cells from 'filled' ones.
+    A filled position takes the floor of its neighbors' mean.
     """
-    states = focal_aggregate(
-        cells,
-        [f"max({OWN_V}) AS own", f"count({NEIGHBOR_V}) AS n", f"sum({NEIGHBOR_V}) AS total"],
-        [*by, *EXTENT],
-    ).selectExpr("*", "own IS NOT NULL AS occupied")
+    states = cell_windows(rows, by, include_gaps=True).selectExpr(
+        "*", "v IS NOT NULL AS occupied", f"{count_of(NEIGHBOR_VALUES)} AS n"
+    )
     return apply_rule(states, rule).selectExpr(
         *by,
         *EXTENT,
         "i",
         "j",
-        f"if(occupied, own, {floor_div('total', 'n')}) AS v",
+        f"nvl(v, {floor_div(sum_of(NEIGHBOR_VALUES), 'n')}) AS v",
         "if(occupied, 'kept', 'filled') AS origin",
     )

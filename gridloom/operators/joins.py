@@ -21,7 +21,7 @@ def join_on(
     """An inner or left equi-join on `by` and `on`. Nulls match in `by`, as null can name a grid."""
     if not by:
         return left.join(right, list(on), how)
-    others = {key: f"other_{key}" for key in (*by, *on)}
+    others = {key: f"other_{key}" for key in (*on, *by)}
     matches = [f"{key} {'<=>' if key in by else '='} {other}" for key, other in others.items()]
     joined = left.join(right.withColumnsRenamed(others), F.expr(" AND ".join(matches)), how)
     return joined.drop(*others.values())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions import bits
@@ -17,7 +17,10 @@ from gridloom.operators.blocks import (
     surround,
 )
 from gridloom.operators.joins import join_on
-from gridloom.operators.tiles import TILE, copy_to_tiles, distribute, in_own_tile
+from gridloom.operators.strips import cell_strips
+from gridloom.operators.tiles import TILE, copy_along, per_tile
+
+ZERO_FILLED = "transform(vals, v -> nvl(v, 0))"
 
 
 def rasterize(readings: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
@@ -53,9 +56,10 @@ def densify(cells: DataFrame, grids: DataFrame, by: Sequence[str] = GRID) -> Dat
 def pack_rows(cells: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
     """One row per grid row that has cells, with its `width` values in the array `vals`."""
     return (
-        cells.groupBy(*by, "width", "i")
-        .agg(F.expr("sort_array(collect_list(struct(j - 1 AS k, v))) AS entries"))
-        .selectExpr(*by, "i", f"{dense_array('entries', 'width')} AS vals")
+        cell_strips(cells, by, halo=0)
+        .groupBy(*by, "width", "i")
+        .agg(F.expr(f"sort_array(collect_list(struct(first_j - 1 k, {ZERO_FILLED} vals))) pieces"))
+        .selectExpr(*by, "i", f"{dense_array('pieces', 'width')} AS vals")
     )
 
 
@@ -73,16 +77,17 @@ def padded_tiles(cells: DataFrame, side: int, by: Sequence[str] = GRID) -> DataF
 
     A consumer can run a 3x3 kernel on one such row without fetching any other.
     """
-    index = flat_index(f"(i - {side} * tile_i)", f"(j - {side} * tile_j)", str(side))
+    start = flat_index(f"(i - {side} * tile_i)", "0", str(side))
+    own_cells = f"if({tile_of('i', side)} = tile_i, size(array_compact(slice(vals, 2, {side}))), 0)"
     return (
-        distribute(copy_to_tiles(cells, side, reach=1), [*by, *TILE])
-        .groupBy(*by, *TILE)
-        .agg(
-            F.expr(f"count_if({in_own_tile(side)}) AS n_cells"),
-            F.expr(f"sort_array(collect_list(struct({index} AS k, v))) AS entries"),
+        per_tile(
+            copy_along(cell_strips(cells, by, halo=1, width=side), "i", side, reach=1),
+            by,
+            f"sum({own_cells}) AS n_cells",
+            f"sort_array(collect_list(struct({start} AS k, {ZERO_FILLED} AS vals))) AS pieces",
         )
         .where("n_cells > 0")
-        .selectExpr(*by, *TILE, "n_cells", f"{dense_array('entries', (side + 2) ** 2)} AS vals")
+        .selectExpr(*by, *TILE, "n_cells", f"{dense_array('pieces', (side + 2) ** 2)} AS vals")
     )
 
 
@@ -104,14 +109,15 @@ def row_runs(blocks: DataFrame, stretch: int = 1 << 16) -> DataFrame:
         f"{bits.is_set('firsts')} AS is_first",
         f"{bits.is_set('lasts')} AS is_last",
     )
-    in_stretch = Window.partitionBy(*row, "stretch").orderBy("j")
-    paired = ends.withColumns(
-        {"before": F.lag("j").over(in_stretch), "after": F.lead("j").over(in_stretch)}
-    ).withColumn("last_j", F.expr("if(is_last, j, after)"))
+    in_row = f"OVER (PARTITION BY {', '.join(row)} ORDER BY j)"
+    in_stretch = f"OVER (PARTITION BY {', '.join(row)}, stretch ORDER BY j)"
+    paired = ends.selectExpr(
+        "*", f"lag(j) {in_stretch} AS before", f"if(is_last, j, lead(j) {in_stretch}) AS last_j"
+    )
     short = paired.where("is_first AND last_j IS NOT NULL")
     long = (
-        paired.where("if(is_first, last_j, before) IS NULL")
-        .withColumn("last_j", F.lead("j").over(Window.partitionBy(*row).orderBy("j")))
+        paired.where(f"width > {stretch} AND if(is_first, last_j, before) IS NULL")
+        .withColumn("last_j", F.expr(f"lead(j) {in_row}"))
         .where("is_first")
     )
     return short.union(long).selectExpr(*row, "j AS first_j", "last_j", "last_j - j + 1 AS n_cells")

@@ -8,14 +8,15 @@ from gridloom.functions import bits
 from gridloom.functions.coordinates import WINDOW
 from gridloom.operators.blocks import BLOCK, each_position, grid_columns, surround
 from gridloom.operators.passes import settle
-from gridloom.operators.windows import TILE_SIDE, Windows, map_block_windows, shift
+from gridloom.operators.tiles import TILE_SIDE
+from gridloom.operators.windows import Windows, map_block_windows, shift
 
 CLOCKWISE_FROM_NORTH = [(-1, 0), (-1, 1), (0, 1), (1, 1), (1, 0), (1, -1), (0, -1), (-1, -1)]
 BORDERS = {(-1, 0): "first_row", (1, 0): "last_row", (0, -1): "first_column", (0, 1): "last_column"}
 
 
 def _with_borders(surrounded: DataFrame) -> DataFrame:
-    borders = (f"~{bits.inside(*offset)} AS {name}" for offset, name in BORDERS.items())
+    borders = (f"{bits.border(*offset)} AS {name}" for offset, name in BORDERS.items())
     return surrounded.selectExpr("*", f"{bits.inside()} AS inside", *borders)
 
 

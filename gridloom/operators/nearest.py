@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from gridloom.operators.blocks import FIRST_I, FIRST_J, grid_columns, overlay, unpack
 from gridloom.operators.boxes import DESCEND, FAN_BITS, PARENT, box_levels
 from gridloom.operators.joins import join_lookup, join_on, join_popular, stripe_salt
-from gridloom.operators.windows import TILE_SIDE, Windows, map_block_windows
+from gridloom.operators.tiles import TILE_SIDE
+from gridloom.operators.windows import Windows, map_block_windows
 from gridloom.sources.scratch import materialize, materialize_and_check
 
 FAR = 1 << 16

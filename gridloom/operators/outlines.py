@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gridloom.operators.blocks import grid_columns
 from gridloom.operators.graphs import ROOT, connected_components, follow, smallest_linked
 from gridloom.operators.joins import join_on
-from gridloom.operators.windows import TILE_SIDE, Windows, grouped_lists, map_block_windows
+from gridloom.operators.tiles import TILE_SIDE
+from gridloom.operators.windows import Windows, grouped_lists, map_block_windows
 from gridloom.sources.scratch import materialize_and_check
 
 # Headings in clockwise order, so that one more is a right turn.

@@ -18,7 +18,8 @@ from gridloom.functions.bits import SIDE
 from gridloom.operators.blocks import BLOCK, FIRST_I, FIRST_J, grid_columns
 from gridloom.operators.joins import join_lookup, stripe_salt
 from gridloom.operators.neighbors import filter_once
-from gridloom.operators.windows import TILE_SIDE, Windows, map_block_windows, shift, to_planes
+from gridloom.operators.tiles import TILE_SIDE
+from gridloom.operators.windows import Windows, map_block_windows, shift, to_planes
 from gridloom.rules import Rule
 from gridloom.sources.scratch import materialize_and_check
 
@@ -29,12 +30,13 @@ BLOCK_RESULT = "block_i BIGINT, block_j BIGINT"
 Step = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def _rule_pass(cells: np.ndarray, rule_masks: np.ndarray) -> np.ndarray:
+def rule_pass(cells: np.ndarray, rule_masks: np.ndarray | int) -> np.ndarray:
+    """One pass over a stack of masks, by one `Rule.mask` for all or one for each."""
     ones = cells.view(np.uint8)
     across = ones + shift(ones, 0, -1) + shift(ones, 0, 1)
     # The 3x3 sum counts the center once; eight times more makes it the bit number in `Rule.mask`.
     case = across + shift(across, -1, 0) + shift(across, 1, 0) + 8 * ones
-    return (rule_masks.astype(np.uint32)[:, None, None] >> case & 1).astype(bool)
+    return (np.uint32(rule_masks).reshape(-1, 1, 1) >> case & 1).astype(bool)
 
 
 def _advance(windows: Windows, step: Step, passes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +70,7 @@ def _leg(blocks: DataFrame, tile_side: int, leg_passes: int) -> DataFrame:
 
     def kernel(windows: Windows):
         masks, passes = windows.column("rule_mask"), windows.column("now")
-        planes, _ = _advance(windows, lambda cells, busy: _rule_pass(cells, masks[busy]), passes)
+        planes, _ = _advance(windows, lambda cells, busy: rule_pass(cells, masks[busy]), passes)
         at, place = _own_blocks(windows, planes != 0)
         return *place, planes[at]
 
@@ -118,7 +120,7 @@ def pass_history(
         cells = windows.cells()
         states = [to_planes(cells)]
         for _ in range(passes):
-            cells = _rule_pass(cells, np.array([rule.mask])) & windows.inside
+            cells = rule_pass(cells, rule.mask) & windows.inside
             states.append(to_planes(cells))
         history = np.stack(states, axis=-1)
         at, place = _own_blocks(windows, history.any(axis=-1))
@@ -166,5 +168,4 @@ def filter_until_stable(
     """The block table that a further pass would leave alone, with each grid's `n_passes`."""
     if not rule.settles:
         raise ValueError(f"{rule} may oscillate for ever; give it a fixed number of passes")
-    masks = np.array([rule.mask])
-    return settle(blocks, lambda cells, _: _rule_pass(cells, masks), 1, tile_side, leg_passes)
+    return settle(blocks, lambda cells, _: rule_pass(cells, rule.mask), 1, tile_side, leg_passes)

@@ -7,15 +7,15 @@ ever shuffled inside arrays, and become rows of their own after the last shuffle
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gridloom.arguments import require_int
-from gridloom.functions.coordinates import EXTENT, GRID, WINDOW, tile_of, toward
-from gridloom.operators.tiles import TILE, copy_to_tiles, distribute, in_own_tile
-from gridloom.operators.windows import TILE_SIDE, Windows, map_windows
+from gridloom.functions.coordinates import EXTENT, GRID, toward
+from gridloom.operators.focal import WINDOW_VALUES, count_of
+from gridloom.operators.strips import row_strips, strip_windows
+from gridloom.operators.tiles import TILE_SIDE
+from gridloom.operators.windows import Windows, gather_strips, map_windows
 
-WINDOW_VALUES = [toward("v", di, dj) for di, dj in WINDOW]
 # The Sobel operator's weights across the direction of the derivative.
 SOBEL_WEIGHTS = {-1: 1, 0: 2, 1: 1}
 
@@ -25,68 +25,28 @@ def distinct_rows(rows: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
     return rows.dropDuplicates([*by, *EXTENT, "i"])
 
 
-def _segments(rows: DataFrame, by: Sequence[str], side: int, halo: int) -> DataFrame:
-    """The part of each row, from column `first_j` on, that each tile's window needs."""
-    length = "least(size(vals), width)"
-    first_j = f"greatest({side} * tile_j + 1 - {halo}, 1)"
-    last_j = f"least({side} * (tile_j + 1) + {halo}, {length})"
-    rows = distinct_rows(rows.where("size(vals) > 0"), by)
-    segments = copy_to_tiles(rows, side, halo, span_j=("1L", f"bigint({length})")).selectExpr(
-        *by,
-        *EXTENT,
-        *TILE,
-        "i",
-        f"{first_j} AS first_j",
-        f"slice(vals, int({first_j}), int({last_j} - {first_j} + 1)) AS vals",
-    )
-    return distribute(segments, [*by, *TILE])
-
-
 def raster_tiles(rows: DataFrame, by: Sequence[str], side: int, halo: int) -> DataFrame:
-    """One row per tile, with the `segments` from which `Windows.raster` builds its window."""
-    return (
-        _segments(rows, by, side, halo)
-        .groupBy(*by, *EXTENT, *TILE)
-        .agg(F.expr("collect_list(struct(i, vals)) AS segments"))
-    )
+    """One row per tile, for `map_windows`."""
+    return gather_strips(row_strips(distinct_rows(rows, by), by, halo, side), by, side, halo)
 
 
 def pixel_windows(
     rows: DataFrame, by: Sequence[str] = GRID, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """Each pixel with its `v` and its neighbors' `v_nw`, `v_n`, ..., null where there is none."""
-    top_down = Window.partitionBy(*by, *TILE).orderBy("i")
-    line = {-1: "above", 0: "vals", 1: "below"}
-    return (
-        _segments(rows, by, tile_side, halo=1)
-        .withColumns(
-            {
-                "above": F.when(F.lag("i").over(top_down) == F.expr("i - 1"), F.lag("vals").over(top_down)),
-                "below": F.when(F.lead("i").over(top_down) == F.expr("i + 1"), F.lead("vals").over(top_down)),
-            }
-        )
-        .where(f"{tile_of('i', tile_side)} = tile_i")
-        .selectExpr("*", "posexplode(vals) AS (k, element)")
-        .where(f"element IS NOT NULL AND {in_own_tile(tile_side, j='first_j + k')}")
-        .selectExpr(
-            *by,
-            "i",
-            "first_j + k AS j",
-            *(f"bigint(get({line[di]}, k + {dj})) AS {toward('v', di, dj)}" for di, dj in WINDOW),
-        )
-    )
+    strips = row_strips(distinct_rows(rows, by), by, halo=1, width=tile_side)
+    return strip_windows(strips, by, reach=1, width=tile_side, height=tile_side)
 
 
 def despike(windows: DataFrame, tolerance: int, by: Sequence[str] = GRID) -> DataFrame:
     """Replace the pixels that are further than `tolerance` from their window's lower median."""
-    present = " + ".join(f"int({value} IS NOT NULL)" for value in WINDOW_VALUES)
     highest_first = f"sort_array(array({', '.join(WINDOW_VALUES)}), false)"
     return windows.selectExpr(
         *by,
         "i",
         "j",
         "v",
-        f"{highest_first}[shiftright({present}, 1)] AS median_v",
+        f"{highest_first}[int({count_of(WINDOW_VALUES)} div 2)] AS median_v",
         f"abs(v - median_v) > {tolerance} AS is_spike",
         "if(is_spike, median_v, v) AS clean_v",
     )
@@ -125,7 +85,7 @@ def wide_sum(
     """Each pixel with the number `n` and the `window_sum` of the pixels within `radius` steps."""
 
     def kernel(windows: Windows):
-        values, known = windows.raster()
+        values, known = windows.values()
         pixels = known & windows.own
         sums = (_box_sums(stack, radius)[pixels] for stack in (known, values))
         return *windows.position(np.flatnonzero(pixels)), values[pixels], *sums
@@ -145,7 +105,7 @@ def fill_gaps(
     require_int("passes", passes)
 
     def kernel(windows: Windows):
-        values, known = windows.raster()
+        values, known = windows.values()
         filled_in = np.zeros(windows.shape, np.int32)
         for pass_no in range(1, passes + 1):
             neighbors = _box_sums(known, 1)

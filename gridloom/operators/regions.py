@@ -28,9 +28,8 @@ from gridloom.operators.blocks import (
 )
 from gridloom.operators.graphs import ROOT, connected_components, smallest_linked
 from gridloom.operators.joins import join_on
-from gridloom.operators.tiles import TILE
+from gridloom.operators.tiles import TILE, TILE_SIDE
 from gridloom.operators.windows import (
-    TILE_SIDE,
     Windows,
     blocks_by_tile,
     grouped_lists,

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.functions.coordinates import EXTENT, GRID, tile_of
-from gridloom.functions.times import period_of, seconds
+from gridloom.functions.times import microseconds_of
 from gridloom.operators.joins import join_on
-from gridloom.operators.tiles import TILE, copy_to_tiles
+from gridloom.operators.tiles import copy_to_tiles
 
 TILE_SIDE = 8
 TOLERANCES_PER_PERIOD = 12
@@ -25,36 +25,31 @@ def space_time_support(
     often it is read. A reading is checked against the spells of its own tile and period only.
     """
     require_int("tolerance_seconds", tolerance_seconds, 1)
-    tolerance, period = seconds(tolerance_seconds), TOLERANCES_PER_PERIOD * tolerance_seconds
-    timed = readings.where("observed_at IS NOT NULL")
-    spells = timed.groupBy(
-        *by, *EXTENT, "i", "j", F.expr(f"{period_of('observed_at', 2 * tolerance_seconds)} AS spell")
-    ).agg(
-        F.expr(f"min(observed_at) - {tolerance} AS since"),
-        F.expr(f"max(observed_at) + {tolerance} AS until"),
-    )
-    periods = f"sequence({period_of('since', period)}, {period_of('until', period)})"
-    nearby = copy_to_tiles(spells, TILE_SIDE, reach=1).selectExpr(
-        *by, *TILE, f"explode({periods}) AS period", "i AS ni", "j AS nj", "since", "until"
+    tolerance = tolerance_seconds * 10**6
+    period = TOLERANCES_PER_PERIOD * tolerance
+
+    # Buckets that share a hash only add candidates, which the exact check below turns down.
+    def bucket(*place_and_time: str) -> str:
+        return f"xxhash64({', '.join([*by, *place_and_time])}) AS bucket"
+
+    timed = readings.where("observed_at IS NOT NULL").selectExpr(
+        "reading_id", *by, *EXTENT, "i", "j", f"{microseconds_of('observed_at')} AS t"
     )
-    probes = timed.selectExpr(
-        "reading_id",
-        *by,
-        "i",
-        "j",
-        "observed_at",
-    ).distinct().selectExpr(
-        "*",
-        f"{tile_of('i', TILE_SIDE)} AS tile_i",
-        f"{tile_of('j', TILE_SIDE)} AS tile_j",
-        f"{period_of('observed_at', period)} AS period",
+    spells = timed.groupBy(*by, *EXTENT, "i", "j", F.expr(f"t div {2 * tolerance} AS spell")).agg(
+        F.expr(f"min(t) - {tolerance} AS since"), F.expr(f"max(t) + {tolerance} AS until")
     )
-    lists = nearby.groupBy(*by, *TILE, "period").agg(
-        F.expr("collect_list(struct(ni, nj, since, until)) AS spells")
+    nearby = (
+        copy_to_tiles(spells, TILE_SIDE, reach=1)
+        .selectExpr("*", f"explode(sequence(since div {period}, until div {period})) AS period")
+        .selectExpr(*by, bucket("tile_i", "tile_j", "period"), "i ni", "j nj", "since", "until")
     )
-    supports = "greatest(abs(s.ni - i), abs(s.nj - j)) = 1 AND observed_at BETWEEN s.since AND s.until"
-    direction = "shiftleft(1, int(3 * (s.ni - i) + s.nj - j + 4))"
-    directions = f"aggregate(spells, 0, (seen, s) -> if({supports}, seen | {direction}, seen))"
-    return join_on(probes, lists, by, [*TILE, "period"]).selectExpr(
-        "reading_id", f"bigint(bit_count({directions})) AS n_support"
+    own_bucket = bucket(tile_of("i", TILE_SIDE), tile_of("j", TILE_SIDE), f"t div {period}")
+    probes = timed.selectExpr("reading_id", *by, own_bucket, "i", "j", "t")
+    # Every reading meets its own spell, which keeps it in the result and is not counted.
+    directions = "bit_or(shiftleft(1, int(3 * (ni - i) + nj - j + 4)))"
+    return (
+        join_on(probes, nearby, by, ["bucket"])
+        .where("abs(ni - i) <= 1 AND abs(nj - j) <= 1 AND t >= since AND t <= until")
+        .groupBy("reading_id")
+        .agg(F.expr(f"bit_count({directions}) - 1L AS n_support"))
     )

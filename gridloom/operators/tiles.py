@@ -1,50 +1,55 @@
-"""Overlapping square tiles: the unit in which work on a large grid is spread over tasks."""
+"""Overlapping tiles: the unit in which work on a large grid is spread over tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.functions.coordinates import tile_of
 
 TILE = ("tile_i", "tile_j")
+TILE_SIDE = 256
+SIZE_ALONG = {"i": "height", "j": "width"}
 
+# The first and the last coordinate, along one axis, of a row that covers several positions.
+Span = tuple[str, str]
 
-def distribute(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by `keys` into all of the session's shuffle partitions.
 
-    For rows that stand for much more work than their bytes suggest, which adaptive execution
-    would otherwise merge into a few tasks.
+def distribute(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Shuffle rows by grid and tile. Also returns the keys that group them with no second shuffle.
+
+    A tile stands for much more work than its bytes suggest, so all of the session's partitions are
+    used rather than merged by size. The keys start with a hash of the others: Spark's sort keeps
+    only the first key beside each row pointer, and has to fetch the rows whenever that one ties.
     """
     setting = rows.sparkSession.conf.get
     initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or setting("spark.sql.shuffle.partitions")), *keys)
+    partitions, keys = int(initial or setting("spark.sql.shuffle.partitions")), [*by, *TILE]
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS tile_hash")
+    return hashed.repartition(partitions, "tile_hash"), ["tile_hash", *keys]
 
 
-def copy_to_tiles(
-    rows: DataFrame,
-    side: int,
-    reach: int,
-    span_i: tuple[str, str] = ("i", "i"),
-    span_j: tuple[str, str] = ("j", "j"),
-) -> DataFrame:
-    """Copy each row to its own tile and to all others of the extent within `reach` positions.
+def per_tile(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
+    """Aggregate the rows of each grid and tile."""
+    spread, keys = distribute(rows, by)
+    return spread.groupBy(*keys).agg(*map(F.expr, aggregates)).drop("tile_hash")
 
-    The spans give the first and last row and column of rows that cover more than one position.
-    """
+
+def copy_along(
+    rows: DataFrame, axis: str, side: int, reach: int, span: Span | None = None
+) -> DataFrame:
+    """Copy each row to every `tile_<axis>` of the extent that is within `reach` positions of it."""
     require_int("the tile side", side, 1)
     require_int("reach", reach)
-    for tile, (first, last), size in zip(TILE, (span_i, span_j), ("height", "width")):
-        nearest = tile_of(f"greatest({first} - {reach}, 1)", side)
-        farthest = tile_of(f"least({last} + {reach}, {size})", side)
-        rows = rows.selectExpr("*", f"explode(sequence({nearest}, {farthest}, 1L)) AS {tile}")
-    return rows
-
-
-def in_own_tile(side: int, i: str = "i", j: str = "j") -> str:
-    """Whether a position belongs to the row's tile rather than to the halo around it."""
-    bounds = (
-        f"{at} > {side} * {tile} AND {at} <= {side} * {tile} + {side}"
-        for at, tile in zip((i, j), TILE)
-    )
-    return f"({' AND '.join(bounds)})"
+    first, last = span or (axis, axis)
+    nearest = tile_of(f"greatest({first} - {reach}L, 1)", side)
+    farthest = tile_of(f"least({last} + {reach}L, {SIZE_ALONG[axis]})", side)
+    return rows.selectExpr("*", f"explode(sequence({nearest}, {farthest})) AS tile_{axis}")
+
+
+def copy_to_tiles(
+    rows: DataFrame, side: int, reach: int, span_i: Span | None = None, span_j: Span | None = None
+) -> DataFrame:
+    """Copy each row to its own square tile and to all others within `reach` positions of it."""
+    return copy_along(copy_along(rows, "i", side, reach, span_i), "j", side, reach, span_j)

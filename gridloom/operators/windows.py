@@ -13,18 +13,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridloom.functions.bits import SIDE
+from gridloom.functions.coordinates import EXTENT
 from gridloom.operators.blocks import BLOCK, FIRST_I, FIRST_J, grid_columns
-from gridloom.operators.tiles import TILE, copy_to_tiles, distribute
+from gridloom.operators.tiles import TILE, copy_along, copy_to_tiles, per_tile
 
 # Kernels travel with their tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules["gridloom"])
 
-TILE_SIDE = 256
 STACK_POSITIONS = 1 << 19
 
 
@@ -96,16 +95,18 @@ class Windows:
             self.shape
         )
 
-    def raster(self) -> tuple[np.ndarray, np.ndarray]:
-        """The gathered raster segments: their values, 0 where missing, and the mask of pixels."""
-        window, segments = self.entries("segments")
-        arrays = segments.field("vals")
-        starts = self.index(window, _integers(segments.field("i")), self.left[window])
+    def values(self) -> tuple[np.ndarray, np.ndarray]:
+        """The gathered strips: their 64-bit values, 0 where there is none, and the mask of those."""
+        window, strips = self.entries("strips")
+        i, first_j, arrays = strips.flatten()
         lengths, elements = _integers(arrays.value_lengths()), arrays.flatten()
-        index = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(len(elements))
-        values, known = np.zeros(self.shape, np.int64), np.zeros(self.shape, bool)
-        values.ravel()[index] = _integers(elements.fill_null(0))
-        known.ravel()[index] = elements.is_valid().to_numpy(zero_copy_only=False)
+        starts = self.index(window, _integers(i), _integers(first_j)) - lengths.cumsum() + lengths
+        index = np.repeat(starts, lengths) + np.arange(len(elements))
+        index = index[elements.is_valid().to_numpy(zero_copy_only=False)]
+        numbers = elements.drop_null().to_numpy()
+        values = np.zeros(self.shape, np.promote_types(numbers.dtype, np.int64))
+        known = np.zeros(self.shape, bool)
+        values.ravel()[index], known.ravel()[index] = numbers, True
         return values, known
 
 
@@ -175,6 +176,12 @@ def map_windows(
     return tiles.mapInArrow(run, schema)
 
 
+def gather_strips(strips: DataFrame, by: Sequence[str], side: int, halo: int) -> DataFrame:
+    """One row per tile with its `strips`, which have been cut to the tile's columns and halo."""
+    gathered = "collect_list(struct(i, first_j, vals)) AS strips"
+    return per_tile(copy_along(strips, "i", side, halo), [*by, *EXTENT], gathered)
+
+
 def whole_blocks(positions: int) -> int:
     """The smallest number of positions that fills whole blocks and is at least `positions`."""
     return -(-positions // SIDE) * SIDE
@@ -200,9 +207,6 @@ def map_block_windows(
     The kernel sees the `payload` columns of the blocks. Tiles whose window is empty are skipped.
     """
     keys, halo = grid_columns(blocks, payload), whole_blocks(reach)
-    tiles = (
-        distribute(blocks_by_tile(blocks, side, halo), [*keys, *TILE])
-        .groupBy(*keys, *TILE)
-        .agg(F.expr(f"collect_list(struct({', '.join([*BLOCK, *payload])})) AS blocks"))
-    )
+    gathered = f"collect_list(struct({', '.join([*BLOCK, *payload])})) AS blocks"
+    tiles = per_tile(blocks_by_tile(blocks, side, halo), keys, gathered)
     return map_windows(tiles, keys, kernel, result, side, halo)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.functions.arrays import joined
 from gridloom.functions.coordinates import EXTENT
 from gridloom.jobs.boards import advance, sweep_sizes
-from gridloom.operators.boards import board_cells, populations
+from gridloom.operators.boards import board_cells
 from gridloom.plans.inputs import ALIVE, BOARD_CELLS, states_sql
 from gridloom.sources.scratch import new_folder
 from gridloom.sources.tables import read_table
@@ -22,11 +22,19 @@ GRID_CELL_FROM_INDEX_SQL = f"WITH {BOARD_CELLS} SELECT board_id, i, j, k cell_id
 def board_dense_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance and store every well-formed board; show it with its population before and after."""
     boards = read_table(spark, data_dir, "dense_boards")
-    before = populations(boards, "n_start").selectExpr("board_id", "n_start")
-    after = populations(advance(boards, new_folder(spark, "next-boards")), "n_end").selectExpr(
-        "board_id", "side", "n_end", f"{joined('cells', '')} AS cells"
+    before = board_cells(boards).groupBy("board_id").count()
+    after = advance(boards, new_folder(spark, "next-boards"))
+    return (
+        after.selectExpr("board_id", "side", f"{joined('cells', '')} AS cells")
+        .join(before, "board_id", "left")
+        .selectExpr(
+            "board_id",
+            "side",
+            "nvl(count, 0) AS n_start",
+            "bigint(length(replace(cells, '0'))) AS n_end",
+            "cells",
+        )
     )
-    return after.join(before, "board_id").selectExpr("board_id", "side", "n_start", "n_end", "cells")
 
 
 BOARD_DENSE_PASS_SQL = f"""

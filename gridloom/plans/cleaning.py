@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.functions.coordinates import EXTENT, NEIGHBORS, in_extent
+from gridloom.functions.coordinates import EXTENT, in_extent
 from gridloom.jobs import cleaning
 from gridloom.operators.bands import map_bands
 from gridloom.operators.blocks import pack, unpack
@@ -104,8 +104,10 @@ SELECT grid_id, i, j FROM history WHERE to_go = 0
 
 def life_kernel(padded: np.ndarray) -> np.ndarray:
     """An example of a caller's kernel: one pass of `LIFE` over a padded band of zeros and ones."""
-    n = sum(np.roll(padded, offset, axis=(0, 1)) for offset in NEIGHBORS)
-    return (LIFE.mask >> (9 * padded + n) & 1)[1:-1, 1:-1]
+    across = padded[:, :-2] + padded[:, 1:-1] + padded[:, 2:]
+    center = padded[1:-1, 1:-1]
+    n = across[:-2] + across[1:-1] + across[2:] - center
+    return LIFE.mask >> (9 * center + n) & 1
 
 
 def grid_map_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.functions.coordinates import EXTENT, GRID
+from gridloom.functions.coordinates import EXTENT
 from gridloom.operators import focal, zones
 from gridloom.operators.autocorrelation import autocorrelation, hotspots
 from gridloom.operators.catalog import valid_readings
-from gridloom.operators.layout import rasterize
 from gridloom.plans import inputs
 from gridloom.plans.inputs import INSIDE, READINGS, STORED, windows_sql
 
@@ -30,8 +29,8 @@ FROM windows GROUP BY ALL
 def reading_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of readings, smoothed with a 5x5 binomial kernel."""
     readings, grids = inputs.tables(spark, data_dir, "cell_readings", "grids")
-    counts = rasterize(valid_readings(readings, grids, *EXTENT, "1 AS v"), [*GRID, *EXTENT])
-    return focal.smooth(counts, BINOMIAL_WEIGHTS).withColumnRenamed("v", "heat")
+    ones = valid_readings(readings, grids, *EXTENT, "1 AS v")
+    return focal.smooth(ones, BINOMIAL_WEIGHTS).withColumnRenamed("v", "heat")
 
 
 READING_HEATMAP_SQL = f"""

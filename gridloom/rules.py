@@ -1,5 +1,6 @@
 """Fill-and-keep rules, which decide a position's next state from its neighbor count."""
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -25,6 +26,18 @@ class Rule:
                 require_int(f"a {name} count", count, minimum, 8)
             object.__setattr__(self, name, counts)
 
+    @classmethod
+    def parse(cls, text: str) -> "Rule":
+        """The rule in the usual notation: "B3/S23" fills at 3 and keeps at 2 or 3."""
+        match = re.fullmatch(r"B([0-9]*)/S([0-9]*)", text)
+        if not match:
+            raise ValueError(f"expected a rule such as B3/S23, got {text!r}")
+        return cls(*([int(digit) for digit in digits] for digits in match.groups()))
+
+    def __str__(self) -> str:
+        fill, keep = ("".join(map(str, sorted(counts))) for counts in (self.fill, self.keep))
+        return f"B{fill}/S{keep}"
+
     @property
     def mask(self) -> int:
         """The rule as 18 bits: bit n says "fill at n" and bit 9 + n says "keep at n"."""
@@ -50,5 +63,5 @@ class Rule:
 
 # Drops specks and line ends, and fills positions that are mostly surrounded.
 DENOISE = Rule(fill=range(5, 9), keep=range(2, 9))
-# Conway's rule, also written B3/S23.
+# Conway's rule.
 LIFE = Rule(fill={3}, keep={2, 3})

@@ -9,6 +9,7 @@ import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+FILES_PER_BATCH = 1000
 SCHEMAS = {
     "grids": (
         "grid_id BIGINT, grid_name STRING, layer STRING, height INT, width INT, rule_id BIGINT"
@@ -48,13 +49,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
-    """The same table as a stream of arriving files; `options` go to Spark's file source."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The same table as a stream of arriving files. A backlog is worked off batch by batch."""
     # A file stream wants a folder or a pattern, and the braces make a pattern of a lone file. A
     # pattern may match nothing, though, so the batch read is what refuses a missing table.
     schema = read_table(spark, data_dir, name).schema
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default the source skips files much older than the newest that it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
 def require_complete_files(table: DataFrame) -> None:

@@ -115,7 +115,7 @@ def test_the_largest_extent_costs_no_more_than_its_cells(spark):
         assert cells_of(result) == after_passes(grids, LIFE, passes)
 
 
-@pytest.mark.parametrize(("bands", "tile_side"), [(1, 256), (4, 256), (3, 10), (100, 16)])
+@pytest.mark.parametrize(("bands", "tile_side"), [(1, 256), (4, 256), (3, 16), (100, 32)])
 def test_a_kernel_gives_the_same_result_for_any_bands(spark, bands, tile_side):
     result = map_bands(cell_frame(spark, GRIDS), bands, life_kernel, tile_side=tile_side)
     assert rows(result, "grid_id", "i", "j") == after_passes(GRIDS, LIFE, 1)
@@ -126,7 +126,7 @@ def test_a_kernel_sees_whole_bands_and_may_use_doubles(spark):
         return padded[1:-1, 1:-1] / (len(padded) - 2)
 
     cells = cell_frame(spark, {"a": (10, 3, {(1, 1): 1, (6, 2): 3, (7, 3): 1, (8, 3): 0})})
-    result = map_bands(cells, 4, weigh_by_band_height, value_type="DOUBLE")
+    result = map_bands(cells.withColumn("v", cells.v.cast("double")), 4, weigh_by_band_height)
     assert rows(result, "i", "j", "v") == [(1, 1, 0.5), (6, 2, 1.5), (7, 3, 0.25)]
 
 

@@ -48,7 +48,7 @@ def test_pixel_windows(spark):
         return [(*c, *map(values.get, brute_force.around(c, WINDOW))) for c in values]
 
     result = rasters.pixel_windows(row_frame(spark, SURFACES), tile_side=5)
-    assert rows(result) == per_surface(windows)
+    assert rows(result.drop("height", "width")) == per_surface(windows)
 
 
 @pytest.mark.parametrize("radius", [0, 2, 9])
