@@ -56,7 +56,7 @@ def band_of(i: str, bands: int) -> str:
     return f"int(if(height < {bands}, {bands - 1}, least({share}, {bands - 1})))"
 
 
-def flat_index(i: str, j: str, width: str) -> str:
+def flat_index(i: str, j: str, width: int | str) -> str:
     """A position's index in a row-major array with one ring of padding around the grid."""
     return f"({i} * ({width} + 2L) + {j})"
 

@@ -4,36 +4,27 @@ The operators take cells with a value `v` that carry their extent. An absent cel
 taken as 0. Each is a plain projection of the windows that `operators.strips` provides.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
-from gridloom.functions.coordinates import EXTENT, GRID, NEIGHBORS, floor_div, square, toward
+from gridloom.functions.coordinates import EXTENT, GRID, NEIGHBORS, floor_div, toward
+from gridloom.functions.values import any_of, count_of, sum_of
 from gridloom.operators.neighbors import apply_rule
-from gridloom.operators.strips import cell_windows
+from gridloom.operators.strips import cell_windows, smoothed_strips, strip_windows
 from gridloom.rules import Rule
 
 NEIGHBOR_VALUES = [toward("v", di, dj) for di, dj in NEIGHBORS]
 WINDOW_VALUES = ["v", *NEIGHBOR_VALUES]
 
 
-def count_of(values: Iterable[str]) -> str:
-    """How many of the values are not null."""
-    return f"({' + '.join(f'bigint({value} IS NOT NULL)' for value in values)})"
-
-
-def sum_of(values: Iterable[str]) -> str:
-    """The sum of the values that are not null."""
-    return f"({' + '.join(f'nvl({value}, 0)' for value in values)})"
-
-
 def neighbor_sum(cells: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
     """The sum of the eight surrounding values, for each position next to a cell."""
     return (
         cell_windows(cells, by, include_gaps=True)
-        .where(f"coalesce({', '.join(NEIGHBOR_VALUES)}) IS NOT NULL")
+        .where(any_of(NEIGHBOR_VALUES))
         .selectExpr(*by, "i", "j", f"{sum_of(NEIGHBOR_VALUES)} AS neighbor_sum")
     )
 
@@ -86,13 +77,14 @@ def smooth(rows: DataFrame, weights: Sequence[int], by: Sequence[str] = GRID) ->
     """Spread the `v` of each row by the kernel `weights` x `weights`. Positions may repeat."""
     if len(weights) % 2 == 0:
         raise ValueError("the kernel needs an odd number of weights")
-    reach = len(weights) // 2
-    shares = (
-        f"{weights[reach - di] * weights[reach - dj]} * {toward('v', di, dj)}"
-        for di, dj in square(reach)
+    from_below = [(len(weights) // 2 - n, 0) for n in range(len(weights))]
+    values = [toward("v", *offset) for offset in from_below]
+    shares = (f"{weight} * {value}" for weight, value in zip(weights, values))
+    return (
+        strip_windows(smoothed_strips(rows, by, weights), by, from_below, include_gaps=True)
+        .where(any_of(values))
+        .selectExpr(*by, "i", "j", f"{sum_of(shares)} AS v")
     )
-    windows = cell_windows(rows, by, reach, include_gaps=True)
-    return windows.selectExpr(*by, "i", "j", f"{sum_of(shares)} AS v")
 
 
 def clean_values(rows: DataFrame, rule: Rule, by: Sequence[str] = GRID) -> DataFrame:

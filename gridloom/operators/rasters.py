@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from gridloom.arguments import require_int
 from gridloom.functions.coordinates import EXTENT, GRID, toward
-from gridloom.operators.focal import WINDOW_VALUES, count_of
+from gridloom.functions.values import count_of
+from gridloom.operators.focal import WINDOW_VALUES
 from gridloom.operators.strips import row_strips, strip_windows
 from gridloom.operators.tiles import TILE_SIDE
 from gridloom.operators.windows import Windows, gather_strips, map_windows
@@ -35,7 +36,7 @@ def pixel_windows(
 ) -> DataFrame:
     """Each pixel with its `v` and its neighbors' `v_nw`, `v_n`, ..., null where there is none."""
     strips = row_strips(distinct_rows(rows, by), by, halo=1, width=tile_side)
-    return strip_windows(strips, by, reach=1, width=tile_side, height=tile_side)
+    return strip_windows(strips, by, width=tile_side, height=tile_side)
 
 
 def despike(windows: DataFrame, tolerance: int, by: Sequence[str] = GRID) -> DataFrame:

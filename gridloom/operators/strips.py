@@ -6,34 +6,57 @@ blocks are to occupancy: shuffles and sorts move several values per row, and a p
 neighbors by indexing arrays, with no join and no aggregate per position.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
-from gridloom.functions.coordinates import EXTENT, square, tile_of, toward
-from gridloom.operators.tiles import TILE, TILE_SIDE, copy_along, distribute
+from gridloom.functions.coordinates import EXTENT, WINDOW, Offset, tile_of, toward
+from gridloom.operators.tiles import TILE_SIDE, copy_along, distribute
 
 STRIP_WIDTH = 16
 
 
-def cell_strips(
-    cells: DataFrame, by: Sequence[str], halo: int, width: int = STRIP_WIDTH
+def _aggregated(
+    cells: DataFrame, by: Sequence[str], width: int, reach: int, values: Mapping[int, str]
 ) -> DataFrame:
-    """The strips of rows that carry their extent; the `v` of one position's rows are added up."""
-    require_int("the strip width", width, max(halo, 1))
-    values = (f"sum(v) FILTER (WHERE k = {k})" for k in range(width + 2 * halo))
-    first_j = f"{width} * tile_j + 1 - {halo}"
+    """Strips with one aggregate per place `k`, which counts from 0 at the strip's own first column.
+
+    The aggregates see the rows within `reach` of the strip, each with its own `k`.
+    """
+    require_int("the strip width", width, max(reach, 1))
     return (
-        cells.selectExpr("*", f"explode(array({'-1, 0, 1' if halo else '0'})) AS step")
-        .selectExpr("*", f"{tile_of('j', width)} + step AS tile_j", f"j - ({first_j}) AS k")
-        .where(f"k >= 0 AND k < {width + 2 * halo} AND tile_j >= 0 AND {width} * tile_j < width")
+        cells.selectExpr("*", f"explode(array({'-1, 0, 1' if reach else '0'})) AS step")
+        .selectExpr("*", f"{tile_of('j', width)} + step AS tile_j", f"j - 1 - {width} * tile_j AS k")
+        .where(f"k >= {-reach} AND k < {width + reach} AND tile_j >= 0 AND {width} * tile_j < width")
         .groupBy(*by, *EXTENT, "i", "tile_j")
-        .agg(F.expr(f"{first_j} AS first_j"), F.expr(f"array({', '.join(values)}) AS vals"))
+        .agg(
+            F.expr(f"{width} * tile_j + 1 + {min(values)} AS first_j"),
+            F.expr(f"array({', '.join(values.values())}) AS vals"),
+        )
     )
 
 
+def cell_strips(
+    cells: DataFrame, by: Sequence[str], halo: int, width: int = STRIP_WIDTH
+) -> DataFrame:
+    """The strips of rows that carry their extent. The `v` of one position's rows are added up."""
+    values = {k: f"sum(v) FILTER (WHERE k = {k})" for k in range(-halo, width + halo)}
+    return _aggregated(cells, by, width, halo, values)
+
+
+def smoothed_strips(cells: DataFrame, by: Sequence[str], weights: Sequence[int]) -> DataFrame:
+    """Strips without halo, in which each row's `v` is spread sideways by centered `weights`."""
+    reach, listed = len(weights) // 2, ", ".join(map(str, weights))
+    values = {
+        k: f"sum((v + 0L) * array({listed})[int({k + reach} - k)])"
+        f" FILTER (WHERE k >= {k - reach} AND k <= {k + reach})"
+        for k in range(STRIP_WIDTH)
+    }
+    return _aggregated(cells, by, STRIP_WIDTH, reach, values)
+
+
 def row_strips(rows: DataFrame, by: Sequence[str], halo: int, width: int) -> DataFrame:
     """The strips of whole grid rows, one per row `i`, whose `vals` start at column 1."""
     length = "least(size(vals), width)"
@@ -80,33 +103,30 @@ def _with_lines(
 def strip_windows(
     strips: DataFrame,
     by: Sequence[str],
-    reach: int,
-    width: int,
+    offsets: Sequence[Offset] = WINDOW,
+    width: int = STRIP_WIDTH,
     height: int = TILE_SIDE,
     include_gaps: bool = False,
 ) -> DataFrame:
-    """Each position that has a value `v`, with those within `reach`: `v_nw`, `v_n`, ... or null.
+    """Each position that has a value, with those at `offsets`: `v_nw`, `v_n`, ..., null if none.
 
-    With `include_gaps`, also the other positions of the extent whose window holds a value. The
-    strips are `width` wide, have a halo of `reach`, and are sorted in tiles of `height` rows.
+    With `include_gaps` the other positions near the strips are listed too, whether or not their
+    windows hold anything. The strips are `width` wide and have the halo that the offsets need.
+    They are sorted in tiles of `height` rows.
     """
-    values = {
-        toward("v", di, dj): f"get({toward('line', di, 0)}, k + {dj})" for di, dj in square(reach)
-    }
-    wanted = f"coalesce({', '.join(values.values())})" if include_gaps else "element"
+    values = (
+        f"get({toward('line', di, 0)}, k + {dj}) + 0L AS {toward('v', di, dj)}" for di, dj in offsets
+    )
     return (
-        _with_lines(strips, by, reach, height, include_gaps)
+        _with_lines(strips, by, max(abs(di) for di, _ in offsets), height, include_gaps)
         .selectExpr("*", "posexplode(vals) AS (k, element)")
-        .selectExpr("*", "first_j + k AS j")
+        .where("true" if include_gaps else "element IS NOT NULL")
+        .selectExpr(*by, *EXTENT, "row AS i", "first_j + k AS j", *values, "tile_j")
         .where(f"j > {width} * tile_j AND j <= least({width} * (tile_j + 1), width)")
-        .where(f"{wanted} IS NOT NULL")
-        .selectExpr(*by, *EXTENT, "row AS i", "j", *(f"{x} + 0L AS {v}" for v, x in values.items()))
+        .drop("tile_j")
     )
 
 
-def cell_windows(
-    cells: DataFrame, by: Sequence[str], reach: int = 1, include_gaps: bool = False
-) -> DataFrame:
-    """`strip_windows` of rows with a value `v`. Rows at the same position are added up."""
-    strips = cell_strips(cells, by, reach)
-    return strip_windows(strips, by, reach, STRIP_WIDTH, include_gaps=include_gaps)
+def cell_windows(cells: DataFrame, by: Sequence[str], include_gaps: bool = False) -> DataFrame:
+    """The 3x3 `strip_windows` of rows with a value `v`. Rows at one position are added up."""
+    return strip_windows(cell_strips(cells, by, halo=1), by, include_gaps=include_gaps)

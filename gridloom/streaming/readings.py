@@ -4,6 +4,8 @@ Each job is a streaming aggregate whose state per key has a fixed size, so a stu
 combined before the shuffle and a batch touches only the keys that it has readings for.
 """
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,20 +16,24 @@ from gridloom.functions.coordinates import (
     EXTENT,
     GRID,
     NEIGHBORS,
-    WINDOW,
     each_offset,
+    flat_index,
     in_extent,
     tile_of,
 )
+from gridloom.functions.values import count_of
 from gridloom.operators.blocks import BLOCK, each_position, locate, surround
 from gridloom.operators.catalog import valid_positions, valid_readings
 from gridloom.operators.edits import CELL
 from gridloom.operators.neighbors import HAS_NEIGHBOR, count_neighbors, next_plane
-from gridloom.operators.tiles import TILE
+from gridloom.operators.tiles import TILE, copy_to_tiles
 from gridloom.rules import Rule
 from gridloom.sources.versioned import VersionedTable
 from gridloom.streaming.runner import start_updates
 
+# Larger tiles need fewer rows of state, but rewrite more alerts for each new reading.
+ALERT_TILE_SIDE = 4
+
 
 def _timed(readings: DataFrame, grids: DataFrame) -> DataFrame:
     return valid_positions(readings.where("observed_at IS NOT NULL"), grids, "reading_id")
@@ -84,23 +90,31 @@ def start_gap_alerts(
     """Keep the table `alerts`: positions still unread when `min_neighbors` around them were read.
 
     That moment is `raised_at`, and `closed_at` is the position's own first reading. The state is
-    the first time of each of the nine positions, so late readings move or withdraw an alert.
+    the first time of each position in and around a small tile. A batch derives the alerts of the
+    tiles that it touches anew, so late readings move or withdraw them.
     """
     require_int("min_neighbors", min_neighbors, 1, len(NEIGHBORS))
-
-    def first_time(di: int, dj: int) -> str:
-        return f"min(if(di = {di} AND dj = {dj}, observed_at, NULL))"
-
-    around = ", ".join(first_time(*offset) for offset in NEIGHBORS)
+    side = ALERT_TILE_SIDE
+    place = flat_index(f"(i - {side} * tile_i)", f"(j - {side} * tile_j)", side)
+    firsts = (f"min(observed_at) FILTER (WHERE place = {k})" for k in range((side + 2) ** 2))
+    tiles = (
+        copy_to_tiles(_timed(readings, grids), side, reach=1)
+        .selectExpr("*", f"{place} AS place")
+        .groupBy(*GRID, *EXTENT, *TILE)
+        .agg(F.expr(f"array({', '.join(firsts)}) AS firsts"))
+    )
+    around = [f"firsts[int(place + {di * (side + 2) + dj})]" for di, dj in NEIGHBORS]
     alerts = (
-        _timed(readings, grids)
-        .selectExpr("*", each_offset(WINDOW))
-        .where(in_extent("i + di", "j + dj"))
-        .groupBy(*GRID, F.expr("i + di AS i"), F.expr("j + dj AS j"))
-        .agg(F.expr(f"array({around}) AS around"), F.expr(f"{first_time(0, 0)} AS closed_at"))
-        .selectExpr(*CELL, f"array_sort(around)[{min_neighbors - 1}] AS raised_at", "closed_at")
-        .where("raised_at IS NOT NULL")
-        .selectExpr("*", "nvl(closed_at <= raised_at, false) AS deleted")
+        tiles.selectExpr("*", each_offset(product(range(1, side + 1), repeat=2)))
+        .selectExpr("*", f"{side} * tile_i + di AS i", f"{side} * tile_j + dj AS j")
+        .selectExpr("*", f"{place} AS place")
+        .where(f"{in_extent()} AND {count_of(around)} >= {min_neighbors}")
+        .selectExpr(
+            *CELL,
+            f"array_sort(array({', '.join(around)}))[{min_neighbors - 1}] AS raised_at",
+            "firsts[int(place)] AS closed_at",
+            "nvl(closed_at <= raised_at, false) AS deleted",
+        )
     )
     table = VersionedTable(readings.sparkSession, f"{output}/alerts", key=CELL)
     return start_updates(alerts, table.upsert, output, interval)
