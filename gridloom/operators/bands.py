@@ -11,7 +11,7 @@ from gridloom.functions.coordinates import EXTENT, GRID, band_of
 from gridloom.operators.ranks import holds_quantile, value_ranks
 from gridloom.operators.strips import STRIP_WIDTH, cell_strips
 from gridloom.operators.tiles import TILE_SIDE, copy_along
-from gridloom.operators.windows import Windows, gather_strips, map_windows
+from gridloom.operators.windows import Columns, Windows, gather_strips, map_windows
 from gridloom.sources.versioned import VersionedTable
 
 
@@ -54,7 +54,7 @@ def map_bands(
     that extends over several tiles is handed over in those parts, so it need not fit into memory.
     """
 
-    def run(windows: Windows):
+    def run(windows: Windows) -> Columns:
         values, _ = windows.values()
         padded, results = np.pad(values, ((0, 0), (1, 1), (1, 1))), np.zeros_like(values)
         for k, height in enumerate(windows.column("height").tolist()):

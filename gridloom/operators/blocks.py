@@ -17,16 +17,16 @@ from gridloom.arguments import require_int
 from gridloom.functions import bits
 from gridloom.functions.coordinates import EXTENT, GRID, WINDOW, toward
 from gridloom.operators.catalog import within_extent
-from gridloom.operators.joins import join_on
+from gridloom.operators.joins import join_lookup, join_on, stripe_salt
 from gridloom.operators.tiles import TILE, TILE_SIDE, Span, copy_to_tiles, distribute
 
 BLOCK = ("block_i", "block_j")
 FIRST_I, FIRST_J = (f"({bits.SIDE} * {block} + 1)" for block in BLOCK)
 
 
-def grid_columns(blocks: DataFrame, payload: Sequence[str] = ("bits",)) -> list[str]:
+def grid_columns(blocks: DataFrame, planes: Sequence[str] = ("bits",)) -> list[str]:
     """The columns of a block table that identify the grid."""
-    return [name for name in blocks.columns if name not in (*BLOCK, *payload)]
+    return [name for name in blocks.columns if name not in (*BLOCK, *planes)]
 
 
 def locate(rows: DataFrame) -> DataFrame:
@@ -126,6 +126,11 @@ def overlay(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*keys).agg(F.expr("bit_or(old) AS old"), F.expr("bit_or(new) AS new"))
 
 
+def join_per_grid(blocks: DataFrame, per_grid: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The blocks of the grids in a table of one row per grid, with that table's columns."""
+    return join_lookup(blocks, per_grid, by, (), stripe_salt(FIRST_I, FIRST_J))
+
+
 def cells_in(cells: DataFrame, blocks: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
     """The rows of `cells` at the positions set in `blocks`, with their `bit` and its planes."""
     found = join_on(locate(cells), blocks.drop(*EXTENT), by, BLOCK)

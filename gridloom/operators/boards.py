@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gridloom.functions.bits import SIDE
 from gridloom.functions.coordinates import flat_position, in_extent
 from gridloom.operators.passes import rule_pass
+from gridloom.operators.stacks import to_mask, to_planes
 from gridloom.rules import Rule
 
 BOARD = ("board_id",)
@@ -39,6 +41,15 @@ def board_cells(boards: DataFrame) -> DataFrame:
     )
 
 
+def _next_arrays(arrays: pa.ListArray, side: int, rule: Rule) -> pa.Array:
+    elements = arrays.flatten().fill_null(0).to_numpy().reshape(-1, side + 2, side + 2)
+    to_whole_blocks = (0, -side % SIDE)
+    before = np.pad(elements[:, 1:-1, 1:-1] == 1, ((0, 0), to_whole_blocks, to_whole_blocks))
+    after = to_mask(rule_pass(to_planes(before), rule.mask))[:, :side, :side]
+    padded = np.pad(after, ((0, 0), (1, 1), (1, 1)))
+    return pa.FixedSizeListArray.from_arrays(padded.ravel(), (side + 2) ** 2)
+
+
 def advance_boards(boards: DataFrame, rule: Rule) -> DataFrame:
     """The well-formed boards after one pass, in the same layout.
 
@@ -49,12 +60,8 @@ def advance_boards(boards: DataFrame, rule: Rule) -> DataFrame:
         for batch in batches:
             sides = batch.column("side").to_numpy()
             for side in np.unique(sides).tolist():
-                alike = batch.filter(sides == side)
-                elements = alike.column("cells").flatten().fill_null(0).to_numpy()
-                before = elements.reshape(-1, side + 2, side + 2)[:, 1:-1, 1:-1] == 1
-                after = np.pad(rule_pass(before, rule.mask), ((0, 0), (1, 1), (1, 1)))
-                cells = pa.FixedSizeListArray.from_arrays(after.ravel(), (side + 2) ** 2)
-                yield pa.record_batch([*alike.columns[:-1], cells], schema=batch.schema)
+                *others, cells = batch.filter(sides == side).columns
+                yield pa.record_batch([*others, _next_arrays(cells, side, rule)], batch.schema)
 
     boards = well_formed(boards).selectExpr(*BOARD, "side", "cells")
     return boards.mapInArrow(advance, boards.schema)

@@ -44,9 +44,7 @@ def valid_readings(readings: DataFrame, grids: DataFrame, *columns: str) -> Data
     """Each reading at a valid position once: its id, its position and `columns` of either table."""
     carry = [name for name in columns if name in grids.columns and name not in EXTENT]
     valid = valid_positions(readings, grids, "reading_id", carry)
-    valid = valid.selectExpr("reading_id", *GRID, "i", "j", *columns)
-    # Rows with one id are exact copies, so a stream needs to remember only the ids.
-    return valid.dropDuplicates(["reading_id"]) if valid.isStreaming else valid.distinct()
+    return valid.selectExpr("reading_id", *GRID, "i", "j", *columns).distinct()
 
 
 def with_extent(rows: DataFrame, height: int, width: int) -> DataFrame:

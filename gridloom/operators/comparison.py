@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from gridloom.arguments import require_int
 from gridloom.functions import bits
 from gridloom.functions.coordinates import square
-from gridloom.operators.blocks import BLOCK, FIRST_I, FIRST_J, grid_columns, overlay, surround
-from gridloom.operators.joins import join_lookup, stripe_salt
+from gridloom.operators.blocks import BLOCK, grid_columns, join_per_grid, overlay, surround
 from gridloom.operators.neighbors import supported_cells
 from gridloom.rules import COUNTS
 from gridloom.sources.scratch import materialize
@@ -25,7 +24,7 @@ def detect_changes(old: DataFrame, new: DataFrame, min_same: int) -> DataFrame:
     both = materialize(overlay(old, new), "overlay")
     comparable = both.groupBy(*keys).agg(F.expr(f"{HAS_BOTH} AS comparable")).where("comparable")
     kinds = "stack(2, 'appeared', new & ~old, 'vanished', old & ~new) AS (kind, bits)"
-    changes = join_lookup(both, comparable, keys, (), stripe_salt(FIRST_I, FIRST_J))
+    changes = join_per_grid(both, comparable, keys)
     return supported_cells(changes.selectExpr(*keys, *BLOCK, kinds), COUNTS).selectExpr(
         *keys, "i", "j", "kind", "n AS n_same", f"n >= {min_same} AS is_coherent"
     )

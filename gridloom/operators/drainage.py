@@ -15,8 +15,9 @@ from gridloom.functions.coordinates import EXTENT, GRID, NEIGHBORS
 from gridloom.operators.graphs import NODE, follow
 from gridloom.operators.joins import join_on
 from gridloom.operators.rasters import raster_tiles
+from gridloom.operators.stacks import shift
 from gridloom.operators.tiles import TILE, TILE_SIDE, copy_to_tiles
-from gridloom.operators.windows import Windows, map_windows, shift
+from gridloom.operators.windows import Columns, Windows, map_windows
 from gridloom.sources.scratch import materialize_and_check
 
 HIGHEST = np.iinfo(np.int64).max
@@ -44,7 +45,7 @@ def _accumulate(successor: np.ndarray, steps: np.ndarray, flow: np.ndarray) -> N
         np.add.at(flow, successor[level], flow[level])
 
 
-def _crossings(windows: Windows):
+def _crossings(windows: Windows) -> Columns:
     """Where the path from each rim pixel of a tile leads, and how much the tile sends to inlets."""
     successor, pixels = _downhill(windows)
     end, steps = follow(successor)
@@ -86,7 +87,7 @@ def _resolve_inlets(crossings: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
 
 
-def _finish(windows: Windows):
+def _finish(windows: Windows) -> Columns:
     successor, pixels = _downhill(windows)
     end, steps = follow(successor)
     window, inlets = windows.entries("inlets")

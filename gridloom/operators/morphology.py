@@ -7,9 +7,10 @@ from gridloom.arguments import require_int
 from gridloom.functions import bits
 from gridloom.functions.coordinates import WINDOW
 from gridloom.operators.blocks import BLOCK, each_position, grid_columns, surround
-from gridloom.operators.passes import settle
+from gridloom.operators.passes import PACKED_TILE_SIDE, settle
+from gridloom.operators.stacks import shift, shift_planes
 from gridloom.operators.tiles import TILE_SIDE
-from gridloom.operators.windows import Windows, map_block_windows, shift
+from gridloom.operators.windows import Columns, Windows, map_block_windows
 
 CLOCKWISE_FROM_NORTH = [(-1, 0), (-1, 1), (0, 1), (1, 1), (1, 0), (1, -1), (0, -1), (-1, -1)]
 BORDERS = {(-1, 0): "first_row", (1, 0): "last_row", (0, -1): "first_column", (0, 1): "last_column"}
@@ -26,10 +27,11 @@ def _dilated(plane: str) -> str:
 
 def _eroded(plane: str) -> str:
     """Positions beyond the extent do not count against a cell, so borders do not wear off."""
-    return bits.intersection(
-        bits.union([bits.shifted(di, dj, plane), BORDERS.get((di, 0), "0L"), BORDERS.get((0, dj), "0L")])
+    supports = (
+        [bits.shifted(di, dj, plane), BORDERS.get((di, 0), "0L"), BORDERS.get((0, dj), "0L")]
         for di, dj in WINDOW
     )
+    return bits.intersection(map(bits.union, supports))
 
 
 def open_close(blocks: DataFrame) -> DataFrame:
@@ -47,18 +49,23 @@ def open_close(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _thinning_pass(cells: np.ndarray, _: np.ndarray) -> np.ndarray:
+def _thinning_pass(planes: np.ndarray, _: np.ndarray) -> np.ndarray:
     for half_turn in (0, 4):
-        ring = [shift(cells, di, dj) for di, dj in CLOCKWISE_FROM_NORTH]
-        count = sum(neighbor.view(np.uint8) for neighbor in ring)
-        entries = sum((~ring[k - 1] & ring[k]).view(np.uint8) for k in range(8))
+        ring = [shift_planes(planes, di, dj) for di, dj in CLOCKWISE_FROM_NORTH]
+        entered = reentered = two_occupied = two_empty = np.zeros_like(planes)
+        for here, following in zip(ring, ring[1:] + ring[:1]):
+            reentered = reentered | entered & ~here & following
+            entered = entered | ~here & following
+            two_occupied = two_occupied | here & following
+            two_empty = two_empty | ~(here | following)
+        # The neighbors of a peelable cell form one arc, of two to six cells.
+        peelable = ~reentered & two_occupied & two_empty
         north, east, south, west = (ring[(k + half_turn) % 8] for k in (0, 2, 4, 6))
-        exposed = ~east | ~south | (~north & ~west)
-        cells = cells & ~((count >= 2) & (count <= 6) & (entries == 1) & exposed)
-    return cells
+        planes = planes & (~peelable | east & south & (north | west))
+    return planes
 
 
-def thin(blocks: DataFrame, tile_side: int = TILE_SIDE, leg_passes: int = 16) -> DataFrame:
+def thin(blocks: DataFrame, tile_side: int = PACKED_TILE_SIDE, leg_passes: int = 64) -> DataFrame:
     """The block table of the shapes' centerlines, by the thinning of Zhang and Suen (1984).
 
     A pass peels the south-east rims and then the north-west rims, so it looks two positions far.
@@ -74,7 +81,7 @@ def buffer_distance(blocks: DataFrame, radius: int, tile_side: int = TILE_SIDE)
     """
     require_int("radius", radius)
 
-    def kernel(windows: Windows):
+    def kernel(windows: Windows) -> Columns:
         cells = windows.cells()
         none = np.int32(cells.size)
         nearest = np.where(cells, np.arange(none, dtype=np.int32).reshape(cells.shape), none)

@@ -4,11 +4,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.operators.blocks import FIRST_I, FIRST_J, grid_columns, overlay, unpack
+from gridloom.operators.blocks import grid_columns, join_per_grid, overlay, unpack
 from gridloom.operators.boxes import DESCEND, FAN_BITS, PARENT, box_levels
-from gridloom.operators.joins import join_lookup, join_on, join_popular, stripe_salt
+from gridloom.operators.joins import join_on, join_popular
 from gridloom.operators.tiles import TILE_SIDE
-from gridloom.operators.windows import Windows, map_block_windows
+from gridloom.operators.windows import Columns, Windows, map_block_windows
 from gridloom.sources.scratch import materialize, materialize_and_check
 
 FAR = 1 << 16
@@ -29,7 +29,7 @@ AT_MOST = "least({}, {})".format(
 )
 
 
-def _nearest_in_window(windows: Windows):
+def _nearest_in_window(windows: Windows) -> Columns:
     """Search outwards row by row, knowing each row's nearest old cell to every column."""
     old, (_, height, width) = windows.cells("old"), windows.shape
     columns = np.arange(width, dtype=np.int32)
@@ -60,7 +60,7 @@ def _search_boxes(cells: DataFrame, old: DataFrame) -> DataFrame:
     keys = grid_columns(old)
     grids = materialize(cells.selectExpr(*keys).distinct(), "grids")
     longest = grids.selectExpr("max(greatest(height, width))").first()[0]
-    targets = unpack(join_lookup(old, grids, keys, (), stripe_salt(FIRST_I, FIRST_J)))
+    targets = unpack(join_per_grid(old, grids, keys))
     probes = cells.selectExpr("*", "0L AS parent_i", "0L AS parent_j", f"{UNBOUNDED}L AS bound")
     area = "xxhash64(shiftright(i, 7), shiftright(j, 7))"
     for boxes in reversed(box_levels(targets, keys, -(-longest.bit_length() // FAN_BITS))):
@@ -86,7 +86,7 @@ def snap_nearest(
     """
     keys, result = grid_columns(old), "i BIGINT, j BIGINT, near_i BIGINT, near_j BIGINT"
     nearby = map_block_windows(
-        overlay(old, new), _nearest_in_window, result, tile_side, reach, payload=["old", "new"]
+        overlay(old, new), _nearest_in_window, result, tile_side, reach, planes=["old", "new"]
     ).selectExpr(*keys, "i", "j", "nullif(near_i, 0) AS near_i", "nullif(near_j, 0) AS near_j")
     unsure = f"greatest(height, width) > {tile_side} AND nvl({DISTANCE} > {reach**2}, true)"
     matches, any_unsure = materialize_and_check(nearby, "nearby", unsure)

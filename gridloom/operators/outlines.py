@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from gridloom.operators.blocks import grid_columns
 from gridloom.operators.graphs import ROOT, connected_components, follow, smallest_linked
 from gridloom.operators.joins import join_on
+from gridloom.operators.stacks import grouped_lists
 from gridloom.operators.tiles import TILE_SIDE
-from gridloom.operators.windows import Windows, grouped_lists, map_block_windows
+from gridloom.operators.windows import Columns, Windows, map_block_windows
 from gridloom.sources.scratch import materialize_and_check
 
 # Headings in clockwise order, so that one more is a right turn.
@@ -25,7 +26,7 @@ FRAGMENT = """
 IS_CLOSED = "(start_i = next_i AND start_k = next_k)"
 
 
-def _fragments(windows: Windows):
+def _fragments(windows: Windows) -> Columns:
     """Chain the sides that start in each tile. A ring's smallest side always starts a chain."""
     padded = np.pad(windows.cells(), ((0, 0), (1, 1), (1, 1)))
     nw, ne, sw, se = padded[:, :-1, :-1], padded[:, :-1, 1:], padded[:, 1:, :-1], padded[:, 1:, 1:]

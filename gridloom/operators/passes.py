@@ -10,55 +10,76 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.functions.bits import SIDE
-from gridloom.operators.blocks import BLOCK, FIRST_I, FIRST_J, grid_columns
-from gridloom.operators.joins import join_lookup, stripe_salt
+from gridloom.operators.blocks import BLOCK, grid_columns, join_per_grid
 from gridloom.operators.neighbors import filter_once
-from gridloom.operators.tiles import TILE_SIDE
-from gridloom.operators.windows import Windows, map_block_windows, shift, to_planes
-from gridloom.rules import Rule
+from gridloom.operators.stacks import shift_planes, to_planes
+from gridloom.operators.windows import Columns, Windows, map_block_windows
+from gridloom.rules import COUNTS, Rule
 from gridloom.sources.scratch import materialize_and_check
 
-LEG_PASSES = 64
+# Blocks stay packed while they are advanced, so these tiles can be large: 128 KiB of bits each.
+PACKED_TILE_SIDE = 1024
+LEG_PASSES = 128
 BLOCK_RESULT = "block_i BIGINT, block_j BIGINT"
 
-# One pass over some windows of a stack, given their masks and their numbers in the stack.
+# One pass over some windows of a stack, given their planes and their numbers in the stack.
 Step = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def rule_pass(cells: np.ndarray, rule_masks: np.ndarray | int) -> np.ndarray:
-    """One pass over a stack of masks, by one `Rule.mask` for all or one for each."""
-    ones = cells.view(np.uint8)
-    across = ones + shift(ones, 0, -1) + shift(ones, 0, 1)
-    # The 3x3 sum counts the center once; eight times more makes it the bit number in `Rule.mask`.
-    case = across + shift(across, -1, 0) + shift(across, 1, 0) + 8 * ones
-    return (np.uint32(rule_masks).reshape(-1, 1, 1) >> case & 1).astype(bool)
+def _add(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two binary digits of the sum of three planes."""
+    odd = a ^ b
+    return odd ^ c, a & b | odd & c
+
+
+def rule_pass(planes: np.ndarray, rule_masks: ArrayLike) -> np.ndarray:
+    """One pass over a stack of planes, by one `Rule.mask` for all of its tiles or one for each."""
+    across = _add(shift_planes(planes, 0, -1), planes, shift_planes(planes, 0, 1))
+    (ones, two_a), (two_b, four_a) = (
+        _add(shift_planes(digit, -1, 0), digit, shift_planes(digit, 1, 0)) for digit in across
+    )
+    four_b = two_a & two_b
+    digits = [(~digit, digit) for digit in (ones, two_a ^ two_b, four_a ^ four_b, four_a & four_b)]
+
+    masks = np.asarray(rule_masks, np.uint64).reshape(-1, 1, 1)
+    any_mask, after = int(np.bitwise_or.reduce(masks, axis=None)), np.zeros_like(planes)
+    for case in (case for case in range(2 * len(COUNTS)) if any_mask >> case & 1):
+        occupied, n = divmod(case, len(COUNTS))
+        chosen = (planes if occupied else ~planes) & -(masks >> case & 1)
+        # The digits count the center along with its neighbors.
+        for place, digit in enumerate(digits):
+            chosen &= digit[(n + occupied) >> place & 1]
+        after |= chosen
+    return after
 
 
 def _advance(windows: Windows, step: Step, passes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Make each window's passes. Returns its planes and the last pass that changed its tile."""
-    final, last_change = windows.cells(), np.zeros(len(passes), np.int64)
+    final, last_change = windows.planes(), np.zeros(len(passes), np.int64)
     busy, done = np.flatnonzero(passes > 0), 0
-    cells, inside, own = final[busy], windows.inside[busy], windows.own[busy]
+    planes, inside, own = final[busy], to_planes(windows.inside)[busy], to_planes(windows.own)[busy]
     while len(busy):
-        before, cells = cells, step(cells, busy) & inside
-        changed, done = before ^ cells, done + 1
+        before, planes = planes, step(planes, busy) & inside
+        changed, done = before ^ planes, done + 1
         last_change[busy[(changed & own).any(axis=(1, 2))]] = done
         go_on = changed.any(axis=(1, 2)) & (passes[busy] > done)
         if not go_on.all():
-            final[busy[~go_on]] = cells[~go_on]
-            busy, cells, inside, own = busy[go_on], cells[go_on], inside[go_on], own[go_on]
-    return to_planes(final), last_change
+            final[busy[~go_on]] = planes[~go_on]
+            busy, planes, inside, own = busy[go_on], planes[go_on], inside[go_on], own[go_on]
+    return final, last_change
 
 
-def _own_blocks(windows: Windows, wanted: np.ndarray) -> tuple[tuple, list[np.ndarray]]:
-    """The index of the tiles' own blocks among those wanted, and their window and coordinates."""
+def _own_blocks(windows: Windows, planes: np.ndarray, wanted: np.ndarray) -> Columns:
+    """The window, the coordinates and the planes of the wanted blocks that are not halo."""
     window, row, column = at = np.nonzero(wanted & windows.own[:, ::SIDE, ::SIDE])
-    return at, [window, windows.top[window] // SIDE + row, windows.left[window] // SIDE + column]
+    block_i, block_j = windows.top[window] // SIDE + row, windows.left[window] // SIDE + column
+    return window, block_i, block_j, planes[at].view(np.int64)
 
 
 def _fits_one_tile(tile_side: int) -> str:
@@ -68,11 +89,10 @@ def _fits_one_tile(tile_side: int) -> str:
 def _leg(blocks: DataFrame, tile_side: int, leg_passes: int) -> DataFrame:
     """Make as many of each grid's `passes` as one shuffle allows, and count them down."""
 
-    def kernel(windows: Windows):
+    def kernel(windows: Windows) -> Columns:
         masks, passes = windows.column("rule_mask"), windows.column("now")
-        planes, _ = _advance(windows, lambda cells, busy: rule_pass(cells, masks[busy]), passes)
-        at, place = _own_blocks(windows, planes != 0)
-        return *place, planes[at]
+        planes, _ = _advance(windows, lambda planes, busy: rule_pass(planes, masks[busy]), passes)
+        return _own_blocks(windows, planes, planes != 0)
 
     now = f"if({_fits_one_tile(tile_side)}, passes, least(passes, {leg_passes})) AS now"
     result = f"{BLOCK_RESULT}, bits BIGINT"
@@ -81,7 +101,7 @@ def _leg(blocks: DataFrame, tile_side: int, leg_passes: int) -> DataFrame:
 
 
 def filter_each(
-    blocks: DataFrame, tile_side: int = TILE_SIDE, leg_passes: int = LEG_PASSES // 4
+    blocks: DataFrame, tile_side: int = PACKED_TILE_SIDE, leg_passes: int = LEG_PASSES
 ) -> DataFrame:
     """Give each grid the passes that its columns `rule_mask` and `passes` ask for."""
     require_int("leg_passes", leg_passes, 1)
@@ -97,7 +117,7 @@ def filter_passes(
     blocks: DataFrame,
     rule: Rule,
     passes: int,
-    tile_side: int = TILE_SIDE,
+    tile_side: int = PACKED_TILE_SIDE,
     leg_passes: int = LEG_PASSES,
 ) -> DataFrame:
     """The block table after `passes` passes of `rule`; lazy if they fit into one leg."""
@@ -111,20 +131,18 @@ def filter_passes(
 
 
 def pass_history(
-    blocks: DataFrame, rule: Rule, passes: int, tile_side: int = TILE_SIDE
+    blocks: DataFrame, rule: Rule, passes: int, tile_side: int = PACKED_TILE_SIDE
 ) -> DataFrame:
     """One leg that keeps every state: `history[k]` is a block's plane after k passes."""
     require_int("passes", passes, 0, LEG_PASSES)
 
-    def kernel(windows: Windows):
-        cells = windows.cells()
-        states = [to_planes(cells)]
+    def kernel(windows: Windows) -> Columns:
+        states, inside = [windows.planes()], to_planes(windows.inside)
         for _ in range(passes):
-            cells = rule_pass(cells, rule.mask) & windows.inside
-            states.append(to_planes(cells))
-        history = np.stack(states, axis=-1)
-        at, place = _own_blocks(windows, history.any(axis=-1))
-        return *place, pa.FixedSizeListArray.from_arrays(history[at].ravel(), passes + 1)
+            states.append(rule_pass(states[-1], rule.mask) & inside)
+        stacked = np.stack(states, axis=-1)
+        *block, history = _own_blocks(windows, stacked, stacked.any(axis=-1))
+        return *block, pa.FixedSizeListArray.from_arrays(history.ravel(), passes + 1)
 
     result = f"{BLOCK_RESULT}, history ARRAY<BIGINT>"
     return map_block_windows(blocks, kernel, result, tile_side, passes)
@@ -139,13 +157,13 @@ def settle(blocks: DataFrame, step: Step, reach: int, tile_side: int, leg_passes
     require_int("leg_passes", leg_passes, 1)
     keys = grid_columns(blocks)
 
-    def kernel(windows: Windows):
+    def kernel(windows: Windows) -> Columns:
         alone = np.maximum(windows.column("height"), windows.column("width")) <= tile_side
         planes, last_change = _advance(windows, step, np.where(alone, np.inf, leg_passes))
         # A tile that ends empty still has to report its last change.
         corner = windows.box(windows.first_i, windows.first_i, windows.first_j, windows.first_j)
-        at, place = _own_blocks(windows, (planes != 0) | corner[:, ::SIDE, ::SIDE])
-        return *place, planes[at], last_change[at[0]]
+        window, *block = _own_blocks(windows, planes, (planes != 0) | corner[:, ::SIDE, ::SIDE])
+        return window, *block, last_change[window]
 
     result = f"{BLOCK_RESULT}, bits BIGINT, last_change INT"
     moving = f"(last_change = {leg_passes} AND NOT {_fits_one_tile(tile_side)})"
@@ -154,8 +172,7 @@ def settle(blocks: DataFrame, step: Step, reach: int, tile_side: int, leg_passes
         leg = map_block_windows(pending, kernel, result, tile_side, reach * leg_passes)
         leg, more = materialize_and_check(leg, "leg", moving)
         per_grid = leg.groupBy(*keys).agg(F.expr("max(last_change) AS last_change"))
-        cells = leg.where("bits != 0").drop("last_change")
-        leg = join_lookup(cells, per_grid, keys, (), stripe_salt(FIRST_I, FIRST_J))
+        leg = join_per_grid(leg.where("bits != 0").drop("last_change"), per_grid, keys)
         n_passes = f"{len(settled) * leg_passes} + last_change AS n_passes"
         settled.append(leg.where(f"NOT {moving}").selectExpr(*keys, *BLOCK, "bits", n_passes))
         pending = leg.where(moving).drop("last_change")
@@ -163,9 +180,9 @@ def settle(blocks: DataFrame, step: Step, reach: int, tile_side: int, leg_passes
 
 
 def filter_until_stable(
-    blocks: DataFrame, rule: Rule, tile_side: int = TILE_SIDE, leg_passes: int = LEG_PASSES
+    blocks: DataFrame, rule: Rule, tile_side: int = PACKED_TILE_SIDE, leg_passes: int = LEG_PASSES
 ) -> DataFrame:
     """The block table that a further pass would leave alone, with each grid's `n_passes`."""
     if not rule.settles:
         raise ValueError(f"{rule} may oscillate for ever; give it a fixed number of passes")
-    return settle(blocks, lambda cells, _: rule_pass(cells, rule.mask), 1, tile_side, leg_passes)
+    return settle(blocks, lambda planes, _: rule_pass(planes, rule.mask), 1, tile_side, leg_passes)

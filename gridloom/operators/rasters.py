@@ -15,7 +15,7 @@ from gridloom.functions.values import count_of
 from gridloom.operators.focal import WINDOW_VALUES
 from gridloom.operators.strips import row_strips, strip_windows
 from gridloom.operators.tiles import TILE_SIDE
-from gridloom.operators.windows import Windows, gather_strips, map_windows
+from gridloom.operators.windows import Columns, Windows, gather_strips, map_windows
 
 # The Sobel operator's weights across the direction of the derivative.
 SOBEL_WEIGHTS = {-1: 1, 0: 2, 1: 1}
@@ -85,7 +85,7 @@ def wide_sum(
 ) -> DataFrame:
     """Each pixel with the number `n` and the `window_sum` of the pixels within `radius` steps."""
 
-    def kernel(windows: Windows):
+    def kernel(windows: Windows) -> Columns:
         values, known = windows.values()
         pixels = known & windows.own
         sums = (_box_sums(stack, radius)[pixels] for stack in (known, values))
@@ -105,7 +105,7 @@ def fill_gaps(
     """
     require_int("passes", passes)
 
-    def kernel(windows: Windows):
+    def kernel(windows: Windows) -> Columns:
         values, known = windows.values()
         filled_in = np.zeros(windows.shape, np.int32)
         for pass_no in range(1, passes + 1):

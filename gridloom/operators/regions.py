@@ -28,14 +28,9 @@ from gridloom.operators.blocks import (
 )
 from gridloom.operators.graphs import ROOT, connected_components, smallest_linked
 from gridloom.operators.joins import join_on
+from gridloom.operators.stacks import grouped_lists, shift
 from gridloom.operators.tiles import TILE, TILE_SIDE
-from gridloom.operators.windows import (
-    Windows,
-    blocks_by_tile,
-    grouped_lists,
-    map_block_windows,
-    shift,
-)
+from gridloom.operators.windows import Columns, Windows, blocks_by_tile, map_block_windows
 from gridloom.sources.scratch import materialize, materialize_and_check
 
 REGION = ("region_i", "region_j")
@@ -64,7 +59,7 @@ def _label(cells: np.ndarray, corners: bool) -> tuple[np.ndarray, np.ndarray]:
 
 def _pieces(
     windows: Windows, cells: np.ndarray, marked: np.ndarray, corners: bool, keep_marked: bool = True
-):
+) -> Columns:
     """The kernel result `PIECE` for the given cells, linked by sides and perhaps by corners.
 
     A piece `is_marked` if it has a marked cell. Unless `keep_marked`, it then lists only its seam.
@@ -131,7 +126,7 @@ def _unite(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 def label_regions(blocks: DataFrame, corners: bool = True, tile_side: int = TILE_SIDE) -> DataFrame:
     """The regions of a block table. Cells are linked by shared sides, and by `corners` too."""
 
-    def kernel(windows: Windows):
+    def kernel(windows: Windows) -> Columns:
         return _pieces(windows, windows.cells(), np.False_, corners)
 
     keys = grid_columns(blocks)
@@ -169,7 +164,7 @@ def grow_from_strong(
     if weak > strong:
         raise ValueError(f"the weak threshold {weak} is above the strong one, {strong}")
 
-    def kernel(windows: Windows):
+    def kernel(windows: Windows) -> Columns:
         return _pieces(windows, windows.cells(), windows.cells("seeds"), corners=True)
 
     keys, eligible = [*by, *EXTENT], cells.where(f"v >= {weak}")
@@ -181,7 +176,7 @@ def grow_from_strong(
             F.expr(f"bit_or(shiftleft(bigint(v >= {strong}), bit)) AS seeds"),
         )
     )
-    pieces = map_block_windows(blocks, kernel, PIECE, tile_side, 1, payload=["bits", "seeds"])
+    pieces = map_block_windows(blocks, kernel, PIECE, tile_side, 1, planes=["bits", "seeds"])
     grown = _unite(pieces, keys).where("is_marked").selectExpr(*keys, "inline(blocks)")
     return cells_in(eligible, grown, by).selectExpr("* EXCEPT (bit)", f"v >= {strong} AS is_strong")
 
@@ -269,7 +264,7 @@ def find_holes(blocks: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     The work grows with the cells and the holes, not with the empty space around them.
     """
 
-    def kernel(windows: Windows):
+    def kernel(windows: Windows) -> Columns:
         interior = windows.box(2, windows.column("height") - 1, 2, windows.column("width") - 1)
         return _pieces(windows, ~windows.cells(), ~interior, corners=False, keep_marked=False)
 

@@ -11,6 +11,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from gridloom.functions.bits import SIDE
 from gridloom.functions.coordinates import EXTENT
 from gridloom.operators.blocks import BLOCK, FIRST_I, FIRST_J, grid_columns
+from gridloom.operators.stacks import integers, to_mask
 from gridloom.operators.tiles import TILE, copy_along, copy_to_tiles, per_tile
 
 # Kernels travel with their tasks, so executors need NumPy and PyArrow but not this package.
@@ -31,7 +33,7 @@ class Windows:
     """A stack of tiles with their halos, seen as arrays of `shape` (tile, row, column).
 
     A window is cut off at its grid's extent, then padded below and to the right to fit the stack.
-    Its element [0, 0] is the position (`top`, `left`).
+    Its element [0, 0] is the position (`top`, `left`); its tile starts at (`first_i`, `first_j`).
     """
 
     def __init__(self, tiles: pa.RecordBatch, side: int, halo: int, size: tuple[int, int]) -> None:
@@ -41,23 +43,20 @@ class Windows:
 
     def column(self, name: str) -> np.ndarray:
         """One integer per window."""
-        return _integers(self.tiles.column(name))
+        return integers(self.tiles.column(name))
 
     def entries(self, name: str) -> tuple[np.ndarray, pa.StructArray]:
-        """The elements of an array column, and the window that each belongs to."""
+        """The window of each element of an array column, and those elements."""
         lists = self.tiles.column(name)
-        return _integers(lists.value_parent_indices()), lists.flatten()
+        return integers(lists.value_parent_indices()), lists.flatten()
 
-    def box(self, first_i, last_i, first_j, last_j) -> np.ndarray:
+    def box(self, top: ArrayLike, bottom: ArrayLike, left: ArrayLike, right: ArrayLike) -> np.ndarray:
         """The mask of an inclusive box of grid positions per window, cut off at the extent."""
-
-        def lines(origin, count, first, last, size):
-            at = origin + np.arange(count)[:, None]
-            return ((at >= first) & (at <= np.minimum(last, self.column(size)))).T
-
-        rows = lines(self.top, self.shape[1], first_i, last_i, "height")
-        columns = lines(self.left, self.shape[2], first_j, last_j, "width")
-        return np.ascontiguousarray(rows)[:, :, None] & np.ascontiguousarray(columns)[:, None, :]
+        i = self.top + np.arange(self.shape[1])[:, None]
+        j = self.left + np.arange(self.shape[2])[:, None]
+        rows = (i >= top) & (i <= np.minimum(bottom, self.column("height")))
+        columns = (j >= left) & (j <= np.minimum(right, self.column("width")))
+        return rows.T.copy()[:, :, None] & columns.T.copy()[:, None, :]
 
     @cached_property
     def inside(self) -> np.ndarray:
@@ -77,30 +76,28 @@ class Windows:
 
     def index(self, window: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """The inverse of `position`."""
-        return np.ravel_multi_index((window, i - self.top[window], j - self.left[window]), self.shape)
+        row, column = i - self.top[window], j - self.left[window]
+        return np.ravel_multi_index((window, row, column), self.shape)
 
-    def per_block(self, name: str) -> np.ndarray:
-        """A column of the gathered blocks as an array (tile, block row, block column)."""
+    def planes(self, name: str = "bits") -> np.ndarray:
+        """A column of the gathered blocks, as a stack of planes."""
         window, blocks = self.entries("blocks")
-        values = np.zeros((self.shape[0], self.shape[1] // SIDE, self.shape[2] // SIDE), "<i8")
-        row = _integers(blocks.field("block_i")) - self.top[window] // SIDE
-        column = _integers(blocks.field("block_j")) - self.left[window] // SIDE
-        values[window, row, column] = _integers(blocks.field(name))
-        return values
-
-    def cells(self, plane: str = "bits") -> np.ndarray:
-        """A plane of the gathered blocks as a mask."""
-        block_rows = self.per_block(plane)[..., None].view(np.uint8)
-        return np.unpackbits(block_rows.swapaxes(2, 3), bitorder="little").view(bool).reshape(
-            self.shape
-        )
+        planes = np.zeros((self.shape[0], self.shape[1] // SIDE, self.shape[2] // SIDE), "<u8")
+        row = integers(blocks.field("block_i")) - self.top[window] // SIDE
+        column = integers(blocks.field("block_j")) - self.left[window] // SIDE
+        planes[window, row, column] = integers(blocks.field(name))
+        return planes
+
+    def cells(self, name: str = "bits") -> np.ndarray:
+        """A column of the gathered blocks, as a mask."""
+        return to_mask(self.planes(name))
 
     def values(self) -> tuple[np.ndarray, np.ndarray]:
-        """The gathered strips: their 64-bit values, 0 where there is none, and the mask of those."""
+        """The gathered strips as 64-bit numbers, 0 where there is none, and the mask of those."""
         window, strips = self.entries("strips")
         i, first_j, arrays = strips.flatten()
-        lengths, elements = _integers(arrays.value_lengths()), arrays.flatten()
-        starts = self.index(window, _integers(i), _integers(first_j)) - lengths.cumsum() + lengths
+        lengths, elements = integers(arrays.value_lengths()), arrays.flatten()
+        starts = self.index(window, integers(i), integers(first_j)) - lengths.cumsum() + lengths
         index = np.repeat(starts, lengths) + np.arange(len(elements))
         index = index[elements.is_valid().to_numpy(zero_copy_only=False)]
         numbers = elements.drop_null().to_numpy()
@@ -111,43 +108,16 @@ class Windows:
 
 
 # A kernel returns the window of each result row, followed by the result's columns.
-Kernel = Callable[[Windows], Sequence[np.ndarray | pa.Array]]
-
-
-def _integers(values: pa.Array) -> np.ndarray:
-    return values.to_numpy().astype(np.int64, copy=False)
-
-
-def to_planes(mask: np.ndarray) -> np.ndarray:
-    """Pack a stack of masks into one plane per block: the inverse of `Windows.cells`."""
-    count, height, width = mask.shape
-    packed = np.packbits(mask, bitorder="little").reshape(count, height // SIDE, SIDE, width // SIDE)
-    return np.ascontiguousarray(packed.swapaxes(2, 3)).view("<i8")[..., 0]
-
-
-def shift(stack: np.ndarray, di: int, dj: int, fill: int = 0) -> np.ndarray:
-    """What each position of a stack sees at offset (di, dj), with `fill` beyond the window."""
-
-    def part(step: int) -> slice:
-        return slice(step, None) if step >= 0 else slice(step)
-
-    moved = np.full_like(stack, fill)
-    moved[:, part(-di), part(-dj)] = stack[:, part(di), part(dj)]
-    return moved
-
-
-def grouped_lists(group: np.ndarray, count: int, **fields: np.ndarray) -> pa.ListArray:
-    """An array of structs for each of `count` groups, in the order given within a group."""
-    order = np.argsort(group, kind="stable")
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(group, minlength=count))])
-    structs = pa.StructArray.from_arrays([field[order] for field in fields.values()], list(fields))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), structs)
+Columns = Sequence[np.ndarray | pa.Array]
+Kernel = Callable[[Windows], Columns]
 
 
 def _stacks(tiles: pa.RecordBatch, side: int, halo: int) -> Iterator[Windows]:
+    """Group tiles by the size of their windows, rounded up to powers of two."""
+
     def padded_length(tile: str, size: str) -> np.ndarray:
-        start = _integers(tiles.column(tile)) * side
-        end = np.minimum(start + side + halo, _integers(tiles.column(size)))
+        start = integers(tiles.column(tile)) * side
+        end = np.minimum(start + side + halo, integers(tiles.column(size)))
         length = np.maximum(end - np.maximum(start - halo, 0), SIDE)
         return np.minimum(2 ** np.ceil(np.log2(length)).astype(np.int64), side + 2 * halo)
 
@@ -177,20 +147,15 @@ def map_windows(
 
 
 def gather_strips(strips: DataFrame, by: Sequence[str], side: int, halo: int) -> DataFrame:
-    """One row per tile with its `strips`, which have been cut to the tile's columns and halo."""
+    """One row per tile with its `strips`, which must already be cut to its columns and halo."""
     gathered = "collect_list(struct(i, first_j, vals)) AS strips"
     return per_tile(copy_along(strips, "i", side, halo), [*by, *EXTENT], gathered)
 
 
-def whole_blocks(positions: int) -> int:
-    """The smallest number of positions that fills whole blocks and is at least `positions`."""
-    return -(-positions // SIDE) * SIDE
-
-
 def blocks_by_tile(blocks: DataFrame, side: int, halo: int) -> DataFrame:
     """Copy each block to every tile whose window holds it."""
-    if side % SIDE or halo % SIDE:
-        raise ValueError(f"the tile side and the halo must be multiples of {SIDE}")
+    if side % SIDE:
+        raise ValueError(f"the tile side must be a multiple of {SIDE}")
     return copy_to_tiles(blocks, side, halo, (FIRST_I, FIRST_I), (FIRST_J, FIRST_J))
 
 
@@ -200,13 +165,13 @@ def map_block_windows(
     result: str,
     side: int,
     reach: int,
-    payload: Sequence[str] = ("bits",),
+    planes: Sequence[str] = ("bits",),
 ) -> DataFrame:
-    """Run `kernel` over the tiles of a block table, each with at least `reach` positions of halo.
+    """Run `kernel` over the tiles of a block table, with a halo of `reach` rounded up to blocks.
 
-    The kernel sees the `payload` columns of the blocks. Tiles whose window is empty are skipped.
+    Tiles whose window holds no block are skipped.
     """
-    keys, halo = grid_columns(blocks, payload), whole_blocks(reach)
-    gathered = f"collect_list(struct({', '.join([*BLOCK, *payload])})) AS blocks"
+    keys, halo = grid_columns(blocks, planes), reach + -reach % SIDE
+    gathered = f"collect_list(struct({', '.join([*BLOCK, *planes])})) AS blocks"
     tiles = per_tile(blocks_by_tile(blocks, side, halo), keys, gathered)
     return map_windows(tiles, keys, kernel, result, side, halo)

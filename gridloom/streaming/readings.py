@@ -23,7 +23,7 @@ from gridloom.functions.coordinates import (
 )
 from gridloom.functions.values import count_of
 from gridloom.operators.blocks import BLOCK, each_position, locate, surround
-from gridloom.operators.catalog import valid_positions, valid_readings
+from gridloom.operators.catalog import valid_positions
 from gridloom.operators.edits import CELL
 from gridloom.operators.neighbors import HAS_NEIGHBOR, count_neighbors, next_plane
 from gridloom.operators.tiles import TILE, copy_to_tiles
@@ -39,12 +39,20 @@ def _timed(readings: DataFrame, grids: DataFrame) -> DataFrame:
     return valid_positions(readings.where("observed_at IS NOT NULL"), grids, "reading_id")
 
 
+def _once_each(readings: DataFrame, grids: DataFrame) -> DataFrame:
+    # The state store orders keys by their bytes. Written high byte first, ids that are close
+    # together are stored together, which makes it much faster.
+    state_key = "unhex(lpad(hex(reading_id), 16, '0')) AS id_bytes"
+    valid = valid_positions(readings, grids, "reading_id")
+    return valid.selectExpr(state_key, *CELL, "v", "observed_at").dropDuplicates(["id_bytes"])
+
+
 def start_cell_totals(
     readings: DataFrame, grids: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table `cells`: each cell's value sum, number of readings and latest observation."""
     totals = (
-        valid_readings(readings, grids, "v", "observed_at")
+        _once_each(readings, grids)
         .groupBy(*CELL)
         .agg(
             F.expr("nvl(sum(v), 0) AS v"),
@@ -140,7 +148,7 @@ def start_tile_activity(
     )
     key = [*GRID, *TILE, "window_start"]
     activity = (
-        valid_readings(readings, grids, "v", "observed_at")
+        _once_each(readings, grids)
         .selectExpr(
             "*",
             f"{tile_of('i', tile_side)} AS tile_i",

@@ -25,7 +25,7 @@ START = datetime(2025, 3, 9, 1, 30)
 # grid_id, grid_name, layer, height, width, rule_id
 GRIDS = [
     (1, "tall", "flood", 300, 5, 1),
-    (2, "wide", "flood", 4, 530, 2),
+    (2, "wide", "flood", 4, 1040, 2),
     (3, "odd sides", "Flood ", 19, 21, 3),
     (4, None, None, 16, 16, 4),
     (5, "one position", "tracks", 1, 1, None),
@@ -39,7 +39,7 @@ GRIDS = [
 ]
 RULES = [
     (1, "denoise", [8, 5, 6, 7, 7], [2, 3, 4, 5, 6, 7, 8], 2),
-    (2, "many passes", [3], [2, 3], 19),
+    (2, "many passes", [3], [2, 3], 131),
     (3, "specks only", [], [0], 1),
     (4, "fills at zero", [0, 1], [], 1),
     (5, "null count", [3], [2, None], 1),

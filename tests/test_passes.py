@@ -47,6 +47,7 @@ def after_passes(grids, rule, passes):
         (8, 23, [(7, 7), (7, 8), (8, 7), (8, 8)]),
         (16, 26, [(8, 9), (9, 7), (9, 9), (10, 8), (10, 9)]),
         (512, 1018, [(256, 257), (257, 255), (257, 257), (258, 256), (258, 257)]),
+        (1024, 2042, [(512, 513), (513, 511), (513, 513), (514, 512), (514, 513)]),
     ],
 )
 def test_the_glider_travels_and_stops_in_the_corner(spark, side, passes, expected):
