@@ -1,7 +1,7 @@
 """Jobs over dense boards: one pass in place, and the timed sweep over board sizes."""
 
 import time
-from functools import reduce
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from gridloom.arguments import inclusive_range
 from gridloom.functions.coordinates import flat_index
 from gridloom.operators.blocks import pack, unpack
-from gridloom.operators.boards import BOARD, BOARD_FAULT, advance_boards, board_cells
+from gridloom.operators.boards import (
+    BOARD,
+    BOARD_FAULT,
+    advance_boards,
+    board_cells,
+    sweep_passes,
+    sweep_passes_of,
+)
+from gridloom.operators.joins import union_all
 from gridloom.operators.passes import filter_passes
-from gridloom.operators.service_logs import sweep_passes
 from gridloom.rules import LIFE, Rule
 from gridloom.sources.scratch import materialize
 from gridloom.sources.versioned import VersionedTable
@@ -34,55 +41,55 @@ def advance(boards: DataFrame, output: str, rule: Rule = LIFE) -> DataFrame:
     return advanced.read()
 
 
+def _outcomes(
+    boards: DataFrame, sides: Sequence[int], before: DataFrame, after: DataFrame
+) -> DataFrame:
+    """One row per board, given the block tables of the swept ones before and after their passes."""
+    listed = boards.selectExpr(
+        *BOARD,
+        "side",
+        f"""CASE WHEN {BOARD_FAULT} IS NOT NULL THEN 'malformed'
+                 WHEN side IN ({", ".join(map(str, sides))}) THEN 'done'
+                 ELSE 'out_of_range' END AS status""",
+    )
+    start = before.selectExpr(*BOARD, "bit_count(bits) AS n")
+    end = unpack(after).selectExpr(*BOARD, f"{flat_index('i', 'j', 'width')} AS cell_id")
+    results = {
+        "passes": sweep_passes_of("max(side)"),
+        "n_start": "nvl(sum(n), 0)",
+        "n_end": "count(cell_id)",
+        "end_cells": "sort_array(collect_list(cell_id))",
+    }
+    columns = (f"if(max(status) = 'done', {x}, NULL) AS {name}" for name, x in results.items())
+    return (
+        union_all([listed, start, end])
+        .groupBy(*BOARD)
+        .agg(*map(F.expr, ["max(side) AS side", "max(status) AS status", *columns]))
+    )
+
+
 def sweep_sizes(
     boards: DataFrame, output: str, powmin: int, powmax: int, rule: Rule = LIFE
 ) -> DataFrame:
-    """Give the boards of each side 2^powmin..2^powmax their 2 * (side - 3) passes.
+    """Give the boards of each side from 2^powmin to 2^powmax their 2 * (side - 3) passes.
 
     Writes and returns `outcomes`, with every board's status and, if it is 'done', the array indexes
     of its `end_cells`. The sizes run one after another, and the table `report` has their seconds.
     """
-    powers = inclusive_range("power", powmin, powmax, MAX_POWER)
-    spark, parts, report = boards.sparkSession, [], []
-    for side in (1 << power for power in powers):
+    sides = [1 << power for power in inclusive_range("power", powmin, powmax, MAX_POWER)]
+    spark, before, after, report = boards.sparkSession, [], [], []
+    for side in sides:
         began = time.perf_counter()
-        first = materialize(pack(board_cells(boards.where(f"side = {side}")), BOARD), "boards")
+        cells = board_cells(boards.where(f"side = {side}"))
+        before.append(materialize(pack(cells, BOARD), "start"))
         ready = time.perf_counter()
-        last = materialize(filter_passes(first, rule, max(sweep_passes(side), 0)), "boards")
+        after.append(materialize(filter_passes(before[-1], rule, sweep_passes(side)), "end"))
         ended = time.perf_counter()
-        report.append(
-            {
-                "side": side,
-                "setup_seconds": ready - began,
-                "compute_seconds": ended - ready,
-                "total_seconds": ended - began,
-            }
-        )
-        parts.append(first.selectExpr(*BOARD, "bit_count(bits) AS n", "bigint(NULL) AS cell_id"))
-        parts.append(unpack(last).selectExpr(*BOARD, "0", flat_index("i", "j", "width")))
+        seconds = {"setup": ready - began, "compute": ended - ready, "total": ended - began}
+        report.append({"side": side, **{f"{phase}_seconds": s for phase, s in seconds.items()}})
 
-    results = (
-        reduce(DataFrame.union, parts)
-        .groupBy(*BOARD)
-        .agg(F.expr("sum(n) AS n"), F.expr("sort_array(collect_list(cell_id)) AS cell_ids"))
-    )
-    sides = ", ".join(str(1 << power) for power in powers)
-    status = f"if({BOARD_FAULT} IS NULL, if(side IN ({sides}), 'done', 'out_of_range'), 'malformed')"
-    outcomes = VersionedTable(spark, f"{output}/outcomes")
-    outcomes.replace(
-        boards.selectExpr(*BOARD, "side", f"{status} AS status", "status = 'done' AS done")
-        .join(results, list(BOARD), "left")
-        .withColumn("passes", F.when(F.col("done"), F.greatest(sweep_passes(F.col("side")), F.lit(0))))
-        .selectExpr(
-            *BOARD,
-            "side",
-            "status",
-            "passes",
-            "if(done, nvl(n, 0), NULL) AS n_start",
-            "if(done, nvl(array_size(cell_ids), 0L), NULL) AS n_end",
-            "if(done, nvl(cell_ids, array()), NULL) AS end_cells",
-        )
-    )
     timings = spark.createDataFrame(pa.Table.from_pylist(report))
     VersionedTable(spark, f"{output}/report").replace(timings)
+    outcomes = VersionedTable(spark, f"{output}/outcomes")
+    outcomes.replace(_outcomes(boards, sides, union_all(before), union_all(after)))
     return outcomes.read()

@@ -1,13 +1,12 @@
 """Cleaning jobs of several passes: at every resolution, by each grid's own rule, and resumable."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import inclusive_range, require_int
 from gridloom.functions.coordinates import EXTENT, GRID
 from gridloom.operators.blocks import occupancy, pack, unpack
+from gridloom.operators.joins import union_all
 from gridloom.operators.passes import LEG_PASSES, filter_each, filter_passes, pass_history
 from gridloom.operators.pyramid import BOUNDING_BOX, MAX_LEVEL, at_levels
 from gridloom.operators.rulebook import assign_rules
@@ -35,16 +34,11 @@ def sweep_levels(
     listed = at_levels(grids.selectExpr(*GRID), min_level, max_level)
     cells = unpack(occupancy(readings, grids))
     first = materialize(pack(at_levels(cells, min_level, max_level), key), "levels")
-    last = unpack(filter_passes(first, rule, passes))
-    totals = ["sum(n_start) AS n_start", "count(i) AS n_end", *BOUNDING_BOX]
+    start = first.selectExpr(*key, "bit_count(bits) AS n")
+    end = unpack(filter_passes(first, rule, passes))
+    totals = ["nvl(sum(n), 0) AS n_start", "count(i) AS n_end", *BOUNDING_BOX]
     report = VersionedTable(readings.sparkSession, f"{output}/report")
-    report.replace(
-        last.selectExpr(*key, "0 AS n_start", "i", "j")
-        .union(first.selectExpr(*key, "bit_count(bits)", "NULL", "NULL"))
-        .union(listed.selectExpr(*key, "0", "NULL", "NULL"))
-        .groupBy(*key)
-        .agg(*map(F.expr, totals))
-    )
+    report.replace(union_all([listed, start, end]).groupBy(*key).agg(*map(F.expr, totals)))
     return report.read()
 
 
@@ -56,7 +50,7 @@ def clean_by_own_rule(
     The table `unchanged` lists the grids whose rule is missing or invalid, with the `reason`.
     """
     spark = readings.sparkSession
-    assigned = materialize(assign_rules(grids.selectExpr(*GRID, *EXTENT, "rule_id"), rules), "rules")
+    assigned = materialize(assign_rules(grids.select(*GRID, *EXTENT, "rule_id"), rules), "rules")
     VersionedTable(spark, f"{output}/unchanged").replace(
         assigned.where("fault IS NOT NULL").selectExpr(*GRID, "rule_id", "fault AS reason")
     )
@@ -113,15 +107,16 @@ def clean_resumably(
         if reached is None:
             reached = min(done + save_every, goal)
             save_after(reached).replace(pass_history(blocks, rule, reached - done))
-        # An earlier run with another goal may have saved more passes than are needed here.
+        # A run with another goal may have begun this save at an earlier pass.
         needed = f"slice(history, {done - reached - 1}, {reached - done + 1})"
         save = save_after(reached).read().withColumn("history", F.expr(needed))
         counts.append(_pass_counts(save, done))
-        blocks, done = save.selectExpr("* EXCEPT (history)", "element_at(history, -1) bits"), reached
+        blocks = save.selectExpr("* EXCEPT (history)", "element_at(history, -1) AS bits")
+        done = reached
     if done == passes:
         VersionedTable(spark, f"{output}/cells").replace(unpack(blocks).drop(*EXTENT))
 
     started = counts[0].where("pass_no = 0").selectExpr(*GRID).distinct()
-    zeros = started.selectExpr(*GRID, f"explode(sequence(0, {done}))", "0", "0", "0")
-    totals = (F.expr(f"sum({name}) AS {name}") for name in ("n_cells", "n_filled", "n_removed"))
-    return reduce(DataFrame.union, [*counts, zeros]).groupBy(*GRID, "pass_no").agg(*totals)
+    every_pass = started.selectExpr("*", f"explode(sequence(0, {done})) AS pass_no")
+    totals = (f"nvl(sum({name}), 0) AS {name}" for name in ("n_cells", "n_filled", "n_removed"))
+    return union_all([every_pass, *counts]).groupBy(*GRID, "pass_no").agg(*map(F.expr, totals))

@@ -2,16 +2,28 @@
 
 from pyspark.sql import DataFrame
 
+from gridloom.functions.coordinates import CELL
 from gridloom.operators.blocks import occupancy, unpack
 from gridloom.operators.catalog import within_extent
-from gridloom.operators.edits import CELL, check_edits, cleaned_delta, edit_blocks, latest_edits
+from gridloom.operators.edits import check_edits, cleaned_delta, edit_blocks, latest_edits
 from gridloom.operators.neighbors import filter_once
 from gridloom.rules import Rule
-from gridloom.sources.scratch import materialize
 from gridloom.sources.versioned import VersionedTable
 
+NEVER_EDITED = ("cast(NULL AS TIMESTAMP_NTZ) AS changed_at", "cast(NULL AS BIGINT) AS change_id")
 
-def merge_changes(stored: DataFrame, changes: DataFrame, grids: DataFrame, output: str) -> DataFrame:
+
+def _newer_than(edits: DataFrame, cells: DataFrame) -> DataFrame:
+    """The edits that beat the one that the cells last had applied, if any."""
+    order = "struct(changed_at, change_id)"
+    applied = cells.where("change_id IS NOT NULL").selectExpr(*CELL, f"{order} AS applied")
+    compared = edits.join(applied, list(CELL), "left")
+    return compared.where(f"applied IS NULL OR applied < {order}").drop("applied")
+
+
+def merge_changes(
+    stored: DataFrame, changes: DataFrame, grids: DataFrame, output: str
+) -> DataFrame:
     """Merge edits into the table `cells`, and return its cells with the edit that last set each.
 
     The first run loads the table from `stored`. A run writes only the edits that are newer than
@@ -19,23 +31,16 @@ def merge_changes(stored: DataFrame, changes: DataFrame, grids: DataFrame, outpu
     later run cannot bring them back. Invalid edits go to `quarantine`, with a `reason`.
     """
     spark, checked = stored.sparkSession, check_edits(changes, grids)
+    invalid = checked.where("fault IS NOT NULL").selectExpr(*changes.columns, "fault AS reason")
+    VersionedTable(spark, f"{output}/quarantine", key=["change_id"]).insert_new(invalid.distinct())
+
     target = VersionedTable(spark, f"{output}/cells", key=CELL)
     winners = latest_edits(checked).selectExpr(*CELL, "v", "present", "changed_at", "change_id")
     if target.exists():
-        merged = target.read().where("change_id IS NOT NULL")
-        applied = merged.selectExpr(*CELL, "struct(changed_at, change_id) AS applied")
-        winners = (
-            winners.join(applied, list(CELL), "left")
-            .where("applied IS NULL OR applied < struct(changed_at, change_id)")
-            .drop("applied")
-        )
+        winners = _newer_than(winners, target.read())
     else:
-        never_edited = ["cast(NULL AS TIMESTAMP_NTZ) AS changed_at", "bigint(NULL) AS change_id"]
         cells = within_extent(stored, grids)
-        target.replace(cells.selectExpr(*CELL, "bigint(v) AS v", "true AS present", *never_edited))
-
-    invalid = checked.where("fault IS NOT NULL").selectExpr(*changes.columns, "fault AS reason")
-    VersionedTable(spark, f"{output}/quarantine", key=["change_id"]).insert_new(invalid.distinct())
+        target.replace(cells.selectExpr(*CELL, "bigint(v) AS v", "true AS present", *NEVER_EDITED))
     target.upsert(winners)
     return target.read().where("present").selectExpr(*CELL, "v", "change_id")
 
@@ -49,17 +54,19 @@ def apply_delta(delta: DataFrame, map_folder: str) -> None:
 def refresh_cleaned(
     stored: DataFrame, changes: DataFrame, grids: DataFrame, output: str, rule: Rule
 ) -> DataFrame:
-    """Bring `map`, one pass over the stored cells, up to date with the edits to those cells.
+    """Bring `map`, one pass over the stored cells, up to date with all edits to those cells.
 
-    Writes and returns `delta`, the cells that enter or leave the map. The first run publishes the
-    map as of `stored`; beyond that, only the blocks near an edit are cleaned and written.
+    Writes and returns `delta`, the cells that this run adds to or removes from the map. The first
+    run publishes the map as of `stored`. Beyond that, only the blocks near an edit are cleaned
+    again, and only the delta is written.
     """
     spark = stored.sparkSession
-    blocks = materialize(occupancy(stored, grids), "blocks")
+    blocks = occupancy(stored, grids)
     published = VersionedTable(spark, f"{output}/map", key=CELL)
     if not published.exists():
         published.replace(unpack(filter_once(blocks, rule)).selectExpr(*CELL))
+    edited = edit_blocks(blocks, latest_edits(check_edits(changes, grids)))
     delta = VersionedTable(spark, f"{output}/delta")
-    delta.replace(cleaned_delta(edit_blocks(blocks, latest_edits(check_edits(changes, grids))), rule))
+    delta.replace(cleaned_delta(edited, occupancy(published.read(), grids), rule))
     apply_delta(delta.read(), published.folder)
     return delta.read()

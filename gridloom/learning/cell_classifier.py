@@ -94,7 +94,7 @@ def train(labels: DataFrame, blocks: DataFrame, model: str) -> DataFrame:
 
 
 def score(blocks: DataFrame, model: str) -> DataFrame:
-    """`p_real` by a saved model for each position that is or adjoins a cell; blocks carry `layer`."""
+    """`p_real` of each position that is or adjoins a cell of blocks that carry their `layer`."""
     candidates = each_position(_described(blocks), f"bits | {HAS_NEIGHBOR} & {bits.inside()}")
     profiled = candidates.selectExpr(
         *GRID, "i", "j", f"{bits.is_set('bits')} AS occupied", "layer", f"{PROFILE} AS profile"

@@ -15,6 +15,7 @@ def learn_rules(labels: DataFrame, blocks: DataFrame, output: str) -> DataFrame:
     """
     spark = labels.sparkSession
     here = "occupied = seen_occupied AND n = seen_n"
+    majority = "if(occupied, 2 * n_real >= n_labels, 2 * n_real > n_labels AND n > 0)"
     cases = VersionedTable(spark, f"{output}/cases")
     cases.replace(
         labels_by_case(labels, blocks, ["layer"])
@@ -22,10 +23,7 @@ def learn_rules(labels: DataFrame, blocks: DataFrame, output: str) -> DataFrame:
         .selectExpr("*", EACH_CASE)
         .groupBy("layer", "occupied", "n")
         .agg(*(F.expr(f"sum(if({here}, {name}, 0)) AS {name}") for name in ("n_labels", "n_real")))
-        .selectExpr(
-            "*",
-            "if(occupied, 2 * n_real >= n_labels, 2 * n_real > n_labels AND n > 0) AS ends_occupied",
-        )
+        .selectExpr("*", f"{majority} AS ends_occupied")
     )
     counts = "sort_array(collect_list(if(ends_occupied AND {}, int(n), NULL)))"
     VersionedTable(spark, f"{output}/rules").replace(

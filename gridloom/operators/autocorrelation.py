@@ -27,10 +27,11 @@ def hotspots(cells: DataFrame, min_z: float, by: Sequence[str] = GRID) -> DataFr
     There is no score in a constant grid, nor for a window that holds the whole grid.
     """
     error = "spread * sqrt(try_divide(n * (n_cells - n), n_cells - 1))"
+    score = f"try_divide(window_sum - n * mean, {error})"
     return (
         _with_grid_moments(cells, by)
         .selectExpr("*", "n_neighbors + 1 AS n", "neighbor_sum + v AS window_sum")
-        .selectExpr(*by, "i", "j", "n", "window_sum", f"try_divide(window_sum - n * mean, {error}) z")
+        .selectExpr(*by, "i", "j", "n", "window_sum", f"{score} AS z")
         .where(f"abs(z) >= {min_z}D")
     )
 

@@ -22,10 +22,9 @@ def assign_bands(cells: DataFrame, bands: int) -> DataFrame:
 
 def with_halo(cells: DataFrame, bands: int) -> DataFrame:
     """Each cell in its own `band`, and with `is_halo` in those that own the row above or below."""
-    near = ", ".join(band_of(row, bands) for row in ("greatest(i - 1, 1)", "i", "least(i + 1, height)"))
-    return cells.selectExpr("*", f"explode(array_distinct(array({near}))) AS band").selectExpr(
-        "*", f"band != {band_of('i', bands)} AS is_halo"
-    )
+    above, below = band_of("greatest(i - 1, 1)", bands), band_of("least(i + 1, height)", bands)
+    copies = cells.selectExpr("*", f"explode(sequence({above}, {below})) AS band")
+    return copies.selectExpr("*", f"band != {band_of('i', bands)} AS is_halo")
 
 
 def write_bands(cells: DataFrame, folder: str, bands: int) -> None:

@@ -39,13 +39,20 @@ def locate(rows: DataFrame) -> DataFrame:
     )
 
 
-def _packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return locate(rows).groupBy(*keys, *BLOCK).agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
+def _packed(rows: DataFrame, keys: Sequence[str], **conditions: str) -> DataFrame:
+    planes = (
+        F.expr(f"bit_or(if({condition}, shiftleft(1L, bit), 0L)) AS {plane}")
+        for plane, condition in {"bits": "true", **conditions}.items()
+    )
+    return locate(rows).groupBy(*keys, *BLOCK).agg(*planes)
+
 
+def pack(cells: DataFrame, by: Sequence[str] = GRID, **conditions: str) -> DataFrame:
+    """The block table of positions that carry their extent and lie in it. They may repeat.
 
-def pack(cells: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
-    """The block table of positions that carry their extent and lie in it. They may repeat."""
-    return _packed(cells, [*by, *EXTENT])
+    Each named condition adds a plane of that name, for the cells that meet it.
+    """
+    return _packed(cells, [*by, *EXTENT], **conditions)
 
 
 def occupancy(rows: DataFrame, grids: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -110,7 +117,7 @@ def surround(blocks: DataFrame, reach: int = 1, planes: Sequence[str] = ("bits",
     return (
         blocks.selectExpr("*", f"inline(array({targets})) AS (di, dj, edge)")
         .where(f"({bits.union(planes)} & edge) != 0")
-        .selectExpr(*keys, *planes, "di", "dj", "block_i + di AS block_i", "block_j + dj AS block_j")
+        .withColumns({"block_i": F.expr("block_i + di"), "block_j": F.expr("block_j + dj")})
         .where(f"block_i >= 0 AND block_j >= 0 AND {FIRST_I} <= height AND {FIRST_J} <= width")
         .groupBy(*keys, *BLOCK)
         .agg(*map(F.expr, gathered))

@@ -5,12 +5,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridloom.functions.bits import SIDE
 from gridloom.functions.coordinates import flat_position, in_extent
-from gridloom.operators.passes import rule_pass
+from gridloom.operators.blocks import pack
+from gridloom.operators.joins import hash_salt, join_lookup, union_all
+from gridloom.operators.passes import filter_each, rule_pass
 from gridloom.operators.stacks import to_mask, to_planes
 from gridloom.rules import Rule
+from gridloom.sources.scratch import materialize
 
 BOARD = ("board_id",)
 # Why a board's layout is unusable, or null.
@@ -19,6 +23,16 @@ BOARD_FAULT = """CASE WHEN side IS NULL OR side < 1 THEN 'bad_side'
                       WHEN size(cells) != (side + 2L) * (side + 2L) THEN 'wrong_length' END"""
 
 
+def sweep_passes(side: int) -> int:
+    """The passes that a size sweep gives a board of this side."""
+    return max(2 * (side - 3), 0)
+
+
+def sweep_passes_of(side: str) -> str:
+    """`sweep_passes` as an expression."""
+    return f"greatest(2 * ({side} - 3), 0)"
+
+
 def well_formed(boards: DataFrame) -> DataFrame:
     """The boards whose array has the length that their side calls for."""
     return boards.where(f"{BOARD_FAULT} IS NULL")
@@ -65,3 +79,21 @@ def advance_boards(boards: DataFrame, rule: Rule) -> DataFrame:
 
     boards = well_formed(boards).selectExpr(*BOARD, "side", "cells")
     return boards.mapInArrow(advance, boards.schema)
+
+
+def sweep_totals(boards: DataFrame, sides: DataFrame, rule: Rule) -> DataFrame:
+    """Sweep the boards of each `side` listed: `n_boards`, and their cells `n_start` and `n_end`.
+
+    All sizes advance together, each by its own number of passes.
+    """
+    wanted = join_lookup(well_formed(boards), sides, (), ["side"], hash_salt("board_id"))
+    before = materialize(pack(board_cells(wanted), BOARD), "start")
+    plan = f"{rule.mask} AS rule_mask", f"{sweep_passes_of('width')} AS passes"
+    after = filter_each(before.selectExpr("*", *plan))
+    counts = [
+        wanted.selectExpr("side", "1 AS n_boards"),
+        before.selectExpr("width AS side", "bit_count(bits) AS n_start"),
+        after.selectExpr("width AS side", "bit_count(bits) AS n_end"),
+    ]
+    totals = (f"nvl(sum({name}), 0) AS {name}" for name in ("n_boards", "n_start", "n_end"))
+    return union_all([sides, *counts]).groupBy("side").agg(*map(F.expr, totals))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import EXTENT, GRID, NEIGHBORS
 from gridloom.operators.graphs import NODE, follow
-from gridloom.operators.joins import join_on
+from gridloom.operators.joins import join_on, union_all
 from gridloom.operators.rasters import raster_tiles
 from gridloom.operators.stacks import shift
 from gridloom.operators.tiles import TILE, TILE_SIDE, copy_to_tiles
@@ -22,6 +22,9 @@ from gridloom.sources.scratch import materialize_and_check
 
 HIGHEST = np.iinfo(np.int64).max
 TARGET = ("to_i", "to_j")
+CROSSING = """
+    i BIGINT, j BIGINT, to_i BIGINT, to_j BIGINT, steps BIGINT, at_sink BOOLEAN, sent BIGINT
+"""
 
 
 def _downhill(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
@@ -58,36 +61,37 @@ def _crossings(windows: Windows) -> Columns:
 
 
 def _resolve_inlets(crossings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each inlet's sink, its `steps` to it and its whole `inflow`, by pointer doubling."""
-    link = ("to_i", "to_j", "steps", "at_sink")
-    inlets = (
-        crossings.groupBy(*keys, *NODE)
-        .agg(
-            *(F.expr(f"max({name}) FILTER (WHERE sent = 0) AS {name}") for name in link),
-            F.expr("sum(sent) AS inflow"),
-        )
-        .where("inflow > 0")
-    )
+    """Each inlet's sink, its `steps` to it and its whole `inflow`, by pointer doubling.
+
+    In each step an inlet hands its inflow to its target and takes over that one's link, so a path
+    through n tiles needs log2(n) steps.
+    """
+    link = (*TARGET, "steps", "at_sink")
+    merged = [*(f"max({name}) AS {name}" for name in link), "sum(inflow) AS inflow"]
+    own_link = (f"if(sent = 0, {name}, NULL) AS {name}" for name in link)
+    news = [crossings.selectExpr(*keys, *NODE, *own_link, "sent AS inflow")]
     while True:
+        inlets = union_all(news).groupBy(*keys, *NODE).agg(*map(F.expr, merged)).where("inflow > 0")
         inlets, under_way = materialize_and_check(inlets, "inlets", "NOT at_sink")
         if not under_way:
             return inlets
-        onward = inlets.drop("inflow").toDF(*keys, *TARGET, *(f"then_{name}" for name in link))
         moving = inlets.where("NOT at_sink")
-        moved = join_on(moving, onward, keys, TARGET).selectExpr(
-            *keys, *NODE, "then_to_i", "then_to_j", "steps + then_steps", "then_at_sink", "inflow"
-        )
-        passed_on = moving.selectExpr(*keys, *TARGET, *(f"NULL AS no_{n}" for n in link), "inflow")
-        inlets = (
-            inlets.where("at_sink")
-            .union(moved)
-            .union(passed_on)
-            .groupBy(*keys, *NODE)
-            .agg(*(F.expr(f"max({n}) AS {n}") for n in link), F.expr("sum(inflow) AS inflow"))
+        targets = inlets.selectExpr(*keys, "i to_i", "j to_j", f"struct({', '.join(link)}) onward")
+        moved = join_on(moving, targets, keys, TARGET).selectExpr(
+            *keys,
+            *NODE,
+            "onward.to_i",
+            "onward.to_j",
+            "steps + onward.steps AS steps",
+            "onward.at_sink",
+            "inflow",
         )
+        handed_on = moving.selectExpr(*keys, "to_i AS i", "to_j AS j", "inflow")
+        news = [inlets.where("at_sink"), moved, handed_on]
 
 
 def _finish(windows: Windows) -> Columns:
+    """The result of each pixel: inlets in the tile add their inflow, those beyond their sink."""
     successor, pixels = _downhill(windows)
     end, steps = follow(successor)
     window, inlets = windows.entries("inlets")
@@ -112,10 +116,8 @@ def basins(rows: DataFrame, by: Sequence[str] = GRID, tile_side: int = TILE_SIDE
     """
     keys = [*by, *EXTENT]
     large = rows.where(f"greatest(height, width) > {tile_side}")
-    crossing = "i BIGINT, j BIGINT, to_i BIGINT, to_j BIGINT, steps BIGINT, at_sink BOOLEAN, sent BIGINT"
-    crossings = map_windows(
-        raster_tiles(large, by, tile_side, halo=1), keys, _crossings, crossing, tile_side, halo=1
-    )
+    large_tiles = raster_tiles(large, by, tile_side, halo=1)
+    crossings = map_windows(large_tiles, keys, _crossings, CROSSING, tile_side, halo=1)
     inlets = (
         copy_to_tiles(_resolve_inlets(crossings, keys), tile_side, reach=1)
         .groupBy(*by, *TILE)

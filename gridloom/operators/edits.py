@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions import bits
-from gridloom.functions.coordinates import EXTENT, GRID, WINDOW
-from gridloom.operators.blocks import BLOCK, each_position, locate, surround
+from gridloom.functions.coordinates import CELL, EXTENT, GRID, WINDOW
+from gridloom.operators.blocks import BLOCK, each_position, pack, surround
 from gridloom.operators.catalog import check_positions
-from gridloom.operators.neighbors import count_neighbors, filter_once
+from gridloom.operators.joins import fits_broadcast
+from gridloom.operators.neighbors import count_neighbors, next_plane
 from gridloom.rules import Rule
 
-CELL = (*GRID, "i", "j")
-KEYS = (*GRID, *EXTENT, *BLOCK)
+BLOCK_KEY = [*GRID, *EXTENT, *BLOCK]
 
 
 def check_edits(changes: DataFrame, grids: DataFrame) -> DataFrame:
@@ -35,39 +35,45 @@ def latest_edits(checked: DataFrame) -> DataFrame:
 
 
 def edit_blocks(blocks: DataFrame, edits: DataFrame) -> DataFrame:
-    """The planes `old`, `new` and `edited` of the blocks within two positions of a winning edit.
+    """The blocks within two positions of a winning edit, with the new `bits` and the `edited` ones.
 
     An edit affects the counts one position away, which depend on the cells two away. So these
     blocks are all that has to be looked at again.
     """
-    planes = locate(edits).selectExpr(
-        *KEYS, "shiftleft(1L, bit) AS edited", "shiftleft(bigint(present), bit) AS added"
-    )
-    return (
-        surround(planes, reach=2, planes=["edited", "added"])
-        .join(blocks, list(KEYS), "left")
-        .selectExpr(*KEYS, "nvl(bits, 0L) AS old", "old & ~edited | added AS new", "edited")
+    planes = pack(edits, added="present").withColumnRenamed("bits", "edited")
+    near = surround(planes, reach=2, planes=["edited", "added"])
+    if fits_broadcast(edits):
+        # A few edits pick their blocks out of the scan, so the others are not shuffled.
+        blocks = blocks.join(F.broadcast(near.select(BLOCK_KEY)), BLOCK_KEY, "left_semi")
+    return near.join(blocks, BLOCK_KEY, "left").selectExpr(
+        *BLOCK_KEY, "nvl(bits, 0L) & ~edited | added AS bits", "edited"
     )
 
 
+def _recounted(edited: DataFrame) -> DataFrame:
+    """The neighbor counts, which are right in the plane `affected`: at and next to the edits."""
+    affected = bits.union(bits.shifted(di, dj, "edited") for di, dj in WINDOW)
+    counted = count_neighbors(surround(edited, planes=["bits", "edited"]))
+    return counted.selectExpr("*", f"{affected} & {bits.inside()} AS affected")
+
+
 def states_near_edits(edited: DataFrame) -> DataFrame:
     """From `edit_blocks`: `occupied` and `n` of every position that an edit may have affected."""
-    renamed = edited.selectExpr(*KEYS, "new AS bits", "edited")
-    affected = bits.union(bits.shifted(di, dj, "edited") for di, dj in WINDOW)
-    counted = count_neighbors(surround(renamed, planes=["bits", "edited"]))
-    return each_position(counted, f"{affected} & {bits.inside()}").selectExpr(
+    return each_position(_recounted(edited), "affected").selectExpr(
         *CELL, f"{bits.is_set('bits')} AS occupied", f"{bits.count_at()} AS n"
     )
 
 
-def cleaned_delta(edited: DataFrame, rule: Rule) -> DataFrame:
-    """From `edit_blocks`: the positions 'added' to and 'removed' from the result of one pass."""
-    both = edited.selectExpr(*KEYS, "stack(2, false, old, true, new) AS (is_new, bits)")
+def cleaned_delta(edited: DataFrame, published: DataFrame, rule: Rule) -> DataFrame:
+    """From `edit_blocks`: what must be 'added' to or 'removed' from a published block table.
+
+    After that, it holds one pass of `rule` over the edited cells.
+    """
     compared = (
-        filter_once(both, rule)
-        .groupBy(*KEYS)
-        .agg(F.expr("bit_xor(bits) AS differs"), F.expr("bit_or(if(is_new, bits, 0L)) AS new"))
+        _recounted(edited)
+        .selectExpr(*BLOCK_KEY, "affected", f"{next_plane(rule)} AS cleaned")
+        .join(published, BLOCK_KEY, "left")
     )
-    return each_position(compared, "differs").selectExpr(
-        *CELL, f"if({bits.is_set('new')}, 'added', 'removed') AS delta"
+    return each_position(compared, "(cleaned ^ nvl(bits, 0L)) & affected").selectExpr(
+        *CELL, f"if({bits.is_set('cleaned')}, 'added', 'removed') AS delta"
     )

@@ -44,10 +44,12 @@ def _contract(links: pa.Table, by: Sequence[str]) -> pa.Table:
     """Replace links by one from each of their nodes to the smallest node that it reaches."""
     names = [*by, *NODE]
     ends = pa.concat_tables([links.select(names), links.select([*by, *ROOT]).rename_columns(names)])
+    # Number the nodes in the order of their columns, whatever types those have.
     number = np.zeros(len(ends), np.int64)
     for column in ends.columns:
         rank = pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64)
-        _, first, number = np.unique(number * (len(ends) + 1) + rank, True, True)
+        combined = number * (len(ends) + 1) + rank
+        _, first, number = np.unique(combined, return_index=True, return_inverse=True)
     nodes = ends.take(first)
     roots = nodes.take(smallest_linked(len(nodes), *number.reshape(2, -1)))
     return pa.table([*nodes.columns, *roots.select(NODE).columns], [*names, *ROOT])
@@ -97,7 +99,8 @@ def connected_components(
     if not disputed:
         return roots
     rivals = stars.where(is_rival).selectExpr(*by, "root_i AS i", "root_j AS j", "best.*")
-    merged = connected_components(rivals.distinct(), by, max_links, square_bits + SQUARE_GROWTH_BITS)
+    wider = square_bits + SQUARE_GROWTH_BITS
+    merged = connected_components(rivals.distinct(), by, max_links, wider)
     renames = merged.toDF(*by, *ROOT, "final_i", "final_j")
     return join_on(roots, renames, by, ROOT, "left").selectExpr(
         *by, *NODE, "nvl(final_i, root_i) AS root_i", "nvl(final_j, root_j) AS root_j"

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one grid, or one key, holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,14 @@ MAX_STRIPES = 4096
 HASH_SALTS = 16
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables by column name, with null where a table lacks a column.
+
+    Aggregating these is an outer join of them all that combines rows before its one shuffle.
+    """
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, by: Sequence[str], on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -27,10 +36,11 @@ def join_on(
     return joined.drop(*others.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size of `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(table: DataFrame, expansion: int = 1) -> bool:
+    """Whether `expansion` times the table's size is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size * expansion <= limit
 
 
 def stripe_salt(i: str = "i", j: str = "j") -> Salt:

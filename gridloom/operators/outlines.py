@@ -5,13 +5,15 @@ corner to the next with a cell on its right and nothing on its left. It is named
 corner's `i`, and by `k`: four times that corner's `j`, plus the side's heading.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.blocks import grid_columns
-from gridloom.operators.graphs import ROOT, connected_components, follow, smallest_linked
-from gridloom.operators.joins import join_on
+from gridloom.operators.graphs import NODE, ROOT, connected_components, follow, smallest_linked
+from gridloom.operators.joins import join_on, union_all
 from gridloom.operators.stacks import grouped_lists
 from gridloom.operators.tiles import TILE_SIDE
 from gridloom.operators.windows import Columns, Windows, map_block_windows
@@ -51,7 +53,9 @@ def _fragments(windows: Windows) -> Columns:
     smallest = smallest_linked(len(side), itself[stays], successor[stays])
     end, steps_left = follow(np.where(stays & (successor != smallest), successor, itself))
     travel = np.lexsort((-steps_left, end))
-    ends, first, fragment, n_sides = np.unique(end[travel], True, True, True)
+    ends, first, fragment, n_sides = np.unique(
+        end[travel], return_index=True, return_inverse=True, return_counts=True
+    )
     turns = is_turn[travel]
     _, turn_i, turn_k = name(side[travel[turns]])
     corners = grouped_lists(fragment[turns], len(ends), i=turn_i, j=turn_k // 4)
@@ -67,33 +71,41 @@ def _travel_order(start_i: list, start_k: list, next_i: list, next_k: list) -> l
     return order
 
 
+def _assemble(fragments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join open fragments into rings. The smallest side that a ring's fragments link names it."""
+    ends = ["start_i", "start_k", "next_i", "next_k"]
+    links = fragments.select(*by, *ends).toDF(*by, *NODE, *ROOT)
+    ring_of = connected_components(links, by).toDF(*by, "start_i", "start_k", *ROOT)
+    travel_order = F.udf(_travel_order, "ARRAY<INT>", useArrow=True)
+    return (
+        join_on(fragments, ring_of, by, ["start_i", "start_k"])
+        .groupBy(*by, *ROOT)
+        .agg(
+            F.expr("sum(n_sides) AS n_sides"),
+            F.expr(f"collect_list(struct({', '.join(ends)}, corners)) AS parts"),
+        )
+        .withColumn("travel", travel_order(*(f"parts.{end}" for end in ends)))
+        .selectExpr(
+            *by,
+            "root_i AS start_i",
+            "root_j AS start_k",
+            "n_sides",
+            "flatten(transform(travel, n -> parts[n].corners)) AS corners",
+        )
+    )
+
+
 def trace_outlines(blocks: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """One row per ring, with its turning `corners` from the smallest, (`start_i`, `start_j`), on.
 
     Outer rings run clockwise, and a ring that `is_hole` the other way. Tiles trace their own
     sides. Only the fragments of rings that cross tiles are brought together, into their result row.
     """
-    keys = grid_columns(blocks)
     fragments = map_block_windows(blocks, _fragments, FRAGMENT, tile_side, reach=2)
-    fragments, any_cut = materialize_and_check(fragments, "fragments", f"NOT {IS_CLOSED}")
-    rings = fragments.where(IS_CLOSED).drop("next_i", "next_k")
-    if any_cut:
-        cut = fragments.where(f"NOT {IS_CLOSED}")
-        links = cut.selectExpr(*keys, "start_i i", "start_k j", "next_i root_i", "next_k root_j")
-        ring_of = connected_components(links, keys).toDF(*keys, "start_i", "start_k", *ROOT)
-        ends = ["start_i", "start_k", "next_i", "next_k"]
-        order = F.udf(_travel_order, "ARRAY<INT>", useArrow=True)(*(f"parts.{end}" for end in ends))
-        joined = (
-            join_on(cut, ring_of, keys, ["start_i", "start_k"])
-            .groupBy(*keys, *ROOT)
-            .agg(
-                F.expr("sum(n_sides) AS n_sides"),
-                F.expr(f"collect_list(struct({', '.join(ends)}, corners)) AS parts"),
-            )
-            .withColumn("travel", order)
-            .selectExpr(*keys, *ROOT, "n_sides", "flatten(transform(travel, n -> parts[n].corners))")
-        )
-        rings = rings.union(joined)
+    fragments, any_open = materialize_and_check(fragments, "fragments", f"NOT {IS_CLOSED}")
+    keys, rings = grid_columns(blocks), fragments.where(IS_CLOSED)
+    if any_open:
+        rings = union_all([rings, _assemble(fragments.where(f"NOT {IS_CLOSED}"), keys)])
     return rings.selectExpr(
         *keys,
         "start_i",

@@ -6,7 +6,6 @@ A tile that holds its whole grid needs no halo and makes all its passes in the f
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from gridloom.arguments import require_int
 from gridloom.functions.bits import SIDE
 from gridloom.operators.blocks import BLOCK, grid_columns, join_per_grid
+from gridloom.operators.joins import union_all
 from gridloom.operators.neighbors import filter_once
 from gridloom.operators.stacks import shift_planes, to_planes
 from gridloom.operators.windows import Columns, Windows, map_block_windows
@@ -110,7 +110,7 @@ def filter_each(
         leg, more = materialize_and_check(_leg(pending, tile_side, leg_passes), "leg", "passes > 0")
         finished.append(leg.where("passes = 0"))
         pending = leg.where("passes > 0")
-    return reduce(DataFrame.union, finished).drop("rule_mask", "passes")
+    return union_all(finished).drop("rule_mask", "passes")
 
 
 def filter_passes(
@@ -176,7 +176,7 @@ def settle(blocks: DataFrame, step: Step, reach: int, tile_side: int, leg_passes
         n_passes = f"{len(settled) * leg_passes} + last_change AS n_passes"
         settled.append(leg.where(f"NOT {moving}").selectExpr(*keys, *BLOCK, "bits", n_passes))
         pending = leg.where(moving).drop("last_change")
-    return reduce(DataFrame.union, settled)
+    return union_all(settled)
 
 
 def filter_until_stable(

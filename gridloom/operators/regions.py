@@ -1,136 +1,32 @@
 """Connected regions of any size or length.
 
-Each tile labels its own *pieces*. It also looks at the first row and column of the tiles after it,
-so a piece that goes on elsewhere shares *seam* cells with its continuation. Only these seam cells
-enter the grid-wide step; a piece without any is a whole region already.
-
 A region is named by its smallest cell, (`region_i`, `region_j`). Regions come as block tables in
 which the name and `region_size` are grid columns, so a block has one row per region in it.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions import bits
-from gridloom.functions.bits import SIDE
 from gridloom.functions.coordinates import EXTENT, GRID
-from gridloom.operators.blocks import (
-    BLOCK,
-    cells_in,
-    covering_blocks,
-    grid_columns,
-    locate,
-    pack,
-    surround,
-)
-from gridloom.operators.graphs import ROOT, connected_components, smallest_linked
-from gridloom.operators.joins import join_on
-from gridloom.operators.stacks import grouped_lists, shift
-from gridloom.operators.tiles import TILE, TILE_SIDE
-from gridloom.operators.windows import Columns, Windows, blocks_by_tile, map_block_windows
-from gridloom.sources.scratch import materialize, materialize_and_check
-
-REGION = ("region_i", "region_j")
-PIECE = """
-    region_i BIGINT, region_j BIGINT, region_size BIGINT, is_marked BOOLEAN, is_whole BOOLEAN,
-    seam ARRAY<STRUCT<i: BIGINT, j: BIGINT>>,
-    blocks ARRAY<STRUCT<block_i: BIGINT, block_j: BIGINT, bits: BIGINT>>
-"""
-
-
-def _label(cells: np.ndarray, corners: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Number the pieces of a stack. Returns each cell's piece and each piece's first cell."""
-    starts = cells & ~shift(cells, 0, -1)
-    run, width = np.cumsum(starts, dtype=np.int32) - 1, cells.shape[2]
-    below = shift(cells, 1, 0)
-    # One link for each pair of horizontal runs that touch, keyed by the step that it takes.
-    touching = {width: cells & below & (starts | shift(starts, 1, 0))}
-    for dj in (-1, 1) if corners else ():
-        touching[width + dj] = cells & shift(cells, 1, dj) & ~below & ~shift(cells, 0, dj)
-    links = [np.flatnonzero(mask) + [[0], [step]] for step, mask in touching.items()]
-    first_cells = np.flatnonzero(starts)
-    roots = smallest_linked(len(first_cells), *run[np.hstack(links)].astype(np.int64))
-    first_runs, piece = np.unique(roots, return_inverse=True)
-    return np.append(piece, -1)[run], first_cells[first_runs]
-
-
-def _pieces(
-    windows: Windows, cells: np.ndarray, marked: np.ndarray, corners: bool, keep_marked: bool = True
-) -> Columns:
-    """The kernel result `PIECE` for the given cells, linked by sides and perhaps by corners.
-
-    A piece `is_marked` if it has a marked cell. Unless `keep_marked`, it then lists only its seam.
-    """
-    top, left = windows.first_i, windows.first_j
-    bottom, right = top + windows.side, left + windows.side
-    cells = cells & windows.box(top, bottom, left, right)
-    piece, first_cells = _label(cells, corners)
-    count = len(first_cells)
-    is_marked = np.bincount(piece[np.flatnonzero(cells & marked)], minlength=count) > 0
-
-    def seam_row(i: np.ndarray) -> np.ndarray:
-        return windows.box(np.maximum(i, 2), i, left, right) & ~shift(cells, 0, -1)
-
-    def seam_column(j: np.ndarray) -> np.ndarray:
-        return windows.box(top, bottom, np.maximum(j, 2), j) & ~shift(cells, -1, 0)
-
-    # Both tiles see the same line of cells, so the first of each run along it is enough.
-    lines = seam_row(top) | seam_row(bottom) | seam_column(left) | seam_column(right)
-    seam = np.flatnonzero(cells & lines)
-    _, seam_i, seam_j = windows.position(seam)
-
-    own = np.flatnonzero(cells & windows.own)
-    own = own if keep_marked else own[~is_marked[piece[own]]]
-    _, i, j = windows.position(own)
-    row, column = (i - 1) % SIDE, (j - 1) % SIDE
-    corner = own - row * cells.shape[2] - column
-    _, first, part = np.unique(piece[own] * cells.size + corner, True, True)
-    planes = np.zeros(len(first), np.int64)
-    np.add.at(planes, part, 1 << (SIDE * row + column))
-    block_i, block_j = (i[first] - 1) // SIDE, (j[first] - 1) // SIDE
-    return (
-        *windows.position(first_cells),
-        np.bincount(piece[own], minlength=count),
-        is_marked,
-        np.bincount(piece[seam], minlength=count) == 0,
-        grouped_lists(piece[seam], count, i=seam_i, j=seam_j),
-        grouped_lists(piece[own[first]], count, block_i=block_i, block_j=block_j, bits=planes),
-    )
-
-
-def _unite(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every piece the name, the size and the mark of its whole region."""
-    pieces, any_cut = materialize_and_check(pieces, "pieces", "NOT is_whole")
-    if not any_cut:
-        return pieces
-    cut = pieces.where("NOT is_whole")
-    links = cut.selectExpr(*keys, "inline(seam)", "region_i AS root_i", "region_j AS root_j")
-    roots = connected_components(links, keys).toDF(*keys, *REGION, *ROOT)
-    parts = cut.groupBy(*keys, *REGION).agg(
-        F.expr("sum(region_size) AS size"), F.expr("bool_or(is_marked) AS marked")
-    )
-    totals = (
-        join_on(parts, roots, keys, REGION)
-        .groupBy(*keys, *ROOT)
-        .agg(F.expr("sum(size) AS region_size"), F.expr("bool_or(marked) AS is_marked"))
-    )
-    # The pieces' blocks stay out of the join on the root, where a large region is a hot key.
-    facts = join_on(roots, totals, keys, ROOT)
-    renamed = join_on(cut.drop("region_size", "is_marked"), facts, keys, REGION).drop(*REGION)
-    return pieces.where("is_whole").unionByName(renamed.withColumnsRenamed(dict(zip(ROOT, REGION))))
+from gridloom.operators.blocks import BLOCK, cells_in, grid_columns, pack, surround
+from gridloom.operators.joins import join_on, union_all
+from gridloom.operators.pieces import PIECE, REGION, find_pieces, unite_pieces
+from gridloom.operators.tiles import TILE_SIDE
+from gridloom.operators.windows import Columns, Windows, map_block_windows
+from gridloom.sources.scratch import materialize
 
 
 def label_regions(blocks: DataFrame, corners: bool = True, tile_side: int = TILE_SIDE) -> DataFrame:
     """The regions of a block table. Cells are linked by shared sides, and by `corners` too."""
 
     def kernel(windows: Windows) -> Columns:
-        return _pieces(windows, windows.cells(), np.False_, corners)
+        return find_pieces(windows, windows.cells(), corners)
 
     keys = grid_columns(blocks)
-    regions = _unite(map_block_windows(blocks, kernel, PIECE, tile_side, reach=1), keys)
+    regions = unite_pieces(map_block_windows(blocks, kernel, PIECE, tile_side, reach=1), keys)
     return regions.selectExpr(*keys, *REGION, "region_size", "inline(blocks)")
 
 
@@ -165,117 +61,61 @@ def grow_from_strong(
         raise ValueError(f"the weak threshold {weak} is above the strong one, {strong}")
 
     def kernel(windows: Windows) -> Columns:
-        return _pieces(windows, windows.cells(), windows.cells("seeds"), corners=True)
+        return find_pieces(windows, windows.cells(), corners=True, marked=windows.cells("seeds"))
 
-    keys, eligible = [*by, *EXTENT], cells.where(f"v >= {weak}")
-    blocks = (
-        locate(eligible)
-        .groupBy(*keys, *BLOCK)
-        .agg(
-            F.expr("bit_or(shiftleft(1L, bit)) AS bits"),
-            F.expr(f"bit_or(shiftleft(bigint(v >= {strong}), bit)) AS seeds"),
-        )
-    )
-    pieces = map_block_windows(blocks, kernel, PIECE, tile_side, 1, planes=["bits", "seeds"])
-    grown = _unite(pieces, keys).where("is_marked").selectExpr(*keys, "inline(blocks)")
-    return cells_in(eligible, grown, by).selectExpr("* EXCEPT (bit)", f"v >= {strong} AS is_strong")
+    keys = [*by, *EXTENT]
+    eligible = cells.where(f"v >= {weak}").selectExpr("*", f"v >= {strong} AS is_strong")
+    blocks = pack(eligible, by, seeds="is_strong")
+    pieces = map_block_windows(blocks, kernel, PIECE, tile_side, reach=1, planes=["bits", "seeds"])
+    grown = unite_pieces(pieces, keys).where("is_marked").selectExpr(*keys, "inline(blocks)")
+    return cells_in(eligible, grown, by).drop("bit")
 
 
-def track_regions(old: DataFrame, new: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Pair the old and new regions that share positions, and name each pair's `fate`.
+def _meetings(old: DataFrame, new: DataFrame, tile_side: int) -> DataFrame:
+    """`n_shared` for each old and new region that overlap, and 0 for each region with "none".
 
-    A block holds at most 16 regions of either side, so pairs are formed within a fixed bound.
+    Regions meet block by block, and a block holds at most 16 of either side. Both sides are labeled
+    in one go.
     """
     keys = grid_columns(old)
     both = old.selectExpr("*", "'old' AS era").unionByName(new.selectExpr("*", "'new' AS era"))
-    # Every block also holds "no region", which every region meets, so none goes unlisted.
-    parts = [
-        f"""array_append(collect_list(if(era = '{era}', struct(region_i, region_j, bits), NULL)),
-                         NULL) AS {era}"""
+    part = "struct(region_i, region_j, bits)"
+    parts_and_none = (
+        f"array_append(collect_list({part}) FILTER (WHERE era = '{era}'), NULL) AS {era}"
         for era in ("old", "new")
-    ]
-    meetings = (
+    )
+    return (
         label_regions(both, tile_side=tile_side)
         .groupBy(*keys, *BLOCK)
-        .agg(*map(F.expr, parts))
+        .agg(*map(F.expr, parts_and_none))
         .selectExpr(*keys, "new", "inline(old) AS (old_i, old_j, old_bits)")
         .selectExpr("*", "inline(new) AS (new_i, new_j, new_bits)")
-        .where("nvl((old_bits & new_bits) != 0, nvl(old_bits, new_bits) IS NOT NULL)")
+        .where("(old_bits & new_bits) != 0 OR (old_bits IS NULL) != (new_bits IS NULL)")
         .groupBy(*keys, "old_i", "old_j", "new_i", "new_j")
         .agg(F.expr("nvl(sum(bit_count(old_bits & new_bits)), 0) AS n_shared"))
     )
-    counted = meetings = materialize(meetings, "meetings")
-    for era in ("old", "new"):
-        name = [f"{era}_i", f"{era}_j"]
-        partners = meetings.where("n_shared > 0").groupBy(*keys, *name)
-        counted = join_on(counted, partners.agg(F.expr(f"count(*) AS {era}_n")), keys, name, "left")
-    return counted.where("n_shared > 0 OR nvl(old_n, new_n) IS NULL").selectExpr(
-        *meetings.columns,
-        """CASE WHEN new_i IS NULL THEN 'vanished' WHEN old_i IS NULL THEN 'appeared'
-                WHEN old_n > 1 AND new_n > 1 THEN 'mixed'
-                WHEN old_n > 1 THEN 'split' WHEN new_n > 1 THEN 'merged'
-                ELSE 'continued' END AS fate""",
-    )
 
 
-def _empty_stretches(blocks: DataFrame, side: int) -> DataFrame:
-    """One piece, given as a box, for each horizontal stretch of tiles that get no window.
+def track_regions(old: DataFrame, new: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Pair the old and new regions that share positions, and name the `fate` of each pair.
 
-    It is linked to the tiles left and right of it. Links up and down are not needed: from any
-    empty position, going left and around whatever is in the way leads to the border of the extent
-    or to the rim of the hole, and the tiles along a rim all get windows.
+    A region without a partner gets a row in which the other name is null.
     """
-    keys = grid_columns(blocks)
-    along = Window.partitionBy(*keys, "tile_i").orderBy("tile_j")
-    before = f"struct({side} * (previous + 1) + 1, {side} * tile_j)"
-    after = f"struct({side} * (tile_j + 1) + 1, if(following IS NULL, width, 0L))"
-    return (
-        blocks_by_tile(blocks, side, SIDE)
-        .selectExpr(*keys, *TILE)
-        .distinct()
-        .withColumns(
-            {
-                "previous": F.lag("tile_j", default=-1).over(along),
-                "following": F.lead("tile_j").over(along),
-            }
-        )
-        .selectExpr(
-            *keys,
-            f"{side} * tile_i + 1 AS first_i",
-            f"least({side} * (tile_i + 1), height) AS last_i",
-            f"inline(array({before}, {after})) AS (first_j, last_j)",
-        )
-        .where("first_j <= last_j")
-        .selectExpr(
-            "*",
-            "first_i AS region_i",
-            "first_j AS region_j",
-            "(last_i - first_i + 1) * (last_j - first_j + 1) AS region_size",
-            "first_i = 1 OR first_j = 1 OR last_i = height OR last_j = width AS is_marked",
-            "false AS is_whole",
-            "array(struct(first_i AS i, last_j + 1 AS j)) AS seam",
+    keys, meetings = grid_columns(old), materialize(_meetings(old, new, tile_side), "meetings")
+    pairs, alone = meetings.where("n_shared > 0"), []
+    for era in ("old", "new"):
+        name, partners = [f"{era}_i", f"{era}_j"], f"{era}_partners"
+        regions = (
+            meetings.dropna(subset=name)
+            .groupBy(*keys, *name)
+            .agg(F.expr(f"count_if(n_shared > 0) AS {partners}"))
         )
-    )
-
-
-def find_holes(blocks: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-    """The regions of empty positions, linked by sides, that do not reach the extent's border.
-
-    The work grows with the cells and the holes, not with the empty space around them.
-    """
-
-    def kernel(windows: Windows) -> Columns:
-        interior = windows.box(2, windows.column("height") - 1, 2, windows.column("width") - 1)
-        return _pieces(windows, ~windows.cells(), ~interior, corners=False, keep_marked=False)
-
-    keys, blocks = grid_columns(blocks), materialize(blocks, "blocks")
-    pieces = map_block_windows(blocks, kernel, PIECE, tile_side, reach=1).unionByName(
-        _empty_stretches(blocks.where(f"width > {tile_side}"), tile_side), allowMissingColumns=True
-    )
-    holes = _unite(pieces, keys).where("NOT is_marked")
-    hole = [*keys, *REGION, "region_size"]
-    boxes = holes.where("blocks IS NULL").drop("seam", "blocks")
-    stretches = covering_blocks(boxes, ("first_i", "last_i"), ("first_j", "last_j"))
-    return holes.selectExpr(*hole, "inline(blocks)").union(
-        stretches.selectExpr(*hole, *BLOCK, bits.inside())
+        pairs = join_on(pairs, regions.where(f"{partners} > 1"), keys, name, "left")
+        alone.append(regions.where(f"{partners} = 0").selectExpr("*", "0 AS n_shared"))
+    return union_all([pairs, *alone]).selectExpr(
+        *meetings.columns,
+        """CASE WHEN new_i IS NULL THEN 'vanished' WHEN old_i IS NULL THEN 'appeared'
+                WHEN old_partners > 1 AND new_partners > 1 THEN 'mixed'
+                WHEN old_partners > 1 THEN 'split' WHEN new_partners > 1 THEN 'merged'
+                ELSE 'continued' END AS fate""",
     )

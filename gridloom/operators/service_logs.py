@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.times import milliseconds_between, period_of, seconds
+from gridloom.operators.boards import sweep_passes_of, sweep_totals
+from gridloom.operators.joins import hash_salt, join_lookup
 from gridloom.operators.ranks import holds_quantile, value_ranks
+from gridloom.rules import Rule
+from gridloom.sources.scratch import materialize
 
 # What the service accepts: its back ends, and the powers of two that a board's side may have.
 MODES = ("mpi", "spark")
@@ -19,11 +23,6 @@ TIMING_LINE = rf"tam=([0-9]{{1,9}}); tempos: init={SECONDS}, comp={SECONDS}, tot
 RECORD = rf"(?<![^\n]){BANNER_LINE}\r?\n{TIMING_LINE}(?=\r?\n|\z)"
 
 
-def sweep_passes(side):
-    """The passes that a sweep gives a board of this side, for a number or a column."""
-    return 2 * (side - 3)
-
-
 def documents(logs: DataFrame, event_name: str) -> DataFrame:
     """The `log_uuid` and `payload` of each document of one event, once."""
     return logs.where(F.col("event_name") == event_name).select("log_uuid", "payload").distinct()
@@ -48,11 +47,21 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def with_work_items(parsed: DataFrame) -> DataFrame:
     """Add `items`: the `side` and `passes` of each board size; none for a refused request."""
     sides = "transform(sequence(powmin, powmax), power -> shiftleft(1L, power))"
-    items = F.transform(
-        F.expr(f"if(status = 'ok', {sides}, array())"),
-        lambda side: F.struct(side.alias("side"), sweep_passes(side).alias("passes")),
-    )
-    return parsed.withColumn("items", items)
+    items = f"transform({sides}, s -> struct(s AS side, {sweep_passes_of('s')} AS passes))"
+    return parsed.selectExpr("*", f"if(status = 'ok', {items}, array()) AS items")
+
+
+def answer_requests(requests: DataFrame, boards: DataFrame, rule: Rule) -> DataFrame:
+    """Each work item of the accepted requests, with the `sweep_totals` of the boards of its side.
+
+    A size is swept once, however many requests ask for it.
+    """
+    items = with_work_items(materialize(parse_requests(requests).drop("payload"), "requests"))
+    items = items.selectExpr("log_uuid", "mode", "inline(items)")
+    sides = materialize(items.select("side").distinct(), "sides")
+    totals = materialize(sweep_totals(boards, sides, rule), "totals")
+    answered = join_lookup(items, totals, (), ["side"], hash_salt("log_uuid"))
+    return answered.select(*items.columns, "n_boards", "n_start", "n_end")
 
 
 def timing_records(replies: DataFrame) -> DataFrame:
@@ -129,7 +138,8 @@ def request_outcomes(in_periods: DataFrame, limit_seconds: int) -> DataFrame:
         .selectExpr(
             "log_uuid",
             "conn_id",
-            "if(in_time, if(answer.event_name = 'error', 'failed', 'replied'), 'timed_out') outcome",
+            """CASE WHEN in_time IS NOT TRUE THEN 'timed_out'
+                    WHEN answer.event_name = 'error' THEN 'failed' ELSE 'replied' END AS outcome""",
             f"if(in_time, {latency}, NULL) AS latency_ms",
         )
     )

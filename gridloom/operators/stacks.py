@@ -43,7 +43,8 @@ def to_mask(planes: np.ndarray) -> np.ndarray:
     """The inverse of `to_planes`."""
     count, rows, columns = planes.shape
     lines = planes[..., None].view(np.uint8).swapaxes(2, 3)
-    return np.unpackbits(lines, bitorder="little").view(bool).reshape(count, SIDE * rows, SIDE * columns)
+    mask = np.unpackbits(lines, bitorder="little").view(bool)
+    return mask.reshape(count, SIDE * rows, SIDE * columns)
 
 
 def shift_planes(planes: np.ndarray, di: int, dj: int) -> np.ndarray:

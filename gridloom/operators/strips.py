@@ -28,8 +28,10 @@ def _aggregated(
     require_int("the strip width", width, max(reach, 1))
     return (
         cells.selectExpr("*", f"explode(array({'-1, 0, 1' if reach else '0'})) AS step")
-        .selectExpr("*", f"{tile_of('j', width)} + step AS tile_j", f"j - 1 - {width} * tile_j AS k")
-        .where(f"k >= {-reach} AND k < {width + reach} AND tile_j >= 0 AND {width} * tile_j < width")
+        .selectExpr("*", f"{tile_of('j', width)} + step AS tile_j")
+        .selectExpr("*", f"j - 1 - {width} * tile_j AS k")
+        .where(f"k >= {-reach} AND k < {width + reach}")
+        .where(f"tile_j >= 0 AND {width} * tile_j < width")
         .groupBy(*by, *EXTENT, "i", "tile_j")
         .agg(
             F.expr(f"{width} * tile_j + 1 + {min(values)} AS first_j"),
@@ -115,7 +117,8 @@ def strip_windows(
     They are sorted in tiles of `height` rows.
     """
     values = (
-        f"get({toward('line', di, 0)}, k + {dj}) + 0L AS {toward('v', di, dj)}" for di, dj in offsets
+        f"get({toward('line', di, 0)}, k + {dj}) + 0L AS {toward('v', di, dj)}"
+        for di, dj in offsets
     )
     return (
         _with_lines(strips, by, max(abs(di) for di, _ in offsets), height, include_gaps)

@@ -50,7 +50,9 @@ class Windows:
         lists = self.tiles.column(name)
         return integers(lists.value_parent_indices()), lists.flatten()
 
-    def box(self, top: ArrayLike, bottom: ArrayLike, left: ArrayLike, right: ArrayLike) -> np.ndarray:
+    def box(
+        self, top: ArrayLike, bottom: ArrayLike, left: ArrayLike, right: ArrayLike
+    ) -> np.ndarray:
         """The mask of an inclusive box of grid positions per window, cut off at the extent."""
         i = self.top + np.arange(self.shape[1])[:, None]
         j = self.left + np.arange(self.shape[2])[:, None]

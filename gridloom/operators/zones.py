@@ -1,13 +1,12 @@
 """Statistics of the cells in many overlapping rectangles."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import EXTENT, GRID
 from gridloom.operators.boxes import DESCEND, FAN_BITS, PARENT, box_levels
-from gridloom.operators.joins import hash_salt, join_lookup
+from gridloom.operators.joins import hash_salt, join_lookup, union_all
+from gridloom.sources.scratch import materialize
 
 ZONE = ("zone_id", "grid_id", "min_i", "max_i", "min_j", "max_j")
 MEASURES = {
@@ -40,7 +39,9 @@ def _clipped(zones: DataFrame, grids: DataFrame) -> DataFrame:
         )
         .where("min_i <= max_i AND min_j <= max_j")
         .selectExpr(
-            "*", "(max_i - min_i + 1) * (max_j - min_j + 1) AS area", f"{' + '.join(too_long)} level"
+            "*",
+            "(max_i - min_i + 1) * (max_j - min_j + 1) AS area",
+            f"{' + '.join(too_long)} AS level",
         )
     )
 
@@ -63,15 +64,14 @@ def zonal_statistics(zones: DataFrame, cells: DataFrame, grids: DataFrame) -> Da
     clipped = _clipped(zones, grids)
     top_level = clipped.selectExpr("nvl(max(level), 0)").first()[0]
     parts = [zones.selectExpr("zone_id"), clipped.selectExpr("zone_id", "area")]
-    cut = []
-    for level, boxes in reversed(list(enumerate(box_levels(cells, GRID, top_level + 1, MEASURES)))):
-        probes = reduce(DataFrame.union, cut, _entering(clipped, level))
-        touched = probes.join(boxes, [*GRID, *PARENT]).where(TOUCHED)
+    levels, cut = box_levels(cells, GRID, top_level + 1, MEASURES), []
+    for level in range(top_level, -1, -1):
+        probes = union_all([_entering(clipped, level), *cut])
+        touched = probes.join(levels[level], [*GRID, *PARENT]).where(TOUCHED)
+        if level > 0:
+            touched = materialize(touched, "touched")
+            cut = [touched.where(f"NOT ({COVERED})").selectExpr(*ZONE, *DESCEND)]
         parts.append(touched.where(COVERED).selectExpr("zone_id", *MEASURES))
-        cut = [touched.where(f"NOT ({COVERED})").selectExpr(*ZONE, *DESCEND)]
     sums = (f"nvl(sum({name}), 0) AS {name}" for name in ("area", "n_cells", "total_v"))
-    return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        .groupBy("zone_id")
-        .agg(*map(F.expr, [*sums, "min(min_v) AS min_v", "max(max_v) AS max_v"]))
-    )
+    totals = [*sums, "min(min_v) AS min_v", "max(max_v) AS max_v"]
+    return union_all(parts).groupBy("zone_id").agg(*map(F.expr, totals))

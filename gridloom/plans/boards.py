@@ -6,7 +6,7 @@ from gridloom.functions.arrays import joined
 from gridloom.functions.coordinates import EXTENT
 from gridloom.jobs.boards import advance, sweep_sizes
 from gridloom.operators.boards import board_cells
-from gridloom.plans.inputs import ALIVE, BOARD_CELLS, states_sql
+from gridloom.plans.inputs import ALIVE, BOARD_CELLS, states_sql, swept_sql
 from gridloom.sources.scratch import new_folder
 from gridloom.sources.tables import read_table
 
@@ -61,16 +61,11 @@ def board_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BOARD_SIZE_SWEEP_SQL = f"""
 WITH RECURSIVE {BOARD_CELLS},
-history AS (
-    SELECT board_id, 2 * (width - 3) AS to_go, height, width, i, j
-    FROM board_cells WHERE width IN (8, 16, 32)
-    UNION ALL
-    SELECT board_id, to_go - 1, height, width, i, j
-    FROM {states_sql("history", "board_id, to_go")} WHERE to_go > 0 AND ({ALIVE})),
+{swept_sql("8, 16, 32")},
 starts AS (SELECT board_id, count(*) AS n_start FROM board_cells GROUP BY ALL),
 ends AS (
     SELECT board_id, count(*) AS n_end, string_agg(i * (width + 2) + j, ',' ORDER BY i, j) AS listed
-    FROM history WHERE to_go = 0 GROUP BY ALL),
+    FROM swept GROUP BY ALL),
 done AS (
     SELECT board_id, 2 * (side - 3) AS passes, coalesce(n_start, 0) AS n_start,
            coalesce(n_end, 0) AS n_end, coalesce(listed, '') AS end_cells

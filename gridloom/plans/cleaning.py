@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.functions.coordinates import EXTENT, in_extent
+from gridloom.functions.coordinates import CELL, EXTENT, in_extent
 from gridloom.jobs import cleaning
 from gridloom.operators.bands import map_bands
 from gridloom.operators.blocks import pack, unpack
@@ -15,7 +15,6 @@ from gridloom.plans.inputs import (
     BANDS,
     DENOISED,
     INSIDE,
-    POSITION,
     SEEN,
     STORED,
     VALID_RULES,
@@ -43,7 +42,7 @@ def event_activity_denoise(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id + 1 AS i",
         f"datediff(date(ts), DATE '{FIRST_DAY}') + 1 AS j",
     )
-    return unpack(filter_once(pack(cells.where(in_extent())), DENOISE)).selectExpr(*POSITION)
+    return unpack(filter_once(pack(cells.where(in_extent())), DENOISE)).selectExpr(*CELL)
 
 
 EVENT_ACTIVITY_DENOISE_SQL = f"""
@@ -78,7 +77,7 @@ WITH {SEEN}, {passes_sql("seen", 4, DENOISED)} SELECT grid_id, i, j FROM pass_4
 def grid_filter_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupied cells once a further pass would change nothing, and how many passes it took."""
     stable = filter_until_stable(inputs.seen_blocks(spark, data_dir), DENOISE)
-    return unpack(stable).selectExpr(*POSITION, "n_passes")
+    return unpack(stable).selectExpr(*CELL, "n_passes")
 
 
 def grid_filter_own_rule(spark: SparkSession, data_dir: str) -> DataFrame:

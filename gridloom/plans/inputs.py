@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.functions.coordinates import CELL
 from gridloom.operators.blocks import occupancy
 from gridloom.operators.catalog import valid_positions, within_extent
 from gridloom.sources.tables import read_table
 
-POSITION = ("grid_id", "i", "j")
 BANDS = 4
 
 
@@ -30,7 +30,7 @@ def stored_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_cells(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
     """The stored cells inside their grid's extent, with BIGINT values."""
     cells, grids = tables(spark, data_dir, "stored_cells", "grids")
-    return within_extent(cells.selectExpr(*POSITION, "bigint(v) AS v"), grids, carry)
+    return within_extent(cells.selectExpr(*CELL, "bigint(v) AS v"), grids, carry)
 
 
 def raster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +108,22 @@ def passes_sql(cells: str, passes: int, condition: str, keys: str = "grid_id") -
     return ",\n".join([f"pass_0 AS (SELECT {columns} FROM {cells})", *later])
 
 
+def swept_sql(sides: str) -> str:
+    """The recursive table `swept`: the `board_cells` of the given sides after all their passes."""
+    return f"""history AS (
+    SELECT board_id, 2 * (width - 3) AS to_go, height, width, i, j
+    FROM board_cells WHERE width IN ({sides})
+    UNION ALL
+    SELECT board_id, to_go - 1, height, width, i, j
+    FROM {states_sql("history", "board_id, to_go")} WHERE to_go > 0 AND ({ALIVE})),
+swept AS (SELECT * FROM history WHERE to_go = 0)"""
+
+
 def windows_sql(cells: str, radius: int = 1) -> str:
     """Each of `cells` beside the value `w` of each one at an offset (di, dj) within the radius."""
     steps = f"range({-radius}, {radius + 1})"
     return f"""(
-    SELECT c.*, o.v AS w FROM (SELECT * FROM {cells}, {steps} a(di), {steps} b(dj)) c
-    JOIN {cells} o ON o.grid_id = c.grid_id AND o.i = c.i + di AND o.j = c.j + dj)"""
+    WITH probes AS MATERIALIZED (
+        SELECT *, i + di AS ni, j + dj AS nj FROM {cells}, {steps} a(di), {steps} b(dj))
+    SELECT probes.*, other.v AS w FROM probes
+    JOIN {cells} other ON other.grid_id = probes.grid_id AND other.i = ni AND other.j = nj)"""

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.functions.arrays import joined
-from gridloom.functions.coordinates import EXTENT
+from gridloom.functions.coordinates import CELL, EXTENT
 from gridloom.operators import bands, layout
 from gridloom.operators.blocks import unpack
 from gridloom.operators.catalog import valid_readings
 from gridloom.operators.pyramid import pyramid, summary
 from gridloom.operators.rasters import distinct_rows
 from gridloom.plans import inputs
-from gridloom.plans.inputs import BANDS, PIXELS, POSITION, READINGS, SEEN, STORED, band_sql
+from gridloom.plans.inputs import BANDS, PIXELS, READINGS, SEEN, STORED, band_sql
 from gridloom.sources.scratch import new_folder
 from gridloom.sources.tables import read_table
 from gridloom.sources.versioned import VersionedTable
@@ -18,7 +18,7 @@ from gridloom.sources.versioned import VersionedTable
 
 def grid_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct cells that the raw readings occupy in each grid."""
-    return unpack(inputs.seen_blocks(spark, data_dir)).selectExpr(*POSITION)
+    return unpack(inputs.seen_blocks(spark, data_dir)).selectExpr(*CELL)
 
 
 GRID_OCCUPANCY_SQL = f"WITH {SEEN} SELECT grid_id, i, j FROM seen"
@@ -65,7 +65,7 @@ WITH {STORED} SELECT grid_id, i, j, v, {band_sql("i")} AS band FROM stored WHERE
 
 def grid_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cells in rows 3 to 12 and columns 8 to 21, filtered in the Parquet scan."""
-    cells = read_table(spark, data_dir, "stored_cells").selectExpr(*POSITION, "bigint(v) AS v")
+    cells = read_table(spark, data_dir, "stored_cells").selectExpr(*CELL, "bigint(v) AS v")
     return layout.clip(cells, rows=(3, 12), columns=(8, 21))
 
 

@@ -11,7 +11,7 @@ from gridloom.operators.rasters import pixel_windows
 from gridloom.operators.rulebook import labels_by_case, scorecard
 from gridloom.plans import inputs
 from gridloom.plans.inputs import INSIDE, SEEN, VALID_RULES, YIELDED, states_sql
-from gridloom.sources.scratch import new_folder
+from gridloom.sources.scratch import materialize, new_folder
 from gridloom.sources.tables import read_table
 
 LABELED = f"""{SEEN},
@@ -68,7 +68,8 @@ def learn_cell_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Every fifth label is held out of training, to measure the model's error.
     """
     labels = inputs.labels(spark, data_dir).selectExpr("*", "label_id % 5 = 0 AS held_out")
-    blocks, model = inputs.seen_blocks(spark, data_dir, ["layer"]), new_folder(spark, "classifier")
+    blocks = materialize(inputs.seen_blocks(spark, data_dir, ["layer"]), "blocks")
+    model = new_folder(spark, "classifier")
     cell_classifier.train(labels, blocks, model)
     return cell_classifier.score(blocks, model)
 

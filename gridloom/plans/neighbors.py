@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.functions.coordinates import EXTENT
+from gridloom.functions.coordinates import CELL, EXTENT
 from gridloom.operators import neighbors
 from gridloom.operators.focal import neighbor_sum
 from gridloom.plans import inputs
-from gridloom.plans.inputs import ALIVE, OFFSETS, POSITION, SEEN, STORED, states_sql
+from gridloom.plans.inputs import ALIVE, OFFSETS, SEEN, STORED, states_sql
 from gridloom.rules import LIFE
 
 STATES = f"WITH {SEEN}, states AS {states_sql('seen')}"
@@ -71,7 +71,7 @@ GRID_GAP_CELLS_SQL = f"{STATES} SELECT grid_id, i, j, n FROM states WHERE NOT oc
 
 def grid_apply_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that end occupied under the rule "fill at 3, keep at 2 or 3"."""
-    return neighbors.apply_rule(grid_attach_state(spark, data_dir), LIFE).selectExpr(*POSITION)
+    return neighbors.apply_rule(grid_attach_state(spark, data_dir), LIFE).selectExpr(*CELL)
 
 
 GRID_APPLY_RULE_SQL = f"{STATES} SELECT grid_id, i, j FROM states WHERE {ALIVE}"

@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.functions.coordinates import EXTENT
+from gridloom.functions.coordinates import CELL, EXTENT
 from gridloom.operators import regions
 from gridloom.operators.blocks import unpack
+from gridloom.operators.holes import find_holes
 from gridloom.operators.outlines import trace_outlines
+from gridloom.operators.pieces import REGION
 from gridloom.plans import inputs
-from gridloom.plans.inputs import POSITION
 
 
 def region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each occupied cell with the name and size of its patch, to sieve out the small ones."""
     labeled = unpack(regions.label_regions(inputs.seen_blocks(spark, data_dir)))
-    return labeled.selectExpr(*POSITION, *regions.REGION, "region_size")
+    return labeled.selectExpr(*CELL, *REGION, "region_size")
 
 
 def region_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def region_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_fill_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions of all enclosed gaps, including those too large for a 3x3 pass to close."""
-    holes = unpack(regions.find_holes(inputs.seen_blocks(spark, data_dir)))
+    holes = unpack(find_holes(inputs.seen_blocks(spark, data_dir)))
     return holes.selectExpr(
-        *POSITION, "region_i AS hole_i", "region_j AS hole_j", "region_size AS hole_size"
+        *CELL, "region_i AS hole_i", "region_j AS hole_j", "region_size AS hole_size"
     )

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.jobs.service_logs import load_timings, take_in_requests
 from gridloom.learning.regression import fit_runtime_model
-from gridloom.operators.service_logs import compare_engines, documents, timing_records
+from gridloom.operators.service_logs import (
+    answer_requests,
+    compare_engines,
+    documents,
+    timing_records,
+)
+from gridloom.plans.inputs import BOARD_CELLS, swept_sql, tables
+from gridloom.rules import LIFE
 from gridloom.sources.scratch import new_folder
 from gridloom.sources.tables import read_table
 
@@ -42,6 +49,26 @@ GROUP BY ALL
 """
 
 
+def request_sweep_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every accepted request: what the sweep leaves of the stored boards of each size."""
+    logs, boards = tables(spark, data_dir, "gateway_logs", "dense_boards")
+    return answer_requests(documents(logs, "request"), boards, LIFE)
+
+
+REQUEST_SWEEP_RESULTS_SQL = f"""
+WITH RECURSIVE {BOARD_CELLS},
+items AS (
+    SELECT log_uuid, mode, 1 << unnest(generate_series(powmin, powmax)) AS side
+    FROM ({REQUEST_INTAKE_SQL}) WHERE status = 'ok'),
+{swept_sql("SELECT side FROM items")}
+SELECT *, 2 * (side - 3) AS passes,
+       (SELECT count(*) FROM well_formed WHERE side = items.side) AS n_boards,
+       (SELECT count(*) FROM board_cells WHERE width = side) AS n_start,
+       (SELECT count(*) FROM swept WHERE width = side) AS n_end
+FROM items
+"""
+
+
 def reply_timings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the timings that the back ends reported as text into a typed table."""
     return load_timings(read_table(spark, data_dir, "gateway_logs"), new_folder(spark, "timings"))

@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridloom.operators.joins import fits_broadcast
+
 # A version holds either the whole table or changes to the versions before it.
 SNAPSHOT, CHANGES = "_SNAPSHOT", "_CHANGES"
 COMPACTION_INTERVAL = 16
+# Runs of nearby positions take about this much more room in memory than in their files.
+PARQUET_EXPANSION = 16
 
 
 class VersionedTable:
@@ -57,7 +61,8 @@ class VersionedTable:
         changes = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*later)
         newest_first = Window.partitionBy(key).orderBy(F.desc("version"))
         latest = changes.withColumn("age", F.row_number().over(newest_first))
-        untouched = rows.join(changes.select(key), key, "left_anti").select(columns)
+        strategy = "broadcast" if fits_broadcast(changes, PARQUET_EXPANSION) else "merge"
+        untouched = rows.join(changes.select(key).hint(strategy), key, "left_anti").select(columns)
         return untouched.union(latest.where("age = 1 AND deleted IS NOT TRUE").select(columns))
 
     def replace(self, rows: DataFrame) -> None:

@@ -3,17 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridloom.functions.coordinates import GRID
+from gridloom.functions.coordinates import CELL, GRID
 from gridloom.operators.blocks import BLOCK, occupancy
-from gridloom.operators.edits import (
-    CELL,
-    KEYS,
-    check_edits,
-    edit_blocks,
-    latest_edits,
-    states_near_edits,
-)
+from gridloom.operators.edits import check_edits, edit_blocks, latest_edits, states_near_edits
 from gridloom.operators.neighbors import attach_state
+from gridloom.sources.scratch import materialize
 from gridloom.sources.versioned import VersionedTable
 from gridloom.streaming.runner import start_updates
 
@@ -39,11 +33,10 @@ def start_neighbor_state(
         states.replace(attach_state(blocks.read()).selectExpr(*CELL, "occupied", "n"))
 
     def store(winners: DataFrame) -> None:
-        edited = edit_blocks(blocks.read(), winners).persist()
-        try:
-            states.upsert(states_near_edits(edited).selectExpr("*", "n = 0 AND NOT occupied deleted"))
-            blocks.upsert(edited.where("old != new").selectExpr(*KEYS, "new bits", "new = 0 deleted"))
-        finally:
-            edited.unpersist()
+        edited = materialize(edit_blocks(blocks.read(), materialize(winners, "edits")), "edited")
+        near = states_near_edits(edited)
+        states.upsert(near.selectExpr("*", "n = 0 AND NOT occupied AS deleted"))
+        changed = edited.where("edited != 0").drop("edited")
+        blocks.upsert(changed.selectExpr("*", "bits = 0 AS deleted"))
 
     return start_updates(latest_edits(check_edits(changes, grids)), store, output, interval)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridloom.arguments import require_int
 from gridloom.functions import bits
 from gridloom.functions.coordinates import (
+    CELL,
     EXTENT,
     GRID,
     NEIGHBORS,
@@ -24,7 +25,6 @@ from gridloom.functions.coordinates import (
 from gridloom.functions.values import count_of
 from gridloom.operators.blocks import BLOCK, each_position, locate, surround
 from gridloom.operators.catalog import valid_positions
-from gridloom.operators.edits import CELL
 from gridloom.operators.neighbors import HAS_NEIGHBOR, count_neighbors, next_plane
 from gridloom.operators.tiles import TILE, copy_to_tiles
 from gridloom.rules import Rule

@@ -28,7 +28,10 @@ def hourly_volume(spark: SparkSession, output: str) -> DataFrame:
         spark.read.schema(SCHEMAS["gateway_logs"])
         .parquet(f"{output}/documents")
         .groupBy(F.expr(f"{period_start('logged_at', 3600)} AS hour_start"), "host", "event_name")
-        .agg(F.expr("count(*) AS n_docs"), F.expr("nvl(sum(octet_length(payload)), 0) payload_bytes"))
+        .agg(
+            F.expr("count(*) AS n_docs"),
+            F.expr("nvl(sum(octet_length(payload)), 0) AS payload_bytes"),
+        )
     )
 
 

@@ -1,6 +1,7 @@
 """Slow, obvious versions of the operators, on sets of (i, j) and dicts from (i, j) to values."""
 
 from collections import Counter
+from math import inf
 
 SIDES = [(-1, 0), (0, 1), (1, 0), (0, -1)]
 AROUND = [(-1, 0), (-1, 1), (0, 1), (1, 1), (1, 0), (1, -1), (0, -1), (-1, -1)]
@@ -147,7 +148,7 @@ def basins(values):
     paths = {}
     for cell in values:
         path = paths[cell] = [cell]
-        while lower := [n for n in around(path[-1]) if n in values and values[n] < values[path[-1]]]:
+        while lower := [n for n in around(path[-1]) if values.get(n, inf) < values[path[-1]]]:
             path.append(min(lower, key=lambda n: (values[n], n)))
     upstream = Counter(cell for path in paths.values() for cell in path)
     return [(*cell, *path[-1], len(path) - 1, upstream[cell]) for cell, path in paths.items()]

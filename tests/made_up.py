@@ -158,9 +158,11 @@ def _boards(chance):
 
 
 def _zones(chance):
+    def span(size):
+        return sorted(chance.choices(range(-3, size + 4), k=2))
+
     zones = [
-        (grid_id, *sorted(chance.choices(range(-3, height + 4), k=2)), 2, chance.randrange(width + 4))
-        for grid_id, _, _, height, width, _ in GRIDS * 6
+        (grid_id, *span(height), *span(width)) for grid_id, _, _, height, width, _ in GRIDS * 6
     ]
     zones += [(grid_id, -LONG_MAX - 1, LONG_MAX, 1, INT_MAX) for grid_id in (1, 2, 2, 8, 77)]
     zones += [(3, None, 5, 1, 5), (3, 1, 5, 1, None), (3, 5, 1, 5, 1)]

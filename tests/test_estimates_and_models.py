@@ -3,7 +3,6 @@
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from gridloom import Rule
 from gridloom.learning import cell_classifier
@@ -73,7 +72,8 @@ def test_the_classifier_against_a_baseline_on_held_out_labels(spark, data_dir):
 
     labels = f"""WITH {SEEN}
         SELECT label_id % 5 = 0, is_real, 9 * occupied::INT + n, grid_id, i, j
-        FROM cell_labels JOIN {states_sql("seen")} USING (grid_id, i, j) WHERE is_real IS NOT NULL"""
+        FROM cell_labels JOIN {states_sql("seen")} USING (grid_id, i, j)
+        WHERE is_real IS NOT NULL"""
     training, held_out = defaultdict(list), []
     for is_held_out, is_real, case, *position in sql_rows(data_dir, labels):
         if is_held_out:
@@ -95,7 +95,8 @@ def test_held_out_labels_change_the_error_but_not_the_model(spark, sample_dir, t
         WHERE label_id % 5 = 0 AND {INSIDE}"""
     assert [(count,)] == sql_rows(sample_dir, held_out)
     assert error < 0.15 < 0.5 < flipped_error
-    assert rows(cell_classifier.score(blocks, honest)) == rows(cell_classifier.score(blocks, misled))
+    first, second = (rows(cell_classifier.score(blocks, model)) for model in (honest, misled))
+    assert first == second
 
 
 def test_learned_rules_are_written_as_valid_rules(spark, awkward_dir, tmp_path):

@@ -122,10 +122,11 @@ def test_merging_in_any_order_and_twice(spark, awkward_dir, out, written):
 
 
 def test_the_refreshed_map_equals_a_fresh_one(spark, awkward_dir, out, written):
-    sources = tables(spark, awkward_dir, "stored_cells", "cell_changes", "grids")
+    stored, changes, grids = tables(spark, awkward_dir, "stored_cells", "cell_changes", "grids")
     fresh = f"""WITH {STORED}, {MERGED}
         SELECT grid_id, i, j FROM {states_sql("merged")} WHERE {DENOISED}"""
-    delta = edits.refresh_cleaned(*sources, out, DENOISE)
+    edits.refresh_cleaned(stored, changes.where("change_id < 500"), grids, out, DENOISE)
+    delta = edits.refresh_cleaned(stored, changes, grids, out, DENOISE)
     assert_same_table(written("map"), sql(awkward_dir, fresh))
     edits.apply_delta(delta, f"{out}/map")
     assert_same_table(written("map"), sql(awkward_dir, fresh))

@@ -73,7 +73,8 @@ def test_a_table_without_catalog_or_grid_column(spark):
     dirty = [(3, 2), (3, 3), (3, 3), (3, 4), (0, 3), (6, 1), (None, 2)]
     blocks = pack(with_extent(spark.createDataFrame(dirty, "i INT, j INT"), 5, 5), by=())
     for passes in (1, 3):
-        assert rows(unpack(filter_passes(blocks, LIFE, passes)), "i", "j") == [(2, 3), (3, 3), (4, 3)]
+        turned = unpack(filter_passes(blocks, LIFE, passes))
+        assert rows(turned, "i", "j") == [(2, 3), (3, 3), (4, 3)]
 
 
 @pytest.mark.parametrize("rule", [LIFE, DENOISE, Rule((), {0}), Rule({1, 8}, {0, 4, 8})], ids=repr)

@@ -54,7 +54,8 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir, settings):
 
 
 def test_peaks_are_limited_before_they_are_shuffled(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .*10, Partial", plan_of(focal.local_peaks(spark, sample_dir)))
+    plan = plan_of(focal.local_peaks(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit .*10, Partial", plan)
 
 
 @pytest.mark.usefixtures("no_broadcast")

@@ -72,7 +72,8 @@ def test_focal_weights_equal_a_dense_fit(spark, data_dir):
         for cell, v in values.items()
         if all(n in values for n in brute_force.around(cell))
     ]
-    fitted = {(di, dj): rest for di, dj, *rest in rows(learning.learn_focal_weights(spark, data_dir))}
+    kernel = learning.learn_focal_weights(spark, data_dir)
+    fitted = {(di, dj): rest for di, dj, *rest in rows(kernel)}
     assert len(fitted) == (9 if examples else 0)
     if examples:
         table = np.array(examples, float)

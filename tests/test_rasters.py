@@ -11,18 +11,18 @@ from gridloom.operators.drainage import basins
 from tests import brute_force
 from tests.helpers import ordered, random_cells, rows
 
+
+def winding_valley(i, j):
+    """Odd rows fall to the right and to the left in turn. Walls with one gap lie between them."""
+    if i % 2 == 0:
+        return -30 * i - 15 if j == (26 if i % 4 == 2 else 1) else 2**31 - 1
+    return -30 * i - (j if i % 4 == 1 else 27 - j)
+
+
 CHANCE = random.Random(1)
 SURFACES = {
     "rough": (30, 27, {c: CHANCE.randrange(-9, 9) for c in sorted(random_cells(14, 20, 0.85, 1))}),
-    # One valley that winds through every tile.
-    None: (
-        21,
-        26,
-        {
-            (i, j): 2**31 - 1 if i % 2 == 0 and j != (1, 26)[i % 4 // 2] else -30 * i - j * (2 - i % 4)
-            for i, j in random_cells(21, 26, 1, 2)
-        },
-    ),
+    None: (21, 26, {cell: winding_valley(*cell) for cell in random_cells(21, 26, 1, 2)}),
     "dot": (1, 1, {(1, 1): 0}),
 }
 

@@ -7,6 +7,7 @@ import pytest
 from gridloom.operators import regions
 from gridloom.operators.blocks import unpack
 from gridloom.operators.graphs import connected_components
+from gridloom.operators.holes import find_holes
 from gridloom.operators.outlines import trace_outlines
 from tests import brute_force
 from tests.helpers import block_frame, cell_frame, drawn, ordered, random_cells, rows
@@ -68,7 +69,7 @@ def test_labels(spark, tile_side, corners):
 @tile_sides
 def test_holes(spark, tile_side):
     grids = GRIDS | ROOMY_GRIDS
-    holes = regions.find_holes(block_frame(spark, grids), tile_side)
+    holes = find_holes(block_frame(spark, grids), tile_side)
     assert rows(unpack(holes), *LABEL) == per_grid(
         grids, lambda *grid: brute_force.labels(brute_force.holes(*grid))
     )
@@ -77,7 +78,7 @@ def test_holes(spark, tile_side):
 def test_holes_ignore_the_empty_space_of_a_huge_extent(spark):
     side, far = 2**31 - 1, 2**30
     cells = frame(far - 1, far - 1, far + 2, far + 1) | {(far, 5), (9, 9), (side, side)}
-    holes = regions.find_holes(block_frame(spark, {"a": (side, side, cells)}))
+    holes = find_holes(block_frame(spark, {"a": (side, side, cells)}))
     assert rows(unpack(holes), *LABEL) == [("a", i, far, far, far, 2) for i in (far, far + 1)]
 
 
@@ -110,7 +111,7 @@ def test_growing_from_strong_cells(spark):
 
 def test_tracking(spark):
     new = {name: (h, w, random_cells(h, w, 0.35, 9)) for name, (h, w, _) in GRIDS.items()}
-    tracked = regions.track_regions(block_frame(spark, GRIDS), block_frame(spark, new), tile_side=16)
+    tracked = regions.track_regions(block_frame(spark, GRIDS), block_frame(spark, new), 16)
     expected = ordered(
         (name, *row) for name in GRIDS for row in brute_force.track(GRIDS[name][2], new[name][2])
     )

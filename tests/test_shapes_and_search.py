@@ -65,7 +65,8 @@ def test_nearest_at_any_distance(spark, height, width, old, new):
 def test_zones_of_any_size_in_a_huge_grid(spark):
     cells = {(i, j): i - j for i, j in random_cells(40, 40, 0.5, 7)}
     cells |= {(10**k + 3, LARGEST - 7**k): k for k in range(10)}
-    boxes = [(1, LARGEST, 1, LARGEST), (5, 10**6, 17, LARGEST - 50), (3, 35, 18, 33), (50, 60, 1, 9)]
+    boxes = [(1, LARGEST, 1, LARGEST), (5, 10**6, 17, LARGEST - 50)]
+    boxes += [(3, 35, 18, 33), (50, 60, 1, 9)]
     zones = spark.createDataFrame(
         [(zone_id, "a", *box) for zone_id, box in enumerate(boxes)],
         "zone_id LONG, grid_id STRING, min_i LONG, max_i LONG, min_j LONG, max_j LONG",

@@ -68,7 +68,7 @@ JOBS = {
 
 
 def deliver(source_dir, inbox, name, *quarters):
-    """Put quarters of a shuffled feed into the inbox; each file looks a year older than the last."""
+    """Put quarters of a shuffled feed into the inbox, each file a year older than the last."""
     table = pq.read_table(f"{source_dir}/{name}.parquet")
     size, folder = len(table) // 4 + 1, inbox / f"{name}.parquet"
     folder.mkdir(exist_ok=True)
@@ -94,13 +94,14 @@ def test_batches_a_crash_and_restarts(spark, awkward_dir, tmp_path, monkeypatch,
 
     deliver(awkward_dir, tmp_path, feed, 0)
     run()
-    assert rows(VersionedTable(spark, f"{output}/{result}").read())
+    table = VersionedTable(spark, f"{output}/{result}")
+    assert rows(table.read())
     deliver(awkward_dir, tmp_path, feed, 1, 2, 3)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(VersionedTable, "upsert", upsert_and_crash)
         run()
     run()
-    assert_same_table(VersionedTable(spark, f"{output}/{result}").read(), sql(awkward_dir, statement))
+    assert_same_table(table.read(), sql(awkward_dir, statement))
 
 
 def test_the_log_index_holds_each_document_once(spark, awkward_dir, tmp_path):
