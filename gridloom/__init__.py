@@ -1,5 +1,12 @@
 """Neighborhood analytics for gridded data on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from gridloom.rules import DENOISE, LIFE, Rule
 
 __all__ = ["DENOISE", "LIFE", "Rule"]
+
+# Kernels travel with their tasks, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

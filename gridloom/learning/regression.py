@@ -1,6 +1,6 @@
 """Least-squares fits: a kernel that predicts pixels, and the growth of run time with board size."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 from fractions import Fraction
 from math import sqrt
@@ -10,10 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.coordinates import NEIGHBORS
-from gridloom.operators.focal import NEIGHBOR_VALUES
+from gridloom.functions.coordinates import GRID, NEIGHBORS, WINDOW
+from gridloom.operators.rasters import raster_tiles
+from gridloom.operators.stacks import shift
+from gridloom.operators.tiles import TILE_SIDE
+from gridloom.operators.windows import Columns, Windows, map_windows
 
-EXACT_ROWS = 1 << 20
+# The constant 1, the eight neighbors and the pixel to predict.
+TERMS = 10
 KERNEL_SCHEMA = pa.schema(
     [
         ("di", pa.int32()),
@@ -25,28 +29,19 @@ KERNEL_SCHEMA = pa.schema(
 )
 
 
-def product_sums(rows: DataFrame, terms: Sequence[str]) -> list[list[Fraction]]:
-    """The exact sum over all rows of the product of every two 32-bit integer `terms`."""
-    size = len(terms)
-
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2 * size, 2 * size), object)
-        for batch in batches:
-            values = np.stack([column.to_numpy() for column in batch.columns])
-            # Split into 16-bit halves, this many rows have sums that doubles hold exactly.
-            for part in np.array_split(values, len(batch) // EXACT_ROWS + 1, axis=1):
-                halves = np.vstack([part >> 16, part & 0xFFFF]).astype(np.float64)
-                sums += (halves @ halves.T).astype(np.int64).astype(object)
-        for _ in range(2):
-            sums = ((sums[:size] << 16) + sums[size:]).T
-        totals = pa.array(map(Decimal, sums.ravel()), pa.decimal128(38))
-        yield pa.record_batch({"k": np.arange(size * size), "total": totals})
-
-    sums = [[Fraction(0)] * size for _ in range(size)]
-    partial = rows.selectExpr(*terms).mapInArrow(per_partition, "k BIGINT, total DECIMAL(38, 0)")
-    for k, total in partial.groupBy("k").sum("total").collect():
-        sums[k // size][k % size] = Fraction(total)
-    return sums
+def _product_sums(windows: Windows) -> Columns:
+    """Over the pixels with eight neighbors, the exact sum of the product of every two `TERMS`."""
+    values, known = windows.values()
+    examples = windows.own & np.all([shift(known, *offset) for offset in WINDOW], axis=0)
+    around = [shift(values, *offset)[examples] for offset in [*NEIGHBORS, (0, 0)]]
+    terms = np.stack([np.ones_like(around[0]), *around])
+    # Split into 16-bit halves, a stack's terms have sums of products that doubles hold exactly.
+    halves = np.vstack([terms >> 16, terms & 0xFFFF]).astype(np.float64)
+    sums = (halves @ halves.T).astype(np.int64).astype(object)
+    for _ in range(2):
+        sums = ((sums[:TERMS] << 16) + sums[TERMS:]).T
+    totals = pa.array(map(Decimal, sums.ravel()), pa.decimal128(38))
+    return np.zeros(sums.size, np.int64), np.arange(sums.size), totals
 
 
 def _least_squares(sums: list[list[Fraction]]) -> tuple[list[Fraction], Fraction] | None:
@@ -65,20 +60,23 @@ def _least_squares(sums: list[list[Fraction]]) -> tuple[list[Fraction], Fraction
     return weights, residual
 
 
-def fit_focal_weights(windows: DataFrame) -> DataFrame:
-    """The 3x3 kernel that best predicts a pixel from its neighbors, from `pixel_windows`.
+def fit_focal_weights(rows: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
+    """The 3x3 kernel that best predicts the pixels of raster rows from their eight neighbors.
 
-    The weight at (0, 0) is the intercept. There are no rows if the fit is not unique.
+    The weight at (0, 0) is the intercept. There are no rows if the fit is not unique. Spark reduces
+    the rasters to the 100 sums of the normal equations.
     """
-    examples = windows.where(" AND ".join(f"{name} IS NOT NULL" for name in NEIGHBOR_VALUES))
-    sums = product_sums(examples, ["1", *(f"int({name})" for name in [*NEIGHBOR_VALUES, "v"])])
+    tiles, result = raster_tiles(rows, by, TILE_SIDE, halo=1), "k BIGINT, total DECIMAL(38, 0)"
+    parts = map_windows(tiles, (), _product_sums, result, TILE_SIDE, halo=1)
+    totals = dict(parts.groupBy("k").sum("total").collect())
+    sums = [[Fraction(totals.get(TERMS * a + b, 0)) for b in range(TERMS)] for a in range(TERMS)]
     kernel = []
     if fit := _least_squares(sums):
         weights, residual = fit
         quality = {"n_examples": int(sums[0][0]), "rmse": sqrt(residual / sums[0][0])}
         for (di, dj), weight in zip([(0, 0), *NEIGHBORS], weights):
             kernel.append({"di": di, "dj": dj, "weight": float(weight), **quality})
-    return windows.sparkSession.createDataFrame(pa.Table.from_pylist(kernel, KERNEL_SCHEMA))
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(kernel, KERNEL_SCHEMA))
 
 
 def fit_runtime_model(timings: DataFrame, next_side: int) -> DataFrame:

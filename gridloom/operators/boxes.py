@@ -6,20 +6,24 @@ the cells in it. A box at (`box_i`, `box_j`) lies in the box (`parent_i`, `paren
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.sources.scratch import materialize
 
 FAN_BITS = 4
 PARENT = ("parent_i", "parent_j")
-DESCEND = ("box_i AS parent_i", "box_j AS parent_j")
 
 # Maps a column of the boxes to its aggregate function and to its value for a single cell.
 Measures = Mapping[str, tuple[str, str]]
 BOUNDS = {"top": ("min", "i"), "bottom": ("max", "i"), "west": ("min", "j"), "east": ("max", "j")}
 
 
+def merged(measures: Measures) -> list[Column]:
+    """The aggregates that combine the measures of several boxes."""
+    return [F.expr(f"{function}({name}) AS {name}") for name, (function, _) in measures.items()]
+
+
 def box_levels(
     cells: DataFrame, by: Sequence[str], count: int, measures: Measures | None = None
 ) -> list[DataFrame]:
@@ -27,13 +31,12 @@ def box_levels(
     measures = {**BOUNDS, **(measures or {})}
     parents = [f"shiftright(box_{axis}, {FAN_BITS}) AS parent_{axis}" for axis in "ij"]
     values = [f"{value} AS {name}" for name, (_, value) in measures.items()]
-    merged = [F.expr(f"{function}({name}) AS {name}") for name, (function, _) in measures.items()]
     levels = [cells.selectExpr(*by, *values, "i - 1 AS box_i", "j - 1 AS box_j", *parents)]
     while len(levels) < count:
         boxes = (
             levels[-1]
             .groupBy(*by, F.expr("parent_i AS box_i"), F.expr("parent_j AS box_j"))
-            .agg(*merged)
+            .agg(*merged(measures))
             .selectExpr("*", *parents)
         )
         levels.append(materialize(boxes, "boxes") if len(levels) == 1 and count > 2 else boxes)

@@ -41,9 +41,8 @@ def valid_positions(
 
 
 def valid_readings(readings: DataFrame, grids: DataFrame, *columns: str) -> DataFrame:
-    """Each reading at a valid position once: its id, its position and `columns` of either table."""
-    carry = [name for name in columns if name in grids.columns and name not in EXTENT]
-    valid = valid_positions(readings, grids, "reading_id", carry)
+    """Each reading at a valid position once: its id, its position and the given `columns`."""
+    valid = valid_positions(readings, grids, "reading_id")
     return valid.selectExpr("reading_id", *GRID, "i", "j", *columns).distinct()
 
 

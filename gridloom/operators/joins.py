@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import EXTENT
+from gridloom.sources.scratch import materialize
 
 # A salt is a pair of expressions: that of a row, and the last that a row of its key can have.
 Salt = tuple[str, str]
@@ -14,6 +15,8 @@ Salt = tuple[str, str]
 STRIPE_SHIFT = 5
 MAX_STRIPES = 4096
 HASH_SALTS = 16
+# Runs of nearby positions take about this much more room in memory than in their files.
+PARQUET_EXPANSION = 16
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -43,6 +46,14 @@ def fits_broadcast(table: DataFrame, expansion: int = 1) -> bool:
     return size * expansion <= limit
 
 
+def broadcast_or_merge(positions: DataFrame) -> DataFrame:
+    """Hint that a stored table of positions be broadcast if it is small, else that both sides sort.
+
+    By file size alone, Spark would broadcast millions of such rows, or the other side of the join.
+    """
+    return positions.hint("broadcast" if fits_broadcast(positions, PARQUET_EXPANSION) else "merge")
+
+
 def stripe_salt(i: str = "i", j: str = "j") -> Salt:
     """Salts a grid by diagonal stripes, so only a large grid's row is copied often.
 
@@ -90,5 +101,6 @@ def join_popular(
     A key's rows are copied once for each value of `salt` that asks for it. `probes` is read twice.
     """
     salted = probes.selectExpr("*", f"{salt} AS salt")
-    copies = join_on(salted.selectExpr(*by, *on, "salt").distinct(), table, by, on)
-    return join_on(salted, copies, by, [*on, "salt"]).drop("salt")
+    asked = salted.selectExpr(*by, *on, "salt").distinct()
+    copies = materialize(join_on(asked, table, by, on), "copies")
+    return join_on(salted, broadcast_or_merge(copies), by, [*on, "salt"]).drop("salt")

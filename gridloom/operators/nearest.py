@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.operators.blocks import grid_columns, join_per_grid, overlay, unpack
-from gridloom.operators.boxes import DESCEND, FAN_BITS, PARENT, box_levels
+from gridloom.operators.boxes import FAN_BITS, PARENT, box_levels
 from gridloom.operators.joins import join_on, join_popular
 from gridloom.operators.tiles import TILE_SIDE
 from gridloom.operators.windows import Columns, Windows, map_block_windows
@@ -13,6 +13,7 @@ from gridloom.sources.scratch import materialize, materialize_and_check
 
 FAR = 1 << 16
 UNBOUNDED = (1 << 63) - 1
+DESCEND = ("box_i AS parent_i", "box_j AS parent_j")
 
 
 def _squared(rows: str, columns: str) -> str:

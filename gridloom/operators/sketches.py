@@ -1,11 +1,16 @@
-"""Estimates from mergeable sketches, whose size does not depend on the size of a group."""
+"""Estimates from mergeable sketches, whose size does not depend on the size of a group.
+
+Sketches of distinct values ignore repeats, so the readings need not be deduplicated first.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.arguments import require_int
 from gridloom.functions.coordinates import GRID, WINDOW, each_offset, tile_of
+from gridloom.operators.joins import union_all
 from gridloom.operators.tiles import TILE
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%; small counts are all but exact.
@@ -14,17 +19,30 @@ REGISTER_BITS = 14
 QUANTILE_ACCURACY = 1000
 
 
+def _reading_counts(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The exact number `n` of distinct readings for each key.
+
+    Ids are united as bitmaps of 64, so a feed with running ids shrinks before it is shuffled.
+    """
+    return (
+        readings.groupBy(*keys, F.expr("shiftright(reading_id, 6) AS word"))
+        .agg(F.expr("bit_count(bit_or(shiftleft(1L, int(reading_id & 63)))) AS n"))
+        .groupBy(*keys)
+        .agg(F.expr("sum(n) AS n"))
+    )
+
+
 def coverage(readings: DataFrame, per: Sequence[str], by: Sequence[str] = GRID) -> DataFrame:
     """Readings and estimated distinct cells for each value of `per` and each day of observation.
 
     A further row with a null `day` covers all days. It is merged from the days' sketches.
     """
-    cell = f"xxhash64({', '.join(by)}, i, j)"
+    daily = readings.where("observed_at IS NOT NULL").selectExpr("*", "date(observed_at) AS date")
+    sketch = f"hll_sketch_agg(xxhash64({', '.join([*by, 'i', 'j'])}), {REGISTER_BITS}) AS cells"
+    keys = [*per, "date"]
     return (
-        readings.where("observed_at IS NOT NULL")
-        .groupBy(*per, F.expr("date(observed_at) AS observed_on"))
-        .agg(F.expr("count(*) AS n"), F.expr(f"hll_sketch_agg({cell}, {REGISTER_BITS}) AS cells"))
-        .selectExpr("*", "explode(array(observed_on, NULL)) AS day")
+        union_all([_reading_counts(daily, keys), daily.groupBy(*keys).agg(F.expr(sketch))])
+        .selectExpr("*", "explode(array(date, NULL)) AS day")
         .groupBy(*per, "day")
         .agg(
             F.expr("sum(n) AS n_readings"),
@@ -35,18 +53,25 @@ def coverage(readings: DataFrame, per: Sequence[str], by: Sequence[str] = GRID)
 
 def nearby_sensors(readings: DataFrame, tile_side: int, by: Sequence[str] = GRID) -> DataFrame:
     """Each tile's readings, and the estimated distinct sensors in it and the eight around it."""
-    tiles = (F.expr(f"{tile_of(axis, tile_side)} AS tile_{axis}") for axis in "ij")
-    return (
-        readings.groupBy(*by, *tiles)
-        .agg(F.expr("count(*) AS n"), F.expr(f"hll_sketch_agg(sensor_id, {REGISTER_BITS}) sensors"))
+    require_int("tile_side", tile_side, 1)
+    tiled = readings.selectExpr("*", *(f"{tile_of(at, tile_side)} AS tile_{at}" for at in "ij"))
+    keys = [*by, *TILE]
+    nearby = (
+        tiled.select(*keys, "sensor_id")
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.expr(f"hll_sketch_agg(sensor_id, {REGISTER_BITS}) AS sensors"))
         .selectExpr("*", each_offset(WINDOW))
-        .groupBy(*by, F.expr("tile_i + di AS tile_i"), F.expr("tile_j + dj AS tile_j"))
+        .selectExpr(*by, "tile_i + di AS tile_i", "tile_j + dj AS tile_j", "sensors")
+    )
+    return (
+        union_all([_reading_counts(tiled, keys), nearby])
+        .groupBy(*keys)
         .agg(
-            F.expr("sum(n) FILTER (WHERE di = 0 AND dj = 0) AS n_readings"),
+            F.expr("sum(n) AS n_readings"),
             F.expr("hll_sketch_estimate(hll_union_agg(sensors)) AS approx_sensors"),
         )
         .where("n_readings IS NOT NULL")
-        .selectExpr(*by, *TILE, "n_readings", "approx_sensors")
     )
 
 

@@ -11,7 +11,7 @@ from gridloom.functions.times import microseconds_of
 from gridloom.operators.joins import join_on
 from gridloom.operators.tiles import copy_to_tiles
 
-TILE_SIDE = 8
+BUCKET_SIDE = 8
 TOLERANCES_PER_PERIOD = 12
 
 
@@ -39,11 +39,11 @@ def space_time_support(
         F.expr(f"min(t) - {tolerance} AS since"), F.expr(f"max(t) + {tolerance} AS until")
     )
     nearby = (
-        copy_to_tiles(spells, TILE_SIDE, reach=1)
+        copy_to_tiles(spells, BUCKET_SIDE, reach=1)
         .selectExpr("*", f"explode(sequence(since div {period}, until div {period})) AS period")
         .selectExpr(*by, bucket("tile_i", "tile_j", "period"), "i ni", "j nj", "since", "until")
     )
-    own_bucket = bucket(tile_of("i", TILE_SIDE), tile_of("j", TILE_SIDE), f"t div {period}")
+    own_bucket = bucket(tile_of("i", BUCKET_SIDE), tile_of("j", BUCKET_SIDE), f"t div {period}")
     probes = timed.selectExpr("reading_id", *by, own_bucket, "i", "j", "t")
     # Every reading meets its own spell, which keeps it in the result and is not counted.
     directions = "bit_or(shiftleft(1, int(3 * (ni - i) + nj - j + 4)))"

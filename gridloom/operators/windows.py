@@ -5,14 +5,12 @@ tiles per Arrow batch and stacks those of like size, so a kernel pays its Python
 stack, however small the grids are. The memory of a task depends on the tile side, not on the data.
 """
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,9 +21,6 @@ from gridloom.operators.blocks import BLOCK, FIRST_I, FIRST_J, grid_columns
 from gridloom.operators.stacks import integers, to_mask
 from gridloom.operators.tiles import TILE, copy_along, copy_to_tiles, per_tile
 
-# Kernels travel with their tasks, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules["gridloom"])
-
 STACK_POSITIONS = 1 << 19
 
 

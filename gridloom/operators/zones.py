@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import EXTENT, GRID
-from gridloom.operators.boxes import DESCEND, FAN_BITS, PARENT, box_levels
+from gridloom.operators.boxes import FAN_BITS, PARENT, box_levels, merged
 from gridloom.operators.joins import hash_salt, join_lookup, union_all
 from gridloom.sources.scratch import materialize
 
@@ -17,15 +17,26 @@ MEASURES = {
 }
 TOUCHED = "top <= max_i AND bottom >= min_i AND west <= max_j AND east >= min_j"
 COVERED = "top >= min_i AND bottom <= max_i AND west >= min_j AND east <= max_j"
-# A zone enters the search at the lowest level at which it is at most this many boxes long.
-ENTRY_BOXES = 64
+# A zone enters the search at the lowest level at which it overlaps at most this many parent boxes.
+ENTRY_PARENTS = 256
+MAX_LEVELS = 8
+
+
+def _parent_span(axis: str, level: int) -> tuple[str, str]:
+    """The first and the last parent box, along one axis, that a zone overlaps at a level."""
+    shift = FAN_BITS * (level + 1)
+    return f"shiftright(min_{axis} - 1, {shift})", f"shiftright(max_{axis} - 1, {shift})"
+
+
+def _parent_count(level: int) -> str:
+    spans = (_parent_span(axis, level) for axis in "ij")
+    return " * ".join(f"({last} - {first} + 1)" for first, last in spans)
 
 
 def _clipped(zones: DataFrame, grids: DataFrame) -> DataFrame:
     """The zones that cover something, cut off at the extent, with `area` and entry `level`."""
     extents = grids.selectExpr(*GRID, *EXTENT)
-    length = "greatest(max_i - min_i, max_j - min_j)"
-    too_long = (f"int({length} >= {ENTRY_BOXES << FAN_BITS * level})" for level in range(8))
+    too_low = (f"int({_parent_count(level)} > {ENTRY_PARENTS})" for level in range(MAX_LEVELS))
     return (
         join_lookup(zones, extents, (), GRID, hash_salt("zone_id"))
         .where("min_i <= max_i AND min_j <= max_j")
@@ -41,37 +52,45 @@ def _clipped(zones: DataFrame, grids: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             "(max_i - min_i + 1) * (max_j - min_j + 1) AS area",
-            f"{' + '.join(too_long)} AS level",
+            f"{' + '.join(too_low)} AS level",
         )
     )
 
 
 def _entering(zones: DataFrame, level: int) -> DataFrame:
     """The zones that enter at a level, once for each parent box that they overlap."""
-    probes, shift = zones.where(f"level = {level}").selectExpr(*ZONE), FAN_BITS * (level + 1)
+    probes = zones.where(f"level = {level}").selectExpr(*ZONE)
     for axis in "ij":
-        span = f"shiftright(min_{axis} - 1, {shift}), shiftright(max_{axis} - 1, {shift})"
-        probes = probes.selectExpr("*", f"explode(sequence({span})) AS parent_{axis}")
+        first, last = _parent_span(axis, level)
+        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS parent_{axis}")
     return probes
 
 
+def _merge_covered(touched: DataFrame) -> DataFrame:
+    """Per zone, one row for all boxes that it covers, and one that names each cut box as parent."""
+    to_open = (f"if({COVERED}, NULL, box_{axis}) AS parent_{axis}" for axis in "ij")
+    return touched.groupBy(*ZONE, *map(F.expr, to_open)).agg(*merged(MEASURES))
+
+
 def zonal_statistics(zones: DataFrame, cells: DataFrame, grids: DataFrame) -> DataFrame:
     """Each zone's `area` within its grid, and the count, sum and extremes of its cells.
 
     A box that a zone covers counts as a whole, and only those that its edge cuts are opened. So
     a zone costs in proportion to its perimeter, and never meets the other cells of its grid.
     """
-    clipped = _clipped(zones, grids)
+    clipped = materialize(_clipped(zones, grids), "zones")
     top_level = clipped.selectExpr("nvl(max(level), 0)").first()[0]
     parts = [zones.selectExpr("zone_id"), clipped.selectExpr("zone_id", "area")]
     levels, cut = box_levels(cells, GRID, top_level + 1, MEASURES), []
     for level in range(top_level, -1, -1):
-        probes = union_all([_entering(clipped, level), *cut])
-        touched = probes.join(levels[level], [*GRID, *PARENT]).where(TOUCHED)
+        # Spark would size the probes by the zones that they are made from, and broadcast them.
+        probes = union_all([_entering(clipped, level), *cut]).hint("merge")
+        found = probes.join(levels[level], [*GRID, *PARENT]).where(TOUCHED)
         if level > 0:
-            touched = materialize(touched, "touched")
-            cut = [touched.where(f"NOT ({COVERED})").selectExpr(*ZONE, *DESCEND)]
-        parts.append(touched.where(COVERED).selectExpr("zone_id", *MEASURES))
+            found = materialize(_merge_covered(found), "boxes-in-zones")
+            cut = [found.where("parent_i IS NOT NULL").drop(*MEASURES)]
+            found = found.where("parent_i IS NULL")
+        parts.append(found.selectExpr("zone_id", *MEASURES))
     sums = (f"nvl(sum({name}), 0) AS {name}" for name in ("area", "n_cells", "total_v"))
     totals = [*sums, "min(min_v) AS min_v", "max(max_v) AS max_v"]
     return union_all(parts).groupBy("zone_id").agg(*map(F.expr, totals))

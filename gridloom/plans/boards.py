@@ -6,7 +6,7 @@ from gridloom.functions.arrays import joined
 from gridloom.functions.coordinates import EXTENT
 from gridloom.jobs.boards import advance, sweep_sizes
 from gridloom.operators.boards import board_cells
-from gridloom.plans.inputs import ALIVE, BOARD_CELLS, states_sql, swept_sql
+from gridloom.plans.sql_parts import ALIVE, BOARD_CELLS, states_sql, swept_sql
 from gridloom.sources.scratch import new_folder
 from gridloom.sources.tables import read_table
 

@@ -10,9 +10,9 @@ from gridloom.operators.blocks import pack, unpack
 from gridloom.operators.neighbors import filter_once
 from gridloom.operators.passes import filter_passes, filter_until_stable
 from gridloom.plans import inputs
-from gridloom.plans.inputs import (
+from gridloom.plans.inputs import BANDS
+from gridloom.plans.sql_parts import (
     ALIVE,
-    BANDS,
     DENOISED,
     INSIDE,
     SEEN,
@@ -168,3 +168,6 @@ SELECT grid_id, pass_no, count(*) FILTER (is_there) AS n_cells,
 FROM (SELECT DISTINCT grid_id, k::INT AS pass_no FROM seen, range(11) a(k))
 LEFT JOIN compared USING (grid_id, pass_no) GROUP BY ALL
 """
+CELLS_AFTER_TEN_PASSES_SQL = f"""
+WITH {SEEN}, {passes_sql("seen", 10, DENOISED)} SELECT grid_id, i, j FROM pass_10
+"""

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.functions.coordinates import EXTENT
 from gridloom.operators.comparison import detect_changes, estimate_shift
 from gridloom.operators.nearest import snap_nearest
-from gridloom.plans.inputs import SEEN, STORED, seen_blocks, states_sql, stored_blocks
+from gridloom.plans.inputs import seen_blocks, stored_blocks
+from gridloom.plans.sql_parts import SEEN, STORED, states_sql
 
 BOTH = f"""WITH {SEEN}, {STORED},
 comparable AS (SELECT grid_id FROM seen INTERSECT SELECT grid_id FROM stored),

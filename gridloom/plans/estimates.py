@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import rulebook, sketches
 from gridloom.operators.bands import balanced_bands
-from gridloom.operators.catalog import valid_readings
 from gridloom.operators.focal import with_neighbor_totals
 from gridloom.plans import inputs
-from gridloom.plans.inputs import BANDS, STORED, VALID_RULES, YIELDED, states_sql
+from gridloom.plans.inputs import BANDS
+from gridloom.plans.sql_parts import (
+    OFFSETS,
+    READINGS,
+    STORED,
+    VALID_RULES,
+    YIELDED,
+    states_sql,
+    windows_sql,
+)
 from gridloom.sources.tables import read_table
 
 LEGEND_PERCENTILES = (5, 25, 50, 75, 95, 99)
@@ -15,14 +23,28 @@ LEGEND_PERCENTILES = (5, 25, 50, 75, 95, 99)
 
 def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct cells of each layer were read on each day, and on all together."""
-    readings, grids = inputs.tables(spark, data_dir, "cell_readings", "grids")
-    return sketches.coverage(valid_readings(readings, grids, "observed_at", "layer"), per=["layer"])
+    return sketches.coverage(inputs.readings(spark, data_dir, ["layer"]), per=["layer"])
+
+
+EXACT_COVERAGE_SQL = f"""
+WITH {READINGS}
+SELECT layer, observed_at::DATE AS day, count(*) AS n_readings,
+       count(DISTINCT (grid_id, i, j)) AS n_cells
+FROM readings WHERE observed_at IS NOT NULL GROUP BY GROUPING SETS ((layer, day), layer)
+"""
 
 
 def approx_nearby_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many sensors cover the area around each 16x16 tile, to find thin coverage."""
-    readings, grids = inputs.tables(spark, data_dir, "cell_readings", "grids")
-    return sketches.nearby_sensors(valid_readings(readings, grids, "sensor_id"), tile_side=16)
+    return sketches.nearby_sensors(inputs.readings(spark, data_dir), tile_side=16)
+
+
+EXACT_NEARBY_SENSORS_SQL = f"""
+WITH {READINGS}
+SELECT grid_id, (i - 1) // 16 + di AS tile_i, (j - 1) // 16 + dj AS tile_j,
+       count(*) FILTER (di = 0 AND dj = 0) AS n_readings, count(DISTINCT sensor_id) AS n_sensors
+FROM readings, {OFFSETS} GROUP BY ALL HAVING n_readings > 0
+"""
 
 
 def approx_focal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +55,15 @@ def approx_focal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.toDF("layer", "pct", "n_cells", "approx_sum")
 
 
+FOCAL_SUMS_BY_LAYER_SQL = f"""
+WITH {STORED},
+sums AS (
+    SELECT grid_id, (sum(w) - v)::BIGINT AS total
+    FROM {windows_sql("stored")} GROUP BY grid_id, i, j, v)
+SELECT layer, list(total) AS totals FROM sums JOIN grids USING (grid_id) GROUP BY ALL
+"""
+
+
 def approx_balanced_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four row bands per stored grid that hold about equally many cells."""
     return balanced_bands(inputs.stored_cells(spark, data_dir), BANDS)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.jobs.edits import merge_changes, refresh_cleaned
 from gridloom.jobs.readings import clean_and_publish, ingest
-from gridloom.operators.catalog import valid_positions
 from gridloom.operators.support import space_time_support
-from gridloom.plans.inputs import (
-    BANDS,
+from gridloom.plans.inputs import BANDS, readings, tables
+from gridloom.plans.sql_parts import (
     DENOISED,
     INSIDE,
     MERGED,
@@ -16,7 +15,6 @@ from gridloom.plans.inputs import (
     STORED,
     band_sql,
     states_sql,
-    tables,
 )
 from gridloom.rules import DENOISE
 from gridloom.sources.scratch import new_folder
@@ -39,8 +37,8 @@ FROM cell_readings LEFT JOIN grids USING (grid_id) GROUP BY 1, 2
 
 def grid_clean_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw readings to a cleaned map of summed signal, published in four row bands."""
-    readings, grids = tables(spark, data_dir, "cell_readings", "grids")
-    return clean_and_publish(readings, grids, new_folder(spark, "published"), DENOISE, BANDS)
+    sources = tables(spark, data_dir, "cell_readings", "grids")
+    return clean_and_publish(*sources, new_folder(spark, "published"), DENOISE, BANDS)
 
 
 GRID_CLEAN_PUBLISH_SQL = f"""
@@ -56,6 +54,9 @@ SELECT grid_id, i, j, coalesce(own_v::BIGINT, floor(total / n)::BIGINT) AS v,
        if(occupied, 'kept', 'filled') AS origin, {band_sql("i")} AS band
 FROM states WHERE {DENOISED}
 """
+REJECTED_READINGS_SQL = f"""
+WITH {READINGS} SELECT DISTINCT * FROM cell_readings ANTI JOIN readings USING (reading_id)
+"""
 
 
 def cells_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +81,15 @@ new_map AS (SELECT * FROM {states_sql("merged")} WHERE {DENOISED})
 SELECT grid_id, i, j, if(old_map.n IS NULL, 'added', 'removed') AS delta
 FROM old_map FULL JOIN new_map USING (grid_id, i, j) WHERE old_map.n IS NULL OR new_map.n IS NULL
 """
+REFRESHED_MAP_SQL = f"""
+WITH {STORED}, {MERGED} SELECT grid_id, i, j FROM {states_sql("merged")} WHERE {DENOISED}
+"""
 
 
 def readings_space_time_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many neighboring cells confirm each reading within five minutes; a stray has none."""
-    readings = valid_positions(*tables(spark, data_dir, "cell_readings", "grids"), "reading_id")
-    return space_time_support(readings, 300).selectExpr("*", "n_support = 0 AS is_stray")
+    support = space_time_support(readings(spark, data_dir), tolerance_seconds=300)
+    return support.selectExpr("*", "n_support = 0 AS is_stray")
 
 
 READINGS_SPACE_TIME_SUPPORT_SQL = f"""

@@ -7,7 +7,7 @@ from gridloom.operators import focal, zones
 from gridloom.operators.autocorrelation import autocorrelation, hotspots
 from gridloom.operators.catalog import valid_readings
 from gridloom.plans import inputs
-from gridloom.plans.inputs import INSIDE, READINGS, STORED, windows_sql
+from gridloom.plans.sql_parts import INSIDE, READINGS, STORED, windows_sql
 
 WINDOWS = f"WITH {STORED}, windows AS {windows_sql('stored')}"
 BINOMIAL_WEIGHTS = [1, 4, 6, 4, 1]

@@ -11,10 +11,12 @@ from gridloom import plans
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+SUPPORT_MODULES = {"index", "inputs", "sql_parts"}
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of `(spark, data_dir)` in the topic modules of this package."""
-    topics = {module.name for module in pkgutil.iter_modules(plans.__path__)} - {"index", "inputs"}
+    topics = {module.name for module in pkgutil.iter_modules(plans.__path__)} - SUPPORT_MODULES
     modules = [importlib.import_module(f"{plans.__name__}.{topic}") for topic in sorted(topics)]
     return {
         name: function

@@ -1,4 +1,4 @@
-"""The validated inputs that the queries share, as DataFrames and as SQL fragments."""
+"""The validated inputs that the queries share."""
 
 from collections.abc import Sequence
 
@@ -17,6 +17,11 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def readings(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The readings at valid positions, redeliveries included."""
+    return valid_positions(*tables(spark, data_dir, "cell_readings", "grids"), "reading_id", carry)
+
+
 def seen_blocks(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
     """The block table of the valid positions at which any sensor saw something."""
     return occupancy(*tables(spark, data_dir, "cell_readings", "grids"), carry)
@@ -41,89 +46,3 @@ def raster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspectors' verdicts at valid positions, with their grid's `layer`."""
     return valid_positions(*tables(spark, data_dir, "cell_labels", "grids"), "label_id", ["layer"])
-
-
-INSIDE = "i BETWEEN 1 AND height AND j BETWEEN 1 AND width"
-OFFSETS = "range(-1, 2) a(di), range(-1, 2) b(dj)"
-READINGS = f"""readings AS (
-    SELECT DISTINCT r.*, height, width, layer
-    FROM cell_readings r JOIN grids USING (grid_id) WHERE {INSIDE})"""
-SEEN = f"""seen AS (
-    SELECT DISTINCT grid_id, height, width, i, j
-    FROM cell_readings JOIN grids USING (grid_id) WHERE {INSIDE})"""
-STORED = f"""stored AS (
-    SELECT grid_id, height, width, i, j, v::BIGINT AS v
-    FROM stored_cells JOIN grids USING (grid_id) WHERE {INSIDE})"""
-PIXELS = f"""pixels AS (
-    SELECT DISTINCT grid_id, height, width, i, j, v::BIGINT AS v
-    FROM (SELECT grid_id, i, unnest(vals) AS v, generate_subscripts(vals, 1) AS j FROM raster_rows)
-    JOIN grids USING (grid_id) WHERE {INSIDE} AND v IS NOT NULL)"""
-BOARD_CELLS = """well_formed AS (
-    SELECT * FROM dense_boards WHERE side >= 1 AND len(cells) = (side + 2::BIGINT) ** 2),
-board_cells AS (
-    SELECT board_id, side AS height, side AS width, k // (side + 2) AS i, k % (side + 2) AS j, k
-    FROM (SELECT board_id, side, unnest(cells) AS x, generate_subscripts(cells, 1) - 1 AS k
-          FROM well_formed)
-    WHERE x = 1 AND i BETWEEN 1 AND side AND j BETWEEN 1 AND side)"""
-MERGED = f"""winners AS (
-    SELECT * FROM cell_changes JOIN grids USING (grid_id) WHERE {INSIDE} AND op IN ('set', 'clear')
-    QUALIFY row_number() OVER (
-        PARTITION BY grid_id, i, j ORDER BY changed_at DESC, change_id DESC) = 1),
-merged AS (
-    SELECT grid_id, height, width, i, j, coalesce(v, 0)::BIGINT AS v, change_id
-    FROM winners WHERE op = 'set'
-    UNION ALL SELECT *, NULL FROM stored ANTI JOIN winners USING (grid_id, i, j))"""
-VALID_RULES = """valid_rules AS (
-    SELECT * FROM grid_rules
-    WHERE len(fill_counts) = len([n FOR n IN fill_counts IF n BETWEEN 1 AND 8])
-      AND len(keep_counts) = len([n FOR n IN keep_counts IF n BETWEEN 0 AND 8]))"""
-
-DENOISED = "n >= 5 OR occupied AND n >= 2"
-ALIVE = "n = 3 OR occupied AND n = 2"
-YIELDED = "list_contains(if(occupied, keep_counts, fill_counts), n)"
-
-
-def band_sql(row: str) -> str:
-    """The band of a row."""
-    return f"if(height < 4, 3, least(({row} - 1) // greatest(height // 4, 1), 3))::INT"
-
-
-def states_sql(cells: str, keys: str = "grid_id") -> str:
-    """`occupied` and `n` of every position that is or adjoins one of `cells`."""
-    return f"""(
-    SELECT {keys}, height, width, i, j, count(*) FILTER (NOT own) AS n, bool_or(own) AS occupied
-    FROM (SELECT {keys}, height, width, i + di AS i, j + dj AS j, di = 0 AND dj = 0 AS own
-          FROM {cells}, {OFFSETS})
-    WHERE {INSIDE} GROUP BY ALL)"""
-
-
-def passes_sql(cells: str, passes: int, condition: str, keys: str = "grid_id") -> str:
-    """The tables `pass_0` to `pass_<passes>`: `cells` after that many passes."""
-    columns = f"{keys}, height, width, i, j"
-    later = (
-        f"""pass_{k + 1} AS MATERIALIZED (
-        SELECT {columns} FROM {states_sql(f"pass_{k}", keys)} WHERE {condition})"""
-        for k in range(passes)
-    )
-    return ",\n".join([f"pass_0 AS (SELECT {columns} FROM {cells})", *later])
-
-
-def swept_sql(sides: str) -> str:
-    """The recursive table `swept`: the `board_cells` of the given sides after all their passes."""
-    return f"""history AS (
-    SELECT board_id, 2 * (width - 3) AS to_go, height, width, i, j
-    FROM board_cells WHERE width IN ({sides})
-    UNION ALL
-    SELECT board_id, to_go - 1, height, width, i, j
-    FROM {states_sql("history", "board_id, to_go")} WHERE to_go > 0 AND ({ALIVE})),
-swept AS (SELECT * FROM history WHERE to_go = 0)"""
-
-
-def windows_sql(cells: str, radius: int = 1) -> str:
-    """Each of `cells` beside the value `w` of each one at an offset (di, dj) within the radius."""
-    steps = f"range({-radius}, {radius + 1})"
-    return f"""(
-    WITH probes AS MATERIALIZED (
-        SELECT *, i + di AS ni, j + dj AS nj FROM {cells}, {steps} a(di), {steps} b(dj))
-    SELECT probes.*, other.v AS w FROM probes
-    JOIN {cells} other ON other.grid_id = probes.grid_id AND other.i = ni AND other.j = nj)"""

@@ -10,7 +10,8 @@ from gridloom.operators.catalog import valid_readings
 from gridloom.operators.pyramid import pyramid, summary
 from gridloom.operators.rasters import distinct_rows
 from gridloom.plans import inputs
-from gridloom.plans.inputs import BANDS, PIXELS, READINGS, SEEN, STORED, band_sql
+from gridloom.plans.inputs import BANDS
+from gridloom.plans.sql_parts import PIXELS, READINGS, SEEN, STORED, band_sql
 from gridloom.sources.scratch import new_folder
 from gridloom.sources.tables import read_table
 from gridloom.sources.versioned import VersionedTable

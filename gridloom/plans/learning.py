@@ -7,10 +7,9 @@ from gridloom.learning import cell_classifier
 from gridloom.learning.cleaning_rule import learn_rules
 from gridloom.learning.regression import fit_focal_weights
 from gridloom.learning.textures import classify_textures
-from gridloom.operators.rasters import pixel_windows
 from gridloom.operators.rulebook import labels_by_case, scorecard
 from gridloom.plans import inputs
-from gridloom.plans.inputs import INSIDE, SEEN, VALID_RULES, YIELDED, states_sql
+from gridloom.plans.sql_parts import INSIDE, SEEN, VALID_RULES, YIELDED, states_sql
 from gridloom.sources.scratch import materialize, new_folder
 from gridloom.sources.tables import read_table
 
@@ -74,12 +73,28 @@ def learn_cell_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_classifier.score(blocks, model)
 
 
+CANDIDATE_POSITIONS_SQL = f"WITH {SEEN} SELECT grid_id, i, j, occupied FROM {states_sql('seen')}"
+CANDIDATE_LABELS_SQL = f"""
+WITH {SEEN}
+SELECT label_id % 5 = 0 AS held_out, is_real, 9 * occupied::INT + n AS case_no, grid_id, i, j
+FROM cell_labels JOIN {states_sql("seen")} USING (grid_id, i, j) WHERE is_real IS NOT NULL
+"""
+
+
 def learn_tile_textures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupied 8x8 tiles in four texture classes, from speckled (0) to solid (3)."""
     tiles = classify_textures(inputs.seen_blocks(spark, data_dir), 4, new_folder(spark, "textures"))
     return tiles.drop(*EXTENT).withColumnsRenamed({"block_i": "tile_i", "block_j": "tile_j"})
 
 
+TILE_FEATURES_SQL = f"""
+WITH {SEEN}
+SELECT grid_id, (i - 1) // 8 AS tile_i, (j - 1) // 8 AS tile_j, count(*) / 64 AS density,
+       avg(n) / 8 AS cohesion, avg((n = 0)::INT) AS speck_share
+FROM {states_sql("seen")} WHERE occupied GROUP BY ALL
+"""
+
+
 def learn_focal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3x3 kernel that best predicts a pixel from its neighbors, over all rasters."""
-    return fit_focal_weights(pixel_windows(inputs.raster_rows(spark, data_dir)))
+    return fit_focal_weights(inputs.raster_rows(spark, data_dir))

@@ -6,7 +6,7 @@ from gridloom.functions.coordinates import CELL, EXTENT
 from gridloom.operators import neighbors
 from gridloom.operators.focal import neighbor_sum
 from gridloom.plans import inputs
-from gridloom.plans.inputs import ALIVE, OFFSETS, SEEN, STORED, states_sql
+from gridloom.plans.sql_parts import ALIVE, OFFSETS, SEEN, STORED, states_sql
 from gridloom.rules import LIFE
 
 STATES = f"WITH {SEEN}, states AS {states_sql('seen')}"

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import rasters
 from gridloom.operators.drainage import basins
-from gridloom.plans.inputs import INSIDE, OFFSETS, PIXELS, raster_rows, windows_sql
+from gridloom.plans.inputs import raster_rows
+from gridloom.plans.sql_parts import INSIDE, OFFSETS, PIXELS, windows_sql
 
 
 def focal_wide_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from gridloom.operators.service_logs import (
     documents,
     timing_records,
 )
-from gridloom.plans.inputs import BOARD_CELLS, swept_sql, tables
+from gridloom.plans.inputs import tables
+from gridloom.plans.sql_parts import BOARD_CELLS, swept_sql
 from gridloom.rules import LIFE
 from gridloom.sources.scratch import new_folder
 from gridloom.sources.tables import read_table

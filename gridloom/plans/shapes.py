@@ -6,7 +6,7 @@ from gridloom.functions.coordinates import EXTENT
 from gridloom.operators import morphology, patterns
 from gridloom.operators.blocks import unpack
 from gridloom.plans import inputs
-from gridloom.plans.inputs import INSIDE, OFFSETS, SEEN, STORED, states_sql
+from gridloom.plans.sql_parts import INSIDE, OFFSETS, SEEN, STORED, states_sql
 
 # The (row, column) places of the glider, the smallest shape that travels under `LIFE`.
 GLIDER = [(1, 2), (2, 3), (3, 1), (3, 2), (3, 3)]

@@ -2,16 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.plans.inputs import (
-    DENOISED,
-    INSIDE,
-    MERGED,
-    OFFSETS,
-    READINGS,
-    STORED,
-    states_sql,
-    tables,
-)
+from gridloom.plans.inputs import tables
+from gridloom.plans.sql_parts import DENOISED, INSIDE, MERGED, OFFSETS, READINGS, STORED, states_sql
 from gridloom.rules import DENOISE
 from gridloom.sources.scratch import new_folder
 from gridloom.sources.tables import read_table, stream_table

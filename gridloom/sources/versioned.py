@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridloom.operators.joins import fits_broadcast
+from gridloom.operators.joins import broadcast_or_merge
 
 # A version holds either the whole table or changes to the versions before it.
 SNAPSHOT, CHANGES = "_SNAPSHOT", "_CHANGES"
 COMPACTION_INTERVAL = 16
-# Runs of nearby positions take about this much more room in memory than in their files.
-PARQUET_EXPANSION = 16
 
 
 class VersionedTable:
@@ -61,8 +59,8 @@ class VersionedTable:
         changes = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*later)
         newest_first = Window.partitionBy(key).orderBy(F.desc("version"))
         latest = changes.withColumn("age", F.row_number().over(newest_first))
-        strategy = "broadcast" if fits_broadcast(changes, PARQUET_EXPANSION) else "merge"
-        untouched = rows.join(changes.select(key).hint(strategy), key, "left_anti").select(columns)
+        changed_keys = broadcast_or_merge(changes.select(key))
+        untouched = rows.join(changed_keys, key, "left_anti").select(columns)
         return untouched.union(latest.where("age = 1 AND deleted IS NOT TRUE").select(columns))
 
     def replace(self, rows: DataFrame) -> None:
@@ -85,9 +83,13 @@ class VersionedTable:
             self.replace(self.read())
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet."""
+        """Add the rows whose key is not stored yet. Partitions out of their range are not read."""
         if self.exists():
-            rows = rows.join(self.read().select(self.key), self.key, "left_anti")
+            stored = self.read().select(self.key)
+            for column in set(self.partition_by) & set(self.key):
+                first, last = rows.select(F.min(column), F.max(column)).first()
+                stored = stored.where(F.col(column).between(first, last))
+            rows = rows.join(broadcast_or_merge(stored), self.key, "left_anti")
         self.upsert(rows)
 
     def _changes_outweigh_snapshot(self) -> bool:

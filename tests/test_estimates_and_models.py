@@ -10,7 +10,6 @@ from gridloom.learning.cleaning_rule import learn_rules
 from gridloom.learning.textures import FEATURES, classify_textures
 from gridloom.operators.ranks import value_ranks
 from gridloom.plans import estimates, inputs, learning
-from gridloom.plans.inputs import INSIDE, OFFSETS, READINGS, SEEN, STORED, states_sql, windows_sql
 from gridloom.sources.versioned import VersionedTable
 from tests.helpers import assert_same_table, block_frame, ordered, rows, sql, sql_rows
 
@@ -24,27 +23,18 @@ def assert_close_counts(frame, exact, share):
 
 
 def test_coverage(spark, data_dir):
-    exact = f"""WITH {READINGS}
-        SELECT layer, observed_at::DATE AS day, count(*), count(DISTINCT (grid_id, i, j))
-        FROM readings WHERE observed_at IS NOT NULL GROUP BY GROUPING SETS ((layer, day), layer)"""
-    assert_close_counts(estimates.approx_coverage(spark, data_dir), sql_rows(data_dir, exact), 0.05)
+    exact = sql_rows(data_dir, estimates.EXACT_COVERAGE_SQL)
+    assert_close_counts(estimates.approx_coverage(spark, data_dir), exact, 0.05)
 
 
 def test_nearby_sensors(spark, data_dir):
-    exact = f"""WITH {READINGS}
-        SELECT grid_id, (i - 1) // 16 + di, (j - 1) // 16 + dj,
-               count(*) FILTER (di = 0 AND dj = 0) AS own, count(DISTINCT sensor_id)
-        FROM readings, {OFFSETS} GROUP BY ALL HAVING own > 0"""
-    estimated = estimates.approx_nearby_sensors(spark, data_dir)
-    assert_close_counts(estimated, sql_rows(data_dir, exact), 0.1)
+    exact = sql_rows(data_dir, estimates.EXACT_NEARBY_SENSORS_SQL)
+    assert_close_counts(estimates.approx_nearby_sensors(spark, data_dir), exact, 0.1)
 
 
 def test_focal_quantiles(spark, data_dir):
-    exact = f"""WITH {STORED}
-        SELECT layer, list(total) FROM grids JOIN (
-            SELECT grid_id, (sum(w) - v)::BIGINT AS total
-            FROM {windows_sql("stored")} GROUP BY grid_id, i, j, v) USING (grid_id) GROUP BY ALL"""
-    sums = {layer: np.array(totals) for layer, totals in sql_rows(data_dir, exact)}
+    exact = sql_rows(data_dir, estimates.FOCAL_SUMS_BY_LAYER_SQL)
+    sums = {layer: np.array(totals) for layer, totals in exact}
     result = rows(estimates.approx_focal_quantiles(spark, data_dir))
     assert len(result) == 6 * len(sums)
     for layer, pct, n_cells, estimate in result:
@@ -65,17 +55,13 @@ def test_ranks_add_up_across_chunks(spark):
 
 def test_the_classifier_against_a_baseline_on_held_out_labels(spark, data_dir):
     scored = learning.learn_cell_classifier(spark, data_dir)
-    states = f"WITH {SEEN} SELECT grid_id, i, j, occupied FROM {states_sql('seen')}"
-    assert_same_table(scored.drop("p_real"), sql(data_dir, states))
+    assert_same_table(scored.drop("p_real"), sql(data_dir, learning.CANDIDATE_POSITIONS_SQL))
     chance = {tuple(position): p_real for *position, _, p_real in rows(scored)}
     assert all(0 <= p_real <= 1 for p_real in chance.values())
 
-    labels = f"""WITH {SEEN}
-        SELECT label_id % 5 = 0, is_real, 9 * occupied::INT + n, grid_id, i, j
-        FROM cell_labels JOIN {states_sql("seen")} USING (grid_id, i, j)
-        WHERE is_real IS NOT NULL"""
+    labels = sql_rows(data_dir, learning.CANDIDATE_LABELS_SQL)
     training, held_out = defaultdict(list), []
-    for is_held_out, is_real, case, *position in sql_rows(data_dir, labels):
+    for is_held_out, is_real, case, *position in labels:
         if is_held_out:
             held_out.append((is_real, case, chance[tuple(position)]))
         else:
@@ -91,9 +77,7 @@ def test_held_out_labels_change_the_error_but_not_the_model(spark, sample_dir, t
     honest, misled = str(tmp_path / "honest"), str(tmp_path / "misled")
     ((count, error),) = rows(cell_classifier.train(labels, blocks, honest))
     ((_, flipped_error),) = rows(cell_classifier.train(flipped, blocks, misled))
-    held_out = f"""SELECT count(is_real) FROM cell_labels JOIN grids USING (grid_id)
-        WHERE label_id % 5 = 0 AND {INSIDE}"""
-    assert [(count,)] == sql_rows(sample_dir, held_out)
+    assert count == labels.where("held_out AND is_real IS NOT NULL").count()
     assert error < 0.15 < 0.5 < flipped_error
     first, second = (rows(cell_classifier.score(blocks, model)) for model in (honest, misled))
     assert first == second
@@ -110,11 +94,7 @@ def test_learned_rules_are_written_as_valid_rules(spark, awkward_dir, tmp_path):
 
 def test_textures(spark, data_dir):
     tiles = learning.learn_tile_textures(spark, data_dir)
-    features = f"""WITH {SEEN}
-        SELECT grid_id, (i - 1) // 8 AS tile_i, (j - 1) // 8 AS tile_j, count(*) / 64 AS density,
-               avg(n) / 8 AS cohesion, avg((n = 0)::INT) AS speck_share
-        FROM {states_sql("seen")} WHERE occupied GROUP BY ALL"""
-    assert_same_table(tiles.drop("texture"), sql(data_dir, features))
+    assert_same_table(tiles.drop("texture"), sql(data_dir, learning.TILE_FEATURES_SQL))
     table = tiles.toPandas().sort_values(["density", "grid_id", "tile_i", "tile_j"])
     if table.empty:
         return

@@ -7,13 +7,13 @@ import pytest
 
 from gridloom import DENOISE, LIFE, Rule, cli
 from gridloom.jobs import boards, cleaning, edits, readings, service_logs
-from gridloom.plans import feeds, inputs
+from gridloom.plans import feeds
 from gridloom.plans import cleaning as cleaning_plans
-from gridloom.plans.inputs import DENOISED, MERGED, SEEN, STORED, passes_sql, states_sql, tables
+from gridloom.plans.inputs import tables
 from gridloom.sources.tables import read_table
 from gridloom.sources.versioned import VersionedTable
 from tests import made_up
-from tests.helpers import assert_same_table, ordered, rows, sql, sql_rows
+from tests.helpers import assert_same_table, rows, sql
 
 
 @pytest.fixture
@@ -65,9 +65,8 @@ def test_publishing_again_leaves_no_stale_cells(spark, awkward_dir, tmp_path, ou
     assert folders(tmp_path, "map/version=1/band=*") == [f"band={band}" for band in range(6)]
     readings.clean_and_publish(feed, grids, out, DENOISE, bands=4)
     assert_same_table(written("map"), sql(awkward_dir, feeds.GRID_CLEAN_PUBLISH_SQL))
-    rejected = f"""WITH {inputs.READINGS}
-        SELECT reading_id FROM cell_readings EXCEPT SELECT reading_id FROM readings"""
-    assert rows(written("quarantine"), "reading_id") == ordered(sql_rows(awkward_dir, rejected))
+    rejected = sql(awkward_dir, feeds.REJECTED_READINGS_SQL)
+    assert_same_table(written("quarantine").drop("reason"), rejected)
 
 
 def test_a_resumed_run_skips_saved_passes_and_distrusts_a_torn_save(
@@ -84,8 +83,8 @@ def test_a_resumed_run_skips_saved_passes_and_distrusts_a_torn_save(
 
     report = cleaning.clean_resumably(feed.limit(0), grids, out, DENOISE, 10, save_every=3)
     assert_same_table(report, sql(awkward_dir, cleaning_plans.GRID_PASSES_RESUME_SQL))
-    final = f"WITH {SEEN}, {passes_sql('seen', 10, DENOISED)} SELECT grid_id, i, j FROM pass_10"
-    assert_same_table(written("cells"), sql(awkward_dir, final))
+    final = sql(awkward_dir, cleaning_plans.CELLS_AFTER_TEN_PASSES_SQL)
+    assert_same_table(written("cells"), final)
 
 
 def test_saves_of_other_rules_and_goals_do_not_mislead(spark, awkward_dir, out):
@@ -123,13 +122,12 @@ def test_merging_in_any_order_and_twice(spark, awkward_dir, out, written):
 
 def test_the_refreshed_map_equals_a_fresh_one(spark, awkward_dir, out, written):
     stored, changes, grids = tables(spark, awkward_dir, "stored_cells", "cell_changes", "grids")
-    fresh = f"""WITH {STORED}, {MERGED}
-        SELECT grid_id, i, j FROM {states_sql("merged")} WHERE {DENOISED}"""
+    fresh = sql(awkward_dir, feeds.REFRESHED_MAP_SQL)
     edits.refresh_cleaned(stored, changes.where("change_id < 500"), grids, out, DENOISE)
     delta = edits.refresh_cleaned(stored, changes, grids, out, DENOISE)
-    assert_same_table(written("map"), sql(awkward_dir, fresh))
+    assert_same_table(written("map"), fresh)
     edits.apply_delta(delta, f"{out}/map")
-    assert_same_table(written("map"), sql(awkward_dir, fresh))
+    assert_same_table(written("map"), fresh)
 
 
 def test_advanced_boards_keep_their_schema(spark, awkward_dir, out, written):

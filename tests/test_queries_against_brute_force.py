@@ -5,7 +5,7 @@ import pytest
 
 from gridloom import DENOISE
 from gridloom.plans import cleaning, learning, regions, shapes
-from gridloom.plans.inputs import PIXELS, SEEN, STORED
+from gridloom.plans.sql_parts import PIXELS, SEEN, STORED
 from tests import brute_force
 from tests.helpers import ordered, rows, sql_grids
 

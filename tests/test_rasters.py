@@ -76,5 +76,4 @@ def test_basins_follow_paths_through_many_tiles(spark, tile_side):
 
 def test_a_plane_has_no_unique_kernel(spark):
     plane = {(i, j): 3 * i - 7 * j for i, j in random_cells(12, 12, 1, 3)}
-    windows = rasters.pixel_windows(row_frame(spark, {"a": (12, 12, plane)}))
-    assert rows(fit_focal_weights(windows)) == []
+    assert rows(fit_focal_weights(row_frame(spark, {"a": (12, 12, plane)}))) == []

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from gridloom import DENOISE, LIFE
-from gridloom.plans import inputs, streams
+from gridloom.plans import streams
+from gridloom.plans.sql_parts import ALIVE, DENOISED
 from gridloom.sources.tables import read_table, stream_table
 from gridloom.sources.versioned import VersionedTable
 from gridloom.streaming import edits, readings, runner, service_logs
@@ -34,7 +35,7 @@ JOBS = {
         ["cell_readings", "grids"],
         {"rule": LIFE},
         "maps",
-        streams.STREAM_DAILY_DENOISE_SQL.replace(inputs.DENOISED, inputs.ALIVE),
+        streams.STREAM_DAILY_DENOISE_SQL.replace(DENOISED, ALIVE),
     ),
     "gap alerts": (
         readings.start_gap_alerts,
