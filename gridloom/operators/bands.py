@@ -1,10 +1,12 @@
-"""Row bands: cutting grids into horizontal strips to store them or to run a dense kernel."""
+"""Row bands: cutting grids into ranges of rows, to store them or to run a dense kernel."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gridloom.arguments import require_int
 from gridloom.functions.coordinates import EXTENT, GRID, band_of
@@ -39,6 +41,19 @@ def read_bands(spark: SparkSession, folder: str, *bands: int) -> DataFrame:
     return cells.where(F.col("band").isin(*bands)) if bands else cells
 
 
+def _band_parts(windows: Windows, bands: int) -> Iterator[tuple[int, slice, slice]]:
+    """The part of each row band that lies in each tile: its window, rows and columns."""
+    places = (windows.top, windows.left, windows.first_i, windows.first_j)
+    tiles = np.column_stack([*places, *map(windows.column, EXTENT)]).tolist()
+    for window, (top, left, first_i, first_j, height, width) in enumerate(tiles):
+        end_i = min(first_i + windows.side, height + 1)
+        end_j = min(first_j + windows.side, width + 1)
+        starts = (1 + band * (height // bands) for band in range(bands))
+        cuts = [first_i, *(start for start in starts if first_i < start < end_i), end_i]
+        for start, end in pairwise(cuts):
+            yield window, slice(start - top, end - top), slice(first_j - left, end_j - left)
+
+
 def map_bands(
     cells: DataFrame,
     bands: int,
@@ -52,31 +67,30 @@ def map_bands(
     where there is no cell, to its interior (rows, columns). It must map all zeros to zeros. A band
     that extends over several tiles is handed over in those parts, so it need not fit into memory.
     """
+    require_int("bands", bands, 1)
+    if tile_side % STRIP_WIDTH:
+        raise ValueError(f"the tile side must be a multiple of {STRIP_WIDTH}")
+    is_integral = isinstance(cells.schema["v"].dataType, IntegralType)
+    on_zeros = np.asarray(kernel(np.zeros((4, 5), np.int64 if is_integral else np.float64)))
+    if on_zeros.shape != (2, 3) or on_zeros.any():
+        raise ValueError("the kernel must return the interior of its argument, and 0 for zeros")
+    dtype, sql_type = (np.float64, "DOUBLE") if on_zeros.dtype.kind == "f" else (np.int64, "BIGINT")
 
     def run(windows: Windows) -> Columns:
-        values, _ = windows.values()
-        padded, results = np.pad(values, ((0, 0), (1, 1), (1, 1))), np.zeros_like(values)
-        for k, height in enumerate(windows.column("height").tolist()):
-            rows, columns = (np.flatnonzero(windows.own[k].any(axis)) for axis in (1, 0))
-            left, right = columns[0], columns[-1] + 1
-            starts = np.arange(bands) * (height // bands) + 1 - windows.top[k]
-            cuts = np.unique(np.clip([*starts, rows[-1] + 1], rows[0], rows[-1] + 1))
-            for top, bottom in zip(cuts, cuts[1:]):
-                result = np.asarray(kernel(padded[k, top : bottom + 2, left : right + 2].copy()))
-                if result.shape != (bottom - top, right - left):
-                    raise ValueError("the kernel must return the interior of its argument")
-                results[k, top:bottom, left:right] = result
+        padded = np.pad(windows.values()[0], ((0, 0), (1, 1), (1, 1)))
+        results = np.zeros(windows.shape, dtype)
+        for window, rows, columns in _band_parts(windows, bands):
+            part = padded[window, rows.start : rows.stop + 2, columns.start : columns.stop + 2]
+            results[window, rows, columns] = kernel(part.copy())
         index = np.flatnonzero(results)
         return *windows.position(index), results.ravel()[index]
 
-    require_int("bands", bands, 1)
-    if tile_side % STRIP_WIDTH:
-        raise ValueError(f"the tile side must be a multiple of {STRIP_WIDTH}")
+    numbers = cells if is_integral else cells.withColumn("v", F.expr("double(v)"))
     # Tiles take their halo in whole strips.
-    strips = cell_strips(cells, by, halo=0).drop("tile_j")
-    tiled = copy_along(strips, "j", tile_side, STRIP_WIDTH, ("first_j", "first_j"))
-    tiles = gather_strips(tiled, by, tile_side, halo=1)
-    result = f"i BIGINT, j BIGINT, v {strips.schema['vals'].dataType.elementType.simpleString()}"
+    strips = cell_strips(numbers, by, halo=0).drop("tile_j")
+    in_tiles = copy_along(strips, "j", tile_side, STRIP_WIDTH, span=("first_j", "first_j"))
+    tiles = gather_strips(in_tiles, by, tile_side, halo=1)
+    result = f"i BIGINT, j BIGINT, v {sql_type}"
     return map_windows(tiles, [*by, *EXTENT], run, result, tile_side, halo=STRIP_WIDTH)
 
 
@@ -91,12 +105,8 @@ def balanced_bands(cells: DataFrame, bands: int, by: Sequence[str] = GRID) -> Da
         value_ranks(cells, [*by, "height"], "i")
         .selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band")
         .where(holds_quantile("(band + 1)", bands))
-        .withColumns(
-            {
-                "rows_above": F.lag("i", default=0).over(top_down),
-                "cells_above": F.lag("up_to", default=0).over(top_down),
-            }
-        )
+        .withColumn("rows_above", F.lag("i", default=0).over(top_down))
+        .withColumn("cells_above", F.lag("up_to", default=0).over(top_down))
         .selectExpr(
             *by,
             "band",

@@ -17,14 +17,12 @@ def within_extent(
     return join_lookup(rows, extents, (), GRID, stripe_salt(i, j)).where(in_extent(i, j))
 
 
-def check_positions(
-    rows: DataFrame, grids: DataFrame, row_id: str, carry: Sequence[str] = ()
-) -> DataFrame:
+def check_positions(rows: DataFrame, grids: DataFrame, row_id: str) -> DataFrame:
     """All rows, with their grid's extent and `fault`: why the position is invalid, else null.
 
     `row_id` names a column with many values, by which the rows of a busy position are spread.
     """
-    extents = grids.selectExpr(*GRID, *EXTENT, *carry)
+    extents = grids.selectExpr(*GRID, *EXTENT)
     return join_lookup(rows, extents, (), GRID, hash_salt(row_id), "left").selectExpr(
         "*",
         f"""CASE WHEN grid_id IS NULL OR i IS NULL OR j IS NULL THEN 'null_position'
@@ -37,7 +35,8 @@ def valid_positions(
     rows: DataFrame, grids: DataFrame, row_id: str, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Like `within_extent`, for raw feeds in which one position may hold many of the rows."""
-    return check_positions(rows, grids, row_id, carry).where(in_extent()).drop("fault")
+    extents, salt = grids.selectExpr(*GRID, *EXTENT, *carry), stripe_salt().plus(hash_salt(row_id))
+    return join_lookup(rows, extents, (), GRID, salt).where(in_extent())
 
 
 def valid_readings(readings: DataFrame, grids: DataFrame, *columns: str) -> DataFrame:

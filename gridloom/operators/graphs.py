@@ -82,9 +82,10 @@ def connected_components(
     links = links.selectExpr(*by, *(f"bigint({name}) AS {name}" for name in (*NODE, *ROOT)))
     square = [*by, *(F.expr(f"shiftright({axis}, {min(square_bits, 63)})") for axis in NODE)]
     smallest_first = Window.partitionBy(*by, *NODE).orderBy(*ROOT)
+    # The order is total, so a task that is run again cuts its links at the same places.
     stars = (
         links.repartition(*square)
-        .sortWithinPartitions(*square, *NODE)
+        .sortWithinPartitions(*square, *NODE, *ROOT)
         .mapInArrow(contract, links.schema.toNullable())
         .withColumns(
             {

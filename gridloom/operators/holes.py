@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.arguments import require_int
 from gridloom.functions import bits
 from gridloom.operators.blocks import BLOCK, covering_blocks, grid_columns
 from gridloom.operators.joins import union_all
 from gridloom.operators.pieces import PIECE, REGION, find_pieces, unite_pieces
+from gridloom.operators.regions import label_regions
 from gridloom.operators.tiles import TILE, TILE_SIDE
 from gridloom.operators.windows import Columns, Windows, blocks_by_tile, map_block_windows
 from gridloom.sources.scratch import materialize
@@ -69,3 +71,20 @@ def find_holes(blocks: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     boxes = holes.where("first_i IS NOT NULL").selectExpr(*hole, *rows, *columns)
     filled_boxes = covering_blocks(boxes, rows, columns).selectExpr(*hole, *BLOCK, bits.inside())
     return holes.selectExpr(*hole, "inline(blocks)").union(filled_boxes)
+
+
+def sieve(blocks: DataFrame, min_size: int, tile_side: int = TILE_SIDE) -> DataFrame:
+    """The block table without its regions, and then its holes, of fewer than `min_size` positions.
+
+    Unlike a rule pass, this leaves the outline of every larger shape exactly as it is.
+    """
+    require_int("min_size", min_size, 1)
+    key = [*grid_columns(blocks), *BLOCK]
+
+    def united(regions: DataFrame) -> DataFrame:
+        return regions.groupBy(*key).agg(F.expr("bit_or(bits) AS bits"))
+
+    large = label_regions(blocks, tile_side=tile_side).where(f"region_size >= {min_size}")
+    kept = materialize(united(large), "kept")
+    plugs = find_holes(kept, tile_side).where(f"region_size < {min_size}")
+    return united(union_all([kept, plugs]))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,6 @@ from pyspark.sql import functions as F
 from gridloom.functions.coordinates import EXTENT
 from gridloom.sources.scratch import materialize
 
-# A salt is a pair of expressions: that of a row, and the last that a row of its key can have.
-Salt = tuple[str, str]
-
 STRIPE_SHIFT = 5
 MAX_STRIPES = 4096
 HASH_SALTS = 16
@@ -54,6 +52,17 @@ def broadcast_or_merge(positions: DataFrame) -> DataFrame:
     return positions.hint("broadcast" if fits_broadcast(positions, PARQUET_EXPANSION) else "merge")
 
 
+class Salt(NamedTuple):
+    """Two expressions: the salt of a row, and the last salt that a row of its key can have."""
+
+    of_row: str
+    last: str
+
+    def plus(self, other: "Salt") -> "Salt":
+        """A salt that spreads whatever either of the two spreads."""
+        return Salt(f"{self.of_row} + {other.of_row}", f"{self.last} + {other.last}")
+
+
 def stripe_salt(i: str = "i", j: str = "j") -> Salt:
     """Salts a grid by diagonal stripes, so only a large grid's row is copied often.
 
@@ -63,12 +72,12 @@ def stripe_salt(i: str = "i", j: str = "j") -> Salt:
     def stripe(*position: str) -> str:
         return " + ".join(f"shiftright(greatest({at}, 1L) - 1, {STRIPE_SHIFT})" for at in position)
 
-    return f"({stripe(i, j)}) % {MAX_STRIPES}", f"least({stripe(*EXTENT)}, {MAX_STRIPES - 1})"
+    return Salt(f"({stripe(i, j)}) % {MAX_STRIPES}", f"least({stripe(*EXTENT)}, {MAX_STRIPES - 1})")
 
 
 def hash_salt(row_id: str) -> Salt:
     """Salts rows that may lie anywhere, or all in one place, by a column with many values."""
-    return f"pmod(xxhash64({row_id}), {HASH_SALTS})", f"{HASH_SALTS - 1}L"
+    return Salt(f"pmod(xxhash64({row_id}), {HASH_SALTS})", f"{HASH_SALTS - 1}L")
 
 
 def join_lookup(
@@ -79,17 +88,16 @@ def join_lookup(
     salt: Salt,
     how: str = "inner",
 ) -> DataFrame:
-    """`join_on` with a table of one row per grid: broadcast if it is small enough, else salted.
+    """`join_on` with a table of one row per key: broadcast if it is small enough, else salted.
 
-    Shuffled on the grid alone, a busy grid would meet in one task and stay there through every
+    Shuffled on the key alone, a busy grid would meet in one task and stay there through every
     aggregate that follows. The salt spreads it, and leaves adaptive execution free to split any
     partition that is still too large.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), by, on, how)
-    row_salt, last_salt = salt
-    copies = lookup.selectExpr("*", f"explode(sequence(0L, {last_salt})) AS salt")
-    salted = rows.selectExpr("*", f"{row_salt} AS salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0L, {salt.last})) AS salt")
+    salted = rows.selectExpr("*", f"{salt.of_row} AS salt")
     return join_on(salted, copies.hint("shuffle_hash"), by, [*on, "salt"], how).drop("salt")
 
 

@@ -20,8 +20,6 @@ from gridloom.operators.joins import join_on
 from gridloom.operators.strips import cell_strips
 from gridloom.operators.tiles import TILE, copy_along, per_tile
 
-ZERO_FILLED = "transform(vals, v -> nvl(v, 0))"
-
 
 def rasterize(readings: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
     """One row per position: `v`, the sum of its rows' values with null as 0, and `n_rows`."""
@@ -53,12 +51,18 @@ def densify(cells: DataFrame, grids: DataFrame, by: Sequence[str] = GRID) -> Dat
     return cells.selectExpr(*by, "i", "j", "v").union(zeros.selectExpr(*by, "i", "j", "0"))
 
 
+def _pieces_at(index: str) -> str:
+    """The aggregate that collects strips, zero-filled, as the `pieces` of a `dense_array`."""
+    piece = f"struct({index} AS k, transform(vals, v -> nvl(v, 0)) AS vals)"
+    return f"sort_array(collect_list({piece})) AS pieces"
+
+
 def pack_rows(cells: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
     """One row per grid row that has cells, with its `width` values in the array `vals`."""
     return (
         cell_strips(cells, by, halo=0)
         .groupBy(*by, "width", "i")
-        .agg(F.expr(f"sort_array(collect_list(struct(first_j - 1 k, {ZERO_FILLED} vals))) pieces"))
+        .agg(F.expr(_pieces_at("first_j - 1")))
         .selectExpr(*by, "i", f"{dense_array('pieces', 'width')} AS vals")
     )
 
@@ -79,13 +83,9 @@ def padded_tiles(cells: DataFrame, side: int, by: Sequence[str] = GRID) -> DataF
     """
     start = flat_index(f"(i - {side} * tile_i)", "0", str(side))
     own_cells = f"if({tile_of('i', side)} = tile_i, size(array_compact(slice(vals, 2, {side}))), 0)"
+    strips = copy_along(cell_strips(cells, by, halo=1, width=side), "i", side, reach=1)
     return (
-        per_tile(
-            copy_along(cell_strips(cells, by, halo=1, width=side), "i", side, reach=1),
-            by,
-            f"sum({own_cells}) AS n_cells",
-            f"sort_array(collect_list(struct({start} AS k, {ZERO_FILLED} AS vals))) AS pieces",
-        )
+        per_tile(strips, by, f"sum({own_cells}) AS n_cells", _pieces_at(start))
         .where("n_cells > 0")
         .selectExpr(*by, *TILE, "n_cells", f"{dense_array('pieces', (side + 2) ** 2)} AS vals")
     )

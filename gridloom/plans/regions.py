@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.functions.coordinates import CELL, EXTENT
 from gridloom.operators import regions
 from gridloom.operators.blocks import unpack
-from gridloom.operators.holes import find_holes
+from gridloom.operators.holes import find_holes, sieve
 from gridloom.operators.outlines import trace_outlines
 from gridloom.operators.pieces import REGION
 from gridloom.plans import inputs
@@ -47,3 +47,8 @@ def grid_fill_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     return holes.selectExpr(
         *CELL, "region_i AS hole_i", "region_j AS hole_j", "region_size AS hole_size"
     )
+
+
+def grid_sieve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occupied cells at a minimum mapping unit: no patch or hole is under 12 positions."""
+    return unpack(sieve(inputs.seen_blocks(spark, data_dir), min_size=12)).drop(*EXTENT)

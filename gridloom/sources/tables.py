@@ -2,11 +2,10 @@
 
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 FILES_PER_BATCH = 1000
@@ -62,20 +61,24 @@ def stream_table(
     return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
+def _stored_columns(uri: str) -> set[str]:
+    """The columns that a file has, in its footer or as partition folders, in lower case."""
+    filesystem, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    names = pq.read_schema(path, filesystem=filesystem).names + re.findall(r"/(\w+)=", path)
+    return {name.lower() for name in names}
+
+
 def require_complete_files(table: DataFrame) -> None:
     """Raise `ValueError` if a file of `table` lacks one of its columns.
 
     Spark would read such a column as nulls. Only the footers are read, by the executors.
     """
-    columns = table.columns
+    columns = {name.lower() for name in table.columns}
 
     def incomplete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri in batch.column("uri").to_pylist():
-                filesystem, path = pa.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-                present = pq.read_schema(path, filesystem=filesystem).names
-                in_path = re.findall(r"/(\w+)=", unquote(uri))
-                if lacking := [name for name in columns if name not in present + in_path]:
+                if lacking := sorted(columns - _stored_columns(uri)):
                     yield pa.record_batch({"problem": [f"{uri} lacks {', '.join(lacking)}"]})
 
     uris = pa.table({"uri": pa.array(table.inputFiles(), pa.string())})

@@ -71,6 +71,12 @@ def holes(height, width, cells):
     }
 
 
+def sieve(height, width, cells, min_size):
+    kept = set().union(*(region for region in regions(cells).values() if len(region) >= min_size))
+    gaps = holes(height, width, kept).values()
+    return kept.union(*(hole for hole in gaps if len(hole) < min_size))
+
+
 def labels(found):
     return [(*cell, *name, len(region)) for name, region in found.items() for cell in region]
 

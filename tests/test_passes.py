@@ -4,7 +4,6 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
 
 from gridloom import DENOISE, LIFE, Rule
 from gridloom.operators import neighbors
@@ -123,15 +122,17 @@ def test_a_kernel_gives_the_same_result_for_any_bands(spark, bands, tile_side):
     assert rows(result, "grid_id", "i", "j") == after_passes(GRIDS, LIFE, 1)
 
 
-def test_a_kernel_sees_whole_bands_and_may_use_doubles(spark):
+@pytest.mark.parametrize("value_type", ["int", "double", "decimal(5, 2)"])
+def test_a_kernel_sees_whole_bands_and_may_use_doubles(spark, value_type):
     def weigh_by_band_height(padded):
         return padded[1:-1, 1:-1] / (len(padded) - 2)
 
     cells = cell_frame(spark, {"a": (10, 3, {(1, 1): 1, (6, 2): 3, (7, 3): 1, (8, 3): 0})})
-    result = map_bands(cells.withColumn("v", cells.v.cast("double")), 4, weigh_by_band_height)
+    result = map_bands(cells.withColumn("v", cells.v.cast(value_type)), 4, weigh_by_band_height)
     assert rows(result, "i", "j", "v") == [(1, 1, 0.5), (6, 2, 1.5), (7, 3, 0.25)]
 
 
-def test_a_kernel_with_the_wrong_shape_is_refused(spark):
-    with pytest.raises(PythonException, match="interior"):
-        map_bands(cell_frame(spark, {"a": (3, 3, GLIDER)}), 1, np.negative).collect()
+@pytest.mark.parametrize("kernel", [np.negative, lambda padded: padded[1:-1, 1:-1] + 1])
+def test_a_kernel_with_the_wrong_shape_or_that_fills_empty_space_is_refused(spark, kernel):
+    with pytest.raises(ValueError, match="interior"):
+        map_bands(cell_frame(spark, {"a": (3, 3, GLIDER)}), 1, kernel)

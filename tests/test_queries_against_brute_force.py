@@ -28,6 +28,7 @@ def outline_texts(height, width, cells):
     [
         (cleaning.grid_filter_until_stable, SEEN_CELLS, stable_cells),
         (shapes.grid_thin_centerlines, SEEN_CELLS, lambda h, w, cells: brute_force.thin(cells)),
+        (regions.grid_sieve, SEEN_CELLS, lambda *grid: brute_force.sieve(*grid, 12)),
         (regions.region_outlines, SEEN_CELLS, outline_texts),
         (regions.region_profiles, STORED_CELLS, lambda h, w, cells: brute_force.profiles(cells)),
         (

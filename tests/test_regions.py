@@ -25,7 +25,26 @@ def snake(height, width):
     return lines | {(i, 1 if i % 4 else width) for i in range(2, height, 2)}
 
 
+def random_rooms(seed):
+    """A few overlapping or nested walls, some of them with a door."""
+    chance, cells = random.Random(seed), set()
+    height, width = chance.randint(40, 130), chance.randint(40, 130)
+    for _ in range(chance.randint(1, 5)):
+        top, bottom = sorted(chance.sample(range(1, height + 1), 2))
+        left, right = sorted(chance.sample(range(1, width + 1), 2))
+        wall = sorted(frame(top, left, bottom, right))
+        cells.update(chance.sample(wall, len(wall) - chance.randint(0, 1)))
+    return height, width, cells
+
+
+def random_noise(seed):
+    chance = random.Random(seed)
+    height, width = chance.randint(1, 34), chance.randint(1, 34)
+    return height, width, random_cells(height, width, chance.uniform(0.2, 0.8), seed)
+
+
 GRIDS = {
+    **{f"noise {seed}": random_noise(seed) for seed in range(60)},
     "critical": (41, 50, random_cells(41, 50, 0.42, 1)),
     None: (32, 33, random_cells(32, 33, 0.6, 2)),
     "snake": (39, 40, snake(39, 40)),
@@ -35,6 +54,7 @@ GRIDS = {
 }
 # Large empty areas, in which whole tiles have no cell near them.
 ROOMY_GRIDS = {
+    **{f"rooms {seed}": random_rooms(seed) for seed in range(100)},
     "nested": (130, 190, frame(2, 30, 129, 160) | frame(40, 70, 90, 120) | {(65, 95)}),
     "open below": (100, 100, frame(3, 3, 70, 97) - {(70, j) for j in range(4, 97)}),
     "open right": (100, 120, frame(3, 3, 97, 80) - {(i, 80) for i in range(4, 97)}),
