@@ -3,6 +3,9 @@
 Bit `8 * row + column` stands for the position at that 0-based row and column of the block, so one
 machine instruction works on 64 positions. Expressions that look past a block's edge read the
 columns that `operators.blocks.surround` adds.
+
+Planes should never be nullable: Spark would derive a null check from any filter on one, and push it
+down with all of the plane's arithmetic inlined, which can exceed what the JVM compiles.
 """
 
 from collections.abc import Iterable
@@ -60,8 +63,9 @@ def inside() -> str:
     """The plane of the positions in the extent, for a block that begins in it."""
     last_row = f"int(greatest(0, least(7, height - 1L - {SIDE} * block_i)))"
     last_column = f"int(greatest(0, least(7, width - 1L - {SIDE} * block_j)))"
-    columns = ", ".join(rectangle(columns=range(last + 1)) for last in LINES)
-    return f"(shiftrightunsigned(-1L, 56 - 8 * {last_row}) & array({columns})[{last_column}])"
+    first = rectangle(columns=[0])
+    columns = f"(shiftleft((shiftleft(1L, {last_column}) - 1) * {first}, 1) | {first})"
+    return f"(shiftrightunsigned(-1L, 56 - 8 * {last_row}) & {columns})"
 
 
 def border(di: int, dj: int) -> str:

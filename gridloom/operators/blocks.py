@@ -82,7 +82,7 @@ def covering_blocks(boxes: DataFrame, span_i: Span, span_j: Span) -> DataFrame:
 def each_position(blocks: DataFrame, plane: str = "bits") -> DataFrame:
     """One row for each position set in `plane`, with all columns plus `bit`, `i` and `j`."""
     return (
-        blocks.selectExpr("*", f"{plane} AS chosen")
+        blocks.selectExpr("*", f"coalesce({plane}, 0L) AS chosen")
         .selectExpr("*", f"explode(sequence(0, {bits.SIDE**2 - 1})) AS bit")
         .where(bits.is_set("chosen"))
         .selectExpr(

@@ -28,6 +28,7 @@ from gridloom.operators.catalog import valid_positions
 from gridloom.operators.neighbors import HAS_NEIGHBOR, count_neighbors, next_plane
 from gridloom.operators.tiles import TILE, copy_to_tiles
 from gridloom.rules import Rule
+from gridloom.sources.scratch import materialize
 from gridloom.sources.versioned import VersionedTable
 from gridloom.streaming.runner import start_updates
 
@@ -78,8 +79,12 @@ def start_daily_maps(
     revised = "cleaned" if rule.is_monotone else f"bits | {HAS_NEIGHBOR}"
 
     def store(surrounded: DataFrame) -> None:
-        blocks = count_neighbors(surrounded).selectExpr("*", f"{next_plane(rule)} AS cleaned")
-        cells = each_position(blocks, revised)
+        blocks = count_neighbors(surrounded).selectExpr(
+            "day", *GRID, *BLOCK, f"{next_plane(rule)} AS cleaned", f"{revised} AS revised"
+        )
+        # In order of days, each task writes to few of their folders, and a busy day has many tasks.
+        by_day = materialize(blocks, "revised").repartitionByRange("day", *GRID, *BLOCK)
+        cells = each_position(by_day, "revised")
         table.upsert(cells.selectExpr(*key, f"NOT {bits.is_set('cleaned')} AS deleted"))
 
     blocks = locate(_timed(readings, grids)).selectExpr(

@@ -44,6 +44,13 @@ def test_several_passes_take_no_more_shuffles_than_one(spark, sample_dir):
     assert shuffles(plan_of(cleaning.grid_filter_passes(spark, sample_dir))) == 2
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_bit_arithmetic_is_not_inlined_into_filters(spark, sample_dir, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi, "spark.sql.debug.maxToStringFields": "1000"})
+    for query in (cleaning.grid_filter, neighbors.grid_apply_rule, neighbors.grid_gap_cells):
+        assert len(plan_of(query(spark, sample_dir))) < 30_000
+
+
 def test_filters_and_columns_reach_the_scans(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     assert "LessThanOrEqual(j,21)" in plan_of(layout.grid_clip(spark, sample_dir))
