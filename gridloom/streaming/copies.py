@@ -1,0 +1,32 @@
+"""Dropping redelivered rows from a stream, however far apart the copies arrive."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
+
+
+def once_each(stream: DataFrame, row_id: str) -> DataFrame:
+    """The first row of the stream with each value of `row_id`.
+
+    On a stream, Spark combines nothing before it shuffles to the state store, so a flood of copies
+    would all meet in one task. They are therefore thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(row_id)
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    # The state store orders keys by their bytes. Written high byte first, numbers that are close
+    # together are stored together, which makes it much faster.
+    is_number = isinstance(stream.schema[row_id].dataType, IntegralType)
+    state_key = f"unhex(lpad(hex({row_id}), 16, '0'))" if is_number else row_id
+    return (
+        stream.mapInArrow(thin_out, stream.schema)
+        .selectExpr("*", f"{state_key} AS state_key")
+        .dropDuplicates(["state_key"])
+        .drop("state_key")
+    )

@@ -30,6 +30,7 @@ from gridloom.operators.tiles import TILE, copy_to_tiles
 from gridloom.rules import Rule
 from gridloom.sources.scratch import materialize
 from gridloom.sources.versioned import VersionedTable
+from gridloom.streaming.copies import once_each
 from gridloom.streaming.runner import start_updates
 
 # Larger tiles need fewer rows of state, but rewrite more alerts for each new reading.
@@ -40,12 +41,9 @@ def _timed(readings: DataFrame, grids: DataFrame) -> DataFrame:
     return valid_positions(readings.where("observed_at IS NOT NULL"), grids, "reading_id")
 
 
-def _once_each(readings: DataFrame, grids: DataFrame) -> DataFrame:
-    # The state store orders keys by their bytes. Written high byte first, ids that are close
-    # together are stored together, which makes it much faster.
-    state_key = "unhex(lpad(hex(reading_id), 16, '0')) AS id_bytes"
+def _distinct(readings: DataFrame, grids: DataFrame) -> DataFrame:
     valid = valid_positions(readings, grids, "reading_id")
-    return valid.selectExpr(state_key, *CELL, "v", "observed_at").dropDuplicates(["id_bytes"])
+    return once_each(valid.selectExpr("reading_id", *CELL, "v", "observed_at"), "reading_id")
 
 
 def start_cell_totals(
@@ -53,7 +51,7 @@ def start_cell_totals(
 ) -> StreamingQuery:
     """Keep the table `cells`: each cell's value sum, number of readings and latest observation."""
     totals = (
-        _once_each(readings, grids)
+        _distinct(readings, grids)
         .groupBy(*CELL)
         .agg(
             F.expr("nvl(sum(v), 0) AS v"),
@@ -153,7 +151,7 @@ def start_tile_activity(
     )
     key = [*GRID, *TILE, "window_start"]
     activity = (
-        _once_each(readings, grids)
+        _distinct(readings, grids)
         .selectExpr(
             "*",
             f"{tile_of('i', tile_side)} AS tile_i",

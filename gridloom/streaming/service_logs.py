@@ -9,16 +9,14 @@ from gridloom.functions.times import period_start
 from gridloom.operators.service_logs import in_answer_periods, request_outcomes
 from gridloom.sources.tables import SCHEMAS
 from gridloom.sources.versioned import VersionedTable
+from gridloom.streaming.copies import once_each
 from gridloom.streaming.runner import start, start_updates
 
 
 def start_log_index(logs: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append each document once to the Parquet folder `documents`."""
-    writer = (
-        logs.dropDuplicates(["log_uuid"])
-        .writeStream.format("parquet")
-        .option("path", f"{output}/documents")
-    )
+    documents = once_each(logs, "log_uuid")
+    writer = documents.writeStream.format("parquet").option("path", f"{output}/documents")
     return start(logs.sparkSession, writer, output, interval)
 
 
