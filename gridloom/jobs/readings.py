@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
-from gridloom.functions.coordinates import EXTENT
 from gridloom.operators.bands import read_bands, write_bands
 from gridloom.operators.catalog import check_positions, valid_readings
 from gridloom.operators.focal import clean_values
@@ -54,6 +53,6 @@ def clean_and_publish(
     VersionedTable(spark, f"{output}/quarantine").replace(
         rejected.selectExpr(*readings.columns, "fault AS reason").distinct()
     )
-    valid = valid_readings(readings, grids, *EXTENT, "nvl(v, 0) AS v")
+    valid = valid_readings(readings, grids, "nvl(v, 0) AS v")
     write_bands(clean_values(valid, rule), f"{output}/map", bands)
     return read_bands(spark, f"{output}/map")

@@ -18,6 +18,7 @@ from gridloom.operators.patterns import OUTER_RING
 from gridloom.sources.scratch import materialize
 from gridloom.sources.versioned import VersionedTable
 
+# The 0 to 16 cells of the outer ring are counted in six grades of three.
 RING_STEP, RING_GRADES = 3, 6
 # A coarser estimate weighs as much as this many labels.
 PRIOR_LABELS = 20
@@ -63,6 +64,7 @@ def _priors(tally: DataFrame) -> DataFrame:
 
 
 def _with_chance(rows: DataFrame, model: str, row_id: str) -> DataFrame:
+    """Add `p_real` to rows with a `layer` and a `profile`."""
     priors, layers = (
         VersionedTable(rows.sparkSession, f"{model}/{name}").read() for name in ("priors", "layers")
     )
@@ -82,7 +84,7 @@ def train(labels: DataFrame, blocks: DataFrame, model: str) -> DataFrame:
     VersionedTable(spark, f"{model}/layers").replace(training)
     VersionedTable(spark, f"{model}/priors").replace(_priors(training))
 
-    held_out = tally.where("held_out").selectExpr("layer", "profile", "n_labels n", "n_real hits")
+    held_out = tally.where("held_out").withColumnsRenamed({"n_labels": "n", "n_real": "hits"})
     errors = "hits * pow(1 - p_real, 2) + (n - hits) * pow(p_real, 2)"
     evaluation = VersionedTable(spark, f"{model}/evaluation")
     evaluation.replace(

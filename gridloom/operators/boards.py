@@ -44,13 +44,12 @@ def board_cells(boards: DataFrame) -> DataFrame:
     Only a 1 is occupied, and not in the padding.
     """
     i, j = flat_position("k", "side")
+    extent = "side AS height", "side AS width"
     return (
         well_formed(boards)
         .selectExpr(*BOARD, "side", "posexplode(cells) AS (k, element)")
         .where("element = 1")
-        .selectExpr(
-            *BOARD, "side AS height", "side AS width", f"{i} AS i", f"{j} AS j", "bigint(k) cell_id"
-        )
+        .selectExpr(*BOARD, *extent, f"{i} AS i", f"{j} AS j", "bigint(k) AS cell_id")
         .where(in_extent())
     )
 

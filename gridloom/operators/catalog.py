@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gridloom.arguments import require_int
-from gridloom.functions.coordinates import EXTENT, GRID, in_extent
+from gridloom.functions.coordinates import CELL, EXTENT, GRID, in_extent
 from gridloom.operators.joins import hash_salt, join_lookup, stripe_salt
 
 
@@ -40,9 +40,9 @@ def valid_positions(
 
 
 def valid_readings(readings: DataFrame, grids: DataFrame, *columns: str) -> DataFrame:
-    """Each reading at a valid position once: its id, its position and the given `columns`."""
-    valid = valid_positions(readings, grids, "reading_id")
-    return valid.selectExpr("reading_id", *GRID, "i", "j", *columns).distinct()
+    """Each reading at a valid position once: its id, position and extent, and the `columns`."""
+    distinct = readings.selectExpr("reading_id", *CELL, *columns).distinct()
+    return valid_positions(distinct, grids, "reading_id")
 
 
 def with_extent(rows: DataFrame, height: int, width: int) -> DataFrame:

@@ -69,6 +69,7 @@ def _resolve_inlets(crossings: DataFrame, keys: Sequence[str]) -> DataFrame:
     link = (*TARGET, "steps", "at_sink")
     merged = [*(f"max({name}) AS {name}" for name in link), "sum(inflow) AS inflow"]
     own_link = (f"if(sent = 0, {name}, NULL) AS {name}" for name in link)
+    onward = f"struct({', '.join(link)}) AS onward"
     news = [crossings.selectExpr(*keys, *NODE, *own_link, "sent AS inflow")]
     while True:
         inlets = union_all(news).groupBy(*keys, *NODE).agg(*map(F.expr, merged)).where("inflow > 0")
@@ -76,7 +77,7 @@ def _resolve_inlets(crossings: DataFrame, keys: Sequence[str]) -> DataFrame:
         if not under_way:
             return inlets
         moving = inlets.where("NOT at_sink")
-        targets = inlets.selectExpr(*keys, "i to_i", "j to_j", f"struct({', '.join(link)}) onward")
+        targets = inlets.selectExpr(*keys, "i AS to_i", "j AS to_j", onward)
         moved = join_on(moving, targets, keys, TARGET).selectExpr(
             *keys,
             *NODE,

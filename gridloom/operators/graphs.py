@@ -87,12 +87,8 @@ def connected_components(
         links.repartition(*square)
         .sortWithinPartitions(*square, *NODE, *ROOT)
         .mapInArrow(contract, links.schema.toNullable())
-        .withColumns(
-            {
-                "place": F.row_number().over(smallest_first),
-                "best": F.first(F.struct(*ROOT)).over(smallest_first),
-            }
-        )
+        .withColumn("place", F.row_number().over(smallest_first))
+        .withColumn("best", F.first(F.struct(*ROOT)).over(smallest_first))
     )
     is_rival = "best != struct(root_i, root_j)"
     stars, disputed = materialize_and_check(stars, "components", is_rival)

@@ -82,6 +82,11 @@ def _own_blocks(windows: Windows, planes: np.ndarray, wanted: np.ndarray) -> Col
     return window, block_i, block_j, planes[at].view(np.int64)
 
 
+def _tile_side_for(passes: int) -> int:
+    """Large enough that the halo adds little, and no larger, since empty space costs time too."""
+    return min(PACKED_TILE_SIDE, 32 * max(passes, SIDE))
+
+
 def _fits_one_tile(tile_side: int) -> str:
     return f"(greatest(height, width) <= {tile_side})"
 
@@ -117,22 +122,21 @@ def filter_passes(
     blocks: DataFrame,
     rule: Rule,
     passes: int,
-    tile_side: int = PACKED_TILE_SIDE,
+    tile_side: int | None = None,
     leg_passes: int = LEG_PASSES,
 ) -> DataFrame:
     """The block table after `passes` passes of `rule`; lazy if they fit into one leg."""
     require_int("passes", passes)
     if passes <= 1:
         return filter_once(blocks, rule) if passes else blocks
+    tile_side = tile_side or _tile_side_for(passes)
     planned = blocks.selectExpr("*", f"{rule.mask} AS rule_mask", f"{passes} AS passes")
     if passes > leg_passes:
         return filter_each(planned, tile_side, leg_passes)
     return _leg(planned, tile_side, passes).drop("rule_mask", "passes")
 
 
-def pass_history(
-    blocks: DataFrame, rule: Rule, passes: int, tile_side: int = PACKED_TILE_SIDE
-) -> DataFrame:
+def pass_history(blocks: DataFrame, rule: Rule, passes: int) -> DataFrame:
     """One leg that keeps every state: `history[k]` is a block's plane after k passes."""
     require_int("passes", passes, 0, LEG_PASSES)
 
@@ -145,7 +149,7 @@ def pass_history(
         return *block, pa.FixedSizeListArray.from_arrays(history.ravel(), passes + 1)
 
     result = f"{BLOCK_RESULT}, history ARRAY<BIGINT>"
-    return map_block_windows(blocks, kernel, result, tile_side, passes)
+    return map_block_windows(blocks, kernel, result, _tile_side_for(passes), passes)
 
 
 def settle(blocks: DataFrame, step: Step, reach: int, tile_side: int, leg_passes: int) -> DataFrame:

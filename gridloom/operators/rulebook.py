@@ -33,14 +33,14 @@ def assign_rules(grids: DataFrame, rules: DataFrame) -> DataFrame:
 
     A grid whose rule is missing or invalid gets no passes, and `fault` says why.
     """
-    known = with_masks(rules).selectExpr("rule_id", "rule_mask mask", "passes asked", "true known")
+    known = with_masks(rules).selectExpr("rule_id", "struct(rule_mask AS mask, passes) AS rule")
     return join_lookup(grids, known, (), ["rule_id"], hash_salt("grid_id"), "left").selectExpr(
         *grids.columns,
-        """CASE WHEN rule_id IS NULL THEN 'no_rule' WHEN known IS NULL THEN 'unknown_rule'
-                WHEN mask IS NULL THEN 'invalid_counts'
-                WHEN asked IS NULL OR asked < 0 THEN 'invalid_passes' END AS fault""",
-        "nvl(mask, 0) AS rule_mask",
-        "if(fault IS NULL, asked, 0) AS passes",
+        """CASE WHEN rule_id IS NULL THEN 'no_rule' WHEN rule IS NULL THEN 'unknown_rule'
+                WHEN rule.mask IS NULL THEN 'invalid_counts'
+                WHEN rule.passes IS NULL OR rule.passes < 0 THEN 'invalid_passes' END AS fault""",
+        "nvl(rule.mask, 0) AS rule_mask",
+        "if(fault IS NULL, rule.passes, 0) AS passes",
     )
 
 

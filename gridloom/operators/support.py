@@ -23,6 +23,7 @@ def space_time_support(
     Readings are never paired. Those of one cell within twice the tolerance merge into one *spell*
     during which the cell gives support, so a tile has a bounded number of spells per period however
     often it is read. A reading is checked against the spells of its own tile and period only.
+    The periods spread a stuck cell's readings, and adaptive execution splits a burst within one.
     """
     require_int("tolerance_seconds", tolerance_seconds, 1)
     tolerance = tolerance_seconds * 10**6
@@ -38,10 +39,11 @@ def space_time_support(
     spells = timed.groupBy(*by, *EXTENT, "i", "j", F.expr(f"t div {2 * tolerance} AS spell")).agg(
         F.expr(f"min(t) - {tolerance} AS since"), F.expr(f"max(t) + {tolerance} AS until")
     )
+    near_bucket = bucket("tile_i", "tile_j", "period")
     nearby = (
         copy_to_tiles(spells, BUCKET_SIDE, reach=1)
         .selectExpr("*", f"explode(sequence(since div {period}, until div {period})) AS period")
-        .selectExpr(*by, bucket("tile_i", "tile_j", "period"), "i ni", "j nj", "since", "until")
+        .selectExpr(*by, near_bucket, "i AS ni", "j AS nj", "since", "until")
     )
     own_bucket = bucket(tile_of("i", BUCKET_SIDE), tile_of("j", BUCKET_SIDE), f"t div {period}")
     probes = timed.selectExpr("reading_id", *by, own_bucket, "i", "j", "t")

@@ -39,7 +39,7 @@ def _clipped(zones: DataFrame, grids: DataFrame) -> DataFrame:
     too_low = (f"int({_parent_count(level)} > {ENTRY_PARENTS})" for level in range(MAX_LEVELS))
     return (
         join_lookup(zones, extents, (), GRID, hash_salt("zone_id"))
-        .where("min_i <= max_i AND min_j <= max_j")
+        .dropna(subset=ZONE)
         .selectExpr(
             "zone_id",
             "grid_id",

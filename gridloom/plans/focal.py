@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.functions.coordinates import EXTENT
 from gridloom.operators import focal, zones
 from gridloom.operators.autocorrelation import autocorrelation, hotspots
 from gridloom.operators.catalog import valid_readings
@@ -29,7 +28,7 @@ FROM windows GROUP BY ALL
 def reading_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of readings, smoothed with a 5x5 binomial kernel."""
     readings, grids = inputs.tables(spark, data_dir, "cell_readings", "grids")
-    ones = valid_readings(readings, grids, *EXTENT, "1 AS v")
+    ones = valid_readings(readings, grids, "1 AS v")
     return focal.smooth(ones, BINOMIAL_WEIGHTS).withColumnRenamed("v", "heat")
 
 

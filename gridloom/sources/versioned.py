@@ -17,6 +17,7 @@ from gridloom.operators.joins import broadcast_or_merge
 # A version holds either the whole table or changes to the versions before it.
 SNAPSHOT, CHANGES = "_SNAPSHOT", "_CHANGES"
 COMPACTION_INTERVAL = 16
+MAX_FOLDERS = 64 * COMPACTION_INTERVAL
 
 
 class VersionedTable:
@@ -79,7 +80,7 @@ class VersionedTable:
             self.replace(present.drop("deleted"))
             return
         self._write(rows, CHANGES)
-        if self._changes_outweigh_snapshot():
+        if self._needs_snapshot():
             self.replace(self.read())
 
     def insert_new(self, rows: DataFrame) -> None:
@@ -92,13 +93,16 @@ class VersionedTable:
             rows = rows.join(broadcast_or_merge(stored), self.key, "left_anti")
         self.upsert(rows)
 
-    def _changes_outweigh_snapshot(self) -> bool:
-        """Rewriting only then keeps the cost of all rewrites in proportion to the changes."""
+    def _needs_snapshot(self) -> bool:
+        """Whether the changes outweigh the snapshot, or are in too many folders to list quickly.
+
+        Waiting for that keeps the cost of all rewrites in proportion to the changes.
+        """
         folders = self.current_folders()
         if len(folders) % COMPACTION_INTERVAL:
             return False
         sizes = [self._files.getContentSummary(self._path(f)).getLength() for f in folders]
-        return sum(sizes[1:]) > sizes[0]
+        return sum(sizes[1:]) > sizes[0] or len(folders) >= MAX_FOLDERS
 
     def _versions(self, marker: str = "") -> list[int]:
         found = self._files.globStatus(self._path(f"{self.folder}/version=*/{marker}")) or []

@@ -1,12 +1,16 @@
 """The properties of the plans that the library's scalability rests on."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from gridloom.operators.catalog import within_extent
 from gridloom.operators.layout import rasterize
+from gridloom.operators.pieces import find_pieces
 from gridloom.operators.support import space_time_support
 from gridloom.plans import cleaning, comparison, feeds, focal, layout, neighbors, rasters, shapes
 from tests.helpers import plan_of
@@ -97,3 +101,9 @@ def test_a_stuck_cell_is_split_over_tasks(spark, settings):
     totals = space_time_support(readings, 300).groupBy("n_support").count()
     assert totals.collect() == [(1, 100_000)]
     assert "skew=true" in plan_of(totals)
+
+
+def test_kernels_load_where_the_package_is_not_installed(tmp_path):
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'gridloom' not in sys.modules"
+    kernel = cloudpickle.dumps(find_pieces)
+    subprocess.run([sys.executable, "-c", load], input=kernel, cwd=tmp_path, check=True)
