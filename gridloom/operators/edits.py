@@ -7,7 +7,7 @@ from gridloom.functions import bits
 from gridloom.functions.coordinates import CELL, EXTENT, GRID, WINDOW
 from gridloom.operators.blocks import BLOCK, each_position, pack, surround
 from gridloom.operators.catalog import check_positions
-from gridloom.operators.joins import PARQUET_EXPANSION, fits_broadcast
+from gridloom.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
 from gridloom.operators.neighbors import count_neighbors, next_plane
 from gridloom.rules import Rule
 
@@ -42,8 +42,8 @@ def edit_blocks(blocks: DataFrame, edits: DataFrame) -> DataFrame:
     """
     planes = pack(edits, added="present").withColumnRenamed("bits", "edited")
     near = surround(planes, reach=2, planes=["edited", "added"])
-    if fits_broadcast(edits, PARQUET_EXPANSION):
-        # A few edits pick their blocks out of the scan, so the others are not shuffled.
+    # An edit is near at most four blocks. A few are picked out of the scan before it is shuffled.
+    if fits_broadcast(edits, MAX_BROADCAST_ROWS // 4):
         blocks = blocks.join(F.broadcast(near.select(BLOCK_KEY)), BLOCK_KEY, "left_semi")
     return near.join(blocks, BLOCK_KEY, "left").selectExpr(
         *BLOCK_KEY, "nvl(bits, 0L) & ~edited | added AS bits", "edited"

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from gridloom.functions.coordinates import EXTENT
 from gridloom.sources.scratch import materialize
 
+# A stripe is 2^5 positions wide.
 STRIPE_SHIFT = 5
 MAX_STRIPES = 4096
 HASH_SALTS = 16
-# Runs of nearby positions take about this much more room in memory than in their files.
-PARQUET_EXPANSION = 16
+MAX_BROADCAST_ROWS = 1 << 21
+# A table of so few bytes is not worth a job to count its rows.
+TRIVIAL_BYTES = 1 << 17
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -37,19 +39,19 @@ def join_on(
     return joined.drop(*others.values())
 
 
-def fits_broadcast(table: DataFrame, expansion: int = 1) -> bool:
-    """Whether `expansion` times the table's size is within the session's broadcast threshold."""
+def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a table is within the session's broadcast threshold, and within `max_rows`.
+
+    The threshold applies to file sizes, and runs of ids or positions compress to next to nothing.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size * expansion <= limit
+    return size <= limit and (size <= TRIVIAL_BYTES or table.count() <= max_rows)
 
 
-def broadcast_or_merge(positions: DataFrame) -> DataFrame:
-    """Hint that a stored table of positions be broadcast if it is small, else that both sides sort.
-
-    By file size alone, Spark would broadcast millions of such rows, or the other side of the join.
-    """
-    return positions.hint("broadcast" if fits_broadcast(positions, PARQUET_EXPANSION) else "merge")
+def broadcast_or_merge(table: DataFrame) -> DataFrame:
+    """Hint that a table be broadcast if it fits, and otherwise that neither side of its join is."""
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 class Salt(NamedTuple):

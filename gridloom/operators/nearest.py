@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.blocks import grid_columns, join_per_grid, overlay, unpack
 from gridloom.operators.boxes import FAN_BITS, PARENT, box_levels
-from gridloom.operators.joins import join_on, join_popular
+from gridloom.operators.joins import join_on, join_popular, union_all
 from gridloom.operators.tiles import TILE_SIDE
 from gridloom.operators.windows import Columns, Windows, map_block_windows
 from gridloom.sources.scratch import materialize, materialize_and_check
@@ -59,9 +59,11 @@ def _nearest_in_window(windows: Windows) -> Columns:
 def _search_boxes(cells: DataFrame, old: DataFrame) -> DataFrame:
     """Descend the boxes of the old cells, keeping per cell those that may hold its nearest."""
     keys = grid_columns(old)
-    grids = materialize(cells.selectExpr(*keys).distinct(), "grids")
-    longest = grids.selectExpr("max(greatest(height, width))").first()[0]
-    targets = unpack(join_per_grid(old, grids, keys))
+    wanted = join_per_grid(old, cells.selectExpr(*keys).distinct(), keys)
+    wanted, any_old = materialize_and_check(wanted, "targets", "bits != 0")
+    if not any_old:
+        return cells
+    targets, longest = unpack(wanted), wanted.selectExpr("max(greatest(height, width))").first()[0]
     probes = cells.selectExpr("*", "0L AS parent_i", "0L AS parent_j", f"{UNBOUNDED}L AS bound")
     area = "xxhash64(shiftright(i, 7), shiftright(j, 7))"
     for boxes in reversed(box_levels(targets, keys, -(-longest.bit_length() // FAN_BITS))):
@@ -93,5 +95,5 @@ def snap_nearest(
     matches, any_unsure = materialize_and_check(nearby, "nearby", unsure)
     if any_unsure:
         far = _search_boxes(matches.where(unsure).drop("near_i", "near_j"), old)
-        matches = matches.where(f"NOT ({unsure})").unionByName(far)
+        matches = union_all([matches.where(f"NOT ({unsure})"), far])
     return matches.selectExpr("*", f"{DISTANCE} AS dist_sq")

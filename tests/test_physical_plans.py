@@ -9,10 +9,12 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from gridloom.operators.catalog import within_extent
+from gridloom.operators.joins import fits_broadcast
 from gridloom.operators.layout import rasterize
 from gridloom.operators.pieces import find_pieces
 from gridloom.operators.support import space_time_support
 from gridloom.plans import cleaning, comparison, feeds, focal, layout, neighbors, rasters, shapes
+from gridloom.sources.scratch import materialize
 from tests.helpers import plan_of
 
 
@@ -69,6 +71,13 @@ def test_peaks_are_limited_before_they_are_shuffled(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .*10, Partial", plan)
 
 
+def test_a_small_file_of_many_rows_is_not_broadcast(spark):
+    positions = spark.range(3_000_000).selectExpr("id div 1000 AS i", "id % 1000 AS j")
+    stored = materialize(positions, "positions")
+    assert fits_broadcast(stored, max_rows=3_000_000)
+    assert not fits_broadcast(stored)
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_busy_grid_stays_spread_when_the_catalog_is_large(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

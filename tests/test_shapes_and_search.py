@@ -62,6 +62,12 @@ def test_nearest_at_any_distance(spark, height, width, old, new):
     assert rows(matches) == ordered([*expected, ("unmatched", 2, 2, None, None, None)])
 
 
+def test_nearest_in_a_large_grid_without_old_cells(spark):
+    new = block_frame(spark, {"a": (999, 999, {(2, 2)})})
+    matches = snap_nearest(block_frame(spark, {}), new).drop("height", "width")
+    assert rows(matches) == [("a", 2, 2, None, None, None)]
+
+
 def test_zones_of_any_size_in_a_huge_grid(spark):
     cells = {(i, j): i - j for i, j in random_cells(40, 40, 0.5, 7)}
     cells |= {(10**k + 3, LARGEST - 7**k): k for k in range(10)}
