@@ -16,7 +16,7 @@ from gridloom.operators.graphs import NODE, follow
 from gridloom.operators.joins import join_on, union_all
 from gridloom.operators.rasters import raster_tiles
 from gridloom.operators.stacks import shift
-from gridloom.operators.tiles import TILE, TILE_SIDE, copy_to_tiles
+from gridloom.operators.tiles import TILE_SIDE, copy_to_tiles
 from gridloom.operators.windows import Columns, Windows, map_windows
 from gridloom.sources.scratch import materialize_and_check
 
@@ -119,11 +119,9 @@ def basins(rows: DataFrame, by: Sequence[str] = GRID, tile_side: int = TILE_SIDE
     large = rows.where(f"greatest(height, width) > {tile_side}")
     large_tiles = raster_tiles(large, by, tile_side, halo=1)
     crossings = map_windows(large_tiles, keys, _crossings, CROSSING, tile_side, halo=1)
-    inlets = (
-        copy_to_tiles(_resolve_inlets(crossings, keys), tile_side, reach=1)
-        .groupBy(*by, *TILE)
-        .agg(F.expr("collect_list(struct(i, j, to_i, to_j, steps, inflow)) AS inlets"))
+    inlets = copy_to_tiles(_resolve_inlets(crossings, keys), tile_side, reach=1).selectExpr(
+        "*", "struct(i, j, to_i, to_j, steps, inflow) AS entry"
     )
-    tiles = join_on(raster_tiles(rows, by, tile_side, halo=1), inlets, by, TILE, "left")
+    tiles = raster_tiles(rows, by, tile_side, halo=1, inlets=inlets)
     result = "i BIGINT, j BIGINT, sink_i BIGINT, sink_j BIGINT, n_steps BIGINT, n_upstream BIGINT"
     return map_windows(tiles, by, _finish, result, tile_side, halo=1)

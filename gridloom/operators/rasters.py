@@ -26,9 +26,12 @@ def distinct_rows(rows: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
     return rows.dropDuplicates([*by, *EXTENT, "i"])
 
 
-def raster_tiles(rows: DataFrame, by: Sequence[str], side: int, halo: int) -> DataFrame:
-    """One row per tile, for `map_windows`."""
-    return gather_strips(row_strips(distinct_rows(rows, by), by, halo, side), by, side, halo)
+def raster_tiles(
+    rows: DataFrame, by: Sequence[str], side: int, halo: int, **extras: DataFrame
+) -> DataFrame:
+    """One row per tile, as `gather_strips` makes it for `map_windows`."""
+    strips = row_strips(distinct_rows(rows, by), by, halo, side)
+    return gather_strips(strips, by, side, halo, **extras)
 
 
 def pixel_windows(

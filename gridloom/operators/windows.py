@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from gridloom.functions.bits import SIDE
 from gridloom.functions.coordinates import EXTENT
 from gridloom.operators.blocks import BLOCK, FIRST_I, FIRST_J, grid_columns
+from gridloom.operators.joins import union_all
 from gridloom.operators.stacks import integers, to_mask
 from gridloom.operators.tiles import TILE, copy_along, copy_to_tiles, per_tile
 
@@ -143,10 +144,18 @@ def map_windows(
     return tiles.mapInArrow(run, schema)
 
 
-def gather_strips(strips: DataFrame, by: Sequence[str], side: int, halo: int) -> DataFrame:
-    """One row per tile with its `strips`, which must already be cut to its columns and halo."""
-    gathered = "collect_list(struct(i, first_j, vals)) AS strips"
-    return per_tile(copy_along(strips, "i", side, halo), [*by, *EXTENT], gathered)
+def gather_strips(
+    strips: DataFrame, by: Sequence[str], side: int, halo: int, **extras: DataFrame
+) -> DataFrame:
+    """One row per tile with its `strips`, which must already be cut to its columns and halo.
+
+    Each named extra table, of tiles and an `entry`, is gathered by the same shuffle under its name.
+    """
+    keys, entry = [*by, *EXTENT], "struct(i, first_j, vals) AS entry"
+    tables = {"strips": copy_along(strips, "i", side, halo).selectExpr("*", entry), **extras}
+    entries = (table.selectExpr(*keys, *TILE, f"entry AS {name}") for name, table in tables.items())
+    lists = (f"collect_list({name}) AS {name}" for name in tables)
+    return per_tile(union_all(entries), keys, *lists)
 
 
 def blocks_by_tile(blocks: DataFrame, side: int, halo: int) -> DataFrame:
