@@ -13,6 +13,12 @@ def require_int(name: str, value: int, minimum: int = 0, maximum: int | None = N
         raise ValueError(f"{name} must be at most {maximum}, got {value}")
 
 
+def require_share(name: str, value: float) -> None:
+    """Raise `ValueError` unless `value` is above 0 and at most 1."""
+    if not 0 < value <= 1:
+        raise ValueError(f"{name} must be above 0 and at most 1, got {value}")
+
+
 def inclusive_range(name: str, first: int, last: int, maximum: int) -> range:
     """The integers `first..last`; a negative, too large or reversed range is refused."""
     require_int(f"the first {name}", first, 0, maximum)

@@ -3,11 +3,40 @@
 import re
 import tempfile
 import uuid
+from contextvars import ContextVar
+from dataclasses import dataclass, replace
+from functools import cache
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.sources.files import Files
+
 SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folders that the innermost open `ScratchScope` will delete.
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
+
+@dataclass(frozen=True)
+class Stored:
+    """A scratch table, with what was measured while it was written."""
+
+    rows: DataFrame
+    n_rows: int
+    measures: dict[str, Any]
+    folder: str
+
+    def view(self, rows: DataFrame) -> "Stored":
+        """The same for `rows` that derive from this table and are no more than its own."""
+        return replace(self, rows=rows)
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="gridloom-")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,13 +51,27 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SETTING} to a folder that all executors can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridloom-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/gridloom/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/gridloom/{purpose}-{uuid.uuid4().hex}"
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows and read them back. Their shuffle files are of no further use, and are freed."""
+    spark = rows.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -36,13 +79,48 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Later steps read only the columns they need and are planned with the table's real size.
     """
-    folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write(rows, new_folder(rows.sparkSession, purpose))
+
+
+def store(rows: DataFrame, purpose: str, **measures: Column) -> Stored:
+    """Like `materialize`, and get the row count and other aggregates without a further job."""
+    seen, folder = Observation(), new_folder(rows.sparkSession, purpose)
+    named = [measure.alias(name) for name, measure in measures.items()]
+    table = _write(rows.observe(seen, F.count("*").alias("n_rows"), *named), folder)
+    measured = dict(seen.get)
+    return Stored(table, measured.pop("n_rows"), measured, folder)
 
 
 def materialize_and_check(rows: DataFrame, purpose: str, condition: str) -> tuple[DataFrame, bool]:
     """Like `materialize`, and tell without a further job whether any row meets `condition`."""
-    seen = Observation()
-    table = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS n")), purpose)
-    return table, seen.get["n"] > 0
+    table = store(rows, purpose, matches=F.count_if(F.expr(condition)))
+    return table.rows, table.measures["matches"] > 0
+
+
+class ScratchScope:
+    """Deletes, when its `with` block ends, the scratch folders that the library made inside it.
+
+    DataFrames that were built in the block cannot be read afterwards, so write results out before
+    it ends, or `keep` their tables. Scopes nest.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> Self:
+        self._outer = _scoped_folders.get()
+        _scoped_folders.set(self._folders)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _scoped_folders.set(self._outer)
+        for folder in self._folders:
+            Files(self._spark, folder).delete(folder)
+
+    def keep(self, table: Stored) -> Stored:
+        """Hand a table of this scope over to the enclosing one, or keep it for good."""
+        self._folders.remove(table.folder)
+        if self._outer is not None:
+            self._outer.append(table.folder)
+        return table
