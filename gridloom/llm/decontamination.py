@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int, require_share
-from gridloom.llm.frames import join_skewed, let, one_row_per_id, sized, unique_texts
+from gridloom.llm.frames import join_skewed, let, one_row_per_id, sized, unique_texts, without_ids
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
 SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
@@ -142,3 +142,9 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
         .agg(F.count("item_id").alias("n_items"), F.max("containment").alias("containment"))
         .selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "containment")
     )
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """The documents in which `find_leaks` finds nothing: one row per id, with all its columns."""
+    docs = one_row_per_id(docs, "doc_id", "text")
+    return without_ids(docs, find_leaks(docs, items, threshold))

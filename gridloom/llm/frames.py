@@ -1,13 +1,16 @@
-"""DataFrame steps that the operators share: unique ids, and joins that are safe at any size."""
+"""DataFrame steps that the operators share: unique ids, skew-safe joins and Arrow maps."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridloom.llm.ragged import bounded_slices
 from gridloom.sources.scratch import Stored, store
 
 # For rows of a few numbers each, this is some tens of megabytes.
@@ -34,6 +37,29 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def add_columns(
+    rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], list[pa.Array]]
+) -> DataFrame:
+    """`rows` with the columns of `schema`, which replace their namesakes.
+
+    `compute` gets slices of `source` that are bounded in size. It is broadcast with all that it
+    refers to, such as a model.
+    """
+    added = StructType.fromDDL(schema)
+    others = rows.drop(*added.names).columns
+    names = [f"column_{number}" for number in range(len(others))]
+    carried = rows.select(*map(quoted, others), source).toDF(*names, "source")
+    load = share(rows.sparkSession, compute)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = load()
+        for batch in bounded_slices(batches, "source"):
+            yield pa.record_batch(batch.columns[:-1] + loaded(batch["source"]), names + added.names)
+
+    result = carried.mapInArrow(apply, StructType(carried.schema.fields[:-1] + added.fields))
+    return result.toDF(*others, *added.names)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives to a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -110,3 +136,16 @@ def unique_texts(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text` of one row per id, as `one_row_per_id` picks it. Null is empty text."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(string(text), '') AS text")
     return one_row_per_id(texts, "doc_id", "text")
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `doc_id` is not in `unwanted`, with their columns in order."""
+    ids = sized(store(unwanted.select("doc_id"), "unwanted-ids"))
+    return docs.join(ids, "doc_id", "left_anti").select(*map(quoted, docs.columns))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, with as many underscores behind it as it takes to differ from all columns."""
+    while name in map(str.lower, rows.columns):
+        name += "_"
+    return name

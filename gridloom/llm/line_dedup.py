@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
-from gridloom.llm.frames import join_skewed, let, one_row_per_id, quoted, sized
+from gridloom.llm.frames import join_skewed, let, one_row_per_id, quoted, sized, unused_name
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
 PADDING = " \t\r\x0b\x0c"
@@ -125,6 +125,19 @@ def _without(text: Column, runs: Column) -> Column:
     return F.when(runs.isNull(), text).otherwise(let(F.split(text, "\n"), rest))
 
 
+def _cut(docs: DataFrame, runs_column: str, min_lines: int, min_chars: int) -> DataFrame:
+    require_int("min_lines", min_lines, 1)
+    require_int("min_chars", min_chars, 1)
+    docs = one_row_per_id(docs, "doc_id", "text")
+    runs = _repeated_runs(docs, min_lines, min_chars)
+    runs = sized(runs, runs.measures["n_runs"]).withColumnRenamed("runs", runs_column)
+    cut = docs.join(runs, "doc_id", "left")
+    return cut.withColumn("text", _without(F.col("text"), F.col(runs_column))).select(
+        *map(quoted, docs.columns),
+        F.coalesce(runs_column, F.array().cast(RUNS_TYPE)).alias(runs_column),
+    )
+
+
 def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
     """Delete from `text` every run of lines that also begins at an earlier place.
 
@@ -139,13 +152,19 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     length are used whole. Rows without an id are left out, and of rows that share an id the one
     with the greatest text counts. No rows give no rows.
     """
-    require_int("min_lines", min_lines, 1)
-    require_int("min_chars", min_chars, 1)
-    docs = one_row_per_id(docs.drop("deleted_runs"), "doc_id", "text")
-    runs = _repeated_runs(docs, min_lines, min_chars)
-    runs = sized(runs, runs.measures["n_runs"]).withColumnRenamed("runs", "deleted_runs")
-    cut = docs.join(runs, "doc_id", "left")
-    return cut.withColumn("text", _without(F.col("text"), F.col("deleted_runs"))).select(
-        *map(quoted, docs.columns),
-        F.coalesce("deleted_runs", F.array().cast(RUNS_TYPE)).alias("deleted_runs"),
-    )
+    return _cut(docs.drop("deleted_runs"), "deleted_runs", min_lines, min_chars)
+
+
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, length_column: str | None = None
+) -> DataFrame:
+    """`delete_repeated_lines` with just the columns of `docs`, less the rows that it left blank.
+
+    If `docs` has `length_column`, that becomes the length of each text that changed.
+    """
+    runs = unused_name(docs, "runs")
+    cut, changed = _cut(docs, runs, min_lines, min_chars), F.size(runs) > 0
+    if length_column in docs.columns:
+        length = F.when(changed, F.length("text")).otherwise(quoted(length_column))
+        cut = cut.withColumn(length_column, length)
+    return cut.where(~changed | F.col("text").rlike(r"\S")).drop(runs)

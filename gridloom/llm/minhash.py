@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from gridloom.arguments import require_int, require_share
 from gridloom.llm import ragged
 from gridloom.llm.components import connected_components
-from gridloom.llm.frames import join_salted, join_skewed, sized, unique_texts
+from gridloom.llm.frames import (
+    join_salted,
+    join_skewed,
+    one_row_per_id,
+    sized,
+    unique_texts,
+    without_ids,
+)
 from gridloom.llm.words import split_at_spaces
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
@@ -249,3 +256,9 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
         )
         groups = scope.keep(store(groups, "near-duplicates")).rows
     return groups.selectExpr("*", "doc_id = component_id AS kept")
+
+
+def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
+    """The rows that `near_duplicates` keeps, with all their columns."""
+    docs = one_row_per_id(docs, "doc_id", "text")
+    return without_ids(docs, near_duplicates(docs, method).where("NOT kept"))

@@ -5,22 +5,19 @@ together in NumPy. Only the vocabulary is broadcast, so executors need no model
 """
 
 import re
-from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridloom.llm import ragged
-from gridloom.llm.frames import quoted, share
+from gridloom.llm.frames import add_columns
 from gridloom.llm.piece_merges import MergeTable
 from gridloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
-SLICE_SIZE = 1 << 20
 SPACE = ord(" ")
 
 
@@ -119,30 +116,6 @@ class Codec:
         return re.sub(r"[\udc80-\udcff]", "�", escaped)
 
 
-def _add_columns(
-    rows: DataFrame,
-    source: Column,
-    codec: Codec,
-    schema: str,
-    compute: Callable[[Codec, pa.Array], list[pa.Array]],
-) -> DataFrame:
-    """`rows` with the columns of `schema`, computed from `source`; they replace their namesakes."""
-    added = StructType.fromDDL(schema)
-    others = rows.drop(*added.names).columns
-    names = [f"column_{number}" for number in range(len(others))]
-    carried = rows.select(*map(quoted, others), source).toDF(*names, "source")
-    load_codec = share(rows.sparkSession, codec)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = load_codec()
-        for batch in ragged.bounded_slices(batches, "source", SLICE_SIZE):
-            computed = compute(loaded, batch["source"])
-            yield pa.record_batch(batch.columns[:-1] + computed, names + added.names)
-
-    result = carried.mapInArrow(apply, StructType(carried.schema.fields[:-1] + added.fields))
-    return result.toDF(*others, *added.names)
-
-
 def encode(
     docs: DataFrame, model: PieceModel, add_begin: bool = False, add_end: bool = True
 ) -> DataFrame:
@@ -151,13 +124,8 @@ def encode(
     A null or empty text gets only the begin and end ids that are asked for. Bytes that are no
     UTF-8 count as U+FFFD. Every row is kept with all its columns, also repeated ones.
     """
-    return _add_columns(
-        docs,
-        F.make_valid_utf8("text"),
-        Codec(model, add_begin, add_end),
-        "token_ids ARRAY<INT>",
-        lambda codec, texts: [codec.encode(texts)],
-    )
+    codec, text = Codec(model, add_begin, add_end), F.make_valid_utf8("text")
+    return add_columns(docs, text, "token_ids ARRAY<INT>", lambda texts: [codec.encode(texts)])
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -166,28 +134,18 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty list gives an empty text, and one with a null or an id outside the model gives
     null. Every row is kept with all its columns, also repeated ones.
     """
-    return _add_columns(
-        rows,
-        F.col("token_ids").cast("ARRAY<BIGINT>"),
-        Codec(model),
-        "decoded STRING",
-        lambda codec, ids: [codec.decode(ids)],
-    )
+    codec, ids = Codec(model), F.col("token_ids").cast("ARRAY<BIGINT>")
+    return add_columns(rows, ids, "decoded STRING", lambda lists: [codec.decode(lists)])
 
 
 def round_trip(
     docs: DataFrame, model: PieceModel, add_begin: bool = False, add_end: bool = True
 ) -> DataFrame:
     """`encode` and then `decode`, in one Python worker per task instead of two."""
+    codec, text = Codec(model, add_begin, add_end), F.make_valid_utf8("text")
 
-    def both(codec: Codec, texts: pa.Array) -> list[pa.Array]:
+    def both(texts: pa.Array) -> list[pa.Array]:
         ids = codec.encode(texts)
         return [ids, codec.decode(ids)]
 
-    return _add_columns(
-        docs,
-        F.make_valid_utf8("text"),
-        Codec(model, add_begin, add_end),
-        "token_ids ARRAY<INT>, decoded STRING",
-        both,
-    )
+    return add_columns(docs, text, "token_ids ARRAY<INT>, decoded STRING", both)

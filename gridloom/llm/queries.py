@@ -1,9 +1,73 @@
 """Ready-made queries: each applies one operator to whole tables in the folder `data_dir`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridloom.llm import decontamination, line_dedup, minhash, pieces
+from gridloom.llm import (
+    chats,
+    decontamination,
+    embedding_dedup,
+    line_dedup,
+    minhash,
+    perplexity,
+    pieces,
+    pitman_yor,
+    toxicity,
+    url_filter,
+    warc,
+)
+from gridloom.llm.crf import ChainModel
 from gridloom.llm.inputs import piece_model, read_table
+from gridloom.sources.scratch import new_folder
+
+TOXIC_FROM = 0.3
+TOXICITY_FOLDS, LANGUAGE_MODEL_FOLDS, HELD_OUT_FOLD = 4, 7, 2
+URL_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
+
+
+def is_held_out(n_folds: int) -> Column:
+    """Whether a `doc_id` is in the one of `n_folds` folds that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == HELD_OUT_FOLD
+
+
+def toxicity_tagger(docs: DataFrame, data_dir: str) -> ChainModel:
+    """A tagger fitted to those of `docs` that have a label and are not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.train_from_documents(docs, labels.where(~is_held_out(TOXICITY_FOLDS)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, whether that rejects it, and the offending spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(docs, toxicity_tagger(docs, data_dir)).select(
+        "doc_id",
+        is_held_out(TOXICITY_FOLDS).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Pitman-Yor model, and under plain token counts."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
+    model = pitman_yor.fit_language_model(docs.where(~held_out))
+    return perplexity.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +75,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that are no beginning or copy of another one, as training texts."""
+    return chats.format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by `URL_RULES` and by its aliases."""
+    pages = read_table(spark, data_dir, "pages")
+    return url_filter.filter_urls(pages, url_filter.rule_table(spark, URL_RULES))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it contains benchmark items, and how many."""
     docs = read_table(spark, data_dir, "documents")
@@ -29,8 +104,20 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC files in the shared folder, and report what reading them gives."""
+    folder = new_folder(spark, "archives")
+    warc.write_warc(warc.page_records(read_table(spark, data_dir, "pages")), folder)
+    return warc.index_pages(spark, folder)
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occurred before, and those runs."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     n_lines = "aggregate(deleted_runs, 0L, (n, run) -> n + run.last_line - run.first_line + 1)"
     return line_dedup.delete_repeated_lines(docs).selectExpr("*", f"{n_lines} AS n_deleted_lines")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group of near duplicates, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))

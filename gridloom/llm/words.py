@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridloom.llm.ragged import GOLDEN, flat_bytes, mix, offsets_of, ranges
+from gridloom.llm.ragged import GOLDEN, binary_array, flat_bytes, mix, offsets_of, ranges
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -23,6 +23,12 @@ class Words(NamedTuple):
         """A 64-bit hash of each word."""
         return hash_spans(self.data, self.starts, self.ends)
 
+    def strings(self) -> pa.Array:
+        """The words as Arrow strings."""
+        lengths = self.ends - self.starts
+        words = binary_array(self.data[ranges(self.starts, lengths)], offsets_of(lengths))
+        return words.cast(pa.string())
+
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all bytes of each span, read eight at a time."""
