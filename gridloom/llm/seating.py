@@ -18,7 +18,7 @@ from gridloom.llm.ragged import mix, run_offsets
 
 # Dishes with more customers are drawn from the saddle-point form of the same distribution.
 MAX_EXACT_CUSTOMERS = 256
-MAX_POISSON_MEAN, POISSON_TERMS, NEWTON_STEPS = 24, 64, 16
+MAX_POISSON_MEAN, POISSON_TERMS, NEWTON_STEPS, NUDGE = 24, 64, 16, 1.01
 
 
 def subkeys(keys: np.ndarray, purpose: int) -> np.ndarray:
@@ -91,17 +91,29 @@ class TableSampler:
                 tables[alike] += _choose(terms, rates[alike], keys[alike])
         return tables
 
+    def _saddle_point(self, customers: np.ndarray, rates: np.ndarray) -> list[np.ndarray]:
+        """Tilt free seatings so that they have these customers on average.
+
+        Returns their mean of tables, the covariance of tables and customers, and the variance of
+        customers.
+        """
+        d, tilt = self._discount, np.zeros(len(customers))
+        for _ in range(NEWTON_STEPS):
+            damped = rates * (1 + tilt) ** -d
+            slope = 1 - d + damped * (1 - d * tilt / (1 + tilt))
+            tilt += (customers - 1 - (1 - d + damped) * tilt) / slope
+        mean = -rates / d * np.expm1(-d * np.log1p(tilt))
+        return [mean, damped * tilt, tilt * (1 + tilt) * slope]
+
     def _further_tables(
         self, customers: np.ndarray, rates: np.ndarray, keys: np.ndarray
     ) -> np.ndarray:
         """Tables beyond the first: Poisson if few are expected, and otherwise normal."""
-        d, saddle = self._discount, np.zeros(len(customers))
-        for _ in range(NEWTON_STEPS):
-            damped = rates * (1 + saddle) ** -d
-            slope = 1 - d + damped * (1 - d * saddle / (1 + saddle))
-            saddle += (customers - 1 - (1 - d + damped) * saddle) / slope
-        mean = -rates / d * np.expm1(-d * np.log1p(saddle))
-        variance = np.maximum(mean - damped**2 * saddle / ((1 + saddle) * slope), 0)
+        mean, covariance, spread = self._saddle_point(customers, rates)
+        variance = np.maximum(mean - covariance**2 / spread, 0)
+        # The next term of the expansion is how fast the spread changes with the rate.
+        nudged = self._saddle_point(customers, rates * NUDGE)[2]
+        mean = np.maximum(mean - np.log(nudged / spread) / (2 * np.log(NUDGE)), mean)
         further = np.rint(mean + np.sqrt(variance) * normals(keys)).astype(np.int64)
         few = mean < MAX_POISSON_MEAN
         log_factorials = np.log(np.maximum(np.arange(POISSON_TERMS), 1)).cumsum()
