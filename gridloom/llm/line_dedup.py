@@ -3,7 +3,7 @@
 From each line, the shortest run that is long enough to delete is a window. The smallest line hash
 in a window is its fingerprint (Schleimer et al., "Winnowing", 2003), so equal windows are certain
 to share one. Positions whose fingerprint occurs elsewhere are extended backwards and forwards to
-the windows around them. Equal extensions are grouped, never paired, which keeps the work linear
+the runs around them. Equal extensions are grouped, never paired, which keeps the work linear
 however often a line recurs. All but the first of a group are deleted, and merge into whole runs.
 """
 
@@ -43,7 +43,7 @@ def _with_windows(lines: Column, min_lines: int, min_chars: int) -> Column:
     return F.transform(
         lines,
         lambda line, at: F.struct(
-            line.number.alias("number"),
+            F.struct(at.alias("rank"), line.number.alias("number")).alias("place"),
             line.hash.alias("hash"),
             let(F.slice(lines, at + 1, min_lines), width).alias("width"),
         ),
@@ -65,29 +65,37 @@ def _fingerprints(lines: DataFrame, min_lines: int) -> DataFrame:
     return lines.selectExpr("doc_id", positions)
 
 
-def _extensions(matches: DataFrame) -> DataFrame:
-    """The windows that cover each position: a hash of their `content`, and their lines."""
-    windows = """inline(array_compact(transform(around, (line, start) ->
-        if(start <= at AND at < start + line.width, named_struct(
-            'content', xxhash64(slice(around, start + 1, line.width).hash),
-            'first_line', line.number,
-            'last_line', around[start + line.width - 1].number
-        ), NULL)
-    )))"""
-    return matches.selectExpr("doc_id", windows)
+def _extensions(matches: DataFrame, min_lines: int) -> DataFrame:
+    """Extend each position back and forth to every run that counts, up to `min_lines` lines.
 
+    Returns a hash of each one's `content`, and its `first` and `last` line. Longer runs are covered
+    by these, as they overlap.
+    """
+    widths = f"sequence(line.width, least({min_lines}, size(around) - start))"
+    return (
+        matches.selectExpr("*", "posexplode(around) AS (start, line)")
+        .where("start <= at AND at < start + line.width")
+        .selectExpr("*", f"explode({widths}) AS width")
+        .selectExpr(
+            "doc_id",
+            "xxhash64(slice(around, start + 1, width).hash) AS content",
+            "line.place AS first",
+            "around[start + width - 1].place AS last",
+        )
+    )
 
-def _merged(windows: Column) -> Column:
-    """Sorted windows, none inside another, as runs that neither touch nor overlap."""
+
+def _merged(parts: Column) -> Column:
+    """Sorted runs, none inside another, joined where they overlap or only blank lines part them."""
 
     def apart(before: Column, after: Column) -> Column:
-        return F.coalesce(before.last_line + 1 < after.first_line, F.lit(True))
+        return F.coalesce(before.last.rank + 1 < after.first.rank, F.lit(True))
 
     return F.zip_with(
-        F.filter(windows, lambda window, at: apart(F.get(windows, at - 1), window)),
-        F.filter(windows, lambda window, at: apart(window, F.get(windows, at + 1))),
-        lambda first, last: first.withField("last_line", last.last_line),
-    )
+        F.filter(parts, lambda part, at: apart(F.get(parts, at - 1), part)),
+        F.filter(parts, lambda part, at: apart(part, F.get(parts, at + 1))),
+        lambda opening, closing: F.struct(opening.first.number, closing.last.number),
+    ).cast(RUNS_TYPE)
 
 
 def _repeated_runs(docs: DataFrame, min_lines: int, min_chars: int) -> Stored:
@@ -100,14 +108,20 @@ def _repeated_runs(docs: DataFrame, min_lines: int, min_chars: int) -> Stored:
         positions = _fingerprints(lines, min_lines)
         shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
         matches = join_skewed(positions, store(shared, "fingerprints"), "fingerprint", "doc_id")
-        windows = store(_extensions(matches), "windows").rows
-        place = F.struct("doc_id", "first_line")
+        extended = store(_extensions(matches, min_lines), "extensions").rows
+        place = F.struct("doc_id", "first.number")
         extremes = F.min(place).alias("origin"), F.max(place).alias("latest")
-        repeated = windows.groupBy("content").agg(*extremes).where("origin != latest")
+        repeated = extended.groupBy("content").agg(*extremes).where("origin != latest")
         origins = store(repeated.drop("latest"), "origins")
-        later = join_skewed(windows, origins, "content", "doc_id").where(place != F.col("origin"))
-        in_order = F.sort_array(F.collect_set(F.struct("first_line", "last_line")))
-        runs = later.groupBy("doc_id").agg(let(in_order, _merged).alias("runs"))
+        in_order = F.sort_array(F.collect_list(F.struct("first", "last")))
+        runs = (
+            join_skewed(extended, origins, "content", "doc_id")
+            .where(place != F.col("origin"))
+            .groupBy("doc_id", "first")
+            .agg(F.max("last").alias("last"))
+            .groupBy("doc_id")
+            .agg(let(in_order, _merged).alias("runs"))
+        )
         return scope.keep(store(runs, "repeated-runs", n_runs=F.sum(F.size("runs"))))
 
 
@@ -144,7 +158,7 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     A run counts if it has `min_lines` lines or `min_chars` characters. Places are ordered by
     `doc_id`, then by line, so a text can repeat itself, and the first copy of each line stays.
     Lines end at LF and are compared by a 64-bit hash, without the white space around them. Blank
-    lines neither count nor break a run.
+    lines neither count nor break a run, and go if the lines on both sides do.
 
     Returns the columns of `docs` with the new `text`, and `deleted_runs`: the `first_line` and
     `last_line` of each deleted run, from 1. An input column of that name is replaced. Null and
