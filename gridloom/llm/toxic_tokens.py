@@ -20,6 +20,7 @@ STEM_BYTES = (4, 5, 6, 7)
 # A cue's share of toxic documents is above `MIN_CUE_SHARE` by so many standard errors.
 CUE_CONFIDENCE, MIN_CUE_SHARE = 2.0, 0.4
 MAX_CUES = 1 << 18
+BALLOTS = 2
 
 
 def lower_case_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -54,20 +55,23 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"key": keys, "n": np.bincount(slot), "n_toxic": n_toxic})
 
 
-def _suspects(labelled: DataFrame) -> pd.Index:
-    """The features that go with toxic documents, strongest first, by Wilson's lower bound."""
+def _suspects(labelled: DataFrame) -> pd.Series:
+    """The features that go with toxic documents, and how many clean ones have each.
+
+    They are ranked by Wilson's lower bound on their share of toxic documents.
+    """
     z = CUE_CONFIDENCE
     bound = f"(k + {z * z / 2}d - {z}d * sqrt(k / n * (n - k) + {z * z / 4}d)) / (n + {z * z}d)"
     strongest = (
         labelled.mapInArrow(_count_features, "key BIGINT, n BIGINT, n_toxic BIGINT")
         .groupBy("key")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("k"))
-        .selectExpr("key", f"{bound} AS strength")
+        .selectExpr("key", "n - k AS n_clean", f"{bound} AS strength")
         .where(F.col("strength") > MIN_CUE_SHARE)
         .orderBy(F.desc("strength"), "key")
         .limit(MAX_CUES)
     )
-    return pd.Index(strongest.toArrow()["key"].to_numpy())
+    return strongest.toArrow().to_pandas().set_index("key")["n_clean"]
 
 
 def _best_rank(tokens: Tokens, ranked: pd.Index) -> np.ndarray:
@@ -76,22 +80,32 @@ def _best_rank(tokens: Tokens, ranked: pd.Index) -> np.ndarray:
     return np.where(places < 0, len(ranked), places).min(axis=1)[tokens.kinds]
 
 
-def _cues(labelled: DataFrame, suspects: pd.Index) -> pd.Index:
-    """The suspects that are the strongest in some toxic document.
-
-    This clears the harmless words of a toxic text that was copied many times.
-    """
-    load_suspects = share(labelled.sparkSession, suspects)
+def _votes(labelled: DataFrame, ranked: pd.Index) -> pd.Series:
+    """For each feature, the number of toxic documents in which no other one ranks before it."""
+    load_ranked = share(labelled.sparkSession, ranked)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranked = load_suspects()
+        ranked = load_ranked()
         for batch in ragged.bounded_slices(batches, "text"):
             tokens = featurize(lower_case_words(batch["text"])[0])
             best = np.minimum.reduceat(_best_rank(tokens, ranked), np.unique(tokens.offsets)[:-1])
-            yield pa.record_batch({"place": np.unique(best[best < len(ranked)])})
+            yield pa.record_batch({"key": ranked[best[best < len(ranked)]].to_numpy()})
 
-    votes = labelled.where("toxic = 1").mapInArrow(vote, "place BIGINT").distinct()
-    return suspects[votes.toArrow()["place"].to_numpy()]
+    votes = labelled.where("toxic = 1").mapInArrow(vote, "key BIGINT").groupBy("key").count()
+    return votes.toArrow().to_pandas().set_index("key")["count"].reindex(ranked, fill_value=0)
+
+
+def _cues(labelled: DataFrame, n_clean: pd.Series) -> pd.Index:
+    """The suspects that still go with toxic documents if each of those counts for just one.
+
+    This clears the harmless words of a toxic text that was copied many times.
+    """
+    for _ in range(BALLOTS):
+        votes = _votes(labelled, n_clean.index)
+        is_cue = votes > MIN_CUE_SHARE * (votes + n_clean)
+        strength = votes / (votes + n_clean + CUE_CONFIDENCE**2)
+        n_clean = n_clean.loc[strength.sort_values(ascending=False, kind="stable").index]
+    return is_cue.index[is_cue]
 
 
 def label_tokens(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -109,7 +123,7 @@ def label_tokens(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = labelled.selectExpr("make_valid_utf8(text) AS text", "int(toxic) AS toxic")
     labelled = store(labelled, "labelled-texts").rows
     suspects = _suspects(labelled)
-    load_lists = share(docs.sparkSession, (suspects, _cues(labelled, suspects)))
+    load_lists = share(docs.sparkSession, (suspects.index, _cues(labelled, suspects)))
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = load_lists()
