@@ -2,26 +2,33 @@
 
 Every write is an ordinary Parquet write to a new folder `version=N`, followed by a marker file.
 Readers use marked folders only, so a stopped job leaves the previous content readable. Nothing is
-overwritten or deleted. A table takes one writer at a time.
+overwritten, and only `expire` deletes. A table takes one writer at a time.
 """
 
-import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridloom.operators.joins import broadcast_or_merge
+from gridloom.sources.files import Files
 
 # A version holds either the whole table or changes to the versions before it.
 SNAPSHOT, CHANGES = "_SNAPSHOT", "_CHANGES"
 COMPACTION_INTERVAL = 16
 MAX_FOLDERS = 64 * COMPACTION_INTERVAL
+BUCKET_BYTES, MAX_BUCKETS = 1 << 26, 1 << 14
 
 
 class VersionedTable:
-    """The table in `folder`. To change single rows, a writer names `key` columns without nulls."""
+    """The table in `folder`. To change single rows, a writer names `key` columns without nulls.
+
+    Rows that are used together can be stored together, so that `read(near=...)` skips the others:
+    either by `partition_by` columns, or by `cluster`, an integer expression over the key. Clusters
+    are dealt to as many bucket folders as the table's size calls for.
+    """
 
     def __init__(
         self,
@@ -29,46 +36,70 @@ class VersionedTable:
         folder: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        cluster: str | None = None,
     ) -> None:
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder, self.cluster = spark, folder, cluster
         self.key, self.partition_by = list(key), list(partition_by)
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = Files(spark, folder)
+        self._live: list[int] = []
+        self._written: list[int] = []
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._versions(SNAPSHOT))
+        self._catch_up()
+        return bool(self._live)
 
     def current_folders(self) -> list[str]:
         """The newest snapshot, then the changes since. All earlier folders can be expired."""
-        snapshots = self._versions(SNAPSHOT)
-        if not snapshots:
+        if not self.exists():
             raise FileNotFoundError(f"{self.folder} holds no completely written table")
-        later = [version for version in self._versions(CHANGES) if version > snapshots[-1]]
-        return [f"{self.folder}/version={version}" for version in [snapshots[-1], *later]]
+        return [self._folder_of(version) for version in self._live]
+
+    def tag(self) -> int | None:
+        """The tag of the latest write. It tells a job that is run again how far it got."""
+        if not self.exists():
+            return None
+        marker = CHANGES if len(self._live) > 1 else SNAPSHOT
+        return self._files.read_json(f"{self._folder_of(self._live[-1])}/{marker}").get("tag")
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not affect the returned DataFrame."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of now. Later writes do not affect the returned DataFrame.
+
+        With `near`, only those partitions and buckets are read in which its rows would be stored.
+        """
         snapshot, *later = self.current_folders()
-        layout = self._read_marker(f"{snapshot}/{SNAPSHOT}")
+        layout = self._layout()
         key, schema = layout["key"], StructType.fromJson(layout["schema"])
-        columns = schema.fieldNames()
-        rows = self.spark.read.schema(schema).parquet(snapshot).select(columns)
+        columns, wanted = schema.fieldNames(), F.lit(True)
+        folder_columns = self._folder_columns(layout)
+        if "bucket" in folder_columns:
+            schema = schema.add("bucket", "long")
+        if near is not None:
+            for name, value in folder_columns.items():
+                wanted &= F.col(name).isin(near.select(F.collect_set(value)).first()[0])
+        rows = self.spark.read.schema(schema).parquet(snapshot).where(wanted).select(columns)
         if not later:
             return rows
         schema = schema.add("deleted", "boolean").add("version", "long")
-        changes = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*later)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        changes = reader.parquet(*later).where(wanted)
         newest_first = Window.partitionBy(key).orderBy(F.desc("version"))
         latest = changes.withColumn("age", F.row_number().over(newest_first))
         changed_keys = broadcast_or_merge(changes.select(key))
         untouched = rows.join(changed_keys, key, "left_anti").select(columns)
         return untouched.union(latest.where("age = 1 AND deleted IS NOT TRUE").select(columns))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, tag: int | None = None) -> None:
         """Make `rows` the whole content."""
-        self._write(rows, SNAPSHOT)
-
-    def upsert(self, rows: DataFrame) -> None:
+        n_buckets = self._layout()["n_buckets"] if self.cluster and self.exists() else 1
+        layout = {"cluster": self.cluster, "n_buckets": n_buckets, "tag": tag}
+        folder = self._write(rows, SNAPSHOT, layout)
+        if self.cluster:
+            needed = min(math.ceil(self._files.size(folder) / BUCKET_BYTES), MAX_BUCKETS)
+            if needed > 2 * n_buckets:
+                self._write(self.read(), SNAPSHOT, layout | {"n_buckets": needed})
+
+    def upsert(self, rows: DataFrame, tag: int | None = None) -> None:
         """Insert or replace rows by key. If they have a column `deleted`, true deletes the key.
 
         Only `rows` are written, so the cost does not depend on the size of the table.
@@ -77,22 +108,62 @@ class VersionedTable:
             raise ValueError("changing single rows needs a key")
         if not self.exists():
             present = rows.where("NOT deleted") if "deleted" in rows.columns else rows
-            self.replace(present.drop("deleted"))
+            self.replace(present.drop("deleted"), tag)
             return
-        self._write(rows, CHANGES)
+        self._write(rows, CHANGES, self._layout() | {"tag": tag})
         if self._needs_snapshot():
-            self.replace(self.read())
+            self.replace(self.read(), tag)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. Partitions out of their range are not read."""
+        """Add the rows whose key is not stored yet. Only their own partitions are read."""
         if self.exists():
-            stored = self.read().select(self.key)
-            for column in set(self.partition_by) & set(self.key):
-                first, last = rows.select(F.min(column), F.max(column)).first()
-                stored = stored.where(F.col(column).between(first, last))
+            stays_put = set(self.partition_by) <= set(self.key)
+            stored = self.read(near=rows if stays_put else None).select(self.key)
             rows = rows.join(broadcast_or_merge(stored), self.key, "left_anti")
         self.upsert(rows)
 
+    def expire(self) -> None:
+        """Delete the versions that this very object wrote and that a snapshot has superseded.
+
+        DataFrames that were read from them stop working.
+        """
+        while self._written and self.exists() and self._written[0] < self._live[0]:
+            self._files.delete(self._folder_of(self._written.pop(0)))
+
+    def _folder_of(self, version: int | str) -> str:
+        return f"{self.folder}/version={version}"
+
+    def _layout(self) -> dict:
+        stored = self._files.read_json(f"{self._folder_of(self._live[0])}/{SNAPSHOT}")
+        return {"n_buckets": 1} | stored
+
+    def _folder_columns(self, layout: dict) -> dict[str, Column]:
+        columns = {name: F.col(name) for name in self.partition_by}
+        if layout["n_buckets"] > 1:
+            columns["bucket"] = F.pmod(F.expr(layout["cluster"]), layout["n_buckets"])
+        return columns
+
+    def _catch_up(self) -> int:
+        """Find the live versions, and return the first unused number.
+
+        The folder is listed once. From then on, only the numbers after the last one are probed.
+        """
+        if not self._live:
+            markers = self._files.matching(f"{self._folder_of('*')}/{SNAPSHOT}")
+            numbers = (path.removesuffix(f"/{SNAPSHOT}").rpartition("=")[2] for path in markers)
+            self._live = sorted(map(int, numbers))[-1:]
+        version = max(self._live, default=0) + 1
+        while self._files.exists(folder := self._folder_of(version)):
+            if self._files.exists(f"{folder}/{SNAPSHOT}"):
+                self._live = [version]
+            elif self._files.exists(f"{folder}/{CHANGES}"):
+                self._live.append(version)
+            version += 1
+        if self._live and not self._files.exists(self._folder_of(self._live[0])):
+            self._live = []
+            return self._catch_up()
+        return version
+
     def _needs_snapshot(self) -> bool:
         """Whether the changes outweigh the snapshot, or are in too many folders to list quickly.
 
@@ -101,29 +172,14 @@ class VersionedTable:
         folders = self.current_folders()
         if len(folders) % COMPACTION_INTERVAL:
             return False
-        sizes = [self._files.getContentSummary(self._path(f)).getLength() for f in folders]
+        sizes = [self._files.size(folder) for folder in folders]
         return sum(sizes[1:]) > sizes[0] or len(folders) >= MAX_FOLDERS
 
-    def _versions(self, marker: str = "") -> list[int]:
-        found = self._files.globStatus(self._path(f"{self.folder}/version=*/{marker}")) or []
-        paths = [status.getPath().toString().removesuffix(f"/{marker}") for status in found]
-        return sorted(int(path.rpartition("=")[2]) for path in paths)
-
-    def _write(self, rows: DataFrame, marker: str) -> None:
-        folder = f"{self.folder}/version={max(self._versions(), default=0) + 1}"
-        rows.write.partitionBy(self.partition_by).parquet(folder)
-        draft = self._path(f"{folder}/_DRAFT")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps({"key": self.key, "schema": rows.schema.jsonValue()}).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._path(f"{folder}/{marker}")):
-            raise OSError(f"could not mark {folder} as complete")
-
-    def _read_marker(self, path: str) -> dict:
-        stream = self._files.open(self._path(path))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+    def _write(self, rows: DataFrame, marker: str, layout: dict) -> str:
+        version, columns = self._catch_up(), self._folder_columns(layout)
+        folder = self._folder_of(version)
+        rows.withColumns(columns).write.partitionBy(*columns).parquet(folder)
+        self._written.append(version)
+        described = layout | {"key": self.key, "schema": rows.schema.jsonValue()}
+        self._files.write_json(f"{folder}/{marker}", described)
+        return folder

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from gridloom.sources import scratch, versioned
 from tests import made_up
 
 
@@ -25,6 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -65,3 +68,17 @@ def settings(spark):
 def no_broadcast(settings):
     """Plan joins as for tables that are too large to broadcast."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def small_buckets(monkeypatch):
+    """Store clustered tables in several bucket folders, as large ones are."""
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", 100)
+    monkeypatch.setattr(versioned, "MAX_BUCKETS", 5)
+
+
+@pytest.fixture
+def scratch_dir(monkeypatch, tmp_path):
+    """A shared folder that holds the scratch tables of this test alone."""
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    return tmp_path / "shared"

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gridloom.sources import scratch, versioned
+from gridloom.sources.files import Files
 from gridloom.sources.versioned import VersionedTable
 from tests.helpers import rows
 
@@ -49,6 +51,38 @@ def test_changes_are_folded_into_a_snapshot(spark, table, monkeypatch):
     assert rows(table.read(), "k", "v") == [(0, 3), (1, 0), (2, 1), (3, 2), (4, 3)]
 
 
+def test_a_writer_expires_only_its_own_superseded_versions(spark, table, tmp_path):
+    other = VersionedTable(spark, table.folder, table.key, table.partition_by)
+    for v, write in enumerate([other.replace, table.replace, table.upsert, table.replace]):
+        write(spark.createDataFrame([(0, "a", v)], SCHEMA))
+    table.expire()
+    assert sorted(path.name for path in tmp_path.glob("table/*")) == ["version=1", "version=4"]
+    assert rows(VersionedTable(spark, table.folder).read()) == [(0, "a", 3)]
+
+
+def test_a_writer_lists_the_versions_only_at_first(spark, table, monkeypatch):
+    table.replace(spark.createDataFrame([(0, "a", 0)], SCHEMA))
+    assert table.exists()
+    monkeypatch.delattr(Files, "matching")
+    table.upsert(spark.createDataFrame([(0, "a", 1)], SCHEMA), tag=7)
+    assert (rows(table.read()), table.tag()) == ([(0, "a", 1)], 7)
+
+
+def test_a_scope_deletes_its_own_scratch_tables_unless_they_are_kept(spark, scratch_dir):
+    def purposes():
+        return sorted(path.name.split("-")[0] for path in scratch_dir.glob("gridloom/*"))
+
+    scratch.store(spark.range(1), "earlier")
+    with scratch.ScratchScope(spark) as outer:
+        with scratch.ScratchScope(spark) as inner:
+            scratch.store(spark.range(1), "step")
+            inner.keep(scratch.store(spark.range(1), "part"))
+        assert purposes() == ["earlier", "part"]
+        result = outer.keep(scratch.store(spark.range(3), "result", top=F.max("id")))
+    assert purposes() == ["earlier", "result"]
+    assert (result.rows.count(), result.n_rows, result.measures) == (3, 3, {"top": 2})
+
+
 def test_an_unwritten_table_cannot_be_read(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
