@@ -54,6 +54,22 @@ def _band_parts(windows: Windows, bands: int) -> Iterator[tuple[int, slice, slic
             yield window, slice(start - top, end - top), slice(first_j - left, end_j - left)
 
 
+def _require_local(kernel: Callable[[np.ndarray], np.ndarray], dtype: type) -> None:
+    """Refuse a kernel whose result at a position depends on more than that position's window.
+
+    It is tried on random arrays, wider than a tile, and on pieces of them down to single windows.
+    """
+    chance = np.random.default_rng(0)
+    for lowest, highest in ((0, 1), (-1000, 1000)):
+        padded = chance.integers(lowest, highest, (TILE_SIDE + 9, TILE_SIDE + 5), endpoint=True)
+        whole = np.asarray(kernel(padded.astype(dtype)))
+        sizes = [(1, 1)] * 16 + chance.integers(2, TILE_SIDE // 2, (4, 2)).tolist()
+        for (height, width), (i, j) in zip(sizes, chance.integers(TILE_SIDE // 2, size=(20, 2))):
+            part = kernel(padded[i : i + height + 2, j : j + width + 2].astype(dtype))
+            if not np.allclose(part, whole[i : i + height, j : j + width], equal_nan=True):
+                raise ValueError("the kernel's result must depend on each 3x3 window alone")
+
+
 def map_bands(
     cells: DataFrame,
     bands: int,
@@ -66,14 +82,17 @@ def map_bands(
     The kernel maps an array (rows + 2, columns + 2) of 64-bit integers or floats like `v`, with 0
     where there is no cell, to its interior (rows, columns). It must map all zeros to zeros. A band
     that extends over several tiles is handed over in those parts, so it need not fit into memory.
+    A kernel for which that would make a difference is refused, whatever the size of the grids.
     """
     require_int("bands", bands, 1)
     if tile_side % STRIP_WIDTH:
         raise ValueError(f"the tile side must be a multiple of {STRIP_WIDTH}")
     is_integral = isinstance(cells.schema["v"].dataType, IntegralType)
-    on_zeros = np.asarray(kernel(np.zeros((4, 5), np.int64 if is_integral else np.float64)))
+    input_type = np.int64 if is_integral else np.float64
+    on_zeros = np.asarray(kernel(np.zeros((4, 5), input_type)))
     if on_zeros.shape != (2, 3) or on_zeros.any():
         raise ValueError("the kernel must return the interior of its argument, and 0 for zeros")
+    _require_local(kernel, input_type)
     dtype, sql_type = (np.float64, "DOUBLE") if on_zeros.dtype.kind == "f" else (np.int64, "BIGINT")
 
     def run(windows: Windows) -> Columns:

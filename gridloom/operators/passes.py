@@ -5,23 +5,24 @@ on its own. The passes are therefore made in *legs*, with one shuffle per leg ra
 A tile that holds its whole grid needs no halo and makes all its passes in the first leg.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.functions.bits import SIDE
 from gridloom.operators.blocks import BLOCK, grid_columns, join_per_grid
-from gridloom.operators.joins import union_all
+from gridloom.operators.joins import broadcast_or_merge, join_on, union_all
 from gridloom.operators.neighbors import filter_once
 from gridloom.operators.stacks import shift_planes, to_planes
+from gridloom.operators.tiles import TILE, copy_to_tiles
 from gridloom.operators.windows import Columns, Windows, map_block_windows
 from gridloom.rules import COUNTS, Rule
-from gridloom.sources.scratch import materialize_and_check
+from gridloom.sources.scratch import materialize, materialize_and_check, store
 
 # Blocks stay packed while they are advanced, so these tiles can be large: 128 KiB of bits each.
 PACKED_TILE_SIDE = 1024
@@ -82,6 +83,15 @@ def _own_blocks(windows: Windows, planes: np.ndarray, wanted: np.ndarray) -> Col
     return window, block_i, block_j, planes[at].view(np.int64)
 
 
+def _first_blocks(windows: Windows) -> np.ndarray:
+    """The mask, over a stack of planes, of each tile's top left block."""
+    count, height, width = windows.shape
+    first = np.zeros((count, height // SIDE, width // SIDE), bool)
+    row, column = (windows.first_i - windows.top) // SIDE, (windows.first_j - windows.left) // SIDE
+    first[np.arange(count), row, column] = True
+    return first
+
+
 def _tile_side_for(passes: int) -> int:
     """Large enough that the halo adds little, and no larger, since empty space costs time too."""
     return min(PACKED_TILE_SIDE, 32 * max(passes, SIDE))
@@ -92,30 +102,44 @@ def _fits_one_tile(tile_side: int) -> str:
 
 
 def _leg(blocks: DataFrame, tile_side: int, leg_passes: int) -> DataFrame:
-    """Make as many of each grid's `passes` as one shuffle allows, and count them down."""
+    """Make as many of each grid's `passes` as one shuffle allows, and count them down.
+
+    A block is `moving` if the last of them changed its tile and more are to come. Such a tile has
+    a block even if it ends empty.
+    """
 
     def kernel(windows: Windows) -> Columns:
-        masks, passes = windows.column("rule_mask"), windows.column("now")
-        planes, _ = _advance(windows, lambda planes, busy: rule_pass(planes, masks[busy]), passes)
-        return _own_blocks(windows, planes, planes != 0)
+        masks, now = windows.column("rule_mask"), windows.column("now")
+        planes, last = _advance(windows, lambda planes, busy: rule_pass(planes, masks[busy]), now)
+        moving = (last == now) & (windows.column("passes") > now)
+        wanted = (planes != 0) | (_first_blocks(windows) & moving[:, None, None])
+        window, *block = _own_blocks(windows, planes, wanted)
+        return window, *block, moving[window]
 
     now = f"if({_fits_one_tile(tile_side)}, passes, least(passes, {leg_passes})) AS now"
-    result = f"{BLOCK_RESULT}, bits BIGINT"
+    result = f"{BLOCK_RESULT}, bits BIGINT, moving BOOLEAN"
     advanced = map_block_windows(blocks.selectExpr("*", now), kernel, result, tile_side, leg_passes)
     return advanced.withColumn("passes", F.expr("passes - now")).drop("now")
 
 
 def filter_each(
-    blocks: DataFrame, tile_side: int = PACKED_TILE_SIDE, leg_passes: int = LEG_PASSES
+    blocks: DataFrame, tile_side: int | None = None, leg_passes: int = LEG_PASSES
 ) -> DataFrame:
-    """Give each grid the passes that its columns `rule_mask` and `passes` ask for."""
+    """Give each grid the passes that its columns `rule_mask` and `passes` ask for.
+
+    A grid that a pass leaves unchanged is finished at once.
+    """
     require_int("leg_passes", leg_passes, 1)
-    finished, pending, more = [], blocks, True
-    while more:
-        leg, more = materialize_and_check(_leg(pending, tile_side, leg_passes), "leg", "passes > 0")
-        finished.append(leg.where("passes = 0"))
-        pending = leg.where("passes > 0")
-    return union_all(finished).drop("rule_mask", "passes")
+    tile_side, keys = tile_side or _tile_side_for(leg_passes), grid_columns(blocks)
+    finished, pending = [], blocks
+    while True:
+        leg, more = materialize_and_check(_leg(pending, tile_side, leg_passes), "leg", "moving")
+        if not more:
+            return union_all([*finished, leg]).drop("rule_mask", "passes", "moving")
+        per_grid = leg.groupBy(*keys).agg(F.expr("bool_or(moving) AS moving"))
+        leg = join_per_grid(leg.where("bits != 0").drop("moving"), per_grid, keys)
+        finished.append(leg.where("NOT moving"))
+        pending = leg.where("moving").drop("moving")
 
 
 def filter_passes(
@@ -133,7 +157,7 @@ def filter_passes(
     planned = blocks.selectExpr("*", f"{rule.mask} AS rule_mask", f"{passes} AS passes")
     if passes > leg_passes:
         return filter_each(planned, tile_side, leg_passes)
-    return _leg(planned, tile_side, passes).drop("rule_mask", "passes")
+    return _leg(planned, tile_side, passes).drop("rule_mask", "passes", "moving")
 
 
 def pass_history(blocks: DataFrame, rule: Rule, passes: int) -> DataFrame:
@@ -152,35 +176,65 @@ def pass_history(blocks: DataFrame, rule: Rule, passes: int) -> DataFrame:
     return map_block_windows(blocks, kernel, result, _tile_side_for(passes), passes)
 
 
+def _tiles_around(tiles: DataFrame, keys: Sequence[str], side: int, distance: int) -> DataFrame:
+    """The tiles that have a position within `distance` of one of `tiles`, with repeats."""
+    corners = tiles.selectExpr(*keys, f"tile_i * {side} AS above", f"tile_j * {side} AS before")
+    spans = ((f"{edge} + 1", f"{edge} + {side}") for edge in ("above", "before"))
+    return copy_to_tiles(corners, side, distance, *spans).select(*keys, *TILE)
+
+
+def _newest(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each tile's blocks as of the last leg that wrote it."""
+    newest = F.max("leg").over(Window.partitionBy(*keys, *TILE))
+    return legs.withColumn("newest", newest).where("leg = newest").drop("newest")
+
+
+def _unsettled(
+    legs: DataFrame, moving: DataFrame, keys: Sequence[str], side: int, halo: int
+) -> tuple[DataFrame, DataFrame]:
+    """The blocks that the next leg needs, and the tiles that it can change."""
+    active = _tiles_around(moving.select(*keys, *TILE).distinct(), keys, side, halo).distinct()
+    both = [active.selectExpr("*", "true AS active"), _tiles_around(active, keys, side, halo)]
+    needed = union_all(both).groupBy(*keys, *TILE).agg(F.expr("bool_or(active) AS active"))
+    needed = broadcast_or_merge(materialize(needed, "active-tiles"))
+    blocks = _newest(join_on(legs, needed, keys, TILE), keys).select(*keys, *BLOCK, "bits")
+    return blocks, needed.where("active").drop("active")
+
+
 def settle(blocks: DataFrame, step: Step, reach: int, tile_side: int, leg_passes: int) -> DataFrame:
     """Repeat a pass that looks `reach` positions far until it changes nothing.
 
-    Adds `n_passes`, the number of passes that changed the grid. After each leg, the grids that
-    have settled are set aside, so later legs cost only as much as the grids that still change.
+    Adds `n_passes`, the number of passes that changed the grid. After the first leg, only the tiles
+    that are still changing and those around them are shuffled, recomputed and written.
     """
     require_int("leg_passes", leg_passes, 1)
-    keys = grid_columns(blocks)
+    keys, halo = grid_columns(blocks), reach * leg_passes
 
     def kernel(windows: Windows) -> Columns:
         alone = np.maximum(windows.column("height"), windows.column("width")) <= tile_side
         planes, last_change = _advance(windows, step, np.where(alone, np.inf, leg_passes))
-        # A tile that ends empty still has to report its last change.
-        corner = windows.box(windows.first_i, windows.first_i, windows.first_j, windows.first_j)
-        window, *block = _own_blocks(windows, planes, (planes != 0) | corner[:, ::SIDE, ::SIDE])
+        # A tile that ends empty still has to report its last change, and to replace its past.
+        window, *block = _own_blocks(windows, planes, (planes != 0) | _first_blocks(windows))
         return window, *block, last_change[window]
 
     result = f"{BLOCK_RESULT}, bits BIGINT, last_change INT"
-    moving = f"(last_change = {leg_passes} AND NOT {_fits_one_tile(tile_side)})"
-    settled, pending, more = [], blocks, True
-    while more:
-        leg = map_block_windows(pending, kernel, result, tile_side, reach * leg_passes)
-        leg, more = materialize_and_check(leg, "leg", moving)
-        per_grid = leg.groupBy(*keys).agg(F.expr("max(last_change) AS last_change"))
-        leg = join_per_grid(leg.where("bits != 0").drop("last_change"), per_grid, keys)
-        n_passes = f"{len(settled) * leg_passes} + last_change AS n_passes"
-        settled.append(leg.where(f"NOT {moving}").selectExpr(*keys, *BLOCK, "bits", n_passes))
-        pending = leg.where(moving).drop("last_change")
-    return union_all(settled)
+    tile = [f"{block} div {tile_side // SIDE} AS {name}" for block, name in zip(BLOCK, TILE)]
+    moving = F.expr(f"last_change = {leg_passes} AND NOT {_fits_one_tile(tile_side)}")
+    folders, active = [], None
+    while True:
+        advanced = map_block_windows(blocks, kernel, result, tile_side, halo, only=active)
+        advanced = advanced.selectExpr("*", *tile, f"{len(folders)} AS leg")
+        leg = store(advanced, "leg", moving=F.count_if(moving))
+        folders.append(leg.folder)
+        legs = blocks.sparkSession.read.schema(advanced.schema).parquet(*folders)
+        if not leg.measures["moving"]:
+            break
+        blocks, active = _unsettled(legs, leg.rows.where(moving), keys, tile_side, halo)
+
+    n_passes = f"max(if(last_change > 0, leg * {leg_passes} + last_change, 0)) AS n_passes"
+    final = (_newest(legs, keys) if len(folders) > 1 else legs).where("bits != 0")
+    counted = join_per_grid(final, legs.groupBy(*keys).agg(F.expr(n_passes)), keys)
+    return counted.select(*keys, *BLOCK, "bits", "n_passes")
 
 
 def filter_until_stable(

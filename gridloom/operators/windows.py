@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from gridloom.functions.bits import SIDE
 from gridloom.functions.coordinates import EXTENT
 from gridloom.operators.blocks import BLOCK, FIRST_I, FIRST_J, grid_columns
-from gridloom.operators.joins import union_all
+from gridloom.operators.joins import join_on, union_all
 from gridloom.operators.stacks import integers, to_mask
 from gridloom.operators.tiles import TILE, copy_along, copy_to_tiles, per_tile
 
@@ -90,13 +90,23 @@ class Windows:
         """A column of the gathered blocks, as a mask."""
         return to_mask(self.planes(name))
 
-    def values(self) -> tuple[np.ndarray, np.ndarray]:
-        """The gathered strips as 64-bit numbers, 0 where there is none, and the mask of those."""
+    def _elements(self) -> tuple[np.ndarray, pa.Array]:
+        """The flat index of each element of the gathered strips, and those elements."""
         window, strips = self.entries("strips")
         i, first_j, arrays = strips.flatten()
         lengths, elements = integers(arrays.value_lengths()), arrays.flatten()
         starts = self.index(window, integers(i), integers(first_j)) - lengths.cumsum() + lengths
-        index = np.repeat(starts, lengths) + np.arange(len(elements))
+        return np.repeat(starts, lengths) + np.arange(len(elements)), elements
+
+    def covered(self) -> np.ndarray:
+        """The mask of the positions for which a strip has an element, even a null one."""
+        mask = np.zeros(self.shape, bool)
+        mask.ravel()[self._elements()[0]] = True
+        return mask
+
+    def values(self) -> tuple[np.ndarray, np.ndarray]:
+        """The gathered strips as 64-bit numbers, 0 where there is none, and the mask of those."""
+        index, elements = self._elements()
         index = index[elements.is_valid().to_numpy(zero_copy_only=False)]
         numbers = elements.drop_null().to_numpy()
         values = np.zeros(self.shape, np.promote_types(numbers.dtype, np.int64))
@@ -172,12 +182,14 @@ def map_block_windows(
     side: int,
     reach: int,
     planes: Sequence[str] = ("bits",),
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Run `kernel` over the tiles of a block table, with a halo of `reach` rounded up to blocks.
 
-    Tiles whose window holds no block are skipped.
+    Tiles whose window holds no block are skipped, as are those not listed in `only`, if given.
     """
     keys, halo = grid_columns(blocks, planes), reach + -reach % SIDE
     gathered = f"collect_list(struct({', '.join([*BLOCK, *planes])})) AS blocks"
-    tiles = per_tile(blocks_by_tile(blocks, side, halo), keys, gathered)
+    copies = blocks_by_tile(blocks, side, halo)
+    tiles = per_tile(copies if only is None else join_on(copies, only, keys, TILE), keys, gathered)
     return map_windows(tiles, keys, kernel, result, side, halo)

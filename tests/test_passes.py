@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from gridloom import DENOISE, LIFE, Rule
@@ -108,6 +109,28 @@ def test_until_stable_counts_passes_across_legs(spark, tile_side, leg_passes):
     )
 
 
+def written_legs(folder):
+    """The number of blocks that each leg wrote, in the order of the legs."""
+    legs = sorted(folder.glob("gridloom/leg-*"), key=lambda leg: leg.stat().st_mtime_ns)
+    return [pq.read_table(leg).num_rows for leg in legs]
+
+
+def test_later_legs_write_only_the_tiles_near_a_change(spark, scratch_dir):
+    stable = {(i, j) for i, j in product(range(20, 320), repeat=2) if i % 8 > 5 and j % 8 > 5}
+    grids = {"a": (320, 320, stable | {(5, j) for j in range(20, 70)})}
+    result = unpack(filter_until_stable(block_frame(spark, grids), DENOISE, 16, leg_passes=8))
+    assert rows(result, "i", "j", "n_passes") == ordered((*cell, 25) for cell in stable)
+    first, *later = written_legs(scratch_dir)
+    assert first > 1400 and len(later) == 3 and max(later) < 40
+
+
+def test_a_grid_that_stopped_changing_skips_its_further_legs(spark, scratch_dir):
+    block = drawn("##", "##")
+    result = filter_passes(block_frame(spark, {"a": (5000, 5000, block)}), LIFE, 2560)
+    assert rows(unpack(result), "i", "j") == ordered(block)
+    assert written_legs(scratch_dir) == [1]
+
+
 def test_the_largest_extent_costs_no_more_than_its_cells(spark):
     side = 2**31 - 1
     grids = {"a": (side, side, GLIDER | {(side - 5 + i, side - 5 + j) for i, j in GLIDER})}
@@ -123,13 +146,39 @@ def test_a_kernel_gives_the_same_result_for_any_bands(spark, bands, tile_side):
 
 
 @pytest.mark.parametrize("value_type", ["int", "double", "decimal(5, 2)"])
-def test_a_kernel_sees_whole_bands_and_may_use_doubles(spark, value_type):
-    def weigh_by_band_height(padded):
-        return padded[1:-1, 1:-1] / (len(padded) - 2)
+def test_a_kernel_may_use_doubles(spark, value_type):
+    cells = cell_frame(spark, {"a": (10, 3, {(1, 1): 1, (6, 2): 3, (8, 3): 0})})
+    cells = cells.withColumn("v", cells.v.cast(value_type))
+    result = map_bands(cells, 4, lambda padded: padded[1:-1, 1:-1] / 2)
+    assert rows(result, "i", "j", "v") == [(1, 1, 0.5), (6, 2, 1.5)]
+
 
-    cells = cell_frame(spark, {"a": (10, 3, {(1, 1): 1, (6, 2): 3, (7, 3): 1, (8, 3): 0})})
-    result = map_bands(cells.withColumn("v", cells.v.cast(value_type)), 4, weigh_by_band_height)
-    assert rows(result, "i", "j", "v") == [(1, 1, 0.5), (6, 2, 1.5), (7, 3, 0.25)]
+def test_an_uneven_kernel_on_many_tiles_equals_whole_bands(spark):
+    def uneven(padded):
+        return 3 * padded[:-2, 1:-1] - padded[1:-1, 2:] + padded[2:, :-2] * padded[1:-1, 1:-1]
+
+    values = {(i, j): (7 * i + j) % 11 - 5 for i, j in random_cells(600, 600, 0.05, 1)}
+    dense = np.zeros((602, 602), int)
+    dense[tuple(zip(*values))] = list(values.values())
+    whole = np.vstack([uneven(dense[top : top + 152]) for top in range(0, 600, 150)])
+    expected = [(i + 1, j + 1, int(whole[i, j])) for i, j in np.argwhere(whole).tolist()]
+    result = map_bands(cell_frame(spark, {"a": (600, 600, values)}), 4, uneven)
+    assert rows(result, "i", "j", "v") == ordered(expected)
+
+
+@pytest.mark.parametrize("side", [3, 600])
+@pytest.mark.parametrize(
+    "kernel",
+    [
+        lambda padded: padded[1:-1, 1:-1] / (len(padded) - 2),
+        lambda padded: padded[1:-1, 1:-1].cumsum(axis=1),
+        lambda padded: padded[1:-1, 1:-1] * padded.max(),
+        lambda padded: np.roll(padded, 2, axis=0)[1:-1, 1:-1],
+    ],
+)
+def test_a_kernel_that_looks_beyond_its_window_is_refused(spark, kernel, side):
+    with pytest.raises(ValueError, match="3x3 window alone"):
+        map_bands(cell_frame(spark, {"a": (side, side, GLIDER)}), 4, kernel)
 
 
 @pytest.mark.parametrize("kernel", [np.negative, lambda padded: padded[1:-1, 1:-1] + 1])
