@@ -26,6 +26,20 @@ FRAGMENT = """
     corners ARRAY<STRUCT<i: BIGINT, j: BIGINT>>
 """
 IS_CLOSED = "(start_i = next_i AND start_k = next_k)"
+# The order in which a ring passes through its sorted `parts`. Sorting them by where they lead gives
+# each one's predecessor. Pointer doubling then doubles the known way back from the first one.
+TRAVEL_ORDER = """aggregate(
+    sequence(0, int(log2(size(parts)))),
+    named_struct(
+        'way', array(0),
+        'jump', sort_array(transform(parts, (part, n) -> struct(part.next_i, part.next_k, n))).n
+    ),
+    (known, _) -> named_struct(
+        'way', concat(known.way, transform(known.way, n -> known.jump[n])),
+        'jump', transform(known.jump, n -> known.jump[n])
+    ),
+    known -> concat(array(0), reverse(slice(known.way, 2, size(parts) - 1)))
+)"""
 
 
 def _fragments(windows: Windows) -> Columns:
@@ -62,35 +76,24 @@ def _fragments(windows: Windows) -> Columns:
     return *name(side[travel[first]]), *name(onward[ends])[1:], n_sides, corners
 
 
-def _travel_order(start_i: list, start_k: list, next_i: list, next_k: list) -> list[int]:
-    """The order in which a ring passes through its fragments, from its smallest side on."""
-    starting_at = {start: n for n, start in enumerate(zip(start_i, start_k))}
-    order = [starting_at[min(starting_at)]]
-    while len(order) < len(starting_at):
-        order.append(starting_at[next_i[order[-1]], next_k[order[-1]]])
-    return order
-
-
 def _assemble(fragments: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join open fragments into rings. The smallest side that a ring's fragments link names it."""
     ends = ["start_i", "start_k", "next_i", "next_k"]
     links = fragments.select(*by, *ends).toDF(*by, *NODE, *ROOT)
     ring_of = connected_components(links, by).toDF(*by, "start_i", "start_k", *ROOT)
-    travel_order = F.udf(_travel_order, "ARRAY<INT>", useArrow=True)
     return (
         join_on(fragments, ring_of, by, ["start_i", "start_k"])
         .groupBy(*by, *ROOT)
         .agg(
             F.expr("sum(n_sides) AS n_sides"),
-            F.expr(f"collect_list(struct({', '.join(ends)}, corners)) AS parts"),
+            F.expr(f"sort_array(collect_list(struct({', '.join(ends)}, corners))) AS parts"),
         )
-        .withColumn("travel", travel_order(*(f"parts.{end}" for end in ends)))
         .selectExpr(
             *by,
             "root_i AS start_i",
             "root_j AS start_k",
             "n_sides",
-            "flatten(transform(travel, n -> parts[n].corners)) AS corners",
+            f"flatten(transform({TRAVEL_ORDER}, n -> parts[n].corners)) AS corners",
         )
     )
 

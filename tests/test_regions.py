@@ -10,7 +10,7 @@ from gridloom.operators.graphs import connected_components
 from gridloom.operators.holes import find_holes
 from gridloom.operators.outlines import trace_outlines
 from tests import brute_force
-from tests.helpers import block_frame, cell_frame, drawn, ordered, random_cells, rows
+from tests.helpers import block_frame, cell_frame, drawn, ordered, plan_of, random_cells, rows
 
 LABEL = ("grid_id", "i", "j", "region_i", "region_j", "region_size")
 
@@ -109,6 +109,14 @@ def test_outlines(spark, tile_side):
     assert ordered(traced) == per_grid(GRIDS, lambda h, w, cells: brute_force.outlines(cells))
 
 
+def test_a_ring_through_a_thousand_tiles_is_put_together_without_python(spark):
+    zigzag = {(1 + j // 5 % 2, j) for j in range(1, 8_100)}
+    rings = trace_outlines(block_frame(spark, {"a": (2, 8_100, zigzag)}), tile_side=8)
+    ((*ring, corners),) = rings.drop("grid_id", "height", "width").collect()
+    assert [(*ring, list(map(tuple, corners)))] == list(brute_force.outlines(zigzag))
+    assert "EvalPython" not in plan_of(rings)
+
+
 def test_an_outline_crosses_between_cells_that_meet_at_a_corner(spark):
     (ring,) = trace_outlines(block_frame(spark, {"a": (2, 2, drawn("#.", ".#"))})).collect()
     expected = [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2), (2, 1), (1, 1), (1, 0)]
