@@ -3,10 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.functions.coordinates import CELL, EXTENT, GRID, in_extent
-from gridloom.operators.joins import hash_salt, join_lookup, stripe_salt
+from gridloom.operators.joins import (
+    HASH_SALTS,
+    MAX_STRIPES,
+    fits_broadcast,
+    hash_salt,
+    join_lookup,
+    stripe_salt,
+)
+
+MAX_SPREAD_GRIDS = 10_000
 
 
 def within_extent(
@@ -17,13 +27,34 @@ def within_extent(
     return join_lookup(rows, extents, (), GRID, stripe_salt(i, j)).where(in_extent(i, j))
 
 
+def with_listed_extent(rows: DataFrame, grids: DataFrame, row_id: str) -> DataFrame:
+    """All rows, wherever they lie, with their grid's `height` and `width` if it is listed.
+
+    If the catalog is too large to broadcast, rows are salted by `row_id`, a column with many
+    values. The largest grids get one more salt for each stripe, and only their list is broadcast.
+    """
+    extents = grids.selectExpr(*GRID, *EXTENT)
+    if fits_broadcast(extents):
+        return rows.join(F.broadcast(extents), list(GRID), "left")
+    stripes = extents.selectExpr(*GRID, f"{stripe_salt().last} AS n_stripes")
+    largest = F.broadcast(stripes.orderBy(F.desc("n_stripes"), *GRID).limit(MAX_SPREAD_GRIDS))
+    n_salts = f"if(grid_id IS NULL, {MAX_STRIPES}, nvl(n_stripes, 0) + {HASH_SALTS})"
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        listed = side.join(largest, list(GRID), "left")
+        return listed.selectExpr("* EXCEPT (n_stripes)", f"{salt} AS salt")
+
+    spread = salted(rows, f"pmod(xxhash64({row_id}), {n_salts})")
+    copies = salted(extents, f"explode(sequence(0L, {n_salts} - 1))")
+    return spread.join(copies.hint("shuffle_hash"), [*GRID, "salt"], "left").drop("salt")
+
+
 def check_positions(rows: DataFrame, grids: DataFrame, row_id: str) -> DataFrame:
     """All rows, with their grid's extent and `fault`: why the position is invalid, else null.
 
     `row_id` names a column with many values, by which the rows of a busy position are spread.
     """
-    extents = grids.selectExpr(*GRID, *EXTENT)
-    return join_lookup(rows, extents, (), GRID, hash_salt(row_id), "left").selectExpr(
+    return with_listed_extent(rows, grids, row_id).selectExpr(
         "*",
         f"""CASE WHEN grid_id IS NULL OR i IS NULL OR j IS NULL THEN 'null_position'
                  WHEN height IS NULL THEN 'unknown_grid'

@@ -1,12 +1,16 @@
 """The log documents of a size-sweep service: requests, their answers and the reported timings."""
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.times import milliseconds_between, period_of, seconds
+from gridloom.functions.times import microseconds_of, milliseconds_between, period_of, seconds
 from gridloom.operators.boards import sweep_passes_of, sweep_totals
 from gridloom.operators.joins import hash_salt, join_lookup
 from gridloom.operators.ranks import holds_quantile, value_ranks
+from gridloom.operators.scans import over_earlier_rows
 from gridloom.rules import Rule
 from gridloom.sources.scratch import materialize
 
@@ -16,11 +20,27 @@ MIN_POWER, MAX_POWER = 3, 10
 # A request is `mode,powmin,powmax`, with white space allowed around each field.
 BLANKS = " \t\r\n"
 INTEGER = r"\A[+-]?[0-9]{1,9}\z"
-# A reply has these two whole lines for each board size.
+# A reply has a banner line and then this line for each board size.
 SECONDS = r"([0-9]{1,9}\.[0-9]{3})"
-BANNER_LINE = r"\*\*DONE (MPI|SPARK)\*\*"
 TIMING_LINE = rf"tam=([0-9]{{1,9}}); tempos: init={SECONDS}, comp={SECONDS}, tot={SECONDS}"
-RECORD = rf"(?<![^\n]){BANNER_LINE}\r?\n{TIMING_LINE}(?=\r?\n|\z)"
+# The banner lines and the engines that they stand for, in the two wordings that are in use.
+DONE_BANNERS = {"**DONE MPI**": "mpi", "**DONE SPARK**": "spark"}
+RESULT_BANNERS = {"**RESULTADO CORRETO**": "mpi", "**RESULTADO SPARK**": "spark"}
+BANNERS = DONE_BANNERS | RESULT_BANNERS
+# A connection's instants are first matched within slots of 2^14 microseconds.
+SLOT_BITS = 14
+
+
+def _record_pattern(banners: Mapping[str, str]) -> str:
+    banner_line = "|".join(map(re.escape, banners))
+    return rf"(?<![^\n])({banner_line})\r?\n{TIMING_LINE}(?=\r?\n|\z)"
+
+
+def format_record(engine: str, side: int, init_ms: int, comp_ms: int, tot_ms: int) -> str:
+    """The two lines in which a back end reports one board size."""
+    banner = next(banner for banner, named in RESULT_BANNERS.items() if named == engine)
+    init, comp, tot = (f"{ms // 1000}.{ms % 1000:03}" for ms in (init_ms, comp_ms, tot_ms))
+    return f"{banner}\ntam={side}; tempos: init={init}, comp={comp}, tot={tot}\n"
 
 
 def documents(logs: DataFrame, event_name: str) -> DataFrame:
@@ -64,14 +84,16 @@ def answer_requests(requests: DataFrame, boards: DataFrame, rule: Rule) -> DataF
     return answered.select(*items.columns, "n_boards", "n_start", "n_end")
 
 
-def timing_records(replies: DataFrame) -> DataFrame:
+def timing_records(replies: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFrame:
     """One typed row per complete record of each reply, with its times in milliseconds."""
-    engine, side, *times = (F.regexp_extract("record", RECORD, group) for group in range(1, 6))
-    records = F.regexp_extract_all("payload", F.lit(RECORD), 0)
+    pattern = _record_pattern(banners)
+    engines = F.map_from_arrays(F.lit(list(banners)), F.lit(list(banners.values())))
+    banner, side, *times = (F.regexp_extract("record", pattern, group) for group in range(1, 6))
+    records = F.regexp_extract_all("payload", F.lit(pattern), 0)
     return replies.select("log_uuid", F.posexplode(records).alias("k", "record")).select(
         "log_uuid",
         F.expr("k + 1 AS record_no"),
-        F.lower(engine).alias("engine"),
+        engines[banner].alias("engine"),
         side.cast("bigint").alias("side"),
         *(
             F.translate(time, ".", "").cast("bigint").alias(name)
@@ -80,10 +102,10 @@ def timing_records(replies: DataFrame) -> DataFrame:
     )
 
 
-def stray_lines(replies: DataFrame) -> DataFrame:
+def stray_lines(replies: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFrame:
     """The non-empty lines of each reply that belong to no record, numbered from 1."""
     # A record leaves its line break behind, so the other lines keep their numbers.
-    lines = F.split(F.regexp_replace("payload", RECORD, "\n"), r"\r?\n")
+    lines = F.split(F.regexp_replace("payload", _record_pattern(banners), "\n"), r"\r?\n")
     return (
         replies.select("log_uuid", F.posexplode(lines).alias("k", "line"))
         .where("line != ''")
@@ -119,21 +141,26 @@ def in_answer_periods(logs: DataFrame, limit_seconds: int) -> DataFrame:
     )
 
 
-def request_outcomes(in_periods: DataFrame, limit_seconds: int) -> DataFrame:
-    """Each request's `outcome` and latency, by its connection's first answer within the limit.
+def with_first_answers(in_periods: DataFrame) -> DataFrame:
+    """The requests, each with the `answer` that follows it first in its connection and period.
 
-    Going back in time, the answer seen last is the first that follows, so nothing is paired.
+    Nothing is paired. Rows are reduced to the first answer per instant, which is carried back in
+    time in two levels, so a connection that floods the log is spread like any other rows.
     """
-    backwards = (
-        Window.partitionBy("conn_id", "period")
-        .orderBy(F.desc("logged_at"), F.expr("event_name = 'request'"), F.desc("log_uuid"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answer = F.expr("if(event_name = 'request', NULL, struct(logged_at, event_name))")
+    group = ["conn_id", "period"]
+    first = "min(struct(logged_at, log_uuid, event_name)) FILTER (WHERE event_name != 'request')"
+    instants = in_periods.groupBy(*group, "logged_at").agg(F.expr(f"{first} AS answer"))
+    backwards = f"-{microseconds_of('logged_at')}"
+    answers = over_earlier_rows(instants, group, backwards, SLOT_BITS, later=("min", "answer"))
+    answers = answers.selectExpr(*group, "logged_at", "nvl(answer, later) AS answer")
+    return in_periods.where("event_name = 'request'").join(answers, [*group, "logged_at"])
+
+
+def request_outcomes(in_periods: DataFrame, limit_seconds: int) -> DataFrame:
+    """Each request's `outcome` and latency, by its connection's first answer within the limit."""
     latency = milliseconds_between("logged_at", "answer.logged_at")
     return (
-        in_periods.withColumn("answer", F.last(answer, ignorenulls=True).over(backwards))
-        .where("event_name = 'request'")
+        with_first_answers(in_periods)
         .selectExpr("*", f"answer.logged_at - logged_at <= {seconds(limit_seconds)} AS in_time")
         .selectExpr(
             "log_uuid",

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import EXTENT, GRID
 from gridloom.operators.boxes import FAN_BITS, PARENT, box_levels, merged
-from gridloom.operators.joins import hash_salt, join_lookup, union_all
+from gridloom.operators.catalog import with_listed_extent
+from gridloom.operators.joins import union_all
 from gridloom.sources.scratch import materialize
 
 ZONE = ("zone_id", "grid_id", "min_i", "max_i", "min_j", "max_j")
@@ -35,11 +36,10 @@ def _parent_count(level: int) -> str:
 
 def _clipped(zones: DataFrame, grids: DataFrame) -> DataFrame:
     """The zones that cover something, cut off at the extent, with `area` and entry `level`."""
-    extents = grids.selectExpr(*GRID, *EXTENT)
     too_low = (f"int({_parent_count(level)} > {ENTRY_PARENTS})" for level in range(MAX_LEVELS))
     return (
-        join_lookup(zones, extents, (), GRID, hash_salt("zone_id"))
-        .dropna(subset=ZONE)
+        with_listed_extent(zones, grids, "zone_id")
+        .dropna(subset=[*ZONE, *EXTENT])
         .selectExpr(
             "zone_id",
             "grid_id",

@@ -8,10 +8,11 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from gridloom.operators.catalog import within_extent
+from gridloom.operators.catalog import check_positions, within_extent
 from gridloom.operators.joins import fits_broadcast
 from gridloom.operators.layout import rasterize
 from gridloom.operators.pieces import find_pieces
+from gridloom.operators.service_logs import in_answer_periods, request_outcomes
 from gridloom.operators.support import space_time_support
 from gridloom.plans import cleaning, comparison, feeds, focal, layout, neighbors, rasters, shapes
 from gridloom.sources.scratch import materialize
@@ -90,6 +91,38 @@ def test_a_busy_grid_stays_spread_when_the_catalog_is_large(spark, settings):
         assert max(sizes) < 20_000
 
 
+def partition_sizes(frame):
+    return [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_flooding_grid_is_checked_by_all_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"})
+    row = "array(7L, -1, NULL)[int(id % 3)] AS i"
+    feed = spark.range(90_000).selectExpr("id", "1L AS grid_id", row, "1 AS j")
+    grids = spark.range(1, 3).selectExpr("id AS grid_id", "32000 AS height", "1024 AS width")
+    checked = check_positions(feed, grids, "id")
+    faults = dict(checked.groupBy("fault").count().collect())
+    assert faults == {None: 30_000, "outside_extent": 30_000, "null_position": 30_000}
+    assert max(partition_sizes(checked.where("height > 0"))) < 3_000
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_flooding_connection_is_matched_by_all_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    logs = spark.range(40_000).selectExpr(
+        "string(id) AS log_uuid",
+        "1L AS conn_id",
+        "if(id % 1000 = 999, 'reply', 'request') AS event_name",
+        "TIMESTAMP_NTZ '2025-03-01 12:00:00' + id * INTERVAL 1 MILLISECOND AS logged_at",
+    )
+    outcomes = request_outcomes(in_answer_periods(logs, 120), 120)
+    assert outcomes.where("latency_ms = 999 - int(log_uuid) % 1000").count() == 39_960
+    assert max(partition_sizes(outcomes)) < 6_000
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(outcomes))
+    assert len(windows) == 2 and all("slot" in window for window in windows)
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_stuck_cell_is_split_over_tasks(spark, settings):
     settings(
