@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from gridloom.functions.coordinates import CELL
-from gridloom.operators.blocks import occupancy, unpack
+from gridloom.functions.coordinates import CELL, GRID
+from gridloom.operators.blocks import FIRST_I, FIRST_J, occupancy, unpack
 from gridloom.operators.catalog import within_extent
-from gridloom.operators.edits import check_edits, cleaned_delta, edit_blocks, latest_edits
+from gridloom.operators.edits import (
+    blocks_near,
+    check_edits,
+    cleaned_delta,
+    edit_blocks,
+    latest_edits,
+)
 from gridloom.operators.neighbors import filter_once
 from gridloom.rules import Rule
+from gridloom.sources.by_area import block_table, cell_table
+from gridloom.sources.scratch import ScratchScope, materialize
 from gridloom.sources.versioned import VersionedTable
 
 NEVER_EDITED = ("cast(NULL AS TIMESTAMP_NTZ) AS changed_at", "cast(NULL AS BIGINT) AS change_id")
@@ -47,26 +55,37 @@ def merge_changes(
 
 def apply_delta(delta: DataFrame, map_folder: str) -> None:
     """Add and remove the cells of a delta in a published map. Doing it twice changes nothing."""
-    published = VersionedTable(delta.sparkSession, map_folder, key=CELL)
+    published = cell_table(delta.sparkSession, map_folder)
     published.upsert(delta.selectExpr(*CELL, "delta = 'removed' AS deleted"))
 
 
 def refresh_cleaned(
     stored: DataFrame, changes: DataFrame, grids: DataFrame, output: str, rule: Rule
 ) -> DataFrame:
-    """Bring `map`, one pass over the stored cells, up to date with all edits to those cells.
+    """Bring `map`, one pass over the stored cells, up to date with a batch of edits to those cells.
 
-    Writes and returns `delta`, the cells that this run adds to or removes from the map. The first
-    run publishes the map as of `stored`. Beyond that, only the blocks near an edit are cleaned
-    again, and only the delta is written.
+    Writes and returns `delta`, the cells that this run adds to or removes from the map. Only the
+    first run reads `stored`. The tables `blocks` and `edits` keep the edited cells and each
+    position's winning edit, so batches may overlap and come in any order. A run reads only the
+    areas around its edits, and writes only what they change.
     """
     spark = stored.sparkSession
-    blocks = occupancy(stored, grids)
-    published = VersionedTable(spark, f"{output}/map", key=CELL)
+    blocks, applied = block_table(spark, f"{output}/blocks"), cell_table(spark, f"{output}/edits")
+    published, delta = cell_table(spark, f"{output}/map"), VersionedTable(spark, f"{output}/delta")
     if not published.exists():
-        published.replace(unpack(filter_once(blocks, rule)).selectExpr(*CELL))
-    edited = edit_blocks(blocks, latest_edits(check_edits(changes, grids)))
-    delta = VersionedTable(spark, f"{output}/delta")
-    delta.replace(cleaned_delta(edited, occupancy(published.read(), grids), rule))
-    apply_delta(delta.read(), published.folder)
+        blocks.replace(occupancy(stored, grids))
+        published.replace(unpack(filter_once(blocks.read(), rule)).selectExpr(*CELL))
+    with ScratchScope(spark):
+        winners = materialize(latest_edits(check_edits(changes, grids)), "winners")
+        if applied.exists():
+            winners = materialize(_newer_than(winners, applied.read(near=winners)), "newer")
+        near = materialize(blocks_near(winners), "near")
+        edited = materialize(edit_blocks(blocks.read(near=near), near), "edited")
+        corners = near.selectExpr(*GRID, f"{FIRST_I} AS i", f"{FIRST_J} AS j")
+        delta.replace(cleaned_delta(edited, occupancy(published.read(near=corners), grids), rule))
+        apply_delta(delta.read(), published.folder)
+        changed = edited.where("edited != 0").drop("edited")
+        blocks.upsert(changed.selectExpr("*", "bits = 0 AS deleted"))
+        # This comes last, so that a run that was stopped applies its edits again.
+        applied.upsert(winners.selectExpr(*CELL, "changed_at", "change_id"))
     return delta.read()

@@ -7,7 +7,7 @@ from gridloom.functions import bits
 from gridloom.functions.coordinates import CELL, EXTENT, GRID, WINDOW
 from gridloom.operators.blocks import BLOCK, each_position, pack, surround
 from gridloom.operators.catalog import check_positions
-from gridloom.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
+from gridloom.operators.joins import fits_broadcast
 from gridloom.operators.neighbors import count_neighbors, next_plane
 from gridloom.rules import Rule
 
@@ -34,16 +34,21 @@ def latest_edits(checked: DataFrame) -> DataFrame:
     )
 
 
-def edit_blocks(blocks: DataFrame, edits: DataFrame) -> DataFrame:
-    """The blocks within two positions of a winning edit, with the new `bits` and the `edited` ones.
+def blocks_near(edits: DataFrame) -> DataFrame:
+    """The blocks within two positions of a winning edit, with the planes `edited` and `added`.
 
     An edit affects the counts one position away, which depend on the cells two away. So these
     blocks are all that has to be looked at again.
     """
     planes = pack(edits, added="present").withColumnRenamed("bits", "edited")
     near = surround(planes, reach=2, planes=["edited", "added"])
-    # An edit is near at most four blocks. A few are picked out of the scan before it is shuffled.
-    if fits_broadcast(edits, MAX_BROADCAST_ROWS // 4):
+    return near.select(*BLOCK_KEY, "edited", "added")
+
+
+def edit_blocks(blocks: DataFrame, near: DataFrame) -> DataFrame:
+    """The blocks of `blocks_near`, with their `bits` after the edits and the `edited` ones."""
+    # A few blocks are picked out of the scan before it is shuffled.
+    if fits_broadcast(near):
         blocks = blocks.join(F.broadcast(near.select(BLOCK_KEY)), BLOCK_KEY, "left_semi")
     return near.join(blocks, BLOCK_KEY, "left").selectExpr(
         *BLOCK_KEY, "nvl(bits, 0L) & ~edited | added AS bits", "edited"

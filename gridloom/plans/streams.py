@@ -73,7 +73,8 @@ def stream_tile_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity per 16x16 tile over a sliding hour, every quarter of an hour, for a heat map."""
     output = new_folder(spark, "tile-activity")
     readings.start_tile_activity(*_feed_and_grids(spark, data_dir), output).awaitTermination()
-    return VersionedTable(spark, f"{output}/activity").read()
+    activity = VersionedTable(spark, f"{output}/activity").read()
+    return activity.drop(*(name for name in activity.columns if name.startswith("positions_")))
 
 
 STREAM_TILE_ACTIVITY_SQL = f"""

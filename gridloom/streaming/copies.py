@@ -1,32 +1,68 @@
-"""Dropping redelivered rows from a stream, however far apart the copies arrive."""
+"""Running totals that count each row of a stream once, however far apart its copies arrive.
 
-from collections.abc import Iterator
+The ids seen so far are a table of bitmaps, one BIGINT for every 64 consecutive ids, stored by id
+range. A batch drops its own copies with a partial aggregate, so a flood of one id stays spread, and
+reads only the ranges that its ids fall in.
+"""
+
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from gridloom.operators.joins import broadcast_or_merge
+from gridloom.sources.scratch import materialize
+from gridloom.sources.versioned import VersionedTable
+from gridloom.streaming.runner import start_batches
+
+# Bitmaps are stored together for 2^20 consecutive words.
+ID_RANGE = "shiftright(id_word, 20)"
+
 
+def _accumulate(
+    table: VersionedTable, parts: DataFrame, totals: Sequence[str], tag: int | None = None
+) -> None:
+    """Aggregate `parts` by the table's key, together with what it holds for the same keys."""
 
-def once_each(stream: DataFrame, row_id: str) -> DataFrame:
-    """The first row of the stream with each value of `row_id`.
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(table.key).agg(*map(F.expr, totals))
 
-    On a stream, Spark combines nothing before it shuffles to the state store, so a flood of copies
-    would all meet in one task. They are therefore thinned out where they are read.
+    news = combine(parts)
+    if table.exists():
+        news = materialize(news, "increments")
+        keys = broadcast_or_merge(news.select(table.key))
+        news = combine(news.unionByName(table.read(near=news).join(keys, table.key, "left_semi")))
+    table.upsert(news, tag)
+
+
+def start_totals(
+    stream: DataFrame,
+    row_id: str,
+    to_parts: Callable[[DataFrame], DataFrame],
+    totals: Sequence[str],
+    table: VersionedTable,
+    output: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Keep `table` at the `totals` over the distinct rows of `stream`, told apart by `row_id`.
+
+    `to_parts` maps rows to the table's key and columns, and `totals` must combine their own
+    results too. The totals are written first, tagged with the batch, and the ids after them. So a
+    batch that is replayed after a stop neither adds twice nor takes its rows for copies.
     """
+    seen = VersionedTable(stream.sparkSession, f"{output}/seen", ["id_word"], cluster=ID_RANGE)
+    word, bit = f"shiftright({row_id}, 6) AS id_word", f"shiftleft(1L, int({row_id} & 63))"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.selectExpr("*", word)
+        if table.tag() != batch_id:
+            fresh = arrived.distinct()
+            if seen.exists():
+                known = broadcast_or_merge(seen.read(near=arrived))
+                fresh = fresh.join(known, "id_word", "left").where(f"nvl(id_bits & {bit}, 0) = 0")
+            _accumulate(table, to_parts(fresh), totals, batch_id)
+        ids = arrived.selectExpr("id_word", f"{bit} AS id_bits")
+        _accumulate(seen, ids, ["bit_or(id_bits) AS id_bits"])
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(row_id)
-            yield batch.take(pc.index_in(ids.unique(), ids))
-
-    # The state store orders keys by their bytes. Written high byte first, numbers that are close
-    # together are stored together, which makes it much faster.
-    is_number = isinstance(stream.schema[row_id].dataType, IntegralType)
-    state_key = f"unhex(lpad(hex({row_id}), 16, '0'))" if is_number else row_id
-    return (
-        stream.mapInArrow(thin_out, stream.schema)
-        .selectExpr("*", f"{state_key} AS state_key")
-        .dropDuplicates(["state_key"])
-        .drop("state_key")
-    )
+    return start_batches(stream, add, output, interval)

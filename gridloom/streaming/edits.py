@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridloom.functions.coordinates import CELL, GRID
-from gridloom.operators.blocks import BLOCK, occupancy
-from gridloom.operators.edits import check_edits, edit_blocks, latest_edits, states_near_edits
+from gridloom.functions.coordinates import CELL
+from gridloom.operators.blocks import occupancy
+from gridloom.operators.edits import (
+    blocks_near,
+    check_edits,
+    edit_blocks,
+    latest_edits,
+    states_near_edits,
+)
 from gridloom.operators.neighbors import attach_state
+from gridloom.sources.by_area import block_table, cell_table
 from gridloom.sources.scratch import materialize
-from gridloom.sources.versioned import VersionedTable
 from gridloom.streaming.runner import start_updates
 
 
@@ -23,17 +29,17 @@ def start_neighbor_state(
 
     The first run starts it from `stored`. The stream's state is the winning edit per position, so
     an older edit that comes late changes nothing. Each batch applies its winners to the packed
-    table `blocks` and rewrites only the states next to them.
+    table `blocks`, of which it reads only the areas around them, and rewrites the states there.
     """
     spark = changes.sparkSession
-    blocks = VersionedTable(spark, f"{output}/blocks", key=[*GRID, *BLOCK])
-    states = VersionedTable(spark, f"{output}/states", key=CELL)
+    blocks, states = block_table(spark, f"{output}/blocks"), cell_table(spark, f"{output}/states")
     if not states.exists():
         blocks.replace(occupancy(stored, grids))
         states.replace(attach_state(blocks.read()).selectExpr(*CELL, "occupied", "n"))
 
     def store(winners: DataFrame) -> None:
-        edited = materialize(edit_blocks(blocks.read(), materialize(winners, "edits")), "edited")
+        wanted = materialize(blocks_near(winners), "edits")
+        edited = materialize(edit_blocks(blocks.read(near=wanted), wanted), "edited")
         near = states_near_edits(edited)
         states.upsert(near.selectExpr("*", "n = 0 AND NOT occupied AS deleted"))
         changed = edited.where("edited != 0").drop("edited")

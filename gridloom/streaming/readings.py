@@ -1,6 +1,6 @@
 """Live tables over the stream of sensor readings.
 
-Each job is a streaming aggregate whose state per key has a fixed size, so a stuck sensor is
+Each job is a running aggregate whose state per key has a fixed size, so a stuck sensor is
 combined before the shuffle and a batch touches only the keys that it has readings for.
 """
 
@@ -22,15 +22,17 @@ from gridloom.functions.coordinates import (
     in_extent,
     tile_of,
 )
+from gridloom.functions.times import period_of
 from gridloom.functions.values import count_of
 from gridloom.operators.blocks import BLOCK, each_position, locate, surround
 from gridloom.operators.catalog import valid_positions
 from gridloom.operators.neighbors import HAS_NEIGHBOR, count_neighbors, next_plane
 from gridloom.operators.tiles import TILE, copy_to_tiles
 from gridloom.rules import Rule
+from gridloom.sources.by_area import cell_table
 from gridloom.sources.scratch import materialize
 from gridloom.sources.versioned import VersionedTable
-from gridloom.streaming.copies import once_each
+from gridloom.streaming.copies import start_totals
 from gridloom.streaming.runner import start_updates
 
 # Larger tiles need fewer rows of state, but rewrite more alerts for each new reading.
@@ -41,26 +43,22 @@ def _timed(readings: DataFrame, grids: DataFrame) -> DataFrame:
     return valid_positions(readings.where("observed_at IS NOT NULL"), grids, "reading_id")
 
 
-def _distinct(readings: DataFrame, grids: DataFrame) -> DataFrame:
+def _valid(readings: DataFrame, grids: DataFrame) -> DataFrame:
     valid = valid_positions(readings, grids, "reading_id")
-    return once_each(valid.selectExpr("reading_id", *CELL, "v", "observed_at"), "reading_id")
+    return valid.selectExpr("reading_id", *CELL, "nvl(v, 0) AS v", "observed_at")
 
 
 def start_cell_totals(
     readings: DataFrame, grids: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table `cells`: each cell's value sum, number of readings and latest observation."""
-    totals = (
-        _distinct(readings, grids)
-        .groupBy(*CELL)
-        .agg(
-            F.expr("nvl(sum(v), 0) AS v"),
-            F.expr("count(*) AS n_rows"),
-            F.expr("max(observed_at) AS last_observed_at"),
-        )
-    )
-    table = VersionedTable(readings.sparkSession, f"{output}/cells", key=CELL)
-    return start_updates(totals, table.upsert, output, interval)
+
+    def to_parts(fresh: DataFrame) -> DataFrame:
+        return fresh.selectExpr(*CELL, "v", "1 AS n_rows", "observed_at AS last_observed_at")
+
+    totals = ["sum(v) AS v", "sum(n_rows) AS n_rows", "max(last_observed_at) AS last_observed_at"]
+    valid, table = _valid(readings, grids), cell_table(readings.sparkSession, f"{output}/cells")
+    return start_totals(valid, "reading_id", to_parts, totals, table, output, interval)
 
 
 def start_daily_maps(
@@ -142,29 +140,33 @@ def start_tile_activity(
 ) -> StreamingQuery:
     """Keep the table `activity`: readings, cells and value per tile and sliding time window.
 
-    A bitmap of the tile's positions makes the count of distinct cells exact in a fixed space.
+    The bitmaps `positions_<n>` make the count of distinct cells exact in a fixed space.
     """
     require_int("tile_side", tile_side, 1, 64)
-    cells = " + ".join(
-        f"bit_count(bit_or(if(place div 64 = {word}, shiftleft(1L, place % 64), 0L)))"
-        for word in range(-(-(tile_side**2) // 64))
-    )
-    key = [*GRID, *TILE, "window_start"]
-    activity = (
-        _distinct(readings, grids)
-        .selectExpr(
+    bitmaps = [f"positions_{word}" for word in range(-(-(tile_side**2) // 64))]
+    place = f"int((i - 1) % {tile_side} * {tile_side} + (j - 1) % {tile_side}) AS place"
+
+    def to_parts(fresh: DataFrame) -> DataFrame:
+        return fresh.selectExpr(
             "*",
+            place,
             f"{tile_of('i', tile_side)} AS tile_i",
             f"{tile_of('j', tile_side)} AS tile_j",
-            f"int((i - 1) % {tile_side} * {tile_side} + (j - 1) % {tile_side}) AS place",
-        )
-        .withColumn("window_start", F.window("observed_at", length, slide).start)
-        .groupBy(*key)
-        .agg(
-            F.expr("count(*) AS n_readings"),
-            F.expr(f"bigint({cells}) AS n_cells"),
-            F.expr("nvl(sum(v), 0) AS total_v"),
-        )
-    )
-    table = VersionedTable(readings.sparkSession, f"{output}/activity", key)
-    return start_updates(activity, table.upsert, output, interval)
+            "1 AS n_readings",
+            "v AS total_v",
+            *(
+                f"if(place div 64 = {word}, shiftleft(1L, place % 64), 0L) AS {bitmap}"
+                for word, bitmap in enumerate(bitmaps)
+            ),
+        ).withColumn("window_start", F.window("observed_at", length, slide).start)
+
+    totals = [
+        "sum(n_readings) AS n_readings",
+        f"bigint({' + '.join(f'bit_count(bit_or({bitmap}))' for bitmap in bitmaps)}) AS n_cells",
+        "sum(total_v) AS total_v",
+        *(f"bit_or({bitmap}) AS {bitmap}" for bitmap in bitmaps),
+    ]
+    key, by_hour = [*GRID, *TILE, "window_start"], period_of("window_start", 3600)
+    table = VersionedTable(readings.sparkSession, f"{output}/activity", key, cluster=by_hour)
+    valid = _valid(readings, grids)
+    return start_totals(valid, "reading_id", to_parts, totals, table, output, interval)

@@ -7,8 +7,10 @@ therefore does no harm, and the result does not depend on how the feed was cut i
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from gridloom.sources.scratch import ScratchScope
 
 # Applied while a query starts, except where the session has its own value.
 STATE_DEFAULTS = {
@@ -20,14 +22,20 @@ STATE_DEFAULTS = {
 }
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None
+def start_batches(
+    stream: DataFrame, store: Callable[[DataFrame, int], None], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Start or resume a query whose progress is kept in `output`.
+    """Start or resume a query that hands each batch and its number to `store`.
 
-    It looks for new input every `interval`, such as "1 minute". Without one it ends once it has
-    worked off what is there.
+    Its progress is kept in `output`. It looks for new input every `interval`, such as "1 minute".
+    Without one it ends once it has worked off what is there. A batch's scratch tables end with it.
     """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with ScratchScope(spark):
+            store(batch, batch_id)
+
+    spark, writer = stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(run)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
     try:
@@ -42,6 +50,5 @@ def start(
 def start_updates(
     updates: DataFrame, store: Callable[[DataFrame], None], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Like `start`, handing the rows that each batch changes to `store`."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: store(rows))
-    return start(updates.sparkSession, writer, output, interval)
+    """Like `start_batches`, for a `store` that may be given the same rows twice."""
+    return start_batches(updates, lambda rows, _: store(rows), output, interval)

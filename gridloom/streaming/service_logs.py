@@ -5,26 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridloom.arguments import require_int
-from gridloom.functions.times import period_start
+from gridloom.functions.times import period_of, period_start
+from gridloom.operators.joins import broadcast_or_merge
 from gridloom.operators.service_logs import in_answer_periods, request_outcomes
-from gridloom.sources.tables import SCHEMAS
+from gridloom.sources.scratch import materialize
 from gridloom.sources.versioned import VersionedTable
-from gridloom.streaming.copies import once_each
-from gridloom.streaming.runner import start, start_updates
+from gridloom.streaming.runner import start_updates
 
 
 def start_log_index(logs: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append each document once to the Parquet folder `documents`."""
-    documents = once_each(logs, "log_uuid")
-    writer = documents.writeStream.format("parquet").option("path", f"{output}/documents")
-    return start(logs.sparkSession, writer, output, interval)
+    """Add each document once to the table `documents`.
+
+    Copies have the same time, so a batch looks for them only in the hours that it has rows of.
+    """
+    folder, by_hour = f"{output}/documents", period_of("logged_at", 3600)
+    index = VersionedTable(logs.sparkSession, folder, key=["log_uuid"], cluster=by_hour)
+    return start_updates(logs, lambda batch: index.insert_new(batch.distinct()), output, interval)
 
 
 def hourly_volume(spark: SparkSession, output: str) -> DataFrame:
     """The number and the payload size of the indexed documents by hour, host and event."""
     return (
-        spark.read.schema(SCHEMAS["gateway_logs"])
-        .parquet(f"{output}/documents")
+        VersionedTable(spark, f"{output}/documents")
+        .read()
         .groupBy(F.expr(f"{period_start('logged_at', 3600)} AS hour_start"), "host", "event_name")
         .agg(
             F.expr("count(*) AS n_docs"),
@@ -39,23 +42,19 @@ def start_request_outcomes(
     """Keep the table `outcomes`: whether each request was answered within the limit, and how fast.
 
     A request is 'timed_out' until its answer is seen, whichever of the two arrives first. The
-    table `exchanges` holds them without payloads, and each batch matches again those periods of a
-    connection that it adds to.
+    table `exchanges` holds them by time and without payloads, and each batch matches again those
+    periods of a connection that it adds to.
     """
     require_int("limit_seconds", limit_seconds, 1)
     spark, group = logs.sparkSession, ["period", "conn_id"]
-    exchanges = VersionedTable(spark, f"{output}/exchanges", key=[*group, "log_uuid"])
+    exchanges = VersionedTable(spark, f"{output}/exchanges", [*group, "log_uuid"], cluster="period")
     outcomes = VersionedTable(spark, f"{output}/outcomes", key=["log_uuid"])
 
-    def store(arrived: DataFrame) -> None:
-        exchanges.upsert(arrived.distinct())
-        # The bounds let Parquet's statistics skip the files of other times.
-        first, last = arrived.selectExpr("min(period)", "max(period)").first()
-        touched = (
-            exchanges.read()
-            .where(F.col("period").between(first, last))
-            .join(arrived.select(group).distinct(), group, "left_semi")
-        )
+    def store(batch: DataFrame) -> None:
+        arrived = materialize(batch.distinct(), "arrived")
+        exchanges.upsert(arrived)
+        groups = broadcast_or_merge(arrived.select(group).distinct())
+        touched = exchanges.read(near=arrived).join(groups, group, "left_semi")
         outcomes.upsert(request_outcomes(touched, limit_seconds))
 
     slim = logs.select("log_uuid", "conn_id", "event_name", "logged_at")

@@ -79,6 +79,7 @@ def deliver(source_dir, inbox, name, *quarters):
         os.utime(path, (written, written))
 
 
+@pytest.mark.usefixtures("small_buckets")
 @pytest.mark.parametrize("job", JOBS)
 def test_batches_a_crash_and_restarts(spark, awkward_dir, tmp_path, monkeypatch, job):
     start, (feed, *others), options, result, statement = JOBS[job]
@@ -89,8 +90,8 @@ def test_batches_a_crash_and_restarts(spark, awkward_dir, tmp_path, monkeypatch,
         tables = (read_table(spark, awkward_dir, name) for name in others)
         start(stream, *tables, output, **options).awaitTermination()
 
-    def upsert_and_crash(table, changes):
-        upsert(table, changes)
+    def upsert_and_crash(table, *changes_and_tag):
+        upsert(table, *changes_and_tag)
         raise OSError("stopped before the batch was recorded")
 
     deliver(awkward_dir, tmp_path, feed, 0)
@@ -102,9 +103,20 @@ def test_batches_a_crash_and_restarts(spark, awkward_dir, tmp_path, monkeypatch,
         patch.setattr(VersionedTable, "upsert", upsert_and_crash)
         run()
     run()
-    assert_same_table(table.read(), sql(awkward_dir, statement))
+    expected = sql(awkward_dir, statement)
+    assert_same_table(table.read().select(expected.column_names), expected)
 
 
+def test_seen_ids_are_kept_as_bitmaps(spark, sample_dir, tmp_path):
+    feed = stream_table(spark, sample_dir, "cell_readings")
+    grids = read_table(spark, sample_dir, "grids")
+    readings.start_cell_totals(feed, grids, str(tmp_path)).awaitTermination()
+    seen, cells = (VersionedTable(spark, f"{tmp_path}/{name}").read() for name in ("seen", "cells"))
+    n_ids, n_rows = seen.selectExpr("sum(bit_count(id_bits))", "count(*)").first()
+    assert cells.selectExpr("sum(n_rows)").first()[0] == n_ids > 10 * n_rows
+
+
+@pytest.mark.usefixtures("small_buckets")
 def test_the_log_index_holds_each_document_once(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "out")
     for quarters in ([0, 1], [2, 3]):
@@ -112,7 +124,7 @@ def test_the_log_index_holds_each_document_once(spark, awkward_dir, tmp_path):
         logs = stream_table(spark, str(tmp_path), "gateway_logs", files_per_batch=1)
         service_logs.start_log_index(logs, output).awaitTermination()
     expected = ordered(sql_rows(awkward_dir, "SELECT DISTINCT * FROM gateway_logs"))
-    assert rows(spark.read.parquet(f"{output}/documents")) == expected
+    assert rows(VersionedTable(spark, f"{output}/documents").read()) == expected
 
 
 @pytest.mark.usefixtures("no_broadcast")
