@@ -11,7 +11,8 @@ from gridloom.operators.passes import LEG_PASSES, filter_each, filter_passes, pa
 from gridloom.operators.pyramid import BOUNDING_BOX, MAX_LEVEL, at_levels
 from gridloom.operators.rulebook import assign_rules
 from gridloom.rules import Rule
-from gridloom.sources.scratch import materialize
+from gridloom.sources.files import Files
+from gridloom.sources.scratch import materialize, store
 from gridloom.sources.versioned import VersionedTable
 
 
@@ -50,11 +51,14 @@ def clean_by_own_rule(
     The table `unchanged` lists the grids whose rule is missing or invalid, with the `reason`.
     """
     spark = readings.sparkSession
-    assigned = materialize(assign_rules(grids.select(*GRID, *EXTENT, "rule_id"), rules), "rules")
+    catalog = assign_rules(grids.select(*GRID, *EXTENT, "rule_id"), rules)
+    catalog = store(catalog, "rules", most_passes=F.max("passes"))
+    assigned, leg_passes = catalog.rows, min(catalog.measures["most_passes"] or 1, LEG_PASSES)
     VersionedTable(spark, f"{output}/unchanged").replace(
         assigned.where("fault IS NOT NULL").selectExpr(*GRID, "rule_id", "fault AS reason")
     )
-    cleaned = filter_each(occupancy(readings, assigned, carry=["rule_mask", "passes"]))
+    planned = occupancy(readings, assigned, carry=["rule_mask", "passes"])
+    cleaned = filter_each(planned, leg_passes=leg_passes)
     cells = VersionedTable(spark, f"{output}/cells")
     cells.replace(unpack(cleaned).drop(*EXTENT))
     return cells.read()
@@ -76,6 +80,16 @@ def _pass_counts(save: DataFrame, first_pass: int) -> DataFrame:
     )
 
 
+def _require_same_start(blocks: DataFrame, path: str) -> None:
+    """Record a digest of the starting cells in the file `path`, or compare it with that record."""
+    digest = list(blocks.agg(F.count("*"), F.bit_xor(F.xxhash64(*sorted(blocks.columns)))).first())
+    files = Files(blocks.sparkSession, path)
+    if not files.exists(path):
+        files.write_json(path, digest)
+    elif files.read_json(path) != digest:
+        raise ValueError(f"the saves beside {path} began with other cells; use a new output folder")
+
+
 def clean_resumably(
     readings: DataFrame,
     grids: DataFrame,
@@ -87,9 +101,9 @@ def clean_resumably(
 ) -> DataFrame:
     """Make many passes, saving the progress, and return what each pass did to each grid.
 
-    A run continues from the last complete save that `output` holds for this rule, without reading
-    the feed again. It can be told to stop after a pass. The run that makes the last pass writes the
-    table `cells`.
+    A run continues from the last complete save that `output` holds for this rule, and raises
+    `ValueError` if the saves began with other cells. It can be told to stop after a pass. The run
+    that makes the last pass writes the table `cells`.
     """
     require_int("passes", passes, 1)
     require_int("save_every", save_every, 1, LEG_PASSES)
@@ -101,6 +115,7 @@ def clean_resumably(
         return VersionedTable(spark, f"{output}/saves/rule_{rule.mask}/after_pass_{pass_no}")
 
     blocks, done, counts = occupancy(readings, grids), 0, []
+    _require_same_start(blocks.where("bits != 0"), f"{output}/start.json")
     while done < goal:
         in_reach = range(done + 1, min(done + LEG_PASSES, goal) + 1)
         reached = next((pass_no for pass_no in in_reach if save_after(pass_no).exists()), None)

@@ -27,6 +27,8 @@ from gridloom.sources.scratch import new_folder
 from gridloom.sources.tables import read_table
 
 FIRST_DAY, DAYS = "2024-01-01", 30
+# The highest extent for which the block below the last one still has BIGINT coordinates.
+MAX_HEIGHT = 2**63 - 8
 
 
 def event_activity_denoise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +36,13 @@ def event_activity_denoise(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Any table with two ordered axes is a grid: here users are its rows and days its columns.
     """
-    events = read_table(spark, data_dir, "events")
-    cells = events.withColumn("height", events.selectExpr("max(user_id) + 1").scalar()).selectExpr(
+    events = read_table(spark, data_dir, "events").where("user_id IS NOT NULL")
+    height = events.selectExpr(f"max(least(user_id, {MAX_HEIGHT - 1})) + 1").scalar()
+    cells = events.withColumn("height", height).selectExpr(
         "event_type AS grid_id",
         "height",
         f"{DAYS} AS width",
-        "user_id + 1 AS i",
+        "try_add(user_id, 1) AS i",
         f"datediff(date(ts), DATE '{FIRST_DAY}') + 1 AS j",
     )
     return unpack(filter_once(pack(cells.where(in_extent())), DENOISE)).selectExpr(*CELL)
