@@ -1,31 +1,28 @@
 """Jobs over dense boards: one pass in place, and the timed sweep over board sizes."""
 
 import time
-from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import inclusive_range
-from gridloom.functions.coordinates import flat_index
-from gridloom.operators.blocks import pack, unpack
 from gridloom.operators.boards import (
     BOARD,
     BOARD_FAULT,
     advance_boards,
-    board_cells,
     sweep_passes,
     sweep_passes_of,
 )
 from gridloom.operators.joins import union_all
-from gridloom.operators.passes import filter_passes
+from gridloom.operators.service_logs import format_record
 from gridloom.rules import LIFE, Rule
-from gridloom.sources.scratch import materialize
+from gridloom.sources.scratch import ScratchScope, store
 from gridloom.sources.versioned import VersionedTable
 
 # The largest power of two that the INT column `side` can hold.
 MAX_POWER = 30
+ENGINE = "spark"
 
 
 def advance(boards: DataFrame, output: str, rule: Rule = LIFE) -> DataFrame:
@@ -37,35 +34,34 @@ def advance(boards: DataFrame, output: str, rule: Rule = LIFE) -> DataFrame:
     malformed = boards.selectExpr("*", f"{BOARD_FAULT} AS reason").where("reason IS NOT NULL")
     VersionedTable(spark, f"{output}/quarantine").replace(malformed)
     advanced = VersionedTable(spark, f"{output}/boards")
-    advanced.replace(advance_boards(boards, rule))
+    advanced.replace(advance_boards(boards, rule).drop("n_start", "n_end"))
     return advanced.read()
 
 
-def _outcomes(
-    boards: DataFrame, sides: Sequence[int], before: DataFrame, after: DataFrame
-) -> DataFrame:
-    """One row per board, given the block tables of the swept ones before and after their passes."""
-    listed = boards.selectExpr(
-        *BOARD,
-        "side",
-        f"""CASE WHEN {BOARD_FAULT} IS NOT NULL THEN 'malformed'
-                 WHEN side IN ({", ".join(map(str, sides))}) THEN 'done'
-                 ELSE 'out_of_range' END AS status""",
-    )
-    start = before.selectExpr(*BOARD, "bit_count(bits) AS n")
-    end = unpack(after).selectExpr(*BOARD, f"{flat_index('i', 'j', 'width')} AS cell_id")
-    results = {
-        "passes": sweep_passes_of("max(side)"),
-        "n_start": "nvl(sum(n), 0)",
-        "n_end": "count(cell_id)",
-        "end_cells": "sort_array(collect_list(cell_id))",
-    }
-    columns = (f"if(max(status) = 'done', {x}, NULL) AS {name}" for name, x in results.items())
-    return (
-        union_all([listed, start, end])
-        .groupBy(*BOARD)
-        .agg(*map(F.expr, ["max(side) AS side", "max(status) AS status", *columns]))
-    )
+def _sweep(boards: DataFrame, sides: list[int], rule: Rule) -> tuple[DataFrame, DataFrame]:
+    """The swept boards of all sides, and a timing record for each side.
+
+    The sizes run one after another. Set-up is building a size's plan. Compute is reading its
+    boards, making all their passes and storing them.
+    """
+    swept, records = [], []
+    for side in sides:
+        began = time.perf_counter()
+        plan = advance_boards(boards.where(f"side = {side}"), rule, sweep_passes)
+        ready = time.perf_counter()
+        table = store(plan, "swept", n_end=F.expr("nvl(sum(n_end), 0)"))
+        ended = time.perf_counter()
+        init_ms, comp_ms = round(1000 * (ready - began)), round(1000 * (ended - ready))
+        run = {"engine": ENGINE, "side": side}
+        times = {"init_ms": init_ms, "comp_ms": comp_ms, "tot_ms": init_ms + comp_ms}
+        counts = {"n_boards": table.n_rows, **table.measures}
+        records.append(run | counts | times | {"report": format_record(**run, **times)})
+        swept.append(table.rows)
+    return union_all(swept), boards.sparkSession.createDataFrame(pa.Table.from_pylist(records))
+
+
+def _sides(powmin: int, powmax: int) -> list[int]:
+    return [1 << power for power in inclusive_range("power", powmin, powmax, MAX_POWER)]
 
 
 def sweep_sizes(
@@ -74,22 +70,41 @@ def sweep_sizes(
     """Give the boards of each side from 2^powmin to 2^powmax their 2 * (side - 3) passes.
 
     Writes and returns `outcomes`, with every board's status and, if it is 'done', the array indexes
-    of its `end_cells`. The sizes run one after another, and the table `report` has their seconds.
+    of its `end_cells`. The table `report` has the records of `publish_timings`, also in seconds.
     """
-    sides = [1 << power for power in inclusive_range("power", powmin, powmax, MAX_POWER)]
-    spark, before, after, report = boards.sparkSession, [], [], []
-    for side in sides:
-        began = time.perf_counter()
-        cells = board_cells(boards.where(f"side = {side}"))
-        before.append(materialize(pack(cells, BOARD), "start"))
-        ready = time.perf_counter()
-        after.append(materialize(filter_passes(before[-1], rule, sweep_passes(side)), "end"))
-        ended = time.perf_counter()
-        seconds = {"setup": ready - began, "compute": ended - ready, "total": ended - began}
-        report.append({"side": side, **{f"{phase}_seconds": s for phase, s in seconds.items()}})
-
-    timings = spark.createDataFrame(pa.Table.from_pylist(report))
-    VersionedTable(spark, f"{output}/report").replace(timings)
+    sides = _sides(powmin, powmax)
+    spark, is_malformed = boards.sparkSession, F.expr(f"{BOARD_FAULT} IS NOT NULL")
+    status = F.when(is_malformed, "malformed").otherwise("out_of_range").alias("status")
+    others = boards.where(is_malformed | ~F.col("side").isin(sides)).select(*BOARD, "side", status)
     outcomes = VersionedTable(spark, f"{output}/outcomes")
-    outcomes.replace(_outcomes(boards, sides, union_all(before), union_all(after)))
+    with ScratchScope(spark):
+        swept, timings = _sweep(boards, sides, rule)
+        done = swept.selectExpr(
+            *BOARD,
+            "side",
+            "'done' AS status",
+            f"{sweep_passes_of('side')} AS passes",
+            "n_start",
+            "n_end",
+            "filter(sequence(0L, size(cells) - 1), k -> cells[int(k)] = 1) AS end_cells",
+        )
+        outcomes.replace(union_all([others, done]))
+    phases = {"setup": "init_ms", "compute": "comp_ms", "total": "tot_ms"}
+    seconds = {f"{phase}_seconds": F.col(column) / 1000 for phase, column in phases.items()}
+    VersionedTable(spark, f"{output}/report").replace(timings.withColumns(seconds))
     return outcomes.read()
+
+
+def publish_timings(
+    boards: DataFrame, output: str, powmin: int, powmax: int, rule: Rule = LIFE
+) -> DataFrame:
+    """Time the size sweep, and write and return the table `timings` with one record per side.
+
+    The records have the columns of loaded replies, so the two can be compared and modeled together.
+    `report` is the same record as text, as a back end would reply it.
+    """
+    sides = _sides(powmin, powmax)
+    timings = VersionedTable(boards.sparkSession, f"{output}/timings")
+    with ScratchScope(boards.sparkSession):
+        timings.replace(_sweep(boards, sides, rule)[1])
+    return timings.read()

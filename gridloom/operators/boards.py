@@ -1,20 +1,19 @@
 """Square binary boards, each stored as one flat array `cells` with a ring of padding."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridloom.functions.bits import SIDE
 from gridloom.functions.coordinates import flat_position, in_extent
-from gridloom.operators.blocks import pack
 from gridloom.operators.joins import hash_salt, join_lookup, union_all
-from gridloom.operators.passes import filter_each, rule_pass
+from gridloom.operators.passes import rule_pass
 from gridloom.operators.stacks import to_mask, to_planes
 from gridloom.rules import Rule
-from gridloom.sources.scratch import materialize
 
 BOARD = ("board_id",)
 # Why a board's layout is unusable, or null.
@@ -38,6 +37,12 @@ def well_formed(boards: DataFrame) -> DataFrame:
     return boards.where(f"{BOARD_FAULT} IS NULL")
 
 
+def population() -> str:
+    """The number of occupied cells of a well-formed board, as an expression."""
+    interior = "flatten(transform(sequence(1, side), i -> slice(cells, i * (side + 2) + 2, side)))"
+    return f"bigint(side * side - size(array_remove({interior}, 1)))"
+
+
 def board_cells(boards: DataFrame) -> DataFrame:
     """The occupied cells of the well-formed boards, with their extent and array index `cell_id`.
 
@@ -54,30 +59,44 @@ def board_cells(boards: DataFrame) -> DataFrame:
     )
 
 
-def _next_arrays(arrays: pa.ListArray, side: int, rule: Rule) -> pa.Array:
-    elements = arrays.flatten().fill_null(0).to_numpy().reshape(-1, side + 2, side + 2)
-    to_whole_blocks = (0, -side % SIDE)
-    before = np.pad(elements[:, 1:-1, 1:-1] == 1, ((0, 0), to_whole_blocks, to_whole_blocks))
-    after = to_mask(rule_pass(to_planes(before), rule.mask))[:, :side, :side]
-    padded = np.pad(after, ((0, 0), (1, 1), (1, 1)))
-    return pa.FixedSizeListArray.from_arrays(padded.ravel(), (side + 2) ** 2)
+def _after_passes(boards: np.ndarray, rule: Rule, passes: int) -> np.ndarray:
+    """A stack of masks after the passes. A board that has stopped changing is left alone."""
+    side = boards.shape[1]
+    to_whole_blocks = ((0, 0), (0, -side % SIDE), (0, -side % SIDE))
+    inside = to_planes(np.pad(np.ones_like(boards[:1]), to_whole_blocks))
+    planes, busy = to_planes(np.pad(boards, to_whole_blocks)), np.arange(len(boards))
+    while passes and len(busy):
+        before = planes[busy]
+        planes[busy] = after = rule_pass(before, rule.mask) & inside
+        busy, passes = busy[(before != after).any(axis=(1, 2))], passes - 1
+    return to_mask(planes)[:, :side, :side]
 
 
-def advance_boards(boards: DataFrame, rule: Rule) -> DataFrame:
-    """The well-formed boards after one pass, in the same layout.
+def advance_boards(
+    boards: DataFrame, rule: Rule, passes_for: Callable[[int], int] = lambda side: 1
+) -> DataFrame:
+    """The well-formed boards after their passes, in the same layout, with `n_start` and `n_end`.
 
-    The arrays are dense already, so each is mapped to the next where it is read, with no shuffle.
+    A board is one dense row already, so it is advanced where it is read, with no shuffle.
     """
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = batch.column("side").to_numpy()
             for side in np.unique(sides).tolist():
-                *others, cells = batch.filter(sides == side).columns
-                yield pa.record_batch([*others, _next_arrays(cells, side, rule)], batch.schema)
+                *others, arrays = batch.filter(sides == side).columns
+                padded = arrays.flatten().fill_null(0).to_numpy().reshape(-1, side + 2, side + 2)
+                before = padded[:, 1:-1, 1:-1] == 1
+                after = _after_passes(before, rule, passes_for(side))
+                elements = np.pad(after, ((0, 0), (1, 1), (1, 1))).ravel()
+                arrays = pa.FixedSizeListArray.from_arrays(elements, (side + 2) ** 2)
+                counts = (state.sum(axis=(1, 2)) for state in (before, after))
+                yield pa.record_batch([*others, arrays, *counts], arrow_schema)
 
     boards = well_formed(boards).selectExpr(*BOARD, "side", "cells")
-    return boards.mapInArrow(advance, boards.schema)
+    schema = boards.selectExpr("*", "0L AS n_start", "0L AS n_end").schema
+    arrow_schema = to_arrow_schema(schema)
+    return boards.mapInArrow(advance, schema)
 
 
 def sweep_totals(boards: DataFrame, sides: DataFrame, rule: Rule) -> DataFrame:
@@ -86,13 +105,6 @@ def sweep_totals(boards: DataFrame, sides: DataFrame, rule: Rule) -> DataFrame:
     All sizes advance together, each by its own number of passes.
     """
     wanted = join_lookup(well_formed(boards), sides, (), ["side"], hash_salt("board_id"))
-    before = materialize(pack(board_cells(wanted), BOARD), "start")
-    plan = f"{rule.mask} AS rule_mask", f"{sweep_passes_of('width')} AS passes"
-    after = filter_each(before.selectExpr("*", *plan))
-    counts = [
-        wanted.selectExpr("side", "1 AS n_boards"),
-        before.selectExpr("width AS side", "bit_count(bits) AS n_start"),
-        after.selectExpr("width AS side", "bit_count(bits) AS n_end"),
-    ]
+    swept = advance_boards(wanted, rule, sweep_passes).selectExpr("*", "1 AS n_boards")
     totals = (f"nvl(sum({name}), 0) AS {name}" for name in ("n_boards", "n_start", "n_end"))
-    return union_all([sides, *counts]).groupBy("side").agg(*map(F.expr, totals))
+    return union_all([sides, swept]).groupBy("side").agg(*map(F.expr, totals))

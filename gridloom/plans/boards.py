@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.functions.arrays import joined
 from gridloom.functions.coordinates import EXTENT
-from gridloom.jobs.boards import advance, sweep_sizes
-from gridloom.operators.boards import board_cells
+from gridloom.jobs.boards import advance, publish_timings, sweep_sizes
+from gridloom.operators.boards import board_cells, population, well_formed
 from gridloom.plans.sql_parts import ALIVE, BOARD_CELLS, states_sql, swept_sql
 from gridloom.sources.scratch import new_folder
 from gridloom.sources.tables import read_table
@@ -22,15 +22,15 @@ GRID_CELL_FROM_INDEX_SQL = f"WITH {BOARD_CELLS} SELECT board_id, i, j, k cell_id
 def board_dense_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance and store every well-formed board; show it with its population before and after."""
     boards = read_table(spark, data_dir, "dense_boards")
-    before = board_cells(boards).groupBy("board_id").count()
+    before = well_formed(boards).selectExpr("board_id", f"{population()} AS n_start")
     after = advance(boards, new_folder(spark, "next-boards"))
     return (
         after.selectExpr("board_id", "side", f"{joined('cells', '')} AS cells")
-        .join(before, "board_id", "left")
+        .join(before, "board_id")
         .selectExpr(
             "board_id",
             "side",
-            "nvl(count, 0) AS n_start",
+            "n_start",
             "bigint(length(replace(cells, '0'))) AS n_end",
             "cells",
         )
@@ -78,3 +78,19 @@ SELECT board_id, side,
        passes, n_start, n_end, end_cells
 FROM dense_boards LEFT JOIN done USING (board_id)
 """
+
+
+def sweep_timings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sweep's own timings for the sides 8 to 1,024, in the form that the back ends report."""
+    boards = read_table(spark, data_dir, "dense_boards")
+    return publish_timings(boards, new_folder(spark, "sweep-timings"), powmin=3, powmax=10)
+
+
+SWEEP_COUNTS_SQL = f"""
+WITH RECURSIVE {BOARD_CELLS},
+sides AS (SELECT 1 << p AS side FROM range(3, 11) a(p)),
+{swept_sql("SELECT side FROM sides")}
+SELECT side, (SELECT count(*) FROM well_formed WHERE side = sides.side) AS n_boards,
+       (SELECT count(*) FROM swept WHERE width = side) AS n_end
+FROM sides
+"""

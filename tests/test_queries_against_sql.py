@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridloom.plans import cleaning, feeds, focal, layout, learning
+from gridloom.plans import boards, cleaning, feeds, focal, layout, learning
 from gridloom.plans.index import all_queries, stated_in_sql
 from tests.helpers import assert_same_table, sql
 
@@ -29,3 +29,8 @@ def test_query_equals_its_sql(spark, data_dir, name):
 )
 def test_salted_joins_give_the_same_result(spark, awkward_dir, query):
     assert_same_table(query(spark, awkward_dir), sql(awkward_dir, stated_in_sql(query)))
+
+
+def test_the_counts_beside_the_sweep_timings(spark, awkward_dir):
+    counts = boards.sweep_timings_publish(spark, awkward_dir).select("side", "n_boards", "n_end")
+    assert_same_table(counts, sql(awkward_dir, boards.SWEEP_COUNTS_SQL))
