@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from gridloom.jobs import boards, cleaning, edits, readings, service_logs
+from gridloom.jobs import boards, cleaning, edits, history, readings, service_logs
 from gridloom.plans.index import all_queries
 from gridloom.rules import Rule
+from gridloom.sources.scratch import ScratchScope
 from gridloom.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from gridloom.sources.versioned import VersionedTable
 from gridloom.streaming import edits as live_edits
@@ -18,13 +19,16 @@ from gridloom.streaming import service_logs as live_logs
 JOBS = {
     "ingest": readings.ingest,
     "publish": readings.clean_and_publish,
+    "episodes": readings.publish_episodes,
     "level-sweep": cleaning.sweep_levels,
     "clean-by-own-rule": cleaning.clean_by_own_rule,
     "clean-resumably": cleaning.clean_resumably,
     "merge": edits.merge_changes,
     "refresh": edits.refresh_cleaned,
+    "history": history.record_history,
     "advance-boards": boards.advance,
     "size-sweep": boards.sweep_sizes,
+    "publish-timings": boards.publish_timings,
     "take-in-requests": service_logs.take_in_requests,
     "load-timings": service_logs.load_timings,
 }
@@ -84,11 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line and run the command."""
-    arguments = _parser().parse_args(argv)
-    settings = {"spark.ui.enabled": "false"} | dict(pair.split("=", 1) for pair in arguments.conf)
-    spark = SparkSession.builder.appName("gridloom").config(map=settings).getOrCreate()
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.command == "query":
         result = all_queries()[arguments.name](spark, arguments.input)
         if arguments.output:
@@ -106,3 +106,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         job(feed, *tables, **options).awaitTermination()
     else:
         job(read_table(spark, arguments.input, first), *tables, **options).show()
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line, run the command, and delete the scratch tables that it made."""
+    arguments = _parser().parse_args(argv)
+    settings = {"spark.ui.enabled": "false"} | dict(pair.split("=", 1) for pair in arguments.conf)
+    spark = SparkSession.builder.appName("gridloom").config(map=settings).getOrCreate()
+    with ScratchScope(spark):
+        _run(spark, arguments)

@@ -1,13 +1,17 @@
-"""From the raw sensor feed to stored readings and to a published map."""
+"""From the raw sensor feed to stored readings, a published map and a catalog of episodes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
+from gridloom.functions.coordinates import EXTENT
 from gridloom.operators.bands import read_bands, write_bands
 from gridloom.operators.catalog import check_positions, valid_readings
+from gridloom.operators.episodes import episode_catalog, label_episodes
 from gridloom.operators.focal import clean_values
+from gridloom.operators.joins import union_all
 from gridloom.rules import Rule
+from gridloom.sources.scratch import ScratchScope
 from gridloom.sources.tables import require_complete_files
 from gridloom.sources.versioned import VersionedTable
 
@@ -15,27 +19,30 @@ from gridloom.sources.versioned import VersionedTable
 def ingest(readings: DataFrame, grids: DataFrame, output: str) -> DataFrame:
     """Store each new reading once: in `readings` if its position is valid, else in `quarantine`.
 
-    Both tables give the `day` of arrival, the `outcome` and `n_copies`, the further copies that the
-    storing run dropped. Readings that an earlier run stored are skipped, so deliveries may overlap.
-    Returns the totals of both tables by day and outcome.
+    Both tables give the `day` of arrival and the `outcome`. The table `deliveries` counts the rows
+    of each input file, so a copy counts in whichever run it arrives, and a file that is read again
+    changes nothing. Returns `n_readings` and their further `n_copies` by day and outcome.
     """
     require_complete_files(readings)
-    spark, key = readings.sparkSession, ["day", "reading_id"]
-    distinct = (
-        check_positions(readings, grids, "reading_id")
-        .groupBy(*readings.columns, F.expr("nvl(fault, 'accepted') AS outcome"))
-        .agg(F.expr("count(*) - 1 AS n_copies"))
-        .selectExpr("*", "date(received_at) AS day")
+    spark, key, group = readings.sparkSession, ["day", "reading_id"], ["day", "outcome"]
+    judged = check_positions(readings.withColumn("file", F.input_file_name()), grids, "reading_id")
+    judged = judged.selectExpr(
+        *readings.columns, "nvl(fault, 'accepted') AS outcome", "date(received_at) AS day", "file"
     )
+    distinct = judged.drop("file").distinct()
     accepted = VersionedTable(spark, f"{output}/readings", key, partition_by=["day"])
     accepted.insert_new(distinct.where("outcome = 'accepted'").hint("rebalance", "day"))
     quarantine = VersionedTable(spark, f"{output}/quarantine", key)
     quarantine.insert_new(distinct.where("outcome != 'accepted'"))
+    deliveries = VersionedTable(spark, f"{output}/deliveries", ["file", *group])
+    deliveries.upsert(judged.groupBy(deliveries.key).agg(F.expr("count(*) AS n_rows")))
     return (
-        accepted.read()
-        .union(quarantine.read())
-        .groupBy("day", "outcome")
-        .agg(F.expr("count(*) AS n_readings"), F.expr("sum(n_copies) AS n_copies"))
+        union_all(table.read() for table in (accepted, quarantine, deliveries))
+        .groupBy(group)
+        .agg(
+            F.expr("count(reading_id) AS n_readings"),
+            F.expr("greatest(sum(n_rows) - count(reading_id), 0) AS n_copies"),
+        )
     )
 
 
@@ -56,3 +63,19 @@ def clean_and_publish(
     valid = valid_readings(readings, grids, "nvl(v, 0) AS v")
     write_bands(clean_values(valid, rule), f"{output}/map", bands)
     return read_bands(spark, f"{output}/map")
+
+
+def publish_episodes(
+    readings: DataFrame, grids: DataFrame, output: str, tolerance_seconds: int = 300
+) -> DataFrame:
+    """Group the readings that touch in space and time, and write and return the table `episodes`.
+
+    The table `members` has each reading once, with its `episode_id`.
+    """
+    spark, valid = readings.sparkSession, valid_readings(readings, grids, "v", "observed_at")
+    members = VersionedTable(spark, f"{output}/members")
+    with ScratchScope(spark):
+        members.replace(label_episodes(valid, tolerance_seconds).drop(*EXTENT))
+    episodes = VersionedTable(spark, f"{output}/episodes")
+    episodes.replace(episode_catalog(members.read()))
+    return episodes.read()

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.jobs.edits import merge_changes, refresh_cleaned
-from gridloom.jobs.readings import clean_and_publish, ingest
+from gridloom.jobs.history import record_history
+from gridloom.jobs.readings import clean_and_publish, ingest, publish_episodes
 from gridloom.operators.support import space_time_support
 from gridloom.plans.inputs import BANDS, readings, tables
 from gridloom.plans.sql_parts import (
@@ -103,3 +104,33 @@ FROM probes p ASOF LEFT JOIN readings r
   ON r.grid_id = p.grid_id AND r.i = p.i AND r.j = p.j AND latest >= observed_at
 GROUP BY 1
 """
+
+
+def reading_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalog of the groups of readings that touch in space and, within five minutes, in time."""
+    sources = tables(spark, data_dir, "cell_readings", "grids")
+    return publish_episodes(*sources, new_folder(spark, "episodes"))
+
+
+def cells_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every cell under the edit feed, with the period in which it held."""
+    sources = tables(spark, data_dir, "stored_cells", "cell_changes", "grids")
+    return record_history(*sources, new_folder(spark, "history"))
+
+
+CELLS_HISTORY_SQL = f"""
+WITH {STORED},
+events AS (
+    SELECT grid_id, i, j, changed_at, if(op = 'set', coalesce(v, 0), NULL) AS v
+    FROM cell_changes JOIN grids USING (grid_id) WHERE {INSIDE} AND op IN ('set', 'clear')
+    QUALIFY row_number() OVER (PARTITION BY grid_id, i, j, changed_at ORDER BY change_id DESC) = 1
+    UNION ALL SELECT grid_id, i, j, NULL, v FROM stored),
+turns AS (
+    SELECT * FROM events
+    WINDOW in_time AS (PARTITION BY grid_id, i, j ORDER BY changed_at NULLS FIRST)
+    QUALIFY v IS DISTINCT FROM lag(v) OVER in_time)
+SELECT grid_id, i, j, count(v) OVER in_time AS version_no, v,
+       changed_at AS valid_from, lead(changed_at) OVER in_time AS valid_to
+FROM turns WINDOW in_time AS (PARTITION BY grid_id, i, j ORDER BY changed_at NULLS FIRST)
+QUALIFY v IS NOT NULL
+"""

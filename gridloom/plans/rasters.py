@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.operators import rasters
+from gridloom.operators import rasters, routes
 from gridloom.operators.drainage import basins
-from gridloom.plans.inputs import raster_rows
+from gridloom.plans.inputs import raster_rows, stored_cells
 from gridloom.plans.sql_parts import INSIDE, OFFSETS, PIXELS, windows_sql
 
 
@@ -90,3 +90,14 @@ SELECT grid_id, i, j, arg_max(at_i, steps) AS sink_i, arg_max(at_j, steps) AS si
        max(steps) AS n_steps, n_upstream
 FROM paths JOIN upstream USING (grid_id, i, j) GROUP BY ALL
 """
+
+
+def raster_fill_depressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The level up to which water would stand on each pixel before it spills, and its depth."""
+    return routes.fill_depressions(raster_rows(spark, data_dir))
+
+
+def raster_cost_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pixel's cheapest route, around missing data, to a stored cell of at least 800."""
+    sources = stored_cells(spark, data_dir).where("v >= 800")
+    return routes.cost_distance(raster_rows(spark, data_dir), sources)

@@ -8,6 +8,7 @@ from gridloom.operators.blocks import unpack
 from gridloom.operators.holes import find_holes, sieve
 from gridloom.operators.outlines import trace_outlines
 from gridloom.operators.pieces import REGION
+from gridloom.operators.shape_catalog import shape_catalog
 from gridloom.plans import inputs
 
 
@@ -41,6 +42,11 @@ def region_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.selectExpr("* EXCEPT (corners)", f"{text} AS corners")
 
 
+def region_shape_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of the occupied patches, however turned or mirrored, and how often each recurs."""
+    return shape_catalog(regions.label_regions(inputs.seen_blocks(spark, data_dir)))
+
+
 def grid_fill_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions of all enclosed gaps, including those too large for a 3x3 pass to close."""
     holes = unpack(find_holes(inputs.seen_blocks(spark, data_dir)))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.jobs.service_logs import load_timings, take_in_requests
 from gridloom.learning.regression import fit_runtime_model
+from gridloom.operators.service_load import load_profile
 from gridloom.operators.service_logs import (
+    DONE_BANNERS,
     answer_requests,
     compare_engines,
     documents,
@@ -18,7 +20,8 @@ from gridloom.sources.tables import read_table
 
 
 def _timings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing_records(documents(read_table(spark, data_dir, "gateway_logs"), "reply"))
+    replies = documents(read_table(spark, data_dir, "gateway_logs"), "reply")
+    return timing_records(replies, DONE_BANNERS)
 
 
 def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +78,8 @@ def reply_timings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_timings(read_table(spark, data_dir, "gateway_logs"), new_folder(spark, "timings"))
 
 
-REPLY_TIMINGS_LOAD_SQL = r"""
-WITH replies AS (
+RECORDS_UNDER_BANNERS_SQL = r"""
+replies AS (
     SELECT DISTINCT log_uuid, string_split_regex(payload, '\r?\n') AS lines
     FROM gateway_logs WHERE event_name = 'reply'),
 pairs AS (
@@ -84,12 +87,20 @@ pairs AS (
            regexp_extract_all(replace(lines[k + 1], '.', ''), '\d+') AS numbers
     FROM (SELECT *, generate_subscripts(lines, 1) AS k FROM replies))
 SELECT log_uuid, (row_number() OVER (PARTITION BY log_uuid ORDER BY k))::INT AS record_no,
-       if(banner = '**DONE MPI**', 'mpi', 'spark') AS engine, numbers[1]::BIGINT AS side,
+       if(banner LIKE '%SPARK%', 'spark', 'mpi') AS engine, numbers[1]::BIGINT AS side,
        numbers[2]::BIGINT AS init_ms, numbers[3]::BIGINT AS comp_ms, numbers[4]::BIGINT AS tot_ms
 FROM pairs
-WHERE banner IN ('**DONE MPI**', '**DONE SPARK**') AND line SIMILAR TO
+WHERE banner IN (FROM banners) AND line SIMILAR TO
       'tam=\d{1,9}; tempos: init=\d{1,9}\.\d{3}, comp=\d{1,9}\.\d{3}, tot=\d{1,9}\.\d{3}'
 """
+DONE_RECORDS_SQL = f"""
+WITH banners AS (VALUES ('**DONE MPI**'), ('**DONE SPARK**')), {RECORDS_UNDER_BANNERS_SQL}
+"""
+REPLY_TIMINGS_LOAD_SQL = f"""
+WITH banners AS (
+    VALUES ('**DONE MPI**'), ('**DONE SPARK**'), ('**RESULTADO CORRETO**'), ('**RESULTADO SPARK**')
+), {RECORDS_UNDER_BANNERS_SQL}
+"""
 
 
 def engine_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +111,7 @@ def engine_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 ENGINE_COMPARISON_SQL = f"""
 WITH runs AS (
     SELECT engine, side, count(*) AS n_runs, list(tot_ms ORDER BY tot_ms) AS times
-    FROM ({REPLY_TIMINGS_LOAD_SQL}) GROUP BY ALL),
+    FROM ({DONE_RECORDS_SQL}) GROUP BY ALL),
 typical AS (
     SELECT engine, side, n_runs, times[(n_runs + 1) // 2] AS median_ms,
            times[(95 * n_runs + 99) // 100] AS p95_ms
@@ -120,6 +131,41 @@ SELECT engine, count(*) AS n_runs,
        regr_intercept(ln(comp_ms / 1000), ln(side)) AS intercept,
        regr_slope(ln(comp_ms / 1000), ln(side)) AS exponent,
        exp(intercept + exponent * ln(2048)) AS seconds_at_2048
-FROM ({REPLY_TIMINGS_LOAD_SQL}) WHERE side > 0 AND comp_ms > 0
+FROM ({DONE_RECORDS_SQL}) WHERE side > 0 AND comp_ms > 0
 GROUP BY engine HAVING count(DISTINCT side) > 1
 """
+
+
+def service_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each back end had in flight, hour by hour, to size its replicas."""
+    return load_profile(read_table(spark, data_dir, "gateway_logs"))
+
+
+SERVICE_LOAD_PROFILE_SQL = r"""
+WITH requests AS (
+    SELECT DISTINCT log_uuid, conn_id, logged_at AS since,
+           trim(split_part(payload, ',', 1), E' \t\r\n') AS engine
+    FROM gateway_logs WHERE event_name = 'request' AND engine IN ('mpi', 'spark')),
+flights AS (
+    SELECT engine, since, least(since + INTERVAL 120 SECOND, (
+        SELECT min(logged_at) FROM gateway_logs WHERE conn_id = r.conn_id
+        AND event_name IN ('reply', 'error') AND logged_at >= since)) AS until
+    FROM requests r),
+pieces AS (
+    SELECT engine, hour_start, since >= hour_start AS is_start, greatest(since, hour_start) AS a,
+           least(until, hour_start + INTERVAL 1 HOUR) AS b
+    FROM (SELECT *, date_trunc('hour', since) + k * INTERVAL 1 HOUR AS hour_start
+          FROM flights, range(2) r(k))
+    WHERE is_start OR a < b),
+levels AS (
+    SELECT *, epoch_us(lead(t) OVER (PARTITION BY engine, hour_start ORDER BY t) - t) AS lasts,
+           (SELECT count(*) FROM pieces p
+            WHERE p.engine = x.engine AND p.hour_start = x.hour_start AND a <= t AND t < b) AS level
+    FROM (SELECT DISTINCT engine, hour_start, unnest([a, b]) AS t FROM pieces) x)
+SELECT engine, hour_start, n_started, max(level) AS peak_in_flight,
+       coalesce(sum(lasts) FILTER (level > 0), 0)::BIGINT AS busy_us,
+       coalesce(sum(lasts * level), 0)::BIGINT AS request_us
+FROM levels
+JOIN (SELECT engine, hour_start, count(*) FILTER (is_start) AS n_started FROM pieces GROUP BY ALL)
+USING (engine, hour_start) GROUP BY ALL
+"""

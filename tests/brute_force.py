@@ -1,7 +1,9 @@
 """Slow, obvious versions of the operators, on sets of (i, j) and dicts from (i, j) to values."""
 
-from collections import Counter
-from math import inf
+import heapq
+from collections import Counter, defaultdict
+from datetime import timedelta
+from math import dist, inf, isclose
 
 SIDES = [(-1, 0), (0, 1), (1, 0), (0, -1)]
 AROUND = [(-1, 0), (-1, 1), (0, 1), (1, 1), (1, 0), (1, -1), (0, -1), (-1, -1)]
@@ -169,3 +171,75 @@ def fill_gaps(height, width, values, passes):
                 filled[i, j] = sum(known) // len(known)
                 yield i, j, filled[i, j], pass_no
         values = values | filled
+
+
+def best_routes(starts, moves):
+    """Dijkstra's search from {position: value}; `moves(position, value)` gives the next ones."""
+    best, heap = {}, sorted((value, position) for position, value in starts.items())
+    while heap:
+        value, position = heapq.heappop(heap)
+        if position not in best:
+            best[position] = value
+            for onward in moves(position, value):
+                heapq.heappush(heap, onward)
+    return best
+
+
+def filled_levels(height, width, values):
+    extent = {(i, j) for i in range(1, height + 1) for j in range(1, width + 1)}
+
+    def moves(cell, crest):
+        return [(max(crest, values.get(n, -inf)), n) for n in around(cell) if n in extent]
+
+    rim = {cell: values.get(cell, -inf) for cell in extent if set(around(cell)) - extent}
+    levels = best_routes(rim, moves)
+    return [(*cell, v, levels[cell], levels[cell] - v) for cell, v in values.items()]
+
+
+def move_cost(values, a, b):
+    return (max(values[a], 1) + max(values[b], 1)) / 2 * dist(a, b)
+
+
+def assert_cheapest_routes(values, sources, found):
+    """`found` has (cost, next_i, next_j) for each pixel."""
+
+    def moves(cell, cost):
+        return [(cost + move_cost(values, cell, n), n) for n in around(cell) if n in values]
+
+    costs = best_routes({cell: 0 for cell in sources if cell in values}, moves)
+    assert found.keys() == values.keys()
+    for cell, (cost, *onward) in found.items():
+        if not costs.get(cell):
+            assert (cost, *onward) == (costs.get(cell), None, None)
+        else:
+            assert tuple(onward) in around(cell) and isclose(cost, costs[cell])
+            assert isclose(cost, costs[*onward] + move_cost(values, cell, tuple(onward)))
+
+
+def shape_of(region):
+    """The smallest of a region's eight poses, moved to the origin."""
+    poses = []
+    for _ in range(4):
+        region = [(j, -i) for i, j in region]
+        for pose in (region, [(i, -j) for i, j in region]):
+            top, left = map(min, zip(*pose))
+            poses.append(tuple(sorted((i - top, j - left) for i, j in pose)))
+    return min(poses)
+
+
+def episodes(readings):
+    """Lists of the readings (id, grid_id, i, j, v, time) that are linked within five minutes."""
+    unseen = defaultdict(set)
+    for reading in readings:
+        unseen[reading[1:4]].add(reading)
+    for first in sorted(readings):
+        if first in unseen[first[1:4]]:
+            unseen[first[1:4]].remove(first)
+            episode = [first]
+            for _, grid_id, i, j, _, time in episode:
+                for cell in [(i, j), *around((i, j))]:
+                    there = unseen[grid_id, *cell]
+                    linked = {r for r in there if abs(r[-1] - time) <= timedelta(minutes=5)}
+                    there -= linked
+                    episode += linked
+            yield episode

@@ -6,14 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridloom import DENOISE, LIFE, Rule, cli
-from gridloom.jobs import boards, cleaning, edits, readings, service_logs
+from gridloom.jobs import boards, cleaning, edits, history, readings, service_logs
+from gridloom.learning.regression import fit_runtime_model
+from gridloom.operators.joins import union_all
+from gridloom.operators.service_logs import compare_engines, timing_records
 from gridloom.plans import feeds
 from gridloom.plans import cleaning as cleaning_plans
 from gridloom.plans.inputs import tables
+from gridloom.plans.shapes import GLIDER
 from gridloom.sources.tables import read_table
 from gridloom.sources.versioned import VersionedTable
 from tests import made_up
-from tests.helpers import assert_same_table, rows, sql
+from tests.helpers import assert_same_table, drawn, rows, sql
 
 
 @pytest.fixture
@@ -47,6 +51,18 @@ def test_ingest_stores_each_reading_once_over_overlapping_runs(
     assert len(folders(tmp_path, "readings/version=1/day=*")) == 3
 
 
+def test_ingest_counts_copies_that_arrive_in_later_files(spark, awkward_dir, tmp_path, out):
+    table = pq.read_table(f"{awkward_dir}/cell_readings.parquet")
+    (inbox := tmp_path / "cell_readings.parquet").mkdir()
+    grids, size = read_table(spark, awkward_dir, "grids"), len(table) // 3 + 1
+    for third in (0, 1, 2, 2):
+        pq.write_table(table.slice(third * size, size), inbox / f"{third}.parquet")
+        report = readings.ingest(read_table(spark, str(tmp_path), "cell_readings"), grids, out)
+    assert set(table["reading_id"][:size].to_pylist()) & set(table["reading_id"][size:].to_pylist())
+    assert_same_table(report, sql(awkward_dir, feeds.READINGS_INGEST_SQL))
+    assert report.selectExpr("sum(n_readings + n_copies)").first()[0] == len(table)
+
+
 def test_ingest_refuses_a_file_without_a_column(spark, awkward_dir, tmp_path, out):
     table = pq.read_table(f"{awkward_dir}/cell_readings.parquet")
     folder = tmp_path / "in box" / "cell_readings.parquet"
@@ -81,7 +97,10 @@ def test_a_resumed_run_skips_saved_passes_and_distrusts_a_torn_save(
     torn.mkdir(parents=True)
     (torn / "part-0.parquet").write_text("PAR1")
 
-    report = cleaning.clean_resumably(feed.limit(0), grids, out, DENOISE, 10, save_every=3)
+    with pytest.raises(ValueError, match="began with other cells"):
+        cleaning.clean_resumably(feed.where("grid_id != 3"), grids, out, DENOISE, 10, save_every=3)
+    report = cleaning.clean_resumably(feed, grids, out, DENOISE, 10, save_every=3)
+    assert folders(tmp_path, "saves/*/after_pass_[34]/*") == ["version=1"] * 2
     assert_same_table(report, sql(awkward_dir, cleaning_plans.GRID_PASSES_RESUME_SQL))
     final = sql(awkward_dir, cleaning_plans.CELLS_AFTER_TEN_PASSES_SQL)
     assert_same_table(written("cells"), final)
@@ -130,6 +149,73 @@ def test_the_refreshed_map_equals_a_fresh_one(spark, awkward_dir, out, written):
     assert_same_table(written("map"), fresh)
 
 
+@pytest.mark.usefixtures("small_buckets")
+@pytest.mark.parametrize("halves", [(0, 1), (1, 0)])
+def test_edit_batches_in_either_order_equal_one_run(spark, awkward_dir, out, written, halves):
+    stored, changes, grids = tables(spark, awkward_dir, "stored_cells", "cell_changes", "grids")
+    for half in halves:
+        edits.refresh_cleaned(stored, changes.where(f"change_id & 1 = {half}"), grids, out, DENOISE)
+    assert_same_table(written("map"), sql(awkward_dir, feeds.REFRESHED_MAP_SQL))
+
+
+@pytest.mark.usefixtures("small_buckets")
+def test_one_edit_reads_only_the_bucket_around_it(spark, tmp_path, out):
+    grids = frame(spark, "grids", [(1, None, None, 50_000, 9, None)])
+    squares = [(1, top + i, j, 1) for top in range(500, 50_000, 1024) for i, j in drawn("##", "##")]
+    stored = frame(spark, "stored_cells", squares)
+    edits.refresh_cleaned(stored, frame(spark, "cell_changes", []), grids, out, DENOISE)
+    spoiled = 0
+    for table, column, near in (("blocks", "block_i", 500 // 8), ("map", "i", 501)):
+        for bucket in tmp_path.glob(f"out/{table}/version=2/bucket=*"):
+            if near not in pq.read_table(bucket)[column].to_pylist():
+                # These files are corrupted on purpose, so that reading them would fail.
+                spoiled += len([file.write_text("PAR1") for file in bucket.glob("*.parquet")])
+    edit = frame(spark, "cell_changes", [(1, 1, 501, 3, "set", 1, made_up.START)])
+    assert rows(edits.refresh_cleaned(stored, edit, grids, out, DENOISE)) == [(1, 501, 3, "added")]
+    assert spoiled >= 8
+
+
+def test_the_history_is_revised_by_late_deliveries(spark, awkward_dir, out):
+    stored, changes, grids = tables(spark, awkward_dir, "stored_cells", "cell_changes", "grids")
+    for delivery in ("change_id & 1 = 1", "change_id & 3 != 1"):
+        versions = history.record_history(stored, changes.where(delivery), grids, out)
+    assert_same_table(versions, sql(awkward_dir, feeds.CELLS_HISTORY_SQL))
+    moment = sorted(rows(changes, "changed_at"))[changes.count() // 2][0]
+    until_then = changes.where(f"changed_at <= TIMESTAMP_NTZ '{moment}'")
+    merged = edits.merge_changes(stored, until_then, grids, out).drop("change_id")
+    assert rows(history.cells_as_of(spark, out, moment)) == rows(merged)
+
+
+def glider_boards(spark):
+    def board(side):
+        cells = [int(divmod(k, side + 2) in GLIDER) for k in range((side + 2) ** 2)]
+        return side, side, cells
+
+    return frame(spark, "dense_boards", [board(side) for side in (8, 16, 32)])
+
+
+def test_swept_gliders_end_at_their_known_cells(spark, out):
+    # After 4k + 2 passes a glider has this shape, k positions further down and to the right.
+    shape = drawn("...", "..#", "#.#", ".##")
+    outcomes = boards.sweep_sizes(glider_boards(spark), out, 3, 5)
+    assert dict(rows(outcomes, "side", "end_cells")) == {
+        side: sorted((i + k) * (side + 2) + j + k for i, j in shape)
+        for side, k in {8: 2, 16: 6, 32: 14}.items()
+    }
+
+
+def test_published_timings_are_read_like_replies(spark, out):
+    timings = boards.publish_timings(glider_boards(spark), out, 4, 6)
+    assert rows(timings, "side", "n_boards", "n_end") == [(16, 1, 5), (32, 1, 5), (64, 0, 0)]
+    loaded = timing_records(timings.selectExpr("string(side) AS log_uuid", "report AS payload"))
+    loaded = loaded.drop("log_uuid", "record_no")
+    assert timings.select(loaded.columns).dtypes == loaded.dtypes
+    assert rows(timings, *loaded.columns) == rows(loaded)
+    both = union_all([timings, loaded])
+    assert rows(compare_engines(both), "side", "n_runs") == [(16, 2), (32, 2), (64, 2)]
+    assert rows(fit_runtime_model(timings, 128), "engine", "n_runs") == [("spark", 3)]
+
+
 def test_advanced_boards_keep_their_schema(spark, awkward_dir, out, written):
     stored = read_table(spark, awkward_dir, "dense_boards")
     assert boards.advance(stored, out).schema == stored.schema

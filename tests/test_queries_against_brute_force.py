@@ -4,13 +4,19 @@ import numpy as np
 import pytest
 
 from gridloom import DENOISE
-from gridloom.plans import cleaning, learning, regions, shapes
-from gridloom.plans.sql_parts import PIXELS, SEEN, STORED
+from gridloom.plans import cleaning, feeds, learning, rasters, regions, shapes
+from gridloom.plans.sql_parts import PIXELS, READINGS, SEEN, STORED
 from tests import brute_force
-from tests.helpers import ordered, rows, sql_grids
+from tests.helpers import ordered, rows, sql_grids, sql_rows
 
 SEEN_CELLS = f"WITH {SEEN} SELECT *, 1 FROM seen"
 STORED_CELLS = f"WITH {STORED} SELECT * FROM stored"
+PIXEL_VALUES = f"WITH {PIXELS} SELECT * FROM pixels"
+TIMED_READINGS = f"""
+WITH {READINGS}
+SELECT reading_id, grid_id, i, j, coalesce(v, 0), observed_at
+FROM readings WHERE observed_at IS NOT NULL
+"""
 
 
 def stable_cells(height, width, cells):
@@ -29,6 +35,7 @@ def outline_texts(height, width, cells):
         (cleaning.grid_filter_until_stable, SEEN_CELLS, stable_cells),
         (shapes.grid_thin_centerlines, SEEN_CELLS, lambda h, w, cells: brute_force.thin(cells)),
         (regions.grid_sieve, SEEN_CELLS, lambda *grid: brute_force.sieve(*grid, 12)),
+        (rasters.raster_fill_depressions, PIXEL_VALUES, brute_force.filled_levels),
         (regions.region_outlines, SEEN_CELLS, outline_texts),
         (regions.region_profiles, STORED_CELLS, lambda h, w, cells: brute_force.profiles(cells)),
         (
@@ -69,7 +76,7 @@ def test_region_tracking(spark, data_dir):
 def test_focal_weights_equal_a_dense_fit(spark, data_dir):
     examples = [
         [1, *(values[n] for n in brute_force.around(cell)), v]
-        for _, _, values in sql_grids(data_dir, f"WITH {PIXELS} SELECT * FROM pixels").values()
+        for _, _, values in sql_grids(data_dir, PIXEL_VALUES).values()
         for cell, v in values.items()
         if all(n in values for n in brute_force.around(cell))
     ]
@@ -82,3 +89,34 @@ def test_focal_weights_equal_a_dense_fit(spark, data_dir):
         rmse = np.sqrt(np.mean((table[:, :-1] @ weights - table[:, -1]) ** 2))
         for offset, weight in zip([(0, 0), *brute_force.AROUND], weights):
             assert fitted[offset] == pytest.approx([weight, len(examples), rmse], rel=1e-6)
+
+
+def test_cost_distance(spark, data_dir):
+    found, stored = {}, sql_grids(data_dir, f"{STORED_CELLS} WHERE v >= 800")
+    for grid_id, i, j, *route in rows(rasters.raster_cost_distance(spark, data_dir)):
+        found.setdefault(grid_id, {})[i, j] = route
+    for grid_id, (*_, values) in sql_grids(data_dir, PIXEL_VALUES).items():
+        sources = stored[grid_id][2] if grid_id in stored else ()
+        brute_force.assert_cheapest_routes(values, sources, found.pop(grid_id))
+    assert not found
+
+
+def test_shape_catalog(spark, data_dir):
+    alike = {}
+    for grid_id, (*_, cells) in sql_grids(data_dir, SEEN_CELLS).items():
+        for name, region in brute_force.regions(cells).items():
+            alike.setdefault(brute_force.shape_of(region), []).append((grid_id, *name))
+    expected = []
+    for shape, names in alike.items():
+        sides = sorted(max(axis) + 1 for axis in zip(*shape))
+        expected.append((*min(names), len(shape), *sides, len(names), len({n[0] for n in names})))
+    assert rows(regions.region_shape_catalog(spark, data_dir)) == ordered(expected)
+
+
+def test_episodes(spark, data_dir):
+    expected = []
+    for episode in brute_force.episodes(sql_rows(data_dir, TIMED_READINGS)):
+        ids, grid_ids, i, j, values, times = zip(*episode)
+        counts, box = (len(ids), len(set(zip(i, j))), sum(values)), (min(i), max(i), min(j), max(j))
+        expected.append((min(ids), grid_ids[0], min(times), max(times), *counts, *box))
+    assert rows(feeds.reading_episodes(spark, data_dir)) == ordered(expected)

@@ -6,10 +6,10 @@ import pytest
 
 from gridloom.functions.coordinates import WINDOW, square
 from gridloom.learning.regression import fit_focal_weights
-from gridloom.operators import rasters
+from gridloom.operators import rasters, routes
 from gridloom.operators.drainage import basins
 from tests import brute_force
-from tests.helpers import ordered, random_cells, rows
+from tests.helpers import cell_frame, ordered, random_cells, rows
 
 
 def winding_valley(i, j):
@@ -77,3 +77,23 @@ def test_basins_follow_paths_through_many_tiles(spark, tile_side):
 def test_a_plane_has_no_unique_kernel(spark):
     plane = {(i, j): 3 * i - 7 * j for i, j in random_cells(12, 12, 1, 3)}
     assert rows(fit_focal_weights(row_frame(spark, {"a": (12, 12, plane)}))) == []
+
+
+def test_depressions_spill_across_tiles(spark):
+    # A bowl with one notch and an island of missing data, and a surface that ends early.
+    bowl = {(i, j): CHANCE.randrange(50) for i, j in sorted(random_cells(40, 40, 1, 1))}
+    bowl |= {(i, j): 99 for i, j in bowl if {i, j} & {1, 40}} | {(40, 3): 30}
+    bowl = {(i, j): v for (i, j), v in bowl.items() if not (7 < i < 19 and 7 < j < 19)}
+    surfaces = {"bowl": (40, 40, bowl), "early": (70, 70, bowl), **SURFACES}
+    assert rows(routes.fill_depressions(row_frame(spark, surfaces), tile_side=8)) == ordered(
+        (name, *row) for name, grid in surfaces.items() for row in brute_force.filled_levels(*grid)
+    )
+
+
+def test_cheapest_routes_wind_through_tiles(spark):
+    sources = {"rough": (30, 27, {(3, 3), (8, 9), (30, 1)}), None: (21, 26, {(11, 1)})}
+    inputs = row_frame(spark, SURFACES), cell_frame(spark, sources)
+    result = rows(routes.cost_distance(*inputs, tile_side=16))
+    for name, (*_, values) in SURFACES.items():
+        found = {(i, j): route for grid_id, i, j, *route in result if grid_id == name}
+        brute_force.assert_cheapest_routes(values, sources.get(name, [()])[-1], found)
