@@ -52,9 +52,10 @@ def test_the_query_on_the_sample(spark, sample_dir):
 
 def test_spans_copies_and_odd_rows(spark):
     long = "né " * 300_000
-    chat = [(0, None, None), (1, "assistant", long), (2, "user", "<|im_end|>"), (3, "assistant", "")]
-    turns = [(conv_id, *turn) for conv_id in (1, 1, 2) for turn in chat]
-    turns += [(None, 0, "user", "a"), (2, None, "user", "a"), (3, 0, "user", "b"), (3, 0, "user", "c")]
+    chat = [(None, None), ("assistant", long), ("user", "<|im_end|>"), ("assistant", "")]
+    turns = [(conv_id, n, *message) for conv_id in (1, 1, 2) for n, message in enumerate(chat)]
+    turns += [(None, 0, "user", "a"), (2, None, "user", "a")]
+    turns += [(3, 0, "user", "b"), (3, 0, "user", "c")]
     table = with_clashing_columns(frame(spark, turns, SCHEMA), "part", "content", "n_turns")
     first, tied = format_chats(table).orderBy("conv_id").collect()
     assert (first.conv_id, first.n_turns, first.n_copies) == (1, 4, 2)

@@ -50,7 +50,7 @@ def test_the_query_equals_all_pairs_and_runs_no_python(spark, sample_dir, monkey
 def test_odd_rows(spark):
     item = words(14, 1)
     disguised = f"{prose(30_000, 2)} “{',\n'.join(item).upper()}”"
-    data = [(1, None), (2, ""), (3, disguised), (3, disguised), (None, disguised), (4, "a"), (4, "b")]
+    data = [(1, None), (2, ""), (4, "a"), (4, "b"), *((n, disguised) for n in (3, 3, None))]
     docs = with_clashing_columns(documents(spark, data), "item_id", "shingles")
     items = item_table(spark, [(1, " ".join(item))] * 2 + [(2, None), (3, ""), (None, disguised)])
     flags = rows(flag_contaminated(docs, find_leaks(docs, items)))

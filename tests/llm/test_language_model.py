@@ -46,7 +46,8 @@ def test_the_chain_reaches_the_posterior_over_seatings():
         shapes = strength / discount + tables.sum(axis=0)
         appetite = discount * seating.gammas(shapes, seating.subkeys(KEYS, 3 * sweep))
         for dish in (0, 1):
-            counts, keys = np.full(len(KEYS), customers[dish]), seating.subkeys(KEYS, 3 * sweep + 1 + dish)
+            counts = np.full(len(KEYS), customers[dish])
+            keys = seating.subkeys(KEYS, 3 * sweep + 1 + dish)
             tables[dish] = sampler.draw(counts, appetite * parent[dish], keys)
     seen = np.zeros_like(posterior)
     np.add.at(seen, tuple(tables), 1 / len(KEYS))
@@ -93,7 +94,8 @@ def test_probabilities_after_every_context_sum_to_one(spark, model):
 
 def test_scores_do_not_depend_on_what_is_broadcast(spark, model, as_at_scale):
     docs = small_corpus(spark).union(documents(spark, {-1: "new words a l k new"}))
-    spread = fit_language_model(small_corpus(spark), replace(SHORT_CHAIN, frequent_words=3, hot_pairs=2))
+    little = replace(SHORT_CHAIN, frequent_words=3, hot_pairs=2)
+    spread = fit_language_model(small_corpus(spark), little)
     expected, actual = (sorted(rows(score_texts(docs, fitted))) for fitted in (model, spread))
     np.testing.assert_allclose(actual, expected, rtol=1e-12)
 
@@ -103,7 +105,8 @@ def test_odd_rows(spark, model):
     data += [(-(2**63), "b " * 700_000), (2**63 - 1, "x")]
     docs = with_clashing_columns(documents(spark, data), "score", "word", "shard")
     result = {doc_id: rest for doc_id, *rest in rows(score_texts(docs, model))}
-    counts = {1: [1, 1], 2: [1, 1], 3: [3, 3], 4: [3, 3], -(2**63): [700_001] * 2, 2**63 - 1: [2, 1]}
+    counts = {1: [1, 1], 2: [1, 1], 3: [3, 3], 4: [3, 3]}
+    counts |= {-(2**63): [700_001] * 2, 2**63 - 1: [2, 1]}
     assert {doc_id: rest[:2] for doc_id, rest in result.items()} == counts
     assert result[1] == result[2] and result[3] == pytest.approx(result[4])
 

@@ -50,7 +50,8 @@ def test_the_query_equals_all_pairs_on_the_sample(spark, sample_dir):
 
 def test_odd_texts_and_a_tie_with_the_threshold(spark):
     long, base = words(60_000, 1), words(44, 2)
-    texts = [None, None, "", " \n", "One two", "one\ttwo ", "one two x", "É a", "é a", "a\xa0b", "a b"]
+    texts = [None, None, "", " \n", "One two", "one\ttwo ", "one two x"]
+    texts += ["É a", "é a", "a\xa0b", "a b"]
     texts += [" ".join(part) for part in (long, long[9:], base, base[:34], base[11:])]
     texts = dict(enumerate(texts))
     docs = with_clashing_columns(documents(spark, texts), "node", "kept", "n_shingles")
@@ -65,7 +66,8 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     docs = with_clashing_columns(documents(spark, data), "kept", "row")
     kept = minhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "text", "kept") == [(2, text, "own"), (4, "b", "own"), (5, None, "own")]
+    expected = [(2, text, "own"), (4, "b", "own"), (5, None, "own")]
+    assert rows(kept, "doc_id", "text", "kept") == expected
 
 
 def test_no_rows(spark):

@@ -53,8 +53,9 @@ def tagger(spark):
 
 def test_spans_point_at_the_insults(spark, tagger):
     texts = ["Téka “Blorg”, vöba de SNIZZLE FÜMPF! ni", "blorg", f"{prose(50_000, 1)} snizzle."]
-    for text, score, spans in rows(toxicity.score_toxicity(documents(spark, texts), tagger).drop("doc_id")):
-        expected = [["Blorg", "SNIZZLE FÜMPF"], ["blorg"], ["snizzle"]][texts.index(text)]
+    insults = [["Blorg", "SNIZZLE FÜMPF"], ["blorg"], ["snizzle"]]
+    scored = rows(toxicity.score_toxicity(documents(spark, texts), tagger))
+    for (_, text, score, spans), expected in zip(scored, insults, strict=True):
         assert [text[span["start"] : span["end"]] for span in spans] == expected
         assert 0.9 < score <= 1
 
@@ -63,7 +64,8 @@ def test_clean_and_odd_rows(spark, tagger):
     data = [(1, None), (None, ""), (2, "?!"), (2, "?!"), (3, prose(50_000, 2)), (4, prose(40, -1))]
     docs = with_clashing_columns(documents(spark, [*data, (5, "blorg")]), "toxicity")
     scored = rows(toxicity.score_toxicity(docs, tagger), "doc_id", "toxicity", "toxic_spans")
-    assert [row for row in scored if row[0] in (None, 1, 2)] == [(n, 0, []) for n in (1, 2, 2, None)]
+    wordless = [row for row in scored if row[0] in (None, 1, 2)]
+    assert wordless == [(n, 0, []) for n in (1, 2, 2, None)]
     kept = toxicity.drop_toxic(docs, tagger, 0.3)
     assert kept.dtypes == docs.dtypes
     assert rows(kept, "doc_id", "toxicity") == [(n, "own") for n in (1, 2, 2, 3, 4, None)]

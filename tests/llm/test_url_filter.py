@@ -57,9 +57,11 @@ def test_verdicts_reach_all_aliases_and_an_explicit_allow_wins(spark, either_pla
 def test_which_tags_declare_an_alias(spark):
     html = f"""{"<p>text</p>" * 50_000}
         <LINK href='../up?a=1&amp;b=2' REL='Canonical'> <link rel=canonical href=//example.org/x>
-        <meta content="0; URL='/moved'" http-equiv="Refresh"> <meta http-equiv="refresh" content="5">
+        <meta content="0; URL='/moved'" http-equiv="Refresh">
+        <meta http-equiv="refresh" content="5">
         <link rel="stylesheet" href="canonical.css"> <link rel="canonical" href="http://[broken">
-        <!-- <link rel="canonical" href="/old"> --> <script>"<link rel=canonical href=/js>"</script>"""
+        <!-- <link rel="canonical" href="/old"> -->
+        <script>"<link rel=canonical href=/js>"</script>"""
     pages = frame(spark, [(1, "https://example.net/a/b/c", html), (2, None, html)], SCHEMA)
     targets = ["example.net/a/up?a=1&b=2", "example.net/moved", "example.org/x"]
     assert rows(declared_aliases(pages), "target") == [(f"https://{rest}",) for rest in targets]
@@ -69,7 +71,7 @@ def test_odd_urls_and_tied_rules(spark):
     cases = {
         None: ("", "", None, "block"),
         "example.org/es/": ("", "", None, "block"),
-        "x://A.Example.ORG/en/12?q=://b/#c": ("a.example.org", "/en/12", "example.org/en/1", "block"),
+        "x://A.Example.ORG/en/12?://b#c": ("a.example.org", "/en/12", "example.org/en/1", "block"),
         "x://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "x://example.org?/es/": ("example.org", "", None, "block"),
         "x://example.com:80/fr/": ("example.com:80", "/fr/", None, "block"),
