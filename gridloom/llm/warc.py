@@ -32,15 +32,20 @@ def _register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options: str) -> DataFrame:
-    """The records of an archive, or of all archives under a folder; see `warc_source`.
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True, **options
+) -> DataFrame:
+    """The records that meet `where`, of an archive or all archives in a folder; see `warc_source`.
 
     Without `payloads`, only headers are read. This switches on the session's filter pushdown for
-    Python sources. Call it once per query: Spark 4.1 keeps pushed filters with the loaded source.
+    Python sources. Only `where` is pushed down, and later filters are left to Spark.
     """
     _register(spark)
     reader = spark.read.format(WarcDataSource.name()).options(**options)
-    return reader.schema(SCHEMA if payloads else HEADER_SCHEMA).load(path)
+    records = reader.schema(SCHEMA if payloads else HEADER_SCHEMA).load(path).where(where)
+    # Spark 4.1 keeps one set of pushed filters per loaded source, so two scans of it that filter
+    # differently get wrong rows. No later filter can pass this one, which is not deterministic.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: str) -> None:
@@ -105,19 +110,15 @@ def index_pages(spark: SparkSession, path: str) -> DataFrame:
     revisit they are those of its response, or null if the archives lack that.
     """
     page_id = F.col("headers")[PAGE_HEADER.lower()].try_cast("bigint").alias("page_id")
-    responses = (
-        read_warc(spark, path)
-        .where("record_type = 'response'")
-        .select(
-            page_id,
-            F.length("payload").cast("bigint").alias("payload_bytes"),
-            base32_sha1(F.col("payload")).alias("payload_digest"),
-            "record_type",
-            "record_id",
-        )
+    responses = read_warc(spark, path, "record_type = 'response'").select(
+        page_id,
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        base32_sha1(F.col("payload")).alias("payload_digest"),
+        "record_type",
+        "record_id",
     )
     responses = store(responses, "responses")
-    revisits = read_warc(spark, path, payloads=False).where("record_type = 'revisit'")
+    revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
     revisits = revisits.select(page_id, "record_type", F.col("refers_to").alias("record_id"))
     originals = responses.rows.drop("record_type").withColumnRenamed("page_id", "refers_to")
     resolved = join_skewed(

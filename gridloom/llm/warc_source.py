@@ -6,7 +6,8 @@ to go on with the next file after a malformed record instead of failing. Writing
 a new file. A file is the unit of parallel reading.
 
 Predicates on all columns but `headers` and `payload` are pushed down and tested before a payload
-is touched. A schema without `payload` reads none at all.
+is touched. A schema without `payload` reads none at all. Read through `warc.read_warc`, which
+makes the result safe to use in several queries.
 """
 
 import io

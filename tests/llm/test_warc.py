@@ -1,5 +1,6 @@
 import gzip
 import io
+import re
 from base64 import b32encode
 from hashlib import sha1
 
@@ -71,9 +72,17 @@ def test_no_pages(spark, tmp_path):
 def test_header_predicates_are_pushed_down(spark, tmp_path, condition, expected):
     (tmp_path / "a.warc").write_bytes(FOREIGN)
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(FOREIGN))
-    chosen = warc.read_warc(spark, str(tmp_path)).where(condition)
+    chosen = warc.read_warc(spark, str(tmp_path), condition)
     assert [row.record_type for row in chosen.collect()] == expected * 2
-    assert "Filter " not in plan_of(chosen)
+    assert re.findall(r"Filter (.*)", plan_of(chosen)) == ["(SPARK_PARTITION_ID() >= 0)"]
+
+
+def test_records_can_be_filtered_in_several_ways(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(FOREIGN)
+    records = warc.read_warc(spark, str(tmp_path / "a.warc"))
+    first, second = (records.where(records.record_type == kind) for kind in ("request", "response"))
+    assert rows(first.union(second), "record_type") == [("request",), ("response",)]
+    assert records.count() == 3
 
 
 def test_headers_and_payloads_of_a_foreign_archive():
