@@ -97,7 +97,9 @@ def join_salted(
         counted = side.join(F.broadcast(frequent), key, "left")
         return counted.withColumn("salt", F.expr(salt)).drop("n_salts")
 
-    spread = salted(rows, f"pmod(xxhash64({spread_by}), nvl(n_salts, 1))")
+    # A null key matches nothing, so its rows can go anywhere.
+    anywhere = f"xxhash64({spread_by})"
+    spread = salted(rows, f"nvl2({key}, pmod({anywhere}, nvl(n_salts, 1)), {anywhere})")
     copies = salted(table, "explode(sequence(0L, nvl(n_salts, 1) - 1))")
     return spread.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
 

@@ -55,7 +55,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"key": keys, "n": np.bincount(slot), "n_toxic": n_toxic})
 
 
-def _suspects(labelled: DataFrame) -> pd.Series:
+def _suspects(labelled: DataFrame, max_cues: int) -> pd.Series:
     """The features that go with toxic documents, and how many clean ones have each.
 
     They are ranked by Wilson's lower bound on their share of toxic documents.
@@ -69,7 +69,7 @@ def _suspects(labelled: DataFrame) -> pd.Series:
         .selectExpr("key", "n - k AS n_clean", f"{bound} AS strength")
         .where(F.col("strength") > MIN_CUE_SHARE)
         .orderBy(F.desc("strength"), "key")
-        .limit(MAX_CUES)
+        .limit(max_cues)
     )
     return strongest.toArrow().to_pandas().set_index("key")["n_clean"]
 
@@ -108,10 +108,10 @@ def _cues(labelled: DataFrame, n_clean: pd.Series) -> pd.Index:
     return is_cue.index[is_cue]
 
 
-def label_tokens(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def label_tokens(docs: DataFrame, labels: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
     """Turn labels of documents (`doc_id`, `toxic`) into labels of their tokens.
 
-    Features are counted over all labelled documents, and at most `MAX_CUES` of those that go with
+    Features are counted over all labelled documents, and at most `max_cues` of those that go with
     toxic ones are examined further. In a toxic document a token gets the tag 1 if it has a cue,
     null if it is only suspect, and else 0. All tokens of a clean document get 0.
 
@@ -122,7 +122,7 @@ def label_tokens(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = docs.select("doc_id", "text").join(sized(store(verdicts, "labels")), "doc_id")
     labelled = labelled.selectExpr("make_valid_utf8(text) AS text", "int(toxic) AS toxic")
     labelled = store(labelled, "labelled-texts").rows
-    suspects = _suspects(labelled)
+    suspects = _suspects(labelled, max_cues)
     load_lists = share(docs.sparkSession, (suspects.index, _cues(labelled, suspects)))
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

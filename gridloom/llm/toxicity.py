@@ -16,7 +16,7 @@ from gridloom.llm.toxic_tokens import STEM_BYTES, featurize, label_tokens, lower
 from gridloom.llm.words import Words
 from gridloom.sources.scratch import ScratchScope, store
 
-EXCERPT_TOKENS = 16
+MAX_TOKENS, EXCERPT_TOKENS = 1_500_000, 16
 WORD_PENALTY, STEM_PENALTY = 0.02, 0.1
 # Less likely tokens do not add up, so that length alone makes no text toxic.
 MIN_EVIDENCE = 0.1
@@ -50,7 +50,7 @@ def _sample_excerpts(sequences: DataFrame, per_class: int) -> pa.Table:
 
 
 def train_tagger(
-    sequences: DataFrame, max_tokens: int = 1_500_000, steps: int = 60
+    sequences: DataFrame, max_tokens: int = MAX_TOKENS, steps: int = 60
 ) -> crf.ChainModel:
     """Fit the tagger to rows of `tokens` (lower-case words) and `tags` (1 for toxic, else 0).
 
@@ -76,10 +76,15 @@ def train_tagger(
     )
 
 
-def train_from_documents(docs: DataFrame, labels: DataFrame) -> crf.ChainModel:
-    """Fit the tagger to documents (`doc_id`, `text`) and their labels (`doc_id`, `toxic`)."""
+def train_from_documents(
+    docs: DataFrame, labels: DataFrame, max_tokens: int = MAX_TOKENS
+) -> crf.ChainModel:
+    """Fit the tagger to documents (`doc_id`, `text`) and their labels (`doc_id`, `toxic`).
+
+    This is `label_tokens` over all labelled documents, then `train_tagger` on at most `max_tokens`.
+    """
     with ScratchScope(docs.sparkSession):
-        return train_tagger(label_tokens(docs, labels))
+        return train_tagger(label_tokens(docs, labels), max_tokens)
 
 
 def _document_scores(marginals: np.ndarray, text_of: np.ndarray, n_texts: int) -> np.ndarray:
