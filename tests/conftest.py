@@ -16,6 +16,11 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        # The tests are many small queries, whose time goes into planning and compiling them.
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         # This zone changes its clocks within the data's month; no result may depend on that.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
