@@ -2,11 +2,13 @@
 
 1. Each document is reduced to a signature, and documents with equal sets to one representative.
 2. Representatives that agree in a whole band of the signature share a bucket.
-3. The members of a bucket are compared with its most central member, the pivot. For a group of
-   near copies, that is about one comparison per document.
-4. Members that do not match their pivot are compared with the rest of the bucket, in tiles of
-   bounded size. So no bucket is capped, and only links that join components leave a task.
-5. Large-star and small-star steps turn the links into components.
+3. Candidates are ruled out if too many of their shingles occur in no other one. That exact bound
+   empties the buckets that are crowded only through boilerplate.
+4. Each bucket's most central member is its pivot, and all that share a bucket with a pivot are its
+   family. They are compared with it: for a group of near copies, about once per document.
+5. Strays, which miss their pivot, are compared with the rest of the family, in tiles of bounded
+   size. So no bucket is capped, and only links that join components leave a task.
+6. Large-star and small-star steps turn the links into components.
 """
 
 import hashlib
@@ -71,12 +73,14 @@ class MinHash:
         for place in range(self.shingle_words):
             word = hashes.take(first + place, mode="clip") * (place < room)
             shingles = ragged.mix(shingles + word)
+        shingles = shingles.view(np.int64)
         return [ragged.distinct(shingles[a:b]) for a, b in pairwise(ragged.offsets_of(counts))]
 
     def signatures(self, sets: list[np.ndarray]) -> pa.ListArray:
         """One integer per band: the minima under multiply-add hashes. An empty set has no bands."""
         sizes = np.array([len(shingles) for shingles in sets])
-        shingles, starts = np.concatenate(sets), ragged.offsets_of(sizes)[:-1][sizes > 0]
+        shingles = np.concatenate(sets).view(np.uint64)
+        starts = ragged.offsets_of(sizes)[:-1][sizes > 0]
         shape = (self.bands * MINIMA_PER_BAND, 2)
         functions = np.random.default_rng(self.seed).integers(1 << 64, size=shape, dtype=np.uint64)
         minima, hashed = np.empty((len(starts), len(functions)), np.uint64), np.empty_like(shingles)
@@ -87,6 +91,10 @@ class MinHash:
         bands = ragged.mix(minima).astype(np.uint16).ravel().view(np.int64)
         return ragged.list_array(ragged.offsets_of((sizes > 0) * self.bands), bands)
 
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of integers, so that rounding decides no link."""
+        return Fraction(self.threshold).limit_denominator()
+
     def min_agreement(self) -> int:
         """How many minima a pair at the threshold shares, but for `SIGNATURE_MISS_RATE`."""
         n, p = self.bands * MINIMA_PER_BAND, self.threshold
@@ -94,25 +102,34 @@ class MinHash:
         return sum(chance <= SIGNATURE_MISS_RATE for chance in at_most)
 
 
+def _digests(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array([hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets])
+
+
+def _as_lists(sets: list[np.ndarray]) -> pa.Array:
+    offsets = ragged.offsets_of([len(shingles) for shingles in sets])
+    return ragged.list_array(offsets, np.concatenate(sets))
+
+
 def _sketch(texts: DataFrame, method: MinHash, whole_sets: bool) -> DataFrame:
-    """Each document's signature, and its set either whole or as a digest."""
+    """Each document's `n_shingles` and `signature`, and its `shingles` or else their `digest`."""
+    name, kind, convert = (
+        ("shingles", "ARRAY<BIGINT>", _as_lists) if whole_sets else ("digest", "BINARY", _digests)
+    )
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.bounded_slices(batches, "text", 1 << 18):
             sets = method.shingle_sets(batch["text"])
-            packed = [shingles.tobytes() for shingles in sets]
-            if not whole_sets:
-                packed = [hashlib.blake2b(data, digest_size=16).digest() for data in packed]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": pa.array(map(len, sets), pa.int64()),
-                    "shingles": pa.array(packed, pa.binary()),
                     "signature": method.signatures(sets),
+                    name: convert(sets),
                 }
             )
 
-    schema = "doc_id BIGINT, n_shingles BIGINT, shingles BINARY, signature ARRAY<BIGINT>"
+    schema = f"doc_id BIGINT, n_shingles BIGINT, signature ARRAY<BIGINT>, {name} {kind}"
     return texts.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
@@ -128,26 +145,23 @@ def _tile_links(
 ) -> Iterator[tuple[int, int]]:
     """A spanning forest of the links between a tile's probes and its other rows."""
     ids, is_probe = tile["doc_id"].to_numpy(), tile["is_probe"].to_numpy(zero_copy_only=False)
-    bands = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
-    minima, earlier = bands.view(np.uint16), bands[:, : tile["band"][0].as_py()]
-    sets = [np.frombuffer(data, np.uint64) for data in tile["shingles"].to_pylist()]
+    minima = tile["signature"].flatten().to_numpy().view(np.uint16).reshape(len(tile), -1)
+    sets = tile["shingles"].to_numpy(zero_copy_only=False)
     targets, tree = np.flatnonzero(~is_probe), ids.copy()
     for probe in np.flatnonzero(is_probe):
         apart = targets[tree[targets] != tree[probe]]
-        likely = apart[(minima[apart] == minima[probe]).sum(axis=1) >= min_agreement]
-        # A pair that also shares an earlier band is compared in that band's bucket.
-        for target in likely[(earlier[likely] != earlier[probe]).all(axis=1)]:
+        for target in apart[(minima[apart] == minima[probe]).sum(axis=1) >= min_agreement]:
             if tree[target] != tree[probe] and _similar(sets[probe], sets[target], threshold):
                 tree[tree == tree[target]] = tree[probe]
                 yield ids[probe], ids[target]
 
 
 def _verified_links(places: DataFrame, sets: DataFrame, method: MinHash) -> Stored:
-    """Links `a` (a probe), `b` among `places`, which are `tile`, `band`, `doc_id`, `is_probe`."""
-    min_agreement, threshold = method.min_agreement(), Fraction(str(method.threshold))
+    """Links `a` (a probe), `b` among `places`, which are `tile`, `doc_id` and `is_probe`."""
+    min_agreement, threshold = method.min_agreement(), method.exact_threshold()
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.whole_groups(batches, "tile"):
+        for batch in ragged.whole_groups(ragged.bounded_slices(batches, "shingles"), "tile"):
             links = [
                 link
                 for first, end in pairwise(ragged.run_offsets(batch["tile"].to_numpy()))
@@ -168,63 +182,104 @@ def _n_blocks(load: Column) -> Column:
 
 
 def _bucket_members(representatives: DataFrame) -> DataFrame:
-    """A row for each document in each bucket that it shares with another one."""
+    """A row for each document in each `bucket` that it shares, with the bucket's whole load."""
     entries = representatives.selectExpr(
         "doc_id", f"n_shingles + {ROW_LOAD} AS load", "posexplode(signature) AS (band, minima)"
-    ).selectExpr("doc_id", "load", "band", "xxhash64(band, minima) AS bucket")
+    ).selectExpr("doc_id", "load", "xxhash64(band, minima) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("load").alias("crowd"))
     shared = store(buckets.where("n > 1").drop("n"), "buckets")
-    return store(join_skewed(entries, shared, "bucket", "doc_id"), "members").rows
+    return store(join_skewed(entries, shared, "bucket", "doc_id").drop("load"), "members").rows
+
+
+def _viable(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The documents that can have a link, with the size `max_partner` of the largest possible one.
+
+    A link needs an overlap of t / (1 + t) times the sum of both sizes, and only shingles that
+    another candidate has too can be part of it.
+    """
+    holders = (
+        sets.selectExpr("doc_id", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    )
+    private = holders.where("n = 1").selectExpr("doc_id", "0L AS n_shingles", "-1L AS shared")
+    totals = (
+        sets.selectExpr("doc_id", "n_shingles", "n_shingles AS shared")
+        .union(private)
+        .groupBy("doc_id")
+        .agg(F.sum("n_shingles").alias("n_shingles"), F.sum("shared").alias("shared"))
+    )
+    part, whole = threshold.as_integer_ratio()
+    return totals.where(f"shared * {whole} >= n_shingles * {part}").selectExpr(
+        "doc_id", "n_shingles", f"shared * {whole + part} div {part} - n_shingles AS max_partner"
+    )
 
 
-def _with_pivots(members: DataFrame, reach: Stored) -> DataFrame:
-    """The members other than each bucket's pivot, which is the one whose buckets hold the most."""
-    ranked = members.join(sized(reach), "doc_id").groupBy("bucket")
-    best = ranked.agg(F.max(F.struct("reach", F.col("doc_id").alias("pivot"))).alias("best"))
-    pivots = store(best.select("bucket", "best.*"), "pivots")
-    return join_skewed(members, pivots, "bucket", "doc_id").where("doc_id != pivot")
+def _families(members: DataFrame, viable: Stored) -> DataFrame:
+    """Each document once per `pivot` that it shares a bucket with, and that pivot's `reach`.
 
+    A bucket's pivot is the member with the largest reach, which is the load of all its buckets.
+    """
+    members = members.join(sized(viable), "doc_id")
+    best = F.max(F.struct("reach", F.col("doc_id").alias("pivot"))).alias("best")
+    pivots = store(members.groupBy("bucket").agg(best).select("bucket", "best.*"), "pivots")
+    related = join_skewed(members.drop("reach"), pivots, "bucket", "doc_id")
+    related = related.where("doc_id != pivot").drop("bucket", "crowd")
+    return store(related.distinct(), "families").rows
 
-def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Tiles of one pivot and a block of the documents that share any bucket with it."""
+
+def _pivot_tiles(families: DataFrame) -> DataFrame:
+    """Tiles of one pivot and a block of its family."""
     block = F.pmod(F.xxhash64("doc_id"), _n_blocks(F.col("reach")))
-    tiled = members.withColumn("tile", F.xxhash64("pivot", block))
-    both = "stack(2, pivot, true, doc_id, false) AS (doc_id, is_probe)"
-    return store(tiled.selectExpr("tile", "0 AS band", both).distinct(), "pivot-tiles").rows
+    tiled = families.withColumn("tile", F.xxhash64("pivot", block))
+    pivots = tiled.selectExpr("tile", "pivot AS doc_id", "true AS is_probe").distinct()
+    return pivots.union(tiled.selectExpr("tile", "doc_id", "false"))
+
 
+def _stray_tiles(families: DataFrame, pivot_links: Stored) -> DataFrame:
+    """Tiles of a block of a family's strays and a block of all its members.
 
-def _stray_tiles(members: DataFrame, pivot_links: Stored) -> DataFrame:
-    """Tiles of a block of a bucket's strays, which missed the pivot, and a block of its members."""
+    Documents whose sizes allow no link across the two sides are left out.
+    """
     matched = sized(pivot_links).selectExpr("a AS pivot", "b AS doc_id", "true AS matched")
-    members = members.join(matched, ["pivot", "doc_id"], "left")
-    buckets = members.groupBy("bucket").agg(
+    families = families.join(matched, ["pivot", "doc_id"], "left")
+    load, is_stray = F.col("n_shingles") + ROW_LOAD, F.isnull("matched")
+    plans = families.groupBy("pivot").agg(
         F.count("*").alias("n"),
-        F.sum("load").alias("load"),
-        F.expr("sum(load) FILTER (WHERE matched IS NULL)").alias("stray_load"),
+        F.min("n_shingles").alias("smallest"),
+        F.max(F.when(is_stray, F.col("max_partner"))).alias("largest_partner"),
+        _n_blocks(F.sum(F.when(is_stray, load))).alias("n_down"),
+        _n_blocks(F.sum(load)).alias("n_across"),
+    )
+    unsettled = store(plans.where("n > 1 AND smallest <= largest_partner"), "unsettled")
+    members = join_skewed(families, unsettled, "pivot", "doc_id")
+    probes = members.where("matched IS NULL AND max_partner >= smallest").selectExpr(
+        "pivot",
+        "doc_id",
+        "true AS is_probe",
+        "pmod(xxhash64(doc_id), n_down) AS down",
+        "explode(sequence(0L, n_across - 1)) AS across",
     )
-    unsettled = buckets.where("n > 1 AND stray_load > 0").select(
-        "bucket",
-        _n_blocks(F.col("stray_load")).alias("n_down"),
-        _n_blocks(F.col("load")).alias("n_across"),
+    targets = members.where("n_shingles <= largest_partner").selectExpr(
+        "pivot",
+        "doc_id",
+        "false AS is_probe",
+        "explode(sequence(0L, n_down - 1)) AS down",
+        "pmod(xxhash64(doc_id), n_across) AS across",
     )
-    places = """inline(concat(
-        transform(sequence(0L, n_down - 1), down -> named_struct(
-            'tile', xxhash64(bucket, down, pmod(xxhash64(doc_id), n_across)), 'is_probe', false)),
-        transform(if(matched, array(), sequence(0L, n_across - 1)), across -> named_struct(
-            'tile', xxhash64(bucket, pmod(xxhash64(doc_id), n_down), across), 'is_probe', true))
-    ))"""
-    members = join_skewed(members, store(unsettled, "unsettled"), "bucket", "doc_id")
-    return members.selectExpr("doc_id", "band", places)
+    tile = "xxhash64(pivot, down, across) AS tile"
+    return probes.union(targets).selectExpr(tile, "doc_id", "is_probe")
 
 
 def _links(texts: DataFrame, representatives: DataFrame, method: MinHash) -> DataFrame:
     members = _bucket_members(representatives)
-    reach = store(members.groupBy("doc_id").agg(F.sum("crowd").alias("reach")), "reach")
-    candidates = texts.join(sized(reach), "doc_id", "left_semi")
-    sets = store(_sketch(candidates, method, whole_sets=True).drop("n_shingles"), "sets").rows
-    members = _with_pivots(members, reach)
-    pivot_links = _verified_links(_pivot_tiles(members), sets, method)
-    stray_links = _verified_links(_stray_tiles(members, pivot_links), sets, method)
+    reach = sized(store(members.groupBy("doc_id").agg(F.sum("crowd").alias("reach")), "reach"))
+    candidates = texts.join(reach, "doc_id", "left_semi")
+    sets = store(_sketch(candidates, method, whole_sets=True), "sets").rows
+    viable = store(_viable(sets, method.exact_threshold()).join(reach, "doc_id"), "viable")
+    families = _families(members, viable)
+    pivot_links = _verified_links(_pivot_tiles(families), sets, method)
+    stray_links = _verified_links(_stray_tiles(families, pivot_links), sets, method)
     return pivot_links.rows.union(stray_links.rows)
 
 
@@ -244,11 +299,11 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
         sketches = store(_sketch(texts, method, whole_sets=False), "signatures").rows
         equal_sets = (
             sketches.where("n_shingles > 0")
-            .groupBy("shingles")
+            .groupBy("digest")
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
         )
         copies = store(equal_sets.where("n > 1").drop("n"), "copies")
-        sketches = join_skewed(sketches, copies, "shingles", "doc_id", "left")
+        sketches = join_skewed(sketches, copies, "digest", "doc_id", "left")
         sketches = sketches.withColumn("node", F.coalesce("node", "doc_id"))
         components = connected_components(_links(texts, sketches.where("node = doc_id"), method))
         groups = join_skewed(sketches, components, "node", "doc_id", "left").selectExpr(
