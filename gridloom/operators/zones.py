@@ -75,8 +75,9 @@ def _merge_covered(touched: DataFrame) -> DataFrame:
 def zonal_statistics(zones: DataFrame, cells: DataFrame, grids: DataFrame) -> DataFrame:
     """Each zone's `area` within its grid, and the count, sum and extremes of its cells.
 
-    A box that a zone covers counts as a whole, and only those that its edge cuts are opened. So
-    a zone costs in proportion to its perimeter, and never meets the other cells of its grid.
+    A box that a zone covers counts as a whole, and only those that its edge cuts are opened. So a
+    large zone costs in proportion to its perimeter. One of up to about 256 x 256 positions is
+    joined with its cells directly. No zone meets the far cells of its grid.
     """
     clipped = materialize(_clipped(zones, grids), "zones")
     top_level = clipped.selectExpr("nvl(max(level), 0)").first()[0]
