@@ -30,7 +30,9 @@ class Chunk(NamedTuple):
 def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seven bits to a byte, low bits first, with the high bit set on all bytes but the last."""
     limits = np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
-    offsets = ragged.offsets_of(np.searchsorted(limits, values, side="right") + 1)
+    sizes, large = np.uint8(1) + (values >= limits[0]) + (values >= limits[1]), values >= limits[2]
+    sizes[large] = np.searchsorted(limits, values[large], side="right") + 1
+    offsets = ragged.offsets_of(sizes)
     data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
     while len(at):
         data[at] = values.astype(np.uint8) | 0x80
@@ -43,8 +45,8 @@ def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _from_varints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values, and where each begins."""
     starts = np.flatnonzero(np.roll(data, 1) < 0x80)
-    values = (data[starts] & 0x7F).astype(np.uint64)
-    longer, place = np.flatnonzero(data[starts] > 0x7F), 1
+    byte = data[starts]
+    values, longer, place = (byte & 0x7F).astype(np.uint64), np.flatnonzero(byte > 0x7F), 1
     while len(longer):
         byte = data[starts[longer] + place]
         values[longer] |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * place)
@@ -55,7 +57,7 @@ def _from_varints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def pack(kind: int, shards: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     """One block for each shard that `rows` go to. The first column is stored as differences."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards, rows = shards[order], rows[order]
+    shards, rows = shards[order], rows.take(order, axis=0)
     blocks, width = ragged.run_offsets(shards), rows.shape[1]
     before = np.roll(rows[:, 0], 1)
     before[blocks[:-1]] = 0

@@ -2,7 +2,7 @@
 
 Each pair of tokens travels to the shard that holds its count. The most frequent pairs are known
 to all shards, so their occurrences are spread by document instead. A shard streams over what it
-gets and returns partial sums per document.
+gets, and sends partial sums back to each document's shard.
 """
 
 from collections.abc import Iterator
@@ -16,20 +16,46 @@ from pyspark.sql import functions as F
 
 from gridloom.llm import packing
 from gridloom.llm.frames import share, sized, unique_texts
-from gridloom.llm.pitman_yor import Chain, LanguageModel, Totals
+from gridloom.llm.pitman_yor import TOTALS, Chain, LanguageModel, Totals
+from gridloom.llm.ragged import mix
 from gridloom.llm.word_pairs import (
+    DOCUMENT_SUMS,
     END,
     OCCURRENCES,
     PAIR_COUNTS,
     WORD_STATISTICS,
+    by_shard,
     pair_hashes,
     tokenize,
 )
 from gridloom.sources.scratch import store
 
-# The statistics of a word are one row: its key, its count and its two kinds of tables per state.
-STATISTICS = "concat(array(word, n), own_tables, serving_tables) AS statistics"
-SUMS = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE"
+# Scores travel as integers, in this unit of log10 probability. They add up alike in any order.
+SCORE_UNIT = -(2.0**-32)
+MAX_HELD_SUMS = 1 << 19
+SUMS = {
+    "doc_id": "BIGINT",
+    "n_tokens": "BIGINT",
+    "n_known": "BIGINT",
+    "unigram_score": "DOUBLE",
+    "score": "DOUBLE",
+}
+
+
+def _statistics_of(model: LanguageModel) -> list[str]:
+    """What is known of a word: its count, and its two kinds of tables in each state."""
+    states = range(len(model.all_tables))
+    return ["n", *(f"{kind}_tables[{state}]" for kind in TOTALS for state in states)]
+
+
+def _document_shards(doc_ids: np.ndarray, n_shards: int) -> np.ndarray:
+    return (mix(doc_ids) % np.uint64(n_shards)).view(np.int64)
+
+
+def _per_document(doc_ids: np.ndarray, *terms: np.ndarray) -> np.ndarray:
+    """A row for each document: its id and the sum of each term."""
+    slots, distinct = pd.factorize(doc_ids)
+    return np.column_stack([distinct, *(np.bincount(slots, t).astype(np.int64) for t in terms)])
 
 
 class _Predictor:
@@ -37,76 +63,80 @@ class _Predictor:
 
     def __init__(self, model: LanguageModel) -> None:
         self._chain, self._all_tables = Chain(model.settings), model.all_tables
-        self._n_tokens, self._n_words = model.n_tokens, model.n_words
-        self.width = 2 + 2 * len(model.all_tables)
+        self._layout, self._n_tokens, self._n_words = model.layout, model.n_tokens, model.n_words
+        self._frequent = model.layout.collect(model.words, _statistics_of(model), model.n_tokens)
+        self.no_words = np.zeros((0, 1 + self._frequent.shape[1]), np.int64)
         context, word, counts = (column.to_numpy() for column in model.hot_pairs.columns)
         self.hot_pairs = np.column_stack([*map(model.layout.codes, (context, word)), counts])
-        keys = model.words.sparkSession.createDataFrame(pa.table({"word": model.layout.frequent}))
-        rows = model.words.join(F.broadcast(keys), "word").selectExpr(STATISTICS).toArrow()
-        rows = rows["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, self.width)
-        self._frequent = rows[np.argsort(model.layout.codes(rows[:, 0]))]
+        self.hot_pairs = self.hot_pairs[self.hot_pairs[:, :2].max(axis=1) < END]
+        slots, codes = pd.factorize(self.hot_pairs[:, :2].ravel())
+        statistics = self._statistics(codes, self.no_words)
+        self._hot_weights = self._weights(self.hot_pairs[:, 2], slots[::2], slots[1::2], statistics)
 
-    def score(self, occurrences: np.ndarray, pairs: np.ndarray, rare: np.ndarray) -> pa.RecordBatch:
+    def score(self, occurrences: np.ndarray, pairs: np.ndarray, rare: np.ndarray) -> np.ndarray:
         """Sums per document over rows of id, context and word, from a shard's pairs and words."""
         slots, codes = pd.factorize(occurrences[:, 1:].ravel())
-        statistics = self._statistics(codes, rare)
-        pair_of, asked = pd.factorize(slots[::2] * len(codes) + slots[1::2])
-
-        pairs = np.concatenate([pairs, self.hot_pairs])
-        context, word = pd.Index(codes).get_indexer(pairs[:, :2].ravel()).reshape(-1, 2).T
-        found = pd.Index(asked).get_indexer(context * len(codes) + word)
-        is_asked = (context >= 0) & (word >= 0) & (found >= 0)
-        counts = np.zeros(len(asked), np.int64)
-        counts[found[is_asked]] = pairs[is_asked, 2]
-
-        scores = np.log10(self._predict(counts, *divmod(asked, len(codes)), statistics))[pair_of]
-        word_counts = statistics[1][slots[1::2]]
-        unigram_scores = np.log10((word_counts + 1) / (self._n_tokens + self._n_words + 1))
-        doc_of, doc_ids = pd.factorize(occurrences[:, 0])
-        return pa.record_batch(
-            {
-                "doc_id": doc_ids,
-                "n_tokens": np.bincount(doc_of),
-                "n_known": np.bincount(doc_of[word_counts > 0], minlength=len(doc_ids)),
-                "unigram_score": np.bincount(doc_of, unigram_scores),
-                "score": np.bincount(doc_of, scores),
-            }
-        )
-
-    def _statistics(self, codes: np.ndarray, rare: np.ndarray) -> np.ndarray:
-        """One column per token; all zeros for one that training did not see."""
-        rows = np.zeros((len(codes), self.width), np.int64)
-        rows[codes < END] = self._frequent[codes[codes < END]]
+        pair_of, asked = pd.factorize(slots[::2] << 32 | slots[1::2])
+        context, word, statistics = asked >> 32, asked & 0xFFFFFFFF, self._statistics(codes, rare)
+
+        held = np.concatenate([pairs, self.hot_pairs])
+        held_slots = pd.Index(codes).get_indexer(held[:, :2].ravel())
+        found = pd.Index(asked).get_indexer(held_slots[::2] << 32 | held_slots[1::2])
+        own, hot = np.split(found, [len(pairs)])
+        weights, seen = np.zeros(len(asked)), own[own >= 0]
+        weights[seen] = self._weights(pairs[own >= 0, 2], context[seen], word[seen], statistics)
+        weights[hot[hot >= 0]] = self._hot_weights[hot >= 0]
+
+        counts = statistics[1][word]
+        unigram = (counts + 1) / (self._n_tokens + self._n_words + 1)
+        scores = np.log10([unigram, self._predict(weights, context, word, statistics)]) / SCORE_UNIT
+        terms = [np.ones(len(asked)), counts > 0, *np.rint(scores)]
+        return _per_document(occurrences[:, 0], *(term[pair_of] for term in terms))
+
+    def _statistics(self, codes: np.ndarray, rare: np.ndarray) -> list[np.ndarray]:
+        """The keys of tokens and their statistics, which are 0 if training did not see them."""
+        rows = np.zeros((len(codes), self._frequent.shape[1]), np.int64)
+        rows[codes < END] = self._frequent.take(codes[codes < END], axis=0)
         found = pd.Index(codes).get_indexer(rare[:, 0])
-        rows[found[found >= 0]] = rare[found >= 0]
-        return np.ascontiguousarray(rows.T)
+        rows[found[found >= 0]] = rare[found >= 0, 1:]
+        return [self._layout.keys(codes), *np.ascontiguousarray(rows.T)]
 
-    def _predict(
-        self, counts: np.ndarray, context: np.ndarray, word: np.ndarray, statistics: np.ndarray
+    def _weights(
+        self, counts: np.ndarray, context: np.ndarray, word: np.ndarray, statistics: list
     ) -> np.ndarray:
-        """The probability of each word after its context, averaged over the sampled seatings."""
-        prior, (keys, customers) = self._chain.settings, statistics[:2]
-        own, serving = np.split(statistics[2:], 2)
-        repeated = np.flatnonzero(counts > 1)
+        """The customers of pairs less the discount for their tables, averaged over the samples."""
+        prior, (keys, _, *totals) = self._chain.settings, statistics
+        own, serving = totals[: prior.samples + 1], totals[prior.samples + 1 :]
+        repeated, tables = np.flatnonzero(counts > 1), np.ones(len(counts))
         v, w = context[repeated], word[repeated]
+        samples = [
+            self._chain.reseat(
+                prior.burn_in + state,
+                counts[repeated],
+                Totals(keys[v], own[state][v]),
+                Totals(keys[w], serving[state][w]),
+                self._all_tables[state],
+            )
+            for state in range(prior.samples)
+        ]
+        tables[repeated] = np.mean(samples, axis=0)
+        return counts - prior.discount * tables
+
+    def _predict(
+        self, weights: np.ndarray, context: np.ndarray, word: np.ndarray, statistics: list
+    ) -> np.ndarray:
+        """The probability of each word after its context, averaged over the samples."""
+        prior, (_, customers, *totals) = self._chain.settings, statistics
+        own, serving = totals[: prior.samples + 1], totals[prior.samples + 1 :]
         # The parent's chance of a new word is shared among one more unseen word than seen ones.
         new_word = prior.parent_strength + prior.parent_discount * self._n_words
         new_word /= self._n_words + 1
-        total = np.zeros(len(counts))
-        for before in range(prior.samples):
-            tables, after = np.minimum(counts, 1), before + 1
-            tables[repeated] = self._chain.reseat(
-                prior.burn_in + before,
-                counts[repeated],
-                Totals(keys[v], own[before][v]),
-                Totals(keys[w], serving[before][w]),
-                self._all_tables[before],
-            )
-            parent = np.where(customers > 0, serving[after] - prior.parent_discount, new_word)
-            parent /= prior.parent_strength + self._all_tables[after]
-            new_table = prior.strength + prior.discount * own[after]
-            total += counts - prior.discount * tables + new_table[context] * parent[word]
-        return total / prior.samples / (prior.strength + customers[context])
+        inherited = np.zeros(len(weights))
+        for state in range(1, prior.samples + 1):
+            parent = np.where(customers > 0, serving[state] - prior.parent_discount, new_word)
+            parent /= prior.parent_strength + self._all_tables[state]
+            inherited += (prior.strength + prior.discount * own[state])[context] * parent[word]
+        return (weights + inherited / prior.samples) / (prior.strength + customers)[context]
 
 
 def _occurrence_blocks(texts: DataFrame, model: LanguageModel, hot_pairs: np.ndarray) -> DataFrame:
@@ -120,7 +150,7 @@ def _occurrence_blocks(texts: DataFrame, model: LanguageModel, hot_pairs: np.nda
             contexts = np.roll(words, 1)
             shards = layout.shards(contexts, words)
             is_hot = hot.get_indexer(pair_hashes(contexts, words)) >= 0
-            shards[is_hot] = pair_hashes(doc_ids[is_hot], doc_ids[is_hot]) % layout.n_shards
+            shards[is_hot] = _document_shards(doc_ids[is_hot], layout.n_shards)
             yield packing.pack(OCCURRENCES, shards, np.column_stack([doc_ids, contexts, words]))
 
     return texts.mapInArrow(send, packing.BLOCKS)
@@ -147,7 +177,43 @@ def _word_blocks(texts: DataFrame, model: LanguageModel) -> DataFrame:
     asked = store(texts.mapInArrow(ask, "word BIGINT, shard BIGINT").distinct(), "asked-words")
     at_home = model.words.withColumn("shard", F.col("word") % model.layout.n_shards)
     words = at_home.unionByName(model.words.join(sized(asked), "word"))
-    return words.selectExpr("shard", STATISTICS).mapInArrow(send, packing.BLOCKS)
+    statistics = f"array(word, {', '.join(_statistics_of(model))}) AS statistics"
+    return words.selectExpr("shard", statistics).mapInArrow(send, packing.BLOCKS)
+
+
+def _sum_blocks(blocks: DataFrame, predictor: _Predictor, n_shards: int) -> DataFrame:
+    """Score the occurrences in `blocks`, and address the partial sums to their documents."""
+    load_predictor = share(blocks.sparkSession, predictor)
+
+    def send(sums: list[np.ndarray]) -> pa.RecordBatch:
+        rows = _per_document(*np.concatenate(sums).T)
+        rows = rows.take(np.argsort(rows[:, 0]), axis=0)
+        return packing.pack(DOCUMENT_SUMS, _document_shards(rows[:, 0], n_shards), rows)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        predictor, sums = load_predictor(), []
+        for _, chunks in groupby(packing.unpack(batches), lambda chunk: chunk.shard):
+            held = {PAIR_COUNTS: np.zeros((0, 3), np.int64), WORD_STATISTICS: predictor.no_words}
+            for _, kind, rows in chunks:
+                if kind != OCCURRENCES:
+                    held[kind] = np.concatenate([held[kind], rows])
+                    continue
+                sums.append(predictor.score(rows, held[PAIR_COUNTS], held[WORD_STATISTICS]))
+                if sum(map(len, sums)) > MAX_HELD_SUMS:
+                    yield send(sums)
+                    sums = []
+        if sums:
+            yield send(sums)
+
+    return by_shard(blocks).mapInArrow(score, packing.BLOCKS)
+
+
+def _document_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, chunks in groupby(packing.unpack(batches), lambda chunk: chunk.shard):
+        totals = np.zeros((0, len(SUMS)), np.int64)
+        for chunk in chunks:
+            totals = _per_document(*np.concatenate([totals, chunk.rows]).T)
+        yield pa.record_batch([*totals.T[:3], *(totals.T[3:] * SCORE_UNIT)], list(SUMS))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -163,23 +229,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model fitted to nothing gives every text the score 0.
     """
     texts, predictor = unique_texts(docs), _Predictor(model)
-    load_predictor = share(docs.sparkSession, predictor)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predictor = load_predictor()
-        for _, chunks in groupby(packing.unpack(batches), lambda chunk: chunk.shard):
-            held = {
-                PAIR_COUNTS: np.zeros((0, 3), np.int64),
-                WORD_STATISTICS: np.zeros((0, predictor.width), np.int64),
-            }
-            for _, kind, rows in chunks:
-                if kind == OCCURRENCES:
-                    yield predictor.score(rows, held[PAIR_COUNTS], held[WORD_STATISTICS])
-                else:
-                    held[kind] = np.concatenate([held[kind], rows])
-
     blocks = _occurrence_blocks(texts, model, predictor.hot_pairs)
     blocks = blocks.union(_word_blocks(texts, model)).union(model.pairs)
-    sums = blocks.repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(score, SUMS)
-    totals = sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+    sums = by_shard(_sum_blocks(blocks, predictor, model.layout.n_shards))
+    totals = sums.mapInArrow(_document_totals, ", ".join(map(" ".join, SUMS.items())))
     return totals.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")

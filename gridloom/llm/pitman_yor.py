@@ -19,10 +19,15 @@ from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.llm import seating, word_pairs
-from gridloom.llm.frames import join_skewed, sized, unique_texts
-from gridloom.llm.word_pairs import pair_hashes
+from gridloom.llm.frames import join_skewed, share, sized, unique_texts
+from gridloom.llm.packing import unpack
+from gridloom.llm.word_pairs import END, pair_hashes
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
+# The tables in a token's own restaurant, and the tables in all restaurants that serve it.
+TOTALS = ["own", "serving"]
+DISH = ["context", "word", "n", *TOTALS]
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -109,6 +114,30 @@ def _with_totals(pairs: DataFrame, totals: Stored, own: str, serving: str) -> Da
     return join_skewed(pairs, of_word, "word", "context", "left")
 
 
+def _dishes(pairs: DataFrame, words: Stored, layout: word_pairs.Layout) -> DataFrame:
+    """Each repeated pair's keys `context` and `word`, its count `n`, and their first totals.
+
+    A pair that occurs once has one table for good, and takes no part in the sweeps. The totals of
+    frequent words are broadcast, so only pairs with a rare word go through a join.
+    """
+    load = share(pairs.sparkSession, (layout, layout.collect(words.rows, TOTALS, words.n_rows)))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout, frequent = load()
+        for _, _, rows in unpack(batches):
+            contexts, words, counts = rows[rows[:, 2] > 1].T
+            totals, known = np.zeros((2, len(counts)), np.int64), np.maximum(contexts, words) < END
+            totals[:, known] = frequent[contexts[known], 0], frequent[words[known], 1]
+            columns = [layout.keys(contexts), layout.keys(words), counts, *totals]
+            yield pa.record_batch(columns, DISH)
+
+    schema = ", ".join(f"{name} BIGINT" for name in DISH)
+    repeated = store(pairs.mapInArrow(select, schema), "repeated-pairs").rows
+    recurring = words.view(words.rows.where("n > 1"))
+    rare = _with_totals(repeated.where("own = 0").drop(*TOTALS), recurring, *TOTALS)
+    return repeated.where("own > 0").unionByName(store(rare, "rare-pairs").rows)
+
+
 def _sweep(dishes: DataFrame, chain: Chain, sweep: int, all_tables: int) -> Stored:
     """Reseat all repeated pairs, and add up per word the tables beyond the first of each pair."""
 
@@ -120,7 +149,7 @@ def _sweep(dishes: DataFrame, chain: Chain, sweep: int, all_tables: int) -> Stor
             yield pa.record_batch({"context": context, "word": word, "more": more}).filter(more > 0)
 
     further = (
-        dishes.select("context", "word", "n", "own", "serving")
+        dishes.select(DISH)
         .mapInArrow(reseat, "context BIGINT, word BIGINT, more BIGINT")
         .selectExpr("stack(2, context, more, 0L, word, 0L, more) AS (word, own, serving)")
         .groupBy("word")
@@ -134,7 +163,7 @@ def _run_chain(dishes: DataFrame, n_pairs: int, settings: Settings) -> list[Stor
     chain = Chain(settings)
     states = [_sweep(dishes, chain, 0, n_pairs)]
     for sweep in range(1, settings.burn_in + settings.samples):
-        totals = {name: F.expr(f"{name} + nvl(more_{name}, 0)") for name in ("own", "serving")}
+        totals = {name: F.expr(f"{name} + nvl(more_{name}, 0)") for name in TOTALS}
         seated = _with_totals(dishes, states[-1], "more_own", "more_serving").withColumns(totals)
         states.append(_sweep(seated, chain, sweep, n_pairs + states[-1].measures["more"]))
     return states
@@ -164,20 +193,17 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     layout = word_pairs.plan_layout(texts, settings.frequent_words)
     with ScratchScope(docs.sparkSession) as scope:
         pairs = scope.keep(word_pairs.count_pairs(texts, layout)).rows
-        totals = word_pairs.word_totals(pairs, layout).toDF("word", "n", "own", "serving")
+        totals = word_pairs.word_totals(pairs, layout).toDF("word", "n", *TOTALS)
         words = store(totals, "words", n_tokens=F.sum("n"), n_pairs=F.sum("own"))
         n_tokens, n_pairs = (words.measures[name] or 0 for name in ("n_tokens", "n_pairs"))
-        # A pair that occurs once has one table for good, and takes no part in the sweeps.
-        repeated = store(word_pairs.repeated_pairs(pairs, layout), "repeated-pairs").rows
-        recurring = words.view(words.rows.where("n > 1"))
-        dishes = store(_with_totals(repeated, recurring, "own", "serving"), "dishes").rows
+        dishes = _dishes(pairs, words, layout)
         states = _run_chain(dishes, n_pairs, settings)[settings.burn_in - 1 :]
         return LanguageModel(
             settings,
             layout,
             scope.keep(store(_word_states(words.rows, states), "word-states")).rows,
             pairs,
-            word_pairs.most_frequent(repeated, settings.hot_pairs),
+            word_pairs.most_frequent(dishes.drop(*TOTALS), settings.hot_pairs),
             [n_pairs + state.measures["more"] for state in states],
             n_tokens,
             words.n_rows,

@@ -27,28 +27,27 @@ def subkeys(keys: np.ndarray, purpose: int) -> np.ndarray:
 
 
 def uniforms(keys: np.ndarray) -> np.ndarray:
-    """A draw from between 0 and 1 for each key."""
-    return ((mix(keys) >> np.uint64(12)) + 0.5) / 2.0**52
+    """Two rows of independent draws from between 0 and 1, with a column for each key."""
+    return (mix(keys).view(np.uint32).reshape(-1, 2).T + 0.5) * 2.0**-32
 
 
 def normals(keys: np.ndarray) -> np.ndarray:
     """A standard normal draw for each key."""
-    radius = np.sqrt(-2 * np.log(uniforms(subkeys(keys, 1))))
-    return radius * np.cos(2 * np.pi * uniforms(subkeys(keys, 2)))
+    spread, turn = uniforms(keys)
+    return np.sqrt(-2 * np.log(spread)) * np.cos(2 * np.pi * turn, dtype=np.float32)
 
 
 def gammas(shapes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """A draw from Gamma(shape, 1) for each key, by the method of Marsaglia and Tsang."""
-    draws = uniforms(subkeys(keys, 3)) ** (1 / shapes)
-    waiting = np.arange(len(shapes))
-    while len(waiting):
-        scale = shapes[waiting] + 2 / 3
-        normal = normals(keys)
-        cube = np.maximum(1 + normal / np.sqrt(9 * scale), 1e-100) ** 3
-        accepted = np.log(uniforms(keys)) < normal**2 / 2 + scale * (1 - cube + np.log(cube))
-        draws[waiting[accepted]] *= (scale * cube)[accepted]
-        waiting, keys = waiting[~accepted], subkeys(keys[~accepted], 4)
-    return np.maximum(draws, 1e-100)
+    scale, normal = shapes + 2 / 3, normals(keys)
+    trial, shrinkage = np.log(uniforms(~keys))
+    root = np.maximum(1 + normal / np.sqrt(9 * scale), 1e-30)
+    cube = root * root * root
+    draws = np.maximum(scale * cube * np.exp(shrinkage / shapes), 1e-100)
+    again = np.flatnonzero(trial >= normal * normal / 2 + scale * (1 - cube + np.log(cube)))
+    if len(again):
+        draws[again] = gammas(shapes[again], subkeys(keys[again], 0))
+    return draws
 
 
 def log_stirling_numbers(discount: float, max_customers: int) -> np.ndarray:
@@ -67,7 +66,7 @@ def _choose(log_terms: np.ndarray, rates: np.ndarray, keys: np.ndarray) -> np.nd
     """For each rate, draw k with probability proportional to exp(log_terms[k]) * rate^k."""
     weights = log_terms + np.log(rates)[:, None] * np.arange(len(log_terms))
     totals = np.exp(weights - weights.max(axis=1, keepdims=True)).cumsum(axis=1)
-    return (totals < (uniforms(keys) * totals[:, -1])[:, None]).sum(axis=1)
+    return (totals < (uniforms(keys)[0] * totals[:, -1])[:, None]).sum(axis=1)
 
 
 class TableSampler:

@@ -25,7 +25,7 @@ END = 1 << 62
 TOKENS_PER_SHARD, SHARDS_PER_PARTITION = 1 << 20, 4
 SLICE_BYTES = 1 << 21
 # The kinds of blocks, in the order in which a shard reads them.
-WORD_STATISTICS, PAIR_COUNTS, OCCURRENCES = range(3)
+WORD_STATISTICS, PAIR_COUNTS, OCCURRENCES, DOCUMENT_SUMS = range(4)
 
 
 def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,9 +44,10 @@ def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Layout:
-    """Which tokens are frequent, and which shard holds a pair."""
+    """Which tokens are `frequent`, from a count of `min_count`, and where each pair is held."""
 
     frequent: pd.Index
+    min_count: int
     n_shards: int
 
     def codes(self, keys: np.ndarray) -> np.ndarray:
@@ -68,6 +69,20 @@ class Layout:
         by_context = np.where(contexts >= END, contexts, pair_hashes(contexts, words))
         return np.where(words >= END, words, by_context) % self.n_shards
 
+    def collect(self, words: DataFrame, columns: list[str], largest: int) -> np.ndarray:
+        """For the frequent ones of `words`, by rank, integers from 0 to `largest` as a matrix."""
+        matrix = np.zeros((len(self.frequent), len(columns)), np.min_scalar_type(-largest - 1))
+        collected = words.where(F.col("n") >= self.min_count).selectExpr("word", *columns).toArrow()
+        for batch in collected.to_batches():
+            keys, *values = (column.to_numpy() for column in batch.columns)
+            matrix[self.codes(keys)] = np.column_stack(values)
+        return matrix
+
+
+def by_shard(blocks: DataFrame) -> DataFrame:
+    """Shuffle blocks so that a task gets whole shards, one kind of block after the other."""
+    return blocks.repartition("shard").sortWithinPartitions("shard", "kind")
+
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     """Collect the rows with the largest `n`, at most `limit`, without sorting them in one task."""
@@ -92,9 +107,10 @@ def plan_layout(texts: DataFrame, max_frequent: int) -> Layout:
         vocabulary = store(counts.agg(F.sum("n").alias("n")), "vocabulary", total=F.sum("n"))
         frequent = most_frequent(vocabulary.rows.where("n > 1"), max_frequent)
     by_rank = frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+    min_count = int(frequent["n"].to_numpy().min(initial=np.iinfo(np.int64).max))
     for_size = math.ceil((vocabulary.measures["total"] or 0) / TOKENS_PER_SHARD)
     for_balance = SHARDS_PER_PARTITION * shuffle_partitions(texts)
-    return Layout(pd.Index(by_rank), max(for_size, for_balance))
+    return Layout(pd.Index(by_rank), min_count, max(for_size, for_balance))
 
 
 def _add_up(rows: np.ndarray) -> np.ndarray:
@@ -103,7 +119,7 @@ def _add_up(rows: np.ndarray) -> np.ndarray:
     pairs = context_ranks * len(rows) + pd.factorize(rows[:, 1])[0]
     order = np.argsort(pairs)
     firsts = ragged.run_offsets(pairs[order])[:-1]
-    totals = rows[order[firsts]]
+    totals = rows.take(order[firsts], axis=0)
     totals[:, 2] = np.add.reduceat(rows[order, 2], firsts)
     return totals
 
@@ -129,8 +145,8 @@ def count_pairs(texts: DataFrame, layout: Layout) -> Stored:
                 totals = _add_up(np.concatenate([totals, chunk.rows]))
             yield packing.pack(PAIR_COUNTS, np.full(len(totals), shard), totals)
 
-    blocks = texts.mapInArrow(send, packing.BLOCKS).repartition("shard")
-    return store(blocks.sortWithinPartitions("shard").mapInArrow(merge, packing.BLOCKS), "pairs")
+    blocks = by_shard(texts.mapInArrow(send, packing.BLOCKS))
+    return store(blocks.mapInArrow(merge, packing.BLOCKS), "pairs")
 
 
 def word_totals(pairs: DataFrame, layout: Layout) -> DataFrame:
@@ -153,17 +169,3 @@ def word_totals(pairs: DataFrame, layout: Layout) -> DataFrame:
 
     totals = pairs.mapInArrow(total, "word BIGINT, n BIGINT, followers BIGINT, predecessors BIGINT")
     return totals.groupBy("word").agg(*(F.sum(name).alias(name) for name in totals.columns[1:]))
-
-
-def repeated_pairs(pairs: DataFrame, layout: Layout) -> DataFrame:
-    """The pairs that occur more than once: the keys `context` and `word`, and the count `n`."""
-    load_layout = share(pairs.sparkSession, layout)
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout = load_layout()
-        for _, _, rows in packing.unpack(batches):
-            contexts, words, counts = rows[rows[:, 2] > 1].T
-            columns = [layout.keys(contexts), layout.keys(words), counts]
-            yield pa.record_batch(columns, ["context", "word", "n"])
-
-    return pairs.mapInArrow(select, "context BIGINT, word BIGINT, n BIGINT")
