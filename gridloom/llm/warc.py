@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
-from gridloom.llm.frames import join_skewed, let, one_row_per_id
+from gridloom.llm.frames import join_salted, join_skewed, let, one_row_per_id
 from gridloom.llm.warc_source import HEADER_SCHEMA, SCHEMA, WarcDataSource
 from gridloom.sources.scratch import store
 
@@ -117,11 +117,10 @@ def index_pages(spark: SparkSession, path: str) -> DataFrame:
         "record_type",
         "record_id",
     )
-    responses = store(responses, "responses")
+    responses = store(responses, "responses").rows
     revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
     revisits = revisits.select(page_id, "record_type", F.col("refers_to").alias("record_id"))
-    originals = responses.rows.drop("record_type").withColumnRenamed("page_id", "refers_to")
-    resolved = join_skewed(
-        store(revisits, "revisits").rows, responses.view(originals), "record_id", "page_id", "left"
-    )
-    return responses.rows.unionByName(resolved, allowMissingColumns=True).drop("record_id")
+    revisits = store(revisits, "revisits").rows
+    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
+    resolved = join_salted(revisits, originals, "record_id", "page_id", "left")
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
