@@ -17,6 +17,7 @@ from gridloom.sources.scratch import Stored, store
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 1_000
 MAX_SALTED_KEYS = 10_000
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 Value = TypeVar("Value")
 
@@ -43,8 +44,11 @@ def add_columns(
     """`rows` with the columns of `schema`, which replace their namesakes.
 
     `compute` gets slices of `source` that are bounded in size. It is broadcast with all that it
-    refers to, such as a model.
+    refers to, such as a model. Unless the session has its own limit on Arrow batches, this sets it
+    to `BATCH_BYTES`, since a task holds several copies of a batch outside the JVM's heap.
     """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     added = StructType.fromDDL(schema)
     others = rows.drop(*added.names).columns
     names = [f"column_{number}" for number in range(len(others))]
