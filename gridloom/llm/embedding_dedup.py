@@ -1,15 +1,18 @@
 """Near-duplicate vectors by sign hashing with random hyperplanes, verified by exact cosine.
 
-Equal vectors are reduced to one that carries their number. In each of several tables, the signs of
-a vector against some hyperplanes name its bucket. A bucket is compared with itself in tiles of
-bounded size, so a crowded one is spread over tasks instead of being capped. Pairs never leave a
-task: a tile returns link counts, and a spanning forest from which the components are built.
+Equal vectors are reduced to one that carries their number. A vector's signs against a pool of
+hyperplanes are its sketch, and in each of several tables some of those signs name its bucket. A
+bucket is compared with itself in tiles of bounded size, so a crowded one is spread over tasks
+instead of being capped. Only the short sketches go to every table; a vector follows just to the
+tiles where it has a candidate. Pairs never leave a task: a tile returns link counts, and a spanning
+forest from which the components are built.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,39 +22,78 @@ from pyspark.sql import functions as F
 from gridloom.arguments import require_int
 from gridloom.llm import ragged
 from gridloom.llm.components import connected_components
-from gridloom.llm.frames import add_columns, join_skewed, one_row_per_id
+from gridloom.llm.frames import add_columns, join_skewed, one_row_per_id, shuffle_partitions, sized
 from gridloom.operators.graphs import smallest_linked
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
 MIN_BITS, VECTORS_PER_BUCKET = 8, 128
+POOL_PLANES_PER_BIT = 24
+# The share of the allowed misses that is spent on turning down pairs by their sketches.
+SCREENING_SHARE = 0.1
 IS_USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
 
 
+def _binomial(trials: int, chance: float) -> np.ndarray:
+    """The probability of each number of successes from 0 to `trials`."""
+    k = np.arange(trials)
+    steps = np.log((trials - k) / (k + 1) * chance / (1 - chance))
+    return np.exp(np.cumsum([trials * math.log1p(-chance), *steps]))
+
+
 @dataclass(frozen=True)
 class SignHash:
-    """`tables` hash tables of `bits` random hyperplanes each."""
+    """`tables` hash tables, each of which draws `bits` from a pool of `planes` random hyperplanes.
+
+    Two vectors are candidates if they share a bucket and differ in at most `max_distance` signs.
+    """
 
     bits: int
     tables: int
+    planes: int
+    max_distance: int
     seed: int
 
     @classmethod
     def sized_for(cls, n_vectors: int, threshold: float, miss_rate: float, seed: int) -> "SignHash":
         """Enough bits for small buckets, and enough tables to miss few pairs at the threshold."""
         bits = max(MIN_BITS, (n_vectors // VECTORS_PER_BUCKET).bit_length())
-        same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)), seed)
+        planes = 64 * math.ceil(bits * POOL_PLANES_PER_BIT / 64)
+        chances = _binomial(planes, math.acos(threshold) / math.pi)
+        at_least = np.cumsum(chances[::-1])[::-1]
+        distances = np.flatnonzero(at_least > SCREENING_SHARE * miss_rate)
+        agreeing = [np.maximum(1 - distances / (planes - drawn), 0) for drawn in range(bits)]
+        apart, allowed = 1 - np.prod(agreeing, axis=0), (1 - SCREENING_SHARE) * miss_rate
+        tables = next(n for n in count(1) if chances[distances] @ apart**n <= allowed)
+        return cls(bits, tables, planes, int(distances[-1]), seed)
 
-    def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """The code of each vector in each table.
+    @cached_property
+    def masks(self) -> np.ndarray:
+        """For each table, a sketch in which the signs that it uses are set."""
+        used = np.tile(np.arange(self.planes) < self.bits, (self.tables, 1))
+        used = np.random.default_rng([self.seed, 1]).permuted(used, axis=1)
+        return np.packbits(used, axis=1).view(np.uint64)
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """The signs of each vector, in words of 64.
 
         Both factors are rounded to integers, so the signs are exact and alike in every task.
         """
-        shape = (vectors.shape[1], self.tables * self.bits)
+        shape = (vectors.shape[1], self.planes)
         planes = np.rint(np.random.default_rng(self.seed).normal(scale=1 << 10, size=shape))
-        above = np.rint(vectors * (1 << 20)) @ planes > 0
-        return above.reshape(len(vectors), self.tables, self.bits) @ (1 << np.arange(self.bits))
+        return np.packbits(np.rint(vectors * (1 << 20)) @ planes > 0, axis=1).view(np.uint64)
+
+    def codes(self, sketches: np.ndarray, table: int) -> np.ndarray:
+        """For each sketch, a hash of the signs that a table uses."""
+        places = np.arange(sketches.shape[1], dtype=np.uint64) * ragged.GOLDEN
+        return ragged.mix((sketches & self.masks[table]) + places).sum(axis=1).view(np.int64)
+
+    def are_close(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether sketches, which lie along the last axis, are within `max_distance`."""
+        distance = np.uint16(0)
+        for word in range(first.shape[-1]):
+            distance = distance + np.bitwise_count(first[..., word] ^ second[..., word])
+        return distance <= self.max_distance
 
 
 def _matrices(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -64,23 +106,30 @@ def _matrices(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def _in_buckets(vectors: DataFrame, hashing: SignHash) -> DataFrame:
-    """Each vector once per `table`, with its `bucket` there."""
+    """Each vector's `sketch` once per `table`, with its `bucket` there."""
 
     def hash_vectors(embeddings: pa.ListArray) -> list[pa.Array]:
-        codes = np.empty((len(embeddings), hashing.tables), np.int64)
+        sketches = np.empty((len(embeddings), hashing.planes // 64), np.uint64)
         for rows, matrix in _matrices(embeddings):
-            codes[rows] = hashing.codes(matrix)
-        return [ragged.list_array(np.arange(len(codes) + 1) * hashing.tables, codes.ravel())]
+            sketches[rows] = hashing.sketches(matrix)
+        codes = np.column_stack([hashing.codes(sketches, table) for table in range(hashing.tables)])
+        steps = np.arange(len(embeddings) + 1)
+        packed = ragged.binary_array(sketches.ravel().view(np.uint8), steps * (hashing.planes // 8))
+        return [packed.cast(pa.binary()), ragged.list_array(steps * hashing.tables, codes.ravel())]
 
-    hashed = add_columns(vectors, F.col("embedding"), "codes ARRAY<BIGINT>", hash_vectors)
-    hashed = store(hashed, "hashed-vectors").rows
-    entries = hashed.selectExpr("*", "posexplode(codes) AS (table, code)")
-    bucket = "xxhash64(label, size(embedding), table, code) AS bucket"
-    return entries.selectExpr("node", "weight", "embedding", "table", bucket)
+    added = "sketch BINARY, codes ARRAY<BIGINT>"
+    hashed = add_columns(vectors, F.col("embedding"), added, hash_vectors).selectExpr(
+        "node", "xxhash64(label, size(embedding)) AS space", "sketch", "codes"
+    )
+    entries = store(hashed, "sketches").rows.selectExpr("*", "posexplode(codes) AS (table, code)")
+    return entries.selectExpr("node", "sketch", "table", "xxhash64(space, table, code) AS bucket")
 
 
 def _in_tiles(entries: DataFrame, block_size: int) -> DataFrame:
-    """Cut crowded buckets into blocks, and give each two blocks of a bucket a `tile`."""
+    """Cut crowded buckets into blocks, and give each two blocks of a bucket a `tile`.
+
+    The blocks of a tile have the `side` -1 and 1, or 0 where a block meets itself.
+    """
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     crowded = store(sizes.where("n_blocks > 1"), "crowded-buckets")
     tile = "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile"
@@ -90,33 +139,72 @@ def _in_tiles(entries: DataFrame, block_size: int) -> DataFrame:
         .fillna({"n_blocks": 1})
         .selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block")
         .selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS other")
-        .selectExpr("node", "weight", "embedding", "table", side, tile)
+        .selectExpr("node", "sketch", "table", side, tile)
     )
 
 
-def _compare_tiles(
+def _by_tile(rows: DataFrame) -> DataFrame:
+    """The rows in order of their tiles. The work is in their pairs, so all partitions are used."""
+    spread = rows.repartition(shuffle_partitions(rows), "tile")
+    return spread.sortWithinPartitions("tile", "node")
+
+
+def _candidates(
+    rows: pa.RecordBatch, sketches: np.ndarray, hashing: SignHash
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Each tile that has candidate pairs, and the places of their two ends within it.
+
+    A pair belongs to the first table in which it shares a bucket, and there to one tile.
+    """
+    table, side = rows["table"].to_numpy(), rows["side"].to_numpy()
+    for first, end in pairwise(ragged.run_offsets(rows["tile"].to_numpy())):
+        if end - first < 2:
+            continue
+        tile = slice(first, end)
+        signs = sketches[tile]
+        left, right = np.flatnonzero(side[tile] <= 0), np.flatnonzero(side[tile] >= 0)
+        is_new = hashing.are_close(signs[left, None], signs[None, right])
+        if side[first] == 0:
+            is_new &= left[:, None] < right
+        for earlier in range(table[first]):
+            if not is_new.any():
+                break
+            codes = hashing.codes(signs, earlier)
+            is_new &= codes[left, None] != codes[right]
+        a, b = np.nonzero(is_new)
+        if len(a):
+            yield tile, left[a], right[b]
+
+
+def _with_candidates(entries: DataFrame, hashing: SignHash) -> Stored:
+    """The entries that have a candidate in their tile, without their sketches."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ragged.whole_groups(batches, "tile"):
+            sketches = ragged.flat_bytes(batch["sketch"])[0].view(np.uint64).reshape(len(batch), -1)
+            is_wanted = np.zeros(len(batch), bool)
+            for tile, a, b in _candidates(batch, sketches, hashing):
+                is_wanted[tile][a] = is_wanted[tile][b] = True
+            yield batch.drop_columns("sketch").filter(is_wanted)
+
+    wanted = _by_tile(entries).mapInArrow(screen, "node BIGINT, table INT, side INT, tile BIGINT")
+    return store(wanted, "candidates")
+
+
+def _verify(
     rows: pa.RecordBatch, vectors: np.ndarray, hashing: SignHash, threshold: float
 ) -> pa.RecordBatch:
     """For the rows that have links in their tile: how many, and a `root` that those lead to."""
-    node, weight, table, side = map(np.asarray, rows.select(["node", "weight", "table", "side"]))
-    codes, norms = hashing.codes(vectors), np.linalg.norm(vectors, axis=1)
+    node, weight = rows["node"].to_numpy(), rows["weight"].to_numpy()
+    norms = np.linalg.norm(vectors, axis=1)
     n_links, root = np.zeros(len(rows), np.int64), node.copy()
-    for first, end in pairwise(ragged.run_offsets(rows["tile"].to_numpy())):
-        tile = slice(first, end)
-        cosines = vectors[tile] @ vectors[tile].T / np.outer(norms[tile], norms[tile])
-        a, b = np.nonzero(cosines >= threshold)
-        # A tile of two blocks has the sides -1 and 1, and owns only the pairs across them.
-        owned = (a < b) & (side[first + a] == -side[first + b])
-        a, b = a[owned], b[owned]
-        if not len(a):
-            continue
-        # A pair counts in the first table in which it shares a bucket.
-        for earlier in codes[tile, : table[first]].T:
-            apart = earlier[a] != earlier[b]
-            a, b = a[apart], b[apart]
-        np.add.at(n_links, first + a, weight[first + b])
-        np.add.at(n_links, first + b, weight[first + a])
-        root[tile] = node[tile][smallest_linked(end - first, a, b)]
+    for tile, a, b in _candidates(rows, hashing.sketches(vectors), hashing):
+        products = vectors[tile] @ vectors[tile].T
+        is_linked = products[a, b] / (norms[tile][a] * norms[tile][b]) >= threshold
+        a, b = a[is_linked], b[is_linked]
+        np.add.at(n_links[tile], a, weight[tile][b])
+        np.add.at(n_links[tile], b, weight[tile][a])
+        root[tile] = node[tile][smallest_linked(len(products), a, b)]
     return pa.record_batch({"node": node, "n_links": n_links, "root": root}).filter(n_links > 0)
 
 
@@ -124,14 +212,11 @@ def _find_links(vectors: DataFrame, hashing: SignHash, threshold: float, block_s
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.whole_groups(ragged.bounded_slices(batches, "embedding"), "tile"):
             for rows, matrix in _matrices(batch["embedding"]):
-                yield _compare_tiles(batch.take(rows), matrix, hashing, threshold)
+                yield _verify(batch.take(rows), matrix, hashing, threshold)
 
-    found = (
-        _in_tiles(_in_buckets(vectors, hashing), block_size)
-        .repartition("tile")
-        .sortWithinPartitions("tile", "node")
-        .mapInArrow(compare, "node BIGINT, n_links BIGINT, root BIGINT")
-    )
+    wanted = _with_candidates(_in_tiles(_in_buckets(vectors, hashing), block_size), hashing)
+    tiles = _by_tile(vectors.select("node", "weight", "embedding").join(sized(wanted), "node"))
+    found = tiles.mapInArrow(compare, "node BIGINT, n_links BIGINT, root BIGINT")
     return store(found.groupBy("node", "root").agg(F.sum("n_links").alias("n_links")), "links")
 
 

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from gridloom.llm import embedding_dedup
 from gridloom.llm.embedding_dedup import SignHash, near_duplicate_vectors
 from gridloom.llm.inputs import read_table
 from gridloom.llm.queries import near_duplicate_embeddings
@@ -38,12 +39,32 @@ def test_the_query_equals_all_pairs_on_the_sample(spark, sample_dir):
     assert rows(near_duplicate_embeddings(spark, sample_dir)) == expected
 
 
-@pytest.mark.parametrize("n_vectors", [100, 10**7])
-def test_pairs_at_the_threshold_are_found_as_often_at_any_size(n_vectors):
+@pytest.mark.parametrize("miss_rate", [1e-4, 0.1])
+@pytest.mark.parametrize("n_vectors", [100, 10**7, 10**10])
+def test_pairs_at_the_threshold_are_found_as_often_at_any_size(n_vectors, miss_rate):
     axes = np.linalg.qr(np.random.default_rng(1).normal(size=(2_000, 64, 2)))[0]
     first, second = axes[..., 0], axes @ [0.93, math.sqrt(1 - 0.93**2)]
-    hashing = SignHash.sized_for(n_vectors, 0.93, 1e-4, seed=0)
-    assert (hashing.codes(first) == hashing.codes(second)).any(axis=1).mean() > 0.998
+    hashing = SignHash.sized_for(n_vectors, 0.93, miss_rate, seed=0)
+    first, second = hashing.sketches(first), hashing.sketches(second)
+    meet = [hashing.codes(first, n) == hashing.codes(second, n) for n in range(hashing.tables)]
+    missed = 1 - (np.any(meet, axis=0) & hashing.are_close(first, second)).mean()
+    assert missed == pytest.approx(miss_rate, rel=0.4, abs=0.001)
+
+
+def test_only_vectors_with_a_candidate_travel_and_each_pair_once(spark, monkeypatch):
+    chance, screened = np.random.default_rng(2), []
+    vectors = chance.normal(size=(3_000, 128))
+    vectors[:20] = vectors[20:40] + chance.normal(scale=0.1, size=(20, 128))
+    screen = embedding_dedup._with_candidates
+
+    def recording(*arguments):
+        screened.append(screen(*arguments))
+        return screened[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_with_candidates", recording)
+    data = [(n, vector, 1) for n, vector in enumerate(vectors.tolist())]
+    assert rows(near_duplicate_vectors(frame(spark, data, SCHEMA))) == from_all_pairs(data)
+    assert [table.n_rows for table in screened] == [40]
 
 
 def test_odd_rows(spark):
