@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.llm import decontamination, line_dedup, minhash, pieces, toxicity
 from gridloom.llm.inputs import piece_model, read_table
-from gridloom.llm.queries import TOXIC_FROM, toxicity_tagger
+from gridloom.llm.queries import PASSAGE_WORDS, TOXIC_FROM, toxicity_tagger
 from gridloom.sources.scratch import ScratchScope, store
 
 
@@ -19,8 +19,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occurred before, and the documents that had nothing else."""
-    return line_dedup.drop_repeated_lines(docs, length_column="n_chars")
+    """Delete the lines and passages that occurred before, and documents that had nothing else."""
+    return line_dedup.drop_repeated_lines(
+        docs, length_column="n_chars", min_words=PASSAGE_WORDS, spare_copies=True
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,17 +38,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit on Arrow batches, set it to `BATCH_BYTES`.
+
+    A task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def add_columns(
     rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], list[pa.Array]]
 ) -> DataFrame:
     """`rows` with the columns of `schema`, which replace their namesakes.
 
     `compute` gets slices of `source` that are bounded in size. It is broadcast with all that it
-    refers to, such as a model. Unless the session has its own limit on Arrow batches, this sets it
-    to `BATCH_BYTES`, since a task holds several copies of a batch outside the JVM's heap.
+    refers to, such as a model. The session gets the setting of `limit_arrow_batches`.
     """
-    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    limit_arrow_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     others = rows.drop(*added.names).columns
     names = [f"column_{number}" for number in range(len(others))]

@@ -5,6 +5,7 @@ in a window is its fingerprint (Schleimer et al., "Winnowing", 2003), so equal w
 to share one. Positions whose fingerprint occurs elsewhere are extended backwards and forwards to
 the runs around them. Equal extensions are grouped, never paired, which keeps the work linear
 however often a line recurs. All but the first of a group are deleted, and merge into whole runs.
+`line_passages` does the same on words, for long passages inside lines that differ.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.llm.frames import join_skewed, let, one_row_per_id, quoted, sized, unused_name
+from gridloom.llm.line_passages import cut_passages
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
 PADDING = " \t\r\x0b\x0c"
@@ -152,7 +154,14 @@ def _cut(docs: DataFrame, runs_column: str, min_lines: int, min_chars: int) -> D
     )
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
+def _cut_inside_lines(docs: DataFrame, column: str, min_words: int, spare: bool) -> DataFrame:
+    require_int("min_words", min_words, 2)
+    return cut_passages(docs, column, min_words, spare).select(*map(quoted, docs.columns), column)
+
+
+def delete_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, min_words: int | None = None
+) -> DataFrame:
     """Delete from `text` every run of lines that also begins at an earlier place.
 
     A run counts if it has `min_lines` lines or `min_chars` characters. Places are ordered by
@@ -165,20 +174,42 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     empty texts stay as they are, a text that is repeated whole becomes blank, and texts of any
     length are used whole. Rows without an id are left out, and of rows that share an id the one
     with the greatest text counts. No rows give no rows.
+
+    With `min_words`, what remains also loses every passage of at least so many words that remains
+    in an earlier document, wherever its lines break, along with one space behind it. They are
+    listed in `deleted_passages`, which likewise replaces its namesake. Words end at ASCII white
+    space, and the case of A-Z is ignored. Where most words just repeat the one before, they are no
+    passage.
     """
-    return _cut(docs.drop("deleted_runs"), "deleted_runs", min_lines, min_chars)
+    cut = _cut(docs.drop("deleted_runs"), "deleted_runs", min_lines, min_chars)
+    if min_words is None:
+        return cut
+    return _cut_inside_lines(cut.drop("deleted_passages"), "deleted_passages", min_words, False)
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, length_column: str | None = None
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 200,
+    length_column: str | None = None,
+    min_words: int | None = None,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """`delete_repeated_lines` with just the columns of `docs`, less the rows that it left blank.
 
     If `docs` has `length_column`, that becomes the length of each text that changed.
+
+    Use `spare_copies` where near-duplicate removal follows. A passage inside lines then stays if
+    its first document is about as long and has it at about the same place. Such a text is an edited
+    copy, which is better removed whole than cut to scraps that no longer resemble the original.
     """
     runs = unused_name(docs, "runs")
     cut, changed = _cut(docs, runs, min_lines, min_chars), F.size(runs) > 0
+    if min_words is not None:
+        passages = unused_name(cut, "passages")
+        cut = _cut_inside_lines(cut, passages, min_words, spare_copies)
+        changed |= F.size(passages) > 0
     if length_column in docs.columns:
         length = F.when(changed, F.length("text")).otherwise(quoted(length_column))
         cut = cut.withColumn(length_column, length)
-    return cut.where(~changed | F.col("text").rlike(r"\S")).drop(runs)
+    return cut.where(~changed | F.col("text").rlike(r"\S")).select(*map(quoted, docs.columns))

@@ -21,6 +21,7 @@ from gridloom.llm.inputs import piece_model, read_table
 from gridloom.sources.scratch import new_folder
 
 TOXIC_FROM = 0.3
+PASSAGE_WORDS = 50
 TOXICITY_FOLDS, LANGUAGE_MODEL_FOLDS, HELD_OUT_FOLD = 4, 7, 2
 URL_RULES = [
     ("allow", "org/"),
@@ -112,10 +113,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that occurred before, and those runs."""
+    """Each document's text without the lines and passages that occurred before, and those."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     n_lines = "aggregate(deleted_runs, 0L, (n, run) -> n + run.last_line - run.first_line + 1)"
-    return line_dedup.delete_repeated_lines(docs).selectExpr("*", f"{n_lines} AS n_deleted_lines")
+    return line_dedup.delete_repeated_lines(docs, min_words=PASSAGE_WORDS).selectExpr(
+        "*",
+        f"{n_lines} AS n_deleted_lines",
+        "size(deleted_runs) + size(deleted_passages) > 0 AS has_repeats",
+    )
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,25 @@ def without_repeated_lines(texts, min_lines, min_chars):
     return result
 
 
+def without_repeated_passages(texts, width):
+    """{doc_id: text} after deleting every run of `width` words that an earlier text has."""
+    origins, result = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        data, deleted = text.encode(), set()
+        found = list(re.finditer(rb"(\S+) ?", data.lower()))
+        words = [match[1] for match in found]
+        for at in range(len(words) - width + 1):
+            run = tuple(words[at : at + width])
+            is_repeated = origins.setdefault(run, doc_id) != doc_id
+            if is_repeated and 2 * sum(a == b for a, b in pairwise(run)) <= width:
+                deleted.update(range(at, at + width))
+        for at in sorted(deleted, reverse=True):
+            end = found[at + 1].start() if at + 1 in deleted else found[at].end()
+            data = data[: found[at].start()] + data[end:]
+        result[doc_id] = data.decode()
+    return result
+
+
 def leaks(texts, items):
     """Rows of doc_id, item_id, shared shingles and the item's shingles, at 75% or more."""
     words = {doc_id: re.findall(r"[^\W_]+", text.lower()) for doc_id, text in texts.items()}

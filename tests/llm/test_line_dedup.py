@@ -35,7 +35,39 @@ def test_a_passage_in_most_documents_stays_once(spark, as_at_scale):
 def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
     texts = dict(rows(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     result = dict(rows(documents_without_repeated_lines(spark, sample_dir), "doc_id", "text"))
-    assert result == brute_force.without_repeated_lines(texts, 3, 200) != texts
+    without_lines = brute_force.without_repeated_lines(texts, 3, 200)
+    assert result == brute_force.without_repeated_passages(without_lines, 50)
+    assert result != without_lines != texts
+
+
+@pytest.mark.parametrize("min_words", [2, 7])
+def test_exactly_the_passages_of_earlier_documents_go(spark, as_at_scale, min_words):
+    chance = random.Random(2)
+    words = [word + space for word in ["a", "A", "é", "水b"] for space in [" ", " ", "\n", " \t"]]
+    texts = {n: "".join(chance.choices(words, k=n % 30))[: -n % 99] for n in range(90)}
+    result = delete_repeated_lines(documents(spark, texts), 99, 999, min_words)
+    expected = brute_force.without_repeated_passages(texts, min_words)
+    assert dict(rows(result, "doc_id", "text")) == expected != texts
+
+
+def test_passages_in_odd_rows(spark):
+    long = " ".join(map(str, range(100_000)))
+    data = [(1, None), (2, ""), (3, long), (3, long), (4, f"é {long} y"), (None, long)]
+    data += [(5, "ha " * 90), (6, "ha " * 80)]
+    docs = with_clashing_columns(documents(spark, data), "deleted_passages", "spans", "matches")
+    result = delete_repeated_lines(docs, min_words=50)
+    assert result.columns[-4:] == ["spans", "matches", "deleted_runs", "deleted_passages"]
+    found = {row.doc_id: (row.text, row.deleted_passages) for row in result.collect()}
+    assert found == {n: (text, []) for n, text in data if n} | {4: ("é y", [f"{long} "])}
+
+
+def test_edited_copies_can_be_spared_while_quoted_passages_go(spark):
+    passage, own = prose(50, 1), prose(20, 2)
+    texts = [f"{own} {passage}", f"{own} {passage} edited", f"before {passage} after", passage]
+    docs = with_clashing_columns(documents(spark, texts), "passages")
+    result = drop_repeated_lines(docs, min_words=50, spare_copies=True)
+    assert result.dtypes == docs.dtypes
+    assert rows(result, "doc_id", "text") == [(0, texts[0]), (1, texts[1]), (2, "before after")]
 
 
 def test_odd_rows(spark):
