@@ -9,6 +9,7 @@ whole windows. Equal windows are grouped, never paired, and those of later docum
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,45 +86,66 @@ def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
                 "fingerprint": minima[runs[:-1]],
                 "first": windows.places(first),
                 "count": np.diff(runs).astype(np.int32),
+                "n_words": np.diff(windows.words.offsets).astype(np.int32)[windows.text_of[first]],
             }
         )
 
-    return _map_texts(texts, winnow, "fingerprint BIGINT, first INT, count INT")
+    return _map_texts(texts, winnow, "fingerprint BIGINT, first INT, count INT, n_words INT")
 
 
-def _matches(texts: DataFrame, width: int) -> Stored:
+def _mark_copies(matched: DataFrame) -> DataFrame:
+    """Add `is_spared`: the fingerprint's first text is about as long, and has it at about here."""
+    matched = store(matched, "matched-phrases").rows
+    origin = F.min(F.struct("doc_id", "first", "count", "n_words")).alias("origin")
+    origins = store(matched.groupBy("fingerprint").agg(origin), "phrase-origins")
+    difference = """greatest(
+        abs(n_words - origin.n_words),
+        first - origin.first - origin.count,
+        origin.first - first - count
+    )"""
+    is_copy = F.expr(difference) <= COPY_TOLERANCE * F.col("n_words")
+    return join_skewed(matched, origins, "fingerprint", "doc_id").withColumn("is_spared", is_copy)
+
+
+def _matches(texts: DataFrame, width: int, spare_copies: bool) -> Stored:
     """Per document, the `matches`: its stretches of windows whose fingerprint others have too."""
     with ScratchScope(texts.sparkSession) as scope:
         positions = store(_fingerprints(texts, width), "phrase-minima").rows
         in_several = (F.min("doc_id") != F.max("doc_id")).alias("is_shared")
         shared = positions.groupBy("fingerprint").agg(in_several).where("is_shared")
         shared = store(shared.select("fingerprint"), "shared-phrases")
-        matches = (
-            join_skewed(positions, shared, "fingerprint", "doc_id")
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("first", "count")).alias("matches"))
-        )
+        found = join_skewed(positions, shared, "fingerprint", "doc_id")
+        found = _mark_copies(found) if spare_copies else found.withColumn("is_spared", F.lit(False))
+        stretches = F.collect_list(F.struct("first", "count", "is_spared"))
+        matches = found.groupBy("doc_id").agg(stretches.alias("matches"))
         return scope.keep(store(matches, "phrase-matches", total=F.sum(F.size("matches"))))
 
 
 def _extensions(texts: DataFrame, matches: Stored, width: int) -> DataFrame:
-    """Each matched window's `content`, its `place` among `n_words`, and the bytes it takes up."""
+    """Each matched window's `content`, its `place` in words, and its `start` and `end` in bytes.
+
+    Equal windows of one text have the same `twin`, which is the place of one of them.
+    """
 
     def extend(batch: pa.RecordBatch) -> pa.RecordBatch:
         windows = _Windows(batch["text"], width)
         data, starts, ends, offsets = windows.words
-        first, count = map(np.asarray, batch["matches"].flatten().flatten())
+        first, count, is_spared = map(np.asarray, batch["matches"].flatten().flatten())
         owner = ragged.owners(ragged.offsets_of(batch["matches"].value_lengths().to_numpy()))
         matched = ragged.ranges(offsets[owner] + first, count)
         text_of, borders = windows.text_of[matched], ragged.flat_bytes(batch["text"])[1]
         end = ends[matched + width - 1]
         end += (end < borders[text_of + 1]) & (data.take(end, mode="clip") == ord(" "))
+        contents, places = windows.reduced(matched, _chained), windows.places(matched)
+        kinds, twins = pd.factorize(contents + text_of)[0], np.empty_like(places)
+        twins[kinds] = places
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(text_of),
-                "content": windows.reduced(matched, _chained),
-                "place": windows.places(matched),
-                "n_words": np.diff(offsets).astype(np.int32)[text_of],
+                "content": contents,
+                "place": places,
+                "twin": twins[kinds],
+                "is_spared": np.repeat(is_spared, count),
                 "start": (starts[matched] - borders[text_of]).astype(np.int32),
                 "end": (end - borders[text_of]).astype(np.int32),
             }
@@ -132,7 +154,7 @@ def _extensions(texts: DataFrame, matches: Stored, width: int) -> DataFrame:
     # The ids may fit a broadcast when their lists do not, which keeps clean texts unshuffled.
     suspects = texts.join(sized(matches).select("doc_id"), "doc_id", "left_semi")
     suspects = suspects.join(sized(matches, matches.measures["total"]), "doc_id")
-    columns = "content BIGINT, place INT, n_words INT, start INT, end INT"
+    columns = "content BIGINT, place INT, twin INT, is_spared BOOLEAN, start INT, end INT"
     return _map_texts(suspects, extend, columns)
 
 
@@ -153,29 +175,29 @@ def _merged(windows: DataFrame, width: int) -> DataFrame:
     return borders.dropna(thresh=2).groupBy("doc_id").agg(F.struct(*lists).alias("spans"))
 
 
-def _repeated_spans(texts: DataFrame, width: int, spare_copies: bool) -> Stored:
-    with ScratchScope(texts.sparkSession) as scope:
-        windows = store(_extensions(texts, _matches(texts, width), width), "word-windows").rows
-        extremes = F.min("doc_id").alias("origin"), F.max("doc_id").alias("latest")
-        repeated = windows.groupBy("content").agg(*extremes).where("origin != latest")
-        origins = store(repeated.drop("latest"), "window-origins")
-        windows = join_skewed(windows, origins, "content", "doc_id")
-        if spare_copies:
-            windows = _outside_copies(store(windows, "repeated-windows").rows)
-        spans = _merged(windows.where("doc_id != origin"), width)
-        return scope.keep(store(spans, "repeated-passages", total=F.sum(F.size("spans.starts"))))
+def _in_later_documents(windows: DataFrame) -> DataFrame:
+    """The windows that an earlier document has too, and that are not spared.
 
-
-def _outside_copies(windows: DataFrame) -> DataFrame:
-    """The windows that lie elsewhere than in their origin, or in a text of another length."""
-    originals = (
-        windows.where("doc_id = origin")
+    Each content is reduced to its first document, and only that is told to keep it. So nothing is
+    joined on a content, however many documents have it.
+    """
+    origins = (
+        windows.where("place = twin")
         .groupBy("content")
-        .agg(F.min("place").alias("first_place"), F.min("n_words").alias("first_length"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("twin", "doc_id").alias("twin"))
     )
-    shift = F.expr("greatest(abs(place - first_place), abs(n_words - first_length))")
-    compared = join_skewed(windows, store(originals, "first-windows"), "content", "doc_id")
-    return compared.where(shift > COPY_TOLERANCE * F.col("n_words"))
+    deletable = windows.where("NOT is_spared").drop("content", "is_spared")
+    both = deletable.unionByName(origins.drop("content"), allowMissingColumns=True)
+    is_kept = F.bool_or(F.isnull("place")).over(Window.partitionBy("doc_id", "twin"))
+    return both.repartition("doc_id").withColumn("is_kept", is_kept).where("NOT is_kept")
+
+
+def _repeated_spans(texts: DataFrame, width: int, spare_copies: bool) -> Stored:
+    with ScratchScope(texts.sparkSession) as scope:
+        matches = _matches(texts, width, spare_copies)
+        windows = store(_extensions(texts, matches, width), "word-windows").rows
+        spans = _merged(_in_later_documents(windows), width)
+        return scope.keep(store(spans, "repeated-passages", total=F.sum(F.size("spans.starts"))))
 
 
 def _parts(text: Column, starts: Column, ends: Column) -> Column:
