@@ -44,6 +44,25 @@ def _document_shingles(widths: list[int]) -> Column:
     )
 
 
+def _shingle_rows(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """The hashes of `_document_shingles` as rows `doc_id`, `shingle`, for a scan of all texts.
+
+    The words are zipped with their shifted copies, since Spark compiles no code for a lambda. A
+    row of words has the same hash as an array of them.
+    """
+    names = [f"word_{place}" for place in range(max(widths))]
+    shifted = (
+        F.slice("words", start, F.size("words")).alias(name) for start, name in enumerate(names, 1)
+    )
+    hashes = (F.when(F.isnotnull(names[n - 1]), F.xxhash64(*names[:n])) for n in widths)
+    return (
+        texts.select("doc_id", _words("text").alias("words"))
+        .select("doc_id", F.inline(F.arrays_zip(*shifted)))
+        .select("doc_id", F.explode(F.array(*hashes)).alias("shingle"))
+        .where("shingle IS NOT NULL")
+    )
+
+
 def _item_sets(items: DataFrame, shingle_words: int, min_words: int, threshold: Fraction) -> Stored:
     """Each item's sorted shingles, how many a document needs, and its partition's sketch length."""
 
@@ -70,7 +89,7 @@ def _item_sets(items: DataFrame, shingle_words: int, min_words: int, threshold:
     return replace(table, n_rows=table.measures["total"] or 0)
 
 
-def _candidates(texts: DataFrame, shingles: Column, items: DataFrame) -> Stored:
+def _candidates(shingles: DataFrame, items: DataFrame) -> Stored:
     """Pairs `doc_id`, `item_id` in which the document has enough of the item's minima."""
     minima = items.selectExpr(
         "item_id",
@@ -79,9 +98,7 @@ def _candidates(texts: DataFrame, shingles: Column, items: DataFrame) -> Stored:
     )
     index = store(minima, "item-minima", cutoff=F.max("shingle"))
     # A document's sketch is all its hashes up to the largest minimum, so it grows with its size.
-    sketches = texts.select("doc_id", F.explode(shingles).alias("shingle")).where(
-        F.col("shingle") <= F.lit(index.measures["cutoff"] or 0)
-    )
+    sketches = shingles.where(F.col("shingle") <= F.lit(index.measures["cutoff"] or 0))
     hits = (
         join_skewed(sketches, index, "shingle", "doc_id")
         .groupBy("doc_id", "item_id", "min_hits")
@@ -116,11 +133,11 @@ def find_leaks(
     texts = unique_texts(docs)
     with ScratchScope(docs.sparkSession) as scope:
         sets = _item_sets(items, shingle_words, min_words, exact)
-        shingles = _document_shingles(sorted(sets.measures["widths"]) or [shingle_words])
-        candidates = _candidates(texts, shingles, sets.rows)
+        widths = sorted(sets.measures["widths"]) or [shingle_words]
+        candidates = _candidates(_shingle_rows(texts, widths), sets.rows)
         suspects = texts.join(sized(candidates), "doc_id")
         sets = sets.view(sets.rows.select("item_id", "shingles", "n_shingles", "may_lack"))
-        shared = F.size(F.array_intersect(shingles, "shingles")).alias("n_shared")
+        shared = F.size(F.array_intersect(_document_shingles(widths), "shingles")).alias("n_shared")
         compared = join_skewed(suspects, sets, "item_id", "doc_id").select(
             "doc_id", "item_id", shared, "n_shingles", "may_lack"
         )

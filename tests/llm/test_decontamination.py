@@ -47,6 +47,13 @@ def test_the_query_equals_all_pairs_and_runs_no_python(spark, sample_dir, monkey
     assert plans and not any("Python" in plan or "Arrow" in plan for plan in plans)
 
 
+def test_short_items_are_found_at_both_ends_but_not_across_texts(spark):
+    items = item_table(spark, ["a b c", "d e f g", "h i j k l"])
+    texts = ["a b c", "x x x d e f g", "h i j k l x a b c", "x d e f", "g h i j k", "l"]
+    leaks = find_leaks(documents(spark, texts), items)
+    assert rows(leaks, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 0), (2, 2)]
+
+
 def test_odd_rows(spark):
     item = words(14, 1)
     disguised = f"{prose(30_000, 2)} “{',\n'.join(item).upper()}”"
