@@ -199,9 +199,10 @@ def drop_repeated_lines(
 
     If `docs` has `length_column`, that becomes the length of each text that changed.
 
-    Use `spare_copies` where near-duplicate removal follows. A passage inside lines then stays if
-    its first document is about as long and has it at about the same place. Such a text is an edited
-    copy, which is better removed whole than cut to scraps that no longer resemble the original.
+    Use `spare_copies` where `minhash.drop_near_duplicates` follows with its default method. A text
+    then keeps repeated passages only if, as returned, it is a verified near duplicate of an earlier
+    returned text: the one that most of them come from. Such an edited copy is better removed whole
+    than cut to scraps that no longer resemble the original.
     """
     runs = unused_name(docs, "runs")
     cut, changed = _cut(docs, runs, min_lines, min_chars), F.size(runs) > 0

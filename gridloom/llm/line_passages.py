@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from gridloom.llm import ragged
 from gridloom.llm.frames import join_skewed, let, limit_arrow_batches, sized
+from gridloom.llm.minhash import verified_copies
 from gridloom.llm.words import split_at_spaces
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
 PHRASES_PER_WINDOW = 3
-# In an edited copy, the length and the place of a passage differ by at most this share of the text.
-COPY_TOLERANCE = 0.05
 
 
 def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
@@ -86,38 +85,41 @@ def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
                 "fingerprint": minima[runs[:-1]],
                 "first": windows.places(first),
                 "count": np.diff(runs).astype(np.int32),
-                "n_words": np.diff(windows.words.offsets).astype(np.int32)[windows.text_of[first]],
             }
         )
 
-    return _map_texts(texts, winnow, "fingerprint BIGINT, first INT, count INT, n_words INT")
+    return _map_texts(texts, winnow, "fingerprint BIGINT, first INT, count INT")
 
 
 def _mark_copies(matched: DataFrame) -> DataFrame:
-    """Add `is_spared`: the fingerprint's first text is about as long, and has it at about here."""
-    matched = store(matched, "matched-phrases").rows
-    origin = F.min(F.struct("doc_id", "first", "count", "n_words")).alias("origin")
-    origins = store(matched.groupBy("fingerprint").agg(origin), "phrase-origins")
-    difference = """greatest(
-        abs(n_words - origin.n_words),
-        first - origin.first - origin.count,
-        origin.first - first - count
-    )"""
-    is_copy = F.expr(difference) <= COPY_TOLERANCE * F.col("n_words")
-    return join_skewed(matched, origins, "fingerprint", "doc_id").withColumn("is_spared", is_copy)
+    """Add the `original` that a text may be a copy of: the earlier origin of most of its windows.
+
+    `is_spared` marks what it keeps if that is verified: all but what the original may lose as well.
+    """
+    n_windows = F.sum("count").over(Window.partitionBy("doc_id", "origin"))
+    rank = F.when(F.col("origin") != F.col("doc_id"), F.struct(-F.col("n_windows"), "origin"))
+    return (
+        matched.repartition("doc_id")
+        .withColumn("n_windows", n_windows)
+        .withColumn("original", F.min(rank).over(Window.partitionBy("doc_id")).origin)
+        .withColumn("is_spared", F.expr("(origin >= original) IS TRUE"))
+    )
 
 
 def _matches(texts: DataFrame, width: int, spare_copies: bool) -> Stored:
     """Per document, the `matches`: its stretches of windows whose fingerprint others have too."""
     with ScratchScope(texts.sparkSession) as scope:
         positions = store(_fingerprints(texts, width), "phrase-minima").rows
-        in_several = (F.min("doc_id") != F.max("doc_id")).alias("is_shared")
-        shared = positions.groupBy("fingerprint").agg(in_several).where("is_shared")
-        shared = store(shared.select("fingerprint"), "shared-phrases")
+        extremes = F.min("doc_id").alias("origin"), F.max("doc_id").alias("latest")
+        shared = positions.groupBy("fingerprint").agg(*extremes).where("origin != latest")
+        shared = store(shared.drop("latest"), "shared-phrases")
         found = join_skewed(positions, shared, "fingerprint", "doc_id")
-        found = _mark_copies(found) if spare_copies else found.withColumn("is_spared", F.lit(False))
+        if spare_copies:
+            per_text = _mark_copies(found).groupBy("doc_id", "original")
+        else:
+            per_text = found.withColumn("is_spared", F.lit(False)).groupBy("doc_id")
         stretches = F.collect_list(F.struct("first", "count", "is_spared"))
-        matches = found.groupBy("doc_id").agg(stretches.alias("matches"))
+        matches = per_text.agg(stretches.alias("matches"))
         return scope.keep(store(matches, "phrase-matches", total=F.sum(F.size("matches"))))
 
 
@@ -158,25 +160,32 @@ def _extensions(texts: DataFrame, matches: Stored, width: int) -> DataFrame:
     return _map_texts(suspects, extend, columns)
 
 
-def _merged(windows: DataFrame, width: int) -> DataFrame:
-    """Per document, the `starts` and `ends` of the stretches that its windows cover."""
-    in_order = Window.partitionBy("doc_id").orderBy("place")
+def _merged(windows: DataFrame, width: int, spare_copies: bool) -> DataFrame:
+    """Per document, the `starts` and `ends` of the stretches that its windows cover.
+
+    A second row, marked `as_copy`, has those of the windows that are not spared.
+    """
+    in_order = Window.partitionBy("doc_id", "as_copy").orderBy("place")
 
     def is_apart(step: int) -> Column:
         distance = F.abs(F.lead("place", step).over(in_order) - F.col("place"))
         return F.coalesce(distance > width, F.lit(True))
 
-    borders = windows.select(
+    in_both = ~F.col("is_spared") & F.lit(spare_copies)
+    as_copy = F.explode(F.when(in_both, F.lit([False, True])).otherwise(F.lit([False])))
+    borders = windows.withColumn("as_copy", as_copy).select(
         "doc_id",
+        "as_copy",
         F.when(is_apart(-1), F.col("start")).alias("starts"),
         F.when(is_apart(1), F.col("end")).alias("ends"),
     )
     lists = (F.sort_array(F.collect_list(name)).alias(name) for name in ("starts", "ends"))
-    return borders.dropna(thresh=2).groupBy("doc_id").agg(F.struct(*lists).alias("spans"))
+    borders = borders.dropna("all", subset=["starts", "ends"])
+    return borders.groupBy("doc_id", "as_copy").agg(F.struct(*lists).alias("spans"))
 
 
 def _in_later_documents(windows: DataFrame) -> DataFrame:
-    """The windows that an earlier document has too, and that are not spared.
+    """The windows that an earlier document has too.
 
     Each content is reduced to its first document, and only that is told to keep it. So nothing is
     joined on a content, however many documents have it.
@@ -186,18 +195,42 @@ def _in_later_documents(windows: DataFrame) -> DataFrame:
         .groupBy("content")
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("twin", "doc_id").alias("twin"))
     )
-    deletable = windows.where("NOT is_spared").drop("content", "is_spared")
-    both = deletable.unionByName(origins.drop("content"), allowMissingColumns=True)
+    both = windows.unionByName(origins, allowMissingColumns=True).drop("content")
     is_kept = F.bool_or(F.isnull("place")).over(Window.partitionBy("doc_id", "twin"))
     return both.repartition("doc_id").withColumn("is_kept", is_kept).where("NOT is_kept")
 
 
+def _copies(texts: DataFrame, matches: Stored, spans: Stored) -> Stored:
+    """The ids of the texts that, cut as copies, are near duplicates of their originals once cut.
+
+    Both are compared as they will be returned, so near-duplicate removal finds the same link.
+    """
+    found = sized(spans, spans.measures["total"])
+    pairs = sized(matches).select("doc_id", "original").dropna()
+    pairs = store(spans.rows.where("NOT as_copy").select("doc_id").join(pairs, "doc_id"), "pairs")
+    copies = texts.join(sized(pairs), "doc_id")
+    originals = texts.join(sized(pairs).selectExpr("original AS doc_id"), "doc_id", "left_semi")
+    copies = _cut(copies, found.where("as_copy"), "cut").select("doc_id", "original", "text")
+    originals = _cut(originals, found.where("NOT as_copy"), "cut").select("doc_id", "text")
+    verified = verified_copies(copies, originals)
+    # An original that is spared in turn would not be the text that was compared.
+    unsure = verified.view(verified.rows.selectExpr("doc_id AS original", "true AS is_unsure"))
+    sure = join_skewed(verified.rows, unsure, "original", "doc_id", "left")
+    return store(sure.where("is_unsure IS NULL").select("doc_id"), "spared-copies")
+
+
 def _repeated_spans(texts: DataFrame, width: int, spare_copies: bool) -> Stored:
+    total = F.sum(F.size("spans.starts"))
     with ScratchScope(texts.sparkSession) as scope:
         matches = _matches(texts, width, spare_copies)
         windows = store(_extensions(texts, matches, width), "word-windows").rows
-        spans = _merged(_in_later_documents(windows), width)
-        return scope.keep(store(spans, "repeated-passages", total=F.sum(F.size("spans.starts"))))
+        spans = _merged(_in_later_documents(windows), width, spare_copies)
+        spans = store(spans, "repeated-passages", total=total)
+        if spare_copies and spans.n_rows:
+            copies = sized(_copies(texts, matches, spans)).withColumn("is_copy", F.lit(True))
+            chosen = spans.rows.join(copies, "doc_id", "left").where("as_copy = (is_copy IS TRUE)")
+            spans = store(chosen.drop("is_copy"), "unspared-passages", total=total)
+        return scope.keep(spans)
 
 
 def _parts(text: Column, starts: Column, ends: Column) -> Column:
@@ -209,13 +242,9 @@ def _parts(text: Column, starts: Column, ends: Column) -> Column:
     return let(text.cast("binary"), cut).cast("ARRAY<STRING>")
 
 
-def cut_passages(docs: DataFrame, column: str, min_words: int, spare_copies: bool) -> DataFrame:
-    """Move the passages that an earlier document has from `text` to a list in the new `column`.
-
-    The ids of `docs` must be unique. `line_dedup.delete_repeated_lines` defines a passage.
-    """
-    found = _repeated_spans(docs.select("doc_id", "text"), min_words, spare_copies)
-    found = sized(found, found.measures["total"]).withColumnRenamed("spans", column)
+def _cut(docs: DataFrame, spans: DataFrame, column: str) -> DataFrame:
+    """Move each document's `spans` from `text` to a list in the new `column`."""
+    found = spans.select("doc_id", F.col("spans").alias(column))
     text, starts, ends = F.col("text"), F.col(column).starts, F.col(column).ends
     rest = _parts(text, F.array_prepend(ends, 0), F.array_append(starts, F.octet_length(text)))
     return docs.join(found, "doc_id", "left").withColumns(
@@ -224,3 +253,12 @@ def cut_passages(docs: DataFrame, column: str, min_words: int, spare_copies: boo
             column: F.when(starts.isNull(), F.array()).otherwise(_parts(text, starts, ends)),
         }
     )
+
+
+def cut_passages(docs: DataFrame, column: str, min_words: int, spare_copies: bool) -> DataFrame:
+    """Move the passages that an earlier document has from `text` to a list in the new `column`.
+
+    The ids of `docs` must be unique. `line_dedup.delete_repeated_lines` defines a passage.
+    """
+    found = _repeated_spans(docs.select("doc_id", "text"), min_words, spare_copies)
+    return _cut(docs, sized(found, found.measures["total"]), column)

@@ -27,6 +27,7 @@ from gridloom.arguments import require_int, require_share
 from gridloom.llm import ragged
 from gridloom.llm.components import connected_components
 from gridloom.llm.frames import (
+    add_columns,
     join_salted,
     join_skewed,
     one_row_per_id,
@@ -283,6 +284,37 @@ def _links(texts: DataFrame, representatives: DataFrame, method: MinHash) -> Dat
     return pivot_links.rows.union(stray_links.rows)
 
 
+def verified_copies(copies: DataFrame, originals: DataFrame, method: MinHash = MinHash()) -> Stored:
+    """The `doc_id` and `original` of those `copies` that are near duplicates of that original.
+
+    Both tables have a unique `doc_id` and a `text`. The full shingle sets are compared.
+    """
+    threshold = method.exact_threshold()
+    part, whole = threshold.as_integer_ratio()
+
+    def to_sets(texts: pa.Array) -> list[pa.Array]:
+        return [_as_lists(method.shingle_sets(texts))]
+
+    def with_sets(docs: DataFrame, name: str) -> DataFrame:
+        renamed = docs.withColumnRenamed("text", name)
+        return add_columns(renamed, F.col(name), f"{name} ARRAY<BIGINT>", to_sets)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = (batch[name].to_numpy(zero_copy_only=False) for name in ("ours", "theirs"))
+            is_copy = [_similar(ours, theirs, threshold) for ours, theirs in zip(*sets)]
+            yield batch.select(["doc_id", "original"]).filter(pa.array(is_copy, pa.bool_()))
+
+    with ScratchScope(copies.sparkSession) as scope:
+        ours = store(with_sets(copies, "ours"), "sets").rows
+        theirs = with_sets(originals.withColumnRenamed("doc_id", "original"), "theirs")
+        sizes = F.size("ours").cast("bigint"), F.size("theirs").cast("bigint")
+        may_be_similar = (F.least(*sizes) * whole >= F.greatest(*sizes) * part) & (sizes[0] > 0)
+        pairs = join_salted(ours, theirs, "original", "doc_id").where(may_be_similar)
+        verified = pairs.mapInArrow(verify, pairs.select("doc_id", "original").schema)
+        return scope.keep(store(verified, "verified-copies"))
+
+
 def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """Group documents (`doc_id`, `text`) whose shingle sets have at least the method's similarity.
 

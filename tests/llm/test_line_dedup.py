@@ -70,6 +70,21 @@ def test_edited_copies_can_be_spared_while_quoted_passages_go(spark):
     assert rows(result, "doc_id", "text") == [(0, texts[0]), (1, texts[1]), (2, "before after")]
 
 
+def test_texts_that_only_look_like_copies_are_not_spared(spark, as_at_scale):
+    opening, quote, body = prose(60, 1), prose(400, 2), prose(60, 3)
+    texts = {n: f"{opening} {prose(100, 10 + n)}" for n in (0, 1)}
+    # 3 and 4 are near duplicates only until the quote is cut. 5 and 6 remain so after their cut.
+    texts |= {2: f"{prose(400, 4)} {quote}"}
+    texts |= {n: f"{quote} {body} {prose(30, 10 + n)}" for n in (3, 4)}
+    texts |= {5: f"{prose(400, 5)} {opening}", 6: f"edited {prose(400, 5)} {opening}"}
+    result = drop_repeated_lines(documents(spark, texts), min_words=50, spare_copies=True)
+    expected = brute_force.without_repeated_passages(texts, 50)
+    assert expected[1] == prose(100, 11)
+    found = dict(rows(result, "doc_id", "text"))
+    assert found == expected | {6: found[6]}
+    assert [n for n, *_, kept in brute_force.near_duplicates(found) if not kept] == [6]
+
+
 def test_odd_rows(spark):
     long = "\n".join(map(str, range(40_000)))
     data = [(1, None), (2, ""), (3, long), (3, long), (4, f"x\n{long}"), (None, long)]
