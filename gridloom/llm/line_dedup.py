@@ -178,8 +178,7 @@ def delete_repeated_lines(
     With `min_words`, what remains also loses every passage of at least so many words that remains
     in an earlier document, wherever its lines break, along with one space behind it. They are
     listed in `deleted_passages`, which likewise replaces its namesake. Words end at ASCII white
-    space, and the case of A-Z is ignored. Where most words just repeat the one before, they are no
-    passage.
+    space, and the case of A-Z is ignored.
     """
     cut = _cut(docs.drop("deleted_runs"), "deleted_runs", min_lines, min_chars)
     if min_words is None:

@@ -47,12 +47,9 @@ class _Windows:
         self._n_phrases = width - phrase_words + 1
 
     def usable(self) -> np.ndarray:
-        """The windows within one text in which at most half of the words repeat the one before."""
+        """The windows that lie within one text."""
         first = np.arange(len(self._hashes) - self.width + 1)
-        last = first + self.width - 1
-        stutters = ragged.offsets_of(self._hashes[1:] == self._hashes[:-1])
-        is_varied = 2 * (stutters[last] - stutters[first]) <= self.width
-        return first[is_varied & (self.text_of[first] == self.text_of[last])]
+        return first[self.text_of[first] == self.text_of[first + self.width - 1]]
 
     def reduced(self, windows: np.ndarray, combine: Callable) -> np.ndarray:
         """The phrase hashes of each window, combined into one."""

@@ -69,8 +69,7 @@ def without_repeated_passages(texts, width):
         words = [match[1] for match in found]
         for at in range(len(words) - width + 1):
             run = tuple(words[at : at + width])
-            is_repeated = origins.setdefault(run, doc_id) != doc_id
-            if is_repeated and 2 * sum(a == b for a, b in pairwise(run)) <= width:
+            if origins.setdefault(run, doc_id) != doc_id:
                 deleted.update(range(at, at + width))
         for at in sorted(deleted, reverse=True):
             end = found[at + 1].start() if at + 1 in deleted else found[at].end()

@@ -58,7 +58,15 @@ def test_passages_in_odd_rows(spark):
     result = delete_repeated_lines(docs, min_words=50)
     assert result.columns[-4:] == ["spans", "matches", "deleted_runs", "deleted_passages"]
     found = {row.doc_id: (row.text, row.deleted_passages) for row in result.collect()}
-    assert found == {n: (text, []) for n, text in data if n} | {4: ("é y", [f"{long} "])}
+    changed = {4: ("é y", [f"{long} "]), 6: ("", ["ha " * 80])}
+    assert found == {n: (text, []) for n, text in data if n} | changed
+
+
+def test_a_copied_table_of_mostly_zeros_goes(spark):
+    table = " ".join("0" if n % 10 else str(n) for n in range(70))
+    texts = [f"first {table} end", f"second {table} stop", "0 " * 49]
+    result = delete_repeated_lines(documents(spark, texts), min_words=50)
+    assert rows(result, "doc_id", "text") == [(0, texts[0]), (1, "second stop"), (2, texts[2])]
 
 
 def test_edited_copies_can_be_spared_while_quoted_passages_go(spark):
