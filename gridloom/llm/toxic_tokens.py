@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from gridloom.llm import ragged
 from gridloom.llm.crf import Tokens
-from gridloom.llm.frames import share, sized
+from gridloom.llm.frames import join_skewed, sized
 from gridloom.llm.words import Words, hash_spans, split_at_punctuation
-from gridloom.sources.scratch import store
+from gridloom.sources.scratch import ScratchScope, Stored, store
 
 # A token's features are the whole word and its first so many bytes, which inflections share.
 STEM_BYTES = (4, 5, 6, 7)
 # A cue's share of toxic documents is above `MIN_CUE_SHARE` by so many standard errors.
 CUE_CONFIDENCE, MIN_CUE_SHARE = 2.0, 0.4
-MAX_CUES = 1 << 18
 BALLOTS = 2
 
 
@@ -42,77 +41,114 @@ def featurize(words: Words) -> Tokens:
     return Tokens(np.column_stack([hashes, *stems]).view(np.int64), kinds, words.offsets)
 
 
+def _holders(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each kind of feature: its keys, and the distinct pairs of a place in them and a text."""
+    tokens = featurize(lower_case_words(texts)[0])
+    text_of = ragged.owners(tokens.offsets)
+    for template in tokens.features.T:
+        slots, keys = pd.factorize(template)
+        yield keys, *divmod(ragged.distinct(slots[tokens.kinds] * len(texts) + text_of), len(texts))
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each feature, how many of a batch's documents have it, and how many toxic ones."""
     for batch in ragged.bounded_slices(batches, "text", 1 << 22):
-        tokens = featurize(lower_case_words(batch["text"])[0])
-        toxic, doc = batch["toxic"].to_numpy(), ragged.owners(tokens.offsets)
-        for template in tokens.features.T:
-            slots, keys = pd.factorize(template)
-            once_per_doc = ragged.distinct(slots[tokens.kinds] * len(batch) + doc)
-            slot, holder = divmod(once_per_doc, len(batch))
+        toxic = batch["toxic"].to_numpy()
+        for keys, slot, holder in _holders(batch["text"]):
             n_toxic = np.bincount(slot[toxic[holder] == 1], minlength=len(keys))
             yield pa.record_batch({"key": keys, "n": np.bincount(slot), "n_toxic": n_toxic})
 
 
-def _suspects(labelled: DataFrame, max_cues: int) -> pd.Series:
-    """The features that go with toxic documents, and how many clean ones have each.
+def _suspects(labelled: DataFrame) -> Stored:
+    """The `key` of each feature that goes with toxic documents, and how many clean ones have it.
 
-    They are ranked by Wilson's lower bound on their share of toxic documents.
+    The higher Wilson's lower bound on its share of toxic documents, the smaller its `rank`.
     """
     z = CUE_CONFIDENCE
     bound = f"(k + {z * z / 2}d - {z}d * sqrt(k / n * (n - k) + {z * z / 4}d)) / (n + {z * z}d)"
-    strongest = (
-        labelled.mapInArrow(_count_features, "key BIGINT, n BIGINT, n_toxic BIGINT")
+    suspects = (
+        labelled.select("text", "toxic")
+        .mapInArrow(_count_features, "key BIGINT, n BIGINT, n_toxic BIGINT")
         .groupBy("key")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("k"))
         .selectExpr("key", "n - k AS n_clean", f"{bound} AS strength")
         .where(F.col("strength") > MIN_CUE_SHARE)
-        .orderBy(F.desc("strength"), "key")
-        .limit(max_cues)
     )
-    return strongest.toArrow().to_pandas().set_index("key")["n_clean"]
-
-
-def _best_rank(tokens: Tokens, ranked: pd.Index) -> np.ndarray:
-    """For each token, the first place in `ranked` of any of its features, or else its length."""
-    places = ranked.get_indexer(tokens.features.ravel()).reshape(tokens.features.shape)
-    return np.where(places < 0, len(ranked), places).min(axis=1)[tokens.kinds]
-
-
-def _votes(labelled: DataFrame, ranked: pd.Index) -> pd.Series:
-    """For each feature, the number of toxic documents in which no other one ranks before it."""
-    load_ranked = share(labelled.sparkSession, ranked)
+    return store(suspects.selectExpr("key", "n_clean", "array(-strength) AS rank"), "suspects")
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranked = load_ranked()
-        for batch in ragged.bounded_slices(batches, "text"):
-            tokens = featurize(lower_case_words(batch["text"])[0])
-            best = np.minimum.reduceat(_best_rank(tokens, ranked), np.unique(tokens.offsets)[:-1])
-            yield pa.record_batch({"key": ranked[best[best < len(ranked)]].to_numpy()})
 
-    votes = labelled.where("toxic = 1").mapInArrow(vote, "key BIGINT").groupBy("key").count()
-    return votes.toArrow().to_pandas().set_index("key")["count"].reindex(ranked, fill_value=0)
+def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each text and each feature that it has."""
+    for batch in ragged.bounded_slices(batches, "text"):
+        for keys, slot, holder in _holders(batch["text"]):
+            yield pa.record_batch({"text_id": batch["text_id"].take(holder), "key": keys[slot]})
 
 
-def _cues(labelled: DataFrame, n_clean: pd.Series) -> pd.Index:
-    """The suspects that still go with toxic documents if each of those counts for just one.
+def _ballot(held: DataFrame, suspects: Stored) -> Stored:
+    """Rank the suspects anew, with each toxic text counting just for the first one that it holds.
 
-    This clears the harmless words of a toxic text that was copied many times.
+    A suspect `is_cue` if it still goes with toxic documents. This clears the harmless words of a
+    toxic text that was copied many times. Equally strong suspects keep their order.
     """
-    for _ in range(BALLOTS):
-        votes = _votes(labelled, n_clean.index)
-        is_cue = votes > MIN_CUE_SHARE * (votes + n_clean)
-        strength = votes / (votes + n_clean + CUE_CONFIDENCE**2)
-        n_clean = n_clean.loc[strength.sort_values(ascending=False, kind="stable").index]
-    return is_cue.index[is_cue]
-
-
-def label_tokens(docs: DataFrame, labels: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
+    ranks = suspects.view(suspects.rows.select("key", "rank"))
+    votes = (
+        join_skewed(held, ranks, "key", "text_id")
+        .groupBy("text_id")
+        .agg(F.min(F.struct("rank", "key")).key.alias("key"))
+        .groupBy("key")
+        .agg(F.count("*").alias("votes"))
+    )
+    counted = suspects.rows.join(votes.hint("shuffle_hash"), "key", "left").fillna(0, "votes")
+    ranked = counted.selectExpr(
+        "key",
+        "n_clean",
+        f"array_prepend(rank, -votes / (votes + n_clean + {CUE_CONFIDENCE**2}d)) AS rank",
+        f"votes > {MIN_CUE_SHARE}d * (votes + n_clean) AS is_cue",
+    )
+    return store(ranked, "ballot")
+
+
+def _evidence(labelled: DataFrame) -> Stored:
+    """Per toxic text, the keys of its `suspects`, and of the `cues` among them."""
+    with ScratchScope(labelled.sparkSession) as scope:
+        suspects, toxic = _suspects(labelled), labelled.where("toxic = 1")
+        features = toxic.mapInArrow(_list_features, "text_id BIGINT, key BIGINT")
+        held = join_skewed(features, suspects.view(suspects.rows.select("key")), "key", "text_id")
+        held = store(held, "held-suspects").rows
+        for _ in range(BALLOTS):
+            suspects = _ballot(held, suspects)
+        cue = F.when(F.col("is_cue"), F.col("key"))
+        lists = (
+            join_skewed(held, suspects, "key", "text_id")
+            .groupBy("text_id")
+            .agg(F.collect_list("key").alias("suspects"), F.collect_list(cue).alias("cues"))
+        )
+        total = F.sum(F.size("suspects") + F.size("cues"))
+        return scope.keep(store(lists, "evidence", total=total))
+
+
+def _has_any(tokens: Tokens, key_lists: pa.ListArray) -> np.ndarray:
+    """For each token, whether one of its features is in one of the lists."""
+    is_listed = pd.Index(tokens.features.ravel()).isin(key_lists.flatten().to_numpy())
+    return is_listed.reshape(tokens.features.shape).any(axis=1)[tokens.kinds]
+
+
+def _tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in ragged.bounded_slices(batches, "text"):
+        words = lower_case_words(batch["text"])[0]
+        tokens = featurize(words)
+        in_toxic = np.repeat(batch["toxic"].to_numpy() == 1, np.diff(words.offsets))
+        is_suspect, is_cue = in_toxic & [_has_any(tokens, batch[n]) for n in ("suspects", "cues")]
+        tags = pa.array(is_cue.astype(np.int32), mask=is_suspect & ~is_cue)
+        columns = [ragged.list_array(words.offsets, flat) for flat in (words.strings(), tags)]
+        yield pa.record_batch(columns, ["tokens", "tags"])
+
+
+def label_tokens(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Turn labels of documents (`doc_id`, `toxic`) into labels of their tokens.
 
-    Features are counted over all labelled documents, and at most `max_cues` of those that go with
-    toxic ones are examined further. In a toxic document a token gets the tag 1 if it has a cue,
+    Features are counted over all labelled documents, and all that go with toxic ones are examined
+    further, however many they are. In a toxic document a token gets the tag 1 if it has a cue,
     null if it is only suspect, and else 0. All tokens of a clean document get 0.
 
     Returns a row of `tokens` and `tags` per labelled document. Labels other than 0 and 1 and null
@@ -121,19 +157,11 @@ def label_tokens(docs: DataFrame, labels: DataFrame, max_cues: int = MAX_CUES) -
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = docs.select("doc_id", "text").join(sized(store(verdicts, "labels")), "doc_id")
     labelled = labelled.selectExpr("make_valid_utf8(text) AS text", "int(toxic) AS toxic")
+    labelled = labelled.withColumn("text_id", F.monotonically_increasing_id())
     labelled = store(labelled, "labelled-texts").rows
-    suspects = _suspects(labelled, max_cues)
-    load_lists = share(docs.sparkSession, (suspects.index, _cues(labelled, suspects)))
-
-    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = load_lists()
-        for batch in ragged.bounded_slices(batches, "text"):
-            words = lower_case_words(batch["text"])[0]
-            tokens = featurize(words)
-            in_toxic = np.repeat(batch["toxic"].to_numpy() == 1, np.diff(words.offsets))
-            is_suspect, is_cue = in_toxic & [_best_rank(tokens, keys) < len(keys) for keys in lists]
-            tags = pa.array(is_cue.astype(np.int32), mask=is_suspect & ~is_cue)
-            columns = [ragged.list_array(words.offsets, flat) for flat in (words.strings(), tags)]
-            yield pa.record_batch(columns, ["tokens", "tags"])
-
-    return labelled.mapInArrow(tag, "tokens ARRAY<STRING>, tags ARRAY<INT>")
+    evidence = _evidence(labelled)
+    evidence = sized(evidence, evidence.measures["total"])
+    # Clean texts go around the join, so that they are never shuffled.
+    toxic = labelled.where("toxic = 1").join(evidence, "text_id", "left")
+    both = toxic.unionByName(labelled.where("toxic = 0"), allowMissingColumns=True)
+    return both.mapInArrow(_tag, "tokens ARRAY<STRING>, tags ARRAY<INT>")

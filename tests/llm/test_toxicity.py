@@ -8,6 +8,7 @@ import pytest
 from gridloom.llm import crf, toxicity
 from gridloom.llm.inputs import read_table
 from gridloom.llm.queries import toxicity_scores
+from gridloom.llm.toxic_tokens import label_tokens
 from tests.helpers import rows
 from tests.llm.made_up import documents, frame, prose, with_clashing_columns, words
 
@@ -84,6 +85,14 @@ def test_a_word_is_tagged_by_its_neighbor(spark):
     assert rows(scored, "doc_id", "toxic_spans.end") == [(0, [10]), (1, [])]
 
 
+def test_the_words_of_a_long_copied_text_crowd_out_no_cue(spark):
+    copied = " ".join(f"{n:05x}" for n in range(70_000))
+    texts = [copied] * 5 + [f"{word} {INSULTS[0]}" for word in ("one", "two", "three", "four")]
+    labels = frame(spark, [(n, 1) for n in range(len(texts))], "doc_id BIGINT, toxic INT")
+    tagged = label_tokens(documents(spark, texts), labels)
+    assert rows(tagged.where("size(tokens) = 2"), "tags") == [([0, 1],)] * 4
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["blorg"])
     tagger = toxicity.train_from_documents(docs, frame(spark, [], "doc_id BIGINT, toxic INT"))
