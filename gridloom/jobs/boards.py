@@ -11,7 +11,7 @@ from gridloom.operators.boards import (
     BOARD,
     BOARD_FAULT,
     advance_boards,
-    sweep_passes,
+    sweep_boards,
     sweep_passes_of,
 )
 from gridloom.operators.joins import union_all
@@ -47,7 +47,7 @@ def _sweep(boards: DataFrame, sides: list[int], rule: Rule) -> tuple[DataFrame,
     swept, records = [], []
     for side in sides:
         began = time.perf_counter()
-        plan = advance_boards(boards.where(f"side = {side}"), rule, sweep_passes)
+        plan = sweep_boards(boards.where(f"side = {side}"), rule)
         ready = time.perf_counter()
         table = store(plan, "swept", n_end=F.expr("nvl(sum(n_end), 0)"))
         ended = time.perf_counter()

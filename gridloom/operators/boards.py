@@ -99,12 +99,21 @@ def advance_boards(
     return boards.mapInArrow(advance, schema)
 
 
+def sweep_boards(boards: DataFrame, rule: Rule) -> DataFrame:
+    """`advance_boards` by the passes of a size sweep.
+
+    These cost far more than moving a board, so the boards are first dealt to all partitions.
+    """
+    partitions = int(boards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return advance_boards(boards.repartition(partitions, *BOARD), rule, sweep_passes)
+
+
 def sweep_totals(boards: DataFrame, sides: DataFrame, rule: Rule) -> DataFrame:
     """Sweep the boards of each `side` listed: `n_boards`, and their cells `n_start` and `n_end`.
 
     All sizes advance together, each by its own number of passes.
     """
     wanted = join_lookup(well_formed(boards), sides, (), ["side"], hash_salt("board_id"))
-    swept = advance_boards(wanted, rule, sweep_passes).selectExpr("*", "1 AS n_boards")
+    swept = sweep_boards(wanted, rule).selectExpr("*", "1 AS n_boards")
     totals = (f"nvl(sum({name}), 0) AS {name}" for name in ("n_boards", "n_start", "n_end"))
     return union_all([sides, swept]).groupBy("side").agg(*map(F.expr, totals))
