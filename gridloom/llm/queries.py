@@ -12,6 +12,7 @@ from gridloom.llm import (
     perplexity,
     pieces,
     pitman_yor,
+    suffix_dedup,
     toxicity,
     url_filter,
     warc,
@@ -22,6 +23,7 @@ from gridloom.sources.scratch import new_folder
 
 TOXIC_FROM = 0.3
 PASSAGE_WORDS = 50
+REPEAT_BYTES = 200
 TOXICITY_FOLDS, LANGUAGE_MODEL_FOLDS, HELD_OUT_FOLD = 4, 7, 2
 URL_RULES = [
     ("allow", "org/"),
@@ -126,3 +128,15 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group of near duplicates, and whether it is the one to keep."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_substring_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in long strings that occur twice, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeated_substrings(docs, REPEAT_BYTES).selectExpr(
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed_spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
