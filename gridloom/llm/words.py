@@ -56,9 +56,9 @@ def _runs(data: np.ndarray, text_offsets: np.ndarray, in_word: np.ndarray) -> Wo
     return Words(data, starts, ends, np.searchsorted(starts, text_offsets))
 
 
-def split_at_spaces(texts: pa.Array) -> Words:
-    """The runs of anything but space and the ASCII controls 9 to 13, with A-Z in lower case."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
+def split_at_spaces(texts: pa.Array, fold_case: bool = True) -> Words:
+    """The runs of anything but space and the ASCII controls 9 to 13; `fold_case` lowers A-Z."""
+    data, offsets = flat_bytes(pc.ascii_lower(texts) if fold_case else texts)
     return _runs(data, offsets, (data != 32) & ((data < 9) | (data > 13)))
 
 

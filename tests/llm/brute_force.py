@@ -90,3 +90,18 @@ def leaks(texts, items):
             if 4 * len(wanted & present) >= 3 * len(wanted):
                 found.append((doc_id, item_id, len(wanted & present), len(wanted)))
     return found
+
+
+def periodic_runs(words, min_words=6, min_repeats=4):
+    """The (start, length, period) of all runs, and the words that they leave, joined by spaces."""
+    runs, dropped = [], set()
+    for period in range(1, len(words) // min_repeats + 1):
+        agreement = bytes(a == b for a, b in zip(words, words[period:]))
+        for match in re.finditer(b"\x01+", agreement):
+            run = words[match.start() : match.end() + period]
+            if len(run) >= max(min_words, min_repeats * period):
+                if not any(run[shorter:] == run[:-shorter] for shorter in range(1, period)):
+                    runs.append((match.start(), len(run), period))
+                    dropped.update(range(match.start() + period, match.end() + period))
+    kept = (word for at, word in enumerate(words) if at not in dropped)
+    return sorted(runs, key=lambda run: run[::2]), " ".join(kept)
