@@ -41,11 +41,18 @@ SCHEMAS = {
         "props STRING"
     ),
 }
+# Tables that single jobs take, but no ready-made query.
+JOB_SCHEMAS = {
+    "polygons": (
+        "polygon_id BIGINT, grid_id BIGINT, rings ARRAY<ARRAY<STRUCT<i: DOUBLE, j: DOUBLE>>>"
+    ),
+    "observers": "grid_id BIGINT, i BIGINT, j BIGINT, eye_height DOUBLE",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder `<data_dir>/<name>.parquet`, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema((SCHEMAS | JOB_SCHEMAS)[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(
