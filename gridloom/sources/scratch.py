@@ -91,6 +91,11 @@ def store(rows: DataFrame, purpose: str, **measures: Column) -> Stored:
     return Stored(table, measured.pop("n_rows"), measured, folder)
 
 
+def discard(table: Stored) -> None:
+    """Delete a table that `store` made, once nothing will read it again."""
+    Files(table.rows.sparkSession, table.folder).delete(table.folder)
+
+
 def materialize_and_check(rows: DataFrame, purpose: str, condition: str) -> tuple[DataFrame, bool]:
     """Like `materialize`, and tell without a further job whether any row meets `condition`."""
     table = store(rows, purpose, matches=F.count_if(F.expr(condition)))
