@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from gridloom.jobs import boards, cleaning, edits, history, readings, service_logs
+from gridloom.affine import AffineMap
+from gridloom.jobs import boards, cleaning, edits, history, maps, readings, service_logs
 from gridloom.plans.index import all_queries
 from gridloom.rules import Rule
 from gridloom.sources.scratch import ScratchScope
@@ -26,6 +27,12 @@ JOBS = {
     "merge": edits.merge_changes,
     "refresh": edits.refresh_cleaned,
     "history": history.record_history,
+    "burn-polygons": maps.publish_polygon_map,
+    "regrid": maps.publish_regridded,
+    "surfaces": maps.publish_surfaces,
+    "contours": maps.publish_contours,
+    "summits": maps.publish_summits,
+    "viewsheds": maps.publish_viewsheds,
     "advance-boards": boards.advance,
     "size-sweep": boards.sweep_sizes,
     "publish-timings": boards.publish_timings,
@@ -48,11 +55,20 @@ TABLES = {
     "changes": "cell_changes",
     "grids": "grids",
     "logs": "gateway_logs",
+    "observers": "observers",
+    "polygons": "polygons",
+    "rasters": "raster_rows",
     "readings": "cell_readings",
     "rules": "grid_rules",
     "stored": "stored_cells",
 }
-OPTION_TYPES = {Rule: Rule.parse, int: int, int | None: int}
+OPTION_TYPES = {
+    AffineMap: AffineMap.parse,
+    Rule: Rule.parse,
+    int: int,
+    int | None: int,
+    list[int]: lambda text: [int(number) for number in text.split(",")],
+}
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:

@@ -3,8 +3,11 @@
 import heapq
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 from math import dist, inf, isclose
 
+import numpy as np
+
 SIDES = [(-1, 0), (0, 1), (1, 0), (0, -1)]
 AROUND = [(-1, 0), (-1, 1), (0, 1), (1, 1), (1, 0), (1, -1), (0, -1), (-1, -1)]
 
@@ -243,3 +246,83 @@ def episodes(readings):
                     there -= linked
                     episode += linked
             yield episode
+
+
+def summits(values):
+    """Each summit with its size, saddle and prominence, by a flood that keeps to high ground."""
+    seen = set()
+    for start in sorted(values):
+        if start in seen:
+            continue
+        top, plateau, waiting = values[start], {start}, [start]
+        while waiting:
+            level = {n for n in around(waiting.pop()) if values.get(n) == top} - plateau
+            plateau |= level
+            waiting += level
+        seen |= plateau
+        if any(values.get(n, top) > top for cell in plateau for n in around(cell)):
+            continue
+        lowest, reached, shore = top, {start}, [(-top, start)]
+        while shore and -shore[0][0] <= top:
+            _, cell = heapq.heappop(shore)
+            lowest = min(lowest, values[cell])
+            for neighbor in around(cell):
+                if neighbor in values and neighbor not in reached:
+                    reached.add(neighbor)
+                    heapq.heappush(shore, (-values[neighbor], neighbor))
+        yield *start, top, len(plateau), lowest if shore else None, top - lowest
+
+
+def sight_lines(values, observer, eye_height):
+    """Each pixel with whether it is visible and by how much it would have to rise."""
+    eye = values[observer] + eye_height
+    for (i, j), target in values.items():
+        offsets, rise = (i - observer[0], j - observer[1]), 0
+        for k in range(1, n := max(map(abs, offsets))):
+            below = tuple(at + (2 * k * d + n) // (2 * n) for at, d in zip(observer, offsets))
+            if below in values:
+                rise = max(rise, -(((target - eye) * k - (values[below] - eye) * n) // k))
+        yield i, j, rise == 0, rise
+
+
+def contours(values, level):
+    """{smallest side: the points of its line, in either order} for the lines at a value."""
+    points, links = {}, defaultdict(list)
+    for i, j in values:
+        corners = [(i, j), (i, j + 1), (i + 1, j + 1), (i + 1, j)]
+        if all(corner in values for corner in corners):
+            crossed = {}
+            for a, b in map(sorted, pairwise([*corners, corners[0]])):
+                if (values[a] > level) != (values[b] > level):
+                    side = (*a, "down" if a[1] == b[1] else "right")
+                    share = (level - values[a]) / (values[b] - values[a])
+                    points[side] = tuple(p + share * (q - p) for p, q in zip(a, b))
+                    crossed[side] = min(a, b, key=values.get)
+            by_low_corner = sorted(crossed, key=crossed.get)
+            for a, b in zip(by_low_corner[::2], by_low_corner[1::2]):
+                links[a].append(b)
+                links[b].append(a)
+    lines = {}
+    for start in sorted(links, key=lambda side: (len(links[side]), side)):
+        line = [start]
+        while links[line[-1]]:
+            line.append(links[line[-1]].pop())
+            links[line[-1]].remove(line[-2])
+        if len(line) > 1:
+            lines[min(line)] = [points[side] for side in line]
+    return lines
+
+
+def smooth_surface(values):
+    """{position: value} over the box of some cells, from one dense system of equations."""
+    rows, columns = (range(min(axis), max(axis) + 1) for axis in zip(*values))
+    free = [(i, j) for i in rows for j in columns if (i, j) not in values]
+    number, base = {cell: n for n, cell in enumerate(free)}, min(values.values())
+    matrix, given = np.zeros((len(free), len(free))), np.zeros(len(free))
+    for cell, n in number.items():
+        for neighbor in around(cell):
+            matrix[n, n] += neighbor in number or neighbor in values
+            given[n] += values.get(neighbor, base) - base
+            if neighbor in number:
+                matrix[n, number[neighbor]] = -1
+    return values | dict(zip(free, np.linalg.solve(matrix, given) + base))

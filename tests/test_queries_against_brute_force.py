@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from gridloom import DENOISE
-from gridloom.plans import cleaning, feeds, learning, rasters, regions, shapes
+from gridloom.plans import cleaning, feeds, learning, rasters, regions, shapes, terrain
 from gridloom.plans.sql_parts import PIXELS, READINGS, SEEN, STORED
 from tests import brute_force
 from tests.helpers import ordered, rows, sql_grids, sql_rows
@@ -36,6 +36,7 @@ def outline_texts(height, width, cells):
         (shapes.grid_thin_centerlines, SEEN_CELLS, lambda h, w, cells: brute_force.thin(cells)),
         (regions.grid_sieve, SEEN_CELLS, lambda *grid: brute_force.sieve(*grid, 12)),
         (rasters.raster_fill_depressions, PIXEL_VALUES, brute_force.filled_levels),
+        (terrain.raster_peak_prominence, PIXEL_VALUES, lambda h, w, v: brute_force.summits(v)),
         (regions.region_outlines, SEEN_CELLS, outline_texts),
         (regions.region_profiles, STORED_CELLS, lambda h, w, cells: brute_force.profiles(cells)),
         (
