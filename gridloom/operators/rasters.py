@@ -14,7 +14,7 @@ from gridloom.functions.coordinates import EXTENT, GRID, toward
 from gridloom.functions.values import count_of
 from gridloom.operators.focal import WINDOW_VALUES
 from gridloom.operators.strips import row_strips, strip_windows
-from gridloom.operators.tiles import TILE_SIDE
+from gridloom.operators.tiles import TILE_SIDE, Side
 from gridloom.operators.windows import Columns, Windows, gather_strips, map_windows
 
 # The Sobel operator's weights across the direction of the derivative.
@@ -27,7 +27,7 @@ def distinct_rows(rows: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
 
 
 def raster_tiles(
-    rows: DataFrame, by: Sequence[str], side: int, halo: int, **extras: DataFrame
+    rows: DataFrame, by: Sequence[str], side: Side, halo: int, **extras: DataFrame
 ) -> DataFrame:
     """One row per tile, as `gather_strips` makes it for `map_windows`."""
     strips = row_strips(distinct_rows(rows, by), by, halo, side)

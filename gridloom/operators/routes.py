@@ -1,11 +1,14 @@
 """Best routes over rasters: the cheapest one to a source, and the lowest one out of the grid.
 
-Each tile solves its own part exactly, given the best values known just beyond its rim, and offers
-its rim's values to its neighbors. Only tiles that get a better offer are solved again. So the
-number of steps is the number of tiles that a best route crosses, not its length in pixels.
+Each tile solves its own part exactly, given *offers*: the best values known at its rim. For the way
+out of the grid those come from `merge_trees`, in a logarithmic number of steps. For costs, tiles
+offer each other whatever has improved, one step for each tile that a best route crosses. So those
+tiles are large, and the narrower a grid is, the longer they are.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import count
 from math import hypot
 from typing import NamedTuple
 
@@ -14,15 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.arguments import require_int
 from gridloom.functions.coordinates import EXTENT, GRID, NEIGHBORS, tile_of
-from gridloom.operators.joins import broadcast_or_merge, join_on, union_all
+from gridloom.operators.joins import broadcast_or_merge, join_on
+from gridloom.operators.merge_trees import Graph, Nodes, find_saddles, hills
 from gridloom.operators.rasters import raster_tiles
 from gridloom.operators.stacks import integers, shift
-from gridloom.operators.tiles import TILE, TILE_SIDE, copy_to_tiles, distribute
+from gridloom.operators.tiles import TILE, TILE_SIDE, Side, copy_to_tiles, distribute
 from gridloom.operators.windows import Columns, Windows, map_windows
-from gridloom.sources.scratch import materialize, materialize_and_check
+from gridloom.sources.scratch import materialize_and_check, store
 
 OFFER = "i BIGINT, j BIGINT, best DOUBLE"
+COST_TILE_SIDE = 1024
+BEYOND_ALL_VALUES = 1 << 62
 
 
 class Terrain(NamedTuple):
@@ -37,60 +44,46 @@ class Terrain(NamedTuple):
     extend: Callable[[np.ndarray, np.ndarray, np.ndarray, float], np.ndarray]
 
 
-def _solve(windows: Windows, terrain: Terrain) -> np.ndarray:
-    """The best value at each position, given the offers. Improvements spread until none is left."""
-    best = terrain.best.copy()
-    if "offers" in windows.tiles.schema.names:
-        window, offers = windows.entries("offers")
-        i, j, offered = (field.to_numpy() for field in offers.flatten())
-        np.minimum.at(best.ravel(), windows.index(window, i, j), offered)
-    wall = {"pad_width": ((0, 0), (1, 1), (1, 1)), "constant_values": np.inf}
-    walled = np.pad(best, **wall)
-    best, weight = walled.ravel(), np.pad(terrain.weight, **wall).ravel()
-    improved = best < np.inf
-    while len(here := np.flatnonzero(improved)):
-        improved[here] = False
+def _spread(terrain: Terrain, best: np.ndarray, improved: np.ndarray) -> np.ndarray:
+    """The values `best` once those that are `improved` have spread as far as they help."""
+    wall = ((0, 0), (1, 1), (1, 1))
+    walled, weight = (np.pad(a, wall, constant_values=np.inf) for a in (best, terrain.weight))
+    best, weight, here = walled.ravel(), weight.ravel(), np.flatnonzero(np.pad(improved, wall))
+    is_waiting = np.zeros(len(best), bool)
+    while len(here):
+        is_waiting[here], onward = False, []
         for di, dj in NEIGHBORS:
             there = here + di * walled.shape[2] + dj
             reached = terrain.extend(best[here], weight[here], weight[there], hypot(di, dj))
             better = reached < best[there]
-            best[there[better]], improved[there[better]] = reached[better], True
+            there = there[better]
+            onward.append(there[~is_waiting[there]])
+            best[there], is_waiting[there] = reached[better], True
+        here = np.concatenate(onward)
     return walled[:, 1:-1, 1:-1]
 
 
-def _with_final_offers(
-    tiles: DataFrame, terrain_of: Callable[[Windows], Terrain], by: Sequence[str], side: int
-) -> DataFrame:
-    """The tiles with `offers`: the best values of the positions just beyond their rims."""
-    keys = [*by, *EXTENT]
+def _offered(windows: Windows, before_step: float = np.inf) -> np.ndarray:
+    """The best offer at each position."""
+    best = np.full(windows.shape, np.inf)
+    if "offers" in windows.tiles.schema.names:
+        window, offers = windows.entries("offers")
+        i, j, offered, step = (field.to_numpy() for field in offers.flatten())
+        offered = np.where(step < before_step, offered, np.inf)
+        np.minimum.at(best.ravel(), windows.index(window, i, j), offered)
+    return best
 
-    def rims(windows: Windows) -> Columns:
-        best, top, left = _solve(windows, terrain_of(windows)), windows.first_i, windows.first_j
-        inner = windows.box(top + 1, top + side - 2, left + 1, left + side - 2)
-        offered = windows.own & ~inner & (best < np.inf)
-        return *windows.position(np.flatnonzero(offered)), best[offered]
 
-    def with_offers(chosen: DataFrame, offers: DataFrame) -> DataFrame:
-        lists = offers.groupBy(*keys, *TILE).agg(F.expr("collect_list(struct(i, j, best)) offers"))
-        return distribute(join_on(chosen, lists.hint("merge"), keys, TILE, "left"), keys)[0]
+def _solve(windows: Windows, terrain: Terrain, before_step: float = np.inf) -> np.ndarray:
+    """The best value at each position, given the offers."""
+    best = np.minimum(terrain.best, _offered(windows, before_step))
+    return _spread(terrain, best, best < np.inf)
 
-    tiles = materialize(tiles, "tiles")
-    active, known = tiles.where(f"greatest(height, width) > {side}"), []
-    is_foreign = f"tile_i != {tile_of('i', side)} OR tile_j != {tile_of('j', side)}"
-    while True:
-        sent = copy_to_tiles(map_windows(active, keys, rims, OFFER, side, halo=1), side, reach=1)
-        offers = (
-            union_all([sent.where(is_foreign).selectExpr("*", "true AS is_new"), *known])
-            .groupBy(*keys, *TILE, "i", "j")
-            .agg(F.expr("min(struct(best, is_new)) AS offer"))
-            .selectExpr("* EXCEPT (offer)", "offer.*")
-        )
-        offers, any_better = materialize_and_check(offers, "offers", "is_new")
-        if not any_better:
-            return with_offers(tiles, offers)
-        woken = broadcast_or_merge(offers.where("is_new").select(*keys, *TILE).distinct())
-        active = with_offers(join_on(tiles, woken, keys, TILE), offers)
-        known = [offers.drop("is_new")]
+
+def _with_offers(tiles: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    gathered = F.expr("collect_list(struct(i, j, best, step)) AS offers")
+    lists = offers.groupBy(*keys, *TILE).agg(gathered)
+    return distribute(join_on(tiles, lists.hint("merge"), keys, TILE, "left"), keys)[0]
 
 
 def _toll(best: np.ndarray, here: np.ndarray, there: np.ndarray, length: float) -> np.ndarray:
@@ -106,6 +99,35 @@ def _frictions(windows: Windows) -> Terrain:
     return Terrain(friction, np.where(is_source & known, 0, np.inf), _toll)
 
 
+def _cheaper_rims(windows: Windows, step: int) -> Columns:
+    """The costs on the tiles' rims that the offers of the step before have lowered."""
+    terrain, before = _frictions(windows), np.inf
+    costs = _solve(windows, terrain, before_step=step - 1)
+    if step:
+        before, offered = costs, _offered(windows)
+        costs = _spread(terrain, np.minimum(before, offered), offered < before)
+    top, left, side = windows.first_i, windows.first_j, windows.side
+    inner = windows.box(top + 1, top + side - 2, left + 1, left + side - 2)
+    lowered = windows.own & ~inner & (costs < before)
+    return *windows.position(np.flatnonzero(lowered)), costs[lowered]
+
+
+def _cost_offers(tiles: DataFrame, keys: Sequence[str], side: Side) -> DataFrame:
+    """All offers until none is left. A step shuffles only the tiles that the one before woke."""
+    is_foreign = f"tile_i != {tile_of('i', side)} OR tile_j != {tile_of('j', side)}"
+    active, folders = tiles, []
+    for step in count():
+        rims = map_windows(active, keys, partial(_cheaper_rims, step=step), OFFER, side, halo=1)
+        sent = copy_to_tiles(rims, side, reach=1).where(is_foreign)
+        news = store(sent.withColumn("step", F.lit(step)), "offers")
+        folders.append(news.folder)
+        offers = tiles.sparkSession.read.schema(news.rows.schema).parquet(*folders)
+        if not news.n_rows:
+            return offers
+        woken = broadcast_or_merge(news.rows.select(*keys, *TILE).distinct())
+        active = _with_offers(*(join_on(rows, woken, keys, TILE) for rows in (tiles, offers)), keys)
+
+
 def _costs(windows: Windows) -> Columns:
     terrain = _frictions(windows)
     costs, pixels = _solve(windows, terrain), windows.own & (terrain.weight < np.inf)
@@ -120,18 +142,25 @@ def _costs(windows: Windows) -> Columns:
 
 
 def cost_distance(
-    rows: DataFrame, sources: DataFrame, by: Sequence[str] = GRID, tile_side: int = TILE_SIDE
+    rows: DataFrame, sources: DataFrame, by: Sequence[str] = GRID, tile_side: int = COST_TILE_SIDE
 ) -> DataFrame:
     """Each pixel's least `cost` to any of the positions `sources`, and the next pixel on the way.
 
     A move to a neighbor costs the mean of the two values, each at least 1, times its length.
-    Missing data cannot be entered, and a pixel without a route has nulls.
+    Missing data cannot be entered, and a pixel without a route has nulls. The tiles of a grid that
+    is narrower than `tile_side` are as much longer.
     """
-    entries = copy_to_tiles(sources, tile_side, reach=1).selectExpr("*", "struct(i, j) AS entry")
-    tiles = raster_tiles(rows, by, tile_side, halo=1, sources=entries)
-    tiles = _with_final_offers(tiles, _frictions, by, tile_side)
+    require_int("tile_side", tile_side, 1)
+    keys = [*by, *EXTENT]
+    side = f"({tile_side**2}L div least(greatest(least(height, width), 1), {tile_side}))"
+    entries = copy_to_tiles(sources, side, reach=1).selectExpr("*", "struct(i, j) AS entry")
+    tiles = raster_tiles(rows, by, side, halo=1, sources=entries)
+    is_split = f"greatest(height, width) > {side}"
+    tiles, any_split = materialize_and_check(tiles, "tiles", is_split)
+    if any_split:
+        tiles = _with_offers(tiles, _cost_offers(tiles.where(is_split), keys, side), keys)
     result = "i BIGINT, j BIGINT, cost DOUBLE, next_i BIGINT, next_j BIGINT"
-    return map_windows(tiles, by, _costs, result, tile_side, halo=1)
+    return map_windows(tiles, by, _costs, result, side, halo=1)
 
 
 def _heights(windows: Windows) -> Terrain:
@@ -149,6 +178,23 @@ def _heights(windows: Windows) -> Terrain:
     )
 
 
+def _spill_graph(windows: Windows) -> Graph:
+    """The tiles upside down, with their basins all as high and one higher node for the outside.
+
+    The saddle of a node is then the negative of the level at which water there spills.
+    """
+    (values, known), terrain = windows.values(), _heights(windows)
+    depths = np.where(known, -values, BEYOND_ALL_VALUES)
+    (basins, *links), basin = hills(windows, depths, windows.inside)
+    exits, tile = (terrain.best < np.inf) & (basin >= 0), np.arange(len(values))
+    zero = np.zeros_like(tile)
+    basins = basins._replace(v=np.full(len(basins.v), BEYOND_ALL_VALUES + 1))
+    outside = Nodes(tile, zero, zero, zero + BEYOND_ALL_VALUES + 2, zero, zero)
+    outward = basin[exits], len(basins.v) + np.nonzero(exits)[0], depths[exits]
+    nodes = Nodes(*map(np.concatenate, zip(basins, outside)))
+    return Graph(nodes, *map(np.concatenate, zip(links, outward)))
+
+
 def _levels(windows: Windows) -> Columns:
     values, known = windows.values()
     pixels = known & windows.own
@@ -163,6 +209,13 @@ def fill_depressions(
 
     Water crosses positions without a pixel freely.
     """
-    tiles = _with_final_offers(raster_tiles(rows, by, tile_side, halo=1), _heights, by, tile_side)
+    keys, is_split = [*by, *EXTENT], f"greatest(height, width) > {tile_side}"
+    tiles = raster_tiles(rows, by, tile_side, halo=1)
+    tiles, any_split = materialize_and_check(tiles, "tiles", is_split)
+    if any_split:
+        nodes = find_saddles(tiles.where(is_split), _spill_graph, keys, tile_side)
+        seams = nodes.where(f"i > 0 AND 0 IN ((i - 1) % {tile_side}, (j - 1) % {tile_side})")
+        levels = seams.selectExpr(*keys, "i", "j", "double(-saddle_v) AS best", "0 AS step")
+        tiles = _with_offers(tiles, copy_to_tiles(levels, tile_side, reach=1), keys)
     result = "i BIGINT, j BIGINT, v BIGINT, level BIGINT, depth BIGINT"
     return map_windows(tiles, by, _levels, result, tile_side, halo=1)

@@ -14,6 +14,8 @@ SIZE_ALONG = {"i": "height", "j": "width"}
 
 # The first and the last coordinate, along one axis, of a row that covers several positions.
 Span = tuple[str, str]
+# The side of the tiles: a number, or an expression over the extent.
+Side = int | str
 
 
 def distribute(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -37,10 +39,11 @@ def per_tile(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
 
 
 def copy_along(
-    rows: DataFrame, axis: str, side: int, reach: int, span: Span | None = None
+    rows: DataFrame, axis: str, side: Side, reach: int, span: Span | None = None
 ) -> DataFrame:
     """Copy each row to every `tile_<axis>` of the extent that is within `reach` positions of it."""
-    require_int("the tile side", side, 1)
+    if not isinstance(side, str):
+        require_int("the tile side", side, 1)
     require_int("reach", reach)
     first, last = span or (axis, axis)
     nearest = tile_of(f"greatest({first} - {reach}L, 1)", side)
@@ -49,7 +52,7 @@ def copy_along(
 
 
 def copy_to_tiles(
-    rows: DataFrame, side: int, reach: int, span_i: Span | None = None, span_j: Span | None = None
+    rows: DataFrame, side: Side, reach: int, span_i: Span | None = None, span_j: Span | None = None
 ) -> DataFrame:
     """Copy each row to its own square tile and to all others within `reach` positions of it."""
     return copy_along(copy_along(rows, "i", side, reach, span_i), "j", side, reach, span_j)

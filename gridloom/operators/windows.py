@@ -20,7 +20,7 @@ from gridloom.functions.coordinates import EXTENT
 from gridloom.operators.blocks import BLOCK, FIRST_I, FIRST_J, grid_columns
 from gridloom.operators.joins import join_on, union_all
 from gridloom.operators.stacks import integers, to_mask
-from gridloom.operators.tiles import TILE, copy_along, copy_to_tiles, per_tile
+from gridloom.operators.tiles import TILE, Side, copy_along, copy_to_tiles, per_tile
 
 STACK_POSITIONS = 1 << 19
 
@@ -120,8 +120,9 @@ Columns = Sequence[np.ndarray | pa.Array]
 Kernel = Callable[[Windows], Columns]
 
 
-def _stacks(tiles: pa.RecordBatch, side: int, halo: int) -> Iterator[Windows]:
-    """Group tiles by the size of their windows, rounded up to powers of two."""
+def _stacks(tiles: pa.RecordBatch, halo: int) -> Iterator[Windows]:
+    """Group tiles by their side and the size of their windows, rounded up to powers of two."""
+    side = integers(tiles.column("tile_side"))
 
     def padded_length(tile: str, size: str) -> np.ndarray:
         start = integers(tiles.column(tile)) * side
@@ -129,16 +130,17 @@ def _stacks(tiles: pa.RecordBatch, side: int, halo: int) -> Iterator[Windows]:
         length = np.maximum(end - np.maximum(start - halo, 0), SIDE)
         return np.minimum(2 ** np.ceil(np.log2(length)).astype(np.int64), side + 2 * halo)
 
-    sizes = np.stack([padded_length("tile_i", "height"), padded_length("tile_j", "width")], axis=1)
-    for height, width in np.unique(sizes, axis=0).tolist():
-        alike = np.flatnonzero((sizes == (height, width)).all(axis=1))
+    sizes = np.stack([side, padded_length("tile_i", "height"), padded_length("tile_j", "width")], 1)
+    for own_side, height, width in np.unique(sizes, axis=0).tolist():
+        alike = np.flatnonzero((sizes == (own_side, height, width)).all(axis=1))
         per_stack = max(1, STACK_POSITIONS // (height * width))
         for start in range(0, len(alike), per_stack):
-            yield Windows(tiles.take(alike[start : start + per_stack]), side, halo, (height, width))
+            chosen = tiles.take(alike[start : start + per_stack])
+            yield Windows(chosen, own_side, halo, (height, width))
 
 
 def map_windows(
-    tiles: DataFrame, keys: Sequence[str], kernel: Kernel, result: str, side: int, halo: int
+    tiles: DataFrame, keys: Sequence[str], kernel: Kernel, result: str, side: Side, halo: int
 ) -> DataFrame:
     """Run `kernel` over gathered tiles. The output has the `keys`, then the columns in `result`."""
     schema = StructType([*(tiles.schema[key] for key in keys), *StructType.fromDDL(result)])
@@ -146,16 +148,16 @@ def map_windows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for windows in _stacks(batch, side, halo):
+            for windows in _stacks(batch, halo):
                 window, *columns = kernel(windows)
                 grids = [windows.tiles.column(key).take(window) for key in keys]
                 yield pa.record_batch([*grids, *columns], schema=arrow_schema)
 
-    return tiles.mapInArrow(run, schema)
+    return tiles.selectExpr("*", f"{side} AS tile_side").mapInArrow(run, schema)
 
 
 def gather_strips(
-    strips: DataFrame, by: Sequence[str], side: int, halo: int, **extras: DataFrame
+    strips: DataFrame, by: Sequence[str], side: Side, halo: int, **extras: DataFrame
 ) -> DataFrame:
     """One row per tile with its `strips`, which must already be cut to its columns and halo.
 

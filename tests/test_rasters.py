@@ -6,10 +6,10 @@ import pytest
 
 from gridloom.functions.coordinates import WINDOW, square
 from gridloom.learning.regression import fit_focal_weights
-from gridloom.operators import rasters, routes
+from gridloom.operators import merge_trees, rasters, routes
 from gridloom.operators.drainage import basins
 from tests import brute_force
-from tests.helpers import cell_frame, ordered, random_cells, rows
+from tests.helpers import cell_frame, ordered, random_cells, row_frame, rows
 
 
 def winding_valley(i, j):
@@ -27,18 +27,6 @@ SURFACES = {
 }
 
 
-def row_frame(spark, surfaces):
-    """The rows that have pixels, each twice and without its trailing nulls."""
-    data = [
-        (name, height, width, i, [values.get((i, j)) for j in range(1, max(columns) + 1)])
-        for name, (height, width, values) in surfaces.items()
-        for i in range(1, height + 1)
-        if (columns := [j for row, j in values if row == i])
-    ]
-    schema = "grid_id STRING, height INT, width INT, i BIGINT, vals ARRAY<INT>"
-    return spark.createDataFrame(data * 2, schema)
-
-
 def per_surface(expected):
     return ordered((name, *row) for name, grid in SURFACES.items() for row in expected(*grid))
 
@@ -90,6 +78,20 @@ def test_depressions_spill_across_tiles(spark):
     )
 
 
+def test_a_corridor_of_64_tiles_takes_few_steps(spark, monkeypatch):
+    written, store, trees, settled = [], routes.store, [], merge_trees._settled
+    monkeypatch.setattr(routes, "store", lambda *a: written.append(store(*a)) or written[-1])
+    monkeypatch.setattr(merge_trees, "_settled", lambda *a: trees.append(a) or settled(*a))
+    channel = {(i, j): 9 if i != 2 or j == 1 else j % 7 for i, j in random_cells(3, 2048, 1, 1)}
+    corridor = row_frame(spark, {"a": (3, 2048, channel)})
+    filled = routes.fill_depressions(corridor, tile_side=32)
+    assert rows(filled.drop("grid_id")) == ordered(brute_force.filled_levels(3, 2048, channel))
+    costs = routes.cost_distance(corridor, cell_frame(spark, {"a": (3, 2048, {(2, 1)})}), tile_side=32)
+    found = {(i, j): route for _, i, j, *route in rows(costs)}
+    brute_force.assert_cheapest_routes(channel, {(2, 1)}, found)
+    assert len(trees) == 4 and len(written) <= 8 and max(step.n_rows for step in written) <= 6
+
+
 def test_cheapest_routes_wind_through_tiles(spark):
     sources = {"rough": (30, 27, {(3, 3), (8, 9), (30, 1)}), None: (21, 26, {(11, 1)})}
     inputs = row_frame(spark, SURFACES), cell_frame(spark, sources)
