@@ -17,6 +17,14 @@ class Files:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(path))
 
+    def location(self, path: str) -> str:
+        """The URI at which a path is stored, or would be, behind any default or mounted folders."""
+        wanted = existing = self._system.makeQualified(self._path(path))
+        while not self._system.exists(existing):
+            existing = existing.getParent()
+        below = wanted.toUri().getRawPath().removeprefix(existing.toUri().getRawPath().rstrip("/"))
+        return self._system.resolvePath(existing).toUri().toASCIIString().rstrip("/") + below
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files in a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
