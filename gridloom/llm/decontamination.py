@@ -21,12 +21,19 @@ from gridloom.llm.frames import join_skewed, let, one_row_per_id, sized, unique_
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
 SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
+# The scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = (
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
+)
 # Minima beyond those that a document may lack. One stock phrase then makes no candidate.
 SPARE_MINIMA = 3
 
 
 def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.lower(text), SEPARATORS), "")
+    is_ascii = F.length(text) == F.octet_length(text)
+    spaced = F.when(is_ascii, F.col(text)).otherwise(F.regexp_replace(text, UNSPACED, " $0 "))
+    return F.array_remove(F.split(F.lower(spaced), SEPARATORS), "")
 
 
 def _shingles(words: Column, width: Column) -> Column:
@@ -37,15 +44,8 @@ def _shingles(words: Column, width: Column) -> Column:
     return F.when(count > 0, hashes).otherwise(F.array())
 
 
-def _document_shingles(widths: list[int]) -> Column:
-    """A document's shingles of every width that some item has."""
-    return let(
-        _words("text"), lambda words: F.concat(*(_shingles(words, F.lit(n)) for n in widths))
-    )
-
-
 def _shingle_rows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """The hashes of `_document_shingles` as rows `doc_id`, `shingle`, for a scan of all texts.
+    """Rows `doc_id`, `shingle` with the `_shingles` of every width that some item has.
 
     The words are zipped with their shifted copies, since Spark compiles no code for a lambda. A
     row of words has the same hash as an array of them.
@@ -63,7 +63,7 @@ def _shingle_rows(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _item_sets(items: DataFrame, shingle_words: int, min_words: int, threshold: Fraction) -> Stored:
+def _item_sets(items: DataFrame, shingle_words: int, threshold: Fraction) -> Stored:
     """Each item's sorted shingles, how many a document needs, and its partition's sketch length."""
 
     def may_lack(size: str) -> str:
@@ -73,7 +73,7 @@ def _item_sets(items: DataFrame, shingle_words: int, min_words: int, threshold:
     shingles = let(F.col("words"), lambda words: _shingles(words, F.col("width")))
     sets = (
         texts.select("item_id", _words("text").alias("words"))
-        .where(F.size("words") >= min_words)
+        .where(F.size("words") > 0)
         .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
         .select("item_id", "width", F.sort_array(F.array_distinct(shingles)).alias("shingles"))
         .selectExpr("*", "size(shingles) AS n_shingles")
@@ -89,6 +89,13 @@ def _item_sets(items: DataFrame, shingle_words: int, min_words: int, threshold:
     return replace(table, n_rows=table.measures["total"] or 0)
 
 
+def _held(shingles: DataFrame, wanted: Stored) -> DataFrame:
+    """The distinct rows of documents' shingles that are wanted, before they fan out to items."""
+    distinct = wanted.view(wanted.rows.select("shingle").distinct())
+    held = join_skewed(shingles, distinct, "shingle", "doc_id", "left_semi")
+    return store(held.distinct(), "held-shingles").rows
+
+
 def _candidates(shingles: DataFrame, items: DataFrame) -> Stored:
     """Pairs `doc_id`, `item_id` in which the document has enough of the item's minima."""
     minima = items.selectExpr(
@@ -100,48 +107,51 @@ def _candidates(shingles: DataFrame, items: DataFrame) -> Stored:
     # A document's sketch is all its hashes up to the largest minimum, so it grows with its size.
     sketches = shingles.where(F.col("shingle") <= F.lit(index.measures["cutoff"] or 0))
     hits = (
-        join_skewed(sketches, index, "shingle", "doc_id")
+        join_skewed(_held(sketches, index), index, "shingle", "doc_id")
         .groupBy("doc_id", "item_id", "min_hits")
-        .agg(F.count_distinct("shingle").alias("hits"))
+        .agg(F.count("*").alias("hits"))
     )
     return store(hits.where("hits >= min_hits").select("doc_id", "item_id"), "candidates")
 
 
+def _compared(texts: DataFrame, sets: Stored, candidates: Stored, widths: list[int]) -> DataFrame:
+    """Each candidate with `n_shared`. A document is shingled once, however many items it holds."""
+    suspects = texts.join(sized(candidates).select("doc_id"), "doc_id", "left_semi")
+    spelled = sets.rows.selectExpr("item_id", "n_shingles", "may_lack", "explode(shingles) shingle")
+    held = _held(_shingle_rows(suspects, widths), sets.view(spelled))
+    return (
+        join_skewed(candidates.rows, sets.view(spelled), "item_id", "doc_id")
+        .join(held.hint("merge"), ["doc_id", "shingle"])
+        .groupBy("doc_id", "item_id", "n_shingles", "may_lack")
+        .agg(F.count("*").alias("n_shared"))
+        .select("doc_id", "item_id", "n_shared", "n_shingles", "may_lack")
+    )
+
+
 def find_leaks(
-    docs: DataFrame,
-    items: DataFrame,
-    threshold: float = 0.75,
-    shingle_words: int = 5,
-    min_words: int = 3,
+    docs: DataFrame, items: DataFrame, threshold: float = 0.75, shingle_words: int = 5
 ) -> DataFrame:
     """The pairs of a document (`doc_id`, `text`) and a test item (`item_id`, `text`) inside it.
 
     A document contains an item if it has at least `threshold` of the item's distinct shingles.
     Returns `doc_id`, `item_id`, `n_shared`, the item's `n_shingles` and their ratio `containment`.
 
-    Words are runs of letters and digits in lower case, so punctuation and layout hide nothing. An
-    item of fewer than `shingle_words` words is searched as one phrase. One of fewer than
-    `min_words` identifies nothing and is never found, like null and empty ones. Null and empty
+    Words are runs of letters and digits in lower case, so punctuation and layout hide nothing. In
+    scripts without spaces, each character is a word. An item of fewer than `shingle_words` words,
+    even of one, is searched as one phrase. Null and empty items are never found, null and empty
     documents contain nothing, and texts of any length are used whole. In both tables, rows without
     an id are left out, of rows that share an id the greatest text counts, and other columns are
     ignored. If either table is empty, so is the result.
     """
     require_share("threshold", threshold)
     require_int("shingle_words", shingle_words, 1)
-    require_int("min_words", min_words, 1)
     exact = Fraction(threshold).limit_denominator()
     texts = unique_texts(docs)
     with ScratchScope(docs.sparkSession) as scope:
-        sets = _item_sets(items, shingle_words, min_words, exact)
+        sets = _item_sets(items, shingle_words, exact)
         widths = sorted(sets.measures["widths"]) or [shingle_words]
         candidates = _candidates(_shingle_rows(texts, widths), sets.rows)
-        suspects = texts.join(sized(candidates), "doc_id")
-        sets = sets.view(sets.rows.select("item_id", "shingles", "n_shingles", "may_lack"))
-        shared = F.size(F.array_intersect(_document_shingles(widths), "shingles")).alias("n_shared")
-        compared = join_skewed(suspects, sets, "item_id", "doc_id").select(
-            "doc_id", "item_id", shared, "n_shingles", "may_lack"
-        )
-        compared = scope.keep(store(compared, "leaks")).rows
+        compared = scope.keep(store(_compared(texts, sets, candidates, widths), "leaks")).rows
     leaks = compared.where("n_shared >= n_shingles - may_lack").drop("may_lack")
     return leaks.selectExpr("*", "n_shared / n_shingles AS containment")
 

@@ -81,7 +81,7 @@ def without_repeated_passages(texts, width):
 def leaks(texts, items):
     """Rows of doc_id, item_id, shared shingles and the item's shingles, at 75% or more."""
     words = {doc_id: re.findall(r"[^\W_]+", text.lower()) for doc_id, text in texts.items()}
-    sets = {width: {n: shingles(own, width) for n, own in words.items()} for width in (3, 4, 5)}
+    sets = {width: {n: shingles(own, width) for n, own in words.items()} for width in range(1, 6)}
     found = []
     for item_id, item in items.items():
         item = re.findall(r"[^\W_]+", item.lower())

@@ -54,6 +54,25 @@ def test_short_items_are_found_at_both_ends_but_not_across_texts(spark):
     assert rows(leaks, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 0), (2, 2)]
 
 
+def test_items_of_one_word_and_in_scripts_without_spaces(spark):
+    # These questions are made up for the test.
+    items = ["Zyx", "qua, zyx", "一列火车每小时行驶60公里，三小时行驶多少公里？", "これはなんのどうぶつですか", "วันนี้ฝนตกไหม"]
+    texts = ["a zyx.", "zyxw qua", *(f"前面的文字{item}ตอบ" for item in items[2:]), "一列火车很长", "qua zyx"]
+    leaks = find_leaks(documents(spark, texts), item_table(spark, items))
+    assert rows(leaks, "doc_id", "item_id") == [(0, 0), (2, 2), (3, 3), (4, 4), (6, 0), (6, 1)]
+
+
+def test_a_pasted_benchmark_costs_by_its_length(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(
+        decontamination, "store", lambda *a, **k: tables.append(store(*a, **k)) or tables[-1]
+    )
+    items = [f"which one of these is true {prose(12, n)}" for n in range(5000)]
+    leaks = find_leaks(documents(spark, ["\n".join(items)]), item_table(spark, items))
+    assert rows(leaks, "item_id", "containment") == ordered((n, 1.0) for n in range(5000))
+    assert max(table.n_rows for table in tables) < 5000 * 18
+
+
 def test_odd_rows(spark):
     item = words(14, 1)
     disguised = f"{prose(30_000, 2)} “{',\n'.join(item).upper()}”"
