@@ -15,6 +15,7 @@ from gridloom.arguments import require_int
 from gridloom.llm.frames import join_skewed
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
+# A long conversation is hashed in parts of so many turn numbers, which changes no result.
 TURNS_PER_PART = 1024
 PART = ["conv_id", "part"]
 # The rolling hash has two halves of 64 bits.
@@ -37,12 +38,11 @@ class Template:
         return content
 
 
-def _messages(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    require_int("turns_per_part", turns_per_part, 1)
+def _messages(turns: DataFrame) -> DataFrame:
     messages = turns.where("conv_id IS NOT NULL AND turn IS NOT NULL").selectExpr(
         "conv_id",
         "turn",
-        f"turn div {turns_per_part} AS part",
+        f"turn div {TURNS_PER_PART} AS part",
         "nvl(role, 'unknown') AS role",
         "nvl(text, '') AS text",
     )
@@ -89,17 +89,25 @@ def _maximal(messages: DataFrame) -> Stored:
         return scope.keep(store(kept.select("conv_id", "prefix.n_turns", "n_copies"), "maximal"))
 
 
-def _render(messages: DataFrame, template: Template) -> DataFrame:
+def _split(messages: DataFrame, max_turns: int) -> DataFrame:
+    """Let `part` count stretches of `max_turns` messages, however their turns are numbered."""
+    turns = store(messages.select(*PART, "turn").distinct(), "turns").rows
+    ranks = _running(turns, "sum", "+", {"rank": "1"})
+    parts = ranks.selectExpr("conv_id", "turn", f"(rank - 1) div {max_turns} AS part")
+    return messages.drop("part").join(parts.hint("merge"), ["conv_id", "turn"])
+
+
+def _render(messages: DataFrame, template: Template, key: list[str]) -> DataFrame:
     chosen = (
-        messages.repartition(*PART)
-        .groupBy(*PART, "n_turns", "n_copies", "turn")
+        messages.repartition(*key)
+        .groupBy(*key, "n_turns", "n_copies", "turn")
         .agg(F.max(F.struct("content", "role", "text")).alias("message"))
         .select("*", "message.role", "message.text")
     )
     separator = F.lit(template.separator)
     head = F.concat(F.lit(template.start), template.defused(F.col("role")), separator)
     body = F.concat(template.defused(F.col("text")), F.lit(template.end))
-    so_far = Window.partitionBy(PART).orderBy("turn")
+    so_far = Window.partitionBy(key).orderBy("turn")
     end = F.sum(F.length("rendered")).over(so_far) - len(template.separator)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     placed = (
@@ -110,7 +118,7 @@ def _render(messages: DataFrame, template: Template) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("turn", "rendered", "span")))
     return (
-        placed.groupBy(*PART, "n_turns", "n_copies")
+        placed.groupBy(*key, "n_turns", "n_copies")
         .agg(in_order.alias("messages"))
         .withColumn("text", F.array_join("messages.rendered", ""))
         .withColumn("trained_spans", F.array_compact("messages.span"))
@@ -119,7 +127,7 @@ def _render(messages: DataFrame, template: Template) -> DataFrame:
 
 
 def format_chats(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, template: Template = Template(), max_turns: int | None = None
 ) -> DataFrame:
     """Render the conversations in `turns` (`conv_id`, `turn`, `role`, `text`) that are maximal.
 
@@ -127,14 +135,19 @@ def format_chats(
     dropped if it is the beginning of a longer one; of equal ones, the smallest id stays. Branches
     that part ways are all kept.
 
-    Returns `conv_id`, `part`, the conversation's `n_turns` and `n_copies`, the rendered `text`, and
+    Returns one row per conversation: `conv_id`, `n_turns`, `n_copies`, the rendered `text`, and
     `trained_spans`: where in `text` the trained role speaks, as `start` and `end` in characters,
-    end marker included. `part` is `turn div turns_per_part`, so a very long conversation has
-    several rows, which concatenate to its whole text and need not fit into one task.
+    end marker included. With `max_turns`, there is a row for each `part` of so many messages
+    instead, so that no conversation need fit into one task.
 
     Rows without an id or turn number are left out. A null role is "unknown" and a null text is
     empty. Rows that share a turn are one message: that with the largest hash. Markers inside a
     message are broken up, and other columns are ignored. No rows give no rows.
     """
-    messages = _messages(turns, turns_per_part)
-    return _render(join_skewed(messages, _maximal(messages), "conv_id", "turn"), template)
+    if max_turns is not None:
+        require_int("max_turns", max_turns, 1)
+    messages = _messages(turns)
+    kept = join_skewed(messages, _maximal(messages), "conv_id", "turn")
+    if max_turns is None:
+        return _render(kept, template, ["conv_id"])
+    return _render(_split(kept, max_turns), template, PART)

@@ -1,5 +1,6 @@
 import random
 
+from gridloom.llm import chats
 from gridloom.llm.chats import format_chats
 from gridloom.llm.inputs import SCHEMAS, read_table
 from gridloom.llm.queries import rendered_chats
@@ -12,27 +13,27 @@ SCHEMA = SCHEMAS["conversations"]
 
 def by_comparing_all(turns):
     """{conv_id: rendered text} of the conversations that no other one begins with."""
-    chats = {}
+    rendered = {}
     for conv_id, _, role, text in sorted(turns):
-        chats.setdefault(conv_id, []).append(f"<|im_start|>{role}\n{text}<|im_end|>\n")
+        rendered.setdefault(conv_id, []).append(f"<|im_start|>{role}\n{text}<|im_end|>\n")
     return {
         conv_id: "".join(chat)
-        for conv_id, chat in chats.items()
+        for conv_id, chat in rendered.items()
         if not any(
             other[: len(chat)] == chat and (other != chat or other_id < conv_id)
-            for other_id, other in chats.items()
+            for other_id, other in rendered.items()
         )
     }
 
 
 def whole_texts(result):
-    texts = {}
-    for conv_id, _, text in sorted(rows(result, "conv_id", "part", "text")):
-        texts[conv_id] = texts.get(conv_id, "") + text
-    return texts
+    texts = rows(result, "conv_id", "text")
+    assert len(dict(texts)) == len(texts)
+    return dict(texts)
 
 
-def test_exactly_the_maximal_conversations_stay(spark, either_plan):
+def test_exactly_the_maximal_conversations_stay(spark, either_plan, monkeypatch):
+    monkeypatch.setattr(chats, "TURNS_PER_PART", 4)
     chance = random.Random(1)
     turns = [
         (conv_id, turn, ("user", "assistant")[place % 2], chance.choice("aab"))
@@ -42,7 +43,24 @@ def test_exactly_the_maximal_conversations_stay(spark, either_plan):
     chance.shuffle(turns)
     expected = by_comparing_all(turns)
     assert 20 < len(expected) < 100
-    assert whole_texts(format_chats(frame(spark, turns, SCHEMA), turns_per_part=4)) == expected
+    assert whole_texts(format_chats(frame(spark, turns, SCHEMA))) == expected
+
+
+def test_any_numbering_and_length_gives_one_row_unless_parts_are_asked_for(spark):
+    numberings = [range(0, 4000, 1000), range(17 * 10**11, 18 * 10**11, 2 * 10**10), range(3000)]
+    turns = [
+        (conv_id, turn, ("user", "assistant")[place % 2], f"{conv_id}.{place}")
+        for conv_id, numbering in enumerate(numberings)
+        for place, turn in enumerate(numbering)
+    ]
+    table, expected = frame(spark, turns, SCHEMA), by_comparing_all(turns)
+    for row, numbering in zip(sorted(format_chats(table).collect()), numberings, strict=True):
+        answers = [f"{row.conv_id}.{place}<|im_end|>" for place in range(1, len(numbering), 2)]
+        assert row.text == expected[row.conv_id]
+        assert [row.text[start:end] for start, end in row.trained_spans] == answers
+    parts = rows(format_chats(table, max_turns=2000), "conv_id", "part", "text")
+    sizes = [(conv_id, part, text.count("<|im_end|>")) for conv_id, part, text in parts]
+    assert sizes == [(0, 0, 4), (1, 0, 5), (2, 0, 2000), (2, 1, 1000)]
 
 
 def test_the_query_on_the_sample(spark, sample_dir):
