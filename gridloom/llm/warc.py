@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.llm.frames import join_salted, join_skewed, let, one_row_per_id
-from gridloom.llm.warc_source import HEADER_SCHEMA, SCHEMA, WarcDataSource
+from gridloom.llm.warc_source import HEADER_SCHEMA, SCHEMA, WarcDataSource, locate
+from gridloom.sources.files import Files
 from gridloom.sources.scratch import store
 
 PAGE_HEADER = "WARC-Page-ID"
@@ -32,17 +33,29 @@ def _register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    """Where the session itself would keep `path`, provided that PyArrow can get there too."""
+    uri = Files(spark, path).location(path)
+    try:
+        locate(uri)
+    except (OSError, ValueError) as error:
+        raise ValueError(f"WARC files go through PyArrow, which cannot reach {uri}") from error
+    return uri
+
+
 def read_warc(
     spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True, **options
 ) -> DataFrame:
     """The records that meet `where`, of an archive or all archives in a folder; see `warc_source`.
 
     Without `payloads`, only headers are read. This switches on the session's filter pushdown for
-    Python sources. Only `where` is pushed down, and later filters are left to Spark.
+    Python sources. Only `where` is pushed down, and later filters are left to Spark. A path without
+    a scheme is on the session's default file system.
     """
     _register(spark)
     reader = spark.read.format(WarcDataSource.name()).options(**options)
-    records = reader.schema(SCHEMA if payloads else HEADER_SCHEMA).load(path).where(where)
+    reader = reader.schema(SCHEMA if payloads else HEADER_SCHEMA)
+    records = reader.load(_location(spark, path)).where(where)
     # Spark 4.1 keeps one set of pushed filters per loaded source, so two scans of it that filter
     # differently get wrong rows. No later filter can pass this one, which is not deterministic.
     return records.where(F.spark_partition_id() >= 0)
@@ -51,7 +64,8 @@ def read_warc(
 def write_warc(records: DataFrame, path: str, **options: str) -> None:
     """Add archives with these records to the folder `path`; see `warc_source`."""
     _register(records.sparkSession)
-    records.write.format(WarcDataSource.name()).options(**options).mode("append").save(path)
+    writer = records.write.format(WarcDataSource.name()).options(**options).mode("append")
+    writer.save(_location(records.sparkSession, path))
 
 
 def page_records(

@@ -1,6 +1,7 @@
 """Reading and writing single WARC records (ISO 28500)."""
 
 import io
+import re
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
 
@@ -24,6 +25,14 @@ def format_record(headers: Mapping[str, str], payload: bytes) -> bytes:
     return b"\r\n".join([VERSION, *lines, b"", payload, b"", b""])
 
 
+def split_envelope(headers: Headers, block: bytes | None) -> tuple[bytes | None, bytes | None]:
+    """An HTTP message up to and with its first empty line, and its body. Other blocks are whole."""
+    if block is None or not headers.get("content-type", "").lower().startswith("application/http"):
+        return None, block
+    body = found.end() if (found := re.search(rb"\n\r?\n", block)) else len(block)
+    return block[:body], block[body:]
+
+
 def _read_headers(stream: BinaryIO) -> Headers | None:
     """The next record's headers by lower-case name, or None at the end of the stream."""
     while (line := stream.readline(MAX_HEADER_BYTES)).isspace():

@@ -5,20 +5,22 @@ to go on with the next file after a malformed record instead of failing. Writing
 `compression` ("gzip", one member per record, or "none") and `fileBytes`, after which a task begins
 a new file. A file is the unit of parallel reading.
 
-Predicates on all columns but `headers` and `payload` are pushed down and tested before a payload
-is touched. A schema without `payload` reads none at all. Read through `warc.read_warc`, which
-makes the result safe to use in several queries.
+Predicates on all columns of single headers are pushed down and tested before a payload is touched.
+A schema without `envelope` and `payload` reads none at all. Read through `warc.read_warc`, which
+resolves the path as the session does and makes the result safe to use in several queries.
 """
 
 import io
 import operator
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -26,7 +28,13 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridloom.llm.warc_format import Headers, MalformedArchive, format_record, read_records
+from gridloom.llm.warc_format import (
+    Headers,
+    MalformedArchive,
+    format_record,
+    read_records,
+    split_envelope,
+)
 
 # The columns that stand for single headers.
 HEADER_OF = {
@@ -41,7 +49,7 @@ HEADER_OF = {
 REQUIRED_COLUMNS = {"record_type", "record_id", "date"}
 HEADER_SCHEMA = ", ".join(f"{column} STRING" for column in HEADER_OF)
 HEADER_SCHEMA += ", content_length BIGINT, headers MAP<STRING, STRING>"
-SCHEMA = f"{HEADER_SCHEMA}, payload BINARY"
+SCHEMA = f"{HEADER_SCHEMA}, envelope BINARY, payload BINARY"
 PARTITION_BYTES, FILE_BYTES, BATCH_BYTES, BUFFER_BYTES = 1 << 24, 1 << 27, 1 << 22, 1 << 16
 HEADER_ALLOWANCE = 1024
 SUFFIX_OF = {"gzip": ".warc.gz", "none": ".warc"}
@@ -59,10 +67,11 @@ COMPARISONS = {
 }
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a URI or a local path, and the path within it."""
     if not re.match(r"[a-z][a-z0-9+.-]*:/", uri):
         return FileSystem.from_uri(Path(uri).absolute())
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=string.punctuation))
 
 
 def _value(headers: Headers, column: str) -> str | int | None:
@@ -133,7 +142,7 @@ class WarcReader(ds.DataSourceReader):
             yield self._batch(records)
 
     def _files(self) -> list[FileInfo]:
-        filesystem, path = _locate(self._uri)
+        filesystem, path = locate(self._uri)
         if (single := filesystem.get_file_info(path)).type == FileType.File:
             return [single]
         found = filesystem.get_file_info(FileSelector(path, recursive=True))
@@ -142,7 +151,7 @@ class WarcReader(ds.DataSourceReader):
         return sorted(archives, key=lambda file: file.path)
 
     def _records(self, path: str) -> Iterator[tuple[Headers, bytes | None]]:
-        filesystem = _locate(self._uri)[0]
+        filesystem = locate(self._uri)[0]
         inflating, seekable = filesystem.open_input_stream, filesystem.open_input_file
         file = inflating(path) if path.endswith(".gz") else seekable(path)
         with io.BufferedReader(file, BUFFER_BYTES) as stream:
@@ -150,7 +159,7 @@ class WarcReader(ds.DataSourceReader):
                 yield from read_records(
                     stream,
                     lambda headers: all(_holds(test, headers) for test in self._tests),
-                    "payload" in self._schema.names,
+                    not {"envelope", "payload"}.isdisjoint(self._schema.names),
                 )
             except (MalformedArchive, OSError) as error:
                 if not (self._skip_damaged and _is_damage(error)):
@@ -158,8 +167,9 @@ class WarcReader(ds.DataSourceReader):
                     raise
 
     def _batch(self, records: list[tuple[Headers, bytes | None]]) -> pa.RecordBatch:
-        all_headers, payloads = zip(*records)
-        whole = {"headers": all_headers, "payload": payloads}
+        all_headers = [headers for headers, _ in records]
+        envelopes, payloads = zip(*(split_envelope(*record) for record in records))
+        whole = {"headers": all_headers, "envelope": envelopes, "payload": payloads}
         columns = [
             whole.get(column) or [_value(headers, column) for headers in all_headers]
             for column in self._schema.names
@@ -182,7 +192,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         self._suffix = SUFFIX_OF[options.get("compression", "gzip")]
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Drafts:
-        filesystem, folder = _locate(self._uri)
+        filesystem, folder = locate(self._uri)
         filesystem.create_dir(folder)
         records, paths = (self._encode(row) for batch in iterator for row in batch.to_pylist()), []
         for first in records:
@@ -194,13 +204,13 @@ class WarcWriter(ds.DataSourceArrowWriter):
         return Drafts(paths)
 
     def commit(self, messages: list[Drafts | None]) -> None:
-        filesystem, folder = _locate(self._uri)
+        filesystem, folder = locate(self._uri)
         filesystem.create_dir(folder)
         for path in chain.from_iterable(drafts.paths for drafts in messages if drafts):
             filesystem.move(f"{path}.draft", path)
 
     def abort(self, messages: list[Drafts | None]) -> None:
-        filesystem = _locate(self._uri)[0]
+        filesystem = locate(self._uri)[0]
         for path in chain.from_iterable(drafts.paths for drafts in messages if drafts):
             filesystem.delete_file(f"{path}.draft")
 
@@ -210,14 +220,18 @@ class WarcWriter(ds.DataSourceArrowWriter):
         for name, value in row.get("headers") or ():
             if name.lower() not in taken and value is not None:
                 headers[name] = value
-        record = format_record(headers, row.get("payload") or b"")
+        record = format_record(headers, (row.get("envelope") or b"") + (row.get("payload") or b""))
         if self._suffix.endswith(".gz"):
             return zlib.compress(record, GZIP_LEVEL, GZIP_WINDOW)
         return record
 
 
 class WarcDataSource(ds.DataSource):
-    """One row per record. `headers` has all headers by lower-case name, `payload` the block."""
+    """One row per record. `headers` has all headers by lower-case name.
+
+    `payload` is the record's block, or of an HTTP message the body as it was sent. What comes before
+    that, the status line and the HTTP headers, is the `envelope`.
+    """
 
     @classmethod
     def name(cls) -> str:

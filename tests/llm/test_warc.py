@@ -56,6 +56,31 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path, as_at_scale, compression
     assert rows(warc.index_pages(spark, tmp_path.as_uri())) == expected_index(payloads, min_bytes)
 
 
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, tmp_path):
+    hadoop, mounted = spark.sparkContext._jsc.hadoopConfiguration(), tmp_path / "mounted"
+    mounted.mkdir()
+    records = warc.page_records(frame(spark, [(1, None, "x")], SCHEMAS["pages"])).toArrow()
+    before = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.archives.link./shared", mounted.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://archives/")
+    try:
+        warc.write_warc(spark.createDataFrame(records), "/shared/new crawl é")
+        assert rows(warc.read_warc(spark, "/shared/new crawl é"), "payload") == [(b"x",)]
+    finally:
+        hadoop.set("fs.defaultFS", before)
+    assert list(mounted.glob("new crawl é/*.warc.gz"))
+
+
+def test_the_payload_of_an_http_response_is_its_body(spark, tmp_path):
+    envelope, body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n", b"one\r\n\r\ntwo"
+    headers = {"WARC-Type": "response", "Content-Type": "application/http; msgtype=response"}
+    record = format_record(headers | {warc.PAGE_HEADER: "7"}, envelope + body)
+    (tmp_path / "a.warc").write_bytes(record)
+    assert rows(warc.index_pages(spark, str(tmp_path))) == expected_index({7: body})
+    warc.write_warc(warc.read_warc(spark, f"{tmp_path}/a.warc"), copy := f"{tmp_path}/copy")
+    assert rows(warc.read_warc(spark, copy), "envelope", "payload") == [(envelope, body)]
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_warc(warc.page_records(frame(spark, [], SCHEMAS["pages"])), str(tmp_path / "new"))
     assert rows(warc.index_pages(spark, str(tmp_path / "new"))) == []
