@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridloom.llm.ragged import bounded_slices
-from gridloom.sources.scratch import Stored, store
+from gridloom.sources.scratch import Stored, materialize, store
 
 # For rows of a few numbers each, this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -76,13 +76,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_small(table: Stored, n_elements: int | None) -> bool:
+    return table.n_rows + (n_elements or 0) <= MAX_BROADCAST_ROWS
+
+
 def sized(table: Stored, n_elements: int | None = None) -> DataFrame:
     """A table of narrow rows as one side of a join: broadcast if it has few, else shuffled.
 
     If the rows hold arrays, each of their `n_elements` counts as a row.
     """
-    is_small = table.n_rows + (n_elements or 0) <= MAX_BROADCAST_ROWS
-    return table.rows.hint("broadcast" if is_small else "shuffle_hash")
+    return table.rows.hint("broadcast" if _is_small(table, n_elements) else "shuffle_hash")
+
+
+def attach(docs: DataFrame, table: Stored, n_elements: int | None = None) -> DataFrame:
+    """A `sized` left join on `doc_id` that shuffles at most once, however often it is read."""
+    joined = docs.join(sized(table, n_elements), "doc_id", "left")
+    return joined if _is_small(table, n_elements) else materialize(joined, "joined")
 
 
 def join_salted(

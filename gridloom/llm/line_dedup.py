@@ -8,13 +8,16 @@ however often a line recurs. All but the first of a group are deleted, and merge
 `line_passages` does the same on words, for long passages inside lines that differ.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
-from gridloom.llm.frames import join_skewed, let, one_row_per_id, quoted, sized, unused_name
-from gridloom.llm.line_passages import cut_passages
-from gridloom.sources.scratch import ScratchScope, Stored, store
+from gridloom.llm.frames import attach, join_skewed, let, one_row_per_id, quoted
+from gridloom.llm.line_copies import likely_origins, spared_texts
+from gridloom.llm.line_passages import cut_passages, find_matches
+from gridloom.sources.scratch import ScratchScope, Stored, materialize, store
 
 PADDING = " \t\r\x0b\x0c"
 RUNS_TYPE = "ARRAY<STRUCT<first_line: INT, last_line: INT>>"
@@ -101,7 +104,7 @@ def _merged(parts: Column) -> Column:
 
 
 def _repeated_runs(docs: DataFrame, min_lines: int, min_chars: int) -> Stored:
-    """The `runs` to delete from each document that has any."""
+    """The `runs` to delete from each document that has any, and their `line_origins`."""
     hashed = let(
         _hashed_lines(F.col("text")), lambda lines: _with_windows(lines, min_lines, min_chars)
     )
@@ -120,9 +123,9 @@ def _repeated_runs(docs: DataFrame, min_lines: int, min_chars: int) -> Stored:
             join_skewed(extended, origins, "content", "doc_id")
             .where(place != F.col("origin"))
             .groupBy("doc_id", "first")
-            .agg(F.max("last").alias("last"))
+            .agg(F.max("last").alias("last"), F.min("origin.doc_id").alias("origin"))
             .groupBy("doc_id")
-            .agg(let(in_order, _merged).alias("runs"))
+            .agg(let(in_order, _merged).alias("runs"), likely_origins("line_origins"))
         )
         return scope.keep(store(runs, "repeated-runs", n_runs=F.sum(F.size("runs"))))
 
@@ -141,22 +144,55 @@ def _without(text: Column, runs: Column) -> Column:
     return F.when(runs.isNull(), text).otherwise(let(F.split(text, "\n"), rest))
 
 
-def _cut(docs: DataFrame, runs_column: str, min_lines: int, min_chars: int) -> DataFrame:
+def _with_copies_spared(docs: DataFrame) -> DataFrame:
+    origins = (F.coalesce(name, F.array()) for name in docs.columns if name.endswith("_origins"))
+    docs = materialize(docs.withColumn("origins", F.array_distinct(F.concat(*origins))), "involved")
+    spared = spared_texts(docs.select("doc_id", "origins", "before", "text"))
+    joined = docs.join(spared.hint("merge"), "doc_id", "left")
+    return joined.withColumn("text", F.coalesce("spared", "text"))
+
+
+def _set_aside(docs: DataFrame) -> dict[str, str]:
+    """For each column, a name that no step uses."""
+    return {name: f"own_{number}" for number, name in enumerate(docs.columns)} | {"text": "before"}
+
+
+def _cut(
+    docs: DataFrame, min_lines: int, min_chars: int, min_words: int | None, spare_copies: bool
+) -> DataFrame:
+    """Each document's new `text`, and the `runs` and `passages` that went.
+
+    Its own columns are there under the names of `_set_aside`. All texts are joined twice: with
+    their runs, and with the ids of those that need more work.
+    """
     require_int("min_lines", min_lines, 1)
     require_int("min_chars", min_chars, 1)
+    if min_words is not None:
+        require_int("min_words", min_words, 2)
     docs = one_row_per_id(docs, "doc_id", "text")
     runs = _repeated_runs(docs, min_lines, min_chars)
-    runs = sized(runs, runs.measures["n_runs"]).withColumnRenamed("runs", runs_column)
-    cut = docs.join(runs, "doc_id", "left")
-    return cut.withColumn("text", _without(F.col("text"), F.col(runs_column))).select(
-        *map(quoted, docs.columns),
-        F.coalesce(runs_column, F.array().cast(RUNS_TYPE)).alias(runs_column),
-    )
+    rows = docs.select("doc_id", *(quoted(old).alias(new) for old, new in _set_aside(docs).items()))
+    cut = attach(rows, runs, runs.measures["n_runs"])
+    cut, ids = cut.withColumn("text", _without(F.col("before"), F.col("runs"))), []
+    if min_words:
+        matches = find_matches(cut, min_words)
+        ids.append(matches.rows.select("doc_id"))
+    if spare_copies:
+        ids.append(runs.rows.selectExpr("explode(array_append(line_origins, doc_id)) AS doc_id"))
+    if not ids:
+        return cut
+    marks = reduce(DataFrame.union, ids).distinct().withColumn("is_involved", F.lit(True))
+    cut = attach(cut, store(marks, "involved-ids"))
+    involved = cut.where("is_involved")
+    if min_words:
+        involved = cut_passages(involved, matches, min_words)
+    if spare_copies:
+        involved = _with_copies_spared(involved)
+    return cut.where("is_involved IS NULL").unionByName(involved, allowMissingColumns=True)
 
 
-def _cut_inside_lines(docs: DataFrame, column: str, min_words: int, spare: bool) -> DataFrame:
-    require_int("min_words", min_words, 2)
-    return cut_passages(docs, column, min_words, spare).select(*map(quoted, docs.columns), column)
+def _own_columns(docs: DataFrame, changed: dict[str, Column]) -> list[Column]:
+    return [changed.get(old, F.col(new)).alias(old) for old, new in _set_aside(docs).items()]
 
 
 def delete_repeated_lines(
@@ -180,10 +216,14 @@ def delete_repeated_lines(
     listed in `deleted_passages`, which likewise replaces its namesake. Words end at ASCII white
     space, and the case of A-Z is ignored.
     """
-    cut = _cut(docs.drop("deleted_runs"), "deleted_runs", min_lines, min_chars)
-    if min_words is None:
-        return cut
-    return _cut_inside_lines(cut.drop("deleted_passages"), "deleted_passages", min_words, False)
+    added = {"deleted_runs": F.coalesce("runs", F.array().cast(RUNS_TYPE))}
+    if min_words is not None:
+        added["deleted_passages"] = F.coalesce("passages", F.array())
+    docs = docs.drop(*added)
+    return _cut(docs, min_lines, min_chars, min_words, False).select(
+        *_own_columns(docs, {"text": F.col("text")}),
+        *(column.alias(name) for name, column in added.items()),
+    )
 
 
 def drop_repeated_lines(
@@ -199,17 +239,13 @@ def drop_repeated_lines(
     If `docs` has `length_column`, that becomes the length of each text that changed.
 
     Use `spare_copies` where `minhash.drop_near_duplicates` follows with its default method. A text
-    then keeps repeated passages only if, as returned, it is a verified near duplicate of an earlier
-    returned text: the one that most of them come from. Such an edited copy is better removed whole
-    than cut to scraps that no longer resemble the original.
+    then keeps its repeated lines and passages if it is a verified near duplicate of the earlier
+    text that most of them come from, both as they came and as they are returned. Such an edited
+    copy is better removed whole than cut to scraps that no longer resemble the original.
     """
-    runs = unused_name(docs, "runs")
-    cut, changed = _cut(docs, runs, min_lines, min_chars), F.size(runs) > 0
-    if min_words is not None:
-        passages = unused_name(cut, "passages")
-        cut = _cut_inside_lines(cut, passages, min_words, spare_copies)
-        changed |= F.size(passages) > 0
+    cut = _cut(docs, min_lines, min_chars, min_words, spare_copies)
+    changed, is_same = {"text": F.col("text")}, F.expr("text <=> before")
     if length_column in docs.columns:
-        length = F.when(changed, F.length("text")).otherwise(quoted(length_column))
-        cut = cut.withColumn(length_column, length)
-    return cut.where(~changed | F.col("text").rlike(r"\S")).select(*map(quoted, docs.columns))
+        length = F.when(is_same, F.col(_set_aside(docs)[length_column]))
+        changed[length_column] = length.otherwise(F.length("text"))
+    return cut.where(is_same | F.col("text").rlike(r"\S")).select(_own_columns(docs, changed))

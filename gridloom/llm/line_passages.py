@@ -6,7 +6,7 @@ fingerprint. Only positions whose fingerprint occurs in another document are ext
 whole windows. Equal windows are grouped, never paired, and those of later documents are deleted.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridloom.llm import ragged
 from gridloom.llm.frames import join_skewed, let, limit_arrow_batches, sized
-from gridloom.llm.minhash import verified_copies
+from gridloom.llm.line_copies import likely_origins
 from gridloom.llm.words import split_at_spaces
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
@@ -88,35 +88,19 @@ def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
     return _map_texts(texts, winnow, "fingerprint BIGINT, first INT, count INT")
 
 
-def _mark_copies(matched: DataFrame) -> DataFrame:
-    """Add the `original` that a text may be a copy of: the earlier origin of most of its windows.
-
-    `is_spared` marks what it keeps if that is verified: all but what the original may lose as well.
-    """
-    n_windows = F.sum("count").over(Window.partitionBy("doc_id", "origin"))
-    rank = F.when(F.col("origin") != F.col("doc_id"), F.struct(-F.col("n_windows"), "origin"))
-    return (
-        matched.repartition("doc_id")
-        .withColumn("n_windows", n_windows)
-        .withColumn("original", F.min(rank).over(Window.partitionBy("doc_id")).origin)
-        .withColumn("is_spared", F.expr("(origin >= original) IS TRUE"))
-    )
-
-
-def _matches(texts: DataFrame, width: int, spare_copies: bool) -> Stored:
+def find_matches(texts: DataFrame, width: int) -> Stored:
     """Per document, the `matches`: its stretches of windows whose fingerprint others have too."""
+    texts = texts.select("doc_id", "text")
     with ScratchScope(texts.sparkSession) as scope:
         positions = store(_fingerprints(texts, width), "phrase-minima").rows
         extremes = F.min("doc_id").alias("origin"), F.max("doc_id").alias("latest")
         shared = positions.groupBy("fingerprint").agg(*extremes).where("origin != latest")
         shared = store(shared.drop("latest"), "shared-phrases")
-        found = join_skewed(positions, shared, "fingerprint", "doc_id")
-        if spare_copies:
-            per_text = _mark_copies(found).groupBy("doc_id", "original")
-        else:
-            per_text = found.withColumn("is_spared", F.lit(False)).groupBy("doc_id")
-        stretches = F.collect_list(F.struct("first", "count", "is_spared"))
-        matches = per_text.agg(stretches.alias("matches"))
+        per_text = join_skewed(positions, shared, "fingerprint", "doc_id").groupBy("doc_id")
+        matches = per_text.agg(
+            F.collect_list(F.struct("first", "count")).alias("matches"),
+            likely_origins("passage_origins"),
+        )
         return scope.keep(store(matches, "phrase-matches", total=F.sum(F.size("matches"))))
 
 
@@ -129,7 +113,7 @@ def _extensions(texts: DataFrame, matches: Stored, width: int) -> DataFrame:
     def extend(batch: pa.RecordBatch) -> pa.RecordBatch:
         windows = _Windows(batch["text"], width)
         data, starts, ends, offsets = windows.words
-        first, count, is_spared = map(np.asarray, batch["matches"].flatten().flatten())
+        first, count = map(np.asarray, batch["matches"].flatten().flatten())
         owner = ragged.owners(ragged.offsets_of(batch["matches"].value_lengths().to_numpy()))
         matched = ragged.ranges(offsets[owner] + first, count)
         text_of, borders = windows.text_of[matched], ragged.flat_bytes(batch["text"])[1]
@@ -144,41 +128,31 @@ def _extensions(texts: DataFrame, matches: Stored, width: int) -> DataFrame:
                 "content": contents,
                 "place": places,
                 "twin": twins[kinds],
-                "is_spared": np.repeat(is_spared, count),
                 "start": (starts[matched] - borders[text_of]).astype(np.int32),
                 "end": (end - borders[text_of]).astype(np.int32),
             }
         )
 
-    # The ids may fit a broadcast when their lists do not, which keeps clean texts unshuffled.
-    suspects = texts.join(sized(matches).select("doc_id"), "doc_id", "left_semi")
-    suspects = suspects.join(sized(matches, matches.measures["total"]), "doc_id")
-    columns = "content BIGINT, place INT, twin INT, is_spared BOOLEAN, start INT, end INT"
-    return _map_texts(suspects, extend, columns)
-
+    listed = sized(matches, matches.measures["total"]).select("doc_id", "matches")
+    columns = "content BIGINT, place INT, twin INT, start INT, end INT"
+    return _map_texts(texts.select("doc_id", "text").join(listed, "doc_id"), extend, columns)
 
-def _merged(windows: DataFrame, width: int, spare_copies: bool) -> DataFrame:
-    """Per document, the `starts` and `ends` of the stretches that its windows cover.
 
-    A second row, marked `as_copy`, has those of the windows that are not spared.
-    """
-    in_order = Window.partitionBy("doc_id", "as_copy").orderBy("place")
+def _merged(windows: DataFrame, width: int) -> DataFrame:
+    """Per document, the `starts` and `ends` of the stretches that its windows cover."""
+    in_order = Window.partitionBy("doc_id").orderBy("place")
 
     def is_apart(step: int) -> Column:
         distance = F.abs(F.lead("place", step).over(in_order) - F.col("place"))
         return F.coalesce(distance > width, F.lit(True))
 
-    in_both = ~F.col("is_spared") & F.lit(spare_copies)
-    as_copy = F.explode(F.when(in_both, F.lit([False, True])).otherwise(F.lit([False])))
-    borders = windows.withColumn("as_copy", as_copy).select(
+    borders = windows.select(
         "doc_id",
-        "as_copy",
         F.when(is_apart(-1), F.col("start")).alias("starts"),
         F.when(is_apart(1), F.col("end")).alias("ends"),
     )
     lists = (F.sort_array(F.collect_list(name)).alias(name) for name in ("starts", "ends"))
-    borders = borders.dropna("all", subset=["starts", "ends"])
-    return borders.groupBy("doc_id", "as_copy").agg(F.struct(*lists).alias("spans"))
+    return borders.dropna("all", subset=["starts", "ends"]).groupBy("doc_id").agg(*lists)
 
 
 def _in_later_documents(windows: DataFrame) -> DataFrame:
@@ -197,39 +171,6 @@ def _in_later_documents(windows: DataFrame) -> DataFrame:
     return both.repartition("doc_id").withColumn("is_kept", is_kept).where("NOT is_kept")
 
 
-def _copies(texts: DataFrame, matches: Stored, spans: Stored) -> Stored:
-    """The ids of the texts that, cut as copies, are near duplicates of their originals once cut.
-
-    Both are compared as they will be returned, so near-duplicate removal finds the same link.
-    """
-    found = sized(spans, spans.measures["total"])
-    pairs = sized(matches).select("doc_id", "original").dropna()
-    pairs = store(spans.rows.where("NOT as_copy").select("doc_id").join(pairs, "doc_id"), "pairs")
-    copies = texts.join(sized(pairs), "doc_id")
-    originals = texts.join(sized(pairs).selectExpr("original AS doc_id"), "doc_id", "left_semi")
-    copies = _cut(copies, found.where("as_copy"), "cut").select("doc_id", "original", "text")
-    originals = _cut(originals, found.where("NOT as_copy"), "cut").select("doc_id", "text")
-    verified = verified_copies(copies, originals)
-    # An original that is spared in turn would not be the text that was compared.
-    unsure = verified.view(verified.rows.selectExpr("doc_id AS original", "true AS is_unsure"))
-    sure = join_skewed(verified.rows, unsure, "original", "doc_id", "left")
-    return store(sure.where("is_unsure IS NULL").select("doc_id"), "spared-copies")
-
-
-def _repeated_spans(texts: DataFrame, width: int, spare_copies: bool) -> Stored:
-    total = F.sum(F.size("spans.starts"))
-    with ScratchScope(texts.sparkSession) as scope:
-        matches = _matches(texts, width, spare_copies)
-        windows = store(_extensions(texts, matches, width), "word-windows").rows
-        spans = _merged(_in_later_documents(windows), width, spare_copies)
-        spans = store(spans, "repeated-passages", total=total)
-        if spare_copies and spans.n_rows:
-            copies = sized(_copies(texts, matches, spans)).withColumn("is_copy", F.lit(True))
-            chosen = spans.rows.join(copies, "doc_id", "left").where("as_copy = (is_copy IS TRUE)")
-            spans = store(chosen.drop("is_copy"), "unspared-passages", total=total)
-        return scope.keep(spans)
-
-
 def _parts(text: Column, starts: Column, ends: Column) -> Column:
     """The pieces of `text` between byte offsets."""
 
@@ -239,23 +180,22 @@ def _parts(text: Column, starts: Column, ends: Column) -> Column:
     return let(text.cast("binary"), cut).cast("ARRAY<STRING>")
 
 
-def _cut(docs: DataFrame, spans: DataFrame, column: str) -> DataFrame:
-    """Move each document's `spans` from `text` to a list in the new `column`."""
-    found = spans.select("doc_id", F.col("spans").alias(column))
-    text, starts, ends = F.col("text"), F.col(column).starts, F.col(column).ends
+def cut_passages(docs: DataFrame, matches: Stored, width: int) -> DataFrame:
+    """Move the passages that an earlier document has from `text` to `passages`, null if none.
+
+    `docs` must hold each document with `matches` once. `line_dedup` defines a passage.
+    """
+    with ScratchScope(docs.sparkSession) as scope:
+        windows = store(_extensions(docs, matches, width), "word-windows").rows
+        spans = _merged(_in_later_documents(windows), width)
+        spans = spans.join(sized(matches).drop("matches"), "doc_id")
+        spans = scope.keep(store(spans, "repeated-passages", total=F.sum(F.size("starts"))))
+    text, starts, ends = map(F.col, ("text", "starts", "ends"))
     rest = _parts(text, F.array_prepend(ends, 0), F.array_append(starts, F.octet_length(text)))
-    return docs.join(found, "doc_id", "left").withColumns(
+    cut = docs.join(sized(spans, spans.measures["total"]), "doc_id", "left").withColumns(
         {
             "text": F.when(starts.isNull(), text).otherwise(F.array_join(rest, "")),
-            column: F.when(starts.isNull(), F.array()).otherwise(_parts(text, starts, ends)),
+            "passages": F.when(starts.isNotNull(), _parts(text, starts, ends)),
         }
     )
-
-
-def cut_passages(docs: DataFrame, column: str, min_words: int, spare_copies: bool) -> DataFrame:
-    """Move the passages that an earlier document has from `text` to a list in the new `column`.
-
-    The ids of `docs` must be unique. `line_dedup.delete_repeated_lines` defines a passage.
-    """
-    found = _repeated_spans(docs.select("doc_id", "text"), min_words, spare_copies)
-    return _cut(docs, sized(found, found.measures["total"]), column)
+    return cut.drop("starts", "ends")

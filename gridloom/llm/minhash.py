@@ -7,7 +7,8 @@
 4. Each bucket's most central member is its pivot, and all that share a bucket with a pivot are its
    family. They are compared with it: for a group of near copies, about once per document.
 5. Strays, which miss their pivot, are compared with the rest of the family, in tiles of bounded
-   size. So no bucket is capped, and only links that join components leave a task.
+   size. In a crowded family, that is only the rest that shares one of their rarest shingles. So no
+   bucket is capped, and only links that join components leave a task.
 6. Large-star and small-star steps turn the links into components.
 """
 
@@ -16,6 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from gridloom.arguments import require_int, require_share
 from gridloom.llm import ragged
 from gridloom.llm.components import connected_components
+from gridloom.llm.crowded_buckets import SetIndex, split_by_rare_shingles
 from gridloom.llm.frames import (
     add_columns,
     join_salted,
@@ -35,7 +38,7 @@ from gridloom.llm.frames import (
     unique_texts,
     without_ids,
 )
-from gridloom.llm.words import split_at_spaces
+from gridloom.llm.words import Words, split_at_spaces
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
 # A minimum is kept as 16 bits, so that the four of a band are one BIGINT.
@@ -44,6 +47,8 @@ SIGNATURE_MISS_RATE = 1e-6
 # The load of a document is its shingles plus an allowance for its signature and its row.
 ROW_LOAD = 64
 SMALL_BLOCK_LOAD, MAX_SMALL_BLOCKS, LARGE_BLOCK_LOAD = 1 << 14, 16, 1 << 20
+# From so many blocks of strays in a family, and probes in a tile, `crowded_buckets` pays off.
+CROWDED_BLOCKS, CROWDED_PROBES = 8, 8
 
 
 @dataclass(frozen=True)
@@ -64,9 +69,8 @@ class MinHash:
         require_int("bands", self.bands, 1, 250)
         require_share("threshold", self.threshold)
 
-    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted, distinct 64-bit hashes of each text's shingles."""
-        words = split_at_spaces(texts)
+    def shingles(self, words: Words) -> list[np.ndarray]:
+        """The 64-bit hashes of each text's shingles, in the order of the text."""
         hashes, n_words = words.hashes(), np.diff(words.offsets)
         counts = np.maximum(n_words - self.shingle_words + 1, n_words > 0)
         first, room = ragged.ranges(words.offsets[:-1], counts), np.repeat(n_words, counts)
@@ -75,7 +79,11 @@ class MinHash:
             word = hashes.take(first + place, mode="clip") * (place < room)
             shingles = ragged.mix(shingles + word)
         shingles = shingles.view(np.int64)
-        return [ragged.distinct(shingles[a:b]) for a, b in pairwise(ragged.offsets_of(counts))]
+        return [shingles[a:b] for a, b in pairwise(ragged.offsets_of(counts))]
+
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The sorted, distinct `shingles` of each text."""
+        return list(map(ragged.distinct, self.shingles(split_at_spaces(texts))))
 
     def signatures(self, sets: list[np.ndarray]) -> pa.ListArray:
         """One integer per band: the minima under multiply-add hashes. An empty set has no bands."""
@@ -134,7 +142,7 @@ def _sketch(texts: DataFrame, method: MinHash, whole_sets: bool) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
-def _similar(ours: np.ndarray, theirs: np.ndarray, threshold: Fraction) -> bool:
+def are_similar(ours: np.ndarray, theirs: np.ndarray, threshold: Fraction) -> bool:
     """Whether the Jaccard similarity of two sorted sets reaches the threshold."""
     common = int(np.count_nonzero(ours.take(ours.searchsorted(theirs), mode="clip") == theirs))
     union = len(ours) + len(theirs) - common
@@ -149,10 +157,13 @@ def _tile_links(
     minima = tile["signature"].flatten().to_numpy().view(np.uint16).reshape(len(tile), -1)
     sets = tile["shingles"].to_numpy(zero_copy_only=False)
     targets, tree = np.flatnonzero(~is_probe), ids.copy()
+    index = SetIndex(tile["shingles"]) if is_probe.sum() >= CROWDED_PROBES else None
     for probe in np.flatnonzero(is_probe):
         apart = targets[tree[targets] != tree[probe]]
+        if index and len(apart):
+            apart = apart[index.similar_to(probe, threshold)[apart]]
         for target in apart[(minima[apart] == minima[probe]).sum(axis=1) >= min_agreement]:
-            if tree[target] != tree[probe] and _similar(sets[probe], sets[target], threshold):
+            if tree[target] != tree[probe] and are_similar(sets[probe], sets[target], threshold):
                 tree[tree == tree[target]] = tree[probe]
                 yield ids[probe], ids[target]
 
@@ -237,39 +248,51 @@ def _pivot_tiles(families: DataFrame) -> DataFrame:
     return pivots.union(tiled.selectExpr("tile", "doc_id", "false"))
 
 
-def _stray_tiles(families: DataFrame, pivot_links: Stored) -> DataFrame:
-    """Tiles of a block of a family's strays and a block of all its members.
+def _tiled(places: DataFrame, group: str) -> DataFrame:
+    """Deal a group's probes to `n_down` blocks and the rest to `n_across`, with a tile per pair."""
+    other = "explode(sequence(0L, if(is_probe, n_across, n_down) - 1)) AS other"
+    own = "pmod(xxhash64(doc_id), if(is_probe, n_down, n_across))"
+    tile = f"xxhash64({group}, if(is_probe, {own}, other), if(is_probe, other, {own})) AS tile"
+    return places.selectExpr("*", other).selectExpr(tile, "doc_id", "is_probe")
+
+
+def _circle_tiles(circles: DataFrame) -> DataFrame:
+    load, is_probe = F.col("n_shingles") + ROW_LOAD, F.col("is_probe")
+    plans = circles.groupBy("circle").agg(
+        F.ceil(F.sum(F.when(is_probe, load)) / LARGE_BLOCK_LOAD).alias("n_down"),
+        F.ceil(F.sum(F.when(~is_probe, load)) / LARGE_BLOCK_LOAD).alias("n_across"),
+    )
+    return _tiled(join_skewed(circles, store(plans, "circle-plans"), "circle", "doc_id"), "circle")
+
+
+def _stray_tiles(
+    families: DataFrame, pivot_links: Stored, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Tiles of a block of a family's strays and a block of the members that they may resemble.
 
     Documents whose sizes allow no link across the two sides are left out.
     """
     matched = sized(pivot_links).selectExpr("a AS pivot", "b AS doc_id", "true AS matched")
-    families = families.join(matched, ["pivot", "doc_id"], "left")
     load, is_stray = F.col("n_shingles") + ROW_LOAD, F.isnull("matched")
+    families = families.join(matched, ["pivot", "doc_id"], "left").withColumn("is_stray", is_stray)
     plans = families.groupBy("pivot").agg(
         F.count("*").alias("n"),
         F.min("n_shingles").alias("smallest"),
-        F.max(F.when(is_stray, F.col("max_partner"))).alias("largest_partner"),
+        F.max(F.when(is_stray, F.col("max_partner"))).alias("largest"),
         _n_blocks(F.sum(F.when(is_stray, load))).alias("n_down"),
         _n_blocks(F.sum(load)).alias("n_across"),
     )
-    unsettled = store(plans.where("n > 1 AND smallest <= largest_partner"), "unsettled")
+    plans, tiles = plans.where("n > 1 AND smallest <= largest"), []
+    is_crowded = F.col("n_down") >= CROWDED_BLOCKS
+    unsettled = store(plans, "unsettled", n_crowded=F.count_if(is_crowded))
     members = join_skewed(families, unsettled, "pivot", "doc_id")
-    probes = members.where("matched IS NULL AND max_partner >= smallest").selectExpr(
-        "pivot",
-        "doc_id",
-        "true AS is_probe",
-        "pmod(xxhash64(doc_id), n_down) AS down",
-        "explode(sequence(0L, n_across - 1)) AS across",
-    )
-    targets = members.where("n_shingles <= largest_partner").selectExpr(
-        "pivot",
-        "doc_id",
-        "false AS is_probe",
-        "explode(sequence(0L, n_down - 1)) AS down",
-        "pmod(xxhash64(doc_id), n_across) AS across",
-    )
-    tile = "xxhash64(pivot, down, across) AS tile"
-    return probes.union(targets).selectExpr(tile, "doc_id", "is_probe")
+    if unsettled.measures["n_crowded"]:
+        circles, split = split_by_rare_shingles(members.where(is_crowded), sets, threshold)
+        members = join_skewed(members, split, "pivot", "doc_id", "left_anti")
+        tiles.append(_circle_tiles(circles))
+    roles = "stack(2, true, is_stray AND max_partner >= smallest, false, n_shingles <= largest)"
+    places = members.selectExpr("*", f"{roles} AS (is_probe, applies)").where("applies")
+    return reduce(DataFrame.union, tiles, _tiled(places, "pivot"))
 
 
 def _links(texts: DataFrame, representatives: DataFrame, method: MinHash) -> DataFrame:
@@ -280,39 +303,15 @@ def _links(texts: DataFrame, representatives: DataFrame, method: MinHash) -> Dat
     viable = store(_viable(sets, method.exact_threshold()).join(reach, "doc_id"), "viable")
     families = _families(members, viable)
     pivot_links = _verified_links(_pivot_tiles(families), sets, method)
-    stray_links = _verified_links(_stray_tiles(families, pivot_links), sets, method)
+    stray_tiles = _stray_tiles(families, pivot_links, sets, method.exact_threshold())
+    stray_links = _verified_links(stray_tiles, sets, method)
     return pivot_links.rows.union(stray_links.rows)
 
 
-def verified_copies(copies: DataFrame, originals: DataFrame, method: MinHash = MinHash()) -> Stored:
-    """The `doc_id` and `original` of those `copies` that are near duplicates of that original.
-
-    Both tables have a unique `doc_id` and a `text`. The full shingle sets are compared.
-    """
-    threshold = method.exact_threshold()
-    part, whole = threshold.as_integer_ratio()
-
-    def to_sets(texts: pa.Array) -> list[pa.Array]:
-        return [_as_lists(method.shingle_sets(texts))]
-
-    def with_sets(docs: DataFrame, name: str) -> DataFrame:
-        renamed = docs.withColumnRenamed("text", name)
-        return add_columns(renamed, F.col(name), f"{name} ARRAY<BIGINT>", to_sets)
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = (batch[name].to_numpy(zero_copy_only=False) for name in ("ours", "theirs"))
-            is_copy = [_similar(ours, theirs, threshold) for ours, theirs in zip(*sets)]
-            yield batch.select(["doc_id", "original"]).filter(pa.array(is_copy, pa.bool_()))
-
-    with ScratchScope(copies.sparkSession) as scope:
-        ours = store(with_sets(copies, "ours"), "sets").rows
-        theirs = with_sets(originals.withColumnRenamed("doc_id", "original"), "theirs")
-        sizes = F.size("ours").cast("bigint"), F.size("theirs").cast("bigint")
-        may_be_similar = (F.least(*sizes) * whole >= F.greatest(*sizes) * part) & (sizes[0] > 0)
-        pairs = join_salted(ours, theirs, "original", "doc_id").where(may_be_similar)
-        verified = pairs.mapInArrow(verify, pairs.select("doc_id", "original").schema)
-        return scope.keep(store(verified, "verified-copies"))
+def with_shingles(docs: DataFrame, text: str, name: str, method: MinHash) -> DataFrame:
+    """Add the set of shingles of the column `text` as the column `name`."""
+    schema = f"{name} ARRAY<BIGINT>"
+    return add_columns(docs, F.col(text), schema, lambda own: [_as_lists(method.shingle_sets(own))])
 
 
 def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:

@@ -78,6 +78,18 @@ def test_edited_copies_can_be_spared_while_quoted_passages_go(spark):
     assert rows(result, "doc_id", "text") == [(0, texts[0]), (1, texts[1]), (2, "before after")]
 
 
+def test_edited_copies_keep_their_lines_or_lose_only_what_the_original_does(spark, either_plan):
+    quote, first, second = ([prose(40, f"{name} {n}") for n in range(8)] for name in "abc")
+    texts = [quote, first, [*first[:4], "an edit", *first[4:]], quote + second]
+    texts += [[*quote, *second, "an edit"], [*first[:4], prose(200, 1)]]
+    texts = ["\n".join(lines) for lines in texts]
+    result = drop_repeated_lines(documents(spark, texts), min_words=50, spare_copies=True)
+    found = dict(rows(result, "doc_id", "text"))
+    rest = "\n".join(second)
+    assert list(found.values()) == [*texts[:3], rest, f"{rest}\nan edit", prose(200, 1)]
+    assert [n for n, *_, kept in brute_force.near_duplicates(found) if not kept] == [2, 4]
+
+
 def test_texts_that_only_look_like_copies_are_not_spared(spark, as_at_scale):
     opening, quote, body = prose(60, 1), prose(400, 2), prose(60, 3)
     texts = {n: f"{opening} {prose(100, 10 + n)}" for n in (0, 1)}

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridloom.llm import minhash
 from gridloom.llm.inputs import read_table
@@ -42,6 +43,38 @@ def test_groups_equal_those_from_all_pairs(spark, either_plan, monkeypatch):
     assert rows(minhash.near_duplicates(documents(spark, texts))) == ordered(expected)
 
 
+def templated(count, n_blocks, n_parts, chance):
+    """Pages of one template, each with a few blocks that other pages use too."""
+    template, blocks = words(200, "template"), [words(15, f"block {n}") for n in range(n_blocks)]
+    parts = (chance.sample(blocks, chance.choice(n_parts)) for _ in range(count))
+    return dict(enumerate(" ".join(sum(own, template)) for own in parts))
+
+
+def test_crowded_families_lose_no_link_by_being_split(spark, either_plan, monkeypatch):
+    monkeypatch.setattr(minhash, "CROWDED_BLOCKS", 1)
+    texts = templated(500, 120, [3, 4, 4, 4, 5, 6], random.Random(2))
+    texts |= {1000 + doc_id: text for doc_id, text in families().items()}
+    expected = brute_force.near_duplicates(texts)
+    assert 100 < sum(kept for doc_id, *_, kept in expected if doc_id < 500) < 450
+    assert rows(minhash.near_duplicates(documents(spark, texts))) == ordered(expected)
+
+
+def test_the_pairs_compared_in_a_template_grow_like_its_pages(spark, monkeypatch):
+    n_pairs, verified_links = [], minhash._verified_links
+
+    def watched(places, *others):
+        tiles = places.groupBy("tile").agg(F.expr("count_if(is_probe) * count_if(NOT is_probe) n"))
+        n_pairs[-1] += tiles.selectExpr("sum(n)").first()[0]
+        return verified_links(places, *others)
+
+    monkeypatch.setattr(minhash, "_verified_links", watched)
+    for count in (2_000, 16_000):
+        n_pairs.append(0)
+        pages = templated(count, count // 2, [4], random.Random(3))
+        minhash.near_duplicates(documents(spark, pages))
+    assert n_pairs[0] < 2_000**2 / 4 and n_pairs[1] < 12 * n_pairs[0]
+
+
 def test_the_query_equals_all_pairs_on_the_sample(spark, sample_dir):
     texts = dict(rows(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     expected = brute_force.near_duplicates(texts)
