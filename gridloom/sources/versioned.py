@@ -55,13 +55,6 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.folder} holds no completely written table")
         return [self._folder_of(version) for version in self._live]
 
-    def tag(self) -> int | None:
-        """The tag of the latest write. It tells a job that is run again how far it got."""
-        if not self.exists():
-            return None
-        marker = CHANGES if len(self._live) > 1 else SNAPSHOT
-        return self._files.read_json(f"{self._folder_of(self._live[-1])}/{marker}").get("tag")
-
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned DataFrame.
 
@@ -89,17 +82,17 @@ class VersionedTable:
         untouched = rows.join(changed_keys, key, "left_anti").select(columns)
         return untouched.union(latest.where("age = 1 AND deleted IS NOT TRUE").select(columns))
 
-    def replace(self, rows: DataFrame, tag: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
         n_buckets = self._layout()["n_buckets"] if self.cluster and self.exists() else 1
-        layout = {"cluster": self.cluster, "n_buckets": n_buckets, "tag": tag}
+        layout = {"cluster": self.cluster, "n_buckets": n_buckets}
         folder = self._write(rows, SNAPSHOT, layout)
         if self.cluster:
             needed = min(math.ceil(self._files.size(folder) / BUCKET_BYTES), MAX_BUCKETS)
             if needed > 2 * n_buckets:
                 self._write(self.read(), SNAPSHOT, layout | {"n_buckets": needed})
 
-    def upsert(self, rows: DataFrame, tag: int | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key. If they have a column `deleted`, true deletes the key.
 
         Only `rows` are written, so the cost does not depend on the size of the table.
@@ -108,11 +101,11 @@ class VersionedTable:
             raise ValueError("changing single rows needs a key")
         if not self.exists():
             present = rows.where("NOT deleted") if "deleted" in rows.columns else rows
-            self.replace(present.drop("deleted"), tag)
+            self.replace(present.drop("deleted"))
             return
-        self._write(rows, CHANGES, self._layout() | {"tag": tag})
+        self._write(rows, CHANGES, self._layout())
         if self._needs_snapshot():
-            self.replace(self.read(), tag)
+            self.replace(self.read())
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. Only their own partitions are read."""

@@ -1,7 +1,8 @@
 """Live tables over the stream of sensor readings.
 
 Each job is a running aggregate whose state per key has a fixed size, so a stuck sensor is
-combined before the shuffle and a batch touches only the keys that it has readings for.
+combined before the shuffle and a batch touches only the keys that it has readings for. The jobs
+that count readings also keep each id in Spark's state, since a copy may come at any later time.
 """
 
 from itertools import product
@@ -32,7 +33,6 @@ from gridloom.rules import Rule
 from gridloom.sources.by_area import cell_table
 from gridloom.sources.scratch import materialize
 from gridloom.sources.versioned import VersionedTable
-from gridloom.streaming.copies import start_totals
 from gridloom.streaming.runner import start_updates
 
 # Larger tiles need fewer rows of state, but rewrite more alerts for each new reading.
@@ -43,22 +43,20 @@ def _timed(readings: DataFrame, grids: DataFrame) -> DataFrame:
     return valid_positions(readings.where("observed_at IS NOT NULL"), grids, "reading_id")
 
 
-def _valid(readings: DataFrame, grids: DataFrame) -> DataFrame:
+def _valid_once(readings: DataFrame, grids: DataFrame) -> DataFrame:
     valid = valid_positions(readings, grids, "reading_id")
-    return valid.selectExpr("reading_id", *CELL, "nvl(v, 0) AS v", "observed_at")
+    slim = valid.selectExpr("reading_id", *CELL, "nvl(v, 0) AS v", "observed_at")
+    return slim.dropDuplicates(["reading_id"])
 
 
 def start_cell_totals(
     readings: DataFrame, grids: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table `cells`: each cell's value sum, number of readings and latest observation."""
-
-    def to_parts(fresh: DataFrame) -> DataFrame:
-        return fresh.selectExpr(*CELL, "v", "1 AS n_rows", "observed_at AS last_observed_at")
-
-    totals = ["sum(v) AS v", "sum(n_rows) AS n_rows", "max(last_observed_at) AS last_observed_at"]
-    valid, table = _valid(readings, grids), cell_table(readings.sparkSession, f"{output}/cells")
-    return start_totals(valid, "reading_id", to_parts, totals, table, output, interval)
+    totals = ["sum(v) AS v", "count(*) AS n_rows", "max(observed_at) AS last_observed_at"]
+    cells = _valid_once(readings, grids).groupBy(*CELL).agg(*map(F.expr, totals))
+    table = cell_table(readings.sparkSession, f"{output}/cells")
+    return start_updates(cells, table.upsert, output, interval)
 
 
 def start_daily_maps(
@@ -140,33 +138,26 @@ def start_tile_activity(
 ) -> StreamingQuery:
     """Keep the table `activity`: readings, cells and value per tile and sliding time window.
 
-    The bitmaps `positions_<n>` make the count of distinct cells exact in a fixed space.
+    The state has a bit per position, which makes the count of distinct cells exact.
     """
     require_int("tile_side", tile_side, 1, 64)
-    bitmaps = [f"positions_{word}" for word in range(-(-(tile_side**2) // 64))]
-    place = f"int((i - 1) % {tile_side} * {tile_side} + (j - 1) % {tile_side}) AS place"
-
-    def to_parts(fresh: DataFrame) -> DataFrame:
-        return fresh.selectExpr(
+    n_cells = " + ".join(
+        f"bit_count(bit_or(if(place div 64 = {word}, shiftleft(1L, place % 64), 0L)))"
+        for word in range(-(-(tile_side**2) // 64))
+    )
+    totals = ["count(*) AS n_readings", f"bigint({n_cells}) AS n_cells", "sum(v) AS total_v"]
+    key, by_hour = [*GRID, *TILE, "window_start"], period_of("window_start", 3600)
+    activity = (
+        _valid_once(readings, grids)
+        .selectExpr(
             "*",
-            place,
+            f"int((i - 1) % {tile_side} * {tile_side} + (j - 1) % {tile_side}) AS place",
             f"{tile_of('i', tile_side)} AS tile_i",
             f"{tile_of('j', tile_side)} AS tile_j",
-            "1 AS n_readings",
-            "v AS total_v",
-            *(
-                f"if(place div 64 = {word}, shiftleft(1L, place % 64), 0L) AS {bitmap}"
-                for word, bitmap in enumerate(bitmaps)
-            ),
-        ).withColumn("window_start", F.window("observed_at", length, slide).start)
-
-    totals = [
-        "sum(n_readings) AS n_readings",
-        f"bigint({' + '.join(f'bit_count(bit_or({bitmap}))' for bitmap in bitmaps)}) AS n_cells",
-        "sum(total_v) AS total_v",
-        *(f"bit_or({bitmap}) AS {bitmap}" for bitmap in bitmaps),
-    ]
-    key, by_hour = [*GRID, *TILE, "window_start"], period_of("window_start", 3600)
+        )
+        .withColumn("window_start", F.window("observed_at", length, slide).start)
+        .groupBy(key)
+        .agg(*map(F.expr, totals))
+    )
     table = VersionedTable(readings.sparkSession, f"{output}/activity", key, cluster=by_hour)
-    valid = _valid(readings, grids)
-    return start_totals(valid, "reading_id", to_parts, totals, table, output, interval)
+    return start_updates(activity, table.upsert, output, interval)

@@ -22,10 +22,10 @@ STATE_DEFAULTS = {
 }
 
 
-def start_batches(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], output: str, interval: str | None
+def start_updates(
+    stream: DataFrame, store: Callable[[DataFrame], None], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Start or resume a query that hands each batch and its number to `store`.
+    """Start or resume a query that hands each batch to `store`, after a stop perhaps once more.
 
     Its progress is kept in `output`. It looks for new input every `interval`, such as "1 minute".
     Without one it ends once it has worked off what is there. A batch's scratch tables end with it.
@@ -33,7 +33,7 @@ def start_batches(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with ScratchScope(spark):
-            store(batch, batch_id)
+            store(batch)
 
     spark, writer = stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(run)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -45,10 +45,3 @@ def start_batches(
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def start_updates(
-    updates: DataFrame, store: Callable[[DataFrame], None], output: str, interval: str | None
-) -> StreamingQuery:
-    """Like `start_batches`, for a `store` that may be given the same rows twice."""
-    return start_batches(updates, lambda rows, _: store(rows), output, interval)

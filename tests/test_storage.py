@@ -64,8 +64,8 @@ def test_a_writer_lists_the_versions_only_at_first(spark, table, monkeypatch):
     table.replace(spark.createDataFrame([(0, "a", 0)], SCHEMA))
     assert table.exists()
     monkeypatch.delattr(Files, "matching")
-    table.upsert(spark.createDataFrame([(0, "a", 1)], SCHEMA), tag=7)
-    assert (rows(table.read()), table.tag()) == ([(0, "a", 1)], 7)
+    table.upsert(spark.createDataFrame([(0, "a", 1)], SCHEMA))
+    assert rows(table.read()) == [(0, "a", 1)]
 
 
 def test_a_scope_deletes_its_own_scratch_tables_unless_they_are_kept(spark, scratch_dir):

@@ -90,8 +90,8 @@ def test_batches_a_crash_and_restarts(spark, awkward_dir, tmp_path, monkeypatch,
         tables = (read_table(spark, awkward_dir, name) for name in others)
         start(stream, *tables, output, **options).awaitTermination()
 
-    def upsert_and_crash(table, *changes_and_tag):
-        upsert(table, *changes_and_tag)
+    def upsert_and_crash(table, changes):
+        upsert(table, changes)
         raise OSError("stopped before the batch was recorded")
 
     deliver(awkward_dir, tmp_path, feed, 0)
@@ -107,13 +107,15 @@ def test_batches_a_crash_and_restarts(spark, awkward_dir, tmp_path, monkeypatch,
     assert_same_table(table.read().select(expected.column_names), expected)
 
 
-def test_seen_ids_are_kept_as_bitmaps(spark, sample_dir, tmp_path):
+def test_ids_and_totals_are_in_the_state_of_the_stream(spark, sample_dir, tmp_path):
     feed = stream_table(spark, sample_dir, "cell_readings")
-    grids = read_table(spark, sample_dir, "grids")
-    readings.start_cell_totals(feed, grids, str(tmp_path)).awaitTermination()
-    seen, cells = (VersionedTable(spark, f"{tmp_path}/{name}").read() for name in ("seen", "cells"))
-    n_ids, n_rows = seen.selectExpr("sum(bit_count(id_bits))", "count(*)").first()
-    assert cells.selectExpr("sum(n_rows)").first()[0] == n_ids > 10 * n_rows
+    query = readings.start_cell_totals(feed, read_table(spark, sample_dir, "grids"), str(tmp_path))
+    query.awaitTermination()
+    progress = query.recentProgress[0]
+    cells = VersionedTable(spark, f"{tmp_path}/cells").read()
+    expected = cells.selectExpr("sum(n_rows) AS dedupe", "count(*) AS stateStoreSave").first()
+    assert {s.operatorName: s.numRowsUpdated for s in progress.stateOperators} == expected.asDict()
+    assert "watermark" not in progress.eventTime
 
 
 @pytest.mark.usefixtures("small_buckets")
