@@ -1,6 +1,7 @@
 """Applying an edit feed to stored grids and to the maps published from them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import CELL, GRID
 from gridloom.operators.blocks import FIRST_I, FIRST_J, occupancy, unpack
@@ -15,7 +16,7 @@ from gridloom.operators.edits import (
 from gridloom.operators.neighbors import filter_once
 from gridloom.rules import Rule
 from gridloom.sources.by_area import block_table, cell_table
-from gridloom.sources.scratch import ScratchScope, materialize
+from gridloom.sources.scratch import ScratchScope, materialize, store
 from gridloom.sources.versioned import VersionedTable
 
 NEVER_EDITED = ("cast(NULL AS TIMESTAMP_NTZ) AS changed_at", "cast(NULL AS BIGINT) AS change_id")
@@ -59,6 +60,10 @@ def apply_delta(delta: DataFrame, map_folder: str) -> None:
     published.upsert(delta.selectExpr(*CELL, "delta = 'removed' AS deleted"))
 
 
+def _has_batch(delta: VersionedTable, batch: int | None) -> bool:
+    return delta.exists() and not delta.read().where(F.col("batch") == batch).isEmpty()
+
+
 def refresh_cleaned(
     stored: DataFrame, changes: DataFrame, grids: DataFrame, output: str, rule: Rule
 ) -> DataFrame:
@@ -68,6 +73,9 @@ def refresh_cleaned(
     first run reads `stored`. The tables `blocks` and `edits` keep the edited cells and each
     position's winning edit, so batches may overlap and come in any order. A run reads only the
     areas around its edits, and writes only what they change.
+
+    The stored delta names its `batch` by a hash of the edits. A run that repeats the last batch,
+    as after a stop, keeps that delta, although the map may hold it already.
     """
     spark = stored.sparkSession
     blocks, applied = block_table(spark, f"{output}/blocks"), cell_table(spark, f"{output}/edits")
@@ -76,16 +84,20 @@ def refresh_cleaned(
         blocks.replace(occupancy(stored, grids))
         published.replace(unpack(filter_once(blocks.read(), rule)).selectExpr(*CELL))
     with ScratchScope(spark):
-        winners = materialize(latest_edits(check_edits(changes, grids)), "winners")
+        checksum = F.bit_xor(F.xxhash64("change_id"))
+        latest = store(latest_edits(check_edits(changes, grids)), "winners", batch=checksum)
+        winners, batch = latest.rows, latest.measures["batch"]
         if applied.exists():
             winners = materialize(_newer_than(winners, applied.read(near=winners)), "newer")
         near = materialize(blocks_near(winners), "near")
         edited = materialize(edit_blocks(blocks.read(near=near), near), "edited")
-        corners = near.selectExpr(*GRID, f"{FIRST_I} AS i", f"{FIRST_J} AS j")
-        delta.replace(cleaned_delta(edited, occupancy(published.read(near=corners), grids), rule))
+        if not _has_batch(delta, batch):
+            corners = near.selectExpr(*GRID, f"{FIRST_I} AS i", f"{FIRST_J} AS j")
+            changes = cleaned_delta(edited, occupancy(published.read(near=corners), grids), rule)
+            delta.replace(changes.withColumn("batch", F.lit(batch).cast("bigint")))
         apply_delta(delta.read(), published.folder)
         changed = edited.where("edited != 0").drop("edited")
         blocks.upsert(changed.selectExpr("*", "bits = 0 AS deleted"))
         # This comes last, so that a run that was stopped applies its edits again.
         applied.upsert(winners.selectExpr(*CELL, "changed_at", "change_id"))
-    return delta.read()
+    return delta.read().drop("batch")

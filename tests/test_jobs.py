@@ -149,6 +149,27 @@ def test_the_refreshed_map_equals_a_fresh_one(spark, awkward_dir, out, written):
     assert_same_table(written("map"), fresh)
 
 
+@pytest.mark.parametrize("last_written", ["delta", "map", "blocks", "edits"])
+def test_a_stopped_refresh_ends_like_an_unbroken_one(
+    spark, awkward_dir, out, written, monkeypatch, last_written
+):
+    sources = tables(spark, awkward_dir, "stored_cells", "cell_changes", "grids")
+    method = "replace" if last_written == "delta" else "upsert"
+    write = getattr(VersionedTable, method)
+
+    def write_and_stop(table, content):
+        write(table, content)
+        if table.folder.endswith(last_written):
+            raise OSError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(VersionedTable, method, write_and_stop)
+        edits.refresh_cleaned(*sources, out, DENOISE)
+    delta = edits.refresh_cleaned(*sources, out, DENOISE)
+    assert_same_table(delta, sql(awkward_dir, feeds.GRID_REFRESH_CLEANED_SQL))
+    assert_same_table(written("map"), sql(awkward_dir, feeds.REFRESHED_MAP_SQL))
+
+
 @pytest.mark.usefixtures("small_buckets")
 @pytest.mark.parametrize("halves", [(0, 1), (1, 0)])
 def test_edit_batches_in_either_order_equal_one_run(spark, awkward_dir, out, written, halves):
