@@ -65,6 +65,8 @@ ODD_REPLIES = [
     "note\n\n" + RECORD.format("SPARK", 0, 1, 2) + "\n**DONE SPARK**\ntam=16; tempos: in",
     "x" + RECORD.format("MPI", 8, 1, 1) + "\n**DONE MPI**\n" + RECORD.format("MPI", 4, 0, 0),
     RECORD.format("SPARK", 4, 5, 999999999.999) + "\n" + RECORD.format("MPI", 1234567890, 1, 1),
+    RECORD.format("MPI", 64, 2, 3).replace("DONE MPI", "RESULTADO CORRETO"),
+    RECORD.format("SPARK", 64, 4, 5).replace("DONE", "RESULTADO"),
     "",
     None,
 ]
