@@ -5,12 +5,13 @@ Seen from an observer, a pixel lies in one of four quadrants, `ahead` steps alon
 in the way of the longer lines whose bearings lie within half a step of it. A target is hidden by
 the steepest of the nearer pixels in its way: its horizon.
 
-Quadrants are cut into rings by distance, and rings into sectors by bearing, with a bounded number of
-pixels. Besides those, a sector needs from each nearer ring only the pixels that form its skyline.
+Quadrants are cut into rings by distance, and rings into sectors by bearing, with a bounded number
+of pixels. Besides those, a sector needs from each nearer ring only the pixels that form its
+skyline.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,155 +20,168 @@ from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.functions.coordinates import EXTENT, GRID
-from gridloom.operators.groups import map_groups, members
-from gridloom.operators.joins import join_lookup, join_on, stripe_salt, union_all
+from gridloom.operators.groups import counting, map_groups, numbered
+from gridloom.operators.joins import join_lookup, join_on, stripe_salt
 from gridloom.operators.rasters import distinct_rows
 from gridloom.operators.stacks import integers
 from gridloom.operators.tiles import per_tile
 from gridloom.operators.windows import Columns
 from gridloom.sources.scratch import materialize, store
 
-SECTOR_PIXELS, RING_STEPS = 1 << 17, 1 << 13
 # Heights are counted in hundredths, and from the observer's eye.
 HEIGHT_UNITS = 100
-BEYOND_ALL = 1 << 31
 OBSERVER = ("observer_i", "observer_j")
-# The axis and sign of a quadrant, how far it has pixels, and between which steps aside.
-QUADRANT = ("is_vertical", "sign", "reach", "min_aside", "max_aside")
-SIGHT = "ahead BIGINT, aside BIGINT, {} BIGINT"
-
-
-class Pixels(NamedTuple):
-    """The pixels of some sectors. Not all of them are targets there."""
-
-    sector: np.ndarray
-    ahead: np.ndarray
-    aside: np.ndarray
-    height: np.ndarray
-    is_target: np.ndarray
-
-    def edges(self) -> np.ndarray:
-        """The first bearing that each pixel covers, and then the first one behind each."""
-        return np.concatenate([(self.aside + half) / self.ahead for half in (-0.5, 0.5)])
-
-
-def _pixels(sectors: pa.RecordBatch) -> Pixels:
-    sector, fields = members(sectors, "pixels")
-    return Pixels(sector, *map(integers, fields))
-
-
-def _horizons(
-    pixels: Pixels, sector: np.ndarray, bearing: np.ndarray, ahead: np.ndarray
-) -> np.ndarray:
-    """The steepest pixel in the way of each line of sight, or -1.
-
-    The lines are the leaves of a segment tree, in the order of their bearings. On each level a
-    pixel covers at most two nodes, and each node has a running horizon from near to far.
-    """
-    count = len(pixels.ahead)
-    bearings, rank = np.unique(np.concatenate([bearing, pixels.edges()]), return_inverse=True)
-    keys = np.concatenate([sector, pixels.sector, pixels.sector]) * len(bearings) + rank
-    lines = np.argsort(keys[: len(bearing)])
-    first, end = np.searchsorted(keys[lines], keys[len(bearing) :]).reshape(2, count)
-    whole, rest = np.divmod(pixels.height, pixels.ahead)
-    by_steepness = np.lexsort((rest / pixels.ahead, whole))
-    first, end, distance = first[by_steepness], end[by_steepness], pixels.ahead[by_steepness]
-    steepness, node, ahead = np.arange(count), np.arange(len(lines)), ahead[lines]
-    steepest = np.full(len(lines), -1)
-    while (remain := first < end).any():
-        first, end, steepness = first[remain], end[remain], steepness[remain]
-        at_first, at_end = first & 1 == 1, end & 1 == 1
-        covered = np.concatenate([first[at_first], end[at_end] - 1])
-        covering = np.concatenate([steepness[at_first], steepness[at_end]])
-        outward = np.argsort(places := covered << 32 | distance[covering])
-        running = np.append(-1, np.maximum.accumulate((covered * count + covering)[outward]))
-        n_nearer = np.searchsorted(places[outward], node << 32 | ahead)
-        steepest = np.maximum(steepest, running[n_nearer] - node * count)
-        first, end, node = (first + 1) >> 1, end >> 1, node >> 1
-    horizons = np.empty_like(steepest)
-    horizons[lines] = np.append(by_steepness, -1)[steepest]
-    return horizons
+# How many steps a grid's pixels reach into each quadrant.
+REACHES = ("north", "south", "west", "east")
+PIXEL = np.dtype([("ahead", "i4"), ("aside", "i4"), ("height", "i8"), ("is_target", "?")])
+BUNDLE = "quadrant INT, tile_i BIGINT, tile_j BIGINT, pixels BINARY"
+
+
+@dataclass(frozen=True)
+class Sectors:
+    """Rings are `ring_steps` wide, and are cut into sectors of about `n_pixels`."""
+
+    n_pixels: int = 1 << 16
+    ring_steps: int = 1 << 12
+
+    def __post_init__(self) -> None:
+        require_int("n_pixels", self.n_pixels, 1)
+        require_int("ring_steps", self.ring_steps, 1, self.n_pixels)
+
+    def _bundles(self, rows: pa.RecordBatch, place: np.ndarray, pixels: np.ndarray) -> Columns:
+        """Pack pixels, given with their row, quadrant and ring, for each sector that they cover."""
+        row, quadrant, ring = place
+        reaches = np.array([integers(rows[name]) for name in REACHES])
+        reach, across, steps = reaches[quadrant, row], ~quadrant & 2, self.ring_steps
+        area = 2 * np.minimum(reach, (ring + 1) * steps) * np.minimum(reach, steps)
+        n_sectors, nearest = area // self.n_pixels + 1, ring * steps + 1
+        ahead, aside = (pixels[name].astype(np.int64) for name in ("ahead", "aside"))
+
+        def sector(aside: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+            return np.clip((aside + ahead) * n_sectors // (2 * ahead), 0, n_sectors - 1)
+
+        leftmost, rightmost = -reaches[across, row], reaches[across + 1, row]
+        first = np.maximum(sector(2 * aside - 1, 2 * ahead), sector(leftmost, nearest))
+        last = np.minimum(sector(2 * aside + 1, 2 * ahead), sector(rightmost, nearest))
+        copy, further = counting(np.maximum(last - first + 1, 0))
+        pixels, address = pixels.take(copy), [quadrant[copy], ring[copy], first[copy] + further]
+        pixels["is_target"] &= address[-1] == sector(aside, ahead)[copy]
+        bundle, example = numbered(integers(rows["view"])[row[copy]], *address)
+        packed = np.split(pixels.take(np.argsort(bundle)), np.cumsum(np.bincount(bundle)))[:-1]
+        return row[copy[example]], *(part[example] for part in address), list(map(bytes, packed))
+
+    def own_bundles(self, rows: pa.RecordBatch) -> Columns:
+        """The pixels of raster rows. One on a diagonal is in the way in both of its quadrants."""
+        elements = rows["vals"].flatten()
+        known = elements.is_valid().to_numpy(zero_copy_only=False)
+        row, column = (part[known] for part in counting(integers(rows["vals"].value_lengths())))
+        i, from_i, from_j, eye = (integers(rows[name])[row] for name in ("i", *OBSERVER, "eye"))
+        heights = np.rint(elements.drop_null().to_numpy() * float(HEIGHT_UNITS)) - eye
+        offsets = np.array([i - from_i, column + 1 - from_j])
+        axis, pixel = np.nonzero(np.abs(offsets) >= np.maximum(np.abs(offsets[::-1]), 1))
+        along, aside = offsets[axis, pixel], offsets[1 - axis, pixel]
+        ahead = np.abs(along)
+        fields = [ahead, aside, heights[pixel], (axis == 0) | (ahead > np.abs(aside))]
+        place = np.array([row[pixel], 2 * axis + (along > 0), (ahead - 1) // self.ring_steps])
+        return self._bundles(rows, place, np.asarray(np.rec.fromarrays(fields, PIXEL)))
+
+    def carried_bundles(self, skylines: pa.RecordBatch) -> Columns:
+        """The pixels of skylines, each for a further `ring`."""
+        names = ("quadrant", "ring", "ahead", "aside", "height")
+        quadrant, ring, *fields = (integers(skylines[name]) for name in names)
+        pixels = np.asarray(np.rec.fromarrays([*fields, np.zeros_like(ring)], PIXEL))
+        return self._bundles(skylines, np.array([np.arange(len(ring)), quadrant, ring]), pixels)
+
+
+class _SightLines:
+    """The pixels of some sectors, from the flattest to the steepest."""
+
+    def __init__(self, sectors: pa.RecordBatch) -> None:
+        bundles = sectors["bundles"].flatten().to_pylist()
+        owners = integers(sectors["bundles"].value_parent_indices())
+        pixels = np.frombuffer(b"".join(bundles), PIXEL)
+        whole, rest = np.divmod(pixels["height"], pixels["ahead"])
+        order = np.lexsort((rest / pixels["ahead"], whole))
+        self.sector = np.repeat(owners, [len(data) // PIXEL.itemsize for data in bundles])[order]
+        columns = (pixels[name].astype(np.int64)[order] for name in PIXEL.names)
+        self.ahead, self.aside, self.height, self.is_target = columns
+
+    def _ranked(self, targets: np.ndarray) -> list[np.ndarray]:
+        """The ranks of the first bearing that each pixel covers, the first behind, and targets."""
+        bearings = [(self.aside + shift) / self.ahead for shift in (-0.5, 0.5, 0)]
+        _, rank = np.unique(np.concatenate([*bearings[:2], bearings[2][targets]]), False, True)
+        rank += np.concatenate([self.sector, self.sector, self.sector[targets]]) * len(rank)
+        return np.split(rank, [len(self.sector), 2 * len(self.sector)])
+
+    @staticmethod
+    def _levels(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From a segment tree's leaves up, the nodes that make up some ranges, and their ranges."""
+        owner = np.arange(len(first))
+        while len(remain := np.flatnonzero(first < end)):
+            first, end, owner = first[remain], end[remain], owner[remain]
+            left, right = np.flatnonzero(first & 1 == 1), np.flatnonzero(end & 1 == 1)
+            yield np.append(first[left], end[right] - 1), np.append(owner[left], owner[right])
+            first, end = (first + 1) >> 1, end >> 1
+
+    def horizons(self) -> tuple[np.ndarray, np.ndarray]:
+        """The targets, and for each the steepest nearer pixel in its way, or -1.
+
+        The targets are the leaves of the tree, and each node has a running horizon from near to
+        far.
+        """
+        first, end, bearing = self._ranked(targets := np.flatnonzero(self.is_target))
+        targets, outward = targets[np.argsort(bearing)], np.argsort(self.ahead)
+        n_nearer = np.searchsorted(self.ahead[outward], self.ahead[targets])
+        above, steepest = np.arange(len(targets)), np.full(len(targets), -1)
+        for node, pixel in self._levels(*np.sort(bearing).searchsorted([first, end])[:, outward]):
+            entries = np.sort(node << 32 | pixel)
+            pixel = entries & 0xFFFFFFFF
+            running = np.maximum.accumulate(np.append(-1, entries - pixel + outward[pixel]))
+            so_far = running[np.searchsorted(entries, above << 32 | n_nearer)] - (above << 32)
+            above, steepest = above >> 1, np.maximum(steepest, so_far)
+        return targets, steepest
+
+    def skyline(self) -> np.ndarray:
+        """The pixels that are the steepest of their sector at any bearing."""
+        edges, ranges = np.unique(self._ranked(np.arange(0))[:2], return_inverse=True)
+        leaves, steepest = np.arange(len(edges)), np.full(len(edges), -1)
+        for level, (node, pixel) in enumerate(self._levels(*ranges.reshape(2, -1))):
+            covering = np.full((len(edges) >> level) + 1, -1)
+            np.maximum.at(covering, node, pixel)
+            steepest = np.maximum(steepest, covering[leaves >> level])
+        return np.flatnonzero(np.bincount(steepest + 1)[1:])
 
 
 def _rises(sectors: pa.RecordBatch) -> Columns:
-    pixels = _pixels(sectors)
-    sector, ahead, aside, height, _ = (column[pixels.is_target > 0] for column in pixels)
-    horizon = _horizons(pixels, sector, aside / ahead, ahead)
-    whole, rest = np.divmod(pixels.height[horizon], pixels.ahead[horizon])
-    lacking = ahead * whole - (-ahead * rest) // pixels.ahead[horizon] - height
-    return sector, ahead, aside, np.maximum(-(-lacking // HEIGHT_UNITS), 0) * (horizon >= 0)
+    lines = _SightLines(sectors)
+    targets, horizon = lines.horizons()
+    ahead, distance = lines.ahead[targets], lines.ahead[horizon]
+    whole, rest = np.divmod(lines.height[horizon], distance)
+    lacking = ahead * whole - (-ahead * rest) // distance - lines.height[targets]
+    rises = np.maximum(-(-lacking // HEIGHT_UNITS), 0) * (horizon >= 0)
+    return lines.sector[targets], ahead, lines.aside[targets], rises
 
 
 def _skylines(sectors: pa.RecordBatch) -> Columns:
-    """The pixels that are the horizon of any bearing, seen from behind the whole sector."""
-    pixels = _pixels(sectors)
-    sector = np.tile(pixels.sector, 2)
-    seen = np.unique(_horizons(pixels, sector, pixels.edges(), np.full(len(sector), BEYOND_ALL)))
-    return [column[seen[seen >= 0]] for column in pixels[:4]]
-
-
-def _in_sectors(
-    pixels: DataFrame, keys: Sequence[str], sector_pixels: int, ring_steps: int
-) -> DataFrame:
-    """Gather pixels in each sector `tile_j` of their ring `tile_i` in which they are in the way."""
-
-    def sector(aside: str, ahead: str) -> str:
-        return f"least(({aside} + {ahead}) * n_sectors div (2 * {ahead}), n_sectors - 1)"
-
-    nearest = f"(tile_i * {ring_steps} + 1)"
-    area = f"2 * least(reach, (tile_i + 1) * {ring_steps}) * least(reach, {ring_steps})"
-    first = f"greatest({sector('2 * aside - 1', '2 * ahead')}, {sector('min_aside', nearest)}, 0)"
-    last = f"least({sector('2 * aside + 1', '2 * ahead')}, {sector('max_aside', nearest)})"
-    copies = (
-        pixels.selectExpr("*", f"{area} div {sector_pixels} + 1 AS n_sectors")
-        .selectExpr("*", f"{first} AS first", f"{last} AS last")
-        .selectExpr("*", "explode(if(first <= last, sequence(first, last), NULL)) AS tile_j")
-    )
-    is_target = f"int(is_target AND tile_j = {sector('aside', 'ahead')})"
-    return per_tile(copies, keys, f"collect_list(struct(ahead, aside, lift, {is_target})) pixels")
+    seen = (lines := _SightLines(sectors)).skyline()
+    return [column[seen] for column in (lines.sector, lines.ahead, lines.aside, lines.height)]
 
 
 def _viewpoints(rows: DataFrame, observers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The observers that stand on a pixel, with their `eye` and the box of their grid's pixels."""
+    """The observers that stand on a pixel, with their `eye`, `REACHES` and a number `view`."""
     tallest = observers.groupBy(*by, "i", "j").agg(F.max("eye_height").alias("eye_height"))
-    boxes = rows.groupBy(*by, *EXTENT).agg(
-        F.expr("min(i) AS top"),
-        F.expr("max(i) AS bottom"),
-        F.expr("bigint(least(max(size(vals)), width)) AS east"),
-    )
+    box = ("min(i) AS top", "max(i) AS bottom", "least(max(size(vals)), width) AS length")
+    boxes = rows.groupBy(*by, *EXTENT).agg(*map(F.expr, box))
     ground = "if(j BETWEEN 1 AND width, get(vals, int(j - 1)), NULL)"
-    standing = join_on(tallest, rows, by, ["i"]).selectExpr(
+    eye = f"bigint(round({ground} * {HEIGHT_UNITS}L + eye_height * {HEIGHT_UNITS}L)) AS eye"
+    standing = join_on(tallest, rows, by, ["i"]).selectExpr("*", eye).where("eye IS NOT NULL")
+    distances = ("i", "j", "i - top", "bottom - i", "j - 1", "length - j")
+    return join_on(standing, boxes, by, EXTENT).selectExpr(
         *by,
         *EXTENT,
-        "bigint(i) AS observer_i",
-        "bigint(j) AS observer_j",
-        f"bigint(round({ground} * {HEIGHT_UNITS}L + eye_height * {HEIGHT_UNITS}L)) AS eye",
-    )
-    return join_on(standing.where("eye IS NOT NULL"), boxes, by, EXTENT)
-
-
-def _in_quadrants(rows: DataFrame, viewpoints: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each pixel once per observer, or on a diagonal twice: in the way on both of its sides."""
-
-    def quadrant(ahead: str, aside: str, is_target: str) -> str:
-        ends = {"i": ("top", "bottom"), "j": ("1", "east")}
-        (back, front), sides = ([f"{end} - observer_{a}" for end in ends[a]] for a in ahead + aside)
-        frame = f"{ahead == 'i'}, if(d{ahead} < 0, -1, 1), if(d{ahead} < 0, -({back}), {front})"
-        return f"{frame}, {', '.join(sides)}, abs(d{ahead}), d{aside}, {is_target}"
-
-    both = f"{quadrant('i', 'j', 'true')}, {quadrant('j', 'i', 'abs(dj) > abs(di)')}"
-    return (
-        join_lookup(rows, viewpoints, by, EXTENT, stripe_salt(j="1"))
-        .selectExpr("*", "posexplode(slice(vals, 1, int(east))) AS (place, v)")
-        .where("v IS NOT NULL")
-        .selectExpr("*", "i - observer_i AS di", "place + 1 - observer_j AS dj")
-        .selectExpr(
-            *by,
-            *OBSERVER,
-            f"bigint(round(v * {HEIGHT_UNITS}L)) - eye AS lift",
-            f"stack(2, {both}) AS ({', '.join(QUADRANT)}, ahead, aside, is_target)",
-        )
-        .where("ahead >= greatest(abs(aside), 1)")
+        "eye",
+        "monotonically_increasing_id() AS view",
+        *(f"bigint({value}) AS {name}" for value, name in zip(distances, OBSERVER + REACHES)),
     )
 
 
@@ -180,11 +194,7 @@ def highest_pixels(rows: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
 
 
 def viewshed(
-    rows: DataFrame,
-    observers: DataFrame,
-    by: Sequence[str] = GRID,
-    sector_pixels: int = SECTOR_PIXELS,
-    ring_steps: int = RING_STEPS,
+    rows: DataFrame, observers: DataFrame, by: Sequence[str] = GRID, sectors: Sectors = Sectors()
 ) -> DataFrame:
     """For each observer and pixel of a grid, whether it `is_visible`, and else by what `rise`.
 
@@ -194,26 +204,33 @@ def viewshed(
     blocks the line if it is strictly higher; missing data never does. `rise` is the smallest whole
     height to add to the target so that nothing blocks. Bearings are exact up to 2^25 steps.
     """
-    require_int("sector_pixels", sector_pixels, 1)
-    require_int("ring_steps", ring_steps, 1, sector_pixels)
     rows = materialize(distinct_rows(rows.where("size(vals) > 0"), by), "rows")
-    farthest = "greatest(observer_i - top, bottom - observer_i, observer_j - 1, east - observer_j)"
-    viewpoints = store(_viewpoints(rows, observers, by), "eyes", reach=F.max(F.expr(farthest)))
-    keys, last_ring = [*by, *OBSERVER, *QUADRANT], f"(reach - 1) div {ring_steps}"
-    pixels = _in_quadrants(rows, viewpoints.rows, by)
-    pixels = pixels.selectExpr("*", f"(ahead - 1) div {ring_steps} AS tile_i")
-    if (viewpoints.measures["reach"] or 0) > ring_steps:
-        inner = _in_sectors(pixels.where(f"tile_i < {last_ring}"), keys, sector_pixels, ring_steps)
-        skylines = map_groups(inner, keys, _skylines, SIGHT.format("lift"), "size(pixels)")
-        further = f"explode(sequence((ahead - 1) div {ring_steps} + 1, {last_ring})) AS tile_i"
-        carried = skylines.distinct().selectExpr("*", "false AS is_target", further)
-        pixels = union_all([pixels, carried])
-    sectors = _in_sectors(pixels, keys, sector_pixels, ring_steps)
-    targets = map_groups(sectors, keys, _rises, SIGHT.format("rise"), "size(pixels)").selectExpr(
+    viewpoints = store(_viewpoints(rows, observers, by), "eyes", reach=F.max(F.greatest(*REACHES)))
+    view = [*by, *OBSERVER, *REACHES, "view"]
+
+    def per_sector(bundles: DataFrame, kernel: Callable, amount: str) -> DataFrame:
+        keys, size = [*view, "quadrant"], f"sum(length(pixels)) div {PIXEL.itemsize} AS n"
+        gathered = per_tile(bundles, keys, "collect_list(pixels) AS bundles", size)
+        return map_groups(gathered, keys, kernel, f"ahead LONG, aside LONG, {amount} LONG", "n")
+
+    seen = join_lookup(rows, viewpoints.rows, by, EXTENT, stripe_salt(j="1"))
+    seen = seen.withColumn("vals", F.expr("slice(vals, 1, int(observer_j + east))"))
+    bundles = map_groups(seen, view, sectors.own_bundles, BUNDLE, "size(vals)")
+    if (viewpoints.measures["reach"] or 0) > (steps := sectors.ring_steps):
+        bundles = materialize(bundles, "bundles")
+        last_ring = f"(array({', '.join(REACHES)})[quadrant] - 1) div {steps}"
+        skylines = per_sector(bundles.where(f"tile_i < {last_ring}"), _skylines, "height")
+        further = f"explode(sequence((ahead - 1) div {steps} + 1, {last_ring})) AS ring"
+        carried = skylines.distinct().selectExpr("*", further)
+        n_covered = f"2 + (ring + 1) * {steps}L * {steps} div {sectors.n_pixels} div ahead"
+        carried = map_groups(carried, view, sectors.carried_bundles, BUNDLE, n_covered)
+        bundles = bundles.union(carried)
+    along = "if(quadrant % 2 = 0, -ahead, ahead)"
+    targets = per_sector(bundles, _rises, "rise").selectExpr(
         *by,
         *OBSERVER,
-        "observer_i + if(is_vertical, sign * ahead, aside) AS i",
-        "observer_j + if(is_vertical, aside, sign * ahead) AS j",
+        f"observer_i + if(quadrant < 2, {along}, aside) AS i",
+        f"observer_j + if(quadrant < 2, aside, {along}) AS j",
         "rise = 0 AS is_visible",
         "rise",
     )

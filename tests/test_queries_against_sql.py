@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridloom.plans import boards, cleaning, feeds, focal, layout, learning
+from gridloom.plans import boards, cleaning, feeds, focal, layout, learning, terrain
 from gridloom.plans.index import all_queries, stated_in_sql
 from tests.helpers import assert_same_table, sql
 
@@ -25,6 +25,7 @@ def test_query_equals_its_sql(spark, data_dir, name):
         focal.zonal_statistics,
         layout.grid_unpack_rows,
         learning.rule_scorecard,
+        terrain.raster_viewshed,
     ],
 )
 def test_salted_joins_give_the_same_result(spark, awkward_dir, query):

@@ -49,14 +49,14 @@ def test_prominence_equals_flooding_from_each_summit(spark, tile_side):
 
 @pytest.mark.parametrize("sector_pixels, ring_steps", [(200, 100), (40, 7), (1, 1)])
 def test_viewsheds_equal_tracing_each_line_of_sight(spark, sector_pixels, ring_steps, monkeypatch):
-    chance, largest, in_sectors = random.Random(ring_steps), [], viewsheds._in_sectors
+    chance, largest, per_tile = random.Random(ring_steps), [], viewsheds.per_tile
 
     def watched(*arguments):
-        sectors = in_sectors(*arguments)
-        largest.append(sectors.selectExpr("max(size(pixels))").first()[0])
-        return sectors
+        gathered = per_tile(*arguments)
+        largest.append(gathered.selectExpr("max(n)").first()[0])
+        return gathered
 
-    monkeypatch.setattr(viewsheds, "_in_sectors", watched)
+    monkeypatch.setattr(viewsheds, "per_tile", watched)
     standing = [
         (name, cell, chance.choice([0.0, 1.75, 20.0]))
         for name, (*_, values) in SURFACES.items()
@@ -67,8 +67,9 @@ def test_viewsheds_equal_tracing_each_line_of_sight(spark, sector_pixels, ring_s
         [(name, *cell, height) for name, cell, height in standing + idle],
         "grid_id STRING, i BIGINT, j BIGINT, eye_height DOUBLE",
     )
-    options = {"sector_pixels": sector_pixels, "ring_steps": ring_steps}
-    assert rows(viewsheds.viewshed(row_frame(spark, SURFACES), observers, **options)) == ordered(
+    sectors = viewsheds.Sectors(sector_pixels, ring_steps)
+    views = viewsheds.viewshed(row_frame(spark, SURFACES), observers, sectors=sectors)
+    assert rows(views) == ordered(
         (name, *cell, *row)
         for name, cell, height in standing
         for row in brute_force.sight_lines(SURFACES[name][2], cell, Fraction(height))
