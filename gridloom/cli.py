@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from gridloom.affine import AffineMap
-from gridloom.jobs import boards, cleaning, edits, history, maps, readings, service_logs
+from gridloom.jobs import boards, cleaning, edits, history, indexing, maps, readings, service_logs
 from gridloom.plans.index import all_queries
 from gridloom.rules import Rule
 from gridloom.sources.scratch import ScratchScope
@@ -28,6 +28,7 @@ JOBS = {
     "refresh": edits.refresh_cleaned,
     "history": history.record_history,
     "burn-polygons": maps.publish_polygon_map,
+    "index": indexing.index_cells,
     "regrid": maps.publish_regridded,
     "surfaces": maps.publish_surfaces,
     "contours": maps.publish_contours,

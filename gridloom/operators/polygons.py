@@ -1,8 +1,8 @@
 """Burning polygons into grids with a table of edges and scanlines, exactly and all in the JVM.
 
 Cell (i, j) is the square between the points (i - 1, j - 1) and (i, j), and is covered if its center
-is. A *ring table* has a row per closed ring: its grid and extent, its polygon, any value `ring` that
-tells the polygon's rings apart, `is_hole`, and `corners`, an array of points `i`, `j`.
+is. A *ring table* has a row per closed ring: its grid and extent, its polygon, any value `ring`
+that tells the polygon's rings apart, `is_hole`, and `corners`, an array of points `i`, `j`.
 
 Edges are dealt to bands of rows, so no task needs a whole polygon. The crossings of a row pair up
 to spans, which carry what is inside across any number of tiles. Cells are never shuffled.
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.functions.coordinates import EXTENT, GRID, tile_of
+from gridloom.operators.joins import hash_salt, join_popular, union_all
 from gridloom.operators.tiles import copy_along, distribute
+from gridloom.sources.scratch import materialize
 
 SUBDIVISIONS = 1_000_000
 TILE_SIDE = 64
+LINE = ("i", "tile_j")
 WIDE = "DECIMAL(38, 0)"
 # Lying on an edge counts for more than lying in any number of holes.
 ON_EDGE = 1 << 31
@@ -151,6 +154,16 @@ def covered_spans(
     )
 
 
+def _cut_at_tiles(spans: DataFrame, side: int) -> DataFrame:
+    tiles = f"explode(sequence({tile_of('first_j', side)}, {tile_of('last_j', side)})) AS tile_j"
+    return spans.selectExpr("*", f"{tile_of('i', side)} AS tile_i", tiles).withColumns(
+        {
+            "first_j": F.expr(f"greatest(first_j, tile_j * {side} + 1)"),
+            "last_j": F.expr(f"least(last_j, (tile_j + 1) * {side})"),
+        }
+    )
+
+
 def burn_polygons(
     rings: DataFrame,
     polygon_id: str = "polygon_id",
@@ -163,13 +176,9 @@ def burn_polygons(
     Spans are cut at the tiles and equal pieces are combined, so a tile's work has a bound however
     many polygons overlap on it.
     """
-    tiles = f"sequence({tile_of('first_j', tile_side)}, {tile_of('last_j', tile_side)})"
     largest = F.max(polygon_id).alias(polygon_id)
     pieces = (
-        covered_spans(rings, polygon_id, by, subdivisions, tile_side)
-        .selectExpr("*", f"{tile_of('i', tile_side)} AS tile_i", f"explode({tiles}) AS tile_j")
-        .withColumn("first_j", F.expr(f"greatest(first_j, tile_j * {tile_side} + 1)"))
-        .withColumn("last_j", F.expr(f"least(last_j, (tile_j + 1) * {tile_side})"))
+        _cut_at_tiles(covered_spans(rings, polygon_id, by, subdivisions, tile_side), tile_side)
         .groupBy(*by, "tile_i", "tile_j", "i", "first_j", "last_j")
         .agg(largest, F.count("*").alias("n_polygons"))
     )
@@ -180,3 +189,32 @@ def burn_polygons(
         .agg(largest, F.sum("n_polygons").alias("n_polygons"))
         .select(*by, "i", "j", polygon_id, "n_polygons")
     )
+
+
+def polygon_statistics(
+    rings: DataFrame,
+    cells: DataFrame,
+    polygon_id: str = "polygon_id",
+    by: Sequence[str] = GRID,
+    subdivisions: int = SUBDIVISIONS,
+    tile_side: int = TILE_SIDE,
+) -> DataFrame:
+    """The `area` of each polygon's `covered_spans`, and the count, sum and extremes of its cells.
+
+    Polygons may overlap or cover nothing. Empty positions never become rows.
+    """
+    spans = materialize(covered_spans(rings, polygon_id, by, subdivisions, tile_side), "spans")
+    polygon, salt = [*by, polygon_id], hash_salt(polygon_id).of_row
+    lines = cells.groupBy(*by, "i", F.expr(f"{tile_of('j', tile_side)} AS tile_j"))
+    lines = lines.agg(F.expr("collect_list(struct(j, v)) AS cells"))
+    met = join_popular(_cut_at_tiles(spans, tile_side), lines.hint("merge"), by, LINE, salt)
+    values = met.selectExpr("*", "inline(cells)").where("j BETWEEN first_j AND last_j")
+    areas = spans.selectExpr(*polygon, "last_j - first_j + 1 AS area")
+    parts = union_all([rings.select(polygon), areas, values.select(*polygon, "v")])
+    return parts.groupBy(polygon).agg(
+        F.expr("nvl(sum(area), 0) AS area"),
+        F.expr("count(v) AS n_cells"),
+        F.expr("nvl(sum(v), 0) AS total_v"),
+        F.expr("min(v) AS min_v"),
+        F.expr("max(v) AS max_v"),
+    )

@@ -8,6 +8,7 @@ from gridloom.operators.blocks import unpack
 from gridloom.operators.holes import find_holes, sieve
 from gridloom.operators.outlines import trace_outlines
 from gridloom.operators.pieces import REGION
+from gridloom.operators.polygons import outline_rings, polygon_statistics
 from gridloom.operators.shape_catalog import shape_catalog
 from gridloom.plans import inputs
 
@@ -42,6 +43,14 @@ def region_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.selectExpr("* EXCEPT (corners)", f"{text} AS corners")
 
 
+def region_enclosed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the earlier survey held within the outer outline of each patch, its holes included."""
+    outlines = trace_outlines(inputs.seen_blocks(spark, data_dir)).where("NOT is_hole")
+    cells = inputs.stored_cells(spark, data_dir)
+    statistics = polygon_statistics(outline_rings(outlines), cells, "ring", subdivisions=2)
+    return statistics.selectExpr("grid_id", "ring.*", "* EXCEPT (grid_id, ring)")
+
+
 def region_shape_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of the occupied patches, however turned or mirrored, and how often each recurs."""
     return shape_catalog(regions.label_regions(inputs.seen_blocks(spark, data_dir)))

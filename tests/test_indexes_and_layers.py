@@ -7,10 +7,12 @@ from itertools import pairwise, product
 import pyarrow.parquet as pq
 import pytest
 
+from gridloom import cli
 from gridloom.functions.hilbert import LAST, hilbert_key, key_ranges
 from gridloom.operators.layout import clip
 from gridloom.sources.layers import join_layers, read_layer, write_layer
 from gridloom.sources.spatial_index import read_boxes, with_hilbert_key, write_indexed
+from gridloom.sources.tables import read_table
 from tests.helpers import cell_frame, ordered, plan_of, random_cells, rows
 
 SIDE = 512
@@ -82,6 +84,12 @@ def test_several_boxes_and_cells_beyond_the_curve(spark, tmp_path):
     assert rows(read_boxes(spark, folder)) == []
 
 
+def test_the_command_line_builds_an_index(spark, awkward_dir, tmp_path):
+    cli.main(["index", "--input", awkward_dir, "--output", folder := f"{tmp_path}/cells"])
+    cells, box = read_table(spark, awkward_dir, "stored_cells"), ((-9, 4), (2, 300))
+    assert rows(read_boxes(spark, folder, box)) == rows(clip(cells, *box))
+
+
 def test_layers_join_without_a_shuffle_even_in_a_catalog_that_forgot_them(spark, tmp_path):
     cells = {}
     for seed, name in enumerate("abc"):
@@ -95,7 +103,8 @@ def test_layers_join_without_a_shuffle_even_in_a_catalog_that_forgot_them(spark,
     assert len(sizes) == 5 and max(sizes) < 1.5 * min(sizes)
 
     a, b, c = cells.values()
-    for how, names, kept in [("left", "abc", a), ("inner", "abc", a & b & c), ("full", "ab", a | b)]:
+    joins = [("left", "abc", a), ("inner", "abc", a & b & c), ("full", "ab", a | b)]
+    for how, names, kept in joins:
         joined = join_layers(*(read_layer(spark, f"{tmp_path}/{name}") for name in names), how=how)
         expected = ((*cell, *(1 if cell in cells[n] else None for n in names)) for cell in kept)
         assert rows(joined) == ordered(expected)

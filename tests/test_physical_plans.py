@@ -14,7 +14,17 @@ from gridloom.operators.layout import rasterize
 from gridloom.operators.pieces import find_pieces
 from gridloom.operators.service_logs import in_answer_periods, request_outcomes
 from gridloom.operators.support import space_time_support
-from gridloom.plans import cleaning, comparison, feeds, focal, layout, neighbors, rasters, shapes
+from gridloom.plans import (
+    cleaning,
+    comparison,
+    feeds,
+    focal,
+    layout,
+    neighbors,
+    rasters,
+    shapes,
+    storage,
+)
 from gridloom.sources.scratch import materialize
 from tests.helpers import plan_of
 
@@ -28,6 +38,7 @@ def shuffles(plan):
     [
         (layout.grid_with_halo, 0),
         (neighbors.grid_expand_neighbors, 0),
+        (storage.grid_hilbert_keys, 0),
         (layout.grid_occupancy, 1),
         (layout.grid_pyramid, 1),
         (cleaning.grid_filter, 2),

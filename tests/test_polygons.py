@@ -5,18 +5,27 @@ import re
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
 from gridloom import cli
 from gridloom.operators.blocks import unpack
 from gridloom.operators.outlines import trace_outlines
-from gridloom.operators.polygons import burn_polygons, covered_spans, outline_rings, polygon_rings
+from gridloom.operators.polygons import (
+    burn_polygons,
+    covered_spans,
+    outline_rings,
+    polygon_rings,
+    polygon_statistics,
+)
 from gridloom.plans.inputs import seen_blocks
+from gridloom.plans.regions import region_enclosed_cells
+from gridloom.plans.sql_parts import SEEN, STORED
 from gridloom.sources.tables import JOB_SCHEMAS
 from gridloom.sources.versioned import VersionedTable
-from tests import made_up
-from tests.helpers import ordered, plan_of, rows
+from tests import brute_force, made_up
+from tests.helpers import cell_frame, ordered, plan_of, rows, sql_grids
 
 
 def polygon_frame(spark, polygons, height, width, number="DECIMAL(24, 3)"):
@@ -59,7 +68,8 @@ def test_tangled_overlapping_polygons_equal_testing_each_center(spark, tile_side
         return list(zip(coordinates, coordinates))[: chance.randint(1, 9)]
 
     polygons = [
-        (chance.choice([None, *"abcdefg"]), n, [ring() for _ in range(1 + n % 3)]) for n in range(60)
+        (chance.choice([None, *"abcdefg"]), n, [ring() for _ in range(1 + n % 3)])
+        for n in range(60)
     ]
     polygons.append((polygons[5][0], 99, polygons[5][2]))
     burned = burn_polygons(polygon_frame(spark, polygons, 11, 13), tile_side=tile_side)
@@ -87,6 +97,31 @@ def test_outlines_burn_back_to_their_cells_with_holes_and_islands(spark, data_di
     assert rows(burn_polygons(rings, subdivisions=2), *cell) == rows(unpack(blocks), *cell)
 
 
+def test_the_cells_within_each_outline(spark, data_dir):
+    stored, expected = sql_grids(data_dir, f"WITH {STORED} SELECT * FROM stored"), []
+    for grid_id, (*_, seen) in sql_grids(data_dir, f"WITH {SEEN} SELECT *, 1 FROM seen").items():
+        values = stored[grid_id][2] if grid_id in stored else {}
+        for *start, is_hole, _, corners in brute_force.outlines(seen):
+            inside, east = set(), max(j for _, j in corners)
+            for (a, west), (b, _) in zip(corners, [*corners[1:], corners[0]]):
+                beside = range(min(a, b) + 1, max(a, b) + 1), range(west + 1, east + 1)
+                inside ^= set(product(*beside))
+            found = [values[cell] for cell in inside if cell in values]
+            totals = len(found), sum(found), min(found, default=None), max(found, default=None)
+            expected += [] if is_hole else [(grid_id, *start, len(inside), *totals)]
+    assert rows(region_enclosed_cells(spark, data_dir)) == ordered(expected)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_statistics_of_polygons_that_overlap_or_cover_nothing(spark):
+    triangle, outside = [(0, 0), (0, 4), (4, 0)], [(-9, 0), (-9, 4), (-1, 0)]
+    polygons = [(None, 1, [triangle]), (None, 2, [triangle]), (None, 3, [outside])]
+    cells = cell_frame(spark, {None: (4, 4, {(1, 4): 5, (2, 1): -2, (4, 4): 9})})
+    found = polygon_statistics(polygon_frame(spark, polygons, 4, 4, "INT"), cells, tile_side=3)
+    covering = [(None, n, 10, 2, 3, -2, 5) for n in (1, 2)]
+    assert rows(found) == [*covering, (None, 3, 0, 0, 0, None, None)]
+
+
 def test_spans_cost_by_the_perimeter_and_odd_rings_do_no_harm(spark):
     wide = [(0.0, 0.0), (None, 4.0), (0.0, 2e9), None, (2.0, 2e9), (float("nan"), 0.0), (2.0, 0.0)]
     polygons = [("a", 1, [wide, None, []]), ("a", 2, None), ("a", 3, [])]
