@@ -28,8 +28,9 @@ def publish_polygon_map(
     `polygons` has `grid_id`, `polygon_id` and `rings`: the outer ring and any holes, each an array
     of points `i`, `j`. Where polygons overlap, the largest id wins, and `n_polygons` counts them.
     """
-    listed = with_listed_extent(polygons.select("grid_id", "polygon_id", "rings"), grids, "polygon_id")
-    return _published(burn_polygons(polygon_rings(listed), subdivisions=subdivisions), output, "map")
+    polygons = polygons.select("grid_id", "polygon_id", "rings")
+    rings = polygon_rings(with_listed_extent(polygons, grids, "polygon_id"))
+    return _published(burn_polygons(rings, subdivisions=subdivisions), output, "map")
 
 
 def publish_regridded(

@@ -1,8 +1,9 @@
 """Contour lines of rasters by marching squares, stitched across tiles.
 
-Pixel (i, j) lies at the point (i, j). A line crosses *sides*, each between a pixel and the one below
-it or to its right. A side's number orders it by that pixel's row and column and then by direction.
-A *path* lists a line's sides in the order of travel, with the `share` of each at which it crosses.
+Pixel (i, j) lies at the point (i, j). A line crosses *sides*, each between a pixel and the one
+below it or to its right. A side's number orders it by that pixel's row and column and then by
+direction. A *path* lists a line's sides in the order of travel, with the `share` of each at which
+it crosses.
 """
 
 from collections.abc import Sequence
@@ -63,7 +64,7 @@ def _fragments(windows: Windows, levels: Sequence[float], offset: float) -> Colu
     for level in levels:
         crossed = np.flatnonzero((lowest <= level + offset) & (highest > level + offset))
         is_high = corners[:, crossed] > level + offset
-        # Clockwise, a segment leads from a falling side past the low corners to the next rising one.
+        # Clockwise, a segment leads from a falling side past low corners to the next rising one.
         falling, square = np.nonzero(is_high & ~np.roll(is_high, -1, axis=0))
         n_low = 1 + np.argmax([is_high[(falling + n) % 4, square] for n in (2, 3, 4)], axis=0)
         ends, square = np.array([falling, (falling + n_low) % 4]), crossed[square]

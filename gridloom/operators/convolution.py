@@ -25,9 +25,9 @@ from gridloom.operators.windows import Columns, Windows, gather_strips, map_wind
 
 MIN_WINDOW_SIDE = 512
 MAX_RADIUS = 1024
-# While the lengths of two vectors multiply to less than 2^44, their convolution in double precision
+# While the lengths of two vectors multiply to less than 2^43, their convolution in double precision
 # is off by less than a half (Percival, 2003).
-EXACT_BITS = 44
+EXACT_BITS = 43
 
 
 def dome(radius: int) -> np.ndarray:

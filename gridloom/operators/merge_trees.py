@@ -46,7 +46,7 @@ class Nodes(NamedTuple):
 
 
 class Graph(NamedTuple):
-    """Nodes, of which the earlier wins a tie, and links from `a` to `b` at `levels` up to theirs."""
+    """Nodes, of which the earlier wins a tie, and links `a` to `b` at `levels` up to theirs."""
 
     nodes: Nodes
     a: np.ndarray
@@ -125,7 +125,7 @@ def _merge(graph: Graph, side: int) -> Columns:
 
 
 def _joined(squares: pa.RecordBatch) -> Graph:
-    """The graph of the open trees of each square, which have the pixels on their seams in common."""
+    """The graph of the open trees of each square, which share the pixels on their seams."""
     square, fields = members(squares, "nodes")
     i, j, v, n_pixels, lowest, levels, to_i, to_j = (integers(f.drop_null()) for f in fields)
     linked = np.flatnonzero(fields[-1].is_valid())
@@ -145,7 +145,7 @@ def _settled(trees: DataFrame, by: Sequence[str], side: int) -> DataFrame:
     larger = {name: F.expr(f"{name} div {SQUARE_GROWTH}") for name in TILE}
     gathered, side = f"collect_list(struct({', '.join(NODE)})) AS nodes", side * SQUARE_GROWTH
     squares, keys = per_tile(trees.where("is_open").withColumns(larger), by, gathered), [*by, *TILE]
-    joined = map_groups(squares, keys, lambda some: _merge(_joined(some), side), TREE, "size(nodes)")
+    joined = map_groups(squares, keys, lambda few: _merge(_joined(few), side), TREE, "size(nodes)")
     later = materialize(_settled(joined, by, side), "settled")
     awaited = later.selectExpr(*by, "i AS to_i", "j AS to_j", "struct(lowest, saddle_v) AS shared")
     tied = join_on(trees.where("NOT is_open"), awaited.hint("merge"), by, ["to_i", "to_j"])
@@ -161,5 +161,8 @@ def find_saddles(
     That is the highest level at which links lead to a higher node. If there is none it is null, and
     `lowest` is the lowest of all that can be reached. A plateau's first node has all its pixels.
     """
-    trees = map_windows(tiles, [*by, *TILE], lambda some: _merge(graph_of(some), side), TREE, side, 1)
-    return _settled(trees, by, side)
+
+    def merge(windows: Windows) -> Columns:
+        return _merge(graph_of(windows), side)
+
+    return _settled(map_windows(tiles, [*by, *TILE], merge, TREE, side, halo=1), by, side)

@@ -1,8 +1,8 @@
 """Dense fields on overlapping tiles, at several resolutions, for iterations that span a grid.
 
-A row of a *patch table* is addressed to a tile of a `level`. It holds `patches`: named rectangles of
-numbers that are to be added into that tile's window. Level 0 has the grid's own positions, and each
-further one has a node at every `factor`th position of the one before.
+A row of a *patch table* is addressed to a tile of a `level`. It holds `patches`: named rectangles
+of numbers that are to be added into that tile's window. Level 0 has the grid's own positions, and
+each further one has a node at every `factor`th position of the one before.
 """
 
 from collections import defaultdict
@@ -104,7 +104,8 @@ class Tile:
         total = np.zeros((layers, *(self.shape if shape is None else shape)))
         for patch in self.row["patches"][0].values:
             if patch["name"].as_py() == name:
-                start, size = np.array([patch[field].as_py() for field in range(1, 5)]).reshape(2, 2)
+                start = np.array([patch["top"].as_py(), patch["west"].as_py()])
+                size = patch["rows"].as_py(), patch["columns"].as_py()
                 values = np.frombuffer(patch["data"].as_buffer()).reshape(layers, *size)
                 _part(total, start, start + size)[:] += values
         return total
@@ -126,7 +127,8 @@ class Tile:
         for place in _places(first // side, last // side):
             origin, limit = self.tiling.window(place, extent)
             low, high = np.maximum(start, origin), np.minimum(end, limit)
-            self._post((level, *place), name, _part(values, low - start, high - start), low - origin)
+            overlap = _part(values, low - start, high - start)
+            self._post((level, *place), name, overlap, low - origin)
 
     def hand_down(self, name: str, values: np.ndarray) -> None:
         """Send each tile below this one the nodes of a field that enclose its window."""

@@ -28,7 +28,7 @@ from gridloom.operators.windows import Columns, Windows, map_windows
 from gridloom.sources.scratch import materialize_and_check, store
 
 OFFER = "i BIGINT, j BIGINT, best DOUBLE"
-COST_TILE_SIDE = 1024
+COST_TILE_SIDE, MAX_ELONGATION = 1024, 256
 BEYOND_ALL_VALUES = 1 << 62
 
 
@@ -151,8 +151,8 @@ def cost_distance(
     is narrower than `tile_side` are as much longer.
     """
     require_int("tile_side", tile_side, 1)
-    keys = [*by, *EXTENT]
-    side = f"({tile_side**2}L div least(greatest(least(height, width), 1), {tile_side}))"
+    keys, breadth = [*by, *EXTENT], f"greatest(least(height, width, {tile_side}), 1)"
+    side = f"least({tile_side**2}L div {breadth}, {MAX_ELONGATION * tile_side})"
     entries = copy_to_tiles(sources, side, reach=1).selectExpr("*", "struct(i, j) AS entry")
     tiles = raster_tiles(rows, by, side, halo=1, sources=entries)
     is_split = f"greatest(height, width) > {side}"

@@ -29,8 +29,7 @@ SURFACE = "i BIGINT, j BIGINT, is_known BOOLEAN, value DOUBLE, residual DOUBLE"
 ONE_TILE = 1 << 31
 # Larger values would overflow when they are squared.
 MAX_VALUE = 1e100
-# The solvers only estimate the energy of their error. They have been seen to fall short by a factor
-# of about 5, and are allowed this one.
+# The solvers only estimate the energy of their error, and may fall short by this factor.
 ESTIMATE_MARGIN = 100
 
 
@@ -38,17 +37,18 @@ def _boxes(cells: DataFrame, by: Sequence[str], absolute: float, relative: float
     """Each grid's box, with the rows `above` and columns `before` it, and when to stop solving.
 
     An error's energy is the sum of its squared differences between neighbors. It is 0 at the cells,
-    so at n steps from one it is at most the root of n times that energy.
+    so its square is nowhere more than that energy times the electrical resistance across the box.
     """
     tolerance = absolute + relative * (F.max("v") - F.min("v"))
-    steps = F.expr("greatest(max(i) - min(i), max(j) - min(j), 1)")
+    sides = [F.max(axis) - F.min(axis) + 1 for axis in "ij"]
+    resistance = F.greatest(*sides) / F.least(*sides) + 2 * F.ln(F.least(*sides))
     return cells.groupBy(*by, *EXTENT).agg(
         F.expr("min(i) - 1 AS above"),
         F.expr("min(j) - 1 AS before"),
-        F.expr("max(i) - min(i) + 1 AS n_rows"),
-        F.expr("max(j) - min(j) + 1 AS n_columns"),
+        sides[0].alias("n_rows"),
+        sides[1].alias("n_columns"),
         F.expr("(min(v) + max(v)) / 2 AS middle"),
-        (tolerance**2 / steps / ESTIMATE_MARGIN).alias("max_energy"),
+        (tolerance**2 / resistance / ESTIMATE_MARGIN).alias("max_energy"),
     )
 
 
@@ -119,9 +119,9 @@ def interpolate_surface(
         raise ValueError("the absolute tolerance must be positive, the relative one not negative")
     cells = cells.selectExpr(*by, *EXTENT, "i", "j", "double(v) AS v")
     cells = cells.where(F.abs("v") < MAX_VALUE)
-    area = f"greatest(n_rows, {SIDE}L) * greatest(n_columns, {SIDE}L)"
+    area = F.expr(f"greatest(n_rows, {SIDE}L) * greatest(n_columns, {SIDE}L)")
     boxes = store(
-        _boxes(cells, by, absolute, relative).selectExpr("*", f"{area} > {tiling.side**2} is_large"),
+        _boxes(cells, by, absolute, relative).withColumn("is_large", area > tiling.side**2),
         "boxes",
         longest=F.expr("max(if(is_large, greatest(n_rows, n_columns), 0))"),
     )

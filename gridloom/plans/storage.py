@@ -19,7 +19,8 @@ def grid_hilbert_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 GRID_HILBERT_KEYS_SQL = f"""
 WITH RECURSIVE {STORED},
 descent AS (
-    SELECT grid_id, i, j, i - 1 AS y, j - 1 AS x, 1::BIGINT << {LEVELS - 1} AS half, 0::BIGINT AS key
+    SELECT grid_id, i, j, i - 1 AS y, j - 1 AS x, 1::BIGINT << {LEVELS - 1} AS half,
+           0::BIGINT AS key
     FROM stored
     UNION ALL
     SELECT grid_id, i, j,

@@ -1,4 +1,4 @@
-"""Queries in which a pixel depends on others at a wide range: surfaces, lines, summits and views."""
+"""Queries in which a position depends on far ones: surfaces, lines, summits and views."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # The tests are many small queries, whose time goes into planning and compiling them.
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.artifact.isolation.enabled", "false")

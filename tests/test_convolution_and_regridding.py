@@ -90,7 +90,7 @@ def by_exact_clipping(values, m):
     for (i, j), v in values.items():
         square = [(i - 1, j - 1), (i - 1, j), (i, j), (i, j - 1)]
         corners = [(m.yy * y + m.yx * x + m.y0, m.xy * y + m.xx * x + m.x0) for y, x in square]
-        near = (range(math.floor(min(axis)) + 1, math.ceil(max(axis)) + 1) for axis in zip(*corners))
+        near = (range(math.floor(min(at)) + 1, math.ceil(max(at)) + 1) for at in zip(*corners))
         for target in product(*near):
             if area := area_within(corners, *target):
                 parts[target].append((area, v))

@@ -86,7 +86,8 @@ def test_a_corridor_of_64_tiles_takes_few_steps(spark, monkeypatch):
     corridor = row_frame(spark, {"a": (3, 2048, channel)})
     filled = routes.fill_depressions(corridor, tile_side=32)
     assert rows(filled.drop("grid_id")) == ordered(brute_force.filled_levels(3, 2048, channel))
-    costs = routes.cost_distance(corridor, cell_frame(spark, {"a": (3, 2048, {(2, 1)})}), tile_side=32)
+    source = cell_frame(spark, {"a": (3, 2048, {(2, 1)})})
+    costs = routes.cost_distance(corridor, source, tile_side=32)
     found = {(i, j): route for _, i, j, *route in rows(costs)}
     brute_force.assert_cheapest_routes(channel, {(2, 1)}, found)
     assert len(trees) == 4 and len(written) <= 8 and max(step.n_rows for step in written) <= 6

@@ -48,8 +48,8 @@ def test_published_surfaces_and_their_report(spark, data_dir, tmp_path):
     for grid_id, n_known, n_filled, max_residual in report:
         surface, gaps = found[grid_id], []
         for cell in surface.keys() - grids[grid_id][2]:
-            near = [surface[n][1] - surface[cell][1] for n in brute_force.around(cell) if n in surface]
-            gaps.append(abs(sum(near) / len(near)))
+            near = [surface[n][1] for n in brute_force.around(cell) if n in surface]
+            gaps.append(abs(sum(value - surface[cell][1] for value in near) / len(near)))
         assert (n_known, n_filled) == (len(surface) - len(gaps), len(gaps))
         assert max_residual == pytest.approx(max(gaps, default=0), rel=1e-3, abs=1e-9)
 
