@@ -2,48 +2,75 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds
 the other tables. All but the last return the columns that they got.
+
+Every stage reads whole texts however long they are, gives no rows for no rows, and carries further
+columns through under any name. The documents with a null or empty text stay to the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.llm import decontamination, line_dedup, minhash, pieces, toxicity
+from gridloom.llm.frames import unused_name
 from gridloom.llm.inputs import piece_model, read_table
 from gridloom.llm.queries import PASSAGE_WORDS, TOXIC_FROM, toxicity_tagger
-from gridloom.sources.scratch import ScratchScope, store
+from gridloom.sources.scratch import ScratchScope, discard, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit a tagger to the labelled documents, and keep those that it does not reject."""
+    """Fit a tagger to the labelled documents, and keep those that it does not reject.
+
+    A score of exactly `TOXIC_FROM` rejects. Null and empty texts score 0. Each row is judged by its
+    text alone, so repeated rows and rows without an id stay or go together with their like.
+    """
     return toxicity.drop_toxic(docs, toxicity_tagger(docs, sf_dir), TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the lines and passages that occurred before, and documents that had nothing else."""
+    """Delete the lines and passages that occurred before, and documents that had nothing else.
+
+    Before is by `doc_id`, then by place. Verified near duplicates are left to the next stage. Null
+    and empty texts repeat nothing. Rows without an id go, and of rows that share one, that with the
+    greatest text stays. `n_chars` follows a text that changes.
+    """
     return line_dedup.drop_repeated_lines(
         docs, length_column="n_chars", min_words=PASSAGE_WORDS, spare_copies=True
     )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A similarity of exactly 0.75 links. Null and empty texts resemble nothing. Rows without an id
+    go, and of rows that share one, that with the greatest text counts.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no benchmark item."""
+    """Keep the documents that contain no benchmark item.
+
+    Exactly 75% of an item's shingles count as containing it. Null and empty texts contain nothing.
+    Rows without an id go, and of rows that share one, that with the greatest text counts.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's `token_ids`, their number, and whether they decode to the same text."""
-    encoded = pieces.round_trip(docs, piece_model())
-    return encoded.withColumns(
+    """Add each text's `token_ids`, their number, and whether they decode to the same text.
+
+    `token_ids`, `n_tokens` and `is_lossless` replace columns of those names. A null or empty text
+    is the end id alone. Every row stays, also a repeated one.
+    """
+    aside = unused_name(docs, "own_decoded")
+    encoded = pieces.round_trip(docs.withColumnRenamed("decoded", aside), piece_model())
+    counted = encoded.withColumns(
         {
             "n_tokens": F.size("token_ids").cast("bigint"),
             "is_lossless": F.expr("decoded = nvl(text, '')"),
         }
-    ).drop("decoded")
+    )
+    return counted.drop("decoded").withColumnRenamed(aside, "decoded")
 
 
 STAGES = [
@@ -57,10 +84,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, through Parquet tables of which only the last remains."""
-    docs = read_table(spark, sf_dir, "documents")
-    with ScratchScope(spark) as whole_run:
-        for name, stage in STAGES:
-            with ScratchScope(spark) as this_stage:
-                output = this_stage.keep(store(stage(spark, docs, sf_dir), name))
-            docs = output.rows
-        return whole_run.keep(output).rows
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        with ScratchScope(spark) as this_stage:
+            output = this_stage.keep(store(stage(spark, docs, sf_dir), name))
+        if previous:
+            discard(previous)
+        docs, previous = output.rows, output
+    return docs
