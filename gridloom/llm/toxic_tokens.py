@@ -152,7 +152,8 @@ def label_tokens(docs: DataFrame, labels: DataFrame) -> DataFrame:
     null if it is only suspect, and else 0. All tokens of a clean document get 0.
 
     Returns a row of `tokens` and `tags` per labelled document. Labels other than 0 and 1 and null
-    ids are ignored, an id with both labels is toxic, and a null text has no tokens.
+    ids are ignored, an id with both labels is toxic, and a null text has no tokens. A repeated
+    label counts once, and a repeated row of `docs` as one more copy of its text.
     """
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = docs.select("doc_id", "text").join(sized(store(verdicts, "labels")), "doc_id")

@@ -139,7 +139,11 @@ def score_toxicity(
 
 
 def drop_toxic(docs: DataFrame, tagger: crf.ChainModel, threshold: float) -> DataFrame:
-    """The rows, with just their own columns, whose toxicity is below `threshold`."""
+    """The rows, with just their own columns, whose toxicity is below `threshold`.
+
+    A row at the threshold goes. Texts are scored whole as in `score_toxicity`, so null and empty
+    ones stay, and repeated rows stay or go together. No rows give no rows.
+    """
     score = unused_name(docs, "toxicity")
     scored = add_columns(
         docs,

@@ -229,8 +229,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
 class WarcDataSource(ds.DataSource):
     """One row per record. `headers` has all headers by lower-case name.
 
-    `payload` is the record's block, or of an HTTP message the body as it was sent. What comes before
-    that, the status line and the HTTP headers, is the `envelope`.
+    `payload` is the record's block, or of an HTTP message the body as it was sent. What comes
+    before that, the status line and the HTTP headers, is the `envelope`.
     """
 
     @classmethod

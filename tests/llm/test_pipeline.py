@@ -35,6 +35,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, stag
     item = prose(20, 200)
     texts |= {100: texts[50], 101: f"own line\n{texts[51]}", 102: f"{texts[52]} more"}
     texts |= {103: f"{prose(300, 201)} {item}", 104: None, 105: "", 106: f"Blorg! {prose(9, 202)}"}
+    own = prose(40, 203)
+    texts[107] = f"{own}\n{texts[53]}"
     docs = [(n, text, None, "web", text and len(text) or 0) for n, text in texts.items()]
     folder = write_tables(
         spark,
@@ -46,13 +48,25 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, stag
     result = corpus_pipeline.run(spark, folder)
     inputs = [set(docs) for docs in stage_inputs.values()]
     removed = [before - after for before, after in zip(inputs, inputs[1:])]
-    assert removed == [{*range(20), 106}, {None, 100}, {102}, {103}]
+    assert removed == [{*range(20), 106}, {None, 100}, {101, 102}, {103}]
     final = {row.doc_id: row for row in result.collect()}
     assert result.count() == len(final) == 83
-    assert (final[101].text, final[101].n_chars, final[104].token_ids) == ("own line", 8, [2])
+    assert (final[107].text, final[107].n_chars, final[104].token_ids) == (own, len(own), [2])
     assert all(row.is_lossless and row.toxicity == row.kept == "own" for row in final.values())
 
 
+def test_a_very_long_text_and_clashing_columns_pass_all_stages(spark, tmp_path):
+    long = " ".join(f"w{n}" for n in range(150_000))
+    data = [(1, long, None, None, None), (2, f"{long} x", None, None, None)]
+    names = ["decoded", "own_decoded", "own_1", "before", "runs", "spared", "shingle"]
+    docs = with_clashing_columns(frame(spark, data, SCHEMAS["documents"]), "n_tokens", *names)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    folder = write_tables(spark, tmp_path, labels=[], benchmark=[])
+    (row,) = corpus_pipeline.run(spark, folder).collect()
+    assert (row.doc_id, row.text, row.n_tokens) == (1, long, len(row.token_ids)) and row.is_lossless
+    assert all(row[name] == "own" for name in names)
+
+
 def test_empty_tables(spark, tmp_path):
     folder = write_tables(spark, tmp_path, documents=[], labels=[], benchmark=[])
     assert corpus_pipeline.run(spark, folder).count() == 0

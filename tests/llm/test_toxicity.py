@@ -3,12 +3,14 @@ from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gridloom.llm import crf, toxicity
 from gridloom.llm.inputs import read_table
-from gridloom.llm.queries import toxicity_scores
-from gridloom.llm.toxic_tokens import label_tokens
+from gridloom.llm.queries import is_held_out, toxicity_scores
+from gridloom.llm.toxic_tokens import featurize, label_tokens, lower_case_words
 from tests.helpers import rows
 from tests.llm.made_up import documents, frame, prose, with_clashing_columns, words
 
@@ -61,6 +63,22 @@ def test_spans_point_at_the_insults(spark, tagger):
         assert 0.9 < score <= 1
 
 
+def test_scores_equal_those_from_all_taggings_of_a_text(spark, tagger):
+    # Flatter weights leave many tokens in doubt, so that several add up to a score.
+    tagger = crf.ChainModel(tagger.keys, tagger.weights / 6, -2.4, 0.8)
+    weights, chance = dict(zip(tagger.keys, tagger.weights)), random.Random(2)
+    texts = [chance.choices([*INSULTS, *words(12, 3)], k=1 + n % 10) for n in range(60)]
+    expected = []
+    for text in texts:
+        keys = (featurize(lower_case_words(pa.array([word]))[0]).features[0] for word in text)
+        scores = [tagger.bias + sum(weights.get(key, 0) for key in own) for own in keys]
+        marginals = by_enumeration(np.array(scores), tagger.coupling)[0]
+        expected.append(max(*marginals, 1 - np.prod(1 - marginals[marginals >= 0.1])))
+    scored = toxicity.score_toxicity(documents(spark, list(map(" ".join, texts))), tagger)
+    assert min(expected) < 0.1 < 0.7 < max(expected)
+    assert [row.toxicity for row in scored.orderBy("doc_id").collect()] == pytest.approx(expected)
+
+
 def test_clean_and_odd_rows(spark, tagger):
     data = [(1, None), (None, ""), (2, "?!"), (2, "?!"), (3, prose(50_000, 2)), (4, prose(40, -1))]
     docs = with_clashing_columns(documents(spark, [*data, (5, "blorg")]), "toxicity")
@@ -99,6 +117,16 @@ def test_without_labels_nothing_is_toxic(spark):
     assert rows(toxicity.drop_toxic(docs, tagger, 0.01)) == [(0, "blorg")]
 
 
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    flipped = F.when(is_held_out(4), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = read_table(spark, sample_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    scores = (toxicity_scores(spark, folder) for folder in (sample_dir, str(tmp_path)))
+    given, changed = (dict(rows(table, "doc_id", "score")) for table in scores)
+    assert changed == pytest.approx(given)
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     labels = dict(rows(read_table(spark, sample_dir, "labels"), "doc_id", "toxic"))
     result = toxicity_scores(spark, sample_dir).collect()

@@ -5,7 +5,6 @@ from numpy.testing import assert_allclose
 from gridloom.llm import whitening
 from gridloom.llm.eigen import leading_eigenpairs, tridiagonalize
 from gridloom.llm.whitening import fit_whitening, whiten
-from tests.helpers import rows
 from tests.llm.made_up import frame, with_clashing_columns
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
