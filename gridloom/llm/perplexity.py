@@ -1,8 +1,8 @@
 """Scoring whole texts with a Pitman-Yor model that no single machine has to hold.
 
-Each pair of tokens travels to the shard that holds its count. The most frequent pairs are known
-to all shards, so their occurrences are spread by document instead. A shard streams over what it
-gets, and sends partial sums back to each document's shard.
+The pairs of tokens that are most frequent, in training or in the scored texts, are scored once and
+then looked up where the texts are read. Each other pair travels to the shard that holds its count.
+A shard streams over what it gets, and sends partial sums back to each document's shard.
 """
 
 from collections.abc import Iterator
@@ -25,14 +25,17 @@ from gridloom.llm.word_pairs import (
     PAIR_COUNTS,
     WORD_STATISTICS,
     by_shard,
+    most_frequent,
     pair_hashes,
     tokenize,
 )
-from gridloom.sources.scratch import store
+from gridloom.sources.scratch import Stored, store
 
 # Scores travel as integers, in this unit of log10 probability. They add up alike in any order.
 SCORE_UNIT = -(2.0**-32)
 MAX_HELD_SUMS = 1 << 19
+# A pair floods the scored texts if it is drawn so often, with one draw for so many tokens.
+FLOOD_DRAWS, TOKENS_PER_DRAW = 32, 1024
 SUMS = {
     "doc_id": "BIGINT",
     "n_tokens": "BIGINT",
@@ -59,19 +62,13 @@ def _per_document(doc_ids: np.ndarray, *terms: np.ndarray) -> np.ndarray:
 
 
 class _Predictor:
-    """The bounded part of a model, which every shard has: frequent words, hot pairs and totals."""
+    """The bounded part of a model, which every shard has: frequent words and totals."""
 
     def __init__(self, model: LanguageModel) -> None:
         self._chain, self._all_tables = Chain(model.settings), model.all_tables
         self._layout, self._n_tokens, self._n_words = model.layout, model.n_tokens, model.n_words
         self._frequent = model.layout.collect(model.words, _statistics_of(model), model.n_tokens)
         self.no_words = np.zeros((0, 1 + self._frequent.shape[1]), np.int64)
-        context, word, counts = (column.to_numpy() for column in model.hot_pairs.columns)
-        self.hot_pairs = np.column_stack([*map(model.layout.codes, (context, word)), counts])
-        self.hot_pairs = self.hot_pairs[self.hot_pairs[:, :2].max(axis=1) < END]
-        slots, codes = pd.factorize(self.hot_pairs[:, :2].ravel())
-        statistics = self._statistics(codes, self.no_words)
-        self._hot_weights = self._weights(self.hot_pairs[:, 2], slots[::2], slots[1::2], statistics)
 
     def score(self, occurrences: np.ndarray, pairs: np.ndarray, rare: np.ndarray) -> np.ndarray:
         """Sums per document over rows of id, context and word, from a shard's pairs and words."""
@@ -79,13 +76,10 @@ class _Predictor:
         pair_of, asked = pd.factorize(slots[::2] << 32 | slots[1::2])
         context, word, statistics = asked >> 32, asked & 0xFFFFFFFF, self._statistics(codes, rare)
 
-        held = np.concatenate([pairs, self.hot_pairs])
-        held_slots = pd.Index(codes).get_indexer(held[:, :2].ravel())
-        found = pd.Index(asked).get_indexer(held_slots[::2] << 32 | held_slots[1::2])
-        own, hot = np.split(found, [len(pairs)])
+        held = pd.Index(codes).get_indexer(pairs[:, :2].ravel())
+        own = pd.Index(asked).get_indexer(held[::2] << 32 | held[1::2])
         weights, seen = np.zeros(len(asked)), own[own >= 0]
         weights[seen] = self._weights(pairs[own >= 0, 2], context[seen], word[seen], statistics)
-        weights[hot[hot >= 0]] = self._hot_weights[hot >= 0]
 
         counts = statistics[1][word]
         unigram = (counts + 1) / (self._n_tokens + self._n_words + 1)
@@ -139,33 +133,49 @@ class _Predictor:
         return (weights + inherited / prior.samples) / (prior.strength + customers)[context]
 
 
-def _occurrence_blocks(texts: DataFrame, model: LanguageModel, hot_pairs: np.ndarray) -> DataFrame:
-    hot = pd.Index(np.unique(pair_hashes(hot_pairs[:, 0], hot_pairs[:, 1])))
+def _occurrence_blocks(texts: DataFrame, model: LanguageModel, hot: np.ndarray) -> DataFrame:
+    """Each document's sums over the `hot` pairs, which come with terms, and its other pairs."""
     load = share(texts.sparkSession, (model.layout, hot))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout, hot = load()
+        index, terms = pd.Index(pair_hashes(hot[:, 0], hot[:, 1])), hot[:, 2:].T.astype(float, "C")
         for doc_ids, keys in tokenize(batches):
             words = layout.codes(keys)
-            contexts = np.roll(words, 1)
-            shards = layout.shards(contexts, words)
-            is_hot = hot.get_indexer(pair_hashes(contexts, words)) >= 0
-            shards[is_hot] = _document_shards(doc_ids[is_hot], layout.n_shards)
-            yield packing.pack(OCCURRENCES, shards, np.column_stack([doc_ids, contexts, words]))
+            found = index.get_indexer(pair_hashes(np.roll(words, 1), words))
+            known, other = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+            sums = _per_document(doc_ids[known], *terms.take(found[known], axis=1))
+            yield packing.pack(DOCUMENT_SUMS, _document_shards(sums[:, 0], layout.n_shards), sums)
+            pair = words[other - 1], words[other]
+            occurrences = np.column_stack([doc_ids[other], *pair])
+            yield packing.pack(OCCURRENCES, layout.shards(*pair), occurrences)
 
     return texts.mapInArrow(send, packing.BLOCKS)
 
 
-def _word_blocks(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each rare word's statistics, for its own shard and for those of rare words that follow it."""
-    load_layout = share(texts.sparkSession, model.layout)
+def _needs(texts: DataFrame, model: LanguageModel) -> tuple[Stored, pa.Table]:
+    """The `shard`s that need a rare `word` as another one's context, and the pairs that flood."""
+    load_layout, tokens_per_draw = share(texts.sparkSession, model.layout), TOKENS_PER_DRAW
+    names = ["word", "other", "n"]
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout = load_layout()
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout, chance = load_layout(), np.random.default_rng(0)
         for _, keys in tokenize(batches):
             is_rare = layout.codes(keys) >= END
             both = np.flatnonzero(is_rare & np.roll(is_rare, 1))
-            yield pa.record_batch({"word": keys[both - 1], "shard": keys[both] % layout.n_shards})
+            yield pa.record_batch([keys[both - 1], keys[both] % layout.n_shards, 0 * both], names)
+            drawn = chance.integers(len(keys), size=len(keys) // tokens_per_draw)
+            yield pa.record_batch([keys[drawn - 1], keys[drawn], np.ones_like(drawn)], names)
+
+    seen = texts.mapInArrow(look, ", ".join(f"{name} BIGINT" for name in names))
+    seen = store(seen.groupBy("word", "other").agg(F.sum("n").alias("n")), "needs")
+    floods = most_frequent(seen.rows.where(F.col("n") >= FLOOD_DRAWS), model.settings.hot_pairs)
+    return seen.view(seen.rows.where("n = 0").selectExpr("word", "other AS shard")), floods
+
+
+def _word_blocks(model: LanguageModel, asked: Stored) -> DataFrame:
+    """Each rare word's statistics, for its own shard and for those that have asked for them."""
+    load_layout = share(model.words.sparkSession, model.layout)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout = load_layout()
@@ -174,7 +184,6 @@ def _word_blocks(texts: DataFrame, model: LanguageModel) -> DataFrame:
             is_rare = layout.codes(rows[:, 0]) >= END
             yield packing.pack(WORD_STATISTICS, batch["shard"].to_numpy()[is_rare], rows[is_rare])
 
-    asked = store(texts.mapInArrow(ask, "word BIGINT, shard BIGINT").distinct(), "asked-words")
     at_home = model.words.withColumn("shard", F.col("word") % model.layout.n_shards)
     words = at_home.unionByName(model.words.join(sized(asked), "word"))
     statistics = f"array(word, {', '.join(_statistics_of(model))}) AS statistics"
@@ -195,10 +204,12 @@ def _sum_blocks(blocks: DataFrame, predictor: _Predictor, n_shards: int) -> Data
         for _, chunks in groupby(packing.unpack(batches), lambda chunk: chunk.shard):
             held = {PAIR_COUNTS: np.zeros((0, 3), np.int64), WORD_STATISTICS: predictor.no_words}
             for _, kind, rows in chunks:
-                if kind != OCCURRENCES:
+                if kind in held:
                     held[kind] = np.concatenate([held[kind], rows])
                     continue
-                sums.append(predictor.score(rows, held[PAIR_COUNTS], held[WORD_STATISTICS]))
+                if kind == OCCURRENCES:
+                    rows = predictor.score(rows, held[PAIR_COUNTS], held[WORD_STATISTICS])
+                sums.append(rows)
                 if sum(map(len, sums)) > MAX_HELD_SUMS:
                     yield send(sums)
                     sums = []
@@ -208,6 +219,31 @@ def _sum_blocks(blocks: DataFrame, predictor: _Predictor, n_shards: int) -> Data
     return by_shard(blocks).mapInArrow(score, packing.BLOCKS)
 
 
+def _hot_terms(
+    model: LanguageModel, predictor: _Predictor, floods: pa.Table, shards: DataFrame
+) -> np.ndarray:
+    """Rows of two codes and their terms. Each pair is scored as a document of that one token."""
+
+    def codes(pairs: pa.Table) -> np.ndarray:
+        return np.column_stack([model.layout.codes(keys.to_numpy()) for keys in pairs.columns[:2]])
+
+    def numbered(pairs: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.arange(len(pairs)), pairs[:, :2]])
+
+    hot = np.column_stack([codes(model.hot_pairs), model.hot_pairs["n"].to_numpy()])
+    hot, others = hot[hot[:, :2].max(axis=1) < END], codes(floods)
+    terms = predictor.score(numbered(hot), hot, predictor.no_words)[:, 1:]
+    found = [np.hstack([hot[:, :2], terms])]
+    others = others[~np.isin(pair_hashes(*others.T), pair_hashes(hot[:, 0], hot[:, 1]))]
+    if len(others):
+        asking = packing.pack(OCCURRENCES, model.layout.shards(*others.T), numbered(others))
+        blocks = shards.sparkSession.createDataFrame(pa.Table.from_batches([asking]))
+        asked = shards.join(F.broadcast(blocks.select("shard")), "shard", "left_semi")
+        answers = _sum_blocks(blocks.union(asked), predictor, 1).toArrow().to_batches()
+        found += [np.hstack([others[s[:, 0]], s[:, 1:]]) for _, _, s in packing.unpack(answers)]
+    return np.concatenate(found)
+
+
 def _document_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, chunks in groupby(packing.unpack(batches), lambda chunk: chunk.shard):
         totals = np.zeros((0, len(SUMS)), np.int64)
@@ -229,8 +265,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model fitted to nothing gives every text the score 0.
     """
     texts, predictor = unique_texts(docs), _Predictor(model)
-    blocks = _occurrence_blocks(texts, model, predictor.hot_pairs)
-    blocks = blocks.union(_word_blocks(texts, model)).union(model.pairs)
+    asked, floods = _needs(texts, model)
+    shards = _word_blocks(model, asked).union(model.pairs)
+    hot = _hot_terms(model, predictor, floods, shards)
+    blocks = _occurrence_blocks(texts, model, hot).union(shards)
     sums = by_shard(_sum_blocks(blocks, predictor, model.layout.n_shards))
     totals = sums.mapInArrow(_document_totals, ", ".join(map(" ".join, SUMS.items())))
     return totals.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")

@@ -33,7 +33,9 @@ DISH = ["context", "word", "n", *TOTALS]
 class Settings:
     """The priors of the context restaurants and of their parent, and the length of the chain.
 
-    `frequent_words` and `hot_pairs` bound what is broadcast. They change no score.
+    `frequent_words` and `hot_pairs` bound what is broadcast. They change no score. A pair that
+    occurs more often than `exact_customers` is reseated by a close approximation. Raise that bound
+    above all counts for exact draws, whose time grows with the square of the largest count.
     """
 
     discount: float = 0.8
@@ -45,10 +47,12 @@ class Settings:
     seed: int = 0
     frequent_words: int = 1 << 19
     hot_pairs: int = 1 << 15
+    exact_customers: int = seating.EXACT_CUSTOMERS
 
     def __post_init__(self) -> None:
         require_int("burn_in", self.burn_in, 1)
         require_int("samples", self.samples, 1)
+        require_int("exact_customers", self.exact_customers, 1)
         if not (0 < self.discount < 1 and 0 < self.parent_discount < 1):
             raise ValueError("discounts must lie between 0 and 1")
         if min(self.strength, self.parent_strength) <= 0:
@@ -67,7 +71,7 @@ class Chain:
 
     def __init__(self, settings: Settings) -> None:
         self.settings = settings
-        self._sampler = seating.TableSampler(settings.discount)
+        self._sampler = seating.TableSampler(settings.discount, settings.exact_customers)
 
     def reseat(
         self, sweep: int, counts: np.ndarray, contexts: Totals, words: Totals, all_tables: int

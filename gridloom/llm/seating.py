@@ -16,8 +16,7 @@ import numpy as np
 
 from gridloom.llm.ragged import mix, run_offsets
 
-# Dishes with more customers are drawn from the saddle-point form of the same distribution.
-MAX_EXACT_CUSTOMERS = 256
+EXACT_CUSTOMERS = 256
 MAX_POISSON_MEAN, POISSON_TERMS, NEWTON_STEPS, NUDGE = 24, 64, 16, 1.01
 
 
@@ -50,15 +49,19 @@ def gammas(shapes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return draws
 
 
+def _with_one_more(log_weights: np.ndarray, discount: float) -> np.ndarray:
+    """From the log weights of seating c customers at 1 to c tables, those of c + 1 customers."""
+    seated = len(log_weights)
+    joins = log_weights + np.log(seated - discount * np.arange(1, seated + 1))
+    return np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, log_weights))
+
+
 def log_stirling_numbers(discount: float, max_customers: int) -> np.ndarray:
     """At [c, t], the log of the total weight of all ways to seat c customers at t tables."""
     table = np.full((max_customers + 1, max_customers + 1), -np.inf)
     table[1, 1] = 0
     for seated in range(1, max_customers):
-        tables = np.arange(1, seated + 1)
-        joins = table[seated, tables] + np.log(seated - discount * tables)
-        table[seated + 1, tables] = np.logaddexp(joins, table[seated, tables - 1])
-        table[seated + 1, seated + 1] = 0
+        table[seated + 1, 1 : seated + 2] = _with_one_more(table[seated, 1 : seated + 1], discount)
     return table
 
 
@@ -70,23 +73,29 @@ def _choose(log_terms: np.ndarray, rates: np.ndarray, keys: np.ndarray) -> np.nd
 
 
 class TableSampler:
-    """Draws the number of tables of dishes in restaurants with one discount."""
+    """Draws the number of tables of dishes in restaurants with one discount.
+
+    Dishes of more than `exact_customers` are drawn from the saddle-point form of their
+    distribution.
+    """
 
-    def __init__(self, discount: float) -> None:
-        self._discount = discount
-        self._log_stirling = log_stirling_numbers(discount, MAX_EXACT_CUSTOMERS)
+    def __init__(self, discount: float, exact_customers: int = EXACT_CUSTOMERS) -> None:
+        self._discount, self._exact_customers = discount, exact_customers
+        self._log_stirling = log_stirling_numbers(discount, min(exact_customers, EXACT_CUSTOMERS))
 
     def draw(self, customers: np.ndarray, rates: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The tables of each dish, given its customers and its rate `d u p`."""
-        tables = np.minimum(customers, 1)
-        sizes = np.minimum(customers, MAX_EXACT_CUSTOMERS + 1).astype(np.int16)
-        order = np.argsort(sizes, kind="stable")
+        tables, sizes = np.minimum(customers, 1), np.minimum(customers, self._exact_customers + 1)
+        order = np.argsort(sizes.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")
+        beyond = self._log_stirling[-1, 1:]
         for first, end in pairwise(run_offsets(sizes[order])):
             alike = order[first:end]
-            if (size := sizes[alike[0]]) > MAX_EXACT_CUSTOMERS:
+            if (size := sizes[alike[0]]) > self._exact_customers:
                 tables[alike] += self._further_tables(customers[alike], rates[alike], keys[alike])
             elif size > 1:
-                terms = self._log_stirling[size, 1 : size + 1]
+                while len(beyond) < size:
+                    beyond = _with_one_more(beyond, self._discount)
+                terms = beyond if size == len(beyond) else self._log_stirling[size, 1 : size + 1]
                 tables[alike] += _choose(terms, rates[alike], keys[alike])
         return tables
 

@@ -1,13 +1,14 @@
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from dataclasses import replace
-from itertools import product
+from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
 import pytest
 
-from gridloom.llm import seating
+from gridloom.llm import perplexity, seating
 from gridloom.llm.inputs import read_table
 from gridloom.llm.perplexity import score_texts
 from gridloom.llm.pitman_yor import Settings, fit_language_model
@@ -55,15 +56,17 @@ def test_the_chain_reaches_the_posterior_over_seatings():
 
 
 @pytest.mark.parametrize("rate", [0.01, 1, 15, 40, 300, 5_000])
-def test_large_dishes_follow_the_exact_distribution(rate):
+@pytest.mark.parametrize("exact_customers, error", [(256, 0.1), (10**9, 0.02)])
+def test_large_dishes_follow_the_exact_distribution(rate, exact_customers, error):
     tables = np.arange(1, 1001)
     weights = seating.log_stirling_numbers(0.8, 1000)[1000, 1:] + np.log(rate) * tables
     weights = np.exp(weights - weights.max())
     mean = np.average(tables, weights=weights)
     deviation = np.average((tables - mean) ** 2, weights=weights) ** 0.5
-    drawn = seating.TableSampler(0.8).draw(np.full(len(KEYS), 1000), np.full(len(KEYS), rate), KEYS)
-    assert drawn.mean() == pytest.approx(mean, abs=0.1 * deviation)
-    assert drawn.std() == pytest.approx(deviation, rel=0.1)
+    sampler = seating.TableSampler(0.8, exact_customers)
+    drawn = sampler.draw(np.full(len(KEYS), 1000), np.full(len(KEYS), rate), KEYS)
+    assert drawn.mean() == pytest.approx(mean, abs=error * deviation)
+    assert drawn.std() == pytest.approx(deviation, rel=error)
 
 
 def small_corpus(spark):
@@ -100,6 +103,65 @@ def test_scores_do_not_depend_on_what_is_broadcast(spark, model, as_at_scale):
     np.testing.assert_allclose(actual, expected, rtol=1e-12)
 
 
+def by_reseating_each_customer(texts, prior, sweeps):
+    """Each text's score from a plain Gibbs sampler on explicit tables, averaged after a burn-in."""
+    chance = random.Random(1)
+    pairs = [list(pairwise([None, *text.split(), None])) for text in texts]
+    customers = [pair for own in pairs for pair in own]
+    n_words, tables, seat = len({word for _, word in customers}), defaultdict(list), {}
+    seated, opened, served, total = Counter(), Counter(), Counter(), Counter()
+
+    def weights(context, word):
+        new_word = (prior.parent_strength + prior.parent_discount * n_words) / (n_words + 1)
+        parent = served[word] - prior.parent_discount if served[word] else new_word
+        parent /= prior.parent_strength + served.total()
+        joining = [len(table) - prior.discount for table in tables[context, word]]
+        return [*joining, (prior.strength + prior.discount * opened[context]) * parent]
+
+    for sweep in range(-20, sweeps):
+        for customer, (context, word) in enumerate(customers):
+            dish = tables[context, word]
+            if customer in seat:
+                seat[customer].remove(customer)
+                if not seat[customer]:
+                    dish.remove(seat[customer])
+                    opened[context], served[word] = opened[context] - 1, served[word] - 1
+            seated[context] += customer not in seat
+            (seat[customer],) = chance.choices([*dish, set()], weights(context, word))
+            if not seat[customer]:
+                dish.append(seat[customer])
+                opened[context], served[word] = opened[context] + 1, served[word] + 1
+            seat[customer].add(customer)
+        for pair in set(customers) if sweep >= 0 else ():
+            total[pair] += sum(weights(*pair)) / (prior.strength + seated[pair[0]])
+    return [sum(math.log10(total[pair] / sweeps) for pair in own) for own in pairs]
+
+
+def test_scores_agree_with_a_plain_hierarchical_sampler(spark):
+    docs, prior = small_corpus(spark), Settings(burn_in=6, samples=24)
+    texts = [text for _, text in sorted(rows(docs))]
+    scored = sorted(rows(score_texts(docs, fit_language_model(docs, prior)), "doc_id", "score"))
+    expected = by_reseating_each_customer(texts, prior, sweeps=300)
+    assert [score for _, score in scored] == pytest.approx(expected, rel=0.04)
+    assert sum(score for _, score in scored) == pytest.approx(sum(expected), rel=0.004)
+
+
+def test_pairs_that_flood_only_the_scored_texts_reach_no_shard(spark, model, monkeypatch):
+    largest, by_shard = [], perplexity.by_shard
+
+    def watched(blocks):
+        sizes = blocks.selectExpr("shard", "length(block) AS n").groupBy("shard").sum("n")
+        largest.append(max(size for _, size in rows(sizes)))
+        return by_shard(blocks)
+
+    docs = documents(spark, [f"a b {'spam eggs l ' * 5000}{n}" for n in range(30)])
+    with monkeypatch.context() as patch:
+        patch.setattr(perplexity, "by_shard", watched)
+        spread = rows(score_texts(docs, model))
+    monkeypatch.setattr(perplexity, "FLOOD_DRAWS", 10**9)
+    assert max(largest) < 2000 and spread == rows(score_texts(docs, model))
+
+
 def test_odd_rows(spark, model):
     data = [(1, None), (2, " "), (None, "a"), (3, "B c"), (3, "B c"), (4, "a"), (4, "b\tC")]
     data += [(-(2**63), "b " * 700_000), (2**63 - 1, "x")]
