@@ -18,7 +18,7 @@ from gridloom.operators.joins import hash_salt, join_lookup, union_all
 from gridloom.operators.patches import Tile, Tiling, deliver, map_tiles
 from gridloom.sources.scratch import ScratchScope, Stored, discard, materialize, store
 
-LOCAL_CYCLES = 3
+LOCAL_CYCLES, MAX_ITERATIONS = 3, 200
 # A surface is the first `guess` plus the `correction`, which keeps its precision if it is small.
 STATE = ("known", "guess", "correction", "residual", "direction")
 
@@ -117,7 +117,7 @@ def refine(guesses: DataFrame, keys: Sequence[str], tiling: Tiling, top_level: i
         stencils[level] = materialize(run(tiles, step=_coarsen), "stencils")
         tiles = deliver(keys, level, stencils[level])
     tiles, finished = state.rows.withColumn("total", F.lit(1.0)), []
-    while True:
+    for _ in range(MAX_ITERATIONS):
         with ScratchScope(spark) as iteration:
             sent = [materialize(run(tiles, step=_advance), "advanced")]
             discard(state)
@@ -137,3 +137,4 @@ def refine(guesses: DataFrame, keys: Sequence[str], tiling: Tiling, top_level: i
             turned = run(tiles.where("total > max_energy"), step=_turn)
             state = iteration.keep(store(turned, "surface-state"))
             tiles = with_total(state.rows, iteration.keep(totals(state.rows)).rows)
+    raise ArithmeticError("double precision does not reach the tolerance; choose a wider one")

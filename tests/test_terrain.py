@@ -12,6 +12,7 @@ from gridloom import cli
 from gridloom.operators import viewsheds
 from gridloom.operators.contours import trace_contours
 from gridloom.operators.prominence import peak_prominence
+from gridloom.operators.routes import fill_depressions
 from gridloom.plans.sql_parts import PIXELS
 from gridloom.plans.terrain import raster_contours
 from gridloom.sources.tables import JOB_SCHEMAS
@@ -47,6 +48,12 @@ def test_prominence_equals_flooding_from_each_summit(spark, tile_side):
     )
 
 
+def test_spill_levels_from_joined_merge_trees(spark):
+    assert rows(fill_depressions(row_frame(spark, SURFACES), tile_side=3)) == ordered(
+        (name, *row) for name, grid in SURFACES.items() for row in brute_force.filled_levels(*grid)
+    )
+
+
 @pytest.mark.parametrize("sector_pixels, ring_steps", [(200, 100), (40, 7), (1, 1)])
 def test_viewsheds_equal_tracing_each_line_of_sight(spark, sector_pixels, ring_steps, monkeypatch):
     chance, largest, per_tile = random.Random(ring_steps), [], viewsheds.per_tile
