@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm import packing
-from gridloom.llm.frames import share, sized, unique_texts
-from gridloom.llm.pitman_yor import TOTALS, Chain, LanguageModel, Totals
-from gridloom.llm.ragged import mix
+from gridloom.llm.frames import limit_arrow_batches, share, sized, unique_texts
+from gridloom.llm.pitman_yor import PAIRS_AT_ONCE, TOTALS, Chain, LanguageModel, Totals
+from gridloom.llm.ragged import mix, offsets_of, run_offsets
 from gridloom.llm.word_pairs import (
     DOCUMENT_SUMS,
     END,
@@ -33,7 +33,7 @@ from gridloom.sources.scratch import Stored, store
 
 # Scores travel as integers, in this unit of log10 probability. They add up alike in any order.
 SCORE_UNIT = -(2.0**-32)
-MAX_HELD_SUMS = 1 << 19
+MAX_HELD_SUMS, SCORED_BYTES = 1 << 19, 1 << 20
 # A pair floods the scored texts if it is drawn so often, with one draw for so many tokens.
 FLOOD_DRAWS, TOKENS_PER_DRAW = 32, 1024
 SUMS = {
@@ -61,6 +61,19 @@ def _per_document(doc_ids: np.ndarray, *terms: np.ndarray) -> np.ndarray:
     return np.column_stack([distinct, *(np.bincount(slots, t).astype(np.int64) for t in terms)])
 
 
+def _per_run(doc_ids: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """A row of `SUMS` for each run of tokens of one document."""
+    runs = run_offsets(doc_ids)
+    sums = (np.diff(offsets_of(term)[runs]) for term in terms)
+    return np.column_stack([doc_ids[runs[:-1]], np.diff(runs), *sums])
+
+
+def _indexed(pairs: np.ndarray, terms: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """The hashes of pairs and their terms. Should two hashes collide, the first pair stands."""
+    index = pd.Index(pair_hashes(pairs[:, 0], pairs[:, 1]))
+    return (index, terms) if index.is_unique else (index.unique(), terms[:, ~index.duplicated()])
+
+
 class _Predictor:
     """The bounded part of a model, which every shard has: frequent words and totals."""
 
@@ -70,22 +83,16 @@ class _Predictor:
         self._frequent = model.layout.collect(model.words, _statistics_of(model), model.n_tokens)
         self.no_words = np.zeros((0, 1 + self._frequent.shape[1]), np.int64)
 
-    def score(self, occurrences: np.ndarray, pairs: np.ndarray, rare: np.ndarray) -> np.ndarray:
-        """Sums per document over rows of id, context and word, from a shard's pairs and words."""
-        slots, codes = pd.factorize(occurrences[:, 1:].ravel())
-        pair_of, asked = pd.factorize(slots[::2] << 32 | slots[1::2])
-        context, word, statistics = asked >> 32, asked & 0xFFFFFFFF, self._statistics(codes, rare)
-
-        held = pd.Index(codes).get_indexer(pairs[:, :2].ravel())
-        own = pd.Index(asked).get_indexer(held[::2] << 32 | held[1::2])
-        weights, seen = np.zeros(len(asked)), own[own >= 0]
-        weights[seen] = self._weights(pairs[own >= 0, 2], context[seen], word[seen], statistics)
-
-        counts = statistics[1][word]
+    def terms(self, pairs: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """What each row of context, word and count adds to the last three `SUMS` of a document."""
+        if len(pairs) > PAIRS_AT_ONCE:
+            return np.hstack([self.terms(half, rare) for half in np.array_split(pairs, 2)])
+        slots, codes = pd.factorize(pairs[:, :2].T.ravel())
+        (context, word), statistics = slots.reshape(2, -1), self._statistics(codes, rare)
+        weights, counts = self._weights(pairs[:, 2], context, word, statistics), statistics[1][word]
         unigram = (counts + 1) / (self._n_tokens + self._n_words + 1)
         scores = np.log10([unigram, self._predict(weights, context, word, statistics)]) / SCORE_UNIT
-        terms = [np.ones(len(asked)), counts > 0, *np.rint(scores)]
-        return _per_document(occurrences[:, 0], *(term[pair_of] for term in terms))
+        return np.array([counts > 0, *np.rint(scores)], np.int64)
 
     def _statistics(self, codes: np.ndarray, rare: np.ndarray) -> list[np.ndarray]:
         """The keys of tokens and their statistics, which are 0 if training did not see them."""
@@ -101,7 +108,7 @@ class _Predictor:
         """The customers of pairs less the discount for their tables, averaged over the samples."""
         prior, (keys, _, *totals) = self._chain.settings, statistics
         own, serving = totals[: prior.samples + 1], totals[prior.samples + 1 :]
-        repeated, tables = np.flatnonzero(counts > 1), np.ones(len(counts))
+        repeated, tables = np.flatnonzero(counts > 1), np.minimum(counts, 1.0)
         v, w = context[repeated], word[repeated]
         samples = [
             self._chain.reseat(
@@ -139,12 +146,12 @@ def _occurrence_blocks(texts: DataFrame, model: LanguageModel, hot: np.ndarray)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout, hot = load()
-        index, terms = pd.Index(pair_hashes(hot[:, 0], hot[:, 1])), hot[:, 2:].T.astype(float, "C")
+        index, terms = _indexed(hot, hot[:, 2:].T.copy())
         for doc_ids, keys in tokenize(batches):
             words = layout.codes(keys)
             found = index.get_indexer(pair_hashes(np.roll(words, 1), words))
             known, other = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
-            sums = _per_document(doc_ids[known], *terms.take(found[known], axis=1))
+            sums = _per_run(doc_ids[known], terms.take(found[known], axis=1))
             yield packing.pack(DOCUMENT_SUMS, _document_shards(sums[:, 0], layout.n_shards), sums)
             pair = words[other - 1], words[other]
             occurrences = np.column_stack([doc_ids[other], *pair])
@@ -190,6 +197,26 @@ def _word_blocks(model: LanguageModel, asked: Stored) -> DataFrame:
     return words.selectExpr("shard", statistics).mapInArrow(send, packing.BLOCKS)
 
 
+def _shard_sums(chunks: Iterator[packing.Chunk], predictor: _Predictor) -> Iterator[np.ndarray]:
+    """Rows of `SUMS` for all that a shard gets. The pairs that it holds are scored only once."""
+    rare, index, terms = predictor.no_words, pd.Index([], np.int64), np.zeros((3, 1), np.int64)
+    for kind, alike in groupby(chunks, lambda chunk: chunk.kind):
+        parts = (chunk.rows for chunk in alike)
+        if kind == WORD_STATISTICS:
+            rare = np.concatenate(list(parts))
+        elif kind == PAIR_COUNTS:
+            pairs = np.concatenate(list(parts))
+            index, terms = _indexed(pairs, predictor.terms(pairs, rare))
+        elif kind == OCCURRENCES:
+            for rows in parts:
+                found = index.get_indexer(pair_hashes(rows[:, 1], rows[:, 2]))
+                own, unseen = terms.take(found, axis=1), np.flatnonzero(found < 0)
+                own[:, unseen] = predictor.terms(np.pad(rows[unseen, 1:], ((0, 0), (0, 1))), rare)
+                yield _per_run(rows[:, 0], own)
+        else:
+            yield from parts
+
+
 def _sum_blocks(blocks: DataFrame, predictor: _Predictor, n_shards: int) -> DataFrame:
     """Score the occurrences in `blocks`, and address the partial sums to their documents."""
     load_predictor = share(blocks.sparkSession, predictor)
@@ -201,14 +228,8 @@ def _sum_blocks(blocks: DataFrame, predictor: _Predictor, n_shards: int) -> Data
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictor, sums = load_predictor(), []
-        for _, chunks in groupby(packing.unpack(batches), lambda chunk: chunk.shard):
-            held = {PAIR_COUNTS: np.zeros((0, 3), np.int64), WORD_STATISTICS: predictor.no_words}
-            for _, kind, rows in chunks:
-                if kind in held:
-                    held[kind] = np.concatenate([held[kind], rows])
-                    continue
-                if kind == OCCURRENCES:
-                    rows = predictor.score(rows, held[PAIR_COUNTS], held[WORD_STATISTICS])
+        for _, chunks in groupby(packing.unpack(batches, SCORED_BYTES), lambda chunk: chunk.shard):
+            for rows in _shard_sums(chunks, predictor):
                 sums.append(rows)
                 if sum(map(len, sums)) > MAX_HELD_SUMS:
                     yield send(sums)
@@ -222,25 +243,22 @@ def _sum_blocks(blocks: DataFrame, predictor: _Predictor, n_shards: int) -> Data
 def _hot_terms(
     model: LanguageModel, predictor: _Predictor, floods: pa.Table, shards: DataFrame
 ) -> np.ndarray:
-    """Rows of two codes and their terms. Each pair is scored as a document of that one token."""
+    """Rows of two codes and their terms. A shard scores a flooding pair as a one-token document."""
 
     def codes(pairs: pa.Table) -> np.ndarray:
         return np.column_stack([model.layout.codes(keys.to_numpy()) for keys in pairs.columns[:2]])
 
-    def numbered(pairs: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.arange(len(pairs)), pairs[:, :2]])
-
     hot = np.column_stack([codes(model.hot_pairs), model.hot_pairs["n"].to_numpy()])
     hot, others = hot[hot[:, :2].max(axis=1) < END], codes(floods)
-    terms = predictor.score(numbered(hot), hot, predictor.no_words)[:, 1:]
-    found = [np.hstack([hot[:, :2], terms])]
+    found = [np.hstack([hot[:, :2], predictor.terms(hot, predictor.no_words).T])]
     others = others[~np.isin(pair_hashes(*others.T), pair_hashes(hot[:, 0], hot[:, 1]))]
     if len(others):
-        asking = packing.pack(OCCURRENCES, model.layout.shards(*others.T), numbered(others))
+        numbered = np.column_stack([np.arange(len(others)), others])
+        asking = packing.pack(OCCURRENCES, model.layout.shards(*others.T), numbered)
         blocks = shards.sparkSession.createDataFrame(pa.Table.from_batches([asking]))
         asked = shards.join(F.broadcast(blocks.select("shard")), "shard", "left_semi")
         answers = _sum_blocks(blocks.union(asked), predictor, 1).toArrow().to_batches()
-        found += [np.hstack([others[s[:, 0]], s[:, 1:]]) for _, _, s in packing.unpack(answers)]
+        found += [np.hstack([others[s[:, 0]], s[:, 2:]]) for _, _, s in packing.unpack(answers)]
     return np.concatenate(found)
 
 
@@ -264,6 +282,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     an id the greatest text counts, and other columns are ignored. No rows give no rows, and a
     model fitted to nothing gives every text the score 0.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts, predictor = unique_texts(docs), _Predictor(model)
     asked, floods = _needs(texts, model)
     shards = _word_blocks(model, asked).union(model.pairs)

@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.llm import seating, word_pairs
-from gridloom.llm.frames import join_skewed, share, sized, unique_texts
+from gridloom.llm.frames import join_skewed, limit_arrow_batches, share, sized, unique_texts
 from gridloom.llm.packing import unpack
+from gridloom.llm.ragged import gathered
 from gridloom.llm.word_pairs import END, pair_hashes
 from gridloom.sources.scratch import ScratchScope, Stored, store
 
 # The tables in a token's own restaurant, and the tables in all restaurants that serve it.
 TOTALS = ["own", "serving"]
 DISH = ["context", "word", "n", *TOTALS]
+PAIRS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -146,7 +148,7 @@ def _sweep(dishes: DataFrame, chain: Chain, sweep: int, all_tables: int) -> Stor
     """Reseat all repeated pairs, and add up per word the tables beyond the first of each pair."""
 
     def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, PAIRS_AT_ONCE):
             context, word, counts, own, serving = (column.to_numpy() for column in batch.columns)
             totals = Totals(context, own), Totals(word, serving)
             more = chain.reseat(sweep, counts, *totals, all_tables) - 1
@@ -193,6 +195,7 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     share an id the greatest text counts, and other columns are ignored. Without rows, the model
     knows no token.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = unique_texts(docs)
     layout = word_pairs.plan_layout(texts, settings.frequent_words)
     with ScratchScope(docs.sparkSession) as scope:

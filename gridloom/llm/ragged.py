@@ -88,6 +88,18 @@ def bounded_slices(
             yield batch.slice(first, end - first)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have `n_rows`, for kernels that cost much per call."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by an integer `key`, so that no group spans two of them."""
     held: list[pa.RecordBatch] = []

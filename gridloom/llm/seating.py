@@ -65,11 +65,11 @@ def log_stirling_numbers(discount: float, max_customers: int) -> np.ndarray:
     return table
 
 
-def _choose(log_terms: np.ndarray, rates: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _choose(log_terms: np.ndarray, log_rates: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """For each rate, draw k with probability proportional to exp(log_terms[k]) * rate^k."""
-    weights = log_terms + np.log(rates)[:, None] * np.arange(len(log_terms))
-    totals = np.exp(weights - weights.max(axis=1, keepdims=True)).cumsum(axis=1)
-    return (totals < (uniforms(keys)[0] * totals[:, -1])[:, None]).sum(axis=1)
+    weights = np.outer(np.arange(len(log_terms)), log_rates) + log_terms[:, None]
+    totals = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
+    return (totals < chances * totals[-1]).sum(axis=0)
 
 
 class TableSampler:
@@ -87,7 +87,7 @@ class TableSampler:
         """The tables of each dish, given its customers and its rate `d u p`."""
         tables, sizes = np.minimum(customers, 1), np.minimum(customers, self._exact_customers + 1)
         order = np.argsort(sizes.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")
-        beyond = self._log_stirling[-1, 1:]
+        beyond, log_rates, chances = self._log_stirling[-1, 1:], np.log(rates), uniforms(keys)[0]
         for first, end in pairwise(run_offsets(sizes[order])):
             alike = order[first:end]
             if (size := sizes[alike[0]]) > self._exact_customers:
@@ -96,7 +96,7 @@ class TableSampler:
                 while len(beyond) < size:
                     beyond = _with_one_more(beyond, self._discount)
                 terms = beyond if size == len(beyond) else self._log_stirling[size, 1 : size + 1]
-                tables[alike] += _choose(terms, rates[alike], keys[alike])
+                tables[alike] += _choose(terms, log_rates[alike], chances[alike])
         return tables
 
     def _saddle_point(self, customers: np.ndarray, rates: np.ndarray) -> list[np.ndarray]:
@@ -125,5 +125,5 @@ class TableSampler:
         further = np.rint(mean + np.sqrt(variance) * normals(keys)).astype(np.int64)
         few = mean < MAX_POISSON_MEAN
         log_factorials = np.log(np.maximum(np.arange(POISSON_TERMS), 1)).cumsum()
-        further[few] = _choose(-log_factorials, mean[few], keys[few])
+        further[few] = _choose(-log_factorials, np.log(mean[few]), uniforms(keys[few])[0])
         return np.clip(further, 0, customers - 1)
