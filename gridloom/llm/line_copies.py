@@ -71,13 +71,12 @@ def spared_texts(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     part, whole = method.exact_threshold().as_integer_ratio()
     with ScratchScope(docs.sparkSession) as scope:
         cut = docs.where(F.expr("text != before") & F.col("text").rlike(r"\S"))
-        cut = with_shingles(cut.select("doc_id", "origins", "before"), "before", "ours", method)
+        cut = with_shingles(cut.select("doc_id", "origins", "before"), method, ours="before")
         named = cut.selectExpr("* EXCEPT (origins)", "explode(origins) AS original")
         copies = materialize(named, "cut-copies")
         originals = docs.selectExpr("doc_id AS original", "before AS had", "text AS has")
         originals = originals.join(copies.select("original").distinct(), "original", "left_semi")
-        for name in ("had", "has"):
-            originals = with_shingles(originals, name, name, method)
+        originals = with_shingles(originals, method, had="had", has="has")
         sizes = F.size("ours").cast("bigint"), F.size("had").cast("bigint")
         may_be_similar = F.least(*sizes) * whole >= F.greatest(*sizes) * part
         pairs = join_salted(copies, originals, "original", "doc_id").where(may_be_similar)

@@ -22,6 +22,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -308,10 +309,18 @@ def _links(texts: DataFrame, representatives: DataFrame, method: MinHash) -> Dat
     return pivot_links.rows.union(stray_links.rows)
 
 
-def with_shingles(docs: DataFrame, text: str, name: str, method: MinHash) -> DataFrame:
-    """Add the set of shingles of the column `text` as the column `name`."""
-    schema = f"{name} ARRAY<BIGINT>"
-    return add_columns(docs, F.col(text), schema, lambda own: [_as_lists(method.shingle_sets(own))])
+def with_shingles(docs: DataFrame, method: MinHash, **texts: str) -> DataFrame:
+    """Add under each keyword the set of shingles of the column that it names.
+
+    It is one map for all of them, since every further map of a task takes another Python worker.
+    """
+
+    def shingle(rows: pa.ListArray) -> list[pa.Array]:
+        columns = (pc.list_element(rows, place) for place in range(len(texts)))
+        return [_as_lists(method.shingle_sets(column)) for column in columns]
+
+    schema = ", ".join(f"{name} ARRAY<BIGINT>" for name in texts)
+    return add_columns(docs, F.array(*texts.values()), schema, shingle)
 
 
 def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
