@@ -39,50 +39,66 @@ def outline_rings(outlines: DataFrame) -> DataFrame:
     return outlines.selectExpr("*", "struct(start_i, start_j) AS ring")
 
 
-def _clamped(value: str, low: int | str, high: int | str) -> str:
+def clamped(value: str, low: int | str, high: int | str) -> str:
+    """An expression for the value within `low` and `high` that is nearest to `value`."""
     return f"least(greatest({value}, {low}), {high})"
 
 
-def _edges(rings: DataFrame, keys: Sequence[str], unit: int) -> DataFrame:
-    """The edges from (`y0`, `x0`) down to (`y1`, `x1`) that meet the rows `top` to `bottom`.
+def ring_edges(rings: DataFrame, keys: Sequence[str], unit: int, origin: int = 0) -> DataFrame:
+    """All edges, from (`y0`, `x0`) down to (`y1`, `x1`), in integers with `unit` to a cell.
 
-    Coordinates are integers, in which the center of cell (i, j) is (i * unit, j * unit).
+    The point (0, 0) has the coordinates `origin`. `facing` is 1 for an edge with its polygon on the
+    side of the greater columns, else -1, and 0 in a ring without area.
     """
     digits = min(20, 26 - 2 * ceil(log10(unit)))
     y, x = (
-        f"cast(round(cast(c.{axis} AS DECIMAL({digits + 9}, 9)) * {unit}) + {unit // 2} AS {WIDE})"
+        f"cast(round(cast(c.{axis} AS DECIMAL({digits + 9}, 9)) * {unit}) + {origin} AS {WIDE})"
         for axis in "ij"
     )
     points = f"transform(corners, c -> struct({y} AS y, {x} AS x))"
-    top = _clamped("y0", unit, f"(height + 1L) * {unit}")
+    strips = "zip_with(a, b, (p, q) -> double(q.y - p.y) * double(p.x + q.x - 2 * a[0].x))"
+    turn = f"int(sign(aggregate({strips}, 0D, (total, strip) -> total + strip)))"
     own = [*keys, *EXTENT, "ring", "is_hole"]
     return (
         rings.where("height >= 1 AND width >= 1")
         .selectExpr(*own, f"filter({points}, p -> p.y + p.x IS NOT NULL) AS a")
         .selectExpr("*", "concat(slice(a, 2, size(a)), slice(a, 1, 1)) AS b")
-        .selectExpr(*own, "inline(arrays_zip(a, b))")
+        .selectExpr("*", f"{turn} AS turn")
+        .selectExpr(*own, "turn", "inline(arrays_zip(a, b))")
         .selectExpr(
             *own,
             *(f"least(a, b).{axis} AS {axis}0" for axis in "yx"),
             *(f"greatest(a, b).{axis} AS {axis}1" for axis in "yx"),
+            "if((a < b) = is_hole, turn, -turn) AS facing",
         )
+    )
+
+
+def _edges(rings: DataFrame, keys: Sequence[str], unit: int) -> DataFrame:
+    """The edges that meet the centers of the rows `top` to `bottom`.
+
+    The center of cell (i, j) has the coordinates (i * unit, j * unit).
+    """
+    top = clamped("y0", unit, f"(height + 1L) * {unit}")
+    return (
+        ring_edges(rings, keys, unit, origin=unit // 2)
         .selectExpr(
             "*",
             f"({top} + {unit - 1}) div {unit} AS top",
-            f"{_clamped('y1', 0, f'height * {unit}L')} div {unit} AS bottom",
+            f"{clamped('y1', 0, f'height * {unit}L')} div {unit} AS bottom",
         )
         .where("top <= bottom")
     )
 
 
-def _intercept() -> str:
+def intercept() -> str:
     """x0 * y1 - x1 * y0, cut off where it is so large that the edge passes far from any grid.
 
     It is computed in two halves, since the products alone may have more digits than a decimal.
     """
     half, limit = f"{10**10}L", f"{10**27}BD"
     high, low = (f"(x0 {part} {half}) * y1 - (x1 {part} {half}) * y0" for part in ("div", "%"))
-    return f"{_clamped(high, f'-{limit}', limit)} * {half} + ({low})"
+    return f"{clamped(high, f'-{limit}', limit)} * {half} + ({low})"
 
 
 def _crossings(edges: DataFrame, unit: int, band: int) -> DataFrame:
@@ -94,12 +110,12 @@ def _crossings(edges: DataFrame, unit: int, band: int) -> DataFrame:
 
     def across(if_level: str) -> str:
         numerator = f"if(y0 = y1, {if_level}, intercept + i * slope)"
-        return _clamped(numerator, 0, "divisor * (width + 1L)")
+        return clamped(numerator, 0, "divisor * (width + 1L)")
 
     return (
         edges.selectExpr(
             "*",
-            f"{_intercept()} AS intercept",
+            f"{intercept()} AS intercept",
             f"(x1 - x0) * {unit} AS slope",
             f"greatest(y1 - y0, 1) * {unit} AS divisor",
         )
@@ -154,7 +170,8 @@ def covered_spans(
     )
 
 
-def _cut_at_tiles(spans: DataFrame, side: int) -> DataFrame:
+def cut_at_tiles(spans: DataFrame, side: int) -> DataFrame:
+    """Each span as one piece for each tile that it meets."""
     tiles = f"explode(sequence({tile_of('first_j', side)}, {tile_of('last_j', side)})) AS tile_j"
     return spans.selectExpr("*", f"{tile_of('i', side)} AS tile_i", tiles).withColumns(
         {
@@ -178,7 +195,7 @@ def burn_polygons(
     """
     largest = F.max(polygon_id).alias(polygon_id)
     pieces = (
-        _cut_at_tiles(covered_spans(rings, polygon_id, by, subdivisions, tile_side), tile_side)
+        cut_at_tiles(covered_spans(rings, polygon_id, by, subdivisions, tile_side), tile_side)
         .groupBy(*by, "tile_i", "tile_j", "i", "first_j", "last_j")
         .agg(largest, F.count("*").alias("n_polygons"))
     )
@@ -191,6 +208,17 @@ def burn_polygons(
     )
 
 
+def cells_in_spans(
+    spans: DataFrame, cells: DataFrame, polygon_id: str, by: Sequence[str], tile_side: int
+) -> DataFrame:
+    """Each span once for each of its cells, with that cell's `j` and `v`. Spans are read twice."""
+    lines = cells.groupBy(*by, "i", F.expr(f"{tile_of('j', tile_side)} AS tile_j"))
+    lines = lines.agg(F.expr("collect_list(struct(j, v)) AS cells"))
+    salt = hash_salt(polygon_id).of_row
+    met = join_popular(cut_at_tiles(spans, tile_side), lines.hint("merge"), by, LINE, salt)
+    return met.selectExpr("*", "inline(cells)").where("j BETWEEN first_j AND last_j")
+
+
 def polygon_statistics(
     rings: DataFrame,
     cells: DataFrame,
@@ -204,11 +232,7 @@ def polygon_statistics(
     Polygons may overlap or cover nothing. Empty positions never become rows.
     """
     spans = materialize(covered_spans(rings, polygon_id, by, subdivisions, tile_side), "spans")
-    polygon, salt = [*by, polygon_id], hash_salt(polygon_id).of_row
-    lines = cells.groupBy(*by, "i", F.expr(f"{tile_of('j', tile_side)} AS tile_j"))
-    lines = lines.agg(F.expr("collect_list(struct(j, v)) AS cells"))
-    met = join_popular(_cut_at_tiles(spans, tile_side), lines.hint("merge"), by, LINE, salt)
-    values = met.selectExpr("*", "inline(cells)").where("j BETWEEN first_j AND last_j")
+    polygon, values = [*by, polygon_id], cells_in_spans(spans, cells, polygon_id, by, tile_side)
     areas = spans.selectExpr(*polygon, "last_j - first_j + 1 AS area")
     parts = union_all([rings.select(polygon), areas, values.select(*polygon, "v")])
     return parts.groupBy(polygon).agg(
