@@ -76,15 +76,10 @@ def _covering_ranges(box: Box, max_cut: int) -> list[Interval]:
     return [(first := hilbert_key(i, j) & -(n * n), first + n * n - 1) for i, j, n in squares]
 
 
-def key_ranges(boxes: Iterable[Box], max_ranges: int) -> list[Interval]:
-    """At most `max_ranges` inclusive ranges that hold the keys of all positions in some boxes.
-
-    A box is its inclusive rows and columns. Where that takes more ranges, the smallest gaps are
-    included.
-    """
-    filled = (box for box in boxes if all(first <= last for first, last in box))
+def merge_ranges(parts: Iterable[Interval], max_ranges: int) -> list[Interval]:
+    """At most `max_ranges` inclusive ranges that hold all parts, and the smallest gaps between."""
     ranges: list[Interval] = []
-    for first, last in sorted(r for box in filled for r in _covering_ranges(box, 4 * max_ranges)):
+    for first, last in sorted(parts):
         if ranges and first <= ranges[-1][1] + 1:
             ranges[-1] = (ranges[-1][0], max(last, ranges[-1][1]))
         else:
@@ -95,3 +90,13 @@ def key_ranges(boxes: Iterable[Box], max_ranges: int) -> list[Interval]:
     inner = (end for gap in sorted(gaps[: max_ranges - 1]) for end in gap)
     ends = [ranges[0][0], *inner, ranges[-1][1]]
     return list(zip(ends[::2], ends[1::2]))
+
+
+def key_ranges(boxes: Iterable[Box], max_ranges: int) -> list[Interval]:
+    """At most `max_ranges` inclusive ranges that hold the keys of all positions in some boxes.
+
+    A box is its inclusive rows and columns.
+    """
+    filled = (box for box in boxes if all(first <= last for first, last in box))
+    parts = (keys for box in filled for keys in _covering_ranges(box, 4 * max_ranges))
+    return merge_ranges(parts, max_ranges)

@@ -1,17 +1,29 @@
-"""Building a spatial index over the stored cells."""
+"""Building a spatial index over the stored cells, and cutting zones out of it."""
 
 from pyspark.sql import DataFrame
 
+from gridloom.operators.box_lookup import cells_in_boxes
 from gridloom.operators.pyramid import summary
-from gridloom.sources.spatial_index import ROW_GROUP_CELLS, write_indexed
+from gridloom.sources.scratch import ScratchScope
+from gridloom.sources.spatial_index import ROW_GROUP_CELLS, write_directory, write_indexed
+from gridloom.sources.versioned import VersionedTable
 
 
 def index_cells(
     stored: DataFrame, output: str, row_group_cells: int = ROW_GROUP_CELLS
 ) -> DataFrame:
-    """Store all cells along the Hilbert curve in the new folder `output`, for `read_boxes`.
+    """Store all cells along the Hilbert curve in the new folder `output`, with a directory.
 
     Returns what the index holds of each grid: its population, total and bounding box.
     """
     write_indexed(stored, output, row_group_cells=row_group_cells)
+    write_directory(stored.sparkSession, output)
     return summary(stored.sparkSession.read.parquet(output))
+
+
+def extract_zones(zones: DataFrame, index: str, output: str) -> DataFrame:
+    """Write the cells of each zone to `extracts`, from the folder that `index_cells` has filled."""
+    extracts = VersionedTable(zones.sparkSession, f"{output}/extracts")
+    with ScratchScope(zones.sparkSession):
+        extracts.replace(cells_in_boxes(zones, index))
+    return extracts.read()

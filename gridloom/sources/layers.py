@@ -4,10 +4,11 @@ A *layer* is such a table. Positions are hashed to the buckets, so a busy grid f
 evenly. Its grid columns are stored as one struct `grid`, in which null equals null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
@@ -58,3 +59,16 @@ def join_layers(base: DataFrame, *others: DataFrame, how: str = "left") -> DataF
     for other in others:
         base = base.join(other.hint("merge"), POSITION, how)
     return base.select("grid.*", *base.drop("grid").columns)
+
+
+def across_layers(layers: Mapping[str, DataFrame], *aggregates: Column) -> DataFrame:
+    """Aggregate, for each position that any layer has, the rows that the layers have there.
+
+    The layers have the same value columns, and `layer` holds their names. However many they are,
+    nothing is shuffled if they have the same number of buckets.
+    """
+    # A union keeps the buckets only if its keys are no longer qualified by their tables' names.
+    keys = {key: F.col(key) for key in POSITION}
+    named = (rows.withColumns(keys | {"layer": F.lit(name)}) for name, rows in layers.items())
+    combined = reduce(DataFrame.unionByName, named).groupBy(POSITION).agg(*aggregates)
+    return combined.select("grid.*", *combined.drop("grid").columns)

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.functions.coordinates import GRID
-from gridloom.functions.hilbert import Box, key_ranges, key_steps
+from gridloom.functions.hilbert import Box, Interval, key_ranges, key_steps
 
 KEY = "hilbert_key"
 ROW_GROUP_CELLS = 1 << 18
 MAX_RANGES = 32
+# A key without so many last bits names a square of 16x16 positions.
+SQUARE_BITS = 8
+# Its underscore hides this folder from a scan of the cells.
+DIRECTORY = "_directory/squares"
 
 
 def with_hilbert_key(cells: DataFrame) -> DataFrame:
@@ -43,6 +47,23 @@ def write_indexed(
     writer.option("parquet.block.row.count.limit", row_group_cells).parquet(folder)
 
 
+def write_directory(spark: SparkSession, folder: str, by: Sequence[str] = GRID) -> None:
+    """List an index's occupied squares with the tight bounds of their cells, for `box_lookup`."""
+    cells = spark.read.parquet(folder).dropna(subset=["i", "j"])
+    bounds = "min(i) AS top", "max(i) AS bottom", "min(j) AS west", "max(j) AS east"
+    squares = cells.groupBy(*by, F.shiftright(KEY, SQUARE_BITS).alias("square"))
+    squares.agg(*map(F.expr, bounds)).write.parquet(f"{folder}/{DIRECTORY}")
+
+
+def read_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """What `write_directory` has listed."""
+    return spark.read.parquet(f"{folder}/{DIRECTORY}")
+
+
+def _within(column: str, first: int, last: int) -> str:
+    return f"{column} >= {first:d}L AND {column} <= {last:d}L"
+
+
 def _any_of(conditions: Sequence[str]) -> str:
     """An OR of the conditions that is nested only to a logarithmic depth."""
     if len(conditions) < 2:
@@ -51,6 +72,11 @@ def _any_of(conditions: Sequence[str]) -> str:
     return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
 
 
+def read_ranges(spark: SparkSession, folder: str, ranges: Sequence[Interval]) -> DataFrame:
+    """The indexed cells whose key lies in any of the inclusive ranges, with that key."""
+    return spark.read.parquet(folder).where(_any_of([_within(KEY, *keys) for keys in ranges]))
+
+
 def read_boxes(
     spark: SparkSession, folder: str, *boxes: Box, max_ranges: int = MAX_RANGES
 ) -> DataFrame:
@@ -59,10 +85,5 @@ def read_boxes(
     A further filter on the grid is pushed down too. `max_ranges` has no effect on the result.
     """
     require_int("max_ranges", max_ranges, 1)
-
-    def within(column: str, first: int, last: int) -> str:
-        return f"{column} >= {first:d}L AND {column} <= {last:d}L"
-
-    near = _any_of([within(KEY, *keys) for keys in key_ranges(boxes, max_ranges)])
-    inside = _any_of([f"{within('i', *box[0])} AND {within('j', *box[1])}" for box in boxes])
-    return spark.read.parquet(folder).where(near).where(inside).drop(KEY)
+    inside = _any_of([f"{_within('i', *box[0])} AND {_within('j', *box[1])}" for box in boxes])
+    return read_ranges(spark, folder, key_ranges(boxes, max_ranges)).where(inside).drop(KEY)
