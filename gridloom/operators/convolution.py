@@ -37,20 +37,26 @@ def dome(radius: int) -> np.ndarray:
     return np.maximum(radius**2 + 1 - squares[:, None] - squares, 0)
 
 
-def _checked(weights: ArrayLike, value_type: DataType) -> tuple[np.ndarray, str]:
-    """The weights in the type of the sums, and that type's name."""
+def checked_weights(weights: ArrayLike) -> np.ndarray:
+    """The weights as an array. Anything but a finite matrix with odd sides is refused."""
     weights = np.asarray(weights)
     if weights.ndim != 2 or not all(side % 2 for side in weights.shape):
         raise ValueError(f"weights must be a matrix with odd sides, got the shape {weights.shape}")
     require_int("the radius of the weights", max(weights.shape) // 2, 0, MAX_RADIUS)
     if not np.isfinite(weights).all():
         raise ValueError("weights must be finite")
+    return weights
+
+
+def _typed(weights: ArrayLike, value_type: DataType) -> tuple[np.ndarray, str]:
+    """The weights in the type of the sums, and that type's name."""
+    weights = checked_weights(weights)
     if weights.dtype.kind == "f" or not isinstance(value_type, IntegralType):
         return weights.astype(float), "DOUBLE"
     return weights.astype(np.int64), "BIGINT"
 
 
-def _tile_side(halo: int) -> int:
+def transform_tile_side(halo: int) -> int:
     """The side that makes a window a power of two wide, and at least half of it the tile's own."""
     return max(MIN_WINDOW_SIDE, 1 << (4 * halo - 1).bit_length()) - 2 * halo
 
@@ -60,14 +66,14 @@ def _fast_length(length: int) -> int:
     return min(odd << ((length - 1) // odd).bit_length() for odd in (1, 3, 5, 9))
 
 
-def _digits(numbers: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+def signed_digits(numbers: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
     """Integers as signed digits of `bits` bits, each with its shift."""
     signs, sizes = np.sign(numbers), np.abs(numbers)
     for shift in range(0, int(sizes.max()).bit_length(), bits):
         yield shift, signs * (sizes >> shift & (1 << bits) - 1)
 
 
-def _weighted_sums(stack: np.ndarray, weights: np.ndarray, window_side: int) -> np.ndarray:
+def weighted_sums(stack: np.ndarray, weights: np.ndarray, window_side: int) -> np.ndarray:
     """The sums at the tiles' own positions. Those in their halos mean nothing."""
     # Weights that reach beyond a small grid meet no value, so they need no room in its transform.
     reaches = [min(side // 2, size - 1) for side, size in zip(weights.shape, stack.shape[1:])]
@@ -85,16 +91,16 @@ def _weighted_sums(stack: np.ndarray, weights: np.ndarray, window_side: int) ->
         raise OverflowError("these sums may not fit into 64 bits; pass the weights as floats")
     bits = int(EXACT_BITS - log2(wrapped.size * di.size * dj.size) / 2)
     weight_bits = min(bits // 2, max(int(np.abs(wrapped).max()).bit_length(), 1))
-    kernels = [(shift, np.fft.rfft2(part)) for shift, part in _digits(wrapped, weight_bits)]
+    kernels = [(shift, np.fft.rfft2(part)) for shift, part in signed_digits(wrapped, weight_bits)]
     sums = np.zeros(stack.shape, np.int64)
-    for value_shift, part in _digits(stack.astype(np.int64), bits - weight_bits):
+    for value_shift, part in signed_digits(stack.astype(np.int64), bits - weight_bits):
         spectra = np.fft.rfft2(part, shape)
         for shift, kernel in kernels:
             sums += np.rint(back(spectra * kernel)).astype(np.int64) << value_shift + shift
     return sums
 
 
-def _finite_values(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+def finite_values(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     """Like `Windows.values`, without values that would spoil the transform of their whole tile."""
     values, known = windows.values()
     known &= np.isfinite(values)
@@ -109,14 +115,14 @@ def convolve_raster(
     Their quotient is a weighted mean that edges and missing data do not bias. A value that is not
     finite counts as missing.
     """
-    weights, kind = _checked(weights, rows.schema["vals"].dataType.elementType)
+    weights, kind = _typed(weights, rows.schema["vals"].dataType.elementType)
     halo = max(weights.shape) // 2
-    side = tile_side or _tile_side(halo)
+    side = tile_side or transform_tile_side(halo)
 
     def kernel(windows: Windows) -> Columns:
-        values, known = _finite_values(windows)
+        values, known = finite_values(windows)
         pixels = known & windows.own
-        sums = (_weighted_sums(stack, weights, side + 2 * halo) for stack in (values, known))
+        sums = (weighted_sums(stack, weights, side + 2 * halo) for stack in (values, known))
         return *windows.position(np.flatnonzero(pixels)), *(s[pixels] for s in (values, *sums))
 
     result = f"i BIGINT, j BIGINT, v {kind}, weighted_sum {kind}, total_weight {kind}"
@@ -131,16 +137,16 @@ def convolve_cells(
     Rows at one position are added up. Tiles out of reach of all cells cost nothing.
     """
     strips = cell_strips(cells, by, halo=0).drop("tile_j")
-    weights, kind = _checked(weights, strips.schema["vals"].dataType.elementType)
+    weights, kind = _typed(weights, strips.schema["vals"].dataType.elementType)
     radius = max(weights.shape) // 2
     halo = radius + -radius % STRIP_WIDTH
-    if (side := tile_side or _tile_side(halo)) % STRIP_WIDTH:
+    if (side := tile_side or transform_tile_side(halo)) % STRIP_WIDTH:
         raise ValueError(f"the tile side must be a multiple of {STRIP_WIDTH}")
 
     def kernel(windows: Windows) -> Columns:
-        values, known = _finite_values(windows)
-        n_met = _weighted_sums(known, (weights != 0).astype(np.int64), side + 2 * halo)
-        sums, reached = _weighted_sums(values, weights, side + 2 * halo), windows.own & (n_met > 0)
+        values, known = finite_values(windows)
+        n_met = weighted_sums(known, (weights != 0).astype(np.int64), side + 2 * halo)
+        sums, reached = weighted_sums(values, weights, side + 2 * halo), windows.own & (n_met > 0)
         return *windows.position(np.flatnonzero(reached)), sums[reached]
 
     copies = copy_along(strips, "j", side, halo, ("first_j", "first_j"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import product
@@ -11,8 +12,10 @@ import pytest
 
 from gridloom.affine import AffineMap
 from gridloom.operators.convolution import convolve_cells, convolve_raster
+from gridloom.operators.matching import match_template
 from gridloom.operators.regridding import regrid
-from tests.helpers import cell_frame, ordered, random_cells, row_frame, rows
+from gridloom.operators.resampling import resample
+from tests.helpers import cell_frame, ordered, plan_of, random_cells, row_frame, rows
 
 
 def surface(height, width, share, seed, extremes=()):
@@ -72,6 +75,48 @@ def test_bad_kernels_are_refused(spark, weights):
         convolve_raster(row_frame(spark, {}), weights)
 
 
+def exact_correlation(pairs):
+    n, (xs, ys) = len(pairs), zip(*pairs)
+    xy, xx, yy = (
+        n * sum(p * q for p, q in zip(a, b)) - sum(a) * sum(b)
+        for a, b in [(xs, ys), (xs, xs), (ys, ys)]
+    )
+    return xy / math.sqrt(xx * yy) if xx and yy else None
+
+
+@pytest.mark.parametrize("tile_side", [16, None])
+def test_matching_equals_exact_correlations_beside_spikes_and_on_flat_ground(spark, tile_side):
+    chance = np.random.default_rng(3)
+    template, footprint = chance.integers(-(2**20), 2**20, (9, 15)), chance.random((9, 15)) < 0.7
+    footprint[4, 7] = True
+    plateau = dict.fromkeys(product(range(1, 21), range(1, 41)), 2**31 - 1) | {(3, 3): 2**31 - 2}
+    grids = SURFACES | {"large": surface(30, 50, 0.8, 1, EXTREMES), "high": (20, 40, plateau)}
+    offsets = [(di - 4, dj - 7, int(template[di, dj])) for di, dj in np.argwhere(footprint)]
+    expected = {}
+    for name, (*_, values) in grids.items():
+        for i, j in values:
+            under = [(values.get((i + di, j + dj)), t) for di, dj, t in offsets]
+            pairs = [pair for pair in under if pair[0] is not None]
+            expected[name, i, j, len(pairs)] = exact_correlation(pairs)
+    result = rows(match_template(row_frame(spark, grids), template, footprint, tile_side=tile_side))
+    assert len(result) == len(expected)
+    assert {row[:-1]: row[-1] for row in result} == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_shape_of_floats_is_found_at_any_height_and_contrast(spark):
+    chance = np.random.default_rng(4)
+    template, ground = chance.normal(size=(21, 21)), chance.normal(size=(60, 90))
+    ground[5:26, 20:41], ground[30:51, 60:81] = 7 + template / 50, -3 * template
+    ground[10, 25] = math.nan
+    schema = "grid_id INT, height INT, width INT, i BIGINT, vals ARRAY<DOUBLE>"
+    lines = [(1, 60, 90, i, line) for i, line in enumerate(ground.tolist(), 1)]
+    matches = match_template(spark.createDataFrame(lines, schema), template, tile_side=32)
+    found = rows(matches.where("abs(correlation) > 0.5").drop("grid_id"))
+    np.testing.assert_allclose(found, [(16, 31, 440, 1), (41, 71, 441, -1)])
+    with pytest.raises(ValueError, match="footprint"):
+        match_template(row_frame(spark, {}), template, footprint=[[True]])
+
+
 def area_within(corners, i, j):
     """The area that a convex polygon has in a position, by cutting it at each of the four sides."""
     for axis, sign, limit in [(0, 1, i), (0, -1, i - 1), (1, 1, j), (1, -1, j - 1)]:
@@ -128,6 +173,36 @@ def test_regridding_equals_exact_clipping_and_conserves_totals(spark, mapping):
     assert mapping.inverse().inverse() == mapping
 
 
+def by_mapping_each_center_back(values, m):
+    back, near = m.inverse(), set()
+    for i, j in values:
+        y, x = round(m.yy * i + m.yx * j + m.y0), round(m.xy * i + m.xx * j + m.x0)
+        near |= set(product(range(y - 7, y + 8), range(x - 7, x + 8)))
+    for target in near:
+        a, b = (at - Fraction(1, 2) for at in target)
+        y, x = back.yy * a + back.yx * b + back.y0, back.xy * a + back.xx * b + back.x0
+        if (own := (math.floor(y) + 1, math.floor(x) + 1)) in values:
+            around = product(*((n := math.floor(at + 0.5), n + 1) for at in (y, x)))
+            known = [(i, j) for i, j in around if (i, j) in values]
+            weights = [(1 - abs(i - 0.5 - y)) * (1 - abs(j - 0.5 - x)) for i, j in known]
+            yield *target, values[own], np.average([values[at] for at in known], weights=weights)
+
+
+@pytest.mark.parametrize("mapping", MAPS.values(), ids=MAPS)
+def test_resampling_equals_mapping_each_center_back(spark, mapping):
+    grids = {"a": surface(11, 17, 0.8, 4), None: surface(2, 3, 1, 5)}
+    expected = {
+        (name, *row[:-1]): row[-1]
+        for name, (*_, values) in grids.items()
+        for row in by_mapping_each_center_back(values, mapping)
+    }
+    resampled = resample(row_frame(spark, grids), mapping, tile_side=8)
+    result = rows(resampled)
+    assert len(result) == len(expected)
+    assert {row[:-1]: row[-1] for row in result} == pytest.approx(expected, abs=1e-9)
+    assert not re.search("Python|Arrow|Join", plan_of(resampled))
+
+
 @pytest.mark.parametrize(
     "text", ["1,2,0,2,4,0", "0.1,0.3,5,0.2,0.6,5", "0,0,0,0,0,0", "nan,0,0,0,1,0", "1,0,0,1"]
 )
