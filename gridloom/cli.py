@@ -28,11 +28,15 @@ JOBS = {
     "refresh": edits.refresh_cleaned,
     "history": history.record_history,
     "burn-polygons": maps.publish_polygon_map,
+    "apportion": maps.publish_apportioned,
     "index": indexing.index_cells,
+    "extract-zones": indexing.extract_zones,
     "regrid": maps.publish_regridded,
+    "resample": maps.publish_resampled,
     "surfaces": maps.publish_surfaces,
     "contours": maps.publish_contours,
     "summits": maps.publish_summits,
+    "isolation": maps.publish_isolation,
     "viewsheds": maps.publish_viewsheds,
     "advance-boards": boards.advance,
     "size-sweep": boards.sweep_sizes,
@@ -54,6 +58,7 @@ STREAMS = {
 TABLES = {
     "boards": "dense_boards",
     "changes": "cell_changes",
+    "districts": "districts",
     "grids": "grids",
     "logs": "gateway_logs",
     "observers": "observers",
@@ -62,6 +67,7 @@ TABLES = {
     "readings": "cell_readings",
     "rules": "grid_rules",
     "stored": "stored_cells",
+    "zones": "grid_zones",
 }
 OPTION_TYPES = {
     AffineMap: AffineMap.parse,

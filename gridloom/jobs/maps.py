@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 
 from gridloom.affine import AffineMap
+from gridloom.functions.coordinates import EXTENT
 from gridloom.operators.catalog import with_listed_extent, within_extent
 from gridloom.operators.contours import trace_contours
+from gridloom.operators.coverage import apportion
+from gridloom.operators.isolation import with_isolation
 from gridloom.operators.polygons import SUBDIVISIONS, burn_polygons, polygon_rings
 from gridloom.operators.prominence import peak_prominence
 from gridloom.operators.regridding import regrid
+from gridloom.operators.resampling import resample
 from gridloom.operators.surfaces import interpolate_surface, remaining_error
 from gridloom.operators.viewsheds import times_seen, viewshed
 from gridloom.sources.scratch import ScratchScope
@@ -33,6 +37,19 @@ def publish_polygon_map(
     return _published(burn_polygons(rings, subdivisions=subdivisions), output, "map")
 
 
+def publish_apportioned(
+    districts: DataFrame, grids: DataFrame, output: str, subdivisions: int = SUBDIVISIONS
+) -> DataFrame:
+    """Spread each district's `amount` over its positions by area, and write the sums to `amounts`.
+
+    `districts` is a table of polygons as in `publish_polygon_map`, with a further column `amount`.
+    """
+    districts = districts.select("grid_id", "polygon_id", "rings", "amount")
+    rings = polygon_rings(with_listed_extent(districts, grids, "polygon_id"))
+    with ScratchScope(districts.sparkSession):
+        return _published(apportion(rings, subdivisions=subdivisions), output, "amounts")
+
+
 def publish_regridded(
     rasters: DataFrame, grids: DataFrame, output: str, mapping: AffineMap
 ) -> DataFrame:
@@ -40,6 +57,13 @@ def publish_regridded(
     return _published(regrid(within_extent(rasters, grids, j="1"), mapping), output, "regridded")
 
 
+def publish_resampled(
+    rasters: DataFrame, grids: DataFrame, output: str, mapping: AffineMap
+) -> DataFrame:
+    """Read all rasters at the centers of another grid, and write the values to `resampled`."""
+    return _published(resample(within_extent(rasters, grids, j="1"), mapping), output, "resampled")
+
+
 def publish_surfaces(stored: DataFrame, grids: DataFrame, output: str) -> DataFrame:
     """Write a smooth, gapless surface through each grid's cells to `surfaces`, and return those.
 
@@ -70,6 +94,16 @@ def publish_summits(
         return _published(summits.where(summits.prominence >= min_prominence), output, "summits")
 
 
+def publish_isolation(
+    rasters: DataFrame, grids: DataFrame, output: str, min_prominence: int = 0
+) -> DataFrame:
+    """Publish the summits, and write them to `isolation` with their nearest higher pixel."""
+    summits = within_extent(publish_summits(rasters, grids, output, min_prominence), grids)
+    with ScratchScope(rasters.sparkSession):
+        isolated = with_isolation(summits, within_extent(rasters, grids, j="1"))
+        return _published(isolated.drop(*EXTENT), output, "isolation")
+
+
 def publish_viewsheds(
     rasters: DataFrame, observers: DataFrame, grids: DataFrame, output: str
 ) -> DataFrame:

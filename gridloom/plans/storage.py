@@ -1,9 +1,11 @@
 """Queries that store grids in layouts from which they are cheap to cut or to join."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import CELL
 from gridloom.functions.hilbert import LEVELS
+from gridloom.jobs import indexing
 from gridloom.plans import inputs, layout
 from gridloom.plans.sql_parts import STORED
 from gridloom.sources import layers, spatial_index
@@ -43,17 +45,34 @@ def grid_box_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 GRID_BOX_LOOKUP_SQL = layout.GRID_CLIP_SQL
 
 
+def zone_cell_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all stored cells, and cut out and publish those within the bounds of each zone."""
+    cells, zones = inputs.tables(spark, data_dir, "stored_cells", "grid_zones")
+    index = new_folder(spark, "indexed-cells")
+    indexing.index_cells(cells.selectExpr(*CELL, "bigint(v) AS v"), index)
+    return indexing.extract_zones(zones, index, new_folder(spark, "zones"))
+
+
+ZONE_CELL_EXTRACT_SQL = """
+SELECT zone_id, grid_id, i, j, v::BIGINT AS v FROM grid_zones JOIN stored_cells USING (grid_id)
+WHERE i BETWEEN min_i AND max_i AND j BETWEEN min_j AND max_j
+"""
+
+
+def _stored_as_layers(spark: SparkSession, surveys: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    folder, n_buckets = new_folder(spark, "layers"), spark.conf.get("spark.sql.shuffle.partitions")
+    for name, cells in surveys.items():
+        layers.write_layer(cells, f"{folder}/{name}", int(n_buckets))
+    return {name: layers.read_layer(spark, f"{folder}/{name}") for name in surveys}
+
+
 def grid_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the earlier survey and the binned readings as layers, and lay one over the other."""
     surveys = {
         "stored": inputs.stored_cells(spark, data_dir).selectExpr(*CELL, "v AS stored_v"),
         "seen": layout.grid_rasterize(spark, data_dir).withColumnRenamed("v", "seen_v"),
     }
-    folder, n_buckets = new_folder(spark, "layers"), spark.conf.get("spark.sql.shuffle.partitions")
-    for name, cells in surveys.items():
-        layers.write_layer(cells, f"{folder}/{name}", int(n_buckets))
-    stored = (layers.read_layer(spark, f"{folder}/{name}") for name in surveys)
-    return layers.join_layers(*stored, how="full")
+    return layers.join_layers(*_stored_as_layers(spark, surveys).values(), how="full")
 
 
 GRID_OVERLAY_SQL = f"""
@@ -61,3 +80,22 @@ WITH {STORED}, seen AS ({layout.GRID_RASTERIZE_SQL})
 SELECT grid_id, i, j, stored.v AS stored_v, seen.v AS seen_v, n_rows
 FROM stored FULL JOIN seen USING (grid_id, i, j)
 """
+
+
+def grid_layer_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store cells, binned readings and rasters as layers, and compare them at each position."""
+    surveys = {
+        "stored": inputs.stored_cells(spark, data_dir),
+        "seen": layout.grid_rasterize(spark, data_dir),
+        "raster": layout.grid_unpack_rows(spark, data_dir),
+    }
+    stored = _stored_as_layers(spark, {n: rows.select(*CELL, "v") for n, rows in surveys.items()})
+    statistics = "count(*) AS n_layers", "min(v) AS min_v", "max(v) AS max_v", "avg(v) AS mean_v"
+    return layers.across_layers(stored, *map(F.expr, statistics))
+
+
+GRID_LAYER_STATISTICS_SQL = f"""
+WITH {STORED}, seen AS ({layout.GRID_RASTERIZE_SQL}), raster AS ({layout.GRID_UNPACK_ROWS_SQL})
+SELECT grid_id, i, j, count(*) AS n_layers, min(v) AS min_v, max(v) AS max_v, avg(v) AS mean_v
+FROM (FROM stored UNION ALL BY NAME FROM seen UNION ALL BY NAME FROM raster) GROUP BY ALL
+"""

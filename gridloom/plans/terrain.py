@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.affine import AffineMap
 from gridloom.jobs import maps
 from gridloom.operators.convolution import convolve_cells, convolve_raster, dome
+from gridloom.operators.matching import match_template
 from gridloom.operators.prominence import peak_prominence
 from gridloom.operators.viewsheds import OBSERVER, highest_pixels, viewshed
 from gridloom.plans.inputs import raster_rows, stored_cells, tables
@@ -33,6 +34,26 @@ FROM pairs GROUP BY grid_id, i, j, v
 """
 
 
+def raster_mound_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the disc of 63 pixels around each pixel resembles a mound (1) or a bowl (-1)."""
+    mound = dome(DOME_RADIUS)
+    return match_template(raster_rows(spark, data_dir), mound, footprint=mound > 0)
+
+
+RASTER_MOUND_MATCH_SQL = f"""
+WITH {PIXELS},
+pairs AS (
+    SELECT grid_id, a.i, a.j, b.v::HUGEINT AS x, {DOME_WEIGHT} AS y
+    FROM pixels a JOIN pixels b USING (grid_id)),
+moments AS (
+    SELECT grid_id, i, j, count(*) AS n, n * sum(x * y) - sum(x) * sum(y) AS xy,
+           n * sum(x * x) - sum(x) * sum(x) AS xx, n * sum(y * y) - sum(y) * sum(y) AS yy
+    FROM pairs WHERE y > 0 GROUP BY grid_id, i, j)
+SELECT grid_id, i, j, n AS n_pixels, xy / sqrt(nullif(xx::DOUBLE * yy, 0)) AS correlation
+FROM moments
+"""
+
+
 def grid_wide_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """A density map of the stored values, each spread over a disc 63 positions wide."""
     return convolve_cells(stored_cells(spark, data_dir), dome(DOME_RADIUS))
@@ -79,6 +100,34 @@ FROM corners JOIN areas USING (tenth_y, tenth_x) GROUP BY 1, 2, 3
 """
 
 
+def raster_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rasters read on a grid that is turned and finer, by nearest pixel and bilinearly."""
+    mapping = AffineMap(1.2, -0.5, 0.3, 0.5, 1.2, -0.4)
+    sources = tables(spark, data_dir, "raster_rows", "grids")
+    return maps.publish_resampled(*sources, new_folder(spark, "resampled"), mapping)
+
+
+# The way back from each center of the target, in 169ths of a pixel.
+RASTER_RESAMPLE_SQL = f"""
+WITH {PIXELS},
+sizes AS (SELECT grid_id, max(i) + max(j) AS size FROM pixels GROUP BY ALL),
+targets AS (
+    SELECT *, unnest(range(-1, 2 * size)) AS to_j
+    FROM (SELECT *, unnest(range(-size, 2 * size)) AS to_i FROM sizes)),
+sources AS MATERIALIZED (
+    SELECT *, 12 * (10 * to_i - 8) + 5 * (10 * to_j - 1) AS y,
+           12 * (10 * to_j - 1) - 5 * (10 * to_i - 8) AS x, y // 169 + 1 AS i, x // 169 + 1 AS j
+    FROM targets WHERE y >= 0 AND x >= 0),
+around AS MATERIALIZED (
+    SELECT grid_id, to_i, to_j, v AS nearest_v, i + di AS i, j + dj AS j,
+           greatest(1 - abs(y % 169 / 169 - 0.5 - di), 0)
+               * greatest(1 - abs(x % 169 / 169 - 0.5 - dj), 0) AS weight
+    FROM sources JOIN pixels USING (grid_id, i, j), range(-1, 2) a(di), range(-1, 2) b(dj))
+SELECT grid_id, to_i AS i, to_j AS j, nearest_v, sum(weight * v) / sum(weight) AS bilinear_v
+FROM around JOIN pixels USING (grid_id, i, j) GROUP BY grid_id, to_i, to_j, nearest_v
+"""
+
+
 def surface_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One smooth, gapless surface through the stored cells of each grid."""
     sources = tables(spark, data_dir, "stored_cells", "grids")
@@ -96,6 +145,12 @@ def raster_peak_prominence(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak_prominence(raster_rows(spark, data_dir))
 
 
+def raster_peak_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each summit with its prominence, the nearest higher pixel and the distance to that."""
+    sources = tables(spark, data_dir, "raster_rows", "grids")
+    return maps.publish_isolation(*sources, new_folder(spark, "summits"))
+
+
 def raster_viewshed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What can be seen from 20 above each grid's highest pixel, and how far the rest is hidden."""
     rows = raster_rows(spark, data_dir)

@@ -9,6 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 FILES_PER_BATCH = 1000
+POLYGON = "polygon_id BIGINT, grid_id BIGINT, rings ARRAY<ARRAY<STRUCT<i: DOUBLE, j: DOUBLE>>>"
 SCHEMAS = {
     "grids": (
         "grid_id BIGINT, grid_name STRING, layer STRING, height INT, width INT, rule_id BIGINT"
@@ -43,9 +44,8 @@ SCHEMAS = {
 }
 # Tables that single jobs take, but no ready-made query.
 JOB_SCHEMAS = {
-    "polygons": (
-        "polygon_id BIGINT, grid_id BIGINT, rings ARRAY<ARRAY<STRUCT<i: DOUBLE, j: DOUBLE>>>"
-    ),
+    "polygons": POLYGON,
+    "districts": f"{POLYGON}, amount DOUBLE",
     "observers": "grid_id BIGINT, i BIGINT, j BIGINT, eye_height DOUBLE",
 }
 

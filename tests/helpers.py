@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from gridloom.operators.blocks import pack
+from gridloom.operators.polygons import polygon_rings
 from gridloom.sources.tables import SCHEMAS
 
 
@@ -58,6 +59,13 @@ def row_frame(spark, surfaces):
     return spark.createDataFrame(data * 2, schema)
 
 
+def polygon_frame(spark, polygons, height, width, number="DECIMAL(24, 3)"):
+    """A table from tuples of grid, id and rings."""
+    points = f"ARRAY<ARRAY<STRUCT<i: {number}, j: {number}>>>"
+    table = spark.createDataFrame(polygons, f"grid_id STRING, polygon_id BIGINT, rings {points}")
+    return polygon_rings(table.selectExpr("*", f"{height} AS height", f"{width} AS width"))
+
+
 def sql(data_dir, statement):
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

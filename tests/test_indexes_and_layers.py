@@ -6,16 +6,21 @@ from itertools import pairwise, product
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gridloom import cli
 from gridloom.functions.hilbert import LAST, hilbert_key, key_ranges
+from gridloom.operators import box_lookup
 from gridloom.operators.layout import clip
-from gridloom.sources.layers import join_layers, read_layer, write_layer
+from gridloom.sources import spatial_index
+from gridloom.sources.layers import across_layers, join_layers, read_layer, write_layer
 from gridloom.sources.spatial_index import read_boxes, with_hilbert_key, write_indexed
 from gridloom.sources.tables import read_table
+from gridloom.sources.versioned import VersionedTable
 from tests.helpers import cell_frame, ordered, plan_of, random_cells, rows
 
 SIDE = 512
+BOX = "zone_id INT, grid_id BIGINT, min_i BIGINT, max_i BIGINT, min_j BIGINT, max_j BIGINT"
 
 
 def in_box(box):
@@ -39,6 +44,7 @@ def full_grids(spark):
 def index(full_grids, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("index") / "cells")
     write_indexed(full_grids, folder, row_group_cells=1024)
+    spatial_index.write_directory(full_grids.sparkSession, folder)
     return folder
 
 
@@ -89,6 +95,45 @@ def test_the_command_line_builds_an_index(spark, awkward_dir, tmp_path):
     cells, box = read_table(spark, awkward_dir, "stored_cells"), ((-9, 4), (2, 300))
     assert rows(read_boxes(spark, folder, box)) == rows(clip(cells, *box))
 
+    cli.main(["extract-zones", "--input", awkward_dir, "--index", folder, "--output", f"{folder}2"])
+    pairs = read_table(spark, awkward_dir, "grid_zones").join(cells, "grid_id")
+    inside = pairs.where("i BETWEEN min_i AND max_i AND j BETWEEN min_j AND max_j")
+    extracts = VersionedTable(spark, f"{folder}2/extracts").read()
+    assert rows(extracts) == rows(inside, "zone_id", *cells.columns)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("max_listed", [2, 4096])
+def test_a_table_of_boxes_equals_testing_each_cell(spark, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(box_lookup, "MAX_LISTED_SQUARES", max_listed)
+    chance = random.Random(max_listed)
+    coordinates = [None, -(2**63), 0, 5000, LAST, 2**40, 2**63 - 1, *range(1, 300, 7)]
+    cells = [(chance.choice([None, 1, 2]), *chance.choices(coordinates, k=2)) for _ in range(900)]
+    boxes = [(n, chance.choice([None, 2, 3]), *chance.choices(coordinates, k=4)) for n in range(99)]
+    folder = str(tmp_path / "cells")
+    write_indexed(spark.createDataFrame(cells, "grid_id BIGINT, i BIGINT, j BIGINT"), folder)
+    spatial_index.write_directory(spark, folder)
+    found = box_lookup.cells_in_boxes(spark.createDataFrame(boxes, BOX), folder, max_ranges=3)
+    assert rows(found) == ordered(
+        (number, grid_id, i, j)
+        for (number, wanted, *sides), (grid_id, i, j) in product(boxes, cells)
+        if wanted == grid_id and None not in (*sides, i, j)
+        if sides[0] <= i <= sides[1] and sides[2] <= j <= sides[3]
+    )
+
+
+def test_a_table_of_boxes_reads_only_the_row_groups_near_them(spark, index, monkeypatch):
+    scans, read_ranges = [], spatial_index.read_ranges
+
+    def recorded(*arguments):
+        scans.append(read_ranges(*arguments))
+        return scans[-1]
+
+    monkeypatch.setattr(spatial_index, "read_ranges", recorded)
+    boxes = spark.createDataFrame([(1, 1, 70, 77, 1, 2**40), (2, 1, 400, 409, 30, 39)], BOX)
+    assert box_lookup.cells_in_boxes(boxes, index).count() == 8 * SIDE + 100
+    assert rows_scanned(*scans) < 2 * SIDE**2 / 6
+
 
 def test_layers_join_without_a_shuffle_even_in_a_catalog_that_forgot_them(spark, tmp_path):
     cells = {}
@@ -109,3 +154,18 @@ def test_layers_join_without_a_shuffle_even_in_a_catalog_that_forgot_them(spark,
         expected = ((*cell, *(1 if cell in cells[n] else None for n in names)) for cell in kept)
         assert rows(joined) == ordered(expected)
         assert not re.search("Exchange|Broadcast", plan_of(joined))
+
+
+@pytest.mark.parametrize("n_buckets", [(5, 5, 5), (5, 3, 5)])
+def test_any_number_of_layers_is_aggregated_without_a_shuffle(spark, tmp_path, n_buckets):
+    layers, expected = {}, {}
+    for seed, (name, n) in enumerate(zip("abc", n_buckets)):
+        grids = {grid: (20, 20, random_cells(20, 20, 0.5, seed)) for grid in ("busy", None)}
+        cells = cell_frame(spark, grids).drop("height", "width")
+        write_layer(cells, f"{tmp_path}/{name}", n)
+        layers[name] = read_layer(spark, f"{tmp_path}/{name}")
+        for cell in rows(cells.drop("v")):
+            expected.setdefault(cell, []).append(name)
+    found = across_layers(layers, F.sort_array(F.collect_list("layer")).alias("names"))
+    assert rows(found) == ordered((*cell, names) for cell, names in expected.items())
+    assert ("Exchange" in plan_of(found)) == (len(set(n_buckets)) > 1)

@@ -16,7 +16,6 @@ from gridloom.operators.polygons import (
     burn_polygons,
     covered_spans,
     outline_rings,
-    polygon_rings,
     polygon_statistics,
 )
 from gridloom.plans.inputs import seen_blocks
@@ -25,14 +24,7 @@ from gridloom.plans.sql_parts import SEEN, STORED
 from gridloom.sources.tables import JOB_SCHEMAS
 from gridloom.sources.versioned import VersionedTable
 from tests import brute_force, made_up
-from tests.helpers import cell_frame, ordered, plan_of, rows, sql_grids
-
-
-def polygon_frame(spark, polygons, height, width, number="DECIMAL(24, 3)"):
-    """A table from tuples of grid, id and rings."""
-    points = f"ARRAY<ARRAY<STRUCT<i: {number}, j: {number}>>>"
-    table = spark.createDataFrame(polygons, f"grid_id STRING, polygon_id BIGINT, rings {points}")
-    return polygon_rings(table.selectExpr("*", f"{height} AS height", f"{width} AS width"))
+from tests.helpers import cell_frame, ordered, plan_of, polygon_frame, rows, sql_grids
 
 
 def covers(rings, i, j):
