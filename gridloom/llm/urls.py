@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.frames import add_columns
+from gridloom.sources.scratch import store
 
 PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -19,6 +20,13 @@ ALIAS_TAGS = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
     r"|((?:link|meta)\s(?=[^<>]*(?:canonical|refresh))[^<>]*)>)"
 )
+# The usual form of a canonical link: its two attributes in either order, and an absolute target
+# that needs no cleaning and has no other entity than &amp;.
+PLAIN_LINK = (
+    r"""(?i)\Alink(?=.*\srel=["']canonical["'])(?:\s+rel=(?:"canonical"|'canonical'))?"""
+    r"""\s+href=(["'])(https?://[\w.:-]++(?:[/?](?:[\w./?=%+~,:@!-]++|&amp;)*+)?)\1"""
+    r"""(?:\s+rel=(?:"canonical"|'canonical'))?\s*/?\z"""
+)
 ATTRIBUTE = re.compile(r"""(?<![\w-])([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""")
 REFRESH = re.compile(r"""(?i)\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)""")
 
@@ -70,7 +78,8 @@ def _target(url: str, tag: str) -> str | None:
 def declared_aliases(pages: DataFrame) -> DataFrame:
     """Edges `url`, `target` for the canonical links and refresh redirects in `html`.
 
-    The pages are searched in the JVM. Only the tags that are found go to Python, to be resolved.
+    The pages are searched once, in the JVM, which also reads each `PLAIN_LINK`. Only the other tags
+    go to Python, to be resolved.
     """
 
     def resolve(found: pa.ListArray) -> list[pa.Array]:
@@ -78,5 +87,12 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
 
     tags = F.array_remove(F.regexp_extract_all("html", F.lit(ALIAS_TAGS), 1), "")
     found = pages.where("url IS NOT NULL").select("url", F.explode(tags).alias("tag"))
-    source = F.array(F.make_valid_utf8("url"), "tag")
-    return add_columns(found, source, "target STRING", resolve).drop("tag").dropna()
+    plain = F.replace(F.regexp_extract("tag", PLAIN_LINK, 2), F.lit("&amp;"), F.lit("&"))
+    is_open = F.col("target") == ""
+    tagged = store(found.withColumn("target", plain), "alias-tags", n_open=F.count_if(is_open))
+    edges = tagged.rows.where(~is_open)
+    if tagged.measures["n_open"]:
+        source = F.array(F.make_valid_utf8("url"), "tag")
+        resolved = add_columns(tagged.rows.where(is_open), source, "target STRING", resolve)
+        edges = edges.unionByName(resolved.dropna())
+    return edges.drop("tag")

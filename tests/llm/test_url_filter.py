@@ -7,7 +7,7 @@ from gridloom.llm.inputs import SCHEMAS, read_table
 from gridloom.llm.queries import URL_RULES, url_verdicts
 from gridloom.llm.url_filter import filter_urls, rule_table
 from gridloom.llm.urls import declared_aliases
-from tests.helpers import ordered, rows
+from tests.helpers import ordered, plan_of, rows
 from tests.llm import brute_force
 from tests.llm.made_up import frame, with_clashing_columns
 
@@ -67,6 +67,25 @@ def test_which_tags_declare_an_alias(spark):
     assert rows(declared_aliases(pages), "target") == [(f"https://{rest}",) for rest in targets]
 
 
+def test_plain_canonical_links_need_no_python_and_give_the_same_targets(spark):
+    long = "?" + "a=1&amp;" * 20_000 + "b=2"
+    tags = [
+        'rel="canonical" href="https://example.org/a/b.html?x=1&amp;y=%20"',
+        "HREF='http://Example.org:8080' REL='Canonical' /",
+        f'href="https://example.org/{long}"  rel="canonical"',
+    ]
+
+    def aliases(extra):
+        data = [(n, f"x://example.net/{n}", f"<link {extra}{tag}>") for n, tag in enumerate(tags)]
+        return declared_aliases(frame(spark, data, SCHEMA))
+
+    plain, unusual = aliases(""), aliases("id=1 ")
+    assert len(rows(plain)) == len(tags) and rows(plain) == rows(unusual)
+    assert "Arrow" not in plan_of(plain) and "Arrow" in plan_of(unusual)
+    unrelated = [(1, "x://example.net/", '<link href="https://example.org/canonical">')]
+    assert rows(declared_aliases(frame(spark, unrelated, SCHEMA))) == []
+
+
 def test_odd_urls_and_tied_rules(spark):
     cases = {
         None: ("", "", None, "block"),
