@@ -11,7 +11,8 @@ suffix array the two are neighbors (Lee et al., 2022). The array is never built
    longer minimizers, in the end by whole windows.
 
 Every step reports the unique suffixes, and what remains is repeated. So nothing is ever joined back
-to the occurrences of a frequent string. Sets of suffixes are ranges `doc_id`, `start`, `end`.
+to the occurrences of a frequent string. Sets of suffixes are ranges `doc_id`, `start`, `end`. Where
+first occurrences are to stay, the earliest suffix with each window counts as unique too.
 """
 
 from collections.abc import Iterator
@@ -53,6 +54,15 @@ def _counted(rows: DataFrame, *keys: str, places: tuple[str, ...] = ("start",))
     return rows.groupBy(*keys).agg(F.sum("n_copies").alias("n_copies"), *kept)
 
 
+def _distinct(passages: DataFrame, keep_first: bool, *keys: str) -> DataFrame:
+    """Passages as `_counted` gives them; with `keep_first`, at the place of their earliest copy."""
+    if not keep_first:
+        return _counted(passages, *keys)
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    counted = passages.groupBy(*keys).agg(F.sum("n_copies").alias("n_copies"), first)
+    return counted.select(*keys, "n_copies", "first.*")
+
+
 def _with_lone_minimizer(passages: DataFrame, minimizers: Minimizers) -> DataFrame:
     """The suffixes whose anchor is the only one with its fingerprint."""
 
@@ -78,7 +88,7 @@ def _ranges(
     return {"doc_id": batch["doc_id"].take(row), "start": start, "end": end}
 
 
-def _deal(passages: DataFrame, minimizers: Minimizers) -> DataFrame:
+def _deal(passages: DataFrame, minimizers: Minimizers, keep_first: bool) -> DataFrame:
     """Cut passages into distinct shorter ones, in each of which all suffixes have one bucket."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,10 +107,20 @@ def _deal(passages: DataFrame, minimizers: Minimizers) -> DataFrame:
                 }
             )
 
-    return _counted(passages.mapInArrow(cut, PASSAGE), "fingerprint", "bytes")
+    return _distinct(passages.mapInArrow(cut, PASSAGE), keep_first, "fingerprint", "bytes")
+
 
+def _earliest(
+    batch: pa.RecordBatch, offsets: np.ndarray, ordered: np.ndarray, is_new: np.ndarray
+) -> np.ndarray:
+    """The suffix with the earliest place of each run of equal ones, which begins at `is_new`."""
+    row = np.searchsorted(offsets, ordered, side="right") - 1
+    places = _ranges(batch, offsets, row, ordered, ordered)
+    order = np.lexsort((places["start"], places["doc_id"].to_numpy(), np.cumsum(is_new)))
+    return ordered[order[is_new]]
 
-def _sort_buckets(passages: DataFrame, minimizers: Minimizers) -> DataFrame:
+
+def _sort_buckets(passages: DataFrame, minimizers: Minimizers, keep_first: bool) -> DataFrame:
     """The suffixes that share their window with no neighbor in the suffix array, and no copy."""
     depth = minimizers.window_bytes
 
@@ -117,10 +137,13 @@ def _sort_buckets(passages: DataFrame, minimizers: Minimizers) -> DataFrame:
             order = np.argsort(keys, kind="stable")
             buckets = ragged.run_offsets(keys[order])
             ordered, common = sort_suffixes(data, suffixes[order], buckets, depth)
-            is_unique = np.zeros(len(data), bool)
-            is_unique[ordered] = np.maximum(common, np.roll(common, -1)) < depth
-            row = np.repeat(found.text, sizes)
-            chosen = is_unique[suffixes] & (batch["n_copies"].to_numpy()[row] == 1)
+            is_unique, row = np.zeros(len(data), bool), np.repeat(found.text, sizes)
+            if keep_first:
+                is_unique[_earliest(batch, offsets, ordered, common < depth)] = True
+                chosen = is_unique[suffixes]
+            else:
+                is_unique[ordered] = np.maximum(common, np.roll(common, -1)) < depth
+                chosen = is_unique[suffixes] & (batch["n_copies"].to_numpy()[row] == 1)
             row, suffixes = row[chosen], suffixes[chosen]
             runs = ragged.run_offsets(row, suffixes - np.arange(len(suffixes)))
             starts, ends = suffixes[runs[:-1]], suffixes[runs[1:] - 1] + 1
@@ -130,21 +153,23 @@ def _sort_buckets(passages: DataFrame, minimizers: Minimizers) -> DataFrame:
     return dealt.sortWithinPartitions("fingerprint").mapInArrow(unique_suffixes, RANGE)
 
 
-def _unique_by_sorting(passages: DataFrame, min_bytes: int, max_bucket_bytes: int) -> DataFrame:
+def _unique_by_sorting(
+    passages: DataFrame, min_bytes: int, max_bucket_bytes: int, keep_first: bool
+) -> DataFrame:
     """The unique suffixes of some passages, among all suffixes of those passages."""
     # The more substrings a window chooses its anchor from, the longer the passages stay.
     most_choices, found = min_bytes - min_bytes // 6, []
-    passages = _counted(passages, "bytes")
+    passages = _distinct(passages, keep_first, "bytes")
     for n_choices in (most_choices, isqrt(most_choices), 1):
         minimizers = Minimizers(min_bytes, min_bytes - n_choices + 1)
-        dealt = store(_deal(passages, minimizers), "passages").rows
+        dealt = store(_deal(passages, minimizers, keep_first), "passages").rows
         sizes = dealt.groupBy("fingerprint").agg(F.sum(F.length("bytes")).alias("n_bytes"))
         too_large = (F.col("n_bytes") > max_bucket_bytes) & F.lit(n_choices > 1)
         crowded = store(sizes.where(too_large).select("fingerprint"), "crowded-buckets")
         if crowded.n_rows:
             passages = frames.join_skewed(dealt, crowded, "fingerprint", "bytes", "left_semi")
             dealt = frames.join_skewed(dealt, crowded, "fingerprint", "bytes", "left_anti")
-        found.append(store(_sort_buckets(dealt, minimizers), "unique-suffixes").rows)
+        found.append(store(_sort_buckets(dealt, minimizers, keep_first), "unique-suffixes").rows)
         if not crowded.n_rows:
             break
     return reduce(DataFrame.union, found)
@@ -181,7 +206,9 @@ def _per_document(ranges: DataFrame) -> Stored:
     return store(ranges.groupBy("doc_id").agg(spans), "spans", n_spans=F.sum(F.size("spans")))
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, max_bucket_bytes: int) -> Stored:
+def _repeated_spans(
+    texts: DataFrame, min_bytes: int, max_bucket_bytes: int, keep_first: bool
+) -> Stored:
     """`doc_id` and the `spans` of repeated bytes, for each text that has any."""
     texts = texts.selectExpr("*", "0L AS start", f"length(bytes) - {min_bytes - 1}L AS end")
     texts = texts.where("end > 0")
@@ -193,7 +220,8 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, max_bucket_bytes: int) ->
         suspects = _per_document(_without(texts, lone))
         listed = frames.sized(suspects, suspects.measures["n_spans"])
         passages = texts.join(listed, "doc_id").select("doc_id", "bytes", F.inline("spans"))
-        unique = _unique_by_sorting(_pieces(passages, min_bytes), min_bytes, max_bucket_bytes)
+        passages = _pieces(passages, min_bytes)
+        unique = _unique_by_sorting(passages, min_bytes, max_bucket_bytes, keep_first)
         repeated = _without(suspects.rows.select("doc_id", F.inline("spans")), unique)
         return scope.keep(_per_document(_covered_bytes(repeated, min_bytes)))
 
@@ -210,13 +238,17 @@ def _kept_parts(content: Column, spans: Column) -> Column:
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 200, max_bucket_bytes: int = MAX_BUCKET_BYTES
+    docs: DataFrame,
+    min_bytes: int = 200,
+    max_bucket_bytes: int = MAX_BUCKET_BYTES,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Remove from each `text` all strings of `min_bytes` UTF-8 bytes that also start elsewhere.
 
     Elsewhere may be in the same text, even overlapping, but no string crosses two texts. All
-    occurrences go, so there are no ties to break. `max_bucket_bytes` bounds what is sorted in one
-    piece, and has no effect on the result.
+    occurrences go, so there are no ties to break. With `keep_first`, only those go that also start
+    earlier, by `doc_id` and then by place, which leaves the corpus one copy of each passage.
+    `max_bucket_bytes` bounds what is sorted in one piece, and has no effect on the result.
 
     Adds `removed_spans`, the maximal removed runs as byte offsets `start` and `end` (exclusive),
     `kept_bytes`, and `kept_text`, in which the rest of a character that was cut is U+FFFD. They
@@ -231,7 +263,7 @@ def remove_repeated_substrings(
     docs = frames.one_row_per_id(docs, "doc_id", "text")
     content = F.expr("binary(nvl(string(text), ''))")
     texts = docs.select(F.col("doc_id").cast("bigint"), content.alias("bytes"))
-    found = _repeated_spans(texts, min_bytes, max_bucket_bytes)
+    found = _repeated_spans(texts, min_bytes, max_bucket_bytes, keep_first)
     listed = frames.sized(found, found.measures["n_spans"]).toDF("doc_id", "removed_spans")
     spans = F.coalesce("removed_spans", F.array().cast(SPANS))
     parts = _kept_parts(content, spans)

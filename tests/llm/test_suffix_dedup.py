@@ -14,24 +14,28 @@ from tests.helpers import ordered, rows
 from tests.llm.made_up import documents, prose, with_clashing_columns
 
 
-def by_counting_windows(texts, width):
+def by_counting_windows(texts, width, keep_first=False):
     """Rows of doc_id, removed spans and kept bytes, from a count of all strings of `width`."""
     texts = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     counts = Counter(t[at : at + width] for t in texts.values() for at in range(len(t) - width + 1))
-    for doc_id, text in texts.items():
+    seen = set()
+    for doc_id, text in sorted(texts.items()):
         spans, kept = [], bytearray(text)
         for at in range(len(text) - width + 1):
-            if counts[text[at : at + width]] > 1:
+            window = text[at : at + width]
+            if window in seen if keep_first else counts[window] > 1:
                 start = spans.pop()["start"] if spans and spans[-1]["end"] >= at else at
                 spans.append({"start": start, "end": at + width})
+            seen.add(window)
         for span in reversed(spans):
             del kept[span["start"] : span["end"]]
         yield doc_id, spans, bytes(kept)
 
 
-def assert_equals_counting(spark, texts, width, **options):
-    result = remove_repeated_substrings(documents(spark, texts), width, **options)
-    expected = ordered(by_counting_windows(dict(enumerate(texts)), width))
+def assert_equals_counting(spark, texts, width, keep_first=False, **options):
+    docs = documents(spark, texts)
+    result = remove_repeated_substrings(docs, width, keep_first=keep_first, **options)
+    expected = ordered(by_counting_windows(dict(enumerate(texts)), width, keep_first))
     assert rows(result, "doc_id", "removed_spans", "kept_bytes") == expected
 
 
@@ -80,10 +84,10 @@ def test_texts_of_few_letters(spark, width, monkeypatch):
 def test_crowded_buckets_are_split_and_lose_nothing(spark, either_plan, monkeypatch):
     largest, sort_buckets = [], suffix_dedup._sort_buckets
 
-    def watched(passages, minimizers):
+    def watched(passages, *arguments):
         sizes = passages.selectExpr("fingerprint", "length(bytes) AS n").groupBy("fingerprint")
         largest.append(max(size for _, size in rows(sizes.sum("n"))))
-        return sort_buckets(passages, minimizers)
+        return sort_buckets(passages, *arguments)
 
     monkeypatch.setattr(suffix_dedup, "_sort_buckets", watched)
     shared = [prose(40, "passage"), prose(7, "line"), "=" * 70, "tick tock " * 9]
@@ -92,6 +96,15 @@ def test_crowded_buckets_are_split_and_lose_nothing(spark, either_plan, monkeypa
     assert len(largest) == 3 and max(largest) <= 2000
 
 
+@pytest.mark.parametrize("width", [9, 60])
+def test_first_occurrences_stay_on_request(spark, width, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PIECE_SUFFIXES", 100)
+    shared = [prose(40, "passage"), prose(7, "line"), "=" * 170, "tick tock " * 9]
+    texts = [f"{prose(n % 30, n)} {shared[n % 4][n % 3 :]} {prose(9, -n)}" for n in range(200)]
+    texts = [None, *texts[150:160], *texts, ""]
+    assert_equals_counting(spark, texts, width, keep_first=True, max_bucket_bytes=2000)
+
+
 def test_the_shortest_repeats_overlaps_and_text_borders(spark):
     a, b, c = (prose(60, seed).encode("ascii", "ignore").decode() for seed in range(3))
     texts = [f"<{a[:200]}>", f"[{a[:200]}]", f"<{b[:199]}>", f"[{b[:199]}]"]
