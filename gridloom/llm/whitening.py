@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
@@ -23,6 +23,7 @@ from gridloom.sources.scratch import ScratchScope, materialize
 MAX_DIMENSIONS = 4096
 # Sums of the squares of larger entries could overflow.
 MAX_ENTRY = 1e140
+FIGURES = ("n_vectors", "total_variance", "identity_error")
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,32 @@ def fit_whitening(
     return Whitening(n_vectors, mean, components, variances, covariance.trace(), float(error))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Write a model to a new folder, so that later vectors and queries get the same coordinates."""
+    vectors = pa.list_(pa.float64())
+    components = {
+        "number": np.arange(len(model.variances)),
+        "variance": model.variances,
+        "direction": pa.array(list(model.components), vectors),
+    }
+    summary = {name: [getattr(model, name)] for name in FIGURES}
+    summary["mean"] = pa.array([model.mean], vectors)
+    for name, columns in {"components": components, "summary": summary}.items():
+        spark.createDataFrame(pa.table(columns)).write.parquet(f"{folder}/{name}")
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The model that `save_whitening` wrote, to the last bit."""
+    summary = spark.read.parquet(f"{folder}/summary").first()
+    table = spark.read.parquet(f"{folder}/components").toArrow().sort_by("number")
+    return Whitening(
+        mean=np.array(summary["mean"]),
+        components=_matrix(table["direction"].combine_chunks(), len(summary["mean"])),
+        variances=table["variance"].to_numpy(),
+        **{name: summary[name] for name in FIGURES},
+    )
+
+
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
     """Add `whitened`: the vector in `column` as one coordinate per component of the model.
 

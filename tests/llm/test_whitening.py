@@ -105,3 +105,13 @@ def test_too_many_dimensions_are_refused(spark, monkeypatch):
     monkeypatch.setattr(whitening, "MAX_DIMENSIONS", 2)
     with pytest.raises(ValueError, match="at most 2"):
         fit_whitening(vector_table(spark, [[1.0, 2.0, 3.0]]), 1)
+
+
+@pytest.mark.parametrize("n_vectors", [0, 1, 50])
+def test_a_saved_model_gives_later_vectors_the_same_coordinates(spark, tmp_path, n_vectors):
+    vectors = np.random.default_rng(2).standard_normal((60, 6)).tolist()
+    model = fit_whitening(vector_table(spark, vectors[:n_vectors]), 4)
+    whitening.save_whitening(spark, model, folder := str(tmp_path / "model"))
+    loaded, later = whitening.load_whitening(spark, folder), vector_table(spark, vectors[50:])
+    np.testing.assert_equal(vars(loaded), vars(model))
+    assert whitened(later, loaded) == whitened(later, model)
