@@ -2,7 +2,10 @@
 
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cache
@@ -18,6 +21,9 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders that the innermost open `ScratchScope` will delete.
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+# For each session that is writing: how many threads are, and its own `SHUFFLE_CLEANUP`.
+_writing: dict[SparkSession, tuple[int, str]] = {}
+_writing_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -62,15 +68,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Switch `SHUFFLE_CLEANUP` on. The last thread to leave restores the session's own value."""
+    with _writing_lock:
+        n_threads, own = _writing.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        _writing[spark] = n_threads + 1, own
+    try:
+        yield
+    finally:
+        with _writing_lock:
+            if n_others := _writing.pop(spark)[0] - 1:
+                _writing[spark] = n_others, own
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, own)
+
+
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows and read them back. Their shuffle files are of no further use, and are freed."""
     spark = rows.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffle_files(spark):
         rows.write.parquet(folder)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """Versioned output tables and the shared scratch folder."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -101,3 +102,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark, settings):
+    settings({scratch.SHUFFLE_CLEANUP: "false"})
+    with ExitStack() as earlier:
+        earlier.enter_context(scratch._freeing_shuffle_files(spark))
+        with scratch._freeing_shuffle_files(spark):
+            earlier.close()
+            assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "false"
