@@ -7,7 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from gridloom.affine import AffineMap
-from gridloom.jobs import boards, cleaning, edits, history, indexing, maps, readings, service_logs
+from gridloom.jobs import (
+    boards,
+    cleaning,
+    edits,
+    history,
+    indexing,
+    maps,
+    readings,
+    service_logs,
+    vectors,
+)
 from gridloom.plans.index import all_queries
 from gridloom.rules import Rule
 from gridloom.sources.scratch import ScratchScope
@@ -29,6 +39,10 @@ JOBS = {
     "history": history.record_history,
     "burn-polygons": maps.publish_polygon_map,
     "apportion": maps.publish_apportioned,
+    "export-polygons": vectors.export_class_polygons,
+    "import-polygons": vectors.import_polygons,
+    "burn-lines": vectors.publish_line_density,
+    "tracks": vectors.publish_tracks,
     "index": indexing.index_cells,
     "extract-zones": indexing.extract_zones,
     "regrid": maps.publish_regridded,
@@ -60,6 +74,7 @@ TABLES = {
     "changes": "cell_changes",
     "districts": "districts",
     "grids": "grids",
+    "lines": "lines",
     "logs": "gateway_logs",
     "observers": "observers",
     "polygons": "polygons",

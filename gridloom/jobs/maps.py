@@ -18,7 +18,8 @@ from gridloom.sources.scratch import ScratchScope
 from gridloom.sources.versioned import VersionedTable
 
 
-def _published(rows: DataFrame, output: str, name: str) -> DataFrame:
+def published(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Make `rows` the new version of the table `name` in `output`, and read them from there."""
     table = VersionedTable(rows.sparkSession, f"{output}/{name}")
     table.replace(rows)
     return table.read()
@@ -34,7 +35,7 @@ def publish_polygon_map(
     """
     polygons = polygons.select("grid_id", "polygon_id", "rings")
     rings = polygon_rings(with_listed_extent(polygons, grids, "polygon_id"))
-    return _published(burn_polygons(rings, subdivisions=subdivisions), output, "map")
+    return published(burn_polygons(rings, subdivisions=subdivisions), output, "map")
 
 
 def publish_apportioned(
@@ -47,21 +48,21 @@ def publish_apportioned(
     districts = districts.select("grid_id", "polygon_id", "rings", "amount")
     rings = polygon_rings(with_listed_extent(districts, grids, "polygon_id"))
     with ScratchScope(districts.sparkSession):
-        return _published(apportion(rings, subdivisions=subdivisions), output, "amounts")
+        return published(apportion(rings, subdivisions=subdivisions), output, "amounts")
 
 
 def publish_regridded(
     rasters: DataFrame, grids: DataFrame, output: str, mapping: AffineMap
 ) -> DataFrame:
     """Move all rasters onto another grid by an affine map, and write them to `regridded`."""
-    return _published(regrid(within_extent(rasters, grids, j="1"), mapping), output, "regridded")
+    return published(regrid(within_extent(rasters, grids, j="1"), mapping), output, "regridded")
 
 
 def publish_resampled(
     rasters: DataFrame, grids: DataFrame, output: str, mapping: AffineMap
 ) -> DataFrame:
     """Read all rasters at the centers of another grid, and write the values to `resampled`."""
-    return _published(resample(within_extent(rasters, grids, j="1"), mapping), output, "resampled")
+    return published(resample(within_extent(rasters, grids, j="1"), mapping), output, "resampled")
 
 
 def publish_surfaces(stored: DataFrame, grids: DataFrame, output: str) -> DataFrame:
@@ -71,8 +72,8 @@ def publish_surfaces(stored: DataFrame, grids: DataFrame, output: str) -> DataFr
     of its neighbors.
     """
     with ScratchScope(stored.sparkSession):
-        surfaces = _published(interpolate_surface(within_extent(stored, grids)), output, "surfaces")
-    _published(remaining_error(surfaces), output, "report")
+        surfaces = published(interpolate_surface(within_extent(stored, grids)), output, "surfaces")
+    published(remaining_error(surfaces), output, "report")
     return surfaces
 
 
@@ -82,7 +83,7 @@ def publish_contours(
     """Trace all rasters half a unit above each level, and write whole lines to `contours`."""
     with ScratchScope(rasters.sparkSession):
         lines = trace_contours(within_extent(rasters, grids, j="1"), levels)
-        return _published(lines, output, "contours")
+        return published(lines, output, "contours")
 
 
 def publish_summits(
@@ -91,7 +92,7 @@ def publish_summits(
     """Write the summits that rise at least `min_prominence` over their saddles to `summits`."""
     with ScratchScope(rasters.sparkSession):
         summits = peak_prominence(within_extent(rasters, grids, j="1"))
-        return _published(summits.where(summits.prominence >= min_prominence), output, "summits")
+        return published(summits.where(summits.prominence >= min_prominence), output, "summits")
 
 
 def publish_isolation(
@@ -101,7 +102,7 @@ def publish_isolation(
     summits = within_extent(publish_summits(rasters, grids, output, min_prominence), grids)
     with ScratchScope(rasters.sparkSession):
         isolated = with_isolation(summits, within_extent(rasters, grids, j="1"))
-        return _published(isolated.drop(*EXTENT), output, "isolation")
+        return published(isolated.drop(*EXTENT), output, "isolation")
 
 
 def publish_viewsheds(
@@ -113,5 +114,5 @@ def publish_viewsheds(
     """
     with ScratchScope(rasters.sparkSession):
         views = viewshed(within_extent(rasters, grids, j="1"), observers)
-        views = _published(views, output, "viewsheds")
-    return _published(times_seen(views), output, "coverage")
+        views = published(views, output, "viewsheds")
+    return published(times_seen(views), output, "coverage")

@@ -46,6 +46,7 @@ SCHEMAS = {
 JOB_SCHEMAS = {
     "polygons": POLYGON,
     "districts": f"{POLYGON}, amount DOUBLE",
+    "lines": "line_id BIGINT, grid_id BIGINT, points ARRAY<STRUCT<i: DOUBLE, j: DOUBLE>>",
     "observers": "grid_id BIGINT, i BIGINT, j BIGINT, eye_height DOUBLE",
 }
 
