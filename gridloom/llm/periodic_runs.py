@@ -31,6 +31,15 @@ def _inside(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(borders) - 1) % 2 == 1, np.diff(borders))
 
 
+def _characters(texts: pa.Array) -> Words:
+    """Each code point as a word of its own, white space too."""
+    data, offsets = ragged.flat_bytes(texts)
+    is_border = np.append(data >> 6 != 0b10, True)
+    is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
+    return Words(data, borders[:-1], borders[1:], np.searchsorted(borders, offsets))
+
+
 def _letters(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one, with a number per distinct word, and where each of them begins in it.
 
@@ -102,7 +111,11 @@ def _joined_words(words: Words, is_dropped: np.ndarray) -> pa.Array:
 
 
 def collapse_periodic_runs(
-    docs: DataFrame, min_words: int = 6, min_repeats: int = 4, keep_layout: bool = True
+    docs: DataFrame,
+    min_words: int = 6,
+    min_repeats: int = 4,
+    keep_layout: bool = True,
+    by_character: bool = False,
 ) -> DataFrame:
     """Add the `runs` of each `text`, and the text `collapsed` to the first period of each.
 
@@ -114,6 +127,9 @@ def collapse_periodic_runs(
     A word is dropped if any run holds it behind its first period. With `keep_layout`, it takes the
     white space before it along and all else stays; without, the kept words are joined by a space.
 
+    With `by_character`, every code point is a word and the layout is always kept. That finds loops
+    inside words and in scripts without spaces; a higher `min_words` spares numbers and indentation.
+
     Each row is judged by its own text, whole and however long, so repeated rows all stay and ids
     play no role. A null text is empty, and has no runs. The two columns replace their namesakes;
     all others stay. No rows give no rows.
@@ -122,13 +138,13 @@ def collapse_periodic_runs(
     require_int("min_repeats", min_repeats, 2)
 
     def collapse(texts: pa.Array) -> list[pa.Array]:
-        words = split_at_spaces(texts, fold_case=False)
+        words = _characters(texts) if by_character else split_at_spaces(texts, fold_case=False)
         text, start, length, period = _find_runs(words, min_words, min_repeats)
         runs = pa.StructArray.from_arrays([start, length, period], ["start", "length", "period"])
         first, size = words.offsets[text] + start, len(words.starts) + 1
         opened, closed = (np.bincount(first + n, minlength=size) for n in (period, length))
         is_dropped = np.cumsum(opened - closed)[:-1] > 0
-        if keep_layout:
+        if keep_layout or by_character:
             collapsed = _without_words(words, is_dropped, ragged.flat_bytes(texts)[1])
         else:
             collapsed = _joined_words(words, is_dropped)

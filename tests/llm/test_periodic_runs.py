@@ -107,3 +107,27 @@ def test_odd_rows(spark, keep_layout):
 
 def test_no_rows(spark):
     assert rows(collapse_periodic_runs(documents(spark, []))) == []
+
+
+def test_runs_of_characters_equal_those_from_trying_all_periods(spark):
+    # These characters have one, two, three and four bytes.
+    chance, spelling = random.Random(3), {"a": " ", "A": "é", "b": "哈", "né": "𝄞"}
+    texts = ["".join(map(spelling.get, nested_loops(chance, n % 4))) for n in range(120)]
+    texts += [None, "", "哈哈哈", "哈哈哈", "no" + "o" * 20 + " way", "他说" + "好的" * 9 + "。"]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        runs, kept = brute_force.periodic_runs([str(ord(character)) for character in text or ""])
+        expected.append((doc_id, runs, "".join(chr(int(code)) for code in kept.split())))
+    assert [row[2] for row in expected[-3:]] == ["哈哈哈", "no way", "他说好的。"]
+    result = collapse_periodic_runs(documents(spark, texts), by_character=True)
+    assert as_tuples(result) == ordered(expected)
+
+
+@pytest.mark.parametrize(
+    "text, runs, collapsed",
+    [(None, [], ""), ("好的" * 200_000, [(0, 400_000, 2)], "好的")],
+    ids=["null", "long"],
+)
+def test_no_characters_and_very_many(spark, text, runs, collapsed):
+    result = collapse_periodic_runs(documents(spark, [text]), by_character=True)
+    assert as_tuples(result) == [(0, runs, collapsed)]
