@@ -1,8 +1,9 @@
 """Whitening embeddings: projecting them on their principal components, scaled to unit variance.
 
 Tasks sum up the vectors, and then the products of the centered vectors, so that a large common
-offset costs no precision. Spark adds those sums entry by entry. Only the covariance matrix reaches
-Spark's driver, where `eigen` finds its leading components, and only those are broadcast.
+offset costs no precision. They shuffle one triangle of their sums, in packed blocks that Spark adds
+entry by entry. Only the covariance matrix reaches Spark's driver, where `eigen` finds its leading
+components, and only those are broadcast.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gridloom.arguments import require_int
 from gridloom.llm import ragged
@@ -23,6 +25,10 @@ from gridloom.sources.scratch import ScratchScope, materialize
 MAX_DIMENSIONS = 4096
 # Sums of the squares of larger entries could overflow.
 MAX_ENTRY = 1e140
+# Fewer vectors at once would take less time to multiply than their product takes to add.
+VECTORS_AT_ONCE = 1024
+# Spark generates code for an aggregate only up to about a hundred columns.
+SUMS_PER_BLOCK = 64
 FIGURES = ("n_vectors", "total_variance", "identity_error")
 
 
@@ -30,6 +36,7 @@ FIGURES = ("n_vectors", "total_variance", "identity_error")
 class Whitening:
     """The `mean` of `n_vectors`, their principal `components` as rows, and the `variances` along
     those. `identity_error` is how far their covariance is from the identity once they are whitened.
+    Vectors of integers, such as quantized ones, also have their exact `totals` per dimension.
     """
 
     n_vectors: int
@@ -38,6 +45,7 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
     identity_error: float
+    totals: tuple[int, ...] = ()
 
     @property
     def explained(self) -> np.ndarray:
@@ -56,18 +64,37 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), width)
 
 
-def _mean(vectors: DataFrame, width: int, total: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """What `total` sums up over the rows of a matrix, per row and for all vectors, flattened."""
+def _add_up(
+    vectors: DataFrame, width: int, total: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """What `total` sums up over the rows of a matrix, for all vectors.
+
+    If that is a matrix itself, it is taken to be symmetric, and its lower triangle is returned.
+    """
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = ragged.gathered(batches, VECTORS_AT_ONCE)
+        parts = (total(_matrix(batch["vector"], width).astype(float)) for batch in gathered)
+        if (sums := next(parts, None)) is None:
+            return
+        for part in parts:
+            sums += part
+        if sums.ndim == 2:
+            sums = sums[np.tri(len(sums), dtype=bool)]
+        firsts = np.arange(0, len(sums), SUMS_PER_BLOCK)
+        blocks = ragged.list_array(np.append(firsts, len(sums)), sums)
+        yield from pa.table({"first": firsts, "sums": blocks}).to_batches(1 << 11)
+
+    blocks = vectors.mapInArrow(per_task, "first BIGINT, sums ARRAY<DOUBLE>").repartition("first")
+    entries = (F.sum(F.get("sums", place)) for place in range(SUMS_PER_BLOCK))
+    table = blocks.groupBy("first").agg(F.array(*entries).alias("sums")).toArrow()
+    return table.sort_by("first")["sums"].combine_chunks().flatten().drop_null().to_numpy()
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (_matrix(batch["vector"], width) for batch in batches)
-        sums = np.atleast_1d(sum((np.append(len(rows), total(rows)) for rows in matrices), 0.0))
-        yield from pa.table({"entry": np.arange(len(sums)), "part": sums}).to_batches(1 << 18)
 
-    parts = vectors.mapInArrow(add_up, "entry BIGINT, part DOUBLE")
-    table = parts.groupBy("entry").agg(F.sum("part").alias("total")).toArrow()
-    sums = table.sort_by("entry")["total"].to_numpy()
-    return sums[1:] / sums[0]
+def _exact_totals(vectors: DataFrame) -> tuple[int, ...]:
+    entries = vectors.select(F.posexplode("vector").alias("dimension", "entry"))
+    totals = entries.groupBy("dimension").agg(F.sum(F.col("entry").cast("decimal(38, 0)")))
+    return tuple(int(total) for _, total in sorted(totals.collect()))
 
 
 def _covariance(
@@ -77,12 +104,15 @@ def _covariance(
 
     def products(rows: np.ndarray) -> np.ndarray:
         centered = rows - mean if projection is None else (rows - mean) @ projection
-        return np.vstack([centered.sum(axis=0), centered.T @ centered])
+        # A column of ones counts the vectors, and sums up what rounding has left of the mean.
+        extended = np.column_stack([np.ones(len(rows)), centered])
+        return extended.T @ extended
 
-    size = len(mean) if projection is None else projection.shape[1]
-    moments = _mean(vectors, len(mean), products).reshape(size + 1, size)
-    # The first row is what rounding has left of the mean.
-    return moments[1:] - np.outer(moments[0], moments[0])
+    size = 1 + (len(mean) if projection is None else projection.shape[1])
+    sums = _add_up(vectors, len(mean), products)
+    moments, triangle = np.empty((size, size)), np.tri(size, dtype=bool)
+    moments[triangle] = moments.T[triangle] = sums / sums[0]
+    return moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
 
 
 def fit_whitening(
@@ -98,8 +128,10 @@ def fit_whitening(
     """
     require_int("n_components", n_components, 1)
     limit_arrow_batches(rows.sparkSession)
-    vectors = rows.select(quoted(column).cast("array<double>").alias("vector"))
-    vectors = vectors.where(is_usable(F.col("vector")))
+    given = rows.select(quoted(column).alias("vector"))
+    is_whole = isinstance(given.schema["vector"].dataType.elementType, IntegralType)
+    vectors = given.select(F.col("vector").cast(f"array<{'bigint' if is_whole else 'double'}>"))
+    vectors = vectors.where(is_usable(F.col("vector").cast("array<double>")))
     with ScratchScope(rows.sparkSession):
         if distinct:
             vectors = materialize(vectors.distinct(), "vectors")
@@ -109,14 +141,16 @@ def fit_whitening(
             return Whitening(0, np.empty(0), np.empty((0, 0)), np.empty(0), 0.0, 0.0)
         require_int("the length of the vectors", width, 1, MAX_DIMENSIONS)
         vectors = vectors.where(F.size("vector") == width)
-        mean = _mean(vectors, width, lambda matrix: matrix.sum(axis=0))
+        totals = _exact_totals(vectors) if is_whole else ()
+        sums = totals or _add_up(vectors, width, lambda matrix: matrix.sum(axis=0))
+        mean = np.array([total / n_vectors for total in sums])
         covariance = _covariance(vectors, mean)
         variances, components = leading_eigenpairs(covariance, n_components)
         noise = width * (EPSILON * variances[0] + (EPSILON * np.abs(mean).max()) ** 2)
         variances, components = variances[variances > noise], components[variances > noise]
         whitened = _covariance(vectors, mean, components.T / np.sqrt(variances))
-    error = np.abs(whitened - np.eye(len(variances))).max(initial=0)
-    return Whitening(n_vectors, mean, components, variances, covariance.trace(), float(error))
+    error = float(np.abs(whitened - np.eye(len(variances))).max(initial=0))
+    return Whitening(n_vectors, mean, components, variances, covariance.trace(), error, totals)
 
 
 def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
@@ -129,6 +163,7 @@ def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
     }
     summary = {name: [getattr(model, name)] for name in FIGURES}
     summary["mean"] = pa.array([model.mean], vectors)
+    summary["totals"] = pa.array([model.totals], pa.list_(pa.decimal128(38)))
     for name, columns in {"components": components, "summary": summary}.items():
         spark.createDataFrame(pa.table(columns)).write.parquet(f"{folder}/{name}")
 
@@ -141,10 +176,30 @@ def load_whitening(spark: SparkSession, folder: str) -> Whitening:
         mean=np.array(summary["mean"]),
         components=_matrix(table["direction"].combine_chunks(), len(summary["mean"])),
         variances=table["variance"].to_numpy(),
+        totals=tuple(map(int, summary["totals"])),
         **{name: summary[name] for name in FIGURES},
     )
 
 
+def exact_deviation(vector: Column, model: Whitening) -> Column:
+    """An integer vector's squared distance from the mean, times `n_vectors` squared.
+
+    That is an integer too, so it ranks outliers alike on every machine and partitioning. It is null
+    beyond 64 bits, for a vector with nulls or of another length, and for a model without `totals`.
+    """
+    if not model.totals:
+        return F.lit(None).cast("bigint")
+    # Entries are taken relative to the rounded mean, so that only a large result can overflow.
+    n = model.n_vectors
+    origin = [(2 * total + n) // (2 * n) for total in model.totals]
+    rests = [total - n * at for total, at in zip(model.totals, origin)]
+    relative = F.zip_with(vector, F.lit(np.array(origin, np.int64)), F.try_subtract)
+    scaled = F.transform(relative, lambda entry: F.try_multiply(entry, F.lit(n)))
+    terms = F.zip_with(scaled, F.lit(np.array(rests, np.int64)), F.try_subtract)
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(terms, zero, lambda total, t: F.try_add(total, F.try_multiply(t, t)))
+
+
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
     """Add `whitened`: the vector in `column` as one coordinate per component of the model.
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from gridloom.llm import whitening
 from gridloom.llm.eigen import leading_eigenpairs, tridiagonalize
@@ -115,3 +116,32 @@ def test_a_saved_model_gives_later_vectors_the_same_coordinates(spark, tmp_path,
     loaded, later = whitening.load_whitening(spark, folder), vector_table(spark, vectors[50:])
     np.testing.assert_equal(vars(loaded), vars(model))
     assert whitened(later, loaded) == whitened(later, model)
+
+
+def test_sums_over_many_batches_blocks_and_empty_tasks(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(whitening, "VECTORS_AT_ONCE", 20)
+    vectors = np.random.default_rng(5).standard_normal((500, 150))
+    table = vector_table(spark, vectors.tolist()).repartition(8, F.col("vec_id") % 3)
+    model = fit_whitening(table, 10, distinct=False)
+    expected = np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[:-11:-1]
+    assert_allclose(model.variances, expected, rtol=1e-12)
+    assert_allclose(model.mean, vectors.mean(axis=0), rtol=0, atol=1e-14)
+
+
+@pytest.mark.parametrize("kind, offset", [("TINYINT", -20), ("BIGINT", 1 << 62)])
+def test_integer_vectors_have_exact_totals_and_deviations(spark, tmp_path, kind, offset):
+    fitted = (np.random.default_rng(6).integers(-100, 100, (60, 5)) + offset).tolist()
+    odd = [None, [], fitted[0][:4], [*fitted[0][:4], None]]
+    data = list(enumerate([*fitted, fitted[0], *odd]))
+    table = frame(spark, data, f"vec_id BIGINT, embedding ARRAY<{kind}>")
+    whitening.save_whitening(spark, fit_whitening(table, 3), folder := str(tmp_path / "model"))
+    model = whitening.load_whitening(spark, folder)
+    assert model.n_vectors == 60 and model.totals == tuple(map(sum, zip(*fitted)))
+
+    exact = [sum((60 * x - s) ** 2 for x, s in zip(vector, model.totals)) for vector in fitted]
+    deviation = whitening.exact_deviation(F.col("embedding"), model)
+    found = [value for _, value in sorted(table.select("vec_id", deviation).collect())]
+    assert found == [*exact, exact[0], *[None] * len(odd)]
+    far_off = frame(spark, [([1 << 40] * 5,)], "embedding ARRAY<BIGINT>")
+    assert far_off.select(deviation).first()[0] is None
