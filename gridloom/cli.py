@@ -45,6 +45,7 @@ JOBS = {
     "tracks": vectors.publish_tracks,
     "index": indexing.index_cells,
     "extract-zones": indexing.extract_zones,
+    "extract-polygons": indexing.extract_polygons,
     "regrid": maps.publish_regridded,
     "resample": maps.publish_resampled,
     "surfaces": maps.publish_surfaces,

@@ -1,8 +1,10 @@
-"""Building a spatial index over the stored cells, and cutting zones out of it."""
+"""Building a spatial index over the stored cells, and cutting zones and polygons out of it."""
 
 from pyspark.sql import DataFrame
 
-from gridloom.operators.box_lookup import cells_in_boxes
+from gridloom.operators.box_lookup import cells_in_boxes, cells_in_polygons
+from gridloom.operators.catalog import with_listed_extent
+from gridloom.operators.polygons import SUBDIVISIONS, polygon_rings
 from gridloom.operators.pyramid import summary
 from gridloom.sources.scratch import ScratchScope
 from gridloom.sources.spatial_index import ROW_GROUP_CELLS, write_directory, write_indexed
@@ -27,3 +29,19 @@ def extract_zones(zones: DataFrame, index: str, output: str) -> DataFrame:
     with ScratchScope(zones.sparkSession):
         extracts.replace(cells_in_boxes(zones, index))
     return extracts.read()
+
+
+def extract_polygons(
+    polygons: DataFrame, grids: DataFrame, index: str, output: str, subdivisions: int = SUBDIVISIONS
+) -> DataFrame:
+    """Write the cells under each polygon to `extracts`, from the folder of `index_cells`.
+
+    `polygons` has `grid_id`, `polygon_id` and `rings`: the outer ring and any holes, each an array
+    of points `i`, `j`. Only cells within their grid's extent are covered.
+    """
+    polygons = polygons.select("grid_id", "polygon_id", "rings")
+    rings = polygon_rings(with_listed_extent(polygons, grids, "polygon_id"))
+    extracts = VersionedTable(polygons.sparkSession, f"{output}/extracts")
+    with ScratchScope(polygons.sparkSession):
+        extracts.replace(cells_in_polygons(rings, index, subdivisions=subdivisions))
+    return extracts.read()

@@ -1,9 +1,12 @@
-"""Cutting a whole table of boxes out of indexed cells, and reading little else.
+"""Cutting a whole table of boxes or polygons out of indexed cells, and reading little else.
 
 The first bits of a Hilbert key name an aligned square, so the index's directory is a tree in which
 a square has up to 256 children. All boxes descend it together, one equi-join per level, and only
 into squares whose cells they may touch. So a box costs nothing for the empty space that it spans.
 The squares at which they arrive become the key ranges that the scan of the cells is narrowed to.
+
+Polygons become masks of 8x8 positions, which are aligned squares too. So a slanted or hollow one
+asks only for the squares that it covers, and not for all within the box around it.
 """
 
 from collections.abc import Sequence
@@ -13,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
+from gridloom.functions import bits
 from gridloom.functions.coordinates import GRID
 from gridloom.functions.hilbert import Interval, merge_ranges
+from gridloom.operators.blocks import BLOCK, locate
 from gridloom.operators.boxes import BOUNDS, merged
-from gridloom.operators.joins import join_popular
+from gridloom.operators.joins import join_popular, partition_salt
+from gridloom.operators.polygons import SUBDIVISIONS, covered_spans, cut_at_tiles
 from gridloom.operators.zones import TOUCHED
 from gridloom.sources import spatial_index
 from gridloom.sources.scratch import materialize
@@ -60,6 +66,16 @@ def _among_grids(probes: DataFrame, by: Sequence[str]) -> Column:
     return condition
 
 
+def _cells_near(probes: DataFrame, folder: str, by: Sequence[str], max_ranges: int) -> DataFrame:
+    """Each `cell` of the squares that probes ask for, and few others, with its `parent` square."""
+    cells = spatial_index.read_ranges(probes.sparkSession, folder, _key_ranges(probes, max_ranges))
+    return cells.where(_among_grids(probes, by)).select(
+        *by,
+        F.shiftright(KEY, SQUARE_BITS).alias("parent"),
+        F.struct(*cells.drop(*by, KEY).columns).alias("cell"),
+    )
+
+
 def cells_in_boxes(
     boxes: DataFrame,
     folder: str,
@@ -74,17 +90,50 @@ def cells_in_boxes(
     shuffle partitions. `max_ranges` has no effect on the result.
     """
     require_int("max_ranges", max_ranges, 1)
-    spark = boxes.sparkSession
-    salt = f"pmod(xxhash64({box_id}), {int(spark.conf.get('spark.sql.shuffle.partitions'))})"
+    spark, salt = boxes.sparkSession, partition_salt(boxes, box_id)
     boxes = boxes.select(box_id, *by, *SIDES).where("min_i <= max_i AND min_j <= max_j")
     probes = _descend(boxes, spatial_index.read_directory(spark, folder), by, salt)
-    cells = spatial_index.read_ranges(spark, folder, _key_ranges(probes, max_ranges))
-    own = cells.drop(*by, KEY).columns
-    squares = cells.where(_among_grids(probes, by)).select(
-        *by, F.shiftright(KEY, SQUARE_BITS).alias("parent"), F.struct(*own).alias("cell")
-    )
     return (
-        join_popular(probes, squares, by, ["parent"], salt)
+        join_popular(probes, _cells_near(probes, folder, by, max_ranges), by, ["parent"], salt)
         .where("cell.i BETWEEN min_i AND max_i AND cell.j BETWEEN min_j AND max_j")
         .select(box_id, *by, "cell.*")
     )
+
+
+def _masks(spans: DataFrame, polygon: Sequence[str]) -> DataFrame:
+    """The `bits` that each polygon covers of each block, which lies in the square `parent`."""
+    pieces = locate(cut_at_tiles(spans, bits.SIDE).withColumnRenamed("first_j", "j"))
+    run = "shiftleft(shiftleft(1L, int(last_j - j + 1)) - 1, bit)"
+    per_block = f"bit_or({run}) AS bits", "min(i) AS i", "min(j) AS j"
+    blocks = pieces.groupBy(*polygon, *BLOCK).agg(*map(F.expr, per_block))
+    parent = F.shiftright(KEY, SQUARE_BITS).alias("parent")
+    return spatial_index.with_hilbert_key(blocks).select(*polygon, parent, *BLOCK, "bits")
+
+
+def cells_in_polygons(
+    rings: DataFrame,
+    folder: str,
+    polygon_id: str = "polygon_id",
+    by: Sequence[str] = GRID,
+    subdivisions: int = SUBDIVISIONS,
+    max_ranges: int = MAX_RANGES,
+) -> DataFrame:
+    """The cells of an index with a directory, once for each polygon that covers them, with its id.
+
+    `rings` is a ring table, and a polygon covers its `covered_spans`. Polygons that crowd on one
+    place are spread over all shuffle partitions. `max_ranges` has no effect on the result.
+    """
+    require_int("max_ranges", max_ranges, 1)
+    spans = covered_spans(rings, polygon_id, by, subdivisions)
+    masks = materialize(_masks(spans, [*by, polygon_id]), "masks")
+    directory = spatial_index.read_directory(rings.sparkSession, folder)
+    occupied = directory.selectExpr(*by, "square AS parent")
+    salt = partition_salt(masks, polygon_id)
+    probes = materialize(join_popular(masks, occupied, by, ["parent"], salt), "probes")
+    # Keys do not tell the block, since a cell off the curve has the key of the nearest one on it.
+    cells = locate(_cells_near(probes, folder, by, max_ranges).select("*", "cell.i", "cell.j"))
+    return (
+        join_popular(probes, cells, by, ["parent", *BLOCK], salt)
+        .where(bits.is_set("bits"))
+        .select(polygon_id, *by, "cell.*")
+    )

@@ -82,6 +82,12 @@ def hash_salt(row_id: str) -> Salt:
     return Salt(f"pmod(xxhash64({row_id}), {HASH_SALTS})", f"{HASH_SALTS - 1}L")
 
 
+def partition_salt(rows: DataFrame, row_id: str) -> str:
+    """A salt for `join_popular` that spreads the rows of one key over all shuffle partitions."""
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return f"pmod(xxhash64({row_id}), {n_salts})"
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.functions.coordinates import EXTENT, GRID, in_extent
-from gridloom.operators.joins import join_popular, union_all
+from gridloom.operators.joins import join_popular, partition_salt, union_all
 from gridloom.operators.polygons import clamped
 from gridloom.sources.scratch import materialize
 
@@ -126,11 +126,11 @@ def line_statistics(
     part. A line that meets no cell has null values. The lines through a busy cell are spread over
     all shuffle partitions.
     """
-    line, n_salts = [*by, line_id], int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    line = [*by, line_id]
     pieces = line_pieces(segments, line).groupBy(*line, "i", "j")
     visits = materialize(pieces.agg(F.expr("sum(length) AS length")), "visits")
     values = cells.select(*by, "i", "j", "v").where("v IS NOT NULL").hint("merge")
-    met = join_popular(visits, values, by, ["i", "j"], f"pmod(xxhash64({line_id}), {n_salts})")
+    met = join_popular(visits, values, by, ["i", "j"], partition_salt(visits, line_id))
     parts = [segments.select(line), visits, met.selectExpr(*line, "length AS cell_length", "v")]
     return (
         union_all(parts)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
 from gridloom.functions.coordinates import EXTENT, GRID, tile_of
-from gridloom.operators.joins import hash_salt, join_popular, union_all
+from gridloom.operators.joins import join_popular, partition_salt, union_all
 from gridloom.operators.tiles import copy_along, distribute
 from gridloom.sources.scratch import materialize
 
@@ -214,7 +214,7 @@ def cells_in_spans(
     """Each span once for each of its cells, with that cell's `j` and `v`. Spans are read twice."""
     lines = cells.groupBy(*by, "i", F.expr(f"{tile_of('j', tile_side)} AS tile_j"))
     lines = lines.agg(F.expr("collect_list(struct(j, v)) AS cells"))
-    salt = hash_salt(polygon_id).of_row
+    salt = partition_salt(spans, polygon_id)
     met = join_popular(cut_at_tiles(spans, tile_side), lines.hint("merge"), by, LINE, salt)
     return met.selectExpr("*", "inline(cells)").where("j BETWEEN first_j AND last_j")
 
