@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
-from gridloom.functions.coordinates import CELL, EXTENT, GRID, in_extent
+from gridloom.functions.coordinates import CELL, EXTENT, GRID, in_extent, tile_of
 from gridloom.operators.joins import (
     HASH_SALTS,
     MAX_STRIPES,
@@ -15,8 +15,10 @@ from gridloom.operators.joins import (
     join_lookup,
     stripe_salt,
 )
+from gridloom.operators.parts import deal_parts
 
 MAX_SPREAD_GRIDS = 10_000
+READING_TILE_HEIGHT, READING_TILE_WIDTH = 16, 64
 
 
 def within_extent(
@@ -71,9 +73,14 @@ def valid_positions(
 
 
 def valid_readings(readings: DataFrame, grids: DataFrame, *columns: str) -> DataFrame:
-    """Each reading at a valid position once: its id, position and extent, and the `columns`."""
-    distinct = readings.selectExpr("reading_id", *CELL, *columns).distinct()
-    return valid_positions(distinct, grids, "reading_id")
+    """Each reading at a valid position once: its id, position and extent, and the `columns`.
+
+    Copies are dropped tile by tile, in tasks of a bounded size. Nearby readings so stay together,
+    and an aggregate by place that follows holds a few tiles per task instead of a bit of each.
+    """
+    valid = valid_positions(readings.selectExpr("reading_id", *CELL, *columns), grids, "reading_id")
+    tile = [*GRID, tile_of("i", READING_TILE_HEIGHT), tile_of("j", READING_TILE_WIDTH)]
+    return deal_parts(valid, tile, "reading_id").drop("is_split").distinct().drop("part_id")
 
 
 def with_extent(rows: DataFrame, height: int, width: int) -> DataFrame:
