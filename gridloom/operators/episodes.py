@@ -1,8 +1,10 @@
 """Episodes: readings that chains of neighbors in space and time connect.
 
 Time is cut into steps as long as the tolerance. A cell's readings in one step are all linked, and
-are reduced to one *spell* before anything else, however many they are. Spells are connected in
-boxes of space and time, and only the labels that boxes disagree on enter a table-wide step.
+are compared with others as one *spell*, however many they are. Readings are shuffled to boxes of
+space and time, and connected there into *pieces* of episodes. Only the spells on a *seam*, which
+may have a neighbor in another task, are shuffled again to link the pieces. A crowded box is shared
+by several tasks, and so is all seam.
 """
 
 from collections.abc import Iterator
@@ -15,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.arguments import require_int
-from gridloom.functions.coordinates import CELL, EXTENT, GRID
+from gridloom.functions.coordinates import CELL, EXTENT, GRID, floor_div, tile_of
 from gridloom.functions.times import microseconds_of
+from gridloom.operators.blocks import BLOCK, locate
 from gridloom.operators.graphs import connected_components, smallest_linked
+from gridloom.operators.groups import members, numbered
 from gridloom.operators.joins import broadcast_or_merge
+from gridloom.operators.parts import deal_parts
 from gridloom.operators.pyramid import BOUNDING_BOX
 from gridloom.operators.stacks import integers
 from gridloom.operators.tiles import copy_to_tiles, per_tile
@@ -30,14 +35,19 @@ SPELL = [*CELL, "step"]
 ONWARD = [offset for offset in product((-1, 0, 1), repeat=3) if offset > (0, 0, 0)]
 
 
-def _label_boxes(boxes: pa.RecordBatch, side: int, tolerance: int) -> pa.RecordBatch:
-    """Each spell of each box with the smallest reading that it is connected to within that box."""
-    lists = boxes["spells"]
-    box = integers(lists.value_parent_indices())
-    first_id, i, j, step, since, until = map(integers, lists.flatten().flatten())
+def _smallest(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The smallest of the values for each group number."""
+    smallest = np.full(group.max() + 1, values.max())
+    np.minimum.at(smallest, group, values)
+    return smallest
+
+
+def _connect(box: np.ndarray, spells: list[np.ndarray], side: int, tolerance: int) -> np.ndarray:
+    """For each spell, the smallest id among the spells that it is connected to within its box."""
+    first_id, i, j, step, since, until = spells
+    shape = (box.max() + 1, BOX_STEPS + 2, side + 3, side + 3)
 
     def places(steps: int, di: int, dj: int) -> np.ndarray:
-        shape = (len(boxes), BOX_STEPS + 2, side + 3, side + 3)
         coordinates = box, step + steps, i + di, j + dj
         return np.ravel_multi_index([at % size for at, size in zip(coordinates, shape)], shape)
 
@@ -46,52 +56,138 @@ def _label_boxes(boxes: pa.RecordBatch, side: int, tolerance: int) -> pa.RecordB
         other = here.get_indexer(places(*offset))
         linked = np.flatnonzero((other >= 0) & (since[other] - until <= tolerance))
         links.append([linked, other[linked]])
-    labels = first_id[smallest_linked(len(box), *np.hstack(links))]
-    return pa.record_batch([boxes["grid_id"].take(box), i, j, step, labels], [*SPELL, "label"])
+    root = smallest_linked(len(box), *np.hstack(links))
+    return _smallest(root, first_id)[root]
+
+
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by `part_id` anew, so that no part spans two of them."""
+    held = []
+    for batch in batches:
+        part_id = integers(batch["part_id"])
+        if last_start := int(np.searchsorted(part_id, part_id[-1])):
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _label_parts(parts: pa.RecordBatch, side: int, tolerance: int) -> pa.RecordBatch:
+    """The kernel of `_pieces`."""
+    names = "reading_id", "i", "j", *EXTENT, "microsecond"
+    reading_id, i, j, height, width, t = (integers(parts[name]) for name in names)
+    grid, step = integers(parts["grid_id"].dictionary_encode().indices), t // tolerance
+    box, _ = numbered(grid, (i - 1) // side, (j - 1) // side, step // BOX_STEPS)
+    spell, one = numbered(box, step, i, j)
+    since, until = _smallest(spell, t), -_smallest(spell, -t)
+    spells = [_smallest(spell, reading_id), i[one], j[one], step[one], since, until]
+    piece_id = _connect(box[one], spells, side, tolerance)[spell]
+
+    on_seam = parts["is_split"].to_numpy(zero_copy_only=False)
+    on_seam = on_seam | ((step - 1) // BOX_STEPS != (step + 1) // BOX_STEPS)
+    for at, size in ((i, height), (j, width)):
+        on_seam |= ((at - 1) % side == 0) & (at > 1) | (at % side == 0) & (at < size)
+    reaches_seam = np.isin(piece_id, piece_id[on_seam])
+    readings = parts.drop_columns(["part_id", "is_split", "microsecond"])
+    return pa.record_batch(
+        [*readings.columns, piece_id, on_seam, reaches_seam],
+        [*readings.column_names, "piece_id", "on_seam", "reaches_seam"],
+    )
 
 
-def label_episodes(readings: DataFrame, tolerance_seconds: int, side: int = BOX_SIDE) -> DataFrame:
-    """Add `episode_id`, the smallest `reading_id` of its episode, to each reading that has a time.
+def _pieces(readings: DataFrame, side: int, tolerance: int) -> DataFrame:
+    """Each reading with `piece_id`, the smallest reading that it is connected to within its box.
 
-    Two readings are linked if their cells are equal or neighbors, and their times are at most the
-    tolerance apart. The readings carry their extent and lie in it.
+    `on_seam` tells whether the reading lies on a seam, `reaches_seam` whether its piece meets one.
     """
-    require_int("tolerance_seconds", tolerance_seconds, 1)
-    tolerance, t = tolerance_seconds * 10**6, microseconds_of("observed_at")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_label_boxes(batch, side, tolerance) for batch in batches)
+        return (_label_parts(parts, side, tolerance) for parts in _whole_parts(batches))
+
+    t = microseconds_of("observed_at")
+    box = [*GRID, tile_of("i", side), tile_of("j", side), floor_div(t, str(tolerance * BOX_STEPS))]
+    result = readings.selectExpr("*", "0L AS piece_id", "true AS on_seam", "true AS reaches_seam")
+    return (
+        deal_parts(readings, box, "reading_id")
+        .sortWithinPartitions("part_id")
+        .selectExpr("*", f"{t} AS microsecond")
+        .mapInArrow(label, result.schema.toNullable())
+    )
+
+
+def _seam_links(seams: DataFrame, side: int, tolerance: int) -> DataFrame:
+    """Pairs `piece_id`, `linked_id` that connect the pieces whose readings touch across seams."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for boxes in batches:
+            box, (ids, *fields) = members(boxes, "spells")
+            spell, piece_id = integers(ids.value_parent_indices()), integers(ids.flatten())
+            spells = [_smallest(spell, piece_id), *map(integers, fields)]
+            linked_id = _connect(box, spells, side, tolerance)[spell]
+            _, once = numbered(piece_id, linked_id)
+            once = once[piece_id[once] != linked_id[once]]
+            yield pa.record_batch({"piece_id": piece_id[once], "linked_id": linked_id[once]})
 
-    timed = readings.dropna(subset="observed_at").selectExpr("*", f"{t} div {tolerance} AS step")
+    t = microseconds_of("observed_at")
+    timed = seams.selectExpr("*", f"{floor_div(t, str(tolerance))} AS step")
     spells = timed.groupBy(*SPELL, *EXTENT).agg(
-        F.expr(f"struct(min(reading_id), i, j, step, min({t}), max({t})) AS spell")
+        F.expr(f"struct(collect_set(piece_id), i, j, step, min({t}), max({t})) AS spell")
     )
-    periods = f"explode(sequence((step - 1) div {BOX_STEPS}, step div {BOX_STEPS})) AS period"
+    earlier, own = (floor_div(step, str(BOX_STEPS)) for step in ("(step - 1)", "step"))
+    periods = f"explode(sequence({earlier}, {own})) AS period"
     copies = copy_to_tiles(spells, side, reach=1).selectExpr("*", periods)
-    boxes = per_tile(copies, [*GRID, "period"], "sort_array(collect_list(spell)) AS spells")
-    labeled = boxes.mapInArrow(label, spells.selectExpr(*SPELL, "0L AS label").schema)
-    labeled = materialize(labeled.groupBy(SPELL).agg(F.expr("collect_set(label) labels")), "spells")
+    boxes = per_tile(copies, [*GRID, "period"], "collect_list(spell) AS spells")
+    return boxes.select("spells").mapInArrow(link, "piece_id BIGINT, linked_id BIGINT")
 
-    rivals = labeled.where("size(labels) > 1").selectExpr(
-        "explode(labels) AS i", "0 AS j", "array_min(labels) AS root_i", "0 AS root_j"
+
+def label_episodes(readings: DataFrame, tolerance_seconds: int, side: int = BOX_SIDE) -> DataFrame:
+    """Add `episode_id`, the smallest `reading_id` of its episode, to each reading that has a time.
+
+    Two readings are linked if their cells are equal or neighbors, and their times are at most the
+    tolerance apart. The readings carry their extent and lie in it.
+    """
+    require_int("tolerance_seconds", tolerance_seconds, 1)
+    require_int("the tile side", side, 1)
+    tolerance, timed = tolerance_seconds * 10**6, readings.dropna(subset=[*CELL, "observed_at"])
+    pieces = materialize(_pieces(timed, side, tolerance), "pieces")
+
+    links = _seam_links(pieces.where("on_seam"), side, tolerance).selectExpr(
+        "piece_id AS i", "0 AS j", "linked_id AS root_i", "0 AS root_j"
     )
-    renames = connected_components(rivals.distinct(), ()).selectExpr("i AS label", "root_i")
-    episodes = (
-        labeled.selectExpr(*SPELL, "array_min(labels) AS label")
-        .join(broadcast_or_merge(materialize(renames, "renames")), "label", "left")
-        .selectExpr(*SPELL, "nvl(root_i, label) AS episode_id")
+    roots = connected_components(links.distinct(), ()).where("i != root_i")
+    renames = materialize(roots.selectExpr("i AS piece_id", "root_i"), "renames")
+    whole = pieces.where("NOT reaches_seam").withColumnRenamed("piece_id", "episode_id")
+    merged = (
+        pieces.where("reaches_seam")
+        .join(broadcast_or_merge(renames), "piece_id", "left")
+        .selectExpr("*", "nvl(root_i, piece_id) AS episode_id")
     )
-    return timed.join(episodes, SPELL).select(*readings.columns, "episode_id")
+    columns = [*readings.columns, "episode_id"]
+    return whole.select(columns).union(merged.select(columns))
 
 
 def episode_catalog(labeled: DataFrame) -> DataFrame:
-    """One row per episode of `label_episodes`: its times, counts, total value and bounding box."""
-    profile = [
+    """One row per episode of `label_episodes`: its times, counts, total value and bounding box.
+
+    Cells are counted as the bits of blocks, so the shuffle moves up to 64 of them per row.
+    """
+    of_block = [
         "min(observed_at) AS started_at",
         "max(observed_at) AS ended_at",
         "count(*) AS n_readings",
-        "count(DISTINCT i, j) AS n_cells",
-        "nvl(sum(v), 0) AS total_v",
+        "bit_or(shiftleft(1L, bit)) AS bits",
+        "sum(v) AS total_v",
         *BOUNDING_BOX,
     ]
-    return labeled.groupBy("episode_id", *GRID).agg(*map(F.expr, profile))
+    of_episode = [
+        "min(started_at) AS started_at",
+        "max(ended_at) AS ended_at",
+        "sum(n_readings) AS n_readings",
+        "sum(bit_count(bits)) AS n_cells",
+        "nvl(sum(total_v), 0) AS total_v",
+        *(f"{end}({end}_{axis}) AS {end}_{axis}" for axis in "ij" for end in ("min", "max")),
+    ]
+    located = locate(labeled.select("episode_id", *CELL, "observed_at", "v"))
+    blocks = located.groupBy("episode_id", *GRID, *BLOCK).agg(*map(F.expr, of_block))
+    return blocks.groupBy("episode_id", *GRID).agg(*map(F.expr, of_episode))
