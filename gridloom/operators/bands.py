@@ -14,8 +14,12 @@ from gridloom.operators.ranks import holds_quantile, value_ranks
 from gridloom.operators.strips import STRIP_WIDTH, cell_strips
 from gridloom.operators.tiles import TILE_SIDE, copy_along
 from gridloom.operators.windows import Columns, Windows, gather_strips, map_windows
+from gridloom.sources.scratch import writing_with
 from gridloom.sources.versioned import VersionedTable
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 16
+
 
 def assign_bands(cells: DataFrame, bands: int) -> DataFrame:
     """Add `band`, the 0-based row band that owns each cell."""
@@ -30,9 +34,14 @@ def with_halo(cells: DataFrame, bands: int) -> DataFrame:
 
 
 def write_bands(cells: DataFrame, folder: str, bands: int) -> None:
-    """Store cells as Parquet with one folder per band, in place of what the table held."""
-    banded = assign_bands(cells, bands).drop(*EXTENT)
-    VersionedTable(cells.sparkSession, folder, partition_by=["band"]).replace(banded)
+    """Store cells as Parquet with one folder per band, in place of what the table held.
+
+    A task streams its cells to one open file per band, rather than holding them all to sort them.
+    Once it has `MAX_OPEN_FILES` open, Spark sorts the rest.
+    """
+    spark, banded = cells.sparkSession, assign_bands(cells, bands).drop(*EXTENT)
+    with writing_with(spark, OPEN_FILES_SETTING, str(MAX_OPEN_FILES)):
+        VersionedTable(spark, folder, partition_by=["band"]).replace(banded)
 
 
 def read_bands(spark: SparkSession, folder: str, *bands: int) -> DataFrame:

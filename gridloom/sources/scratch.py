@@ -5,7 +5,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cache
@@ -21,8 +21,8 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders that the innermost open `ScratchScope` will delete.
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
-# For each session that is writing: how many threads are, and its own `SHUFFLE_CLEANUP`.
-_writing: dict[SparkSession, tuple[int, str]] = {}
+# For each session and setting that writes hold: how many threads do, and the session's own value.
+_writing: dict[tuple[SparkSession, str], tuple[int, str]] = {}
 _writing_lock = threading.Lock()
 
 
@@ -69,20 +69,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Switch `SHUFFLE_CLEANUP` on. The last thread to leave restores the session's own value."""
+def writing_with(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Hold a setting during a write. The last thread to leave restores the session's own value."""
+    key = spark, setting
     with _writing_lock:
-        n_threads, own = _writing.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP))
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-        _writing[spark] = n_threads + 1, own
+        n_threads, own = _writing.get(key) or (0, spark.conf.get(setting))
+        spark.conf.set(setting, value)
+        _writing[key] = n_threads + 1, own
     try:
         yield
     finally:
         with _writing_lock:
-            if n_others := _writing.pop(spark)[0] - 1:
-                _writing[spark] = n_others, own
+            if n_others := _writing.pop(key)[0] - 1:
+                _writing[key] = n_others, own
             else:
-                spark.conf.set(SHUFFLE_CLEANUP, own)
+                spark.conf.set(setting, own)
+
+
+def _freeing_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    return writing_with(spark, SHUFFLE_CLEANUP, "true")
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
