Scan rarely edited positions of cells_history in one shuffle

Symptom: cells_history shuffled 699 MB for 0.01 GB of stored cells and edits.
Evidence: three running scans cut every position into time slots and joined the slots' totals back, so 3.3 million events passed through 15 exchanges and 4 sort-merge joins.
Fix: only positions with more than 4,000 edits are still spread over slots; all others share one shuffle for the three scans, and a later delivery looks up its events once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1642 -> 588 s, shuffle 8.33 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 0.86 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 805 -> 705 MB; at 6 GB of input CPU 6097 -> 1768 s, shuffle 50.58 -> 3.90 GB, spill 10.20 -> 3.20 GB, read 13.33 -> 5.39 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 1510 -> 1644 MB; with hot keys, at 1 GB of input CPU 1045 -> 646 s, shuffle 8.15 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.08 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 805 -> 705 MB.

@@ -15,24 +15,46 @@ from gridloom.sources.by_area import cell_table
 from gridloom.sources.scratch import ScratchScope, materialize
 from gridloom.sources.versioned import VersionedTable
 
-# A position's edits are scanned in slots of 2^32 microseconds, a little over an hour.
+# A position with more edits than this is *busy*. Up to here, Spark buffers a window's rows cheaply.
+MAX_QUIET_EDITS = 4000
+# A busy position's edits are scanned in slots of 2^32 microseconds, a little over an hour.
 SLOT_BITS = 32
 # The `instant` of the stored state, before every edit.
 BEGINNING = -1
 
 
-def _versions(events: DataFrame) -> DataFrame:
-    """The periods in which each position had one value. An event with a null `v` clears it."""
+def _turns(events: DataFrame, slot_bits: int | None) -> DataFrame:
+    """The events that change their position's value. One with a null `v` clears it."""
     latest = ("max", "struct(instant, v)")
-    compared = over_earlier_rows(events, CELL, "instant", SLOT_BITS, before=latest)
-    turns = materialize(compared.where("v IS DISTINCT FROM before.v").drop("before"), "turns")
-    counted = over_earlier_rows(turns, CELL, "instant", SLOT_BITS, n=("sum", "int(v IS NOT NULL)"))
-    closed = over_earlier_rows(counted, CELL, "-instant", SLOT_BITS, valid_to=("min", "changed_at"))
+    compared = over_earlier_rows(events, CELL, "instant", slot_bits, before=latest)
+    return compared.where("v IS DISTINCT FROM before.v").drop("before", "change_id")
+
+
+def _periods(turns: DataFrame, slot_bits: int | None) -> DataFrame:
+    """The turns that set a value, numbered, and each valid until its position's next turn."""
+    counted = over_earlier_rows(turns, CELL, "instant", slot_bits, n=("sum", "int(v IS NOT NULL)"))
+    closed = over_earlier_rows(counted, CELL, "-instant", slot_bits, valid_to=("min", "changed_at"))
     return closed.where("v IS NOT NULL").selectExpr(
         *CELL, "n + 1 AS version_no", "v", "changed_at AS valid_from", "valid_to"
     )
 
 
+def _versions(events: DataFrame) -> DataFrame:
+    """The periods in which each position had one value.
+
+    Quiet positions are shuffled once for all scans. Only busy ones pay for being spread over tasks.
+    """
+    n_edits = events.where(f"instant != {BEGINNING}").groupBy(*CELL).count()
+    listed = materialize(n_edits.where(f"count > {MAX_QUIET_EDITS}").select(*CELL), "busy")
+    positions = broadcast_or_merge(listed)
+    busy = events.join(positions, list(CELL), "left_semi")
+    # These rows compress well and are sorted twice, so their partitions are not merged by size.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quiet = events.join(positions, list(CELL), "left_anti").repartition(partitions, *CELL)
+    busy_turns = materialize(_turns(busy, SLOT_BITS), "turns")
+    return _periods(_turns(quiet, None), None).unionByName(_periods(busy_turns, SLOT_BITS))
+
+
 def _at(positions: DataFrame, table: VersionedTable) -> DataFrame:
     return table.read(near=positions).join(broadcast_or_merge(positions), list(CELL), "left_semi")
 
@@ -72,7 +94,8 @@ def record_history(
         else:
             touched = materialize(delivered.select(*CELL).distinct(), "touched")
             events.upsert(_winners(delivered, _at(touched, events)))
-            versions = materialize(_versions(_at(touched, events)), "versions")
+            revised = materialize(_at(touched, events), "revised")
+            versions = materialize(_versions(revised), "versions")
             obsolete = _at(touched, history).join(versions, history.key, "left_anti")
             history.upsert(union_all([versions, obsolete.selectExpr("*", "true AS deleted")]))
     return history.read()

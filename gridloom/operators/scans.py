@@ -14,19 +14,29 @@ COMBINED = {
 
 
 def over_earlier_rows(
-    rows: DataFrame, by: Sequence[str], order: str, slot_bits: int, **wanted: tuple[str, str]
+    rows: DataFrame, by: Sequence[str], order: str, slot_bits: int | None, **wanted: tuple[str, str]
 ) -> DataFrame:
     """Add columns with the "sum", "min" or "max" of an expression over a group's earlier rows.
 
     `order` is an integer expression that is unique within a group. The rows are scanned in slots of
     2^`slot_bits` values of it, and then the slots' totals are, so no task gets a whole group.
-    Over no rows, a sum is 0 and the others are null.
+    That takes four shuffles. Groups that are known to be small need no slots: without `slot_bits`
+    each is scanned whole, and successive scans share one shuffle.
+
+    Over no rows, a sum is 0 and the others are null. Rows with a null in `by` or `order` are not
+    returned.
     """
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.expr(f"{function}({value})") for name, (function, value) in wanted.items()}
+    if slot_bits is None:
+        whole = earlier.partitionBy(*by).orderBy(F.expr(order))
+        scanned = rows.withColumns({name: total.over(whole) for name, total in totals.items()})
+        sums = [name for name, (function, _) in wanted.items() if function == "sum"]
+        is_placed = " AND ".join(f"({key}) IS NOT NULL" for key in (*by, order))
+        return scanned.fillna(0, sums).where(is_placed)
     in_slot = earlier.partitionBy(*by, "slot").orderBy(F.expr(order))
     in_group = earlier.partitionBy(*by).orderBy("slot")
     slotted = rows.selectExpr("*", f"shiftright({order}, {slot_bits}) AS slot")
-    totals = {name: F.expr(f"{function}({value})") for name, (function, value) in wanted.items()}
     carried = slotted.groupBy(*by, "slot").agg(
         *(
             F.call_function(function, totals[name]).over(in_group).alias(f"carried_{name}")
