Shuffle the events of cells_history by strip, with one time column

Symptom: cells_history shuffled 78 MB for 0.01 GB of stored cells and edits.
Evidence: the scans' exchange took 57 MB and the winning edits' 16 MB; both carried each time twice, as a timestamp and as a number, and hashing single positions parted neighbors, which compress well side by side.
Fix: events travel with the number alone and get their timestamp back afterwards, and quiet positions are dealt in strips of 64; busy positions are still spread over time slots.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1642 -> 588 s, shuffle 8.33 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 0.86 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 805 -> 705 MB; at 6 GB of input CPU 6097 -> 1768 s, shuffle 50.58 -> 3.90 GB, spill 10.20 -> 3.20 GB, read 13.33 -> 5.39 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 1510 -> 1644 MB; with hot keys, at 1 GB of input CPU 1045 -> 646 s, shuffle 8.15 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.08 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 805 -> 705 MB.

@@ -17,6 +17,11 @@ def microseconds_of(timestamp: str) -> str:
     return f"(({timestamp} - {ORIGIN}) div INTERVAL 1 MICROSECOND)"
 
 
+def timestamp_at(microseconds: str) -> str:
+    """The timestamp that `microseconds_of` maps to a count."""
+    return f"({ORIGIN} + {microseconds} * INTERVAL 1 MICROSECOND)"
+
+
 def period_of(timestamp: str, length_seconds: int) -> str:
     """The number of the fixed-length period that holds a timestamp."""
     return f"(({timestamp} - {ORIGIN}) div {seconds(length_seconds)})"

@@ -1,12 +1,13 @@
 """A versioned history of the stored grids, from which any past state can be read."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.functions.coordinates import CELL
-from gridloom.functions.times import microseconds_of
+from gridloom.functions.coordinates import CELL, GRID, tile_of
+from gridloom.functions.times import microseconds_of, timestamp_at
 from gridloom.operators.catalog import within_extent
 from gridloom.operators.edits import check_edits
 from gridloom.operators.joins import broadcast_or_merge, union_all
@@ -19,24 +20,39 @@ from gridloom.sources.versioned import VersionedTable
 MAX_QUIET_EDITS = 4000
 # A busy position's edits are scanned in slots of 2^32 microseconds, a little over an hour.
 SLOT_BITS = 32
+# So many quiet positions of a row share a task, which gets 256,000 edits from them at most.
+STRIP_WIDTH = 64
 # The `instant` of the stored state, before every edit.
 BEGINNING = -1
 
 
-def _turns(events: DataFrame, slot_bits: int | None) -> DataFrame:
+def _time_of(instant: str) -> str:
+    """The time of an event, null for the stored state. Shuffles carry the instant alone."""
+    return timestamp_at(f"nullif({instant}, {BEGINNING})")
+
+
+def _turns(events: DataFrame, by: Sequence[str], slot_bits: int | None) -> DataFrame:
     """The events that change their position's value. One with a null `v` clears it."""
     latest = ("max", "struct(instant, v)")
-    compared = over_earlier_rows(events, CELL, "instant", slot_bits, before=latest)
-    return compared.where("v IS DISTINCT FROM before.v").drop("before", "change_id")
+    compared = over_earlier_rows(events, by, "instant", slot_bits, before=latest)
+    return compared.where("v IS DISTINCT FROM before.v").drop("before")
 
 
-def _periods(turns: DataFrame, slot_bits: int | None) -> DataFrame:
+def _periods(turns: DataFrame, by: Sequence[str], slot_bits: int | None) -> DataFrame:
     """The turns that set a value, numbered, and each valid until its position's next turn."""
-    counted = over_earlier_rows(turns, CELL, "instant", slot_bits, n=("sum", "int(v IS NOT NULL)"))
-    closed = over_earlier_rows(counted, CELL, "-instant", slot_bits, valid_to=("min", "changed_at"))
-    return closed.where("v IS NOT NULL").selectExpr(
-        *CELL, "n + 1 AS version_no", "v", "changed_at AS valid_from", "valid_to"
-    )
+    counted = over_earlier_rows(turns, by, "instant", slot_bits, n=("sum", "int(v IS NOT NULL)"))
+    backwards = counted.selectExpr(*by, "n", "v", "-instant AS countdown")
+    closed = over_earlier_rows(backwards, by, "countdown", slot_bits, until=("max", "countdown"))
+    period = f"{_time_of('-countdown')} AS valid_from", f"{_time_of('-until')} AS valid_to"
+    return closed.where("v IS NOT NULL").selectExpr(*CELL, "n + 1 AS version_no", "v", *period)
+
+
+def _in_strips(events: DataFrame) -> DataFrame:
+    """Shuffle events by `strip`. Neighbors stay side by side, where their positions compress."""
+    strip = F.expr(tile_of("j", STRIP_WIDTH))
+    # These rows compress well and are sorted twice, so their partitions are not merged by size.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return events.repartition(partitions, *GRID, "i", strip).withColumn("strip", strip)
 
 
 def _versions(events: DataFrame) -> DataFrame:
@@ -44,15 +60,16 @@ def _versions(events: DataFrame) -> DataFrame:
 
     Quiet positions are shuffled once for all scans. Only busy ones pay for being spread over tasks.
     """
+    events = events.select("instant", *CELL, "v")
     n_edits = events.where(f"instant != {BEGINNING}").groupBy(*CELL).count()
     listed = materialize(n_edits.where(f"count > {MAX_QUIET_EDITS}").select(*CELL), "busy")
     positions = broadcast_or_merge(listed)
     busy = events.join(positions, list(CELL), "left_semi")
-    # These rows compress well and are sorted twice, so their partitions are not merged by size.
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    quiet = events.join(positions, list(CELL), "left_anti").repartition(partitions, *CELL)
-    busy_turns = materialize(_turns(busy, SLOT_BITS), "turns")
-    return _periods(_turns(quiet, None), None).unionByName(_periods(busy_turns, SLOT_BITS))
+    quiet = _in_strips(events.join(positions, list(CELL), "left_anti").select(events.columns))
+    in_strip = [*CELL, "strip"]
+    busy_turns = materialize(_turns(busy, CELL, SLOT_BITS), "turns")
+    quiet_periods = _periods(_turns(quiet, in_strip, None), in_strip, None)
+    return quiet_periods.unionByName(_periods(busy_turns, CELL, SLOT_BITS))
 
 
 def _at(positions: DataFrame, table: VersionedTable) -> DataFrame:
@@ -60,9 +77,11 @@ def _at(positions: DataFrame, table: VersionedTable) -> DataFrame:
 
 
 def _winners(*tables: DataFrame) -> DataFrame:
-    winner = F.expr("max(struct(change_id, changed_at, v)) AS winner")
+    winner = F.expr("max(struct(change_id, v)) AS winner")
     grouped = union_all(tables).groupBy(*CELL, "instant")
-    return grouped.agg(winner).select(*CELL, "instant", "winner.*")
+    return grouped.agg(winner).selectExpr(
+        *CELL, "instant", "winner.change_id", f"{_time_of('instant')} AS changed_at", "winner.v"
+    )
 
 
 def record_history(

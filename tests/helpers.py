@@ -1,6 +1,7 @@
 """Building small DataFrames and comparing results."""
 
 import random
+import re
 from collections import defaultdict
 
 import duckdb
@@ -105,3 +106,12 @@ def assert_same_table(frame, expected):
 def plan_of(frame):
     """The physical plan as text: the final one once the DataFrame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_columns(frame):
+    """The names of the columns that each shuffle of that plan carries."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    plan = utilities.explainString(frame._jdf.queryExecution(), "formatted")
+    steps = re.findall(r"\bExchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
+    inputs = dict(re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: (.*)", plan))
+    return [re.findall(r"(\w+)#", inputs[step]) for step in steps]

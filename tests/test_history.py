@@ -1,14 +1,18 @@
 """Quiet positions are scanned whole and busy ones in slots, and both get the same history."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridloom.jobs import history
 from gridloom.operators.scans import over_earlier_rows
+from gridloom.sources.scratch import materialize
 from gridloom.sources.tables import SCHEMAS
 from gridloom.sources.versioned import VersionedTable
-from tests.helpers import ordered, plan_of, rows
+from tests import made_up
+from tests.helpers import ordered, plan_of, rows, shuffled_columns
 
 
 def hours(count):
@@ -83,6 +87,44 @@ def test_null_and_repeated_rows(record, monkeypatch, max_quiet_edits):
     assert record(stored, edits) == expected
 
 
+def test_neighbors_are_shuffled_together_with_one_time_column(spark):
+    events = spark.range(6400).selectExpr(
+        "1L AS grid_id",
+        "1L AS i",
+        "id + 1 AS j",
+        f"bigint({history.BEGINNING}) AS instant",
+        "bigint(NULL) AS change_id",
+        "cast(NULL AS TIMESTAMP_NTZ) AS changed_at",
+        "id AS v",
+    )
+    versions = history._versions(materialize(events, "events"))
+    versions = versions.withColumn("task", F.spark_partition_id())
+    placed = {((row.j - 1) // 64, row.task) for row in versions.collect()}
+    assert len(placed) == 100
+    assert len({task for _, task in placed}) == 8
+    assert shuffled_columns(versions) == [["instant", "grid_id", "i", "j", "v"]]
+
+
+@pytest.mark.parametrize("max_quiet_edits", [0, 100])
+def test_times_are_kept_to_the_microsecond(spark, tmp_path, monkeypatch, max_quiet_edits):
+    monkeypatch.setattr(history, "MAX_QUIET_EDITS", max_quiet_edits)
+    skipped_by_clocks = datetime(2025, 3, 9, 2, 30, 0, 1)
+    times = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 7), skipped_by_clocks, datetime.max]
+    tables = {
+        "stored_cells": [(1, 1, 65, 7)],
+        "cell_changes": [(n, 1, 1, 65, "set", n, at) for n, at in enumerate(times)],
+        "grids": [(1, "", "", 1, 65, 1)],
+    }
+    frames = (
+        spark.createDataFrame(made_up.arrow_table(name, data), SCHEMAS[name])
+        for name, data in tables.items()
+    )
+    versions = history.record_history(*frames, str(tmp_path))
+    assert rows(versions, "valid_from", "valid_to") == ordered(pairwise([None, *times, None]))
+    events = VersionedTable(spark, f"{tmp_path}/events").read()
+    assert rows(events, "change_id", "changed_at") == ordered([(None, None), *enumerate(times)])
+
+
 def test_no_cells_and_no_edits(record):
     assert record([], []) == []
 
