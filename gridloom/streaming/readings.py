Keep four windows of stream_tile_activity in one row of state

Symptom: stream_tile_activity shuffled 278 MB for 0.09 GB of readings.
Evidence: dropping copies took 112 MB and scattered the readings by id, so their four windows each combined poorly and 5.8 million partial totals took another 166 MB.
Fix: a tile's successive windows share a row of state, which a reading reaches with only its tile, place and quarter hour; the state's layout changes, so a running stream has to start again in a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1256 -> 942 s, shuffle 6.06 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.93 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 12139 -> 7782 s, shuffle 46.79 -> 25.59 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 5.62 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 1278 -> 1073 s, shuffle 5.63 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.80 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 102 MB.

@@ -6,8 +6,9 @@ that count readings also keep each id in Spark's state, since a copy may come at
 """
 
 from itertools import product
+from math import ceil, gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,10 +21,11 @@ from gridloom.functions.coordinates import (
     NEIGHBORS,
     each_offset,
     flat_index,
+    floor_div,
     in_extent,
     tile_of,
 )
-from gridloom.functions.times import period_of
+from gridloom.functions.times import microseconds_of, period_of
 from gridloom.functions.values import count_of
 from gridloom.operators.blocks import BLOCK, each_position, locate, surround
 from gridloom.operators.catalog import valid_positions
@@ -37,16 +39,22 @@ from gridloom.streaming.runner import start_updates
 
 # Larger tiles need fewer rows of state, but rewrite more alerts for each new reading.
 ALERT_TILE_SIDE = 4
+# A tile's successive windows share a row of state as long as it has no more numbers than this.
+# Up to here, a lone reading's rows take about as much memory as one for each window would.
+MAX_TOTALS_PER_ROW = 24
+MICROSECONDS_PER_DAY = 86_400 * 10**6
+# Windows are counted from here, as Spark's own are.
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _timed(readings: DataFrame, grids: DataFrame) -> DataFrame:
     return valid_positions(readings.where("observed_at IS NOT NULL"), grids, "reading_id")
 
 
-def _valid_once(readings: DataFrame, grids: DataFrame) -> DataFrame:
+def _valid_once(readings: DataFrame, grids: DataFrame, *columns: str) -> DataFrame:
+    """The `columns` of each valid reading once. They must include its `reading_id`."""
     valid = valid_positions(readings, grids, "reading_id")
-    slim = valid.selectExpr("reading_id", *CELL, "nvl(v, 0) AS v", "observed_at")
-    return slim.dropDuplicates(["reading_id"])
+    return valid.selectExpr(*columns).dropDuplicates(["reading_id"])
 
 
 def start_cell_totals(
@@ -54,7 +62,8 @@ def start_cell_totals(
 ) -> StreamingQuery:
     """Keep the table `cells`: each cell's value sum, number of readings and latest observation."""
     totals = ["sum(v) AS v", "count(*) AS n_rows", "max(observed_at) AS last_observed_at"]
-    cells = _valid_once(readings, grids).groupBy(*CELL).agg(*map(F.expr, totals))
+    valid = _valid_once(readings, grids, "reading_id", *CELL, "nvl(v, 0) AS v", "observed_at")
+    cells = valid.groupBy(*CELL).agg(*map(F.expr, totals))
     table = cell_table(readings.sparkSession, f"{output}/cells")
     return start_updates(cells, table.upsert, output, interval)
 
@@ -127,6 +136,26 @@ def start_gap_alerts(
     return start_updates(alerts, table.upsert, output, interval)
 
 
+def _microseconds(spark: SparkSession, duration: str) -> int:
+    """The length that Spark gives a time window of `duration`, such as "15 minutes"."""
+    window = spark.sql(f"VALUES ({EPOCH})").select(F.window("col1", duration))
+    return window.selectExpr("(window.end - window.start) div INTERVAL 1 MICROSECOND").first()[0]
+
+
+def _window_totals(offset: int, length: int, n_words: int) -> str:
+    """An aggregate: the totals of the window that starts `offset` microseconds into its span."""
+    inside = f"elapsed >= {offset} AND elapsed < {offset + length}"
+    n_cells = " + ".join(
+        f"bit_count(bit_or(if({inside} AND place div 64 = {word}, shiftleft(1L, place % 64), 0L)))"
+        for word in range(n_words)
+    )
+    return f"""struct(
+        {EPOCH} + (span_start + {offset}) * INTERVAL 1 MICROSECOND AS window_start,
+        count_if({inside}) AS n_readings,
+        sum(if({inside}, v, 0)) AS total_v,
+        bigint({n_cells}) AS n_cells)"""
+
+
 def start_tile_activity(
     readings: DataFrame,
     grids: DataFrame,
@@ -138,26 +167,40 @@ def start_tile_activity(
 ) -> StreamingQuery:
     """Keep the table `activity`: readings, cells and value per tile and sliding time window.
 
-    The state has a bit per position, which makes the count of distinct cells exact.
+    The state has a bit per position, which makes the count of distinct cells exact. One row of it
+    holds a *span* of successive windows, so a reading is not shuffled once for each of them.
     """
     require_int("tile_side", tile_side, 1, 64)
-    n_cells = " + ".join(
-        f"bit_count(bit_or(if(place div 64 = {word}, shiftleft(1L, place % 64), 0L)))"
-        for word in range(-(-(tile_side**2) // 64))
+    duration, step = (_microseconds(readings.sparkSession, text) for text in (length, slide))
+    if step > duration:
+        raise ValueError(f"the slide of {slide} must not exceed the length of {length}")
+    n_words = ceil(tile_side**2 / 64)
+    n_windows = min(duration // step, max(MAX_TOTALS_PER_ROW // (n_words + 2), 1))
+    stride = n_windows * step
+    # No window starts or ends within a tick, and times that are cut to it compress far better.
+    tick = gcd(duration, step, MICROSECONDS_PER_DAY)
+    valid = _valid_once(
+        readings,
+        grids,
+        f"{microseconds_of('observed_at')} div {tick} * {tick} - {microseconds_of(EPOCH)} AS t",
+        *GRID,
+        f"{tile_of('i', tile_side)} AS tile_i",
+        f"{tile_of('j', tile_side)} AS tile_j",
+        f"int((i - 1) % {tile_side} * {tile_side} + (j - 1) % {tile_side}) AS place",
+        "nvl(v, 0) AS v",
+        "reading_id",
     )
-    totals = ["count(*) AS n_readings", f"bigint({n_cells}) AS n_cells", "sum(v) AS total_v"]
+    first, last = floor_div(f"(t - {duration - step})", stride), floor_div("t", stride)
+    windows = (_window_totals(offset, duration, n_words) for offset in range(0, stride, step))
     key, by_hour = [*GRID, *TILE, "window_start"], period_of("window_start", 3600)
     activity = (
-        _valid_once(readings, grids)
-        .selectExpr(
-            "*",
-            f"int((i - 1) % {tile_side} * {tile_side} + (j - 1) % {tile_side}) AS place",
-            f"{tile_of('i', tile_side)} AS tile_i",
-            f"{tile_of('j', tile_side)} AS tile_j",
-        )
-        .withColumn("window_start", F.window("observed_at", length, slide).start)
-        .groupBy(key)
-        .agg(*map(F.expr, totals))
+        valid.selectExpr("*", f"explode(sequence({first}, {last})) AS span")
+        .selectExpr("*", f"span * {stride} AS span_start", "t - span_start AS elapsed")
+        .groupBy("span_start", *GRID, *TILE)
+        .agg(F.expr(f"array({', '.join(windows)}) AS windows"))
+        .select(*GRID, *TILE, F.inline("windows"))
+        .where("n_readings > 0")
+        .select(*key, "n_readings", "n_cells", "total_v")
     )
     table = VersionedTable(readings.sparkSession, f"{output}/activity", key, cluster=by_hour)
     return start_updates(activity, table.upsert, output, interval)
